@@ -20,8 +20,12 @@ def micros(span: timedelta) -> int:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal; a naive `moment` is taken as UTC."""
+    return F.expr(instant_sql(moment))
+
+
+def instant_sql(moment: datetime) -> str:
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit(micros(aware - _EPOCH)))
+    return f"timestamp_micros({micros(aware - _EPOCH)})"
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

@@ -86,7 +86,7 @@ def export_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The versions that valid exports hold, one per item, all with their delivery's id and time."""
     events = classify(_admitted(spark, sf_dir, Gate((EXPORTS,))), [EXPORTS])
     return event_versions(events, columns=()).selectExpr(
-        "arrival.delivery_id", "arrival.item_pos", "export_id", "last_received_at", "id", "transaction_price_current"
+        "arrival.delivery_id", "arrival.item_pos", "export_id", "last_received_at", "id", "reason IS NULL AS storable"
     )
 
 
