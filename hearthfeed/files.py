@@ -23,6 +23,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names of the entries that start with `prefix`."""
+        return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._child(f"{prefix}*")))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

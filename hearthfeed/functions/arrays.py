@@ -17,6 +17,7 @@ def kept_images_sql(images: str) -> str:
     """
     numbered = f"transform({images}, (image, entry_index) -> named_struct('entry_index', entry_index, 'image', image))"
     usable = f"filter({numbered}, entry -> entry.image.id IS NOT NULL AND entry.image.position IS NOT NULL)"
+    # Most galleries repeat nothing and skip the fold. Adding zero makes position -0 equal to 0.
     no_repeats = " AND ".join(
         f"size(array_distinct(transform(entries, entry -> entry.image.{claim}))) = size(entries)"
         for claim in ("id", "position + 0")

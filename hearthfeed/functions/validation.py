@@ -19,13 +19,10 @@ from hearthfeed.schema.fields import Field, Kind, Place, Shape, places, scalars,
 NO_FAULTS = "cast(array() AS array<struct<path: string, problem: string>>)"
 
 # Text formats: UUIDs, calendar dates and RFC 3339 times.
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_FORMATS = {
-    Kind.UUID: r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
-    Kind.DATE: _DATE,
-    Kind.TIME: rf"{_DATE}T{_CLOCK}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_CLOCK})",
-}
+_TIME_OF_DAY = rf"T{_CLOCK}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_CLOCK})"
 
 
 def shape_faults(shape: Shape, document: str, every_entry: bool = False) -> Column:
@@ -87,7 +84,7 @@ class _Record:
             by_test[_conforms(place.field, "leaf")].append(place)
         wrong_scalars = [
             f"zip_with({array_sql(place.sql(self.name) for place in group)}, {array_sql(map(_step, group))}, "
-            f"(leaf, step) -> if({is_absent_sql('leaf')} OR {test}, NULL, step))"
+            f"(leaf, step) -> if(leaf IS NULL OR {test} OR is_variant_null(leaf), NULL, step))"
             for test, group in by_test.items()
         ]
         wrong_containers = array_sql(
@@ -134,7 +131,12 @@ def _conforms(field: Field, value: str) -> str:
         return f"(schema_of_variant({value}) = 'BIGINT' OR ({is_number_sql(value)} AND rint({number}) = {number}))"
     text = f"try_cast({value} AS string)"
     tests = [is_string_sql(value)]
-    tests += [matches_sql(text, pattern) for pattern in (_FORMATS.get(field.kind), field.pattern) if pattern]
-    if field.kind in (Kind.DATE, Kind.TIME):
-        tests.append(f"try_cast(left({text}, 10) AS date) IS NOT NULL")
+    if field.kind is Kind.UUID:
+        tests.append(matches_sql(text, _UUID))
+    elif field.kind in (Kind.DATE, Kind.TIME):
+        # The pattern checks the form, and the cast that the calendar has such a day.
+        whole = text_sql(rf"\A({_DATE}){_TIME_OF_DAY if field.kind is Kind.TIME else ''}\z")
+        tests.append(f"try_cast(regexp_extract({text}, {whole}, 1) AS date) IS NOT NULL")
+    if field.pattern:
+        tests.append(matches_sql(text, field.pattern))
     return f"({' AND '.join(tests)})"

@@ -37,9 +37,10 @@ class Gate:
             deliveries = deliveries.where(passes)
         return deliveries
 
-    def refusal(self) -> Column:
-        """The first reason to refuse a delivery, or null if it is admitted."""
-        return F.coalesce(*(F.when(~passes, reason) for reason, passes in self._tests().items()))
+    def judge(self, deliveries: DataFrame) -> DataFrame:
+        """All deliveries, with whether each is `admitted` and else the first `reason` to refuse it."""
+        reason = F.coalesce(*(F.when(~passes, reason) for reason, passes in self._tests().items()))
+        return deliveries.withColumn("reason", reason).withColumn("admitted", F.isnull("reason"))
 
     def _tests(self) -> dict[str, Column]:
         tests = {}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from hearthfeed.ingest.classify import log_rows
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
-from hearthfeed.sources.store import Draft, Snapshot, gather_by_day
-from hearthfeed.workspace import cached, run_together
+from hearthfeed.sources.store import Days, Draft, Snapshot, gather_by_day
+from hearthfeed.workspace import materialize, run_together
 
 LISTING_TABLES = (LISTINGS, IMAGES, PRICE_POINTS)
 # The array of a version that holds its rows for each child table.
@@ -28,10 +27,20 @@ def winners(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions.where("reason IS NULL"), ["id"], ["arrival"])
 
 
-def settle(versions: DataFrame) -> DataFrame:
-    """The winners and, once each, the unstorable versions, in a single pass and shuffle."""
-    apart = versions.withColumn("_rejected_arrival", F.expr("if(reason IS NOT NULL, arrival, NULL)"))
-    return latest_per_key(apart, ["id", "_rejected_arrival"], ["arrival"]).drop("_rejected_arrival")
+def settle(versions: DataFrame, snapshot: Snapshot, per: Sequence[str] = ()) -> DataFrame:
+    """The winners (for each value of `per`) and, once each, the unstorable versions, in one pass.
+
+    A winner that arrived no later than the version that `snapshot` shows is left out, so the outcome
+    does not depend on how versions are batched, delayed or replayed. Landed rows precede all versions.
+    """
+    apart = versions.withColumn("rejected", F.expr("if(reason IS NOT NULL, arrival, NULL)"))
+    applied = snapshot.read(ARRIVALS).withColumnRenamed("arrival", "applied")
+    return (
+        latest_per_key(apart, ["id", "rejected", *per], ["arrival"])
+        .join(applied, "id", "left")
+        .where("reason IS NOT NULL OR applied IS NULL OR applied < arrival")
+        .drop("rejected", "applied")
+    )
 
 
 def rejects(versions: DataFrame) -> DataFrame:
@@ -39,7 +48,7 @@ def rejects(versions: DataFrame) -> DataFrame:
     return versions.where("reason IS NOT NULL").selectExpr("arrival.*", "id AS classified_id", "reason")
 
 
-def append_events(draft: Draft, events: DataFrame, days: tuple[date, date] | None = None) -> None:
+def append_events(draft: Draft, events: DataFrame, days: Days | None = None) -> None:
     """Log the events whose id is not yet logged; with `days`, only those days are searched for it."""
     new = log_rows(events).join(draft.read(EVENTS, days).select("id"), "id", "left_anti")
     draft.append(EVENTS, gather_by_day(new, EVENTS))
@@ -48,25 +57,23 @@ def append_events(draft: Draft, events: DataFrame, days: tuple[date, date] | Non
 def merge_versions(
     draft: Draft, versions: DataFrame, tables: Sequence[Table] = LISTING_TABLES, rewrite: bool = False
 ) -> None:
-    """Overwrite each listing that has a winner, replace its children, and record the rejects.
+    """Overwrite each listing that has a winner, replace its children, and record the rejects."""
+    apply_settled(draft, materialize(settle(versions, draft)), tables, rewrite)
 
-    A winner that arrived no later than the version already applied is skipped, so the outcome does
-    not depend on how versions are batched, delayed or replayed. Landed rows precede all versions.
-    """
-    applied = draft.read(ARRIVALS).withColumnRenamed("arrival", "applied")
-    is_due = "reason IS NOT NULL OR applied IS NULL OR applied < arrival"
-    with cached(settle(versions).join(applied, "id", "left").where(is_due)) as settled:
-        won = settled.where("reason IS NULL")
-
-        def write(table: Table) -> None:
-            if table in _CHILD_ARRAYS:
-                owners = won.withColumnRenamed("id", "classified_id")
-                rows = owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})")
-                draft.upsert(table, rows, cleared=owners, rewrite=rewrite)
-            else:
-                draft.upsert(table, rejects(settled) if table is REJECTS else won, rewrite=rewrite and table in tables)
-
-        run_together(versions.sparkSession, *(partial(write, table) for table in (*tables, ARRIVALS, REJECTS)))
+
+def apply_settled(draft: Draft, settled: DataFrame, tables: Sequence[Table], rewrite: bool) -> None:
+    """Write the result of `settle`, which is read once per table. With `rewrite`, `tables` are written in full."""
+    won = settled.where("reason IS NULL")
+
+    def write(table: Table) -> None:
+        if table in _CHILD_ARRAYS:
+            owners = won.withColumnRenamed("id", "classified_id")
+            rows = owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})")
+            draft.upsert(table, rows, cleared=owners, rewrite=rewrite)
+        else:
+            draft.upsert(table, rejects(settled) if table is REJECTS else won, rewrite=rewrite and table in tables)
+
+    run_together(settled.sparkSession, *(partial(write, table) for table in (*tables, ARRIVALS, REJECTS)))
 
 
 def listings_with_child_counts(snapshot: Snapshot) -> DataFrame:

@@ -36,11 +36,10 @@ def ip_allowlist_filter(spark: SparkSession, sf_dir: str, rules: Sequence[str] =
 def delivery_admission(spark: SparkSession, sf_dir: str, address_rule: str = SENDER_NETWORK) -> DataFrame:
     """Write refused deliveries apart from admitted ones, and list the refused with their reason."""
     gate = Gate(address_rule=AddressRule.parse(address_rule))
-    deliveries = read_table(spark, sf_dir, DELIVERIES)
-    judged = deliveries.withColumns({"body_bytes": F.octet_length("body").cast("bigint"), "reason": gate.refusal()})
-    register = once_each(judged.drop("body")).withColumn("admitted", F.isnull("reason"))
-    written = write_table(register, output_folder(spark, "admission"), partition_by=["admitted"])
-    return written.where("NOT admitted").select("delivery_id", "event_type", "body_bytes", "reason")
+    judged = gate.judge(read_table(spark, sf_dir, DELIVERIES))
+    written = write_table(judged, output_folder(spark, "admission"), partition_by=["admitted"])
+    refused = written.where("NOT admitted").withColumn("body_bytes", F.octet_length("body").cast("bigint"))
+    return once_each(refused.select("delivery_id", "event_type", "body_bytes", "reason"))
 
 
 def body_fingerprint(spark: SparkSession, sf_dir: str) -> DataFrame:

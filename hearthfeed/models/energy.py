@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.functions.sql import array_sql, text_sql
-from hearthfeed.models.features import hashed, measured, three_valued, with_features, with_split
+from hearthfeed.models.features import hashed, measured, three_valued, training_examples, with_features, with_split
 from hearthfeed.schema.listing import ENERGY_LABELS
 from hearthfeed.workspace import cached
 
@@ -39,8 +39,9 @@ class EnergyModel:
     def train(cls, homes: DataFrame, path: str) -> EnergyModel:
         """Fit on the rows of `labelled_homes` that have a label, and save the model below `path`."""
         known = with_features(homes.where("label IS NOT NULL"), _FEATURES)
-        with cached(known.selectExpr("features", f"{_grade('label')} AS grade")) as examples:
-            regression = LinearRegression(labelCol="grade", solver="normal", regParam=0.05).fit(examples)
+        middle_grade = (len(ENERGY_LABELS) + 1) / 2
+        with cached(training_examples(known, _FEATURES, _grade("label"), middle_grade)) as examples:
+            regression = LinearRegression(solver="normal", regParam=0.05).fit(examples)
         regression.save(f"{path}/regression")
         return cls(regression)
 

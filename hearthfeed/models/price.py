@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from hearthfeed.market.prices import with_unit_price
 from hearthfeed.market.supply import AMENITY_COLUMNS
-from hearthfeed.models.features import hashed, measured, with_features, with_split
+from hearthfeed.models.features import hashed, measured, training_examples, with_features, with_split
+from hearthfeed.operators.rows import as_lookup
 from hearthfeed.workspace import cached, write_table
 
 _FEATURES = (
@@ -77,8 +78,8 @@ class PriceModel:
             tables.append(write_table(level.fit(rows), f"{path}/{level.name}"))
             rows = level.subtract(rows, tables[-1])
         plausible = rows.where(F.abs("residual") < math.log(_PLAUSIBLE_FACTOR))
-        with cached(with_features(plausible, _FEATURES).select("features", "residual")) as examples:
-            regression = LinearRegression(labelCol="residual", solver="normal", regParam=0.01).fit(examples)
+        with cached(training_examples(with_features(plausible, _FEATURES), _FEATURES, "residual", 0)) as examples:
+            regression = LinearRegression(solver="normal", regParam=0.01).fit(examples)
         regression.save(f"{path}/regression")
         return cls(tuple(tables), regression)
 
@@ -105,7 +106,8 @@ def price_errors(predictions: DataFrame) -> DataFrame:
     """One row: the median absolute log error on held-out rows, beside that of the market's median price."""
     market = ["transaction_type", "property_type"]
     training, median_price = predictions.where("NOT held_out"), F.percentile_approx("price", 0.5)
-    tested = predictions.where("held_out").join(training.groupBy(market).agg(median_price.alias("usual")), market, "left")
+    usual = as_lookup(training.groupBy(market).agg(median_price.alias("usual")))
+    tested = predictions.where("held_out").join(usual, market, "left")
     return tested.withColumn("baseline", F.coalesce("usual", training.agg(median_price).scalar())).selectExpr(
         "count(*) AS held_out_rows",
         "percentile_approx(abs(ln(predicted_price / price)), 0.5) AS model_error",

@@ -27,7 +27,7 @@ def segment_sales(listings: DataFrame, segments: int = 8, seed: int = 7) -> Data
     cells = materialize(
         grid.agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in _AXES)).select("weight", *_AXES)
     )
-    if cells.isEmpty():
+    if cells.count() < 2:
         return points.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
     return k_means.fit(with_features(cells, _AXES)).transform(with_features(points, _AXES)).drop("features")

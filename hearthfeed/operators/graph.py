@@ -79,7 +79,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Per node the `label` to merge into: the first node, in a random order, that it is seen to reach.
 
     The order is random because ids that rise along a chain would shorten it by one node per pass.
-    A task follows all the edges that it happens to hold, which saves the long tail of small passes.
+    Within each Arrow batch whole paths are followed, which saves the long tail of small passes.
     """
 
     def reach_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

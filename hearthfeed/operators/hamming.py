@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.sql import let_sql
+from hearthfeed.functions.sql import array_sql, let_sql
 from hearthfeed.operators.rows import union_all
 from hearthfeed.workspace import materialize
 
@@ -25,14 +25,16 @@ def near_hashes(hashes: DataFrame, max_distance: int, max_bucket: int = 128) ->
     """
     if max_bucket < 2**max_distance:
         raise ValueError("a bucket this small may have too few varying bits to be split")
-    crowd = hashes.selectExpr("struct(*) AS hash", f"{_finer_masks('0L', '-1L', max_distance + 1)} AS masks")
+    parts = max_distance + 1
+    first_masks = (" | ".join(f"shiftleft(1L, {bit})" for bit in range(part, 64, parts)) for part in range(parts))
+    crowd = hashes.selectExpr("struct(*) AS hash", f"{array_sql(first_masks)} AS masks")
     placed, small_buckets = _place(crowd), []
     while True:
         crowded = materialize(
             placed.groupBy(_BUCKET)
             .agg(F.count("*").alias("size"), F.expr("bit_or(hash.bits) ^ bit_and(hash.bits) AS varying"))
             .where(F.col("size") > max_bucket)
-            .selectExpr(*_BUCKET, f"{_finer_masks('mask', 'varying', max_distance + 1)} AS masks")
+            .selectExpr(*_BUCKET, f"{_finer_masks('mask', 'varying', parts)} AS masks")
         )
         if crowded.isEmpty():
             return _compare(union_all([*small_buckets, placed]), max_distance)

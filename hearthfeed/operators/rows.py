@@ -47,4 +47,4 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
 
 def replace_groups(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`stored` with every row that matches one of `keys` taken out, and `rows` put in."""
-    return stored.join(as_lookup(keys), keys.columns, "left_anti").unionByName(rows).select(stored.columns)
+    return rows.unionByName(stored.join(as_lookup(keys), keys.columns, "left_anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.sql import array_sql
 from hearthfeed.ingest.admission import Gate
-from hearthfeed.plans.ingest import stage_deliveries
+from hearthfeed.plans.ingest import admitted_events, stage_events
 from hearthfeed.plans.retention import row_counts, stage_payload_budget, stage_retention
 from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import STORED_TABLES
@@ -31,11 +31,14 @@ def run_cycle(
     it skips the steps that were committed and reports the same counts.
     """
 
+    def ingest(draft: Draft) -> None:
+        stage_events(draft, admitted_events(deliveries, gate), provider)
+
     def retain(draft: Draft) -> None:
         stage_retention(draft, now, policy)
         stage_payload_budget(draft, policy)
 
-    ingested = _once(store, "cycle:ingest", now, lambda draft: stage_deliveries(draft, deliveries, gate, provider))
+    ingested = _once(store, "cycle:ingest", now, ingest)
     retained = _once(store, "cycle:retention", now, retain)
     return _account(
         {

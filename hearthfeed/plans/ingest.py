@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
-from hearthfeed.functions.times import DAY, instant, utc_day, week_start
+from hearthfeed.functions.times import utc_day, week_start
 from hearthfeed.ingest.admission import Gate, once_each
 from hearthfeed.ingest.classify import classify, outcome
 from hearthfeed.ingest.feeds import EXPORTS
-from hearthfeed.ingest.merge import LISTING_TABLES, append_events, merge_versions
+from hearthfeed.ingest.merge import LISTING_TABLES, append_events, apply_settled, merge_versions, settle
 from hearthfeed.ingest.versions import event_versions, snapshot_versions
 from hearthfeed.schema.tables import EVENTS, LISTINGS, REJECTS, Table
-from hearthfeed.sources.store import Draft, Snapshot, Store
-from hearthfeed.workspace import cached, run_together
+from hearthfeed.sources.body_files import spooled_deliveries
+from hearthfeed.sources.store import Days, Draft, Snapshot, Store
+from hearthfeed.workspace import cached, materialize, run_together
 
 
 def admitted_events(deliveries: DataFrame, gate: Gate) -> DataFrame:
@@ -35,21 +35,22 @@ def log_deliveries(store: Store, deliveries: DataFrame, gate: Gate = Gate()) ->
 def ingest_deliveries(store: Store, deliveries: DataFrame, gate: Gate = Gate(), provider: str = PROVIDER) -> Snapshot:
     """Log the deliveries and apply their listings, in one commit. Running it again changes nothing."""
     draft = store.begin()
-    stage_deliveries(draft, deliveries, gate, provider)
+    stage_events(draft, admitted_events(deliveries, gate), provider)
     return draft.commit()
 
 
-def stage_deliveries(
-    draft: Draft,
-    deliveries: DataFrame,
-    gate: Gate = Gate(),
-    provider: str = PROVIDER,
-    days: tuple[date, date] | None = None,
-) -> None:
-    """The writes of `ingest_deliveries`, for a caller that commits. Each body is parsed once."""
-    with cached(admitted_events(deliveries, gate)) as events:
+def ingest_spool(store: Store, files: DataFrame, gate: Gate = Gate(), provider: str = PROVIDER) -> Snapshot:
+    """Like `ingest_deliveries`, for bodies that were dropped as files."""
+    draft = store.begin()
+    stage_events(draft, classify(once_each(spooled_deliveries(files, gate)), gate.feeds), provider)
+    return draft.commit()
+
+
+def stage_events(draft: Draft, events: DataFrame, provider: str = PROVIDER, days: Days | None = None) -> None:
+    """Log classified events and merge their versions, for a caller that commits. Each body is parsed once."""
+    with cached(events):
         run_together(
-            deliveries.sparkSession,
+            events.sparkSession,
             lambda: append_events(draft, events, days),
             lambda: merge_versions(draft, event_versions(events, provider)),
         )
@@ -64,21 +65,21 @@ def backfill_snapshots(
 ) -> Snapshot:
     """Merge snapshots in one batch per UTC week, oldest first, rewriting `tables` after each.
 
-    Every commit records the weeks applied under `name`, so a stopped backfill resumes where it was.
+    The snapshots are read and flattened once for all weeks. Every commit records the weeks applied
+    under `name`, so a stopped backfill resumes where it was.
     """
-    mark = f"backfill:{name}"
-    mondays = snapshots.select(week_start(utc_day("received_at"))).distinct().collect()
-    for monday in sorted(row[0] for row in mondays):
-        draft = store.begin()
-        applied = draft.marks.get(mark, [])
-        if monday.isoformat() in applied:
-            continue
-        start, received_at = datetime.combine(monday, time()), F.col("received_at")
-        batch = snapshots.where((received_at >= instant(start)) & (received_at < instant(start + 7 * DAY)))
-        merge_versions(draft, snapshot_versions(batch, provider), tables, rewrite=True)
-        draft.marks[mark] = [*applied, monday.isoformat()]
-        draft.commit()
-    return store.snapshot()
+    mark, state = f"backfill:{name}", store.snapshot()
+    versions = snapshot_versions(snapshots, provider)
+    weekly = versions.withColumn("week", week_start(utc_day("last_received_at")).cast("string"))
+    pending = weekly.where(~F.col("week").isin(state.marks.get(mark, [])))
+    settled = materialize(settle(pending, state, per=["week"]), partition_by=["week"])
+
+    for week in sorted(row.week for row in settled.select("week").distinct().collect()):
+        draft = state.draft()
+        apply_settled(draft, settled.where(F.col("week") == week), tables, rewrite=True)
+        draft.marks[mark] = [*draft.marks.get(mark, []), week]
+        state = draft.commit()
+    return state
 
 
 def export_receipts(snapshot: Snapshot) -> DataFrame:

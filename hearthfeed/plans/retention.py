@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthfeed.functions.times import utc_day
 from hearthfeed.operators.rows import union_all
 from hearthfeed.retention.rules import RetentionPolicy, cascade, payloads_to_clear, sweep_events, sweep_listings
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS
@@ -18,8 +19,8 @@ from hearthfeed.workspace import run_together
 
 def run_retention(store: Store, now: datetime, policy: RetentionPolicy = RetentionPolicy()) -> DataFrame:
     """Apply the age and row rules to all tables in one commit, and return one row of counts."""
-    draft = store.begin()
-    before = store.snapshot(draft.version - 1)
+    before = store.snapshot()
+    draft = before.draft()
     stage_retention(draft, now, policy)
     return _retention_counts(before, draft.commit())
 
@@ -50,14 +51,17 @@ def enforce_payload_budget(store: Store, policy: RetentionPolicy = RetentionPoli
 
 
 def stage_payload_budget(draft: Draft, policy: RetentionPolicy) -> int:
-    """The write of `enforce_payload_budget`. A log that already fits is not rewritten."""
+    """The write of `enforce_payload_budget`. Only the days that lose a payload are rewritten."""
     events = draft.read(EVENTS)
     to_clear = payloads_to_clear(events, policy)
     if to_clear is None:
         return 0
-    draft.replace(EVENTS, events.withColumn("payload", F.when(~to_clear, F.col("payload"))))
-    draft.marks["payloads_cleared"] = events.where(to_clear).count()
-    return draft.marks["payloads_cleared"]
+    day = utc_day("received_at")
+    cleared, *days = events.where(to_clear).agg(F.count("*"), F.min(day), F.max(day)).first()
+    kept_payload = F.when(~to_clear, F.col("payload"))
+    draft.update_days(EVENTS, tuple(days), lambda rows: rows.withColumn("payload", kept_payload))
+    draft.marks["payloads_cleared"] = cleared
+    return cleared
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -66,8 +66,9 @@ def busiest_listings(snapshots: DataFrame, share: float = 0.005, tolerance: floa
         F.expr(f"approx_top_k_accumulate(listing_id, {size}) AS sketch"), F.count("*").alias("total")
     )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {size}) AS sketch", "sum(total) AS total")
-        .where("total > 0")
+        # Grouping by a constant gives no row for no input, where there would be no sketch to combine.
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(F.col("count") >= F.col("total") * (share - tolerance / 2))
         .selectExpr("item AS listing_id", "count AS versions")

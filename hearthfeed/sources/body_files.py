@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,4 +41,6 @@ def spooled_deliveries(files: DataFrame, gate: Gate = Gate()) -> DataFrame:
         "string(content) AS body",
         "file_name",
     )
-    return gate.admit(dropped).withColumns({"repaired": ~F.is_valid_utf8("body"), "body": F.make_valid_utf8("body")})
+    # A file has no sender address for a rule to judge.
+    admitted = replace(gate, address_rule=None).admit(dropped)
+    return admitted.withColumns({"repaired": ~F.is_valid_utf8("body"), "body": F.make_valid_utf8("body")})

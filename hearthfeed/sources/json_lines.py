@@ -43,7 +43,9 @@ def read_json_lines(spark: SparkSession, path: str) -> LandedLines:
 def split_lines(lines: DataFrame) -> LandedLines:
     """Parse a batch or stream of Spark's text source. A line that lacks a required column is damaged too."""
     options = {"columnNameOfCorruptRecord": "_damaged", "allowSingleQuotes": "false"}
-    record = F.from_json("value", f"{DELIVERIES.ddl}, _damaged string", options)
+    # Spark would read two records that lost the line break between them as the first alone.
+    is_one_value = F.expr("json_array_length(concat('[', value, ']')) = 1")
+    record = F.when(is_one_value, F.from_json("value", f"{DELIVERIES.ddl}, _damaged string", options))
     parsed = with_column_once(lines.select("value", F.col("_metadata.file_path").alias("file_name")), "record", record)
     complete = " AND ".join(f"record.{column.name} IS NOT NULL" for column in DELIVERIES.attributes if column.required)
     intact = F.expr(f"record._damaged IS NULL AND {complete}")

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthfeed.files import Folder
 from hearthfeed.functions.times import utc_day
@@ -27,6 +28,10 @@ from hearthfeed.workspace import output_folder
 DAY_COLUMN = "received_day"
 # Readers merge a table's change sets on the fly; at this many, the next upsert folds them in.
 MAX_CHANGE_SETS = 32
+_WRITE_PREFIX = "write="
+
+# A first and a last UTC day, both included.
+Days = tuple[date, date]
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -73,8 +78,25 @@ class Store:
 
     def begin(self) -> Draft:
         """Start a change on top of the latest commit."""
-        base = self.snapshot()
-        return Draft(self, base.version + 1, dict(base.layouts), dict(base.marks))
+        return self.snapshot().draft()
+
+    def unused_folders(self, keep_commits: int) -> list[str]:
+        """The data folders that none of the last commits needs, for the platform's cleanup to delete."""
+        if keep_commits < 1:
+            raise ValueError("at least the latest commit must be kept")
+        latest = self.snapshot()
+        oldest = self.snapshot(max(0, latest.version - keep_commits + 1))
+        unused = []
+        for name in latest.layouts:
+            layout = oldest.layouts.get(name, Layout())
+            needed = {folder.split("/")[0] for folder in (*layout.parts, *layout.change_sets)}
+            # A commit lists only its predecessor's folders and its own, which carry its number.
+            unused += [
+                f"{self.root}/{name}/{folder}"
+                for folder in Folder(self.spark, f"{self.root}/{name}").names(_WRITE_PREFIX)
+                if folder not in needed and int(folder.removeprefix(_WRITE_PREFIX).split("-")[0]) <= oldest.version
+            ]
+        return unused
 
     def publish(self, version: int, layouts: Mapping[str, Layout], marks: Mapping[str, Any]) -> Snapshot:
         """Record commit `version`, unless another job already has."""
@@ -118,24 +140,22 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.layouts
 
-    def read(self, table: Table, days: tuple[date, date] | None = None) -> DataFrame:
-        """The rows of `table`; none if it was never written.
+    def draft(self) -> Draft:
+        """Start the commit that follows this one."""
+        return Draft(self.store, self.version + 1, dict(self.layouts), dict(self.marks))
 
-        `days`, a first and a last day, restricts a table that is laid out by day to those folders.
-        """
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        """The rows of `table`, none if it was never written. One that is laid out by day can be read for `days`."""
         spark, layout = self.store.spark, self.layouts.get(table.name, Layout())
         frames = []
         if layout.landed:
-            frames.append(_with_day(spark.read.schema(table.ddl).parquet(layout.landed), table))
-        if layout.parts:
-            frames.append(self._scan(table, layout.parts, f", {DAY_COLUMN} date" if table.day_of else ""))
+            landed = spark.read.schema(table.ddl).parquet(layout.landed)
+            frames.append(landed.where(utc_day(table.day_of).between(*days)) if days else landed)
+        if parts := [part for part in layout.parts if not days or _is_within(part, days)]:
+            frames.append(self._scan(table, parts))
         if not frames:
-            return spark.range(0).selectExpr(f"inline(cast(array() AS array<struct<{table.ddl}>>))").where("false")
-
+            return spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
         rows = union_all(frames)
-        if days:
-            rows = rows.where(F.col(DAY_COLUMN).between(*days))
-        rows = _columns_of(table, rows)
         return self._with_changes(rows, table, layout.change_sets) if layout.change_sets else rows
 
     def _with_changes(self, rows: DataFrame, table: Table, change_sets: list[str]) -> DataFrame:
@@ -144,12 +164,12 @@ class Snapshot:
         latest = changes.groupBy(*table.merge_key).agg(F.max("_version").alias("_version"))
         if len(change_sets) > 1:
             changes = changes.join(latest, [*table.merge_key, "_version"], "left_semi")
-        return replace_groups(rows, _columns_of(table, changes.where("NOT _removed")), latest.drop("_version"))
+        return replace_groups(rows, changes.where("NOT _removed").drop("_version", "_removed"), latest.drop("_version"))
 
-    def _scan(self, table: Table, folders: list[str], extra_ddl: str) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str], extra_ddl: str = "") -> DataFrame:
         base = f"{self.store.root}/{table.name}"
         reader = self.store.spark.read.schema(f"{table.ddl}{extra_ddl}, write string").option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write", DAY_COLUMN)
 
 
 class Draft(Snapshot):
@@ -163,11 +183,20 @@ class Draft(Snapshot):
         layout = self.layouts.get(table.name, Layout())
         if layout.change_sets:
             raise ValueError(f"{table.name} has pending upserts, which would hide appended rows")
-        self.layouts[table.name] = Layout(layout.landed, [*layout.parts, self._write(table, _columns_of(table, rows))])
+        self.layouts[table.name] = Layout(layout.landed, layout.parts + self._write(table, _columns_of(table, rows)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.layouts[table.name] = Layout(parts=[self._write(table, _columns_of(table, rows))])
+        self.layouts[table.name] = Layout(parts=self._write(table, _columns_of(table, rows)))
+
+    def update_days(self, table: Table, days: Days, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply an `update` that changes no row outside `days`, rewriting only those days if they lie apart."""
+        layout = self.layouts[table.name]
+        if layout.landed:
+            self.replace(table, update(self.read(table)))
+        else:
+            untouched = [part for part in layout.parts if not _is_within(part, days)]
+            self.layouts[table.name] = Layout(parts=untouched + self._write(table, update(self.read(table, days))))
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None, rewrite: bool = False) -> None:
         """Let `rows` replace the stored rows that share their merge key; at most once per commit.
@@ -186,20 +215,22 @@ class Draft(Snapshot):
         if rewrite or len(layout.change_sets) >= MAX_CHANGE_SETS:
             self.replace(table, replace_groups(self.read(table), rows, changes.select(*table.merge_key).distinct()))
         else:
-            folder = self._write(table, changes.withColumn("_version", F.lit(self.version).cast("bigint")))
-            self.layouts[table.name] = Layout(layout.landed, layout.parts, [*layout.change_sets, folder])
+            written = self._write(table, changes.withColumn("_version", F.lit(self.version).cast("bigint")))
+            self.layouts[table.name] = Layout(layout.landed, layout.parts, layout.change_sets + written)
 
     def commit(self) -> Snapshot:
         """Make all writes and marks visible at once."""
         return self.store.publish(self.version, self.layouts, self.marks)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"write={self.version}-{uuid.uuid4().hex}"
-        writer = _with_day(rows, table).write
-        if table.day_of:
-            writer = writer.partitionBy(DAY_COLUMN)
-        writer.parquet(f"{self.store.root}/{table.name}/{folder}")
-        return folder
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write to a fresh folder, and return it or, for a table laid out by day, its day folders."""
+        folder = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}"
+        path = f"{self.store.root}/{table.name}/{folder}"
+        if not table.day_of:
+            rows.write.parquet(path)
+            return [folder]
+        _with_day(rows, table).write.partitionBy(DAY_COLUMN).parquet(path)
+        return [f"{folder}/{day}" for day in Folder(self.store.spark, path).names(DAY_COLUMN)]
 
 
 def gather_by_day(rows: DataFrame, table: Table) -> DataFrame:
@@ -208,8 +239,13 @@ def gather_by_day(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _with_day(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumn(DAY_COLUMN, utc_day(table.day_of)) if table.day_of else rows
+    return rows.withColumn(DAY_COLUMN, utc_day(table.day_of))
+
+
+def _is_within(day_folder: str, days: Days) -> bool:
+    return days[0].isoformat() <= day_folder.rpartition("=")[2] <= days[1].isoformat()
 
 
 def _columns_of(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"`{column}`" for column in table.columns))
+    """The table's columns in its order and types, so that no file is written that it could not read."""
+    return rows.to(StructType.fromDDL(table.ddl))

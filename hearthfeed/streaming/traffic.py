@@ -86,6 +86,7 @@ def _windowed(events: DataFrame, max_lateness: str | None, *keys: Column):
 
 def _upserting(table: Table, windows: DataFrame) -> StreamJob:
     def step(draft: Draft, changed: DataFrame) -> None:
+        # An upsert may read its rows twice, but Spark's state must be updated only once.
         with cached(changed):
             draft.upsert(table, changed)
 

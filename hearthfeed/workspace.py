@@ -45,7 +45,7 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table that lasts until the application ends.
 
     Besides cutting lineage, this gives the planner the table's true size: it broadcasts the table
@@ -53,14 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     scratch = Folder(spark, f"{shared_folder(spark)}/hearthfeed").temporary_subfolder()
-    return write_table(rows, f"{scratch}/rows")
+    return write_table(rows, f"{scratch}/rows", partition_by)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the writes inside the block. Lost blocks are recomputed from lineage."""
+    """Compute `rows` once for the writes inside the block. What an executor loses is recomputed from lineage."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

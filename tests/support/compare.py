@@ -39,16 +39,17 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping], in_order: bool = False) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Mapping], in_order: bool = False) -> None:
     """Compare in the columns of `actual`, doubles to nine digits."""
+    table = actual if isinstance(actual, pa.Table) else actual.toArrow()
     found, wanted = (
-        [[_plain(row[column]) for column in actual.columns] for row in rows] for rows in (rows_of(actual), expected)
+        [[_plain(row[name]) for name in table.column_names] for row in rows] for rows in (table.to_pylist(), expected)
     )
     if not in_order:
         found.sort(key=_sort_key)
         wanted.sort(key=_sort_key)
     for got, want in zip(found, wanted, strict=False):
-        assert all(map(_same, got, want)), f"{actual.columns}\n  got {got}\n want {want}"
+        assert all(map(_same, got, want)), f"{table.column_names}\n  got {got}\n want {want}"
     assert len(found) == len(wanted), f"got {len(found)} rows, want {len(wanted)}"
 
 

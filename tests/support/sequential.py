@@ -95,7 +95,11 @@ def printed(value) -> str:
         return "{" + ", ".join(f"{printed(key)}: {printed(value[key])}" for key in sorted(value)) + "}"
     if isinstance(value, list):
         return "[" + ", ".join(map(printed, value)) + "]"
-    return plain_number(value) if isinstance(value, float) else json.dumps(value, ensure_ascii=False)
+    if isinstance(value, float):
+        return plain_number(value)
+    # JSON leaves the case of hex digits in an escape open; the log has them in upper case.
+    text = json.dumps(value, ensure_ascii=False)
+    return re.sub(r"\\u....|\\.", lambda escape: escape[0][:2] + escape[0][2:].upper(), text)
 
 
 def faults(value, shape: Shape, path: str = "$", check_scalars: bool = True) -> Iterator[tuple[str, str]]:

@@ -2,33 +2,75 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hearthfeed.catalog import plain_sql, ready_made_queries
-from hearthfeed.schema.tables import EVENTS
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, SNAPSHOTS, SPOOL_FILES, STORED_TABLES
 from tests.support import expected, sequential
+from tests.support.builders import land
 from tests.support.compare import assert_same_rows, landed_rows, rows_of, run_duckdb
 
 QUERIES = ready_made_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
-SORTED = {
-    name for name, query in QUERIES.items() if "dashboard" in query.__module__ and not name.startswith("dashboard_")
+CARDS = {name for name, query in QUERIES.items() if "dashboard" in query.__module__ and "dashboard" not in name}
+# The number of rows of the queries that report even on empty tables.
+ROWS_WHEN_EMPTY = {
+    "dashboard_refresh": 22,
+    "duplicated_properties_by_domain": 1,
+    "integrity_check": 12,
+    "ip_allowlist_filter": 6,
+    "jdbc_publish": 105,
+    "payload_bytes_total": 1,
+    "retention_report": 1,
+    "retention_what_if": 16,
+    "service_cycle": 4,
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Run the selected queries side by side, since planning one at a time leaves the cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    results = {}
+
+    def result(name: str, data_dir: str, test: pytest.Function):
+        if (name, data_dir) not in results:
+            names = {item.callspec.params["name"] for item in tests if item.function is test.function}
+            with ThreadPoolExecutor(6) as pool:
+                for each in names:
+                    results[each, data_dir] = pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[each])
+        return results[name, data_dir].result()
+
+    return result
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("empty"), dict.fromkeys((DELIVERIES, SPOOL_FILES, SNAPSHOTS, *STORED_TABLES), ()))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_plain_sql(spark, data_dir, name):
-    result, stated = QUERIES[name](spark, data_dir), run_duckdb(plain_sql(QUERIES[name]), data_dir)
-    assert result.columns == stated.column_names
+def test_query_equals_its_plain_sql(result_of, data_dir, name, request):
+    result, stated = result_of(name, data_dir, request.node), run_duckdb(plain_sql(QUERIES[name]), data_dir)
+    assert (result.column_names, result.schema.types) == (stated.column_names, stated.schema.types)
     assert stated.num_rows > 0
-    assert_same_rows(result, stated.to_pylist(), in_order=name in SORTED)
+    assert_same_rows(result, stated.to_pylist(), in_order=name in CARDS)
 
 
 @pytest.mark.parametrize("name", expected.ANSWERS)
-def test_query_equals_its_brute_force_answer(spark, data_dir, name):
+def test_query_equals_its_brute_force_answer(result_of, data_dir, name, request):
     answer = list(expected.ANSWERS[name](data_dir))
     assert answer
-    assert_same_rows(QUERIES[name](spark, data_dir), answer)
+    assert_same_rows(result_of(name, data_dir, request.node), answer)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(result_of, empty_dir, name, request):
+    result = result_of(name, empty_dir, request.node)
+    assert result.num_rows == ROWS_WHEN_EMPTY.get(name, 0)
+    assert all(result[column].null_count == 0 for column in result.column_names if column != "text_bytes")
 
 
 def test_appended_log_equals_the_sequential_one_up_to_error_details(spark, data_dir):
