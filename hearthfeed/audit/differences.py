@@ -34,7 +34,9 @@ def listing_changes(deliveries: DataFrame, listings: DataFrame) -> DataFrame:
         "id",
         "delivery_id",
         "CASE WHEN is_new THEN 'insert' WHEN changed_columns = '' THEN 'unchanged' ELSE 'update' END AS change",
-        *("changed_columns", "old_price", "new_price"),
+        "changed_columns",
+        "old_price",
+        "new_price",
     )
 
 
@@ -44,7 +46,8 @@ def unapplied_events(events: DataFrame, listings: DataFrame) -> DataFrame:
     bodies = retained.selectExpr("id AS delivery_id", "0L AS seq", "event_type", "received_at", "payload AS body")
     logged = winners(event_versions(classify(spread(bodies)), columns=()))
     pairs = logged.alias("logged").join(listings.alias("stored"), "id", "left")
-    return pairs.where("stored.last_received_at IS NULL OR stored.last_received_at < logged.last_received_at").selectExpr(
+    is_unapplied = "stored.last_received_at IS NULL OR stored.last_received_at < logged.last_received_at"
+    return pairs.where(is_unapplied).selectExpr(
         "id AS listing_id",
         "if(stored.last_received_at IS NULL, 'missing', 'behind') AS finding",
         "logged.last_webhook_event_id AS event_id",

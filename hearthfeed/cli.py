@@ -7,7 +7,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from hearthfeed.catalog import ready_made_queries
 from hearthfeed.dashboard.refresh import refresh_dashboard
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.addresses import AddressRule
+from hearthfeed.functions.times import as_utc
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.plans.cycle import run_cycle
 from hearthfeed.plans.ingest import backfill_snapshots, ingest_deliveries, ingest_spool
@@ -112,12 +113,12 @@ def unused(spark: SparkSession, args: Namespace) -> dict:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of landed tables."""
-    return ready_made_queries()[args.name](spark, args.data)
+    resumable = {"root": args.root} if args.root else {}
+    return ready_made_queries()[args.name](spark, args.data, **resumable)
 
 
 def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return as_utc(datetime.fromisoformat(text))
 
 
 _ARGUMENTS = {
@@ -138,6 +139,7 @@ _ARGUMENTS = {
     "--keep-commits": {"type": int, "default": 100},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
+    "--root": {"help": "for the batch and stream jobs: the store to work on, so that a rerun resumes"},
     "text": {"help": "SQL, with :name for parameters"},
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -156,7 +158,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | dict], tuple[str
     sql: ("text", "--store", "--param", "--output"),
     publish: ("--store", "--url"),
     unused: ("--store", "--keep-commits"),
-    query: ("name", "--data", "--output"),
+    query: ("name", "--data", "--root", "--output"),
 }
 
 

@@ -44,11 +44,13 @@ def feed_name() -> Column:
 
 
 def listings_by_type(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Listings per property type and transaction type."""
     keys = [*by, "property_type", "transaction_type"]
     return listings.groupBy(keys).agg(F.count("*").alias("classifieds")).orderBy(keys)
 
 
 def listings_by_status(listings: DataFrame) -> DataFrame:
+    """Listings per current status, the most common first."""
     counts = listings.groupBy(F.col("status_current").alias("status")).agg(F.count("*").alias("classifieds"))
     return counts.orderBy(F.desc("classifieds"), "status")
 
@@ -64,6 +66,7 @@ def department_prices(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:
+    """The most recently received listings."""
     newest = listings.orderBy(F.desc("last_received_at"), F.desc("id")).limit(LATEST_ROWS)
     return newest.selectExpr(
         "property_type",
@@ -134,21 +137,25 @@ def latest_properties(listings: DataFrame) -> DataFrame:
 
 
 def events_per_minute(events: DataFrame, now: datetime) -> DataFrame:
+    """Recent events per minute; a minute without any has no row."""
     minute = floor_to("received_at", MINUTE).alias("minute")
     return _recent(events, now).groupBy(minute).agg(F.count("*").alias("events")).orderBy("minute")
 
 
 def parse_validity(events: DataFrame) -> DataFrame:
+    """Events without an error against those with one."""
     validity = F.when(F.isnull("error"), "valid").otherwise("invalid").alias("validity")
     return events.groupBy(validity).agg(F.count("*").alias("events")).orderBy("validity")
 
 
 def events_by_type(events: DataFrame, now: datetime) -> DataFrame:
+    """Recent events per feed, the busiest first."""
     counts = _recent(events, now).groupBy(feed_name()).agg(F.count("*").alias("events"))
     return _top(counts, (), "events", "event_type")
 
 
 def latest_events(events: DataFrame) -> DataFrame:
+    """The newest rows of the log, without their payloads."""
     newest = events.orderBy(F.desc("received_at"), F.desc("id")).limit(LATEST_ROWS)
     return newest.select("received_at", "event_type", "request_ip", "body_sha256", "error")
 

@@ -12,13 +12,13 @@ from hearthfeed.dashboard.refresh import ranked_cards, refresh_dashboard
 from hearthfeed.defaults import AS_OF
 from hearthfeed.schema.tables import EVENTS, LISTINGS
 from hearthfeed.sources.landed import read_table
-from hearthfeed.sources.store import fresh_store
+from hearthfeed.sources.store import working_store
 
 
 def dashboard_refresh(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Write all twelve cards, and return the three ranked ones for every choice of both filters."""
-    source = fresh_store(spark, sf_dir, [LISTINGS, EVENTS]).snapshot()
-    return ranked_cards(refresh_dashboard(source, fresh_store(spark), now))
+    source = working_store(spark, sf_dir, [LISTINGS, EVENTS]).snapshot()
+    return ranked_cards(refresh_dashboard(source, working_store(spark), now))
 
 
 def dashboard_filter(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthfeed.dashboard import cards
+from hearthfeed.functions.times import as_utc
 from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.listing import PROPERTY_TYPES, TRANSACTION_TYPES
 from hearthfeed.schema.tables import EVENTS, LISTINGS, Table, attributes
@@ -25,8 +26,10 @@ _RANKED_CARDS = {
 }
 
 
-def all_cards(listings: DataFrame, events: DataFrame, now: datetime) -> dict[str, DataFrame]:
+def all_cards(source: Snapshot, now: datetime) -> dict[str, DataFrame]:
     """The twelve cards by name. Those with filters hold their rows for every choice of them."""
+    listings, events = source.read(LISTINGS), source.read(EVENTS)
+    recent_events = source.read(EVENTS, days=(as_utc(now - cards.RECENT).date(), date.max))
     by_type = _under_property_filters(listings)
     by_both = by_type.where(F.col("transaction_type").isin(*TRANSACTION_TYPES)).withColumnRenamed(
         "transaction_type", "transaction_filter"
@@ -41,16 +44,16 @@ def all_cards(listings: DataFrame, events: DataFrame, now: datetime) -> dict[str
         "duplicated_properties_by_domain": cards.duplicated_properties_by_domain(by_both, choices),
         "listings_per_property": cards.listings_per_property(listings),
         "latest_properties": cards.latest_properties(listings),
-        "events_per_minute": cards.events_per_minute(events, now),
+        "events_per_minute": cards.events_per_minute(recent_events, now),
         "parse_validity": cards.parse_validity(events),
-        "events_by_type": cards.events_by_type(events, now),
+        "events_by_type": cards.events_by_type(recent_events, now),
         "latest_events": cards.latest_events(events),
     }
 
 
 def refresh_dashboard(source: Snapshot, dashboard: Store, now: datetime) -> dict[str, DataFrame]:
     """Replace all cards in `dashboard` in one commit, from one state of the store; return them as written."""
-    results = all_cards(source.read(LISTINGS), source.read(EVENTS), now)
+    results = all_cards(source, now)
     tables = {Table(name, attributes(**dict(card.dtypes))): card for name, card in results.items()}
     draft = dashboard.begin()
     run_together(dashboard.spark, *(partial(draft.replace, table, card) for table, card in tables.items()))
@@ -62,7 +65,9 @@ def refresh_dashboard(source: Snapshot, dashboard: Store, now: datetime) -> dict
 def ranked_cards(results: dict[str, DataFrame]) -> DataFrame:
     """The cards that take both filters, stacked as `label` and `value` by `rank`."""
     return union_all(
-        results[name].selectExpr(f"'{name}' AS card", *FILTERS, "rank", f"{label} AS label", f"double({value}) AS value")
+        results[name].selectExpr(
+            f"'{name}' AS card", *FILTERS, "rank", f"{label} AS label", f"double({value}) AS value"
+        )
         for name, (label, value) in _RANKED_CARDS.items()
     )
 

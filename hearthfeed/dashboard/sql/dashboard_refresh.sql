@@ -28,7 +28,8 @@ WITH choices AS (
     GROUP BY ALL
 )
 SELECT card, transaction_filter, property_filter,
-       row_number() OVER (PARTITION BY card, transaction_filter, property_filter ORDER BY value DESC, label)::INT AS rank,
+       row_number() OVER (PARTITION BY card, transaction_filter, property_filter
+                          ORDER BY value DESC, label)::INT AS rank,
        label, value
 FROM measures
 QUALIFY rank <= if(card = 'duplicated_properties_by_domain', 5, 20)

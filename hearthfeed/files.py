@@ -45,12 +45,18 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def temporary_subfolder(self) -> str:
-        """Create a uniquely named subfolder that is removed when this application ends."""
-        child = self._child(f"scratch-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
-
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder below `parent`. It goes when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

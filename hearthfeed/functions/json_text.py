@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.sql import let_sql, text_sql
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_SEPARATOR = rf'\G(?:{_STRING}|[^",:]++)*+[,:]'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Compact JSON has at most one string between two separators.
+_UP_TO_SEPARATOR = rf'\G[^",:]*+(?:{_STRING}[^,:]*+)?+[,:]'
 # Spark prints numbers that were sent with an exponent as Java doubles: 500.0 or 1.0E21.
 _JAVA_DOUBLE = r"-?\d++\.(?:\d++E-?\d++|0(?!\d))"
 _OTHER_TOKENS = rf'(?:{_STRING}|[^"\d-]++|(?!{_JAVA_DOUBLE})[\d.-]++)++'

@@ -18,14 +18,18 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A naive `moment` is taken as UTC, never as the machine's local time."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a naive `moment` is taken as UTC."""
+    """A timestamp literal."""
     return F.expr(instant_sql(moment))
 
 
 def instant_sql(moment: datetime) -> str:
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return f"timestamp_micros({micros(aware - _EPOCH)})"
+    return f"timestamp_micros({micros(as_utc(moment) - _EPOCH)})"
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

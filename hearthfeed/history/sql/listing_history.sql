@@ -5,10 +5,12 @@ WITH states AS (
 ), numbered AS (
     SELECT *,
            row_number() OVER (PARTITION BY listing_id ORDER BY received_at, snapshot_id) AS overall,
-           row_number() OVER (PARTITION BY listing_id, status, price, property_id ORDER BY received_at, snapshot_id) AS alike
+           row_number() OVER (PARTITION BY listing_id, status, price, property_id
+                              ORDER BY received_at, snapshot_id) AS alike
     FROM states
 ), runs AS (
-    SELECT listing_id, status, price, property_id, min(overall) AS start, min(received_at) AS valid_from, count(*) AS snapshots
+    SELECT listing_id, status, price, property_id,
+           min(overall) AS start, min(received_at) AS valid_from, count(*) AS snapshots
     FROM numbered
     GROUP BY listing_id, status, price, property_id, overall - alike
 )

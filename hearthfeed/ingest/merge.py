@@ -12,7 +12,7 @@ from hearthfeed.ingest.classify import log_rows
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
 from hearthfeed.sources.store import Days, Draft, Snapshot, gather_by_day
-from hearthfeed.workspace import materialize, run_together
+from hearthfeed.workspace import run_together, staged
 
 LISTING_TABLES = (LISTINGS, IMAGES, PRICE_POINTS)
 # The array of a version that holds its rows for each child table.
@@ -58,7 +58,8 @@ def merge_versions(
     draft: Draft, versions: DataFrame, tables: Sequence[Table] = LISTING_TABLES, rewrite: bool = False
 ) -> None:
     """Overwrite each listing that has a winner, replace its children, and record the rejects."""
-    apply_settled(draft, materialize(settle(versions, draft)), tables, rewrite)
+    with staged(settle(versions, draft)) as settled:
+        apply_settled(draft, settled, tables, rewrite)
 
 
 def apply_settled(draft: Draft, settled: DataFrame, tables: Sequence[Table], rewrite: bool) -> None:

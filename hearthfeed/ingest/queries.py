@@ -17,12 +17,12 @@ from hearthfeed.ingest.faults import export_items, failing_deliveries
 from hearthfeed.ingest.feeds import EXPORTS, NOTIFICATIONS
 from hearthfeed.ingest.merge import merge_versions, winners
 from hearthfeed.ingest.value_rules import rule_violations
-from hearthfeed.ingest.versions import delivery_versions, event_versions, listing_documents, notification_type_of
+from hearthfeed.ingest.versions import delivery_versions, event_versions, notification_type_of
 from hearthfeed.schema.fields import scalars
 from hearthfeed.schema.listing import IMAGE, LISTING
 from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, SNAPSHOTS, Table
 from hearthfeed.sources.landed import read_table
-from hearthfeed.sources.store import Snapshot, fresh_store
+from hearthfeed.sources.store import Snapshot, working_store
 from hearthfeed.workspace import output_folder, write_table
 
 CANDIDATE_RULES = (NO_RULE, "10.20.0.7", "10.0.0.0/8", "10.20.0.0/15", "2001:db8:a0::1", "2001:db8:a0::/44")
@@ -77,8 +77,8 @@ def validate_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_sender_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every value in a well-shaped listing that is off its value list, format or range."""
-    return rule_violations(listing_documents(classify(_admitted(spark, sf_dir, Gate()))))
+    """Every invalid body, and every value in a valid one that is off its value list, format or range."""
+    return rule_violations(classify(_admitted(spark, sf_dir, Gate())))
 
 
 def export_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,12 +139,12 @@ def _admitted(spark: SparkSession, sf_dir: str, gate: Gate) -> DataFrame:
 
 
 def _snapshot_arrays(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
-    snapshots = read_table(spark, sf_dir, SNAPSHOTS)
-    return snapshots.selectExpr("snapshot_id", "lower(listing_id) AS classified_id", path).dropDuplicates(["snapshot_id"])
+    arrays = read_table(spark, sf_dir, SNAPSHOTS).selectExpr("snapshot_id", "lower(listing_id) AS classified_id", path)
+    return arrays.dropDuplicates(["snapshot_id"])
 
 
 def _merged(spark: SparkSession, sf_dir: str, tables: Sequence[Table]) -> Snapshot:
     """Apply all deliveries to the given child tables alone."""
-    draft = fresh_store(spark, sf_dir, tables).begin()
+    draft = working_store(spark, sf_dir, tables).begin()
     merge_versions(draft, delivery_versions(read_table(spark, sf_dir, DELIVERIES), columns=()), tables, rewrite=True)
     return draft.commit()

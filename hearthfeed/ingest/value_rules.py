@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from hearthfeed.functions.json_text import plain_decimal_sql
 from hearthfeed.functions.sql import array_sql, matches_sql, text_sql
+from hearthfeed.ingest.versions import listing_documents
 from hearthfeed.schema.listing import ENERGY_LABELS, PROPERTY_TYPES, TRANSACTION_TYPES
 
 _LARGEST_INT = 2**31 - 1
@@ -87,9 +88,13 @@ DEFAULT_RULES = (
 )
 
 
-def rule_violations(documents: DataFrame, rules: Sequence[ValueRule] = DEFAULT_RULES) -> DataFrame:
-    """One row per value that breaks a rule, for the rows of `listing_documents`."""
-    found = f"filter(concat({', '.join(map(_violations, rules))}), violation -> violation IS NOT NULL)"
+def rule_violations(events: DataFrame, rules: Sequence[ValueRule] = DEFAULT_RULES) -> DataFrame:
+    """One row per value that breaks a rule, and one with the error of each event that is not even valid."""
+    whole_body = """named_struct('path', '$', 'code', substring_index(error, ':', 1),
+                                 'expected', 'JSON in the shape of its feed', 'received', error)"""
+    checks = [f"array(if(error IS NULL, NULL, {whole_body}))", *map(_violations, rules)]
+    found = f"filter(concat({', '.join(checks)}), violation -> violation IS NOT NULL)"
+    documents = listing_documents(events, keep_empty=True)
     return documents.selectExpr("delivery_id", "item_pos", "lower(listing.id) AS listing_id", f"inline({found})")
 
 

@@ -22,8 +22,8 @@ from hearthfeed.functions.text import is_blank_sql
 from hearthfeed.functions.times import cut_to_millis_sql, parse_time_sql
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.classify import classify
-from hearthfeed.ingest.feeds import EXPORTS, NOTIFICATIONS
-from hearthfeed.operators.rows import spread
+from hearthfeed.ingest.feeds import LISTING_FEEDS
+from hearthfeed.operators.rows import spread, with_column_once
 from hearthfeed.schema.fields import Kind, Place, Shape, places, restrict, scalars, struct_ddl
 from hearthfeed.schema.listing import IMAGE, LISTING
 from hearthfeed.schema.tables import ARRIVAL_TYPE, STORED_TYPES
@@ -33,23 +33,25 @@ _SENT_TYPES = {**STORED_TYPES, Kind.INT: "double", Kind.REAL: "double", Kind.TIM
 _INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
 
 
-def listing_documents(events: DataFrame, shape: Shape = LISTING) -> DataFrame:
-    """One row per valid notification and per item of a valid export, decoded into the struct `listing`."""
-    is_notification, is_export = (F.col("event_type") == feed.name for feed in (NOTIFICATIONS, EXPORTS))
+def listing_documents(events: DataFrame, shape: Shape = LISTING, keep_empty: bool = False) -> DataFrame:
+    """One row per valid notification and per item of a valid export, decoded into the struct `listing`.
+
+    With `keep_empty`, an event that holds none gives one row with its `error` and a null listing.
+    """
+    is_notification, is_export = (F.isnull("error") & (F.col("event_type") == feed.name) for feed in LISTING_FEEDS)
     record = struct_ddl(shape, _SENT_TYPES)
     listings = F.when(is_notification, F.array(F.try_variant_get("document", "$", record))).when(
         is_export, F.try_variant_get("document", "$.items", f"array<{record}>")
     )
-    envelopes = events.where("error IS NULL").withColumns(
+    envelopes = events.withColumns(
         {
             "notification_type": F.when(is_notification, notification_type_of("document")),
             "export_id": F.when(is_export, F.try_variant_get("document", "$.exportId", "string")),
         }
     )
-    return envelopes.select(
-        *("received_at", "seq", "delivery_id", "notification_type", "export_id"),
-        F.posexplode(listings).alias("item_pos", "listing"),
-    )
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    envelope = ("received_at", "seq", "delivery_id", "error", "notification_type", "export_id")
+    return envelopes.select(*envelope, explode(listings).alias("item_pos", "listing"))
 
 
 def event_versions(events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None) -> DataFrame:
@@ -119,11 +121,10 @@ def _flatten(
     failures |= _exceeds_store(shape)
     reason = " ".join(f"WHEN {applies} THEN '{name}'" for name, applies in failures.items())
 
-    with_children = documents.selectExpr(
-        "*",
-        f"{kept_images_sql('listing.media.images')} AS images",
-        f"{kept_price_points_sql('listing.transaction.price.history', time('point.timestamp'))} AS points",
-    )
+    children = f"""struct(
+        {kept_images_sql("listing.media.images")} AS images,
+        {kept_price_points_sql("listing.transaction.price.history", time("point.timestamp"))} AS points)"""
+    with_children = with_column_once(documents, "children", F.expr(children)).select("*", "children.*")
     return with_children.selectExpr(
         *(stored(place, "listing") for place in scalars(shape)),
         f"{text_sql(provider)} AS provider",

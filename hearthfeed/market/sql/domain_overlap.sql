@@ -1,5 +1,6 @@
 WITH carried AS (
-    SELECT property_id, source_domain, min(meta_first_seen_at) AS since, count(*) OVER (PARTITION BY source_domain) AS size
+    SELECT property_id, source_domain, min(meta_first_seen_at) AS since,
+           count(*) OVER (PARTITION BY source_domain) AS size
     FROM classifieds
     GROUP BY property_id, source_domain
 )

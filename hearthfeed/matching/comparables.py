@@ -22,5 +22,9 @@ def comparables(listings: DataFrame, count: int = 5, max_distance_m: int = 1000)
         "property_id AS id", *kind, "latitude", "longitude", "transaction_price_current AS price"
     )
     return nearest_neighbours(materialize(points), kind, count, max_distance_m).selectExpr(
-        "id AS property_id", "rank", "neighbour.id AS comparable_id", "distance_m", "neighbour.price AS comparable_price"
+        "id AS property_id",
+        "rank",
+        "neighbour.id AS comparable_id",
+        "distance_m",
+        "neighbour.price AS comparable_price",
     )

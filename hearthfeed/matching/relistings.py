@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import DAY, micros
 from hearthfeed.operators.graph import chain_roots
@@ -34,12 +35,18 @@ def _predecessors(listings: DataFrame, within: timedelta) -> DataFrame:
     is an as-of join without ever pairing up a property's listings.
     """
     key = ("property_id", "source_domain")
-    times = listings.selectExpr(*key, "id", "unix_micros(meta_first_seen_at) posted", "unix_micros(meta_removed_at) removed")
+    times = listings.withColumns(
+        {"posted": F.unix_micros("meta_first_seen_at"), "removed": F.unix_micros("meta_removed_at")}
+    )
     postings = times.selectExpr(*key, "id", "posted AS at", "true AS is_posting")
     # A removal counts from its own instant, but only for listings posted strictly after its listing.
     removals = times.where("removed IS NOT NULL").selectExpr(
-        *key, "id", "greatest(removed, posted + 1) AS at", "false AS is_posting", "struct(-removed AS ago, id) AS removal"
+        *key,
+        "id",
+        "greatest(removed, posted + 1) AS at",
+        "false AS is_posting",
+        "struct(-removed AS latest_first, id, removed) AS removal",
     )
     timeline = Timeline.of(union_all([postings, removals]), key, ["at", "is_posting", "id"])
-    matched = timeline.measure(best=min_before("removal")).rows
-    return matched.where(f"is_posting AND at + best.ago <= {micros(within)}").selectExpr("id AS node", "best.id AS parent")
+    matched = timeline.measure(best=min_before("removal")).rows.where("is_posting")
+    return matched.where(f"at - best.removed <= {micros(within)}").selectExpr("id AS node", "best.id AS parent")

@@ -55,7 +55,11 @@ def learn_rhythm(traffic: DataFrame) -> DataFrame:
 def score_traffic(traffic: DataFrame, rhythm: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Each hour with its scores in standard deviations, and its `anomaly` if one passes `threshold`."""
     return traffic.join(rhythm, ["event_type", "hour_of_day"], "left").selectExpr(
-        *("event_type", "period_start", "events", "invalid", "expected_events"),
+        "event_type",
+        "period_start",
+        "events",
+        "invalid",
+        "expected_events",
         "events * error_share AS expected_invalid",
         f"{_surprise('events', 'expected_events')} / spread AS volume_score",
         f"{_surprise('invalid', 'expected_invalid')} / spread AS error_score",

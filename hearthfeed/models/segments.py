@@ -35,4 +35,6 @@ def segment_sales(listings: DataFrame, segments: int = 8, seed: int = 7) -> Data
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's size and the mean of its points."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("listings"), *(F.avg(axis).alias(axis) for axis in _AXES))
+    return segmented.groupBy("segment").agg(
+        F.count("*").alias("listings"), *(F.avg(axis).alias(axis) for axis in _AXES)
+    )

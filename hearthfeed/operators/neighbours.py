@@ -70,7 +70,9 @@ def _site_reaches(candidates: DataFrame, by: Sequence[str], count: int, max_dist
     sites = (
         top_per_key(bounded, [*by, "site"], ["id"], count + 1)
         .groupBy(*by, "site")
-        .agg(F.expr("min(struct(bound, position)) AS best"), F.expr(f"if(count(*) > {count}, max(id), NULL) AS last_id"))
+        .agg(
+            F.expr("min(struct(bound, position)) AS best"), F.expr(f"if(count(*) > {count}, max(id), NULL) AS last_id")
+        )
     )
     reach = f"if(last_id IS NULL, best.bound + {_MARGIN_M}, {_MARGIN_M / 2}D) AS reach"
     return sites.selectExpr(*by, "site", "best.position AS centre", reach, "last_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row that holds each table's number of rows under the given name."""
+    rows = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())
+    return rows.selectExpr(*(f"count_if(name = '{name}') AS {name}" for name in tables))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equally named columns, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -100,7 +100,7 @@ class Timeline:
         chunks = min(MAX_CHUNKS, max(_CHUNKS_PER_PARTITION * partitions, count // _LARGEST_CHUNK))
         rows = rows.withColumn("_position", F.struct(*order))
 
-        cuts = _cuts(rows, keys, probe_share=min(1.0, chunks * _PROBES_PER_CHUNK / max(count, 1)))
+        cuts = _cuts(rows, keys, count, probes=chunks * _PROBES_PER_CHUNK)
         if keys:
             rows = join_null_safe(rows, F.broadcast(cuts), keys, "left")
         else:
@@ -138,15 +138,16 @@ class Timeline:
         return replace(self, _chunked=joined.withColumns(merged).drop(*(f"_far_{name}" for name in measures)))
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], probe_share: float) -> DataFrame:
+def _cuts(rows: DataFrame, keys: Sequence[str], count: int, probes: int) -> DataFrame:
     """The sorted positions at which to cut each key that is larger than a chunk.
 
-    Probes are drawn by hash, so every evaluation of the plan finds the same cuts.
+    The probes are the rows with the smallest hashes, so every evaluation of the plan finds the same
+    cuts, and never more than there are chunks. The filter only spares the top-k most of its input.
     """
-    draw = F.xxhash64(*keys, "_position") / 2.0**64 + 0.5
-    probes = F.sort_array(F.collect_set("_position"))
-    cuts = F.filter(probes, lambda _, index: (index + 1) % _PROBES_PER_CHUNK == 0)
-    return rows.where(draw <= probe_share).groupBy(*keys).agg(cuts.alias("_cuts")).where("size(_cuts) > 0")
+    drawn = rows.select(*keys, "_position", (F.xxhash64(*keys, "_position") / 2.0**64 + 0.5).alias("_draw"))
+    probed = drawn.where(F.col("_draw") * count <= probes).orderBy("_draw", *keys, "_position").limit(probes)
+    cuts = f"filter(sort_array(collect_list(_position)), (probe, i) -> (i + 1) % {_PROBES_PER_CHUNK} = 0)"
+    return probed.groupBy(*keys).agg(F.expr(f"{cuts} AS _cuts")).where("size(_cuts) > 0")
 
 
 def _locate(rows: DataFrame, chunks: int) -> DataFrame:

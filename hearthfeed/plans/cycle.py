@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.sql import array_sql
 from hearthfeed.ingest.admission import Gate
+from hearthfeed.operators.rows import row_counts
 from hearthfeed.plans.ingest import admitted_events, stage_events
-from hearthfeed.plans.retention import row_counts, stage_payload_budget, stage_retention
+from hearthfeed.plans.retention import stage_payload_budget, stage_retention
 from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import STORED_TABLES
 from hearthfeed.sources.store import Draft, Snapshot, Store

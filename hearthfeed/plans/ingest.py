@@ -16,8 +16,8 @@ from hearthfeed.ingest.merge import LISTING_TABLES, append_events, apply_settled
 from hearthfeed.ingest.versions import event_versions, snapshot_versions
 from hearthfeed.schema.tables import EVENTS, LISTINGS, REJECTS, Table
 from hearthfeed.sources.body_files import spooled_deliveries
-from hearthfeed.sources.store import Days, Draft, Snapshot, Store
-from hearthfeed.workspace import cached, materialize, run_together
+from hearthfeed.sources.store import Draft, Snapshot, Store
+from hearthfeed.workspace import cached, run_together, staged
 
 
 def admitted_events(deliveries: DataFrame, gate: Gate) -> DataFrame:
@@ -46,12 +46,12 @@ def ingest_spool(store: Store, files: DataFrame, gate: Gate = Gate(), provider:
     return draft.commit()
 
 
-def stage_events(draft: Draft, events: DataFrame, provider: str = PROVIDER, days: Days | None = None) -> None:
+def stage_events(draft: Draft, events: DataFrame, provider: str = PROVIDER) -> None:
     """Log classified events and merge their versions, for a caller that commits. Each body is parsed once."""
     with cached(events):
         run_together(
             events.sparkSession,
-            lambda: append_events(draft, events, days),
+            lambda: append_events(draft, events),
             lambda: merge_versions(draft, event_versions(events, provider)),
         )
 
@@ -72,13 +72,12 @@ def backfill_snapshots(
     versions = snapshot_versions(snapshots, provider)
     weekly = versions.withColumn("week", week_start(utc_day("last_received_at")).cast("string"))
     pending = weekly.where(~F.col("week").isin(state.marks.get(mark, [])))
-    settled = materialize(settle(pending, state, per=["week"]), partition_by=["week"])
-
-    for week in sorted(row.week for row in settled.select("week").distinct().collect()):
-        draft = state.draft()
-        apply_settled(draft, settled.where(F.col("week") == week), tables, rewrite=True)
-        draft.marks[mark] = [*draft.marks.get(mark, []), week]
-        state = draft.commit()
+    with staged(settle(pending, state, per=["week"]), partition_by=["week"]) as settled:
+        for week in sorted(row.week for row in settled.select("week").distinct().collect()):
+            draft = state.draft()
+            apply_settled(draft, settled.where(F.col("week") == week), tables, rewrite=True)
+            draft.marks[mark] = [*draft.marks.get(mark, []), week]
+            state = draft.commit()
     return state
 
 

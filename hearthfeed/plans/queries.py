@@ -1,6 +1,6 @@
 """Ready-made runs of the batch jobs over a folder of landed tables.
 
-Each run writes a store of its own, and its result is read back from what it wrote.
+Each works on the store at `root`, by default a new one, and reads its result back from what it wrote.
 """
 
 from __future__ import annotations
@@ -22,14 +22,16 @@ from hearthfeed.plans.retention import enforce_payload_budget, run_retention
 from hearthfeed.retention.rules import RetentionPolicy, payload_size
 from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES
 from hearthfeed.sources.landed import read_table
-from hearthfeed.sources.store import fresh_store
+from hearthfeed.sources.store import working_store
 
 log = logging.getLogger(__name__)
 
 
-def ingest_notifications(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_notifications(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the notification feed into an empty store, and list the listings that it leaves."""
-    ingested = ingest_deliveries(fresh_store(spark), read_table(spark, sf_dir, DELIVERIES), Gate((NOTIFICATIONS,)))
+    ingested = ingest_deliveries(
+        working_store(spark, root=root), read_table(spark, sf_dir, DELIVERIES), Gate((NOTIFICATIONS,))
+    )
     return listings_with_child_counts(ingested).select(
         "id",
         "notification_type",
@@ -45,34 +47,40 @@ def ingest_notifications(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def ingest_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_exports(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the export feed into an empty store, and report what each export did."""
-    ingested = ingest_deliveries(fresh_store(spark), read_table(spark, sf_dir, DELIVERIES), Gate((EXPORTS,)))
+    ingested = ingest_deliveries(
+        working_store(spark, root=root), read_table(spark, sf_dir, DELIVERIES), Gate((EXPORTS,))
+    )
     return export_receipts(ingested)
 
 
-def event_log_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+def event_log_append(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The log after every admitted delivery has been appended to it."""
-    logged = log_deliveries(fresh_store(spark, sf_dir, [EVENTS]), read_table(spark, sf_dir, DELIVERIES))
+    logged = log_deliveries(working_store(spark, sf_dir, [EVENTS], root), read_table(spark, sf_dir, DELIVERIES))
     return logged.read(EVENTS).select(
-        *("id", "event_type", "received_at", "request_ip", "body_sha256"),
+        "id",
+        "event_type",
+        "received_at",
+        "request_ip",
+        "body_sha256",
         F.isnotnull("payload").alias("has_payload"),
         error_kind().alias("error_kind"),
         "error",
     )
 
 
-def custom_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def custom_feed(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """One log for the two listing feeds and a third feed that brings its own validator."""
     gate = Gate((*LISTING_FEEDS, PUBLISHER_UPDATES))
-    logged = log_deliveries(fresh_store(spark), read_table(spark, sf_dir, DELIVERIES), gate)
+    logged = log_deliveries(working_store(spark, root=root), read_table(spark, sf_dir, DELIVERIES), gate)
     return logged.read(EVENTS).select("id", "event_type", "body_sha256", outcome())
 
 
-def listing_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def listing_upsert(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Merge the snapshots into the stored listings week by week, and say where each row came from."""
-    store = fresh_store(spark, sf_dir, [LISTINGS])
-    stored = store.snapshot().read(LISTINGS).selectExpr("id", "true AS was_stored")
+    store = working_store(spark, sf_dir, [LISTINGS], root)
+    stored = read_table(spark, sf_dir, LISTINGS).selectExpr("id", "true AS was_stored")
     merged = backfill_snapshots(store, read_table(spark, sf_dir, SNAPSHOTS), tables=[LISTINGS])
     traced = merged.read(LISTINGS).join(merged.read(ARRIVALS), "id", "left").join(stored, "id", "left")
     return traced.selectExpr(
@@ -91,28 +99,38 @@ def listing_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def retention_report(
-    spark: SparkSession, sf_dir: str, now: datetime = AS_OF, policy: RetentionPolicy = RetentionPolicy()
+    spark: SparkSession,
+    sf_dir: str,
+    now: datetime = AS_OF,
+    policy: RetentionPolicy = RetentionPolicy(),
+    root: str | None = None,
 ) -> DataFrame:
     """Run the hourly retention job on the stored tables, and count what it deleted and kept."""
-    return run_retention(fresh_store(spark, sf_dir, STORED_TABLES), now, policy)
+    return run_retention(working_store(spark, sf_dir, STORED_TABLES, root), now, policy)
 
 
-def retention_payload_budget(spark: SparkSession, sf_dir: str, budget: int | None = None) -> DataFrame:
+def retention_payload_budget(
+    spark: SparkSession, sf_dir: str, budget: int | None = None, root: str | None = None
+) -> DataFrame:
     """Fit the log to a byte budget (by default half its size), and give each payload's size before and after."""
-    store = fresh_store(spark, sf_dir, [EVENTS])
+    store = working_store(spark, sf_dir, [EVENTS], root)
     before = store.snapshot().read(EVENTS).select("id", payload_size().alias("bytes_before"))
     if budget is None:
         budget = max(1, before.selectExpr("zeroifnull(sum(bytes_before))").first()[0] // 2)
     cleared = enforce_payload_budget(store, RetentionPolicy(payload_bytes=budget))
     log.info("cleared %d payloads to fit %d bytes", cleared, budget)
 
-    after = store.snapshot().read(EVENTS).select("id", "received_at", "body_sha256", payload_size().alias("bytes_after"))
+    after = store.snapshot().read(EVENTS).withColumn("bytes_after", payload_size())
     return after.join(before, "id").selectExpr(
-        *("id", "received_at", "body_sha256", "bytes_before", "bytes_after"),
+        "id",
+        "received_at",
+        "body_sha256",
+        "bytes_before",
+        "bytes_after",
         "bytes_before IS NOT NULL AND bytes_after IS NULL AS cleared",
     )
 
 
-def service_cycle(spark: SparkSession, sf_dir: str, now: datetime = CYCLE_END) -> DataFrame:
+def service_cycle(spark: SparkSession, sf_dir: str, now: datetime = CYCLE_END, root: str | None = None) -> DataFrame:
     """Ingest both feeds into the stored tables, run retention, and account for every table's rows."""
-    return run_cycle(fresh_store(spark, sf_dir, STORED_TABLES), read_table(spark, sf_dir, DELIVERIES), now)
+    return run_cycle(working_store(spark, sf_dir, STORED_TABLES, root), read_table(spark, sf_dir, DELIVERIES), now)

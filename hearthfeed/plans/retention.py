@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import utc_day
-from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.rows import row_counts
 from hearthfeed.retention.rules import RetentionPolicy, cascade, payloads_to_clear, sweep_events, sweep_listings
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS
 from hearthfeed.sources.store import Draft, Snapshot, Store
@@ -64,12 +63,6 @@ def stage_payload_budget(draft: Draft, policy: RetentionPolicy) -> int:
     return cleared
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row that holds each table's number of rows under the given name."""
-    rows = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())
-    return rows.selectExpr(*(f"count_if(name = '{name}') AS {name}" for name in tables))
-
-
 def _retention_counts(before: Snapshot, after: Snapshot) -> DataFrame:
     kept = {
         "kept_classifieds": after.read(LISTINGS),

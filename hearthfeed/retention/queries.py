@@ -15,7 +15,7 @@ from hearthfeed.retention.planning import compare_ages, payload_outlook
 from hearthfeed.retention.rules import RetentionPolicy, cascade, sweep_events, sweep_listings
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS, PRICE_POINTS
 from hearthfeed.sources.landed import read_table
-from hearthfeed.sources.store import fresh_store
+from hearthfeed.sources.store import working_store
 from hearthfeed.workspace import output_folder, run_together, write_table
 
 
@@ -52,7 +52,7 @@ def retention_cascade(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -
     """Drop the children of expired and missing listings, and count each listing's before and after."""
     sweep = sweep_listings(read_table(spark, sf_dir, LISTINGS), now, RetentionPolicy())
     children = {"images": IMAGES, "price_points": PRICE_POINTS}
-    store = fresh_store(spark, sf_dir, children.values())
+    store = working_store(spark, sf_dir, children.values())
     before, draft = store.snapshot(), store.begin()
     kept = {table: cascade(before.read(table), sweep.survivors) for table in children.values()}
     run_together(spark, *(partial(draft.replace, table, rows) for table, rows in kept.items()))

@@ -51,6 +51,11 @@ class Table:
     def columns(self) -> list[str]:
         return [attribute.name for attribute in self.attributes]
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects the table's columns, in its order and types."""
+        return [f"cast(`{name}` AS {ddl}) AS `{name}`" for name, ddl, _ in self.attributes]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{attribute.name}` {attribute.type}" for attribute in self.attributes)

@@ -15,6 +15,8 @@ from hearthfeed.operators.rows import union_all
 # 2^14 registers: 16 kB per sketch for a standard error of 0.8%.
 _LOG_REGISTERS = 14
 _COUNTED = {"listings": "listing_id", "properties": "property_id"}
+_PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+_LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # Task sketches are merged in this many groups first, so that the last merge stays small.
 _MERGE_GROUPS = 256
 
@@ -37,7 +39,7 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
 def price_quantiles(listings: DataFrame) -> DataFrame:
     """Low, middle and high asking prices per local market."""
     market = ["transaction_type", "property_type", F.col("location_department").alias("department")]
-    return _quantiles(listings, market, "transaction_price_current", "classifieds", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    return _quantiles(listings, market, "transaction_price_current", "classifieds", _PRICE_QUANTILES)
 
 
 def lag_quantiles(snapshots: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def lag_quantiles(snapshots: DataFrame) -> DataFrame:
         F.expr("coalesce(source_domain, '(unknown)') AS source_domain"),
         F.expr("unix_millis(received_at) - unix_millis(last_seen_at) AS lag"),
     ).distinct()
-    return _quantiles(lags, ["day", "source_domain"], "lag", "snapshots", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    return _quantiles(lags, ["day", "source_domain"], "lag", "snapshots", _LAG_QUANTILES)
 
 
 def busiest_listings(snapshots: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:

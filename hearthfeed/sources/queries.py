@@ -16,7 +16,7 @@ from hearthfeed.sources.body_files import spooled_deliveries
 from hearthfeed.sources.jdbc import Database, describe_columns, embedded_database, publish, read_published
 from hearthfeed.sources.json_lines import landed_copies
 from hearthfeed.sources.landed import read_table
-from hearthfeed.sources.store import fresh_store
+from hearthfeed.sources.store import working_store
 from hearthfeed.sources.views import LISTING_DETAIL, run_sql
 from hearthfeed.workspace import materialize
 
@@ -34,7 +34,7 @@ def source_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_body_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log the bodies that were dropped as files, and give each file's outcome."""
     deliveries = spooled_deliveries(read_table(spark, sf_dir, SPOOL_FILES))
-    draft = fresh_store(spark).begin()
+    draft = working_store(spark).begin()
     append_events(draft, classify(spread(deliveries)))
     logged = draft.commit().read(EVENTS).join(deliveries.selectExpr("delivery_id AS id", "file_name", "repaired"), "id")
     return logged.select("file_name", "event_type", "received_at", "repaired", "body_sha256", outcome())
@@ -42,12 +42,12 @@ def source_body_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, sf_dir: str, listing_id: str | None = None) -> DataFrame:
     """Every listing, or one, with its event, cover image and latest price, through SQL on the four tables."""
-    return run_sql(fresh_store(spark, sf_dir, STORED_TABLES).snapshot(), LISTING_DETAIL, {"listing_id": listing_id})
+    return run_sql(working_store(spark, sf_dir, STORED_TABLES).snapshot(), LISTING_DETAIL, {"listing_id": listing_id})
 
 
 def jdbc_publish(spark: SparkSession, sf_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the four tables (by default to an embedded database) and describe what reads back."""
     with nullcontext(database) if database else embedded_database(spark) as target:
-        publish(fresh_store(spark, sf_dir, STORED_TABLES).snapshot(), target)
+        publish(working_store(spark, sf_dir, STORED_TABLES).snapshot(), target)
         described = (describe_columns(read_published(spark, target, table), table) for table in STORED_TABLES)
         return materialize(union_all(described))

@@ -16,7 +16,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthfeed.files import Folder
 from hearthfeed.functions.times import utc_day
@@ -118,9 +117,11 @@ class Store:
         return known
 
 
-def fresh_store(spark: SparkSession, data_dir: str | None = None, tables: Iterable[Table] = ()) -> Store:
-    """A new store in the shared folder: empty, or starting from `tables` as landed in `data_dir`."""
-    root = output_folder(spark, "store")
+def working_store(
+    spark: SparkSession, data_dir: str | None = None, tables: Iterable[Table] = (), root: str | None = None
+) -> Store:
+    """The store at `root`, by default a new one in the shared folder. It starts from `tables` in `data_dir`."""
+    root = root or output_folder(spark, "store")
     return Store(spark, root) if data_dir is None else Store.from_landed(spark, root, data_dir, tables)
 
 
@@ -247,5 +248,5 @@ def _is_within(day_folder: str, days: Days) -> bool:
 
 
 def _columns_of(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's columns in its order and types, so that no file is written that it could not read."""
-    return rows.to(StructType.fromDDL(table.ddl))
+    """Applied before every write, so that no file is written that the table could not read."""
+    return rows.selectExpr(*table.casts)

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
-from hearthfeed.functions.times import HOUR, MINUTE
+from hearthfeed.functions.times import HOUR, MINUTE, utc_day
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.merge import append_events, merge_versions
 from hearthfeed.ingest.versions import delivery_versions
 from hearthfeed.plans.ingest import admitted_events, stage_events
 from hearthfeed.plans.retention import stage_payload_budget, stage_retention
 from hearthfeed.retention.rules import RetentionPolicy
-from hearthfeed.sources.store import Days, Draft
+from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
 
 
@@ -24,8 +23,11 @@ def event_log(deliveries: DataFrame, gate: Gate = Gate()) -> StreamJob:
     """Log every admitted delivery once, however often and late its row lands."""
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        if span := _Span.of(batch):
-            append_events(draft, admitted_events(batch, gate), span.days)
+        # Copies share their receive time, so only the batch's own days of the log can hold one.
+        day = utc_day("received_at")
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        if first:
+            append_events(draft, admitted_events(batch, gate), (first, last))
 
     return StreamJob("event_log", deliveries, step)
 
@@ -49,36 +51,21 @@ def full_service(
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        if span := _Span.of(batch):
-            stage_events(draft, admitted_events(batch, gate), provider, span.days)
-            if hour := _enters_period(draft, "retention", span.last, HOUR):
-                stage_retention(draft, hour, policy)
-            if _enters_period(draft, "payload_budget", span.last, 15 * MINUTE):
-                stage_payload_budget(draft, policy)
+        clock = batch.agg(F.unix_seconds(F.max("received_at"))).first()[0]
+        if clock is None:
+            return
+        stage_events(draft, admitted_events(batch, gate), provider)
+        if hour := _enters_period(draft, "retention", clock, HOUR):
+            stage_retention(draft, hour, policy)
+        if _enters_period(draft, "payload_budget", clock, 15 * MINUTE):
+            stage_payload_budget(draft, policy)
 
     return StreamJob("full_service", deliveries, step)
 
 
-class _Span(NamedTuple):
-    """The first and last receive time of a batch, to the second."""
-
-    first: datetime
-    last: datetime
-
-    @classmethod
-    def of(cls, batch: DataFrame) -> _Span | None:
-        ends = batch.agg(F.unix_seconds(F.min("received_at")), F.unix_seconds(F.max("received_at"))).first()
-        return None if ends[0] is None else cls(*(datetime.fromtimestamp(seconds, UTC) for seconds in ends))
-
-    @property
-    def days(self) -> Days:
-        """The only days of the log that can hold a copy of the batch's rows, since copies share their time."""
-        return self.first.date(), self.last.date()
-
-
-def _enters_period(draft: Draft, task: str, clock: datetime, every: timedelta) -> datetime | None:
-    """The start of the period that `clock` is in, if `task` has not yet run in it; that is then recorded."""
-    start = int(clock.timestamp() - clock.timestamp() % every.total_seconds())
+def _enters_period(draft: Draft, task: str, clock_seconds: int, every: timedelta) -> datetime | None:
+    """The start of the period that the clock is in, if `task` has not yet run in it; that is then recorded."""
+    start = clock_seconds - clock_seconds % int(every.total_seconds())
     if start <= draft.marks.get(f"period:{task}", start - 1):
         return None
     draft.marks[f"period:{task}"] = start

@@ -1,5 +1,8 @@
 """Ready-made runs of the stream jobs: each catches up with a landed table and returns what it wrote.
 
+Output, state and checkpoint lie in the store at `root`, by default a new one. Given the same `root`
+again, a run resumes where the last one stopped and takes only the files that have landed since.
+
 Jobs that take rows in any order work through the table in batches of bounded size. The files of a
 landed table are in no particular order, so jobs that need arrival order take a backlog in one batch.
 """
@@ -14,29 +17,36 @@ from hearthfeed.functions.addresses import AddressRule
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.classify import outcome
 from hearthfeed.ingest.merge import LISTING_TABLES, listings_with_child_counts
-from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, Table
+from hearthfeed.operators.rows import row_counts
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES, Table
 from hearthfeed.sources.landed import stream_table
-from hearthfeed.sources.store import fresh_store
+from hearthfeed.sources.store import working_store
 from hearthfeed.streaming import alerts, expiry, ingest, retries, summary, traffic
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
-def stream_event_log(spark: SparkSession, sf_dir: str, address_rule: str = SENDER_NETWORK) -> DataFrame:
+def stream_event_log(
+    spark: SparkSession, sf_dir: str, address_rule: str = SENDER_NETWORK, root: str | None = None
+) -> DataFrame:
     """The log that results from admitting and classifying the delivery stream behind an address rule."""
     job = ingest.event_log(_in_batches(spark, sf_dir, DELIVERIES), Gate(address_rule=AddressRule.parse(address_rule)))
-    log = job.catch_up(fresh_store(spark)).read(EVENTS)
+    log = job.catch_up(working_store(spark, root=root)).read(EVENTS)
     return log.select(
-        *("id", "event_type", "received_at", "request_ip", "body_sha256"),
+        "id",
+        "event_type",
+        "received_at",
+        "request_ip",
+        "body_sha256",
         outcome(),
         F.isnotnull("payload").alias("has_payload"),
     )
 
 
-def stream_listing_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_listing_state(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The stored listings, with their numbers of children, after the delivery stream has been applied."""
     job = ingest.listing_state(_in_batches(spark, sf_dir, DELIVERIES))
-    return listings_with_child_counts(job.catch_up(fresh_store(spark, sf_dir, LISTING_TABLES))).select(
+    return listings_with_child_counts(job.catch_up(working_store(spark, sf_dir, LISTING_TABLES, root))).select(
         "id",
         "notification_type",
         "last_webhook_event_id",
@@ -50,46 +60,53 @@ def stream_listing_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def stream_events_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_full_service(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """The size of each stored table after the delivery stream has been ingested, with retention on its clock."""
+    job = ingest.full_service(_in_batches(spark, sf_dir, DELIVERIES))
+    state = job.catch_up(working_store(spark, sf_dir, STORED_TABLES, root))
+    return row_counts({table.name: state.read(table) for table in STORED_TABLES})
+
+
+def stream_events_per_minute(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Events per minute over the whole log."""
     job = traffic.minute_counts(_in_batches(spark, sf_dir, EVENTS))
-    return job.catch_up(fresh_store(spark)).read(traffic.MINUTE_COUNTS)
+    return job.catch_up(working_store(spark, root=root)).read(traffic.MINUTE_COUNTS)
 
 
-def stream_error_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_error_rate(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Each feed's share of invalid events over a sliding quarter of an hour."""
     job = traffic.error_rates(_in_batches(spark, sf_dir, EVENTS))
-    return job.catch_up(fresh_store(spark)).read(traffic.ERROR_RATES)
+    return job.catch_up(working_store(spark, root=root)).read(traffic.ERROR_RATES)
 
 
-def stream_sender_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_sender_sessions(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Each sender address's bursts of activity."""
     job = traffic.sender_sessions(_in_batches(spark, sf_dir, EVENTS))
-    return job.catch_up(fresh_store(spark)).read(traffic.SESSIONS)
+    return job.catch_up(working_store(spark, root=root)).read(traffic.SESSIONS)
 
 
-def stream_live_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_live_dashboard(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Listing counts and mean prices by transaction type, department and status."""
     job = summary.market_summary(_in_batches(spark, sf_dir, SNAPSHOTS))
-    totals = job.catch_up(fresh_store(spark)).read(summary.MARKET_SUMMARY)
+    totals = job.catch_up(working_store(spark, root=root)).read(summary.MARKET_SUMMARY)
     return totals.select(*summary.GROUP_COLUMNS, "classifieds", "avg_price")
 
 
-def stream_first_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_first_deliveries(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The admitted deliveries that are not retries."""
     job = retries.first_deliveries(stream_table(spark, sf_dir, DELIVERIES))
-    return job.catch_up(fresh_store(spark)).read(retries.FIRST_DELIVERIES)
+    return job.catch_up(working_store(spark, root=root)).read(retries.FIRST_DELIVERIES)
 
 
-def stream_price_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The snapshots that lower a listing's price."""
     job = alerts.price_alerts(stream_table(spark, sf_dir, SNAPSHOTS))
-    return job.catch_up(fresh_store(spark, sf_dir, [LISTINGS])).read(alerts.PRICE_ALERTS)
+    return job.catch_up(working_store(spark, sf_dir, [LISTINGS], root)).read(alerts.PRICE_ALERTS)
 
 
-def stream_state_with_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_state_with_retention(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Every listing's fate under upserts and hourly expiry, up to the sweep after the last snapshot."""
-    store = fresh_store(spark)
+    store = working_store(spark, root=root)
     expiry.expiring_state(stream_table(spark, sf_dir, SNAPSHOTS)).catch_up(store)
     return expiry.listing_lives(expiry.close_last_hour(store))
 

@@ -53,4 +53,5 @@ def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: t
     fingerprinted = gate.admit(deliveries).select(
         "delivery_id", "seq", "event_type", "received_at", F.sha2("body", 256).alias("body_sha256")
     )
-    return StreamJob(FIRST_DELIVERIES.name, fingerprinted, in_arrival_order(step, ["seq", "delivery_id"], LATE_DELIVERIES))
+    guarded = in_arrival_order(step, ["seq", "delivery_id"], LATE_DELIVERIES)
+    return StreamJob(FIRST_DELIVERIES.name, fingerprinted, guarded)

@@ -1,5 +1,6 @@
 WITH priced AS (
-    SELECT DISTINCT snapshot_id, lower(listing_id) AS listing_id, received_at, listing.transaction.price.current AS new_price
+    SELECT DISTINCT snapshot_id, lower(listing_id) AS listing_id, received_at,
+           listing.transaction.price.current AS new_price
     FROM listing_snapshots
     WHERE new_price IS NOT NULL
 )

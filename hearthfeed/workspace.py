@@ -16,7 +16,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthfeed.files import Folder
+from hearthfeed.files import ScratchFolder
 from hearthfeed.session import is_local
 
 T = TypeVar("T")
@@ -45,20 +45,28 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table that lasts until the application ends.
 
     Besides cutting lineage, this gives the planner the table's true size: it broadcasts the table
     only if it is small, and otherwise plans the plain shuffle join that AQE can split on skew.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, f"{shared_folder(spark)}/hearthfeed").temporary_subfolder()
-    return write_table(rows, f"{scratch}/rows", partition_by)
+    return write_table(rows, f"{_scratch_folder(rows.sparkSession).uri}/rows")
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table ends with the block, so that a stream does not pile them up."""
+    folder = _scratch_folder(rows.sparkSession)
+    try:
+        yield write_table(rows, f"{folder.uri}/rows", partition_by)
+    finally:
+        folder.discard()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for the writes inside the block. What an executor loses is recomputed from lineage."""
+    """Hold `rows` on the executors for the writes inside the block. What one loses is recomputed."""
     rows.persist()
     try:
         rows.count()
@@ -72,3 +80,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(spark, f"{shared_folder(spark)}/hearthfeed")

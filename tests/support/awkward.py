@@ -42,7 +42,14 @@ _NOT_LISTINGS = (
 )
 _ADDRESSES = (
     *(None, "", "unknown", "10.20.0.7", " 10.20.0.7\t", "10.21.255.255", "10.22.0.0", "11.0.0.0", "010.20.0.7"),
-    *("10.20.0.7:80", "::ffff:10.20.0.7", "::FFFF:a14:7", "::10.20.0.7", "2001:DB8:A0:0:0:0:0:1", "2001:db8:a0::1%eth0"),
+    *(
+        "10.20.0.7:80",
+        "::ffff:10.20.0.7",
+        "::FFFF:a14:7",
+        "::10.20.0.7",
+        "2001:DB8:A0:0:0:0:0:1",
+        "2001:db8:a0::1%eth0",
+    ),
     *("2001:db8:af:ffff::", "2001:db8:b0::", "10.9.9.9", "10.9.9.9", "10.9.9.9"),
 )
 
@@ -162,7 +169,15 @@ def _spool_files(random: Random) -> list[dict]:
 
 
 def _snapshots(random: Random) -> list[dict]:
-    gaps = ["propertyId", "status", "meta.lastSeenAt", "meta.lastModifiedAt", "source.domain", "location", "transaction"]
+    gaps = [
+        "propertyId",
+        "status",
+        "meta.lastSeenAt",
+        "meta.lastModifiedAt",
+        "source.domain",
+        "location",
+        "transaction",
+    ]
     changes = [{path: None} for path in (*gaps, "transaction.price.current", "transaction.price.history")]
     changes += [
         {"media.images": [None, make.image(1, 1), {"id": uid(2)}, {"position": 2}, {"id": uid(3), "position": 3}]},
@@ -170,7 +185,9 @@ def _snapshots(random: Random) -> list[dict]:
     ]
     rows = []
     for number in range(500):
-        received_at = at(minutes=30 * random.randrange(150) * random.choice([1, 3]), microseconds=random.choice([0, 700]))
+        received_at = at(
+            minutes=30 * random.randrange(150) * random.choice([1, 3]), microseconds=random.choice([0, 700])
+        )
         seen = received_at + (at(hours=random.choice([1, 0, -0.5, -100, -167, -167.5, -168, -169])) - make.NOW)
         more = {"meta.lastSeenAt": seen.isoformat()} | (random.choice(changes) if random.random() < 0.25 else {})
         rows.append(make.snapshot(number, received_at, _document(random, more)))
@@ -213,10 +230,14 @@ def _listings(random: Random) -> list[dict]:
                 meta_first_seen_at=at(days=first_seen),
                 meta_last_seen_at=at(days=choose([1, 0, -1, -3, -7, -9]), microseconds=choose([0, 0, -1])),
                 meta_removed_at=choose([None, at(days=first_seen + choose([-15, 0, 15, 15, 30, 31]))]),
-                source_domain=choose(["a.example"] * 4 + ["A.example", "é.example", *(f"{n}.example" for n in range(5))]),
+                source_domain=choose(
+                    ["a.example"] * 4 + ["A.example", "é.example", *(f"{n}.example" for n in range(5))]
+                ),
                 publisher_is_professional=random.random() < 0.8,
                 publisher_siren=choose([None, "", *(f"{n:09d}" for n in range(40))]),
-                publisher_email=choose([None] * 9 + ["", " ", "a@x.example", " A@X.example ", "É@x.example", "é@x.example"]),
+                publisher_email=choose(
+                    [None] * 9 + ["", " ", "a@x.example", " A@X.example ", "É@x.example", "é@x.example"]
+                ),
                 publisher_phone=choose([None] * 9 + ["n/a", "+999 12", "99912", f"999{random.randrange(9)}"]),
                 location_city_insee_code=choose(["44001", "44002"]),
                 location_department=choose(["06"] * 20 + ["6", "2A", *map(str, range(10, 40))]),
@@ -253,7 +274,11 @@ def _images(random: Random) -> list[dict]:
 
 def _price_points(random: Random) -> list[dict]:
     keys = {
-        (_skewed(random, _LISTINGS + 30), random.choice([-9, -40, -random.randrange(400)]), random.choice([0, 0, 1, 400]))
+        (
+            _skewed(random, _LISTINGS + 30),
+            random.choice([-9, -40, -random.randrange(400)]),
+            random.choice([0, 0, 1, 400]),
+        )
         for _ in range(700)
     }
     return [

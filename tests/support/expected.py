@@ -118,8 +118,15 @@ def custom_feed(data_dir):
 def source_body_files(data_dir):
     for file in landed_rows(data_dir, SPOOL_FILES):
         content = file["content"]
-        if file["file_name"].endswith(".json") and file["feed"] in (NOTIFICATION, EXPORT) and len(content) <= 10 * 2**20:
-            row = {"event_type": file["feed"], "received_at": file["modified_at"], "body": content.decode(errors="replace")}
+        if file["file_name"].endswith(".json") and file["feed"] in (
+            NOTIFICATION,
+            EXPORT,
+        ) and len(content) <= 10 * 2**20:
+            row = {
+                "event_type": file["feed"],
+                "received_at": file["modified_at"],
+                "body": content.decode(errors="replace"),
+            }
             checks = {"repaired": row["body"].encode() != content, "outcome": by_hand.outcome(row)}
             yield file | row | checks | {"body_sha256": by_hand.sha256(row["body"])}
 
@@ -134,6 +141,14 @@ def service_cycle(data_dir):
         yield {"table_name": table.name} | {stage: len(rows[table.name]) for stage, rows in stages.items()}
 
 
+@answer
+def stream_full_service(data_dir):
+    newest = max(row["received_at"] for row in landed_rows(data_dir, DELIVERIES))
+    hour = newest.replace(minute=0, second=0, microsecond=0)
+    tables = stored(data_dir).ingest(admitted(data_dir)).expire(hour - timedelta(days=7), hour - timedelta(days=1))
+    return [{name: len(rows) for name, rows in tables.rows().items()}]
+
+
 @answer
 def payload_bytes_total(data_dir):
     totals = {}
@@ -159,7 +174,9 @@ def ip_allowlist_filter(data_dir):
     rows = by_hand.in_arrival_order(landed_rows(data_dir, DELIVERIES))
     yield {"rule": "(unset)", "admitted": len(rows), "refused": 0, "socket_only": 0}
     for rule in ("10.20.0.7", "10.0.0.0/8", "10.20.0.0/15", "2001:db8:a0::1", "2001:db8:a0::/44"):
-        seen = Counter(tuple(by_hand.address_matches(row[ip], rule) for ip in ("request_ip", "remote_ip")) for row in rows)
+        seen = Counter(
+            tuple(by_hand.address_matches(row[ip], rule) for ip in ("request_ip", "remote_ip")) for row in rows
+        )
         refused = seen[False, False]
         yield {"rule": rule, "admitted": len(rows) - refused, "refused": refused, "socket_only": seen[False, True]}
 
@@ -175,7 +192,9 @@ def delivery_admission(data_dir):
 def json_parse_classify(data_dir):
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number", type(None): "null"}
     for row in admitted(data_dir):
-        yield row | {"kind": "blank" if by_hand.is_blank(row["body"]) else kinds.get(type(parse(row["body"])), "broken")}
+        yield row | {
+            "kind": "blank" if by_hand.is_blank(row["body"]) else kinds.get(type(parse(row["body"])), "broken")
+        }
 
 
 @answer
@@ -245,7 +264,11 @@ def upsert_failures(data_dir):
     shown = {key: winner.delivery_id for key, winner in winners(sent).items()}
     for version in sent:
         if reason := version.reason:
-            yield vars(version) | {"classified_id": version.id, "reason": reason, "winning_delivery_id": shown.get(version.id)}
+            yield vars(version) | {
+                "classified_id": version.id,
+                "reason": reason,
+                "winning_delivery_id": shown.get(version.id),
+            }
 
 
 @answer

@@ -214,7 +214,9 @@ class Version:
 
     @property
     def images(self) -> list[dict]:
-        return [stored_columns(image, IMAGE) | {"classified_id": self.id} for image in kept_images(self.listing).values()]
+        return [
+            stored_columns(image, IMAGE) | {"classified_id": self.id} for image in kept_images(self.listing).values()
+        ]
 
     @property
     def price_points(self) -> list[dict]:
@@ -286,7 +288,9 @@ class Tables:
 
     def apply(self, in_order: Iterable[Version]) -> Tables:
         for key, winner in winners(in_order).items():
-            self.listings[key], self.images[key], self.price_points[key] = winner.row, winner.images, winner.price_points
+            self.listings[
+                key
+            ], self.images[key], self.price_points[key] = winner.row, winner.images, winner.price_points
         return self
 
     def ingest(self, deliveries: list[dict]) -> Tables:
@@ -298,7 +302,9 @@ class Tables:
             for key in set(children) - set(self.listings):
                 del children[key]
         named = {row["last_webhook_event_id"] for row in self.listings.values()}
-        self.events = {key: row for key, row in self.events.items() if row["received_at"] >= events_before or key in named}
+        self.events = {
+            key: row for key, row in self.events.items() if row["received_at"] >= events_before or key in named
+        }
         return self
 
     def rows(self) -> dict[str, list[dict]]:

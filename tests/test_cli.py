@@ -31,7 +31,8 @@ def test_a_day_in_the_life_of_a_store(run, tmp_path):
     (counts,) = run("retain", *store, "--now", "2024-06-10T02:00+02:00", "--listing-days", 2)
     assert (counts["deleted_classifieds"], counts["deleted_webhook_events"]) == (1, 1)
     assert run("trim-payloads", *store, "--payload-bytes", 5) == [{"cleared": 1}]
-    assert run("sql", "SELECT id FROM classifieds WHERE provider = :name", *store, "--param", "name", "feed") == [{"id": uid(2)}]
+    text = "SELECT id FROM classifieds WHERE provider = :name"
+    assert run("sql", text, *store, "--param", "name", "feed") == [{"id": uid(2)}]
     assert [row["violations"] for row in run("check", *store)] == [0] * 12
     assert run("unused", *store, "--keep-commits", 1)[0]["folders"]
 

@@ -3,7 +3,7 @@ import pytest
 from hearthfeed.dashboard import cards, queries
 from hearthfeed.dashboard.refresh import ranked_cards, refresh_dashboard
 from hearthfeed.schema.tables import EVENTS, LISTINGS
-from hearthfeed.sources.store import fresh_store
+from hearthfeed.sources.store import working_store
 from tests.support.builders import NOW, frame, listing, uid
 from tests.support.compare import rows_of, tuples_of
 
@@ -20,12 +20,16 @@ def test_a_priced_card_needs_a_transaction_type(spark, awkward_dir):
 
 
 def test_a_refresh_replaces_all_cards_and_agrees_with_filtering_one(spark, store, awkward_dir):
-    refresh_dashboard(fresh_store(spark).snapshot(), store, NOW)
-    written = refresh_dashboard(fresh_store(spark, awkward_dir, [LISTINGS, EVENTS]).snapshot(), store, NOW)
+    refresh_dashboard(working_store(spark).snapshot(), store, NOW)
+    written = refresh_dashboard(working_store(spark, awkward_dir, [LISTINGS, EVENTS]).snapshot(), store, NOW)
     assert len(written) == 12 and all(len(layout.parts) == 1 for layout in store.snapshot().layouts.values())
 
     chosen = ranked_cards(written).where("transaction_filter = 'rent' AND property_filter = 'house'").orderBy("rank")
-    for card in (queries.listings_by_department, queries.avg_price_by_department, queries.duplicated_properties_by_domain):
+    for card in (
+        queries.listings_by_department,
+        queries.avg_price_by_department,
+        queries.duplicated_properties_by_domain,
+    ):
         refreshed = [(row["label"], row["value"]) for row in rows_of(chosen.where(chosen.card == card.__name__))]
         assert refreshed == [tuple(row.values()) for row in rows_of(card(spark, awkward_dir, "rent", "house"))]
     houses = written["listings_by_type"].where("property_filter = 'house'").drop("property_filter")

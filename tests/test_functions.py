@@ -36,7 +36,9 @@ def test_only_exactly_one_json_value_parses(spark):
 
 
 def test_payloads_are_stored_in_canonical_form(spark):
-    numbers = st.integers(-(10**15), 10**15) | st.builds(lambda m, e: float(f"{m}e{e}"), st.integers(-999, 999), st.integers(-30, 15))
+    numbers = st.integers(-(10**15), 10**15) | st.builds(
+        lambda m, e: float(f"{m}e{e}"), st.integers(-999, 999), st.integers(-30, 15)
+    )
     texts = st.text(st.characters(codec="utf-8") | st.sampled_from('",:\\1.0E'))
     values = st.recursive(
         st.booleans() | numbers | texts,
@@ -44,7 +46,9 @@ def test_payloads_are_stored_in_canonical_form(spark):
         max_leaves=8,
     )
     bodies = [json.dumps(value, indent=1) for value in draw(values, 300)] + ['{"a": 1, "a": [5e2, 5.0, -0, 1e39]}']
-    assert per_body(spark, bodies, stored_text("document")) == [sequential.printed(sequential.parse(body)) for body in bodies]
+    assert per_body(spark, bodies, stored_text("document")) == [
+        sequential.printed(sequential.parse(body)) for body in bodies
+    ]
 
 
 def test_a_long_string_of_escapes_does_not_exhaust_the_stack(spark):
@@ -58,13 +62,20 @@ def test_faults_name_each_place_and_nothing_below_it(spark):
         ({"extra": [1], "type": {}, "contact": None, "property.floor": 5.0, "property.roomCount": 2**40}, set()),
         ({"location": ABSENT, "currency": None}, {("$.location", "missing"), ("$.currency", "missing")}),
         ({"location.city": "x", "energy": []}, {("$.location.city", "invalid"), ("$.energy", "invalid")}),
-        ({"property.floor": 1.5, "property.area": "3"}, {("$.property.floor", "invalid"), ("$.property.area", "invalid")}),
+        (
+            {"property.floor": 1.5, "property.area": "3"},
+            {("$.property.floor", "invalid"), ("$.property.area", "invalid")},
+        ),
         ({"title": 7, "property.isNew": "true"}, {("$.title", "invalid"), ("$.property.isNew", "invalid")}),
         ({"publishedAt": "2023-02-29T00:00:00Z"}, {("$.publishedAt", "invalid")}),
         ({"status": {"Current": "available"}}, {("$.status.current", "missing")}),
         (
             {"media.images": [image(1, 1), None, image(2, 2) | {"id": "x", "url": None}]},
-            {("$.media.images[1]", "invalid"), ("$.media.images[2].id", "invalid"), ("$.media.images[2].url", "missing")},
+            {
+                ("$.media.images[1]", "invalid"),
+                ("$.media.images[2].id", "invalid"),
+                ("$.media.images[2].url", "missing"),
+            },
         ),
     ]
     found = per_body(spark, [document(1, changes) for changes, _ in cases], shape_faults(LISTING, "document", True))
@@ -117,7 +128,12 @@ def test_a_dropped_image_claims_neither_id_nor_position(spark):
 
 
 def test_the_first_price_point_of_a_millisecond_stays_whatever_its_offset(spark):
-    times = ["2024-01-01T11:00:00.0009+02:00", "2024-01-01T09:00:00Z", "2024-01-02T08:59:00+23:59", "2023-01-01T00:00:00Z"]
+    times = [
+        "2024-01-01T11:00:00.0009+02:00",
+        "2024-01-01T09:00:00Z",
+        "2024-01-02T08:59:00+23:59",
+        "2023-01-01T00:00:00Z",
+    ]
     history = spark.createDataFrame([(list(enumerate(times)),)], "history array<struct<value int, timestamp string>>")
     kept = kept_price_points_sql("history", parse_time_sql("point.timestamp"))
     assert history.selectExpr(f"{kept}.value").first()[0] == [3, 0]
@@ -128,4 +144,9 @@ def test_calendar_units_are_in_utc_in_any_session_zone(spark):
     rows = spark.sql("SELECT TIMESTAMP '2024-03-10 01:45:00Z' AS t")
     units = [utc_day("t"), week_start(utc_day("t")), floor_to("t", HOUR), shift("t", 24 * HOUR)]
     (found,) = tuples_of(rows.select(units))
-    assert list(map(str, found)) == ["2024-03-10", "2024-03-04", "2024-03-10 01:00:00+00:00", "2024-03-11 01:45:00+00:00"]
+    assert list(map(str, found)) == [
+        "2024-03-10",
+        "2024-03-04",
+        "2024-03-10 01:00:00+00:00",
+        "2024-03-11 01:45:00+00:00",
+    ]

@@ -12,7 +12,6 @@ from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.feeds import NOTIFICATIONS, Feed
 from hearthfeed.ingest.merge import LISTING_TABLES
 from hearthfeed.ingest.value_rules import between, rule_violations
-from hearthfeed.ingest.versions import listing_documents
 from hearthfeed.plans import ingest as jobs
 from hearthfeed.plans.ingest import backfill_snapshots, ingest_deliveries, log_deliveries
 from hearthfeed.schema.tables import (
@@ -65,7 +64,9 @@ def test_a_valid_notification_is_logged_and_flattened_with_its_children(story):
     (event,) = rows_with(story[EVENTS], id=uid(5001), error=None, received_at=at(microseconds=1999))
     assert json.loads(event["payload"]) == json.loads(STORY[0]["body"])
     lineage = {"last_webhook_event_id": uid(5001), "last_received_at": at(milliseconds=1), "provider": "test-sender"}
-    assert rows_with(story[LISTINGS], id=uid(1), notification_type="created", title="First", property_area=80.5, **lineage)
+    assert rows_with(
+        story[LISTINGS], id=uid(1), notification_type="created", title="First", property_area=80.5, **lineage
+    )
     assert len(rows_with(story[IMAGES], classified_id=uid(1), position=1)) == 1
     assert len(rows_with(story[PRICE_POINTS], classified_id=uid(1), value=210_000)) == 1
 
@@ -78,7 +79,11 @@ def test_an_incomplete_listing_keeps_its_payload_and_changes_nothing(story):
 
 
 def test_bodies_that_are_no_documents_are_fingerprinted_without_payload(story):
-    errors = ["invalid_json: the body is not exactly one JSON value", "invalid_json: empty body", "schema_invalid: $ is invalid"]
+    errors = [
+        "invalid_json: the body is not exactly one JSON value",
+        "invalid_json: empty body",
+        "schema_invalid: $ is invalid",
+    ]
     for sent, error in zip(STORY[2:5], errors, strict=True):
         assert rows_with(story[EVENTS], body_sha256=sequential.sha256(sent["body"]), payload=None, error=error)
 
@@ -102,7 +107,9 @@ def test_the_last_arrival_overwrites_everything_even_if_outdated(story):
 def test_an_unstorable_item_fails_alone_and_leaves_the_version_before_it(story):
     assert rows_with(story[EVENTS], id=uid(5012), error=None)
     assert rows_with(story[LISTINGS], id=uid(12), transaction_price_current=2)
-    assert [(row["delivery_id"], row["item_pos"], row["reason"]) for row in story[REJECTS]] == [(uid(5012), 2, "integer_range")]
+    assert [
+        (row["delivery_id"], row["item_pos"], row["reason"]) for row in story[REJECTS]
+    ] == [(uid(5012), 2, "integer_range")]
 
 
 def test_all_columns_equal_sequential_ingest_whatever_the_batches_and_replays(spark, tmp_path, data_dir):
@@ -140,7 +147,9 @@ def test_a_feed_can_bring_any_validator(spark, store):
         fault = "array(named_struct('path', '$', 'problem', 'untrue'))"
         return F.expr(f"if(to_json({name}) = 'true', array(), {fault})")
 
-    rows = frame(spark, DELIVERIES, [delivery(1, "true", "ping"), delivery(2, "false", "ping"), delivery(3, document())])
+    rows = frame(
+        spark, DELIVERIES, [delivery(1, "true", "ping"), delivery(2, "false", "ping"), delivery(3, document())]
+    )
     log = log_deliveries(store, rows, Gate((NOTIFICATIONS, Feed("ping", must_be_true)))).read(EVENTS)
     assert [error for _, error in tuples_of(log, "id", "error")] == [None, "schema_invalid: $ is untrue", None]
     with pytest.raises(ValueError):
@@ -148,15 +157,20 @@ def test_a_feed_can_bring_any_validator(spark, store):
 
 
 def test_value_rules_report_what_was_expected_and_received(spark):
-    changes = {"property.type": "castle", "location.latitude": 91.5, "media.images": [image(1, 0), image(2, 1, averageHash="f")]}
+    changes = {
+        "property.type": "castle",
+        "location.latitude": 91.5,
+        "media.images": [image(1, 0), image(2, 1, averageHash="f")],
+    }
     sent = [delivery(1, document(1)), export(2, [document(2), document(3, changes)])]
-    documents = listing_documents(classify(frame(spark, DELIVERIES, sent)))
-    assert tuples_of(rule_violations(documents), "item_pos", "path", "code", "received") == [
+    events = classify(frame(spark, DELIVERIES, [*sent, delivery(4, ""), export(5, [])]))
+    assert tuples_of(rule_violations(events), "item_pos", "path", "code", "received") == [
+        (None, "$", "invalid_json", "invalid_json: empty body"),
         (1, "$.location.latitude", "out_of_range", "91.5"),
         (1, "$.media.images[1].averageHash", "bad_format", "f"),
         (1, "$.property.type", "unknown_value", "castle"),
     ]
-    own = rule_violations(documents, [between("property.area", 100, 200)])
+    own = rule_violations(events.where("error IS NULL"), [between("property.area", 100, 200)])
     assert tuples_of(own, "listing_id", "expected") == [(uid(number), "100 to 200") for number in (1, 2, 3)]
 
 
@@ -175,7 +189,9 @@ def test_a_stopped_backfill_resumes_and_a_finished_one_changes_nothing(spark, tm
     assert store.snapshot().marks == {"backfill:snapshots": ["2024-06-10"]}
 
     finished = backfill_snapshots(store, snapshots)
-    by_hand = expected.stored(awkward_dir).apply(sequential.snapshot_versions(landed_rows(awkward_dir, SNAPSHOTS))).rows()
+    by_hand = expected.stored(awkward_dir).apply(
+        sequential.snapshot_versions(landed_rows(awkward_dir, SNAPSHOTS))
+    ).rows()
     for table in LISTING_TABLES:
         assert_same_rows(finished.read(table), by_hand[table.name])
     assert backfill_snapshots(store, snapshots).version == finished.version == 3

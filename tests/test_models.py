@@ -25,7 +25,9 @@ def is_held_out(row):
 
 
 def measurable(data_dir):
-    return [row for row in landed_rows(data_dir, LISTINGS) if row[PRICE] > 0 and 0 < (row["property_area"] or 0) < math.inf]
+    return [
+        row for row in landed_rows(data_dir, LISTINGS) if row[PRICE] > 0 and 0 < (row["property_area"] or 0) < math.inf
+    ]
 
 
 def report_at(spark, path):
@@ -50,7 +52,9 @@ def test_price_model_beats_the_market_median_and_reports_both(spark, sample_dir,
         return statistics.median(abs(math.log(guess(row) / row[PRICE])) for row in offers if is_held_out(row))
 
     def usual(row):
-        return statistics.median(each[PRICE] for each in markets[row["transaction_type"], row["property_type"]] or training)
+        return statistics.median(
+            each[PRICE] for each in markets[row["transaction_type"], row["property_type"]] or training
+        )
 
     model, baseline = error(lambda row: predicted[row["id"]]["predicted_price"]), error(usual)
     assert model <= 0.75 * baseline
@@ -84,7 +88,9 @@ def test_energy_model_beats_the_median_label_and_can_be_loaded(spark, sample_dir
 
 def test_segments_are_tight_and_points_lie_with_their_nearest_centre(spark, sample_dir, tmp_path):
     rows = rows_of(queries.market_segments(spark, sample_dir, str(tmp_path)))
-    assert {row["id"] for row in rows} == {row["id"] for row in measurable(sample_dir) if row["transaction_type"] == "sale"}
+    assert {row["id"] for row in rows} == {
+        row["id"] for row in measurable(sample_dir) if row["transaction_type"] == "sale"
+    }
     points = np.array([(row["log_area"], row["log_unit_price"]) for row in rows])
     segments = np.array([row["segment"] for row in rows])
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(8)])
@@ -109,8 +115,12 @@ def test_match_model_finds_held_out_duplicates_without_their_property_ids(spark,
     assert precision >= 0.85 and recall >= 0.75
     assert report_at(spark, tmp_path)[1:] == pytest.approx((precision, recall))
 
-    blind = frame(spark, LISTINGS, [row | {"property_id": uid(0)} if is_held_out(row) else row for row in listings.values()])
-    again = MatchModel.load(str(tmp_path)).best_matches(candidate_pairs(with_split(blind), read_table(spark, sample_dir, IMAGES)))
+    blind = frame(
+        spark, LISTINGS, [row | {"property_id": uid(0)} if is_held_out(row) else row for row in listings.values()]
+    )
+    again = MatchModel.load(str(tmp_path)).best_matches(
+        candidate_pairs(with_split(blind), read_table(spark, sample_dir, IMAGES))
+    )
     assert_same_rows(again, [row for row in rows if row["match_id"]])
 
 

@@ -42,8 +42,16 @@ def test_bodies_are_parsed_once_in_the_jvm_and_only_winners_are_shuffled(large,
     ("name", "pushed", "read"),
     [
         ("events_per_minute", "GreaterThan(received_at", "struct<received_at:timestamp>"),
-        ("listings_by_department", "EqualTo(transaction_type,sale)", "struct<location_department:string,transaction_type:string>"),
-        ("approx_feed_lag", "IsNotNull(listing.meta.lastSeenAt)", "listing:struct<meta:struct<lastSeenAt:timestamp>,source:struct<domain:string>>>"),
+        (
+            "listings_by_department",
+            "EqualTo(transaction_type,sale)",
+            "struct<location_department:string,transaction_type:string>",
+        ),
+        (
+            "approx_feed_lag",
+            "IsNotNull(listing.meta.lastSeenAt)",
+            "listing:struct<meta:struct<lastSeenAt:timestamp>,source:struct<domain:string>>>",
+        ),
     ],
 )
 def test_filters_and_columns_reach_the_scan(large, sample_dir, name, pushed, read):

@@ -26,6 +26,7 @@ ROWS_WHEN_EMPTY = {
     "retention_report": 1,
     "retention_what_if": 16,
     "service_cycle": 4,
+    "stream_full_service": 1,
 }
 
 
@@ -48,7 +49,9 @@ def result_of(spark, request):
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"), dict.fromkeys((DELIVERIES, SPOOL_FILES, SNAPSHOTS, *STORED_TABLES), ()))
+    return land(
+        tmp_path_factory.mktemp("empty"), dict.fromkeys((DELIVERIES, SPOOL_FILES, SNAPSHOTS, *STORED_TABLES), ())
+    )
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -6,7 +6,16 @@ from hearthfeed.audit.integrity import constraint_violations
 from hearthfeed.plans import cycle
 from hearthfeed.plans.retention import enforce_payload_budget, run_retention
 from hearthfeed.retention.rules import RetentionPolicy
-from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, STORED_TABLES
+from hearthfeed.schema.tables import (
+    ARRIVALS,
+    DELIVERIES,
+    EVENTS,
+    IMAGES,
+    LISTINGS,
+    PRICE_POINTS,
+    REJECTS,
+    STORED_TABLES,
+)
 from hearthfeed.sources.store import Draft
 from tests.support.builders import NOW, at, delivery, document, event, frame, image, listing, uid
 from tests.support.compare import rows_of, tuples_of
@@ -29,7 +38,10 @@ def violations(tables):
 
 def test_ages_spare_referenced_events_and_rows_at_the_cutoff(spark, store):
     tables = {
-        LISTINGS: [listing(1, meta_last_seen_at=at(days=-7)), listing(2, meta_last_seen_at=at(days=-7, microseconds=-1))],
+        LISTINGS: [
+            listing(1, meta_last_seen_at=at(days=-7)),
+            listing(2, meta_last_seen_at=at(days=-7, microseconds=-1)),
+        ],
         EVENTS: [event(1, at(hours=-30)), event(2, at(hours=-30)), event(3, at(hours=-25)), event(4, at(hours=-24))],
         IMAGES: [image(number, 1, classified_id=uid(number)) for number in (1, 2, 3)],
         PRICE_POINTS: [{"classified_id": uid(2), "timestamp": NOW, "value": 1}],
@@ -52,13 +64,19 @@ def test_ages_spare_referenced_events_and_rows_at_the_cutoff(spark, store):
 
 def test_caps_break_ties_by_id_and_do_not_count_referenced_events(spark, store):
     old = at(days=-99)
-    fill(spark, store, {LISTINGS: [listing(n, meta_last_seen_at=old) for n in (1, 2, 3)], EVENTS: [event(n, old) for n in range(6)]})
+    fill(
+        spark,
+        store,
+        {LISTINGS: [listing(n, meta_last_seen_at=old) for n in (1, 2, 3)], EVENTS: [event(n, old) for n in range(6)]},
+    )
     run_retention(store, NOW, RetentionPolicy(listing_days=0, event_hours=0, max_listings=2, max_events=1))
     assert ids(store, LISTINGS) == [uid(2), uid(3)]
     assert ids(store, EVENTS) == [uid(9002), uid(9003), uid(9005)]
 
 
-@pytest.mark.parametrize("setting", [{"listing_days": -1}, {"max_events": -1}, {"event_hours": 0.5}, {"payload_bytes": 0}])
+@pytest.mark.parametrize(
+    "setting", [{"listing_days": -1}, {"max_events": -1}, {"event_hours": 0.5}, {"payload_bytes": 0}]
+)
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError):
         RetentionPolicy(**setting)
@@ -75,11 +93,14 @@ def test_a_small_budget_leaves_only_the_newest_payload_and_every_row(spark, stor
 
 def test_the_budget_skips_no_small_payload_and_rewrites_only_the_days_that_lose_one(spark, store):
     sizes = [None, 10, 500, 10, 90]
-    before = fill(spark, store, {EVENTS: [event(n, at(days=n), payload=size and "1" * size) for n, size in enumerate(sizes)]})
+    before = fill(
+        spark, store, {EVENTS: [event(n, at(days=n), payload=size and "1" * size) for n, size in enumerate(sizes)]}
+    )
     policy = RetentionPolicy(payload_bytes=100)
     assert enforce_payload_budget(store, policy) == 2
     after = store.snapshot()
-    assert [payload and len(payload) for _, payload in tuples_of(after.read(EVENTS), "id", "payload")] == [None] * 3 + [10, 90]
+    left = [payload and len(payload) for _, payload in tuples_of(after.read(EVENTS), "id", "payload")]
+    assert left == [None, None, None, 10, 90]
     assert len(set(before.layouts[EVENTS.name].parts) & set(after.layouts[EVENTS.name].parts)) == 3
     assert enforce_payload_budget(store, policy) == 0
     assert store.snapshot().version == after.version
@@ -108,7 +129,9 @@ def test_a_cycle_resumes_between_ingest_and_retention(spark, store, monkeypatch)
         ("classifieds", 0, 2, 1),
         ("webhook_events", 0, 3, 1),
     ]
-    assert (ids(store, EVENTS, "payload"), ids(store, ARRIVALS), ids(store, REJECTS, "reason")) == ([None], [uid(1)], [])
+    assert ids(store, EVENTS, "payload") == [None]
+    assert ids(store, ARRIVALS) == [uid(1)]
+    assert ids(store, REJECTS, "reason") == []
 
 
 def test_the_integrity_check_finds_each_kind_of_violation(spark):

@@ -32,7 +32,11 @@ def test_required_listing_columns():
 
 
 def test_restricting_a_shape_drops_emptied_objects():
-    shape = (required("id"), optional("homeTown", Kind.OBJECT, optional("zipCode")), optional("x", Kind.OBJECT, optional("y")))
+    shape = (
+        required("id"),
+        optional("homeTown", Kind.OBJECT, optional("zipCode")),
+        optional("x", Kind.OBJECT, optional("y")),
+    )
     kept = restrict(shape, lambda place: place.column != "x_y")
     assert kept == shape[:2]
     assert [place.column for place in scalars(kept)] == ["id", "home_town_zip_code"]

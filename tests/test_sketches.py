@@ -30,7 +30,9 @@ def test_distinct_counts_per_day_and_week(spark, data_dir):
     found = {row[:2]: row[2:] for row in tuples_of(queries.approx_distinct_properties(spark, data_dir))}
     assert found.keys() == seen.keys()
     for period, counts in found.items():
-        assert all(abs(count - len(ids)) <= max(2, 0.05 * len(ids)) for count, ids in zip(counts, seen[period], strict=True))
+        assert all(
+            abs(count - len(ids)) <= max(2, 0.05 * len(ids)) for count, ids in zip(counts, seen[period], strict=True)
+        )
 
 
 def test_price_quantiles(spark, data_dir):
@@ -58,7 +60,9 @@ def test_lag_quantiles(spark, data_dir):
 def assert_busiest(found, counts):
     total = counts.total()
     assert {key for key, count in counts.items() if count >= 0.005 * total} <= found.keys()
-    assert all(counts[key] >= 0.004 * total and abs(versions - counts[key]) <= 0.001 * total for key, versions in found.items())
+    assert all(
+        counts[key] >= 0.004 * total and abs(versions - counts[key]) <= 0.001 * total for key, versions in found.items()
+    )
 
 
 def test_busiest_listings(spark, data_dir):
@@ -67,8 +71,11 @@ def test_busiest_listings(spark, data_dir):
 
 
 def test_busiest_listings_among_far_more_than_the_sketch_can_track(spark):
-    listing_id = "CASE WHEN id % 200 = 0 THEN 'A' WHEN id % 260 = 1 THEN 'b' WHEN id % 10 = 3 THEN 'c' ELSE hex(-id) END"
-    snapshots = spark.range(200_000).selectExpr("id AS snapshot_id", "now() AS received_at", f"{listing_id} AS listing_id")
+    listing_id = """CASE WHEN id % 200 = 0 THEN 'A' WHEN id % 260 = 1 THEN 'b' WHEN id % 10 = 3 THEN 'c'
+                         ELSE hex(-id) END"""
+    snapshots = spark.range(200_000).selectExpr(
+        "id AS snapshot_id", "now() AS received_at", f"{listing_id} AS listing_id"
+    )
     found = dict(tuples_of(estimates.busiest_listings(snapshots)))
     assert found.keys() == {"a", "c"}
     assert_busiest(found, Counter(row["listing_id"].lower() for row in rows_of(snapshots.select("listing_id"))))

@@ -8,7 +8,7 @@ from hearthfeed.sources import jdbc
 from hearthfeed.sources.body_files import read_spool_folder
 from hearthfeed.sources.json_lines import read_json_lines, write_json_lines
 from hearthfeed.sources.queries import table_scan
-from hearthfeed.sources.store import fresh_store
+from hearthfeed.sources.store import working_store
 from hearthfeed.sources.views import run_sql
 from tests.support import sequential
 from tests.support.builders import NOTIFICATION, at, delivery, document, event, frame, land, uid
@@ -50,7 +50,7 @@ def test_a_spool_folder_is_ingested_once_however_often_it_is_read(spark, store,
 
 
 def test_sql_parameters_are_values_and_not_text(spark, awkward_dir):
-    snapshot = fresh_store(spark, awkward_dir, STORED_TABLES).snapshot()
+    snapshot = working_store(spark, awkward_dir, STORED_TABLES).snapshot()
     text = "SELECT count(*) FROM classifieds WHERE id = :id"
     assert [run_sql(snapshot, text, {"id": key}).first()[0] for key in (uid(3), "' OR '' = '")] == [1, 0]
     assert tuples_of(table_scan(spark, awkward_dir, listing_id=uid(3)), "id") == [(uid(3),)]
@@ -59,13 +59,13 @@ def test_sql_parameters_are_values_and_not_text(spark, awkward_dir):
 def test_published_tables_read_back_unchanged_and_replace_the_earlier_ones(spark, sample_dir, awkward_dir):
     with jdbc.embedded_database(spark) as database:
         for folder in (awkward_dir, sample_dir):
-            jdbc.publish(fresh_store(spark, folder, STORED_TABLES).snapshot(), database)
+            jdbc.publish(working_store(spark, folder, STORED_TABLES).snapshot(), database)
             for table in STORED_TABLES:
                 assert_same_rows(jdbc.read_published(spark, database, table), landed_rows(folder, table))
 
 
 def test_a_load_with_the_wrong_row_count_is_not_published(spark, tmp_path, monkeypatch):
-    first, second = (fresh_store(spark, land(tmp_path / str(n), {EVENTS: [event(n)]}), [EVENTS]) for n in (1, 2))
+    first, second = (working_store(spark, land(tmp_path / str(n), {EVENTS: [event(n)]}), [EVENTS]) for n in (1, 2))
     with jdbc.embedded_database(spark) as database:
         jdbc.publish(first.snapshot(), database, [EVENTS])
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="publish again"):

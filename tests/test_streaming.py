@@ -30,12 +30,27 @@ def table_of(table, *dropped):
 
 # Per ready-made query: its input, whether batches must follow arrival order, its job and its result.
 JOBS = {
-    "stream_event_log": (DELIVERIES, False, lambda rows: ingest.event_log(rows, PRIVATE_NETWORK), table_of(EVENTS, "error")),
-    "stream_listing_state": (DELIVERIES, False, ingest.listing_state, lambda store: listings_with_child_counts(store.snapshot())),
+    "stream_event_log": (
+        DELIVERIES,
+        False,
+        lambda rows: ingest.event_log(rows, PRIVATE_NETWORK),
+        table_of(EVENTS, "error"),
+    ),
+    "stream_listing_state": (
+        DELIVERIES,
+        False,
+        ingest.listing_state,
+        lambda store: listings_with_child_counts(store.snapshot()),
+    ),
     "stream_events_per_minute": (EVENTS, False, traffic.minute_counts, table_of(traffic.MINUTE_COUNTS)),
     "stream_error_rate": (EVENTS, False, traffic.error_rates, table_of(traffic.ERROR_RATES)),
     "stream_sender_sessions": (EVENTS, False, traffic.sender_sessions, table_of(traffic.SESSIONS)),
-    "stream_live_dashboard": (SNAPSHOTS, False, summary.market_summary, table_of(summary.MARKET_SUMMARY, "priced", "price_sum")),
+    "stream_live_dashboard": (
+        SNAPSHOTS,
+        False,
+        summary.market_summary,
+        table_of(summary.MARKET_SUMMARY, "priced", "price_sum"),
+    ),
     "stream_first_deliveries": (DELIVERIES, True, retries.first_deliveries, table_of(retries.FIRST_DELIVERIES)),
     "stream_price_alerts": (SNAPSHOTS, True, alerts.price_alerts, table_of(alerts.PRICE_ALERTS)),
     "stream_state_with_retention": (
@@ -94,7 +109,9 @@ def run_in_batches(spark, folder: Path, data_dir: str, name: str):
 @pytest.fixture(scope="module")
 def batched_results(spark, tmp_path_factory, awkward_dir):
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(run_in_batches, spark, tmp_path_factory.mktemp(name), awkward_dir, name) for name in JOBS}
+        return {
+            name: pool.submit(run_in_batches, spark, tmp_path_factory.mktemp(name), awkward_dir, name) for name in JOBS
+        }
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -104,6 +121,13 @@ def test_batching_repeats_and_a_restart_do_not_change_the_result(batched_results
     assert_same_rows(batched_results[name].result(), answer)
 
 
+def test_a_ready_made_stream_resumes_from_its_root(spark, tmp_path):
+    landing, query = Landing(spark, tmp_path, EVENTS), ready_made_queries()["stream_events_per_minute"]
+    for number in (1, 2):
+        landing.add([event(number)])
+        assert tuples_of(query(spark, str(tmp_path), root=str(tmp_path / "store"))) == [(at(), number)]
+
+
 def test_a_late_event_joins_two_sessions(spark, store, tmp_path):
     landing = Landing(spark, tmp_path, EVENTS)
     first, second, apart, late = (event(n, at(minutes=m), request_ip="") for n, m in enumerate([0, 20, 30.01, 10]))
@@ -123,7 +147,9 @@ def test_a_lateness_limit_closes_old_minutes(spark, store, tmp_path):
 
 def test_old_bodies_are_forgotten_and_rows_out_of_order_are_kept_aside(spark, store, tmp_path):
     landing = Landing(spark, tmp_path, DELIVERIES)
-    sent = [delivery(n, body, received_at=at(hours=hours)) for n, (body, hours) in enumerate(zip("abbc", [0, 1, 2, 0.5]))]
+    sent = [
+        delivery(n, body, received_at=at(hours=hours)) for n, (body, hours) in enumerate(zip("abbc", [0, 1, 2, 0.5]))
+    ]
     landing.add(sent[:2], sent[2:])
     state = retries.first_deliveries(landing.stream).catch_up(store)
     assert tuples_of(state.read(retries.FIRST_DELIVERIES), "delivery_id") == [(uid(5000),), (uid(5001),)]
