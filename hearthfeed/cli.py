@@ -27,7 +27,7 @@ from hearthfeed.session import build_session
 from hearthfeed.sources import jdbc
 from hearthfeed.sources.body_files import read_spool_folder
 from hearthfeed.sources.json_lines import read_json_lines
-from hearthfeed.sources.landed import read_table, stream_table
+from hearthfeed.sources.landed import read_table, stream_in_batches
 from hearthfeed.sources.store import Store
 from hearthfeed.sources.views import run_sql
 from hearthfeed.streaming.ingest import full_service
@@ -59,7 +59,7 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
 def follow(spark: SparkSession, args: Namespace) -> dict:
     """Ingest deliveries as they land, with retention along the way."""
     store = Store(spark, args.store)
-    deliveries = stream_table(spark, args.data, DELIVERIES)
+    deliveries = stream_in_batches(spark, args.data, DELIVERIES)
     job = full_service(deliveries, Gate(address_rule=args.allow), args.policy, args.provider)
     job.start(store, args.every).awaitTermination()
     return {"version": store.snapshot().version}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,20 +28,10 @@ def winners(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions.where("reason IS NULL"), ["id"], ["arrival"])
 
 
-def settle(versions: DataFrame, snapshot: Snapshot, per: Sequence[str] = ()) -> DataFrame:
-    """The winners (for each value of `per`) and, once each, the unstorable versions, in one pass.
-
-    A winner that arrived no later than the version that `snapshot` shows is left out, so the outcome
-    does not depend on how versions are batched, delayed or replayed. Landed rows precede all versions.
-    """
+def settle(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The winners (for each value of `per`) and, once each, the unstorable versions, in one shuffle."""
     apart = versions.withColumn("rejected", F.expr("if(reason IS NOT NULL, arrival, NULL)"))
-    applied = snapshot.read(ARRIVALS).withColumnRenamed("arrival", "applied")
-    return (
-        latest_per_key(apart, ["id", "rejected", *per], ["arrival"])
-        .join(applied, "id", "left")
-        .where("reason IS NOT NULL OR applied IS NULL OR applied < arrival")
-        .drop("rejected", "applied")
-    )
+    return latest_per_key(apart, ["id", "rejected", *per], ["arrival"]).drop("rejected")
 
 
 def rejects(versions: DataFrame) -> DataFrame:
@@ -58,23 +49,43 @@ def merge_versions(
     draft: Draft, versions: DataFrame, tables: Sequence[Table] = LISTING_TABLES, rewrite: bool = False
 ) -> None:
     """Overwrite each listing that has a winner, replace its children, and record the rejects."""
-    with staged(settle(versions, draft)) as settled:
+    with staged(settle(versions)) as settled:
         apply_settled(draft, settled, tables, rewrite)
 
 
 def apply_settled(draft: Draft, settled: DataFrame, tables: Sequence[Table], rewrite: bool) -> None:
     """Write the result of `settle`, which is read once per table. With `rewrite`, `tables` are written in full."""
-    won = settled.where("reason IS NULL")
 
-    def write(table: Table) -> None:
+    def write(table: Table, won: DataFrame) -> None:
         if table in _CHILD_ARRAYS:
             owners = won.withColumnRenamed("id", "classified_id")
-            rows = owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})")
-            draft.upsert(table, rows, cleared=owners, rewrite=rewrite)
+            children = owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})")
+            draft.upsert(table, children, cleared=owners, rewrite=rewrite)
         else:
-            draft.upsert(table, rejects(settled) if table is REJECTS else won, rewrite=rewrite and table in tables)
+            draft.upsert(table, won, rewrite=rewrite)
+
+    with _newer_than_stored(settled.where("reason IS NULL"), draft) as won:
+        run_together(
+            settled.sparkSession,
+            *(partial(write, table, won) for table in tables),
+            partial(draft.upsert, ARRIVALS, won),
+            partial(draft.upsert, REJECTS, rejects(settled)),
+        )
 
-    run_together(settled.sparkSession, *(partial(write, table) for table in (*tables, ARRIVALS, REJECTS)))
+
+@contextmanager
+def _newer_than_stored(won: DataFrame, snapshot: Snapshot) -> Iterator[DataFrame]:
+    """The winners that arrived after the version that the store shows; landed rows precede them all.
+
+    This makes the outcome independent of how versions are batched, delayed or replayed. The few
+    outdated ids are found from narrow rows first, so that the wide winners need no second shuffle.
+    """
+    if not snapshot.has(ARRIVALS):
+        yield won
+        return
+    applied = snapshot.read(ARRIVALS).withColumnRenamed("arrival", "applied")
+    with staged(applied.join(won, "id").where("arrival <= applied").select("id")) as outdated:
+        yield won.join(outdated, "id", "left_anti")
 
 
 def listings_with_child_counts(snapshot: Snapshot) -> DataFrame:

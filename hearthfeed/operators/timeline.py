@@ -114,7 +114,8 @@ class Timeline:
     @property
     def chunk_window(self) -> WindowSpec:
         """The rows of one chunk in order, for callers to whom a chunk border does no harm."""
-        return Window.partitionBy(*self.keys, "_chunk").orderBy("_position")
+        # `_is_cut` follows from the key. Naming it lets a later summary skip the uncut keys at the scan.
+        return Window.partitionBy(*self.keys, "_chunk", "_is_cut").orderBy("_position")
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Filter the rows or add columns, keeping the chunks and so the partitioning."""

@@ -72,7 +72,7 @@ def backfill_snapshots(
     versions = snapshot_versions(snapshots, provider)
     weekly = versions.withColumn("week", week_start(utc_day("last_received_at")).cast("string"))
     pending = weekly.where(~F.col("week").isin(state.marks.get(mark, [])))
-    with staged(settle(pending, state, per=["week"]), partition_by=["week"]) as settled:
+    with staged(settle(pending, per=["week"]), partition_by=["week"]) as settled:
         for week in sorted(row.week for row in settled.select("week").distinct().collect()):
             draft = state.draft()
             apply_settled(draft, settled.where(F.col("week") == week), tables, rewrite=True)

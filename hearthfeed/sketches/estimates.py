@@ -80,7 +80,7 @@ def busiest_listings(snapshots: DataFrame, share: float = 0.005, tolerance: floa
 def _quantiles(
     rows: DataFrame, keys: Sequence[Column | str], value: str, size: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per key its exact `size`, and values whose rank is within a ten-thousandth of each quantile."""
-    found = F.percentile_approx(value, list(quantiles.values()), 10_000)
+    """Per key its exact `size`, and values whose rank is within a thousandth of each quantile."""
+    found = F.percentile_approx(value, list(quantiles.values()), accuracy=1000)
     named = (found[index].alias(name) for index, name in enumerate(quantiles))
     return rows.groupBy(*keys).agg(F.count("*").alias(size), *named)

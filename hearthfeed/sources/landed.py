@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthfeed.schema.tables import Table
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
@@ -21,3 +23,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, **options: st
     # The file source refuses a plain file as its path, but accepts a pattern that matches one.
     pattern = table_path(data_dir, table).removesuffix("parquet") + "{parquet}"
     return spark.readStream.schema(table.ddl).options(**options).parquet(pattern)
+
+
+def stream_in_batches(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like `stream_table`, but a backlog is worked off in batches sized to the cluster."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_table(spark, data_dir, table, maxBytesPerTrigger=batch_bytes)

@@ -9,7 +9,7 @@ from hearthfeed.operators.rows import union_all
 from hearthfeed.operators.timeline import Timeline, following, previous
 from hearthfeed.schema.tables import LISTINGS, Table, attributes
 from hearthfeed.sources.store import Draft
-from hearthfeed.streaming.runner import StreamJob, in_arrival_order
+from hearthfeed.streaming.runner import StreamJob, in_arrival_order, state_of
 from hearthfeed.workspace import cached, run_together
 
 _SNAPSHOT = attributes(snapshot_id="bigint", listing_id="string", received_at="timestamp")
@@ -25,17 +25,8 @@ def price_alerts(snapshots: DataFrame) -> StreamJob:
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        stored = draft.read(LISTINGS).selectExpr("id AS listing_id", "transaction_price_current AS stored_price")
-        known = (
-            batch.select("listing_id")
-            .distinct()
-            .join(draft.read(KNOWN_PRICES), "listing_id", "left")
-            .join(stored, "listing_id", "left")
-            .selectExpr("listing_id", "coalesce(price, stored_price) AS price")
-            .where("price IS NOT NULL")
-        )
         # A known price has no arrival, so it sorts before the listing's snapshots.
-        with cached(union_all([batch.distinct(), known])) as prices:
+        with cached(union_all([batch.distinct(), _known_prices(draft, batch)])) as prices:
             timeline = Timeline.of(prices, ["listing_id"], SNAPSHOT_ORDER)
             with cached(timeline.measure(old_price=previous("price"), next_price=following("price")).rows) as steps:
                 cuts = steps.where("price < old_price").withColumnRenamed("price", "new_price")
@@ -47,3 +38,11 @@ def price_alerts(snapshots: DataFrame) -> StreamJob:
 
     priced = snapshot_facts(snapshots, "price").where("price IS NOT NULL")
     return StreamJob(PRICE_ALERTS.name, priced, in_arrival_order(step, ["snapshot_id"], LATE_PRICES))
+
+
+def _known_prices(draft: Draft, batch: DataFrame) -> DataFrame:
+    stored = draft.read(LISTINGS).selectExpr("id AS listing_id", "transaction_price_current AS stored_price")
+    streamed, stored = (state_of(prices, batch, "listing_id") for prices in (draft.read(KNOWN_PRICES), stored))
+    return streamed.join(stored, "listing_id", "full").selectExpr(
+        "listing_id", "coalesce(price, stored_price) AS price"
+    )

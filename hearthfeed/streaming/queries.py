@@ -18,19 +18,19 @@ from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.classify import outcome
 from hearthfeed.ingest.merge import LISTING_TABLES, listings_with_child_counts
 from hearthfeed.operators.rows import row_counts
-from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES, Table
-from hearthfeed.sources.landed import stream_table
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES
+from hearthfeed.sources.landed import stream_in_batches, stream_table
 from hearthfeed.sources.store import working_store
 from hearthfeed.streaming import alerts, expiry, ingest, retries, summary, traffic
 
-_BATCH_BYTES_PER_CORE = 512 * 2**20
-
 
 def stream_event_log(
     spark: SparkSession, sf_dir: str, address_rule: str = SENDER_NETWORK, root: str | None = None
 ) -> DataFrame:
     """The log that results from admitting and classifying the delivery stream behind an address rule."""
-    job = ingest.event_log(_in_batches(spark, sf_dir, DELIVERIES), Gate(address_rule=AddressRule.parse(address_rule)))
+    job = ingest.event_log(
+        stream_in_batches(spark, sf_dir, DELIVERIES), Gate(address_rule=AddressRule.parse(address_rule))
+    )
     log = job.catch_up(working_store(spark, root=root)).read(EVENTS)
     return log.select(
         "id",
@@ -45,7 +45,7 @@ def stream_event_log(
 
 def stream_listing_state(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The stored listings, with their numbers of children, after the delivery stream has been applied."""
-    job = ingest.listing_state(_in_batches(spark, sf_dir, DELIVERIES))
+    job = ingest.listing_state(stream_in_batches(spark, sf_dir, DELIVERIES))
     return listings_with_child_counts(job.catch_up(working_store(spark, sf_dir, LISTING_TABLES, root))).select(
         "id",
         "notification_type",
@@ -62,32 +62,32 @@ def stream_listing_state(spark: SparkSession, sf_dir: str, root: str | None = No
 
 def stream_full_service(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The size of each stored table after the delivery stream has been ingested, with retention on its clock."""
-    job = ingest.full_service(_in_batches(spark, sf_dir, DELIVERIES))
+    job = ingest.full_service(stream_in_batches(spark, sf_dir, DELIVERIES))
     state = job.catch_up(working_store(spark, sf_dir, STORED_TABLES, root))
     return row_counts({table.name: state.read(table) for table in STORED_TABLES})
 
 
 def stream_events_per_minute(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Events per minute over the whole log."""
-    job = traffic.minute_counts(_in_batches(spark, sf_dir, EVENTS))
+    job = traffic.minute_counts(stream_in_batches(spark, sf_dir, EVENTS))
     return job.catch_up(working_store(spark, root=root)).read(traffic.MINUTE_COUNTS)
 
 
 def stream_error_rate(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Each feed's share of invalid events over a sliding quarter of an hour."""
-    job = traffic.error_rates(_in_batches(spark, sf_dir, EVENTS))
+    job = traffic.error_rates(stream_in_batches(spark, sf_dir, EVENTS))
     return job.catch_up(working_store(spark, root=root)).read(traffic.ERROR_RATES)
 
 
 def stream_sender_sessions(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Each sender address's bursts of activity."""
-    job = traffic.sender_sessions(_in_batches(spark, sf_dir, EVENTS))
+    job = traffic.sender_sessions(stream_in_batches(spark, sf_dir, EVENTS))
     return job.catch_up(working_store(spark, root=root)).read(traffic.SESSIONS)
 
 
 def stream_live_dashboard(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Listing counts and mean prices by transaction type, department and status."""
-    job = summary.market_summary(_in_batches(spark, sf_dir, SNAPSHOTS))
+    job = summary.market_summary(stream_in_batches(spark, sf_dir, SNAPSHOTS))
     totals = job.catch_up(working_store(spark, root=root)).read(summary.MARKET_SUMMARY)
     return totals.select(*summary.GROUP_COLUMNS, "classifieds", "avg_price")
 
@@ -109,8 +109,3 @@ def stream_state_with_retention(spark: SparkSession, sf_dir: str, root: str | No
     store = working_store(spark, root=root)
     expiry.expiring_state(stream_table(spark, sf_dir, SNAPSHOTS)).catch_up(store)
     return expiry.listing_lives(expiry.close_last_hour(store))
-
-
-def _in_batches(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return stream_table(spark, sf_dir, table, maxBytesPerTrigger=batch_bytes)

@@ -58,6 +58,11 @@ class StreamJob:
         return f"{store.root}/_checkpoints/{self.name}"
 
 
+def state_of(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The state rows of a batch's keys. A small batch is broadcast, so the state is scanned but not shuffled."""
+    return state.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def in_arrival_order(step: Step, tie_breakers: Sequence[str], late_rows: Table) -> Step:
     """Guard a step whose answers are final once given, and so depend on the order of arrival.
 

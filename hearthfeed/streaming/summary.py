@@ -10,7 +10,7 @@ from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.tables import Table, attributes
 from hearthfeed.sources.store import Draft
-from hearthfeed.streaming.runner import StreamJob
+from hearthfeed.streaming.runner import StreamJob, state_of
 from hearthfeed.workspace import cached, run_together
 
 _GROUP = attributes(transaction_type="string", department="string", status="string")
@@ -37,9 +37,10 @@ def market_summary(snapshots: DataFrame) -> StreamJob:
 
     def step(draft: Draft, batch: DataFrame) -> None:
         newest = latest_per_key(batch, ["listing_id"], SNAPSHOT_ORDER).selectExpr("listing_id", "struct(*) AS new")
-        counted = draft.read(COUNTED_LISTINGS).selectExpr("listing_id", "struct(*) AS old")
+        counted = state_of(draft.read(COUNTED_LISTINGS), batch, "listing_id")
+        pairs = newest.join(counted.selectExpr("listing_id", "struct(*) AS old"), "listing_id", "left")
         is_newer = "old IS NULL OR (old.received_at, old.snapshot_id) < (new.received_at, new.snapshot_id)"
-        with cached(newest.join(counted, "listing_id", "left").where(is_newer)) as changes:
+        with cached(pairs.where(is_newer)) as changes:
             entering, leaving = changes.select("new.*"), changes.where("old IS NOT NULL").select("old.*")
             summary = (
                 union_all([draft.read(MARKET_SUMMARY), _contribution(entering, 1), _contribution(leaving, -1)])
