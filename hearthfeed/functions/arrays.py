@@ -8,23 +8,39 @@ from __future__ import annotations
 from hearthfeed.functions.sql import let_sql
 from hearthfeed.functions.times import cut_to_millis_sql
 
+# About the square root of the largest gallery that fits in a body.
+_BLOCK = 512
+
 
 def kept_images_sql(images: str) -> str:
-    """`array<struct<entry_index, image>>` of the images whose id and position are both still free.
+    """The images whose id and position are both still free, as structs with `entry_index` and `image`.
 
     The rule is greedy, since a dropped image claims nothing: of (A,1) (A,2) (B,2) (C,1) it keeps
     (A,1) and (B,2). Entries without an id or position are dropped.
     """
-    numbered = f"transform({images}, (image, entry_index) -> named_struct('entry_index', entry_index, 'image', image))"
-    usable = f"filter({numbered}, entry -> entry.image.id IS NOT NULL AND entry.image.position IS NOT NULL)"
-    # Most galleries repeat nothing and skip the fold. Adding zero makes position -0 equal to 0.
-    no_repeats = " AND ".join(
-        f"size(array_distinct(transform(entries, entry -> entry.image.{claim}))) = size(entries)"
-        for claim in ("id", "position + 0")
-    )
-    taken = "exists(kept, other -> other.image.id = entry.image.id OR other.image.position = entry.image.position)"
-    fold = f"aggregate(entries, slice(entries, 1, 0), (kept, entry) -> if({taken}, kept, concat(kept, array(entry))))"
-    return let_sql("entries", usable, f"if({no_repeats}, entries, {fold})")
+    # Adding zero makes position -0 equal to 0.
+    entry = "named_struct('entry_index', i, 'image', image, 'id', image.id, 'slot', image.position + 0)"
+    numbered = f"transform({images}, (image, i) -> {entry})"
+    usable = f"filter({numbered}, entry -> entry.id IS NOT NULL AND entry.slot IS NOT NULL)"
+    no_repeats = "least(size(array_distinct(entries.id)), size(array_distinct(entries.slot))) = size(entries)"
+    return let_sql("entries", usable, f"if({no_repeats}, entries, {_greedy_sql('entries')})")
+
+
+def _greedy_sql(entries: str) -> str:
+    """Go through `entries` in blocks, so that one huge gallery does not take quadratic time.
+
+    A block is checked against all earlier ones at once by hashing, and only within itself one by one.
+    """
+    free = "struct(array_except(block.id, kept.id) AS ids, array_except(block.slot, kept.slot) AS slots)"
+    is_free = "array_contains(free.ids, entry.id) AND array_contains(free.slots, entry.slot)"
+    unclaimed = let_sql("free", free, f"filter(block, entry -> {is_free})")
+
+    nothing = f"slice({entries}, 1, 0)"
+    is_taken = "array_contains(chosen.id, entry.id) OR array_contains(chosen.slot, entry.slot)"
+    chosen = f"aggregate({unclaimed}, {nothing}, (chosen, entry) -> if({is_taken}, chosen, chosen || array(entry)))"
+
+    next_block = let_sql("block", f"slice({entries}, start, {_BLOCK})", f"kept || {chosen}")
+    return f"aggregate(sequence(1, size({entries}), {_BLOCK}), {nothing}, (kept, start) -> {next_block})"
 
 
 def kept_price_points_sql(history: str, time_sql: str = "point.timestamp") -> str:

@@ -44,10 +44,13 @@ def shape_faults_sql(shape: Shape, document: str, every_entry: bool = False) ->
 
 @dataclass(frozen=True)
 class _Record:
-    """Generates the checks of one object: the document itself, or an array entry `depth` levels down."""
+    """Generates the checks of one object: the document itself, or an array entry `depth` levels down.
+
+    The object is at hand twice: as the VARIANT `sent`, and as the struct of leaves called `name`.
+    """
 
     shape: Shape
-    document: str
+    sent: str
     every_entry: bool
     path: str = "'$'"
     depth: int = 0
@@ -98,14 +101,16 @@ class _Record:
         value = place.sql(self.name)
         if place.field.is_scalar:
             return is_absent_sql(value)
-        # The cast gives null both for no container and for a mistyped one; the document knows which.
-        sent = f"try_variant_get({self.document}, concat({self.path}, {_step(place)}), 'string')"
-        return f"({value} IS NULL AND {sent} IS NULL)"
+        # The cast gives null both for no container and for a mistyped one; what was sent tells which.
+        return f"({value} IS NULL AND {self._as_sent(place, 'string')} IS NULL)"
+
+    def _as_sent(self, place: Place, ddl: str) -> str:
+        return f"try_variant_get({self.sent}, '$' || {_step(place)}, '{ddl}')"
 
     def _entry_faults(self, place: Place) -> str:
-        entries, index = place.sql(self.name), f"index{self.depth}"
+        entries, sent_entries, index = place.sql(self.name), f"sent{self.depth}", f"index{self.depth}"
         path = f"concat({self.path}, {_step(place)}, '[', cast({index} AS string), ']')"
-        entry = _Record(place.field.members, self.document, self.every_entry, path, self.depth + 1)
+        entry = _Record(place.field.members, f"{sent_entries}[{index}]", self.every_entry, path, self.depth + 1)
         if self.every_entry:
             faults = f"flatten(transform({entries}, ({entry.name}, {index}) -> {entry.faults()}))"
         else:
@@ -113,6 +118,8 @@ class _Record:
             check = let_sql(entry.name, f"{entries}[{index}]", entry.faults())
             step = f"({found}, {index}) -> if(size({found}) > 0, {found}, {check})"
             faults = f"aggregate(sequence(0, size({entries}) - 1), {NO_FAULTS}, {step})"
+        if not all(member.is_scalar for member in entry.shape):
+            faults = let_sql(sent_entries, self._as_sent(place, "array<variant>"), faults)
         return f"if(size({entries}) > 0, {faults}, {NO_FAULTS})"
 
 

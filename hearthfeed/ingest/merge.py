@@ -28,15 +28,23 @@ def winners(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions.where("reason IS NULL"), ["id"], ["arrival"])
 
 
-def settle(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The winners (for each value of `per`) and, once each, the unstorable versions, in one shuffle."""
-    apart = versions.withColumn("rejected", F.expr("if(reason IS NOT NULL, arrival, NULL)"))
-    return latest_per_key(apart, ["id", "rejected", *per], ["arrival"]).drop("rejected")
-
+@contextmanager
+def settled(versions: DataFrame, snapshot: Snapshot, per: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """A scratch table of the winners (for each value of `per`) and, once each, the unstorable versions.
 
-def rejects(versions: DataFrame) -> DataFrame:
-    """The unstorable versions as rows of the rejects table."""
-    return versions.where("reason IS NOT NULL").selectExpr("arrival.*", "id AS classified_id", "reason")
+    A winner that arrived no later than the version that `snapshot` shows is left out, so the outcome
+    does not depend on how versions are batched, delayed or replayed. Landed rows precede all versions.
+    """
+    apart = versions.withColumn("rejected", F.expr("if(reason IS NOT NULL, arrival, NULL)"))
+    with staged(latest_per_key(apart, ["id", "rejected", *per], ["arrival"]).drop("rejected"), list(per)) as latest:
+        if not snapshot.has(ARRIVALS):
+            yield latest
+            return
+        # The few outdated winners are found from narrow rows, so the wide ones need no second shuffle.
+        applied = snapshot.read(ARRIVALS).withColumnRenamed("arrival", "applied")
+        outdated = latest.join(applied, "id").where("reason IS NULL AND arrival <= applied")
+        with staged(outdated.select("id", "arrival")) as keys:
+            yield latest.join(keys, ["id", "arrival"], "left_anti")
 
 
 def append_events(draft: Draft, events: DataFrame, days: Days | None = None) -> None:
@@ -49,14 +57,16 @@ def merge_versions(
     draft: Draft, versions: DataFrame, tables: Sequence[Table] = LISTING_TABLES, rewrite: bool = False
 ) -> None:
     """Overwrite each listing that has a winner, replace its children, and record the rejects."""
-    with staged(settle(versions)) as settled:
-        apply_settled(draft, settled, tables, rewrite)
+    with settled(versions, draft) as due:
+        apply_settled(draft, due, tables, rewrite)
 
 
-def apply_settled(draft: Draft, settled: DataFrame, tables: Sequence[Table], rewrite: bool) -> None:
-    """Write the result of `settle`, which is read once per table. With `rewrite`, `tables` are written in full."""
+def apply_settled(draft: Draft, due: DataFrame, tables: Sequence[Table], rewrite: bool) -> None:
+    """Write `settled` versions to all tables at once. With `rewrite`, `tables` are written in full."""
+    won = due.where("reason IS NULL")
+    rejects = due.where("reason IS NOT NULL").selectExpr("arrival.*", "id AS classified_id", "reason")
 
-    def write(table: Table, won: DataFrame) -> None:
+    def write(table: Table) -> None:
         if table in _CHILD_ARRAYS:
             owners = won.withColumnRenamed("id", "classified_id")
             children = owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})")
@@ -64,28 +74,12 @@ def apply_settled(draft: Draft, settled: DataFrame, tables: Sequence[Table], rew
         else:
             draft.upsert(table, won, rewrite=rewrite)
 
-    with _newer_than_stored(settled.where("reason IS NULL"), draft) as won:
-        run_together(
-            settled.sparkSession,
-            *(partial(write, table, won) for table in tables),
-            partial(draft.upsert, ARRIVALS, won),
-            partial(draft.upsert, REJECTS, rejects(settled)),
-        )
-
-
-@contextmanager
-def _newer_than_stored(won: DataFrame, snapshot: Snapshot) -> Iterator[DataFrame]:
-    """The winners that arrived after the version that the store shows; landed rows precede them all.
-
-    This makes the outcome independent of how versions are batched, delayed or replayed. The few
-    outdated ids are found from narrow rows first, so that the wide winners need no second shuffle.
-    """
-    if not snapshot.has(ARRIVALS):
-        yield won
-        return
-    applied = snapshot.read(ARRIVALS).withColumnRenamed("arrival", "applied")
-    with staged(applied.join(won, "id").where("arrival <= applied").select("id")) as outdated:
-        yield won.join(outdated, "id", "left_anti")
+    run_together(
+        due.sparkSession,
+        *(partial(write, table) for table in tables),
+        partial(draft.upsert, ARRIVALS, won),
+        partial(draft.upsert, REJECTS, rejects),
+    )
 
 
 def listings_with_child_counts(snapshot: Snapshot) -> DataFrame:

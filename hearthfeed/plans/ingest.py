@@ -12,12 +12,12 @@ from hearthfeed.functions.times import utc_day, week_start
 from hearthfeed.ingest.admission import Gate, once_each
 from hearthfeed.ingest.classify import classify, outcome
 from hearthfeed.ingest.feeds import EXPORTS
-from hearthfeed.ingest.merge import LISTING_TABLES, append_events, apply_settled, merge_versions, settle
+from hearthfeed.ingest.merge import LISTING_TABLES, append_events, apply_settled, merge_versions, settled
 from hearthfeed.ingest.versions import event_versions, snapshot_versions
 from hearthfeed.schema.tables import EVENTS, LISTINGS, REJECTS, Table
 from hearthfeed.sources.body_files import spooled_deliveries
 from hearthfeed.sources.store import Draft, Snapshot, Store
-from hearthfeed.workspace import cached, run_together, staged
+from hearthfeed.workspace import cached, run_together
 
 
 def admitted_events(deliveries: DataFrame, gate: Gate) -> DataFrame:
@@ -72,10 +72,10 @@ def backfill_snapshots(
     versions = snapshot_versions(snapshots, provider)
     weekly = versions.withColumn("week", week_start(utc_day("last_received_at")).cast("string"))
     pending = weekly.where(~F.col("week").isin(state.marks.get(mark, [])))
-    with staged(settle(pending, per=["week"]), partition_by=["week"]) as settled:
-        for week in sorted(row.week for row in settled.select("week").distinct().collect()):
+    with settled(pending, state, per=["week"]) as due:
+        for week in sorted(row.week for row in due.select("week").distinct().collect()):
             draft = state.draft()
-            apply_settled(draft, settled.where(F.col("week") == week), tables, rewrite=True)
+            apply_settled(draft, due.where(F.col("week") == week), tables, rewrite=True)
             draft.marks[mark] = [*draft.marks.get(mark, []), week]
             state = draft.commit()
     return state

@@ -2,6 +2,7 @@
 
 import ipaddress
 import json
+from random import Random
 
 import pytest
 from hypothesis import strategies as st
@@ -120,6 +121,8 @@ def test_an_unreadable_rule_is_refused(text):
 def test_a_dropped_image_claims_neither_id_nor_position(spark):
     claims = st.tuples(st.sampled_from(["A", "a", "B", "C", None]), st.sampled_from([1, 2, 3, None]))
     galleries = [[("A", 1), ("A", 2), ("B", 2), ("C", 1)], *draw(st.lists(claims, max_size=7), 200)]
+    random = Random(1)
+    galleries.append([(str(random.randrange(900)), random.randrange(900)) for _ in range(1600)])
     rows = spark.createDataFrame(list(enumerate(galleries)), "n int, images array<struct<id string, position int>>")
     kept = [row[1] for row in tuples_of(rows.selectExpr("n", f"{kept_images_sql('images')}.entry_index"))]
     as_documents = ({"media": {"images": [{"id": i, "position": p} for i, p in gallery]}} for gallery in galleries)
