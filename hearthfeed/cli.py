@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -173,6 +174,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     args = parser.parse_args(argv)
+    if args.run is query and args.root and "root" not in signature(ready_made_queries()[args.name]).parameters:
+        parser.error(f"{args.name} keeps no store, so it takes no --root")
     limits = {limit.name: getattr(args, limit.name, None) for limit in fields(RetentionPolicy)}
     try:
         args.policy = RetentionPolicy(**{name: value for name, value in limits.items() if value is not None})

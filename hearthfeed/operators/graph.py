@@ -9,7 +9,8 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,20 +83,22 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     Within each Arrow batch whole paths are followed, which saves the long tail of small passes.
     """
 
-    def reach_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reach_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = pd.concat([batch["a"], batch["b"]], ignore_index=True)
-            draws = np.concatenate([batch["draw_a"], batch["draw_b"]])
-            names = pd.Index(ends.iloc[np.argsort(draws)].unique())
-            a, b = np.split(names.get_indexer(ends), 2)
-            first = np.arange(len(names))
-            while (first[a] != first[b]).any():
-                np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
-                while (first[first] != first).any():
-                    first = first[first]
-            yield pd.DataFrame({"node": names, "label": names[first]})
+            # Number the batch's nodes in the random order.
+            ends = pa.concat_arrays([batch["a"], batch["b"]])
+            names = ends.take(pc.sort_indices(pa.concat_arrays([batch["draw_a"], batch["draw_b"]]))).unique()
+            a, b = np.split(pc.index_in(ends, names).to_numpy(), 2)
+
+            # Union-find on all edges at once: hook each later root to an earlier one, then flatten.
+            root = np.arange(len(names))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": names, "label": names.take(root)})
 
     node_type = dict(edges.dtypes)["a"]
     drawn = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
-    reached = drawn.mapInPandas(reach_within_batches, f"node {node_type}, label {node_type}")
+    reached = drawn.mapInArrow(reach_within_batches, f"node {node_type}, label {node_type}")
     return reached.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))

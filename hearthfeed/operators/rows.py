@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -19,9 +20,10 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is not shuffled."""
+    """Deal a scan evenly over the cores if it has too few splits to keep them busy. A large scan is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    waves = max(1, math.ceil(rows.rdd.getNumPartitions() / cores))
+    return rows.repartition(waves * cores) if waves < 4 else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

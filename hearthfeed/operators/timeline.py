@@ -124,6 +124,7 @@ class Timeline:
     def measure(self, **measures: Measure) -> Timeline:
         """Add one column per measure."""
         chunk = [*self.keys, "_chunk"]
+        # This window sees one row per chunk, so it is small even when there are no keys to split it by.
         across = Window.partitionBy(*self.keys).orderBy("_chunk")
         carried = (
             self._chunked.where("_is_cut")

@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # INT96, the default, has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a skewed join even when the aggregate after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One cycle compiles more than the default 100 classes, which a stream would redo for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression dominates the planning of wide tables.
@@ -27,6 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_stacked_skewed_joins(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let AQE split a skewed join that another on the same key follows."""
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    spark.conf.set(setting, spark.conf.get(setting, "true"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master

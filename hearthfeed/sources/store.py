@@ -21,6 +21,7 @@ from hearthfeed.files import Folder
 from hearthfeed.functions.times import utc_day
 from hearthfeed.operators.rows import replace_groups, union_all
 from hearthfeed.schema.tables import Table
+from hearthfeed.session import split_stacked_skewed_joins
 from hearthfeed.sources.landed import table_path
 from hearthfeed.workspace import output_folder
 
@@ -161,6 +162,8 @@ class Snapshot:
 
     def _with_changes(self, rows: DataFrame, table: Table, change_sets: list[str]) -> DataFrame:
         """For each key in a change set, the latest such set replaces whatever came before."""
+        # Readers tend to join the result on the merge key again.
+        split_stacked_skewed_joins(self.store.spark)
         changes = self._scan(table, change_sets, ", _version bigint, _removed boolean")
         latest = changes.groupBy(*table.merge_key).agg(F.max("_version").alias("_version"))
         if len(change_sets) > 1:

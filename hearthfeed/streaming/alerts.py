@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from hearthfeed.history.snapshots import SNAPSHOT_ORDER, snapshot_facts
@@ -9,19 +11,21 @@ from hearthfeed.operators.rows import union_all
 from hearthfeed.operators.timeline import Timeline, following, previous
 from hearthfeed.schema.tables import LISTINGS, Table, attributes
 from hearthfeed.sources.store import Draft
-from hearthfeed.streaming.runner import StreamJob, in_arrival_order, state_of
+from hearthfeed.streaming.ordering import NO_HOLD, ArrivalOrder
+from hearthfeed.streaming.runner import StreamJob, state_of
 from hearthfeed.workspace import cached, run_together
 
 _SNAPSHOT = attributes(snapshot_id="bigint", listing_id="string", received_at="timestamp")
 PRICE_ALERTS = Table("price_alerts", _SNAPSHOT + attributes(old_price="bigint", new_price="bigint"))
-LATE_PRICES = Table("late_prices", _SNAPSHOT + attributes(price="bigint"))
 KNOWN_PRICES = Table("known_prices", attributes(listing_id="string", price="bigint"), merge_key=("listing_id",))
+ORDER = ArrivalOrder("price_alerts", _SNAPSHOT + attributes(price="bigint"), ("snapshot_id",))
 
 
-def price_alerts(snapshots: DataFrame) -> StreamJob:
+def price_alerts(snapshots: DataFrame, hold: timedelta = NO_HOLD) -> StreamJob:
     """Append an alert for every snapshot that sets a price below the one known just before.
 
     Until the stream has priced a listing, its known price is that in the store's listing table.
+    Snapshots may land up to `hold` out of order.
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
@@ -37,12 +41,11 @@ def price_alerts(snapshots: DataFrame) -> StreamJob:
                 )
 
     priced = snapshot_facts(snapshots, "price").where("price IS NOT NULL")
-    return StreamJob(PRICE_ALERTS.name, priced, in_arrival_order(step, ["snapshot_id"], LATE_PRICES))
+    return StreamJob(ORDER.job, priced, ORDER.enforce(step, hold))
 
 
 def _known_prices(draft: Draft, batch: DataFrame) -> DataFrame:
     stored = draft.read(LISTINGS).selectExpr("id AS listing_id", "transaction_price_current AS stored_price")
     streamed, stored = (state_of(prices, batch, "listing_id") for prices in (draft.read(KNOWN_PRICES), stored))
-    return streamed.join(stored, "listing_id", "full").selectExpr(
-        "listing_id", "coalesce(price, stored_price) AS price"
-    )
+    both = streamed.join(stored, "listing_id", "full")
+    return both.selectExpr("listing_id", "coalesce(price, stored_price) AS price")

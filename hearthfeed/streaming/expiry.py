@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,40 +14,44 @@ from hearthfeed.operators.rows import union_all
 from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import Table, attributes
 from hearthfeed.sources.store import Draft, Snapshot, Store
-from hearthfeed.streaming.runner import StreamJob, in_arrival_order, reached_micros
+from hearthfeed.streaming.ordering import NO_HOLD, ArrivalOrder
+from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 # `due_at` is the sweep that deletes the listing unless another snapshot comes first.
 _STATE = attributes(listing_id="string", snapshot_id="bigint", received_at="timestamp", due_at="timestamp")
 LIVE_LISTINGS = Table("live_listings", _STATE, merge_key=("listing_id",))
 EXPIRIES = Table("listing_expiries", _STATE)
-LATE_SNAPSHOTS = Table("late_snapshots", _STATE)
+ORDER = ArrivalOrder("live_listings", _STATE, ("snapshot_id",))
 
 
-def expiring_state(snapshots: DataFrame, policy: RetentionPolicy = RetentionPolicy()) -> StreamJob:
+def expiring_state(
+    snapshots: DataFrame, policy: RetentionPolicy = RetentionPolicy(), hold: timedelta = NO_HOLD
+) -> StreamJob:
     """Keep the live listings, and append every deletion by a sweep at each full UTC hour.
 
     Sweeps are not run one by one. Each snapshot knows the sweep that would delete it, and is deleted
     if that comes no later than the listing's next snapshot, or than the newest receive time so far.
+    Snapshots may land up to `hold` out of order.
     """
 
     def next_full_hour(time: Column | str) -> Column:
         return shift(floor_to(time, HOUR), HOUR)
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        _sweep_until(draft, batch, reached_micros(draft, LATE_SNAPSHOTS))
+        _sweep_until(draft, batch, ORDER.reached_micros(draft))
 
     overdue_at = next_full_hour(shift("last_seen_at", policy.listing_days * DAY))
     can_expire = F.isnotnull("last_seen_at") & F.lit(policy.listing_days > 0)
     due_at = F.when(can_expire, F.greatest(overdue_at, next_full_hour("received_at")))
     states = snapshot_facts(snapshots, "last_seen_at").withColumn("due_at", due_at).select(LIVE_LISTINGS.columns)
-    return StreamJob(LIVE_LISTINGS.name, states, in_arrival_order(step, ["snapshot_id"], LATE_SNAPSHOTS))
+    return StreamJob(ORDER.job, states, ORDER.enforce(step, hold))
 
 
 def close_last_hour(store: Store) -> Snapshot:
     """Run the sweep that ends the hour of the newest snapshot, once no more are expected in that hour."""
     draft = store.begin()
-    reached = reached_micros(draft, LATE_SNAPSHOTS)
+    reached = ORDER.reached_micros(draft)
     if reached is not None:
         _sweep_until(draft, draft.read(LIVE_LISTINGS).limit(0), (reached // micros(HOUR) + 1) * micros(HOUR))
     return draft.commit()

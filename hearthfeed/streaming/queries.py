@@ -3,8 +3,9 @@
 Output, state and checkpoint lie in the store at `root`, by default a new one. Given the same `root`
 again, a run resumes where the last one stopped and takes only the files that have landed since.
 
-Jobs that take rows in any order work through the table in batches of bounded size. The files of a
-landed table are in no particular order, so jobs that need arrival order take a backlog in one batch.
+Jobs that take rows in any order work through the table in batches of bounded size. Nothing bounds
+how far a landed table's files are out of order, so jobs that need arrival order take a backlog as
+one batch, which is spread over the cluster like any other.
 """
 
 from __future__ import annotations

@@ -12,23 +12,26 @@ from hearthfeed.ingest.admission import Gate
 from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.tables import Table, attributes
 from hearthfeed.sources.store import Draft
-from hearthfeed.streaming.runner import StreamJob, in_arrival_order, reached_micros
+from hearthfeed.streaming.ordering import NO_HOLD, ArrivalOrder
+from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 FIRST_DELIVERIES = Table(
     "first_deliveries",
     attributes(delivery_id="string", event_type="string", received_at="timestamp", body_sha256="string"),
 )
-LATE_DELIVERIES = Table("late_deliveries", FIRST_DELIVERIES.attributes)
 RECENT_BODIES = Table("recent_bodies", attributes(event_type="string", body_sha256="string", last_at="timestamp"))
+ORDER = ArrivalOrder("first_deliveries", FIRST_DELIVERIES.attributes + attributes(seq="bigint"), ("seq", "delivery_id"))
 
 
-def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: timedelta = HOUR) -> StreamJob:
+def first_deliveries(
+    deliveries: DataFrame, gate: Gate = Gate(), retry_within: timedelta = HOUR, hold: timedelta = NO_HOLD
+) -> StreamJob:
     """Append each admitted delivery unless its feed sent the same body at most `retry_within` before.
 
     Within a period of that length only a body's first delivery can pass, so each period is reduced
     to its first delivery and last time before anything is ordered. The state holds only the bodies
-    that are recent enough to cause another retry.
+    that are recent enough to cause another retry. Deliveries may land up to `hold` out of order.
     """
     body = ["event_type", "body_sha256"]
 
@@ -39,7 +42,7 @@ def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: t
         in_order = Window.partitionBy(body).orderBy("last_at")
         neighbours = {"before": F.lag("last_at").over(in_order), "after": F.lead("last_at").over(in_order)}
         is_retry = micros_between("before", "first.received_at") <= micros(retry_within)
-        horizon = reached_micros(draft, LATE_DELIVERIES) - micros(retry_within)
+        horizon = ORDER.reached_micros(draft) - micros(retry_within)
 
         with cached(union_all([periods, draft.read(RECENT_BODIES)]).withColumns(neighbours)) as seen:
             passed = seen.where(F.isnotnull("first") & ~is_retry.eqNullSafe(True)).select(*body, "first.*")
@@ -50,8 +53,5 @@ def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: t
                 lambda: draft.replace(RECENT_BODIES, recent),
             )
 
-    fingerprinted = gate.admit(deliveries).select(
-        "delivery_id", "seq", "event_type", "received_at", F.sha2("body", 256).alias("body_sha256")
-    )
-    guarded = in_arrival_order(step, ["seq", "delivery_id"], LATE_DELIVERIES)
-    return StreamJob(FIRST_DELIVERIES.name, fingerprinted, guarded)
+    fingerprinted = gate.admit(deliveries).withColumn("body_sha256", F.sha2("body", 256))
+    return StreamJob(ORDER.job, fingerprinted.select(ORDER.held_rows.columns), ORDER.enforce(step, hold))

@@ -1,10 +1,11 @@
 import json
+from datetime import datetime
 
 import pytest
 
 from hearthfeed.cli import main
-from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS, PRICE_POINTS
-from tests.support.builders import at, delivery, document, event, land, listing, uid
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, SNAPSHOTS
+from tests.support.builders import at, delivery, document, event, land, listing, snapshot, uid
 
 
 @pytest.fixture
@@ -37,6 +38,16 @@ def test_a_day_in_the_life_of_a_store(run, tmp_path):
     assert run("unused", *store, "--keep-commits", 1)[0]["folders"]
 
 
+def test_every_kind_of_input_reaches_the_same_store(run, tmp_path):
+    tables = {SNAPSHOTS: [snapshot(1, at(), document(1))], DELIVERIES: [delivery(2, document(2))]}
+    store, data = ("--store", tmp_path / "store"), ("--data", land(tmp_path / "landed", tables))
+    (tmp_path / "lines.json").write_text(json.dumps(delivery(3, document(3)), default=datetime.isoformat))
+    run("backfill", *store, *data)
+    run("follow", *store, *data)
+    run("ingest", *store, "--data", tmp_path / "lines.json", "--format", "json-lines")
+    assert run("sql", "SELECT id FROM classifieds ORDER BY id", *store) == [{"id": uid(n)} for n in (1, 2, 3)]
+
+
 def test_a_query_can_be_written_to_parquet(spark, run, awkward_dir, tmp_path):
     assert run("query", "parse_validity", "--data", awkward_dir, "--output", tmp_path / "out") == []
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
@@ -49,6 +60,7 @@ def test_a_query_can_be_written_to_parquet(spark, run, awkward_dir, tmp_path):
         "retain --store s --now yesterday",
         "trim-payloads --store s --payload-bytes 0",
         "ingest --store s --data d --allow 10.0.0/8",
+        "query latest_events --data d --root s",
     ],
 )
 def test_bad_settings_are_refused_before_any_data_is_read(line):

@@ -61,6 +61,7 @@ def test_faults_name_each_place_and_nothing_below_it(spark):
     cases = [
         ({}, set()),
         ({"extra": [1], "type": {}, "contact": None, "property.floor": 5.0, "property.roomCount": 2**40}, set()),
+        ({"property.area": 0.001, "property.landArea": 650000.0, "property.floor": 10**37}, set()),
         ({"location": ABSENT, "currency": None}, {("$.location", "missing"), ("$.currency", "missing")}),
         ({"location.city": "x", "energy": []}, {("$.location.city", "invalid"), ("$.energy", "invalid")}),
         (

@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -154,7 +155,20 @@ def test_old_bodies_are_forgotten_and_rows_out_of_order_are_kept_aside(spark, st
     state = retries.first_deliveries(landing.stream).catch_up(store)
     assert tuples_of(state.read(retries.FIRST_DELIVERIES), "delivery_id") == [(uid(5000),), (uid(5001),)]
     assert tuples_of(state.read(retries.RECENT_BODIES), "last_at") == [(at(hours=2),)]
-    assert tuples_of(state.read(retries.LATE_DELIVERIES), "delivery_id") == [(uid(5003),)]
+    assert tuples_of(state.read(retries.ORDER.late_rows), "delivery_id") == [(uid(5003),)]
+
+
+def test_a_hold_puts_rows_that_land_out_of_order_in_their_place(spark, store, tmp_path):
+    first, second, third, fourth = (
+        snapshot(hour, at(hours=hour), document(1, price=price)) for hour, price in {0: 9, 2: 5, 3: 7, 9: 1}.items()
+    )
+    landing = Landing(spark, tmp_path, SNAPSHOTS)
+    landing.add([first, third], [fourth, second, third])
+    state = alerts.price_alerts(landing.stream, hold=timedelta(hours=2)).catch_up(store)
+    assert tuples_of(state.read(alerts.PRICE_ALERTS), "old_price", "new_price") == [(9, 5)]
+    assert tuples_of(state.read(alerts.KNOWN_PRICES), "price") == [(7,)]
+    assert tuples_of(state.read(alerts.ORDER.held_rows), "price") == [(1,)]
+    assert state.read(alerts.ORDER.late_rows).isEmpty()
 
 
 def test_a_sweep_runs_before_a_snapshot_of_the_same_instant(spark, store, tmp_path):
