@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthfeed.dashboard.cards import feed_name
 from hearthfeed.functions.times import MINUTE, floor_to, micros, micros_between
+from hearthfeed.ingest.feeds import feed_name
 
 
 def repeated_bodies(events: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import HOUR, MINUTE, floor_to, instant
+from hearthfeed.ingest.feeds import feed_name
 from hearthfeed.operators.ranking import top_per_key
 from hearthfeed.operators.rows import union_all
 
@@ -38,11 +39,6 @@ class CardFilter:
         return listings
 
 
-def feed_name() -> Column:
-    """An event's feed, with a label for events that have none."""
-    return F.coalesce("event_type", F.lit("(none)")).alias("event_type")
-
-
 def listings_by_type(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Listings per property type and transaction type."""
     keys = [*by, "property_type", "transaction_type"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthfeed.ingest.classify import log_rows
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
-from hearthfeed.sources.store import Days, Draft, Snapshot, gather_by_day
+from hearthfeed.sources.store import Draft, Snapshot, gather_by_day
 from hearthfeed.workspace import run_together, staged
 
 LISTING_TABLES = (LISTINGS, IMAGES, PRICE_POINTS)
@@ -47,10 +47,10 @@ def settled(versions: DataFrame, snapshot: Snapshot, per: Sequence[str] = ()) ->
             yield latest.join(keys, ["id", "arrival"], "left_anti")
 
 
-def append_events(draft: Draft, events: DataFrame, days: Days | None = None) -> None:
-    """Log the events whose id is not yet logged; with `days`, only those days are searched for it."""
-    new = log_rows(events).join(draft.read(EVENTS, days).select("id"), "id", "left_anti")
-    draft.append(EVENTS, gather_by_day(new, EVENTS))
+def append_events(draft: Draft, events: DataFrame, logged: DataFrame | None = None) -> None:
+    """Log the events whose id is not yet logged. `logged` narrows the search to a part of the log."""
+    logged = draft.read(EVENTS) if logged is None else logged
+    draft.append(EVENTS, gather_by_day(log_rows(events).join(logged.select("id"), "id", "left_anti"), EVENTS))
 
 
 def merge_versions(

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthfeed.dashboard.cards import feed_name
 from hearthfeed.functions.times import HOUR, micros
+from hearthfeed.ingest.feeds import feed_name
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826

@@ -53,6 +53,11 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.selectExpr("inline(array(struct(*)))")
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows under a batch's keys. A small batch is broadcast, so the table is scanned but not shuffled."""
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def replace_groups(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`stored` with every row that matches one of `keys` taken out, and `rows` put in."""
     return rows.unionByName(stored.join(as_lookup(keys), keys.columns, "left_anti"))

@@ -21,6 +21,9 @@ STORED_TYPES = {
 # Snapshots hold numbers at full width, including those that the store cannot take.
 SNAPSHOT_TYPES = {**STORED_TYPES, Kind.INT: "bigint", Kind.REAL: "double"}
 
+# Names the folders of anything that is laid out by UTC day.
+DAY_COLUMN = "received_day"
+
 # Versions of a listing are applied in the order of this struct.
 ARRIVAL_TYPE = "struct<received_at: timestamp, seq: bigint, delivery_id: string, item_pos: int>"
 

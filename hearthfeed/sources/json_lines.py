@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import utc_day
 from hearthfeed.operators.rows import with_column_once
-from hearthfeed.schema.tables import DELIVERIES
-from hearthfeed.sources.store import DAY_COLUMN
+from hearthfeed.schema.tables import DAY_COLUMN, DELIVERIES
 
 # Spark's default format would cut receive times, and so the arrival order, to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

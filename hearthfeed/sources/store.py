@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from hearthfeed.files import Folder
 from hearthfeed.functions.times import utc_day
 from hearthfeed.operators.rows import replace_groups, union_all
-from hearthfeed.schema.tables import Table
+from hearthfeed.schema.tables import DAY_COLUMN, Table
 from hearthfeed.session import split_stacked_skewed_joins
 from hearthfeed.sources.landed import table_path
 from hearthfeed.workspace import output_folder
 
-DAY_COLUMN = "received_day"
 # Readers merge a table's change sets on the fly; at this many, the next upsert folds them in.
 MAX_CHANGE_SETS = 32
 _WRITE_PREFIX = "write="
@@ -164,11 +163,13 @@ class Snapshot:
         """For each key in a change set, the latest such set replaces whatever came before."""
         # Readers tend to join the result on the merge key again.
         split_stacked_skewed_joins(self.store.spark)
-        changes = self._scan(table, change_sets, ", _version bigint, _removed boolean")
-        latest = changes.groupBy(*table.merge_key).agg(F.max("_version").alias("_version"))
+        changes = self._scan(table, change_sets, ", _sequence int, _removed boolean")
+        latest = changes.groupBy(*table.merge_key).agg(F.max("_sequence").alias("_sequence"))
         if len(change_sets) > 1:
-            changes = changes.join(latest, [*table.merge_key, "_version"], "left_semi")
-        return replace_groups(rows, changes.where("NOT _removed").drop("_version", "_removed"), latest.drop("_version"))
+            changes = changes.join(latest, [*table.merge_key, "_sequence"], "left_semi")
+        return replace_groups(
+            rows, changes.where("NOT _removed").drop("_sequence", "_removed"), latest.drop("_sequence")
+        )
 
     def _scan(self, table: Table, folders: list[str], extra_ddl: str = "") -> DataFrame:
         base = f"{self.store.root}/{table.name}"
@@ -203,7 +204,7 @@ class Draft(Snapshot):
             self.layouts[table.name] = Layout(parts=untouched + self._write(table, update(self.read(table, days))))
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None, rewrite: bool = False) -> None:
-        """Let `rows` replace the stored rows that share their merge key; at most once per commit.
+        """Let `rows` replace the stored rows that share their merge key.
 
         Stored rows under the keys in `cleared` go even if nothing replaces them. Only the change is
         written, so the cost follows the batch and not the table; `rewrite` writes the whole table.
@@ -219,7 +220,7 @@ class Draft(Snapshot):
         if rewrite or len(layout.change_sets) >= MAX_CHANGE_SETS:
             self.replace(table, replace_groups(self.read(table), rows, changes.select(*table.merge_key).distinct()))
         else:
-            written = self._write(table, changes.withColumn("_version", F.lit(self.version).cast("bigint")))
+            written = self._write(table, changes.withColumn("_sequence", F.lit(len(layout.change_sets))))
             self.layouts[table.name] = Layout(layout.landed, layout.parts, layout.change_sets + written)
 
     def commit(self) -> Snapshot:

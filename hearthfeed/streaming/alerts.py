@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hearthfeed.history.snapshots import SNAPSHOT_ORDER, snapshot_facts
-from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.rows import union_all, with_keys_of
 from hearthfeed.operators.timeline import Timeline, following, previous
 from hearthfeed.schema.tables import LISTINGS, Table, attributes
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.ordering import NO_HOLD, ArrivalOrder
-from hearthfeed.streaming.runner import StreamJob, state_of
+from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 _SNAPSHOT = attributes(snapshot_id="bigint", listing_id="string", received_at="timestamp")
@@ -46,6 +46,6 @@ def price_alerts(snapshots: DataFrame, hold: timedelta = NO_HOLD) -> StreamJob:
 
 def _known_prices(draft: Draft, batch: DataFrame) -> DataFrame:
     stored = draft.read(LISTINGS).selectExpr("id AS listing_id", "transaction_price_current AS stored_price")
-    streamed, stored = (state_of(prices, batch, "listing_id") for prices in (draft.read(KNOWN_PRICES), stored))
+    streamed, stored = (with_keys_of(prices, batch, "listing_id") for prices in (draft.read(KNOWN_PRICES), stored))
     both = streamed.join(stored, "listing_id", "full")
     return both.selectExpr("listing_id", "coalesce(price, stored_price) AS price")

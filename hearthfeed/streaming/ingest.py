@@ -12,9 +12,11 @@ from hearthfeed.functions.times import HOUR, MINUTE, utc_day
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.merge import append_events, merge_versions
 from hearthfeed.ingest.versions import delivery_versions
+from hearthfeed.operators.rows import with_keys_of
 from hearthfeed.plans.ingest import admitted_events, stage_events
 from hearthfeed.plans.retention import stage_payload_budget, stage_retention
 from hearthfeed.retention.rules import RetentionPolicy
+from hearthfeed.schema.tables import EVENTS
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
 
@@ -27,7 +29,8 @@ def event_log(deliveries: DataFrame, gate: Gate = Gate()) -> StreamJob:
         day = utc_day("received_at")
         first, last = batch.agg(F.min(day), F.max(day)).first()
         if first:
-            append_events(draft, admitted_events(batch, gate), (first, last))
+            logged = with_keys_of(draft.read(EVENTS, (first, last)), batch.selectExpr("delivery_id AS id"), "id")
+            append_events(draft, admitted_events(batch, gate), logged)
 
     return StreamJob("event_log", deliveries, step)
 

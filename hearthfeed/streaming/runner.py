@@ -53,8 +53,3 @@ class StreamJob:
 
     def checkpoint(self, store: Store) -> str:
         return f"{store.root}/_checkpoints/{self.name}"
-
-
-def state_of(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The state rows of a batch's keys. A small batch is broadcast, so the state is scanned but not shuffled."""
-    return state.join(batch.select(key).distinct(), key, "left_semi")

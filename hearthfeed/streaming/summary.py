@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hearthfeed.history.snapshots import SNAPSHOT_ORDER, snapshot_facts
 from hearthfeed.operators.ranking import latest_per_key
-from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.rows import union_all, with_keys_of
 from hearthfeed.schema.tables import Table, attributes
 from hearthfeed.sources.store import Draft
-from hearthfeed.streaming.runner import StreamJob, state_of
+from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 _GROUP = attributes(transaction_type="string", department="string", status="string")
@@ -37,7 +37,7 @@ def market_summary(snapshots: DataFrame) -> StreamJob:
 
     def step(draft: Draft, batch: DataFrame) -> None:
         newest = latest_per_key(batch, ["listing_id"], SNAPSHOT_ORDER).selectExpr("listing_id", "struct(*) AS new")
-        counted = state_of(draft.read(COUNTED_LISTINGS), batch, "listing_id")
+        counted = with_keys_of(draft.read(COUNTED_LISTINGS), batch, "listing_id")
         pairs = newest.join(counted.selectExpr("listing_id", "struct(*) AS old"), "listing_id", "left")
         is_newer = "old IS NULL OR (old.received_at, old.snapshot_id) < (new.received_at, new.snapshot_id)"
         with cached(pairs.where(is_newer)) as changes:
