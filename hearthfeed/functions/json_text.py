@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.sql import let_sql, text_sql
+from hearthfeed.functions.sql import let_sql, matches_sql, text_sql
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Compact JSON has at most one string between two separators.
 _UP_TO_SEPARATOR = rf'\G[^",:]*+(?:{_STRING}[^,:]*+)?+[,:]'
-# Spark prints numbers that were sent with an exponent as Java doubles: 500.0 or 1.0E21.
-_JAVA_DOUBLE = r"-?\d++\.(?:\d++E-?\d++|0(?!\d))"
-_OTHER_TOKENS = rf'(?:{_STRING}|[^"\d-]++|(?!{_JAVA_DOUBLE})[\d.-]++)++'
+# Spark prints a number that was sent with an exponent as 500.0 or 1.0E21, and keeps decimals that a
+# double cannot tell apart. Only those numbers have to be rewritten.
+_ODD_FRACTION = r"\.(?:\d++E-?\d++|0(?!\d)|\d{16,}+)"
+_ODD_NUMBER = rf"-?\d++{_ODD_FRACTION}"
+_OTHER_TOKENS = rf'(?:{_STRING}|[^"\d-]++|(?!{_ODD_NUMBER})[\d.-]++)++'
 # Enough optional decimals for the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -40,12 +42,12 @@ def stored_text(document: str) -> Column:
     Keys appear once, one space follows each separator, numbers are plain decimals and only the
     escapes that JSON demands are used, so a payload's size does not depend on how it was indented.
     """
-    tokens = f"regexp_extract_all(compact, {text_sql(f'{_JAVA_DOUBLE}|{_OTHER_TOKENS}')}, 0)"
-    is_double = "token RLIKE " + text_sql(rf"\A{_JAVA_DOUBLE}")
-    rewritten = f"transform({tokens}, token -> if({is_double}, {plain_decimal_sql('token')}, token))"
+    tokens = f"regexp_extract_all(compact, {text_sql(_ODD_NUMBER + '|' + _OTHER_TOKENS)}, 0)"
+    is_odd = matches_sql("token", _ODD_NUMBER)
+    rewritten = f"array_join(transform({tokens}, token -> if({is_odd}, {plain_decimal_sql('token')}, token)), '')"
     # A cheap test that may also fire inside strings; the tokens above then leave those alone.
-    may_hold_double = "compact RLIKE " + text_sql(r"\.(?:\d++E|0(?!\d))")
-    plain = let_sql("compact", f"to_json({document})", f"if({may_hold_double}, array_join({rewritten}, ''), compact)")
+    may_be_odd = f"compact RLIKE {text_sql(_ODD_FRACTION)}"
+    plain = let_sql("compact", f"to_json({document})", f"if({may_be_odd}, {rewritten}, compact)")
     spaced = f"regexp_replace({plain}, {text_sql(_UP_TO_SEPARATOR)}, '$0 ')"
     return F.expr(f"if({is_absent_sql(document)}, NULL, {spaced})")
 

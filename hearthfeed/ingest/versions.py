@@ -30,7 +30,8 @@ from hearthfeed.schema.tables import ARRIVAL_TYPE, STORED_TYPES
 
 # Numbers are read as doubles, as the sender wrote them, so that no overflow goes unnoticed.
 _SENT_TYPES = {**STORED_TYPES, Kind.INT: "double", Kind.REAL: "double", Kind.TIME: "string"}
-_INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
+_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+_INT_RANGE = f"BETWEEN {_INT_MIN} AND {_INT_MAX}"
 
 
 def listing_documents(events: DataFrame, shape: Shape = LISTING, keep_empty: bool = False) -> DataFrame:
@@ -156,7 +157,7 @@ def _exceeds_store(shape: Shape) -> dict[str, str]:
     return {
         "integer_range": any_sql(
             [
-                f"exists(array({ints}), number -> number NOT {_INT_RANGE})",
+                f"least({ints}) < {_INT_MIN} OR greatest({ints}) > {_INT_MAX}",
                 f"exists(images, kept -> kept.image.position NOT {_INT_RANGE})",
                 f"exists(points, kept -> kept.value NOT {_INT_RANGE})",
             ]

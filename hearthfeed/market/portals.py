@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.operators.ranking import top_per_key
-from hearthfeed.operators.rows import as_lookup
+from hearthfeed.operators.rows import as_lookup, join_exploded
 from hearthfeed.schema.tables import LISTINGS
 from hearthfeed.workspace import materialize
 
@@ -33,8 +33,7 @@ def portal_overlap(listings: DataFrame, portals_per_tile: int = 64) -> DataFrame
         return tiled.selectExpr("property_id", *own, f"explode(sequence(0, tiles - 1)) AS tile_{other}")
 
     pairs = (
-        side("a", "b")
-        .join(side("b", "a"), ["property_id", "tile_a", "tile_b"])
+        join_exploded(side("a", "b"), side("b", "a"), ["property_id", "tile_a", "tile_b"])
         .where("domain_a < domain_b")
         .groupBy("domain_a", "domain_b")
         .agg(

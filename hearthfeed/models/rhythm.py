@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import HOUR, micros
+from hearthfeed.functions.times import HOUR, micros, utc_day
 from hearthfeed.ingest.feeds import feed_name
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
+# An hour with fewer events than this takes its error share mostly from the feed's typical day.
+_PRIOR_EVENTS = 20
 
 
 def hourly_traffic(events: DataFrame) -> DataFrame:
@@ -43,13 +45,18 @@ def hourly_traffic(events: DataFrame) -> DataFrame:
 def learn_rhythm(traffic: DataFrame) -> DataFrame:
     """Per feed and hour of the day: the usual volume, the usual share of errors, and how much volume varies."""
     slot = ["event_type", "hour_of_day"]
-    usual = traffic.groupBy(slot).agg(
-        F.median("events").alias("expected_events"),
-        F.expr("(median(invalid) + 0.5) / (median(events) + 1) AS error_share"),
-    )
+    usual = traffic.groupBy(slot).agg(F.median("events").alias("expected_events"), F.median("invalid").alias("failing"))
     deviation = f"{_MAD_TO_DEVIATION} * median(abs({_surprise('events', 'expected_events')}))"
     spreads = traffic.join(usual, slot).groupBy("event_type").agg(F.expr(f"greatest({deviation}, 1) AS spread"))
-    return usual.join(spreads, "event_type")
+    feed_shares = (
+        traffic.groupBy("event_type", utc_day("period_start"))
+        .agg(F.expr("try_divide(sum(invalid), sum(events)) AS share"))
+        .groupBy("event_type")
+        .agg(F.median("share").alias("feed_share"))
+    )
+    error_share = f"(failing + {_PRIOR_EVENTS} * feed_share) / (expected_events + {_PRIOR_EVENTS}) AS error_share"
+    rhythm = usual.join(spreads, "event_type").join(feed_shares, "event_type")
+    return rhythm.selectExpr(*slot, "expected_events", error_share, "spread")
 
 
 def score_traffic(traffic: DataFrame, rhythm: DataFrame, threshold: float = 4.0) -> DataFrame:

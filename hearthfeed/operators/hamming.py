@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.functions.sql import array_sql, let_sql
-from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.rows import join_exploded, union_all
 from hearthfeed.workspace import materialize
 
 _BUCKET = ["mask", "masked"]
@@ -55,6 +55,6 @@ def _place(crowd: DataFrame) -> DataFrame:
 
 
 def _compare(placed: DataFrame, max_distance: int) -> DataFrame:
-    pairs = placed.withColumnRenamed("hash", "a").join(placed.withColumnRenamed("hash", "b"), _BUCKET)
+    pairs = join_exploded(placed.withColumnRenamed("hash", "a"), placed.withColumnRenamed("hash", "b"), _BUCKET)
     measured = pairs.selectExpr("a", "b", "bit_count(a.bits ^ b.bits) AS distance")
     return measured.where(f"a.bits < b.bits AND distance <= {max_distance}").distinct()

@@ -1,9 +1,13 @@
 """Exact nearest neighbours on the globe, in work that grows with the points and not with their density.
 
-Joining fixed grid cells would pair up everything in a city centre. Here each place first learns how
-far it has to look at most, from the points next to it along a space-filling curve, and then
-searches a grid whose cells are about that size. Positions are three-dimensional, so the poles and
-the date line need no special cases.
+Joining fixed grid cells would pair up everything in a city centre. Instead:
+
+1. points that practically coincide form a site, which searches once for all of them;
+2. each site learns how far it has to look at most, from the points beside it on a Z-order curve;
+3. it gathers the points within that reach from a grid whose cells are about as wide;
+4. each point ranks its site's shortlist by true distance.
+
+Positions are three-dimensional, so the poles and the date line need no special cases.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.sql import array_sql
 from hearthfeed.operators.ranking import top_per_key
+from hearthfeed.operators.rows import join_exploded
 from hearthfeed.operators.timeline import Timeline
 from hearthfeed.workspace import materialize
 
@@ -67,12 +72,10 @@ def _site_reaches(candidates: DataFrame, by: Sequence[str], count: int, max_dist
     bounded = curve.transform(lambda rows: rows.withColumn("around", around)).rows.selectExpr(
         *by, "site", "id", "position", f"least(get({distances}, {count}), {max_distance_m}) AS bound"
     )
-    sites = (
-        top_per_key(bounded, [*by, "site"], ["id"], count + 1)
-        .groupBy(*by, "site")
-        .agg(
-            F.expr("min(struct(bound, position)) AS best"), F.expr(f"if(count(*) > {count}, max(id), NULL) AS last_id")
-        )
+    first_ids = top_per_key(bounded, [*by, "site"], ["id"], count + 1)
+    sites = first_ids.groupBy(*by, "site").agg(
+        F.min(F.struct("bound", "position")).alias("best"),
+        F.when(F.count("*") > count, F.max("id")).alias("last_id"),
     )
     reach = f"if(last_id IS NULL, best.bound + {_MARGIN_M}, {_MARGIN_M / 2}D) AS reach"
     return sites.selectExpr(*by, "site", "best.position AS centre", reach, "last_id")
@@ -91,7 +94,7 @@ def _search(sites: DataFrame, candidates: DataFrame, by: Sequence[str], max_dist
         {axis: F.expr(f"floor(position.{axis} / width)") for axis in _AXES}
     )
     within = f"(last_id IS NULL OR neighbour.id <= last_id) AND {_chord_sql('centre', 'position')} <= reach"
-    return probes.join(cells, [*by, "width", *_AXES]).where(within).select(*by, "site", "neighbour")
+    return join_exploded(probes, cells, [*by, "width", *_AXES]).where(within).select(*by, "site", "neighbour")
 
 
 def _z_order_sql(shift: int) -> str:

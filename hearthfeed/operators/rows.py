@@ -53,6 +53,11 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.selectExpr("inline(array(struct(*)))")
 
 
+def join_exploded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that is never broadcast, since Spark's size estimates ignore what `explode` adds."""
+    return left.hint("merge").join(right, list(keys))
+
+
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows under a batch's keys. A small batch is broadcast, so the table is scanned but not shuffled."""
     return stored.join(batch.select(key).distinct(), key, "left_semi")

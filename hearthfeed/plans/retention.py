@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthfeed.functions.times import utc_day
 from hearthfeed.operators.rows import row_counts
 from hearthfeed.retention.rules import RetentionPolicy, cascade, payloads_to_clear, sweep_events, sweep_listings
-from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS
+from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
 from hearthfeed.sources.store import Draft, Snapshot, Store
 from hearthfeed.workspace import run_together
 
@@ -24,8 +24,19 @@ def run_retention(store: Store, now: datetime, policy: RetentionPolicy = Retenti
     return _retention_counts(before, draft.commit())
 
 
-def stage_retention(draft: Draft, now: datetime, policy: RetentionPolicy) -> None:
-    """The writes of `run_retention`. Listings go first, so an event that they free goes in the same run."""
+def stage_retention(draft: Draft, now: datetime, policy: RetentionPolicy, rewrite: bool = True) -> None:
+    """The writes of `run_retention`. Listings go first, so an event that they free goes in the same run.
+
+    Without `rewrite`, tables with a merge key only record the keys that go.
+    """
+
+    def keep(table: Table, rows: DataFrame) -> None:
+        if rewrite or not table.merge_key:
+            draft.replace(table, rows)
+        else:
+            stored, kept = (each.select(*table.merge_key).distinct() for each in (draft.read(table), rows))
+            draft.upsert(table, rows.limit(0), cleared=stored.join(kept, kept.columns, "left_anti"))
+
     listings = sweep_listings(draft.read(LISTINGS), now, policy).survivors
     events = sweep_events(draft.read(EVENTS), listings, now, policy).survivors
     survivors = {
@@ -36,7 +47,7 @@ def stage_retention(draft: Draft, now: datetime, policy: RetentionPolicy) -> Non
         ARRIVALS: draft.read(ARRIVALS).join(listings.select("id"), "id", "left_semi"),
         REJECTS: draft.read(REJECTS).join(events.selectExpr("id AS delivery_id"), "delivery_id", "left_semi"),
     }
-    writes = (partial(draft.replace, table, rows) for table, rows in survivors.items() if draft.has(table))
+    writes = (partial(keep, table, rows) for table, rows in survivors.items() if draft.has(table))
     run_together(draft.store.spark, *writes)
 
 

@@ -25,8 +25,10 @@ from hearthfeed.session import split_stacked_skewed_joins
 from hearthfeed.sources.landed import table_path
 from hearthfeed.workspace import output_folder
 
-# Readers merge a table's change sets on the fly; at this many, the next upsert folds them in.
+# Readers merge a table's change sets on the fly. This many are combined into one, or folded into the
+# table if they have reached the given share of its rows, so rewrites stay in proportion to changes.
 MAX_CHANGE_SETS = 32
+_FOLD_SHARE = 0.2
 _WRITE_PREFIX = "write="
 
 # A first and a last UTC day, both included.
@@ -147,6 +149,16 @@ class Snapshot:
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows of `table`, none if it was never written. One that is laid out by day can be read for `days`."""
+        rows, change_sets = self._base(table, days), self.layouts.get(table.name, Layout()).change_sets
+        if not change_sets:
+            return rows
+        # Readers tend to join the result on the merge key again.
+        split_stacked_skewed_joins(self.store.spark)
+        current = self._latest_changes(table).where("NOT _removed").drop("_sequence", "_removed")
+        return replace_groups(rows, current, self._scan(table, change_sets).select(*table.merge_key).distinct())
+
+    def _base(self, table: Table, days: Days | None = None) -> DataFrame:
+        """The rows before any change set."""
         spark, layout = self.store.spark, self.layouts.get(table.name, Layout())
         frames = []
         if layout.landed:
@@ -156,20 +168,16 @@ class Snapshot:
             frames.append(self._scan(table, parts))
         if not frames:
             return spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
-        rows = union_all(frames)
-        return self._with_changes(rows, table, layout.change_sets) if layout.change_sets else rows
+        return union_all(frames)
 
-    def _with_changes(self, rows: DataFrame, table: Table, change_sets: list[str]) -> DataFrame:
-        """For each key in a change set, the latest such set replaces whatever came before."""
-        # Readers tend to join the result on the merge key again.
-        split_stacked_skewed_joins(self.store.spark)
+    def _latest_changes(self, table: Table) -> DataFrame:
+        """Per changed key, the rows and removals of the last change set that has it."""
+        change_sets = self.layouts[table.name].change_sets
         changes = self._scan(table, change_sets, ", _sequence int, _removed boolean")
+        if len(change_sets) == 1:
+            return changes
         latest = changes.groupBy(*table.merge_key).agg(F.max("_sequence").alias("_sequence"))
-        if len(change_sets) > 1:
-            changes = changes.join(latest, [*table.merge_key, "_sequence"], "left_semi")
-        return replace_groups(
-            rows, changes.where("NOT _removed").drop("_sequence", "_removed"), latest.drop("_sequence")
-        )
+        return changes.join(latest, [*table.merge_key, "_sequence"], "left_semi")
 
     def _scan(self, table: Table, folders: list[str], extra_ddl: str = "") -> DataFrame:
         base = f"{self.store.root}/{table.name}"
@@ -217,16 +225,29 @@ class Draft(Snapshot):
         if cleared is not None:
             changes = union_all([changes, cleared.select(*table.merge_key, F.lit(True).alias("_removed"))])
 
-        if rewrite or len(layout.change_sets) >= MAX_CHANGE_SETS:
+        if rewrite:
             self.replace(table, replace_groups(self.read(table), rows, changes.select(*table.merge_key).distinct()))
-        else:
-            written = self._write(table, changes.withColumn("_sequence", F.lit(len(layout.change_sets))))
-            self.layouts[table.name] = Layout(layout.landed, layout.parts, layout.change_sets + written)
+            return
+        self._write_change_set(table, changes, after=layout.change_sets)
+        if len(layout.change_sets) + 1 >= MAX_CHANGE_SETS:
+            self._compact(table)
 
     def commit(self) -> Snapshot:
         """Make all writes and marks visible at once."""
         return self.store.publish(self.version, self.layouts, self.marks)
 
+    def _compact(self, table: Table) -> None:
+        changes = self._latest_changes(table)
+        if changes.count() < _FOLD_SHARE * self._base(table).count():
+            self._write_change_set(table, changes, after=[])
+        else:
+            self.replace(table, self.read(table))
+
+    def _write_change_set(self, table: Table, changes: DataFrame, after: list[str]) -> None:
+        layout = self.layouts[table.name]
+        written = self._write(table, changes.withColumn("_sequence", F.lit(len(after))))
+        self.layouts[table.name] = Layout(layout.landed, layout.parts, after + written)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a fresh folder, and return it or, for a table laid out by day, its day folders."""
         folder = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}"

@@ -59,7 +59,7 @@ def full_service(
             return
         stage_events(draft, admitted_events(batch, gate), provider)
         if hour := _enters_period(draft, "retention", clock, HOUR):
-            stage_retention(draft, hour, policy)
+            stage_retention(draft, hour, policy, rewrite=False)
         if _enters_period(draft, "payload_budget", clock, 15 * MINUTE):
             stage_payload_budget(draft, policy)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import MINUTE, floor_to, micros, micros_between
@@ -80,17 +80,12 @@ def sender_sessions(events: DataFrame, gap: timedelta = 10 * MINUTE) -> StreamJo
     return StreamJob(SESSIONS.name, events.select("request_ip", "received_at", "error"), step)
 
 
-def _windowed(events: DataFrame, max_lateness: str | None, *keys: Column):
+def _windowed(events: DataFrame, max_lateness: str | None, *keys: Column) -> GroupedData:
     return (events.withWatermark("received_at", max_lateness) if max_lateness else events).groupBy(*keys)
 
 
 def _upserting(table: Table, windows: DataFrame) -> StreamJob:
-    def step(draft: Draft, changed: DataFrame) -> None:
-        # An upsert may read its rows twice, but Spark's state must be updated only once.
-        with cached(changed):
-            draft.upsert(table, changed)
-
-    return StreamJob(table.name, windows, step, output_mode="update")
+    return StreamJob(table.name, windows, lambda draft, changed: draft.upsert(table, changed), output_mode="update")
 
 
 def _chain(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -46,7 +46,8 @@ def test_payloads_are_stored_in_canonical_form(spark):
         lambda inner: st.lists(inner | st.none()) | st.dictionaries(st.text('ab",:'), inner),
         max_leaves=8,
     )
-    bodies = [json.dumps(value, indent=1) for value in draw(values, 300)] + ['{"a": 1, "a": [5e2, 5.0, -0, 1e39]}']
+    bodies = [json.dumps(value, indent=1) for value in draw(values, 300)]
+    bodies.append('{"a": 1, "a": [5e2, 5.0, -0, 1e39, 0.10000000000000000555, 0.30000000000000004]}')
     assert per_body(spark, bodies, stored_text("document")) == [
         sequential.printed(sequential.parse(body)) for body in bodies
     ]

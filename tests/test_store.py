@@ -40,7 +40,7 @@ def test_writes_show_in_the_draft_but_to_others_only_after_the_commit(spark, sto
 
 @pytest.mark.parametrize("rewrite", [False, True])
 def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark, store, monkeypatch, rewrite):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
     steps = [
         (["a1", "a2", "b1", "c1"], [], ["a1", "a2", "b1", "c1"]),
         (["a3", "d1"], ["a-", "b-"], ["a3", "c1", "d1"]),
@@ -54,6 +54,16 @@ def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark
     assert [len(state.layouts["notes"].change_sets) for state in states] == ([0] * 4 if rewrite else [0, 1, 2, 0])
 
 
+def test_small_changes_to_a_large_table_are_combined_without_rewriting_it(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    first = upsert(store, notes(spark, "a1", "b1", "c1", *((str(number), "") for number in range(50))))
+    upsert(store, notes(spark, "a2"), cleared=notes(spark, "b-"))
+    upsert(store, notes(spark, "a3", "c2"))
+    last = upsert(store, notes(spark, "c3"))
+    assert last.layouts["notes"].parts == first.layouts["notes"].parts and len(last.layouts["notes"].change_sets) == 1
+    assert tuples_of(last.read(NOTES).where("text <> ''")) == [("a", "3"), ("c", "3")]
+
+
 def test_the_second_of_two_concurrent_writers_is_refused(spark, store):
     first, second = store.begin(), store.begin()
     first.replace(NOTES, notes(spark, "a1"))
