@@ -54,7 +54,7 @@ def ingest(spark: SparkSession, args: Namespace) -> dict:
 def backfill(spark: SparkSession, args: Namespace) -> dict:
     """Merge landed listing snapshots week by week; resumes if it was stopped."""
     snapshots = read_table(spark, args.data, SNAPSHOTS)
-    return {"version": backfill_snapshots(Store(spark, args.store), snapshots, args.data, args.provider).version}
+    return {"version": backfill_snapshots(Store(spark, args.store), snapshots, args.provider).version}
 
 
 def follow(spark: SparkSession, args: Namespace) -> dict:
@@ -185,6 +185,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and print or write its result."""
     args = parse_arguments(argv)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if isinstance(result, dict):

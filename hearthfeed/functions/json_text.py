@@ -63,8 +63,10 @@ def is_absent_sql(value: str) -> str:
 
 
 def is_string_sql(value: str) -> str:
+    """Whether a VARIANT is a JSON string."""
     return f"(schema_of_variant({value}) = 'STRING')"
 
 
 def is_number_sql(value: str) -> str:
+    """Whether a VARIANT is a JSON number, however it was written."""
     return f"(substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE'))"

@@ -48,6 +48,7 @@ def floor_to(time: Column | str, span: timedelta) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
+    """The UTC date of `time`; a cast would give the session's."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
@@ -68,4 +69,5 @@ def parse_time_sql(text: str) -> str:
 
 
 def cut_to_millis_sql(time: str) -> str:
+    """`time` at the precision at which listings are stored."""
     return f"timestamp_millis(unix_millis({time}))"

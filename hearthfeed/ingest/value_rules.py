@@ -35,15 +35,18 @@ class ValueRule:
 
 
 def one_of(path: str, values: Sequence[str]) -> ValueRule:
+    """The text at `path` must be exactly one of `values`."""
     test = f"sent IN ({', '.join(map(text_sql, values))})"
     return ValueRule(path, "unknown_value", f"one of {', '.join(values)}", test)
 
 
 def formatted(path: str, expected: str, pattern: str) -> ValueRule:
+    """All of the text at `path` must match `pattern`, which `expected` puts in words."""
     return ValueRule(path, "bad_format", expected, matches_sql("sent", pattern))
 
 
 def between(path: str, low: int, high: int) -> ValueRule:
+    """The number at `path` must lie from `low` to `high`."""
     test = f"sent BETWEEN {low} AND {high}"
     return ValueRule(path, "out_of_range", f"{low} to {high}", test, plain_decimal_sql("sent"))
 

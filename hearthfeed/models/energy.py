@@ -33,6 +33,8 @@ _FEATURES = (
 
 @dataclass(frozen=True)
 class EnergyModel:
+    """Predicts a label's position on the scale, from 1 for a to 7 for g."""
+
     regression: LinearRegressionModel
 
     @classmethod

@@ -33,8 +33,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row that holds each table's number of rows under the given name."""
-    rows = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())
-    return rows.selectExpr(*(f"count_if(name = '{name}') AS {name}" for name in tables))
+    rows = union_all(table.selectExpr(f"{number} AS source") for number, table in enumerate(tables.values()))
+    return rows.selectExpr(*(f"count_if(source = {number}) AS {name}" for number, name in enumerate(tables)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

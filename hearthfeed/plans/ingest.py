@@ -57,26 +57,23 @@ def stage_events(draft: Draft, events: DataFrame, provider: str = PROVIDER) -> N
 
 
 def backfill_snapshots(
-    store: Store,
-    snapshots: DataFrame,
-    name: str = "snapshots",
-    provider: str = PROVIDER,
-    tables: Sequence[Table] = LISTING_TABLES,
+    store: Store, snapshots: DataFrame, provider: str = PROVIDER, tables: Sequence[Table] = LISTING_TABLES
 ) -> Snapshot:
     """Merge snapshots in one batch per UTC week, oldest first, rewriting `tables` after each.
 
-    The snapshots are read and flattened once for all weeks. Every commit records the weeks applied
-    under `name`, so a stopped backfill resumes where it was.
+    The snapshots are read and flattened once for all weeks. Every commit records the weeks applied,
+    so a stopped backfill resumes where it was; a recorded week is redone only if it has new winners.
     """
-    mark, state = f"backfill:{name}", store.snapshot()
-    versions = snapshot_versions(snapshots, provider)
-    weekly = versions.withColumn("week", week_start(utc_day("last_received_at")).cast("string"))
-    pending = weekly.where(~F.col("week").isin(state.marks.get(mark, [])))
-    with settled(pending, state, per=["week"]) as due:
-        for week in sorted(row.week for row in due.select("week").distinct().collect()):
+    state = store.snapshot()
+    applied = set(state.marks.get("backfilled_weeks", []))
+    week = week_start(utc_day("last_received_at")).cast("string")
+    with settled(snapshot_versions(snapshots, provider).withColumn("week", week), state, per=["week"]) as due:
+        open_weeks = due.where(F.isnull("reason") | ~F.col("week").isin(applied)).select("week").distinct()
+        for monday in sorted(row.week for row in open_weeks.collect()):
             draft = state.draft()
-            apply_settled(draft, due.where(F.col("week") == week), tables, rewrite=True)
-            draft.marks[mark] = [*draft.marks.get(mark, []), week]
+            apply_settled(draft, due.where(F.col("week") == monday), tables, rewrite=True)
+            applied.add(monday)
+            draft.marks["backfilled_weeks"] = sorted(applied)
             state = draft.commit()
     return state
 

@@ -73,6 +73,7 @@ def cascade(children: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def payload_size() -> Column:
+    """The UTF-8 bytes of an event's payload; null if it has none."""
     return F.octet_length("payload").cast("bigint")
 
 

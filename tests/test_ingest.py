@@ -27,7 +27,7 @@ from hearthfeed.schema.tables import (
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import Store
 from tests.support import expected, sequential
-from tests.support.builders import ABSENT, at, delivery, document, export, frame, image, uid
+from tests.support.builders import ABSENT, at, delivery, document, export, frame, image, snapshot, uid
 from tests.support.compare import assert_same_rows, landed_rows, rows_of, tuples_of
 
 OUTDATED = {"meta.lastModifiedAt": "2020-01-01T00:00:00Z", "media": ABSENT, "transaction.price.history": []}
@@ -52,8 +52,8 @@ STORY = [
 def story(spark, tmp_path_factory):
     """The tables after `STORY` has been ingested, with every row landed twice."""
     store = Store(spark, str(tmp_path_factory.mktemp("story")))
-    snapshot = ingest_deliveries(store, frame(spark, DELIVERIES, STORY * 2), provider="test-sender")
-    return {table: rows_of(snapshot.read(table)) for table in (*STORED_TABLES, REJECTS)}
+    state = ingest_deliveries(store, frame(spark, DELIVERIES, STORY * 2), provider="test-sender")
+    return {table: rows_of(state.read(table)) for table in (*STORED_TABLES, REJECTS)}
 
 
 def rows_with(rows, **values):
@@ -117,12 +117,12 @@ def test_all_columns_equal_sequential_ingest_whatever_the_batches_and_replays(sp
     Random(3).shuffle(deliveries)
     store = Store.from_landed(spark, str(tmp_path), data_dir, STORED_TABLES)
     for batch in (deliveries[::2], deliveries[1::2] + deliveries[::4]):
-        snapshot = ingest_deliveries(store, frame(spark, DELIVERIES, batch))
+        state = ingest_deliveries(store, frame(spark, DELIVERIES, batch))
 
     by_hand = expected.stored(data_dir).ingest(expected.admitted(data_dir)).rows()
     for table in STORED_TABLES:
-        assert_same_rows(snapshot.read(table).drop("error"), by_hand[table.name])
-    assert snapshot.read(REJECTS).count() == len(list(expected.upsert_failures(data_dir)))
+        assert_same_rows(state.read(table).drop("error"), by_hand[table.name])
+    assert state.read(REJECTS).count() == len(list(expected.upsert_failures(data_dir)))
 
 
 @pytest.mark.parametrize(
@@ -186,7 +186,7 @@ def test_a_stopped_backfill_resumes_and_a_finished_one_changes_nothing(spark, tm
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(jobs, "apply_settled", stop_in_second_week)
         backfill_snapshots(store, snapshots)
-    assert store.snapshot().marks == {"backfill:snapshots": ["2024-06-10"]}
+    assert store.snapshot().marks == {"backfilled_weeks": ["2024-06-10"]}
 
     finished = backfill_snapshots(store, snapshots)
     by_hand = expected.stored(awkward_dir).apply(
@@ -195,3 +195,10 @@ def test_a_stopped_backfill_resumes_and_a_finished_one_changes_nothing(spark, tm
     for table in LISTING_TABLES:
         assert_same_rows(finished.read(table), by_hand[table.name])
     assert backfill_snapshots(store, snapshots).version == finished.version == 3
+
+
+def test_a_backfill_takes_up_snapshots_that_landed_in_a_week_already_applied(spark, store):
+    rows = [snapshot(number, at(hours=number), document(1, price=number)) for number in (1, 2)]
+    backfill_snapshots(store, frame(spark, SNAPSHOTS, rows[:1]), tables=[LISTINGS])
+    state = backfill_snapshots(store, frame(spark, SNAPSHOTS, rows), tables=[LISTINGS])
+    assert tuples_of(state.read(LISTINGS), "transaction_price_current") == [(2,)]

@@ -64,11 +64,17 @@ def test_published_tables_read_back_unchanged_and_replace_the_earlier_ones(spark
                 assert_same_rows(jdbc.read_published(spark, database, table), landed_rows(folder, table))
 
 
-def test_a_load_with_the_wrong_row_count_is_not_published(spark, tmp_path, monkeypatch):
+def test_a_load_with_the_wrong_row_count_is_repeated_and_never_published(spark, tmp_path, monkeypatch):
     first, second = (working_store(spark, land(tmp_path / str(n), {EVENTS: [event(n)]}), [EVENTS]) for n in (1, 2))
     with jdbc.embedded_database(spark) as database:
         jdbc.publish(first.snapshot(), database, [EVENTS])
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="publish again"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="wrong number of rows"):
             patch.setattr(jdbc, "_query", lambda *args: (2,))
             jdbc.publish(second.snapshot(), database, [EVENTS])
         assert tuples_of(jdbc.read_published(spark, database, EVENTS), "id") == [(uid(9001),)]
+
+        counts = iter([(2,), (1,)])
+        with monkeypatch.context() as patch:
+            patch.setattr(jdbc, "_query", lambda *args: next(counts))
+            jdbc.publish(second.snapshot(), database, [EVENTS])
+        assert tuples_of(jdbc.read_published(spark, database, EVENTS), "id") == [(uid(9002),)]
