@@ -36,11 +36,16 @@ def write_json_lines(deliveries: DataFrame, path: str) -> None:
 
 def read_json_lines(spark: SparkSession, path: str) -> LandedLines:
     """Read every file below `path` under the declared schema of deliveries."""
-    return split_lines(spark.read.text(path, recursiveFileLookup=True))
+    return _split_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
-def split_lines(lines: DataFrame) -> LandedLines:
-    """Parse a batch or stream of Spark's text source. A line that lacks a required column is damaged too."""
+def stream_json_lines(spark: SparkSession, path: str) -> LandedLines:
+    """Follow the files below `path`. Both sides are streams, so each needs a sink of its own."""
+    return _split_lines(spark.readStream.text(path, recursiveFileLookup=True))
+
+
+def _split_lines(lines: DataFrame) -> LandedLines:
+    """A line that is JSON but lacks a required column is damaged too."""
     options = {"columnNameOfCorruptRecord": "_damaged", "allowSingleQuotes": "false"}
     # Spark would read two records that lost the line break between them as the first alone.
     is_one_value = F.expr("json_array_length(concat('[', value, ']')) = 1")

@@ -6,10 +6,11 @@ from hearthfeed.plans.ingest import ingest_spool
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, STORED_TABLES
 from hearthfeed.sources import jdbc
 from hearthfeed.sources.body_files import read_spool_folder
-from hearthfeed.sources.json_lines import read_json_lines, write_json_lines
+from hearthfeed.sources.json_lines import read_json_lines, stream_json_lines, write_json_lines
 from hearthfeed.sources.queries import table_scan
 from hearthfeed.sources.store import working_store
 from hearthfeed.sources.views import run_sql
+from hearthfeed.streaming.ingest import event_log
 from tests.support import sequential
 from tests.support.builders import NOTIFICATION, at, delivery, document, event, frame, land, uid
 from tests.support.compare import assert_same_rows, landed_rows, tuples_of
@@ -33,6 +34,14 @@ def test_json_lines_survive_a_write_and_read_while_damaged_ones_are_set_aside(sp
     assert all(name.endswith("received_day=2024-06-10/damaged.json") for name, _ in quarantined)
 
 
+def test_json_lines_can_feed_a_stream_job(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    write_json_lines(frame(spark, DELIVERIES, [delivery(1, document(1))] * 2), str(landing))
+    (landing / "damaged.json").write_text("{")
+    log = event_log(stream_json_lines(spark, str(landing)).deliveries).catch_up(store).read(EVENTS)
+    assert tuples_of(log, "id", "error") == [(uid(5001), None)]
+
+
 def test_a_spool_folder_is_ingested_once_however_often_it_is_read(spark, store, tmp_path):
     folder = tmp_path / "spool" / NOTIFICATION
     folder.mkdir(parents=True)
