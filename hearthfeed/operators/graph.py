@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.operators.rows import as_lookup
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.workspace import materialize
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges (`a`, `b`) that connect each group: one per member, to the smallest, and not one per pair."""
     hubs = members.groupBy(*group).agg(F.min(node).alias("a"), F.max(node).alias("last")).where("a < last")
-    return members.join(as_lookup(hubs), list(group)).selectExpr("a", f"{node} AS b")
+    return join_skewed(members, hubs, group, spread_by=[node]).selectExpr("a", f"{node} AS b")
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame, **totals: Column) -> DataFrame:
@@ -35,16 +35,16 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, **totals
     while not edges.isEmpty():
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        edges = materialize(_simple(_relabel(_relabel(edges, "a", merge, "b"), "b", merge, "a")))
 
     labelled = nodes.withColumn("_label", F.col(node))
     if merges:
         # Later passes are smaller, so they are composed first.
-        final = reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(merges))
-        labelled = _relabel(labelled, "_label", final)
+        final = reduce(lambda later, earlier: _relabel(earlier, "label", later, "node"), reversed(merges))
+        labelled = materialize(_relabel(labelled, "_label", final, node))
     summaries = (total.alias(name) for name, total in totals.items())
     components = labelled.groupBy("_label").agg(F.min(node).alias("component"), *summaries)
-    return labelled.join(as_lookup(components), "_label").drop("_label")
+    return join_skewed(labelled, components, ["_label"], spread_by=[node]).drop("_label")
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -52,11 +52,11 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     Every pass lets a node jump to its ancestor's ancestor, which doubles the distance covered.
     """
-    jumps = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived")
+    jumps = materialize(links.selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived"))
     while True:
         ahead = jumps.selectExpr("node AS root", "root AS next", "depth AS further", "arrived AS next_arrived")
         jumps = materialize(
-            jumps.join(ahead, "root", "left").selectExpr(
+            join_skewed(jumps, ahead, ["root"], "left", spread_by=["node"]).selectExpr(
                 "node",
                 "coalesce(next, root) AS root",
                 "depth + zeroifnull(further) AS depth",
@@ -71,9 +71,10 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, merge: DataFrame, spread_by: str) -> DataFrame:
     labels = merge.selectExpr(f"node AS {column}", "label AS _new")
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    joined = join_skewed(rows, labels, [column], "left", spread_by=[spread_by])
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
