@@ -12,16 +12,24 @@ _SMALLEST_SHARE = 32
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of each hot key over many tasks.
 
     A key is hot if it alone would fill a shuffle partition, so there are no more hot keys than
     partitions. Their rows are salted by the `spread_by` columns, and their rows in `lookup` are repeated
-    once per salt. The result is that of the plain join. The keys of `rows` are counted first, so pass
-    a table or something that is cheap to compute from one.
+    once per salt. The result is that of the plain join. Unless `lookup` is small enough for Spark to
+    broadcast, the keys of `rows` are counted first, so pass a table or something cheap to compute from one.
+    If `lookup` is a table that already has those counts, `counted_in` names their column.
     """
-    salts = _salts_per_key(rows, keys)
+    counted = lookup.withColumn("_rows", F.col(counted_in)) if counted_in else rows.withColumn("_rows", F.lit(1))
+    salts = None if _fits_broadcast(lookup) else _salts_per_key(counted, keys)
     if salts is None:
         return rows.join(lookup, list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
@@ -31,17 +39,23 @@ def join_skewed(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """The planner's own test, by its size estimate and the session's threshold."""
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """How many salts a row's key needs, rounded up to a power of two; None if no key needs any."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
+    total = rows.agg(F.sum("_rows")).first()[0] or 0
     share = max(total // (2 * partitions), _SMALLEST_SHARE)
     if total <= 2 * share:
         return None
 
     key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
     hot_keys = defaultdict(list)
-    for hashed, count in rows.groupBy(F.expr(key)).count().where(F.col("count") > 2 * share).collect():
+    for hashed, count in rows.groupBy(F.expr(key)).agg(F.sum("_rows").alias("n")).where(f"n > {2 * share}").collect():
         hot_keys[2 ** (count // share).bit_length()].append(f"{hashed}L")
     cases = " ".join(f"WHEN {key} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in hot_keys.items())
     return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
