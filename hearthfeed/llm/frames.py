@@ -51,6 +51,14 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(own | {name: value.alias(name) for name, value in columns.items()}).values())
 
 
+def join_verdicts(docs: DataFrame, verdicts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows with narrow ones about them. Those grow with the corpus, so they are never broadcast.
+
+    Only the narrow side is held in memory, a partition at a time, and no text is sorted.
+    """
+    return docs.join(verdicts.hint("shuffle_hash"), key, how)
+
+
 def with_prefix_sums(rows: DataFrame, group: Sequence[str], order: Sequence[str], **weights: Column) -> DataFrame:
     """Add, under the name of each weight, its sum over the earlier rows of the same group.
 

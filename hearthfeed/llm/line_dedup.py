@@ -2,7 +2,7 @@
 
 A rare line that two documents share is a clue that they overlap. Each clue pairs a document with the
 first one that holds it, so there are no more pairs than clues, however many copies exist. The pairs are
-aligned on their line hashes by patience diff. Texts move at most once, to meet their deletions.
+aligned on their line hashes by patience diff. Texts move once, to meet their deletions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.llm.frames import Batches, boxed, map_groups, on_all_cores, unboxed, utf8, written
+from hearthfeed.llm.frames import Batches, boxed, join_verdicts, map_groups, on_all_cores, unboxed, utf8, written
 from hearthfeed.llm.patience import align
 from hearthfeed.llm.spans import ROLL, bounds_of, lines_of, scrambled, text_slices, words_of
 from hearthfeed.operators.skew import join_skewed
@@ -49,7 +49,7 @@ def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words
     left = F.zip_with(F.split("row.text", "\n"), "stays", lambda line, stays: F.when(stays, line))
     deleted = F.array_compact(F.transform("stays", lambda stays, number: F.when(~stays, number)))
     return unboxed(
-        boxed(docs, key=key).join(edits, "key", "left"),
+        join_verdicts(boxed(docs, key=key), edits, "key", "left"),
         text=F.when(F.isnull("stays"), F.col("row.text")).otherwise(F.array_join(left, "\n")),
         deleted_lines=F.coalesce(deleted, F.array()),
         copied_from=F.coalesce(F.array_sort("copied_from"), F.array()),

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.llm.frames import boxed, unboxed, with_prefix_sums, written
+from hearthfeed.llm.frames import boxed, join_verdicts, unboxed, with_prefix_sums, written
 from hearthfeed.operators.graph import star_edges
 from hearthfeed.operators.skew import join_skewed
 
@@ -37,7 +37,8 @@ def shard_documents(docs: DataFrame, shards: int, *, link_keys: Column | None =
     edges = star_edges(rows.select("node", F.explode("keys").alias("key")), ["key"], "node")
     labels = written(balanced_labels(rows.select("node", "draw"), edges, shards, passes))
     slots = written(with_prefix_sums(labels, ["shard"], ["draw", "node"], slot=F.lit(1)).drop("draw"))
-    return unboxed(rows.select("row", "node").join(slots, "node"), shard=F.col("shard"), slot=F.col("slot"))
+    placed = join_verdicts(rows.select("row", "node"), slots, "node")
+    return unboxed(placed, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
