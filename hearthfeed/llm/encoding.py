@@ -12,7 +12,9 @@ from tokenizers import Tokenizer
 
 from hearthfeed.llm.spans import bounds_of, text_slices
 
+_IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
+_WORDS_REMEMBERED = 2**20
 _PROBE = "It's  a\tprobe,\n\nof 12 <|words|>;\x0b\x0cÉté!\r\n x.y? "
 
 
@@ -26,7 +28,7 @@ class Encoder:
     """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives.
 
     A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands, so
-    it is asked once for each distinct word of a batch. That is several times faster.
+    it is asked only for the words that are new. That is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -40,6 +42,7 @@ class Encoder:
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
         probe = pa.array([_PROBE])
         self.by_word = bool(suffix) and self._encode_by_word(probe) == self._encode_whole(probe)
 
@@ -49,7 +52,7 @@ class Encoder:
         return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.StringArray) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
+        parts = [pa.array([], _IDS)]
         for part in text_slices(texts):
             ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             values = np.fromiter(chain.from_iterable(ids), np.uint32)
@@ -63,9 +66,19 @@ class Encoder:
         apart = pc.replace_substring_regex(distinct_words.dictionary, "([a-z])([.,;:!?])$", r"\1 \2")
         parts = pc.ascii_split_whitespace(apart)
         distinct_parts = parts.flatten().dictionary_encode()
-        word_ids = _joined_by(parts, self._encode_words(distinct_parts.dictionary).take(distinct_parts.indices))
+        word_ids = _joined_by(parts, self._look_up(distinct_parts.dictionary).take(distinct_parts.indices))
         return _joined_by(words, word_ids.take(distinct_words.indices))
 
+    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct words. Common words come early, so once the memory is full it stays as it is."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if len(ids) <= _WORDS_REMEMBERED:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """A word of letters has one end mark, so many go into one call and are told apart by those marks."""
         is_plain = pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$")

@@ -90,18 +90,20 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[Batches], Batches], sc
     so `work` can read what it needs first and stream the rest.
     """
 
-    def runs(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            changes = np.flatnonzero(np.diff(batch[key].to_numpy())) + 1
-            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
-
     def each_group(batches: Batches) -> Batches:
-        for _, group in groupby(runs(batches), lambda run: run[key][0].as_py()):
+        runs = (run for batch in batches for run in split_at_changes(batch, batch[key].to_numpy()))
+        for _, group in groupby(runs, lambda run: run[key][0].as_py()):
             yield from work(group)
 
     return rows.mapInArrow(lambda batches: gathered(each_group(batches), 2**20, 1024), schema)
 
 
+def split_at_changes(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:
+    """The runs of rows that have equal labels."""
+    cuts = [0, *(np.flatnonzero(labels[1:] != labels[:-1]) + 1), len(batch)]
+    return (batch[start:end] for start, end in pairwise(cuts) if start < end)
+
+
 def gathered(batches: Batches, enough_bytes: int, enough_rows: int) -> Batches:
     """Join consecutive batches until they hold enough bytes or enough rows."""
     held, size, count = [], 0, 0

@@ -13,16 +13,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.llm.encoding import Encoder
-from hearthfeed.llm.frames import Batches, gathered, written
+from hearthfeed.llm.frames import Batches, gathered, split_at_changes, written
 from hearthfeed.llm.spans import bounds_of, concatenated_ranges
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BYTES_PER_FIT = 2**25
+_TEXT_BYTES_AT_ONCE = 2**22
+_BYTES_PER_FIT = 2**24
 _PIECES_PER_FIT = 2**16
 
 
@@ -59,7 +61,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing | None = No
 
     def pack_partition(batches: Batches) -> Batches:
         encoder, node = Encoder(tokenizer), TaskContext.get().partitionId()
-        cut = (_pieces(batch["doc_id"], encoder.encode(batch["text"]), packing) for batch in batches)
+        cut = (_pieces(part["doc_id"], encoder.encode(part["text"]), packing) for part in _portions(batches))
         first_item = node << 36
         for pieces in gathered(cut, _BYTES_PER_FIT, _PIECES_PER_FIT):
             placed = _placed(first_item + np.arange(len(pieces)), pieces["length"].to_numpy(), node, packing)
@@ -104,6 +106,12 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
+def _portions(batches: Batches) -> Batches:
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from split_at_changes(batch, np.cumsum(sizes) // _TEXT_BYTES_AT_ONCE)
+
+
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, packing: Packing) -> pa.RecordBatch:
     lengths = encoded.value_lengths().to_numpy().astype(np.int64)
     ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), packing.end_id).astype("<u4", copy=False)
