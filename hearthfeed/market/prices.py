@@ -13,6 +13,7 @@ from hearthfeed.functions.times import instant_sql
 from hearthfeed.operators.medians import exact_medians
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import join_null_safe
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.workspace import materialize
 
 
@@ -91,7 +92,7 @@ def unit_price_outliers(listings: DataFrame, factor: int = 4) -> DataFrame:
     medians = materialize(exact_medians(offers, market, "unit_price"))
     side = f"CASE WHEN unit_price > median * {factor} THEN 'high' WHEN unit_price < median / {factor} THEN 'low' END"
     return (
-        offers.join(medians, market)
+        join_skewed(offers, medians, market, spread_by=["id"])
         .selectExpr("id", f"{side} AS side", "unit_price", "median AS median_unit_price", "size AS peers")
         .where("side IS NOT NULL")
     )

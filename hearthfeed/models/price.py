@@ -1,13 +1,13 @@
 """An estimate of the asking price from a listing's features.
 
 The log of the price per square metre is modelled as the level of the market, plus the premium of
-the place, plus a linear term for size, age and amenities. Levels are medians, so that prices of 1 or
-of two billion do not move them, and they live in tables, so that there can be any number of towns.
+the place, plus a linear term for size, age and amenities. Levels are medians and the linear term has
+a Huber loss, so that prices of 1 or of two billion hardly move either and no row has to be left out.
+Levels live in tables, so that there can be any number of towns.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthfeed.market.prices import with_unit_price
 from hearthfeed.market.supply import AMENITY_COLUMNS
 from hearthfeed.models.features import hashed, measured, training_examples, with_features, with_split
-from hearthfeed.operators.rows import as_lookup
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.workspace import cached, write_table
 
 _FEATURES = (
@@ -26,8 +26,6 @@ _FEATURES = (
     *AMENITY_COLUMNS,
     *hashed("property_type"),
 )
-# Prices more than this factor away from their level are taken for typing errors when fitting.
-_PLAUSIBLE_FACTOR = 3
 # A group's median counts as much as its parent's once the group has this many rows.
 _PRIOR_ROWS = 1
 
@@ -49,9 +47,9 @@ class _Level:
         parents = table.where(F.isnull(self.fine)).selectExpr(self.coarse, "median AS _parent")
         groups = table.selectExpr(self.coarse, self.fine, "median AS _own", "size AS _size")
         term = F.expr(f"coalesce((_size * _own + {_PRIOR_ROWS} * _parent) / (_size + {_PRIOR_ROWS}), _parent, 0D)")
+        rows = join_skewed(rows, parents, [self.coarse], "left", spread_by=["id"])
         return (
-            rows.join(parents, self.coarse, "left")
-            .join(groups, [self.coarse, self.fine], "left")
+            join_skewed(rows, groups, [self.coarse, self.fine], "left", spread_by=["id"])
             .withColumns({"level": F.col("level") + term, "residual": F.col("residual") - term})
             .drop("_parent", "_own", "_size")
         )
@@ -77,9 +75,8 @@ class PriceModel:
         for level in _LEVELS:
             tables.append(write_table(level.fit(rows), f"{path}/{level.name}"))
             rows = level.subtract(rows, tables[-1])
-        plausible = rows.where(F.abs("residual") < math.log(_PLAUSIBLE_FACTOR))
-        with cached(training_examples(with_features(plausible, _FEATURES), _FEATURES, "residual", 0)) as examples:
-            regression = LinearRegression(solver="normal", regParam=0.01).fit(examples)
+        with cached(training_examples(with_features(rows, _FEATURES), _FEATURES, "residual", 0)) as examples:
+            regression = LinearRegression(loss="huber", regParam=0.1, maxIter=40, tol=1e-4).fit(examples)
         regression.save(f"{path}/regression")
         return cls(tuple(tables), regression)
 
@@ -106,8 +103,8 @@ def price_errors(predictions: DataFrame) -> DataFrame:
     """One row: the median absolute log error on held-out rows, beside that of the market's median price."""
     market = ["transaction_type", "property_type"]
     training, median_price = predictions.where("NOT held_out"), F.percentile_approx("price", 0.5)
-    usual = as_lookup(training.groupBy(market).agg(median_price.alias("usual")))
-    tested = predictions.where("held_out").join(usual, market, "left")
+    usual = training.groupBy(market).agg(median_price.alias("usual"))
+    tested = join_skewed(predictions.where("held_out"), usual, market, "left", spread_by=["id"])
     return tested.withColumn("baseline", F.coalesce("usual", training.agg(median_price).scalar())).selectExpr(
         "count(*) AS held_out_rows",
         "percentile_approx(abs(ln(predicted_price / price)), 0.5) AS model_error",

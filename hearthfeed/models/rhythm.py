@@ -22,29 +22,28 @@ _PRIOR_EVENTS = 20
 def hourly_traffic(events: DataFrame) -> DataFrame:
     """Events and invalid events per feed and UTC hour, silent hours included.
 
-    A feed's rows run from its first event to the log's last full hour; the hour that is still being
-    filled would look like a drop. Everything after this step works on one row per feed and hour.
+    A feed's rows run from its first event to the log's last hour, which `is_open` since it is still
+    being filled. Everything after this step works on one row per feed and hour.
     """
     hours = events.groupBy(feed_name(), F.expr(f"unix_micros(received_at) div {micros(HOUR)} AS hour")).agg(
         F.count("*").alias("events"), F.count("error").alias("invalid")
     )
     next_hour = F.lead("hour").over(Window.partitionBy("event_type").orderBy("hour"))
     spans = hours.withColumn("next_hour", next_hour).withColumn("open_hour", hours.agg(F.max("hour")).scalar())
-    filled = spans.where("hour < open_hour").selectExpr(
-        "*", "explode(sequence(hour, coalesce(next_hour, open_hour) - 1)) AS slot"
-    )
+    filled = spans.selectExpr("*", "explode(sequence(hour, coalesce(next_hour - 1, open_hour))) AS slot")
     return filled.selectExpr(
         "event_type",
         f"timestamp_micros(slot * {micros(HOUR)}) AS period_start",
         "int(pmod(slot, 24)) AS hour_of_day",
         "if(slot = hour, events, 0) AS events",
         "if(slot = hour, invalid, 0) AS invalid",
+        "slot = open_hour AS is_open",
     )
 
 
 def learn_rhythm(traffic: DataFrame) -> DataFrame:
     """Per feed and hour of the day: the usual volume, the usual share of errors, and how much volume varies."""
-    slot = ["event_type", "hour_of_day"]
+    slot, traffic = ["event_type", "hour_of_day"], traffic.where("NOT is_open")
     usual = traffic.groupBy(slot).agg(F.median("events").alias("expected_events"), F.median("invalid").alias("failing"))
     deviation = f"{_MAD_TO_DEVIATION} * median(abs({_surprise('events', 'expected_events')}))"
     spreads = traffic.join(usual, slot).groupBy("event_type").agg(F.expr(f"greatest({deviation}, 1) AS spread"))
@@ -60,10 +59,14 @@ def learn_rhythm(traffic: DataFrame) -> DataFrame:
 
 
 def score_traffic(traffic: DataFrame, rhythm: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Each hour with its scores in standard deviations, and its `anomaly` if one passes `threshold`."""
+    """Each hour with its scores in standard deviations, and its `anomaly` if one passes `threshold`.
+
+    The open hour can already show errors or a surge, but not yet a drop.
+    """
     return traffic.join(rhythm, ["event_type", "hour_of_day"], "left").selectExpr(
         "event_type",
         "period_start",
+        "is_open",
         "events",
         "invalid",
         "expected_events",
@@ -72,7 +75,7 @@ def score_traffic(traffic: DataFrame, rhythm: DataFrame, threshold: float = 4.0)
         f"{_surprise('invalid', 'expected_invalid')} / spread AS error_score",
         f"""CASE WHEN error_score > {threshold} THEN 'errors'
                  WHEN volume_score > {threshold} THEN 'surge'
-                 WHEN volume_score < -{threshold} THEN 'drop' END AS anomaly""",
+                 WHEN volume_score < -{threshold} AND NOT is_open THEN 'drop' END AS anomaly""",
     )
 
 

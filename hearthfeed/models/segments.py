@@ -11,26 +11,25 @@ from hearthfeed.models.features import with_features
 from hearthfeed.workspace import materialize
 
 _AXES = ("log_area", "log_unit_price")
-# Cells of about 2% in area and in unit price, far finer than any segment.
-_CELL_WIDTH = 0.02
 
 
 def segment_sales(listings: DataFrame, segments: int = 8, seed: int = 7) -> DataFrame:
     """Each listing for sale with its point and the `segment` whose centre is nearest.
 
-    Points are first summed up on a fine grid. K-means iterates over the weighted cells, whose number
-    depends on the range of prices and areas and not on the number of listings.
+    K-means runs on the distinct points, weighted by their listings. Both axes are divided by the same
+    spread, which changes no segment but makes the stopping rule as strict for a narrow market as for a
+    wide one.
     """
     sales = with_unit_price(listings).where("transaction_type = 'sale'")
     points = sales.selectExpr("id", "ln(property_area) AS log_area", "ln(unit_price) AS log_unit_price")
-    grid = points.groupBy(*(F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES))
-    cells = materialize(
-        grid.agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in _AXES)).select("weight", *_AXES)
-    )
-    if cells.count() < 2:
+    distinct = materialize(points.groupBy(*_AXES).agg(F.count("*").alias("weight")))
+    spread, *means = distinct.agg(F.hypot(*map(F.stddev_pop, _AXES)), *map(F.avg, _AXES)).first()
+    if not spread:
+        # Equal points share a segment, and there are no others.
         return points.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
-    return k_means.fit(with_features(cells, _AXES)).transform(with_features(points, _AXES)).drop("features")
+    features = [f"({axis} - {mean!r}D) / {spread!r}D" for axis, mean in zip(_AXES, means, strict=True)]
+    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=seed, maxIter=100, tol=0.005)
+    return k_means.fit(with_features(distinct, features)).transform(with_features(points, features)).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

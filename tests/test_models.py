@@ -86,10 +86,16 @@ def test_energy_model_beats_the_median_label_and_can_be_loaded(spark, sample_dir
     assert_same_rows(again.select("id", "predicted_label"), rows)
 
 
-def test_segments_are_tight_and_points_lie_with_their_nearest_centre(spark, sample_dir, tmp_path):
-    rows = rows_of(queries.market_segments(spark, sample_dir, str(tmp_path)))
+@pytest.mark.parametrize("within", [None, 0.01, 0.02])
+def test_segments_are_tight_and_points_lie_with_their_nearest_centre(spark, sample_dir, tmp_path, within):
+    data_dir = sample_dir
+    if within:
+        factors = np.random.default_rng(8).uniform(1, 1 + within, (400, 2)).tolist()
+        narrow = [listing(n, property_area=80 * a, **{PRICE: int(4e5 * a * b)}) for n, (a, b) in enumerate(factors)]
+        data_dir = land(tmp_path / "narrow", {LISTINGS: narrow})
+    rows = rows_of(queries.market_segments(spark, data_dir, str(tmp_path)))
     assert {row["id"] for row in rows} == {
-        row["id"] for row in measurable(sample_dir) if row["transaction_type"] == "sale"
+        row["id"] for row in measurable(data_dir) if row["transaction_type"] == "sale"
     }
     points = np.array([(row["log_area"], row["log_unit_price"]) for row in rows])
     segments = np.array([row["segment"] for row in rows])
@@ -124,6 +130,17 @@ def test_match_model_finds_held_out_duplicates_without_their_property_ids(spark,
     assert_same_rows(again, [row for row in rows if row["match_id"]])
 
 
+def test_duplicates_are_compared_even_with_unrelated_listings_between_them(spark):
+    def offer(number):
+        ordered = {"property_area": 50.0 + number, "location_longitude": number / 99, "energy_dpe_value": number}
+        return listing(number, property_id=uid(15), **ordered, **{PRICE: 1000 + number})
+
+    listings = with_split(frame(spark, LISTINGS, map(offer, range(60))))
+    pairs = tuples_of(candidate_pairs(listings, frame(spark, IMAGES, [])), "a", "b")
+    assert {(uid(a), uid(b)) for a in range(60) for b in range(a + 1, min(a + 7, 60))} <= set(pairs)
+    assert len(pairs) < 9 * 60
+
+
 def test_models_answer_for_rows_with_odd_values(spark, awkward_dir):
     prices = tuples_of(queries.price_model(spark, awkward_dir), "predicted_price")
     assert len(prices) == len(measurable(awkward_dir)) and all(0 < price < math.inf for (price,) in prices)
@@ -153,4 +170,5 @@ def test_planted_anomalies_are_flagged_and_the_daily_rhythm_is_not(spark, tmp_pa
     scored = queries.feed_anomaly_model(spark, land(tmp_path, {EVENTS: rows}))
     flagged = tuples_of(scored.where("anomaly IS NOT NULL"), "period_start", "anomaly")
     assert flagged == [(at(hours=hour), anomaly) for hour, anomaly in planted.items()]
-    assert scored.count() == 24 * 8 - 1
+    assert scored.count() == 24 * 8
+    assert tuples_of(scored.where("is_open"), "period_start") == [(at(hours=24 * 8 - 1),)]
