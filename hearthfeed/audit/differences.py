@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.sql import array_sql
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.classify import classify
@@ -40,11 +43,16 @@ def listing_changes(deliveries: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def unapplied_events(events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Listings that are 'missing' or 'behind' according to the valid payloads that the log still holds."""
+def logged_winners(events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None) -> DataFrame:
+    """Each listing's last storable version among the payloads that the log still holds and that validate again."""
     retained = events.where("error IS NULL AND payload IS NOT NULL").where(F.col("event_type").isin(Gate().feed_names))
     bodies = retained.selectExpr("id AS delivery_id", "0L AS seq", "event_type", "received_at", "payload AS body")
-    logged = winners(event_versions(classify(spread(bodies)), columns=()))
+    return winners(event_versions(classify(spread(bodies)), provider, columns))
+
+
+def unapplied_events(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listings that are 'missing' or 'behind' according to the valid payloads that the log still holds."""
+    logged = logged_winners(events, columns=())
     pairs = logged.alias("logged").join(listings.alias("stored"), "id", "left")
     is_unapplied = "stored.last_received_at IS NULL OR stored.last_received_at < logged.last_received_at"
     return pairs.where(is_unapplied).selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthfeed.audit.differences import listing_changes, reconcile_exports, unapplied_events
 from hearthfeed.audit.feed_health import repeated_bodies, silences
 from hearthfeed.audit.integrity import constraint_violations
+from hearthfeed.audit.schema_drift import sent_fields
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, STORED_TABLES
 from hearthfeed.sources.landed import read_table
 from hearthfeed.workspace import output_folder, write_table
@@ -41,3 +42,8 @@ def redelivered_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods of more than five minutes in which a feed was silent."""
     return silences(read_table(spark, sf_dir, EVENTS))
+
+
+def payload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every path and JSON type in the delivered bodies, how often and when it came, and whether ingest knows it."""
+    return sent_fields(read_table(spark, sf_dir, DELIVERIES))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,5 @@ def plain_sql(query: Query) -> str | None:
 
     The statements lie in the `sql` folder beside each query, and the tests compare the two.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return statement.read_text() if statement.is_file() else None

@@ -19,19 +19,21 @@ from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.addresses import AddressRule
 from hearthfeed.functions.times import as_utc
 from hearthfeed.ingest.admission import Gate
+from hearthfeed.plans.compaction import compact_tables
 from hearthfeed.plans.cycle import run_cycle
-from hearthfeed.plans.ingest import backfill_snapshots, ingest_deliveries, ingest_spool
+from hearthfeed.plans.ingest import INGESTED_TABLES, backfill_snapshots, ingest_deliveries
+from hearthfeed.plans.repair import repair_store
 from hearthfeed.plans.retention import enforce_payload_budget, run_retention
+from hearthfeed.plans.spool import catch_up_spool
 from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import DELIVERIES, SNAPSHOTS, STORED_TABLES
 from hearthfeed.session import build_session
 from hearthfeed.sources import jdbc
-from hearthfeed.sources.body_files import read_spool_folder
 from hearthfeed.sources.json_lines import read_json_lines
 from hearthfeed.sources.landed import read_table, stream_in_batches
 from hearthfeed.sources.store import Store
 from hearthfeed.sources.views import run_sql
-from hearthfeed.streaming.ingest import full_service
+from hearthfeed.streaming.service import full_service
 
 
 def init(spark: SparkSession, args: Namespace) -> dict:
@@ -43,7 +45,8 @@ def ingest(spark: SparkSession, args: Namespace) -> dict:
     """Log landed deliveries and apply their listings."""
     store, gate = Store(spark, args.store), Gate(address_rule=args.allow)
     if args.format == "spool":
-        return {"version": ingest_spool(store, read_spool_folder(spark, args.data), gate, args.provider).version}
+        statuses = catch_up_spool(store, args.data, gate, args.provider).groupBy("status").count().collect()
+        return {"version": store.snapshot().version, "files": dict(sorted(statuses))}
     if args.format == "json-lines":
         deliveries = read_json_lines(spark, args.data).quarantine(f"{store.root}/_quarantine")
     else:
@@ -94,6 +97,17 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     return constraint_violations({table: snapshot.read(table) for table in STORED_TABLES})
 
 
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Quarantine the rows that break a constraint, and apply logged versions that the listings lack."""
+    report = repair_store(Store(spark, args.store), args.provider)
+    return report.selectExpr("zeroifnull(sum(quarantined)) AS quarantined", "count_if(replayed) AS replayed")
+
+
+def compact(spark: SparkSession, args: Namespace) -> dict:
+    """Rewrite the tables that many ingests have scattered over many folders."""
+    return {"version": compact_tables(Store(spark, args.store), INGESTED_TABLES).version}
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the store's tables."""
     return run_sql(Store(spark, args.store).snapshot(), args.text, dict(args.param))
@@ -140,7 +154,7 @@ _ARGUMENTS = {
     "--keep-commits": {"type": int, "default": 100},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
-    "--root": {"help": "for the batch and stream jobs: the store to work on, so that a rerun resumes"},
+    "--root": {"help": "the store that a job resumes on, or that a dashboard card reads"},
     "text": {"help": "SQL, with :name for parameters"},
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -156,6 +170,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | dict], tuple[str
     cycle: (*_INTAKE, "--now", *_ROW_LIMITS, "--payload-bytes"),
     refresh: ("--store", "--dashboard", "--now"),
     check: ("--store",),
+    repair: ("--store", "--provider"),
+    compact: ("--store",),
     sql: ("text", "--store", "--param", "--output"),
     publish: ("--store", "--url"),
     unused: ("--store", "--keep-commits"),

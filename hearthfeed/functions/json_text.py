@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from hearthfeed.functions.extreme_json import SAFE_LENGTH, parse_json, print_json
 from hearthfeed.functions.sql import let_sql, matches_sql, text_sql
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -15,6 +17,7 @@ _UP_TO_SEPARATOR = rf'\G[^",:]*+(?:{_STRING}[^,:]*+)?+[,:]'
 _ODD_FRACTION = r"\.(?:\d++E-?\d++|0(?!\d)|\d{16,}+)"
 _ODD_NUMBER = rf"-?\d++{_ODD_FRACTION}"
 _OTHER_TOKENS = rf'(?:{_STRING}|[^"\d-]++|(?!{_ODD_NUMBER})[\d.-]++)++'
+_LONG_KEY = 40_000
 # Enough optional decimals for the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -36,6 +39,32 @@ def parse_strict(body: str, fingerprint: str) -> Column:
     return F.expr(let_sql("wrapped", wrapped, first))
 
 
+def reparse_extreme(body: str, failed: Column) -> Column:
+    """A second opinion on the bodies that `failed` to parse and may only have been too much for Spark.
+
+    That takes about a thousand open brackets or digits in a row, or a far longer key. For such a body that
+    is JSON, the result has its `stored` text and a `pruned` one that Spark can parse; otherwise it is null.
+    No other body is sent to Python.
+    """
+
+    def reprinted(text: str) -> dict[str, str] | None:
+        try:
+            value = parse_json(text)
+        except ValueError:
+            return None
+        return {"stored": print_json(value), "pruned": print_json(value, pruned=True)}
+
+    @F.arrow_udf("stored string, pruned string")
+    def reparse(texts: pa.Array) -> pa.Array:
+        results = [text and reprinted(text) for text in texts.to_pylist()]
+        return pa.array(results, pa.struct({"stored": pa.string(), "pruned": pa.string()}))
+
+    brackets = f"octet_length({body}) - octet_length(replace(replace({body}, '[', ''), '{{', ''))"
+    has_long_number = f"{body} RLIKE {text_sql(rf'(?<![-+.0-9eE])[-+.0-9eE]{{{SAFE_LENGTH}}}')}"
+    is_extreme = f"octet_length({body}) > {_LONG_KEY} OR {brackets} > {SAFE_LENGTH} OR {has_long_number}"
+    return reparse(F.when(failed & F.expr(is_extreme), F.col(body)))
+
+
 def stored_text(document: str) -> Column:
     """The VARIANT column `document` as the log stores it; null for the JSON value null.
 

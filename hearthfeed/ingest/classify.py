@@ -7,18 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.json_text import allow_repeated_keys, parse_strict, stored_text
+from hearthfeed.functions.json_text import allow_repeated_keys, parse_strict, reparse_extreme, stored_text
 from hearthfeed.functions.text import is_blank_sql
 from hearthfeed.ingest.feeds import LISTING_FEEDS, Feed
 from hearthfeed.operators.rows import with_column_once
 from hearthfeed.schema.tables import EVENTS
 
+EMPTY_BODY = "invalid_json: empty body"
+
 
 def parse_bodies(deliveries: DataFrame) -> DataFrame:
-    """Replace `body` by `body_sha256`, `is_blank` and `document`, a VARIANT that is null unless JSON."""
+    """Replace `body` by `body_sha256`, `is_blank` and `document`, a VARIANT that is null unless JSON.
+
+    A body beyond the limits of Spark's parser has a pruned document, and its full text in `extreme_payload`.
+    """
     allow_repeated_keys(deliveries.sparkSession)
     hashed = deliveries.withColumns({"body_sha256": F.sha2("body", 256), "is_blank": F.expr(is_blank_sql("body"))})
-    return with_column_once(hashed, "document", parse_strict("body", "body_sha256")).drop("body")
+    parsed = with_column_once(hashed, "_parsed", parse_strict("body", "body_sha256"))
+    checked = with_column_once(parsed, "_extreme", reparse_extreme("body", F.isnull("_parsed")))
+    either = with_column_once(checked, "document", F.coalesce("_parsed", F.try_parse_json("_extreme.pruned")))
+    return either.withColumn("extreme_payload", F.col("_extreme.stored")).drop("body", "_parsed", "_extreme")
+
+
+def payload() -> Column:
+    """The text that the log stores for a parsed body."""
+    return F.coalesce("extreme_payload", stored_text("document")).alias("payload")
 
 
 def classify(deliveries: DataFrame, feeds: Sequence[Feed] = LISTING_FEEDS) -> DataFrame:
@@ -28,8 +41,8 @@ def classify(deliveries: DataFrame, feeds: Sequence[Feed] = LISTING_FEEDS) -> Da
     The error is null for a valid body, else 'invalid_json: ...' or 'schema_invalid: ...'.
     """
     faults = F.coalesce(*(F.when(F.col("event_type") == feed.name, feed.validator("document")) for feed in feeds))
-    error = """CASE
-        WHEN is_blank THEN 'invalid_json: empty body'
+    error = f"""CASE
+        WHEN is_blank THEN '{EMPTY_BODY}'
         WHEN document IS NULL THEN 'invalid_json: the body is not exactly one JSON value'
         WHEN size(faults) > 0 THEN concat(
             'schema_invalid: ', array_join(transform(faults, fault -> concat(fault.path, ' is ', fault.problem)), '; '))
@@ -40,7 +53,7 @@ def classify(deliveries: DataFrame, feeds: Sequence[Feed] = LISTING_FEEDS) -> Da
 
 def log_rows(events: DataFrame) -> DataFrame:
     """Events as rows of the log. The payload is the parsed document; the raw body is not kept."""
-    return events.withColumns({"id": F.col("delivery_id"), "payload": stored_text("document")}).select(EVENTS.columns)
+    return events.withColumns({"id": F.col("delivery_id"), "payload": payload()}).select(EVENTS.columns)
 
 
 def error_kind() -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.json_text import is_string_sql, stored_text
+from hearthfeed.functions.json_text import is_string_sql
 from hearthfeed.functions.validation import shape_faults, shape_faults_sql
-from hearthfeed.ingest.classify import parse_bodies
+from hearthfeed.ingest.classify import parse_bodies, payload
 from hearthfeed.operators.rows import with_column_once
 from hearthfeed.schema.fields import Shape
 from hearthfeed.schema.listing import LISTING
@@ -18,7 +18,7 @@ def failing_deliveries(deliveries: DataFrame, shape: Shape) -> DataFrame:
     parsed = parse_bodies(deliveries).where("document IS NOT NULL")
     checked = with_column_once(parsed, "faults", shape_faults(shape, "document", every_entry=True))
     return checked.where("size(faults) > 0").select(
-        "delivery_id", "event_type", "received_at", "body_sha256", stored_text("document").alias("payload"), "faults"
+        "delivery_id", "event_type", "received_at", "body_sha256", payload(), "faults"
     )
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from hearthfeed.ingest.classify import log_rows
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
-from hearthfeed.sources.store import Draft, Snapshot, gather_by_day
+from hearthfeed.sources.store import Draft, Snapshot
 from hearthfeed.workspace import run_together, staged
 
 LISTING_TABLES = (LISTINGS, IMAGES, PRICE_POINTS)
+MERGED_TABLES = (*LISTING_TABLES, ARRIVALS, REJECTS)
 # The array of a version that holds its rows for each child table.
 _CHILD_ARRAYS = {IMAGES: "images", PRICE_POINTS: "price_points"}
 
@@ -47,10 +48,9 @@ def settled(versions: DataFrame, snapshot: Snapshot, per: Sequence[str] = ()) ->
             yield latest.join(keys, ["id", "arrival"], "left_anti")
 
 
-def append_events(draft: Draft, events: DataFrame, logged: DataFrame | None = None) -> None:
-    """Log the events whose id is not yet logged. `logged` narrows the search to a part of the log."""
-    logged = draft.read(EVENTS) if logged is None else logged
-    draft.append(EVENTS, gather_by_day(log_rows(events).join(logged.select("id"), "id", "left_anti"), EVENTS))
+def append_events(draft: Draft, events: DataFrame) -> None:
+    """Log events that the caller knows to be new."""
+    draft.append(EVENTS, log_rows(events))
 
 
 def merge_versions(

@@ -18,6 +18,8 @@ from hearthfeed.ingest.feeds import EXPORTS, NOTIFICATIONS
 from hearthfeed.ingest.merge import merge_versions, winners
 from hearthfeed.ingest.value_rules import rule_violations
 from hearthfeed.ingest.versions import delivery_versions, event_versions, notification_type_of
+from hearthfeed.operators.ranking import latest_per_key
+from hearthfeed.operators.rows import spread
 from hearthfeed.schema.fields import scalars
 from hearthfeed.schema.listing import IMAGE, LISTING
 from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, SNAPSHOTS, Table
@@ -56,43 +58,46 @@ def json_parse_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
                    ELSE CASE regexp_extract(schema_of_variant(document), '^[A-Z]+', 0)
                         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
                         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END END"""
-    return parse_bodies(_admitted(spark, sf_dir, Gate())).selectExpr("delivery_id", "event_type", f"{kind} AS kind")
+    parsed = parse_bodies(_admitted(spark, sf_dir, Gate()))
+    return once_each(parsed.selectExpr("delivery_id", "event_type", f"{kind} AS kind"))
 
 
 def notification_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each admitted notification announces, whether or not the rest of it is valid."""
     parsed = parse_bodies(_admitted(spark, sf_dir, Gate((NOTIFICATIONS,))))
-    return parsed.select("delivery_id", notification_type_of("document").alias("notification_type"))
+    return once_each(parsed.select("delivery_id", notification_type_of("document").alias("notification_type")))
 
 
 def validate_notification(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the notifications of the wrong shape and name every faulty place in them."""
-    failing = failing_deliveries(_admitted(spark, sf_dir, Gate((NOTIFICATIONS,))), LISTING)
+    failing = once_each(failing_deliveries(_admitted(spark, sf_dir, Gate((NOTIFICATIONS,))), LISTING))
     return write_table(failing, output_folder(spark, "quarantine")).selectExpr("delivery_id", "inline(faults)")
 
 
 def validate_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every export item, with whether it spoils its export or is lost with it."""
-    return export_items(_admitted(spark, sf_dir, Gate((EXPORTS,))))
+    return export_items(_admitted(spark, sf_dir, Gate((EXPORTS,)))).distinct()
 
 
 def validate_sender_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every invalid body, and every value in a valid one that is off its value list, format or range."""
-    return rule_violations(classify(_admitted(spark, sf_dir, Gate())))
+    """Every body that is not JSON, every place of the wrong shape, and every value off its list, format or range."""
+    return rule_violations(classify(_admitted(spark, sf_dir, Gate()))).distinct()
 
 
 def export_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The versions that valid exports hold, one per item, all with their delivery's id and time."""
     events = classify(_admitted(spark, sf_dir, Gate((EXPORTS,))), [EXPORTS])
-    return event_versions(events, columns=()).selectExpr(
+    items = event_versions(events, columns=()).selectExpr(
         "arrival.delivery_id", "arrival.item_pos", "export_id", "last_received_at", "id", "reason IS NULL AS storable"
     )
+    return items.distinct()
 
 
 def listing_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every storable version of both feeds in the columns of the listing table."""
     versions = event_versions(classify(_admitted(spark, sf_dir, Gate())))
-    return versions.where("reason IS NULL").selectExpr("arrival.item_pos", *LISTINGS.columns)
+    flat = versions.where("reason IS NULL").selectExpr("arrival.item_pos", *LISTINGS.columns)
+    return latest_per_key(flat, ["last_webhook_event_id", "item_pos"], ["id"])
 
 
 def images_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,7 +140,8 @@ def raw_to_avg_price(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _admitted(spark: SparkSession, sf_dir: str, gate: Gate) -> DataFrame:
-    return once_each(gate.admit(read_table(spark, sf_dir, DELIVERIES)))
+    """With any repeated rows: those are dropped from the results, so that no body is shuffled for it."""
+    return spread(gate.admit(read_table(spark, sf_dir, DELIVERIES)))
 
 
 def _snapshot_arrays(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:

@@ -10,12 +10,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthfeed.functions.json_text import plain_decimal_sql
 from hearthfeed.functions.sql import array_sql, matches_sql, text_sql
-from hearthfeed.ingest.versions import listing_documents
-from hearthfeed.schema.listing import ENERGY_LABELS, PROPERTY_TYPES, TRANSACTION_TYPES
-
+from hearthfeed.functions.validation import NO_FAULTS, shape_faults_sql
+from hearthfeed.ingest.feeds import EXPORTS
+from hearthfeed.ingest.versions import SENT_TYPES
+from hearthfeed.operators.rows import with_column_once
+from hearthfeed.schema.fields import Kind, Shape, json_paths, struct_ddl
+from hearthfeed.schema.listing import ENERGY_LABELS, EXPORT, LISTING, PROPERTY_TYPES, TRANSACTION_TYPES
+
+_KINDS_IN_WORDS = {
+    Kind.TEXT: "a string",
+    Kind.UUID: "a UUID",
+    Kind.TIME: "a time with an offset",
+    Kind.DATE: "a date",
+    Kind.BOOL: "true or false",
+    Kind.INT: "a whole number",
+    Kind.REAL: "a number",
+    Kind.NUMBER: "a number",
+    Kind.OBJECT: "an object",
+    Kind.ARRAY: "an array",
+}
 _LARGEST_INT = 2**31 - 1
 _LARGEST_AREA = 100_000_000
 
@@ -92,13 +109,47 @@ DEFAULT_RULES = (
 
 
 def rule_violations(events: DataFrame, rules: Sequence[ValueRule] = DEFAULT_RULES) -> DataFrame:
-    """One row per value that breaks a rule, and one with the error of each event that is not even valid."""
-    whole_body = """named_struct('path', '$', 'code', substring_index(error, ':', 1),
-                                 'expected', 'JSON in the shape of its feed', 'received', error)"""
-    checks = [f"array(if(error IS NULL, NULL, {whole_body}))", *map(_violations, rules)]
-    found = f"filter(concat({', '.join(checks)}), violation -> violation IS NOT NULL)"
-    documents = listing_documents(events, keep_empty=True)
-    return documents.selectExpr("delivery_id", "item_pos", "lower(listing.id) AS listing_id", f"inline({found})")
+    """One row per body that is not JSON, per place that is missing or invalid, and per value that breaks a rule.
+
+    Each listing is judged on its own, so the well-shaped items of an invalid export meet the rules too.
+    Paths start at the listing at `item_pos`, or at the body where that is null.
+    """
+    is_export = f"event_type = {text_sql(EXPORTS.name)}"
+    items = "coalesce(try_variant_get(document, '$.items', 'array<variant>'), array())"
+    listings = f"CASE WHEN document IS NULL THEN array() WHEN {is_export} THEN {items} ELSE array(document) END"
+    # The body itself comes first, for what is wrong outside its listings.
+    parts = events.selectExpr(
+        "delivery_id", "event_type", "error", f"posexplode(concat(array(document), {listings})) AS (place, part)"
+    )
+    envelope = f"filter({shape_faults_sql(EXPORT, 'part')}, fault -> NOT startswith(fault.path, '$.items['))"
+    faults = f"""CASE WHEN error IS NULL OR startswith(error, 'invalid_json') THEN {NO_FAULTS}
+                      WHEN place > 0 THEN {shape_faults_sql(LISTING, "part", every_entry=True)}
+                      WHEN {is_export} THEN {envelope} ELSE {NO_FAULTS} END"""
+    listing = f"if(place > 0 AND size(faults) = 0, try_cast(part AS {struct_ddl(LISTING, SENT_TYPES)}), NULL)"
+    judged = with_column_once(with_column_once(parts, "faults", F.expr(faults)), "listing", F.expr(listing))
+
+    not_json = "named_struct('path', '$', 'code', 'invalid_json', 'expected', 'one JSON value', 'received', error)"
+    checks = [
+        f"array(if(startswith(error, 'invalid_json'), {not_json}, NULL))",
+        f"if(place > 0, {_described_faults(LISTING)}, {_described_faults(EXPORT)})",
+        *map(_violations, rules),
+    ]
+    return judged.selectExpr(
+        "delivery_id",
+        "nullif(place - 1, -1) AS item_pos",
+        "if(place > 0, lower(try_variant_get(part, '$.id', 'string')), NULL) AS listing_id",
+        f"inline(filter(concat({', '.join(checks)}), violation -> violation IS NOT NULL))",
+    )
+
+
+def _described_faults(shape: Shape) -> str:
+    """The `faults` of a `part` with what belongs at each place and the JSON that stands there."""
+    kinds = ", ".join(f"{text_sql(path)}, '{_KINDS_IN_WORDS[kind]}'" for path, kind in json_paths(shape).items())
+    expected = f"map({kinds})[regexp_replace(fault.path, {text_sql(r'\[[0-9]+]')}, '[]')]"
+    return (
+        f"transform(faults, fault -> named_struct('path', fault.path, 'code', fault.problem, "
+        f"'expected', {expected}, 'received', to_json(try_variant_get(part, fault.path))))"
+    )
 
 
 def _violations(rule: ValueRule) -> str:

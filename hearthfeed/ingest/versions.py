@@ -29,18 +29,15 @@ from hearthfeed.schema.listing import IMAGE, LISTING
 from hearthfeed.schema.tables import ARRIVAL_TYPE, STORED_TYPES
 
 # Numbers are read as doubles, as the sender wrote them, so that no overflow goes unnoticed.
-_SENT_TYPES = {**STORED_TYPES, Kind.INT: "double", Kind.REAL: "double", Kind.TIME: "string"}
+SENT_TYPES = {**STORED_TYPES, Kind.INT: "double", Kind.REAL: "double", Kind.TIME: "string"}
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _INT_RANGE = f"BETWEEN {_INT_MIN} AND {_INT_MAX}"
 
 
-def listing_documents(events: DataFrame, shape: Shape = LISTING, keep_empty: bool = False) -> DataFrame:
-    """One row per valid notification and per item of a valid export, decoded into the struct `listing`.
-
-    With `keep_empty`, an event that holds none gives one row with its `error` and a null listing.
-    """
+def listing_documents(events: DataFrame, shape: Shape = LISTING) -> DataFrame:
+    """One row per valid notification and per item of a valid export, decoded into the struct `listing`."""
     is_notification, is_export = (F.isnull("error") & (F.col("event_type") == feed.name) for feed in LISTING_FEEDS)
-    record = struct_ddl(shape, _SENT_TYPES)
+    record = struct_ddl(shape, SENT_TYPES)
     listings = F.when(is_notification, F.array(F.try_variant_get("document", "$", record))).when(
         is_export, F.try_variant_get("document", "$.items", f"array<{record}>")
     )
@@ -50,9 +47,8 @@ def listing_documents(events: DataFrame, shape: Shape = LISTING, keep_empty: boo
             "export_id": F.when(is_export, F.try_variant_get("document", "$.exportId", "string")),
         }
     )
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    envelope = ("received_at", "seq", "delivery_id", "error", "notification_type", "export_id")
-    return envelopes.select(*envelope, explode(listings).alias("item_pos", "listing"))
+    envelope = ("received_at", "seq", "delivery_id", "notification_type", "export_id")
+    return envelopes.select(*envelope, F.posexplode(listings).alias("item_pos", "listing"))
 
 
 def event_versions(events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None) -> DataFrame:

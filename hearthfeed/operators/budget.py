@@ -6,22 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.operators.timeline import Timeline, sum_before
-from hearthfeed.workspace import staged
 
 
 def over_budget(rows: DataFrame, time: str, weight: Column, budget: int) -> Column | None:
     """A filter for the oldest rows that must go so that the rest weigh at most `budget`.
 
     Rows go in order of (`time`, `id`) and none is skipped. The result is None if all of them fit.
-    Only times, ids and weights are shuffled; the filter compares with the last row to go, so the
-    caller applies it to the wide table without a join.
+    `rows` are scanned several times, so pass a narrow table. The filter compares with the last row to
+    go, so the caller applies it to the wide table without a join.
     """
-    with staged(rows.select(F.unix_micros(time).alias("micros"), "id", weight.alias("weight"))) as weights:
-        excess = (weights.agg(F.sum("weight")).first()[0] or 0) - budget
-        if excess <= 0:
-            return None
-        freed = Timeline.of(weights, [], ["micros", "id"]).measure(freed=sum_before("weight")).rows
-        last = freed.where(F.col("freed") < excess).agg(F.max(F.struct("micros", "id"))).first()[0]
+    weights = rows.select(F.unix_micros(time).alias("micros"), "id", weight.alias("weight"))
+    excess = (weights.agg(F.sum("weight")).first()[0] or 0) - budget
+    if excess <= 0:
+        return None
+    freed = Timeline.of(weights, [], ["micros", "id"]).measure(freed=sum_before("weight")).rows
+    last = freed.where(F.col("freed") < excess).agg(F.max(F.struct("micros", "id"))).first()[0]
 
     last_time = F.timestamp_micros(F.lit(last.micros))
     return (F.col(time) < last_time) | ((F.col(time) == last_time) & (F.col("id") <= last.id))

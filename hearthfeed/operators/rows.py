@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthfeed.operators.skew import join_skewed
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed exactly once per row.
@@ -63,6 +65,11 @@ def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
-def replace_groups(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """`stored` with every row that matches one of `keys` taken out, and `rows` put in."""
-    return rows.unionByName(stored.join(as_lookup(keys), keys.columns, "left_anti"))
+def replace_groups(stored: DataFrame, rows: DataFrame, keys: DataFrame, members: Sequence[str] = ()) -> DataFrame:
+    """`stored` with every row that matches one of `keys` taken out, and `rows` put in.
+
+    Where a key can have many stored rows, `members` are the columns that tell them apart.
+    """
+    if members:
+        return rows.unionByName(join_skewed(stored, keys, keys.columns, "left_anti", spread_by=members))
+    return rows.unionByName(stored.join(keys, keys.columns, "left_anti"))

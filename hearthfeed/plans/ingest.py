@@ -3,57 +3,66 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.times import utc_day, week_start
-from hearthfeed.ingest.admission import Gate, once_each
+from hearthfeed.ingest.admission import Gate
+from hearthfeed.ingest.batches import Batch, in_batches
 from hearthfeed.ingest.classify import classify, outcome
 from hearthfeed.ingest.feeds import EXPORTS
-from hearthfeed.ingest.merge import LISTING_TABLES, append_events, apply_settled, merge_versions, settled
+from hearthfeed.ingest.merge import LISTING_TABLES, MERGED_TABLES, append_events, apply_settled, merge_versions, settled
 from hearthfeed.ingest.versions import event_versions, snapshot_versions
-from hearthfeed.schema.tables import EVENTS, LISTINGS, REJECTS, Table
-from hearthfeed.sources.body_files import spooled_deliveries
+from hearthfeed.schema.tables import EVENTS, EXPORT_SIZES, LISTINGS, REJECTS, Table
 from hearthfeed.sources.store import Draft, Snapshot, Store
 from hearthfeed.workspace import cached, run_together
 
+INGESTED_TABLES = (EVENTS, EXPORT_SIZES, *MERGED_TABLES)
 
-def admitted_events(deliveries: DataFrame, gate: Gate) -> DataFrame:
-    """One classified event per admitted delivery."""
-    return classify(once_each(gate.admit(deliveries)), gate.feeds)
+
+def unlogged_events(batch: Batch, gate: Gate, logged: DataFrame) -> DataFrame:
+    """One classified event per admitted delivery that is not `logged`. The others are not even parsed."""
+    return classify(batch.deliveries(gate, logged).where("NOT is_logged"), gate.feeds)
 
 
 def log_deliveries(store: Store, deliveries: DataFrame, gate: Gate = Gate()) -> Snapshot:
     """Append every admitted delivery, valid or not, to the log. Listings are left alone."""
-    draft = store.begin()
-    append_events(draft, admitted_events(deliveries, gate))
+    before = store.snapshot()
+    draft = before.draft()
+    for batch in in_batches(deliveries, gate):
+        append_events(draft, unlogged_events(batch, gate, batch.logged(before, at_any_time=True)))
     return draft.commit()
 
 
 def ingest_deliveries(store: Store, deliveries: DataFrame, gate: Gate = Gate(), provider: str = PROVIDER) -> Snapshot:
     """Log the deliveries and apply their listings, in one commit. Running it again changes nothing."""
     draft = store.begin()
-    stage_events(draft, admitted_events(deliveries, gate), provider)
+    stage_deliveries(draft, deliveries, gate, provider)
     return draft.commit()
 
 
-def ingest_spool(store: Store, files: DataFrame, gate: Gate = Gate(), provider: str = PROVIDER) -> Snapshot:
-    """Like `ingest_deliveries`, for bodies that were dropped as files."""
-    draft = store.begin()
-    stage_events(draft, classify(once_each(spooled_deliveries(files, gate)), gate.feeds), provider)
-    return draft.commit()
+def stage_deliveries(draft: Draft, deliveries: DataFrame, gate: Gate, provider: str) -> None:
+    """The writes of `ingest_deliveries`. Each body is parsed once, and one bounded batch is held at a time.
+
+    A delivery that is already logged still has its listings applied, since logging alone leaves them out.
+    """
+    before = draft.so_far()
+    for batch in in_batches(deliveries, gate):
+        with cached(classify(batch.deliveries(gate, batch.logged(before, at_any_time=True)), gate.feeds)) as events:
+            merge = partial(merge_versions, draft, event_versions(events, provider))
+            run_together(events.sparkSession, partial(stage_log, draft, events), merge)
 
 
-def stage_events(draft: Draft, events: DataFrame, provider: str = PROVIDER) -> None:
-    """Log classified events and merge their versions, for a caller that commits. Each body is parsed once."""
-    with cached(events):
-        run_together(
-            events.sparkSession,
-            lambda: append_events(draft, events),
-            lambda: merge_versions(draft, event_versions(events, provider)),
-        )
+def stage_log(draft: Draft, events: DataFrame) -> None:
+    """Log the events that are not logged yet, and note the size of each valid export among them."""
+    new = events.where("NOT is_logged")
+    append_events(draft, new)
+    exports = new.where(F.isnull("error") & (F.col("event_type") == EXPORTS.name))
+    items = F.size(F.try_variant_get("document", "$.items", "array<struct<id: string>>"))
+    draft.upsert(EXPORT_SIZES, exports.withColumn("items", items))
 
 
 def backfill_snapshots(
@@ -81,11 +90,15 @@ def backfill_snapshots(
 def export_receipts(snapshot: Snapshot) -> DataFrame:
     """Per logged export: its outcome, its items, how many failed, and how many listings still show it.
 
-    Items are counted from the payload, so they are unknown once retention has cleared it.
+    The items of an export that was not ingested here are counted from its payload, while it has one.
     """
-    items = F.when(F.isnull("error"), F.json_array_length(F.get_json_object("payload", "$.items"))).otherwise(0)
+    in_payload = F.when(F.isnull("error"), F.json_array_length(F.get_json_object("payload", "$.items"))).otherwise(0)
     exports = snapshot.read(EVENTS).where(F.col("event_type") == EXPORTS.name)
-    receipts = exports.select(F.col("id").alias("delivery_id"), outcome(), items.cast("bigint").alias("items"))
+    receipts = (
+        exports.select(F.col("id").alias("delivery_id"), outcome(), in_payload.alias("in_payload"))
+        .join(snapshot.read(EXPORT_SIZES), "delivery_id", "left")
+        .selectExpr("delivery_id", "outcome", "coalesce(items, in_payload) AS items")
+    )
     tallies = {
         "failed_items": snapshot.read(REJECTS),
         "current_listings": snapshot.read(LISTINGS).withColumnRenamed("last_webhook_event_id", "delivery_id"),

@@ -18,11 +18,13 @@ from hearthfeed.ingest.feeds import EXPORTS, LISTING_FEEDS, NOTIFICATIONS, PUBLI
 from hearthfeed.ingest.merge import listings_with_child_counts
 from hearthfeed.plans.cycle import run_cycle
 from hearthfeed.plans.ingest import backfill_snapshots, export_receipts, ingest_deliveries, log_deliveries
+from hearthfeed.plans.repair import repair_store
 from hearthfeed.plans.retention import enforce_payload_budget, run_retention
-from hearthfeed.retention.rules import RetentionPolicy, payload_size
+from hearthfeed.retention.rules import RetentionPolicy, payload_size, payload_sizes
 from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import working_store
+from hearthfeed.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -114,14 +116,14 @@ def retention_payload_budget(
 ) -> DataFrame:
     """Fit the log to a byte budget (by default half its size), and give each payload's size before and after."""
     store = working_store(spark, sf_dir, [EVENTS], root)
-    before = store.snapshot().read(EVENTS).select("id", payload_size().alias("bytes_before"))
+    sizes = materialize(payload_sizes(store.snapshot().read(EVENTS)))
     if budget is None:
-        budget = max(1, before.selectExpr("zeroifnull(sum(bytes_before))").first()[0] // 2)
-    cleared = enforce_payload_budget(store, RetentionPolicy(payload_bytes=budget))
+        budget = max(1, sizes.selectExpr("zeroifnull(sum(bytes))").first()[0] // 2)
+    cleared = enforce_payload_budget(store, RetentionPolicy(payload_bytes=budget), sizes)
     log.info("cleared %d payloads to fit %d bytes", cleared, budget)
 
     after = store.snapshot().read(EVENTS).withColumn("bytes_after", payload_size())
-    return after.join(before, "id").selectExpr(
+    return after.join(sizes.selectExpr("id", "bytes AS bytes_before"), "id", "left").selectExpr(
         "id",
         "received_at",
         "body_sha256",
@@ -131,6 +133,11 @@ def retention_payload_budget(
     )
 
 
+def store_repair(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine the stored rows that break a constraint, replay what the log knows better, and report per listing."""
+    return repair_store(working_store(spark, sf_dir, STORED_TABLES, root))
+
+
 def service_cycle(spark: SparkSession, sf_dir: str, now: datetime = CYCLE_END, root: str | None = None) -> DataFrame:
     """Ingest both feeds into the stored tables, run retention, and account for every table's rows."""
     return run_cycle(working_store(spark, sf_dir, STORED_TABLES, root), read_table(spark, sf_dir, DELIVERIES), now)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -10,79 +11,103 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import utc_day
 from hearthfeed.operators.rows import row_counts
-from hearthfeed.retention.rules import RetentionPolicy, cascade, payloads_to_clear, sweep_events, sweep_listings
-from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
-from hearthfeed.sources.store import Draft, Snapshot, Store
-from hearthfeed.workspace import run_together
+from hearthfeed.retention.rules import RetentionPolicy, payload_sizes, payloads_to_clear, sweep_events, sweep_listings
+from hearthfeed.schema.tables import EVENTS, EXPORT_SIZES, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
+from hearthfeed.sources.store import Days, Draft, Store
+from hearthfeed.workspace import run_together, staged
+
+_KEPT = {
+    "kept_classifieds": LISTINGS,
+    "kept_images": IMAGES,
+    "kept_price_points": PRICE_POINTS,
+    "kept_webhook_events": EVENTS,
+}
 
 
 def run_retention(store: Store, now: datetime, policy: RetentionPolicy = RetentionPolicy()) -> DataFrame:
     """Apply the age and row rules to all tables in one commit, and return one row of counts."""
-    before = store.snapshot()
-    draft = before.draft()
-    stage_retention(draft, now, policy)
-    return _retention_counts(before, draft.commit())
+    draft = store.begin()
+    listings, events = stage_retention(draft, now, policy)
+    after = draft.commit()
+    kept = row_counts({name: after.read(table) for name, table in _KEPT.items()})
+    return kept.selectExpr(f"{listings}L AS deleted_classifieds", f"{events}L AS deleted_webhook_events", *_KEPT)
 
 
-def stage_retention(draft: Draft, now: datetime, policy: RetentionPolicy, rewrite: bool = True) -> None:
-    """The writes of `run_retention`. Listings go first, so an event that they free goes in the same run.
+def stage_retention(
+    draft: Draft, now: datetime, policy: RetentionPolicy, rewrite: bool = True, displaced: DataFrame | None = None
+) -> tuple[int, int]:
+    """The writes of `run_retention`; returns how many listings and events they delete.
 
-    Without `rewrite`, tables with a merge key only record the keys that go.
+    Listings go first, so an event that they free goes in the same run. Their arrival markers stay, so
+    that a repeat of an old version cannot bring them back. A table that loses no row is not written, nor
+    are the log's days outside those that lose one. Without `rewrite`, tables with a merge key only record
+    the keys that go. `displaced` rows stand in for listings that were written after `now`, which stay.
+    """
+    stored = draft.read(LISTINGS)
+    if displaced is None:
+        sweep = sweep_listings(stored, now, policy)
+        expired, staying = sweep.deleted.select("id"), sweep.survivors
+    else:
+        as_then = stored.join(displaced, "id", "left_anti").unionByName(displaced, allowMissingColumns=True)
+        sweep = sweep_listings(as_then.where("last_webhook_event_id IS NOT NULL"), now, policy)
+        expired = sweep.deleted.select("id").join(displaced, "id", "left_anti")
+        staying = stored.join(expired, "id", "left_anti")
+
+    def delete_listings() -> int:
+        if (count := expired.count()) and rewrite:
+            draft.replace(LISTINGS, staying)
+        elif count:
+            draft.upsert(LISTINGS, stored.limit(0), cleared=expired)
+        return count
+
+    def delete_events() -> int:
+        log = sweep_events(draft.read(EVENTS), sweep.survivors, now, policy)
+        count, days = _count_and_days(log.deleted)
+        if count:
+            draft.update_days(EVENTS, days, log.spare)
+            for table in filter(draft.has, (REJECTS, EXPORT_SIZES)):
+                delete_orphans(table, draft.read(EVENTS).selectExpr("id AS delivery_id"))
+        return count
+
+    def delete_orphans(table: Table, owners: DataFrame) -> None:
+        rows = draft.read(table)
+        with staged(rows.select(*table.merge_key).distinct().join(owners, owners.columns, "left_anti")) as orphans:
+            if not orphans.isEmpty():
+                draft.upsert(table, rows.limit(0), cleared=orphans, rewrite=rewrite)
+
+    parents = staying.selectExpr("id AS classified_id")
+    cascades = (partial(delete_orphans, table, parents) for table in filter(draft.has, (IMAGES, PRICE_POINTS)))
+    listings, events, *_ = run_together(draft.store.spark, delete_listings, delete_events, *cascades)
+    return listings, events
+
+
+def enforce_payload_budget(
+    store: Store, policy: RetentionPolicy = RetentionPolicy(), sizes: DataFrame | None = None
+) -> int:
+    """Clear the oldest payloads until the log fits its byte budget; return how many were cleared.
+
+    A caller that has a table of the log's `payload_sizes` passes it, so that they are measured once.
     """
-
-    def keep(table: Table, rows: DataFrame) -> None:
-        if rewrite or not table.merge_key:
-            draft.replace(table, rows)
-        else:
-            stored, kept = (each.select(*table.merge_key).distinct() for each in (draft.read(table), rows))
-            draft.upsert(table, rows.limit(0), cleared=stored.join(kept, kept.columns, "left_anti"))
-
-    listings = sweep_listings(draft.read(LISTINGS), now, policy).survivors
-    events = sweep_events(draft.read(EVENTS), listings, now, policy).survivors
-    survivors = {
-        LISTINGS: listings,
-        IMAGES: cascade(draft.read(IMAGES), listings),
-        PRICE_POINTS: cascade(draft.read(PRICE_POINTS), listings),
-        EVENTS: events,
-        ARRIVALS: draft.read(ARRIVALS).join(listings.select("id"), "id", "left_semi"),
-        REJECTS: draft.read(REJECTS).join(events.selectExpr("id AS delivery_id"), "delivery_id", "left_semi"),
-    }
-    writes = (partial(keep, table, rows) for table, rows in survivors.items() if draft.has(table))
-    run_together(draft.store.spark, *writes)
-
-
-def enforce_payload_budget(store: Store, policy: RetentionPolicy = RetentionPolicy()) -> int:
-    """Clear the oldest payloads until the log fits its byte budget; return how many were cleared."""
     draft = store.begin()
-    cleared = stage_payload_budget(draft, policy)
+    cleared = stage_payload_budget(draft, policy, sizes)
     if cleared:
         draft.commit()
     return cleared
 
 
-def stage_payload_budget(draft: Draft, policy: RetentionPolicy) -> int:
+def stage_payload_budget(draft: Draft, policy: RetentionPolicy, sizes: DataFrame | None = None) -> int:
     """The write of `enforce_payload_budget`. Only the days that lose a payload are rewritten."""
-    events = draft.read(EVENTS)
-    to_clear = payloads_to_clear(events, policy)
-    if to_clear is None:
-        return 0
-    day = utc_day("received_at")
-    cleared, *days = events.where(to_clear).agg(F.count("*"), F.min(day), F.max(day)).first()
-    kept_payload = F.when(~to_clear, F.col("payload"))
-    draft.update_days(EVENTS, tuple(days), lambda rows: rows.withColumn("payload", kept_payload))
+    with staged(payload_sizes(draft.read(EVENTS))) if sizes is None else nullcontext(sizes) as measured:
+        to_clear = payloads_to_clear(measured, policy)
+        if to_clear is None:
+            return 0
+        cleared, days = _count_and_days(measured.where(to_clear))
+    draft.update_days(EVENTS, days, lambda rows: rows.withColumn("payload", F.when(~to_clear, F.col("payload"))))
     draft.marks["payloads_cleared"] = cleared
     return cleared
 
 
-def _retention_counts(before: Snapshot, after: Snapshot) -> DataFrame:
-    kept = {
-        "kept_classifieds": after.read(LISTINGS),
-        "kept_images": after.read(IMAGES),
-        "kept_price_points": after.read(PRICE_POINTS),
-        "kept_webhook_events": after.read(EVENTS),
-    }
-    return row_counts({"classifieds": before.read(LISTINGS), "webhook_events": before.read(EVENTS), **kept}).selectExpr(
-        "classifieds - kept_classifieds AS deleted_classifieds",
-        "webhook_events - kept_webhook_events AS deleted_webhook_events",
-        *kept,
-    )
+def _count_and_days(events: DataFrame) -> tuple[int, Days]:
+    day = utc_day("received_at")
+    count, first, last = events.agg(F.count("*"), F.min(day), F.max(day)).first()
+    return count, (first, last)

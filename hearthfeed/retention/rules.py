@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import DAY, HOUR, instant
 from hearthfeed.operators.budget import over_budget
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.schema.tables import EVENTS
 from hearthfeed.sources.store import gather_by_day
+from hearthfeed.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -34,10 +37,19 @@ class RetentionPolicy:
 
 @dataclass(frozen=True)
 class Sweep:
-    """A rule's result: `fates` has every row's id and fate, `survivors` the whole rows that stay."""
+    """A rule's verdict on `rows`: every id with its fate, the rows `deleted`, and how to `spare` the others.
 
+    `spare` can be applied to any part of the rows, such as a few days of the log.
+    """
+
+    rows: DataFrame
     fates: DataFrame
-    survivors: DataFrame
+    deleted: DataFrame
+    spare: Callable[[DataFrame], DataFrame]
+
+    @property
+    def survivors(self) -> DataFrame:
+        return self.spare(self.rows)
 
 
 def is_expired(time: str, now: datetime, max_age: timedelta) -> Column:
@@ -49,7 +61,8 @@ def sweep_listings(listings: DataFrame, now: datetime, policy: RetentionPolicy)
     """Expire listings by the sender's last-seen time, then keep the most recently received of the rest."""
     expired = is_expired("meta_last_seen_at", now, policy.listing_days * DAY)
     over_cap = _over_cap(listings.where(~expired), "last_received_at", policy.max_listings)
-    return Sweep(listings.select("id", _fate(expired, over_cap).alias("fate")), listings.where(~expired & ~over_cap))
+    fates = listings.select("id", _fate(expired, over_cap).alias("fate"))
+    return Sweep(listings, fates, listings.where(expired | over_cap), lambda rows: rows.where(~expired & ~over_cap))
 
 
 def sweep_events(events: DataFrame, listings: DataFrame, now: datetime, policy: RetentionPolicy) -> Sweep:
@@ -58,18 +71,20 @@ def sweep_events(events: DataFrame, listings: DataFrame, now: datetime, policy:
     expired = is_expired("received_at", now, policy.event_hours * HOUR)
     over_cap = _over_cap(events.where(~expired).join(referenced, "id", "left_anti"), "received_at", policy.max_events)
 
+    def spare(rows: DataFrame) -> DataFrame:
+        # Recent events hold nearly all payloads and stay anyway, so they bypass the join and its shuffle.
+        spared = gather_by_day(rows.where(expired | over_cap).join(referenced, "id", "left_semi"), EVENTS)
+        return rows.where(~expired & ~over_cap).unionByName(spared)
+
     fate = F.when(F.col("is_referenced"), "referenced").otherwise(_fate(expired, over_cap))
-    # Recent events hold nearly all payloads and stay anyway, so they bypass the join and its shuffle.
-    spared = gather_by_day(events.where(expired | over_cap).join(referenced, "id", "left_semi"), EVENTS)
-    return Sweep(
-        events.join(referenced, "id", "left").select("id", fate.alias("fate")),
-        events.where(~expired & ~over_cap).unionByName(spared),
-    )
+    fates = events.join(referenced, "id", "left").select("id", fate.alias("fate"))
+    return Sweep(events, fates, events.where(expired | over_cap).join(referenced, "id", "left_anti"), spare)
 
 
 def cascade(children: DataFrame, listings: DataFrame) -> DataFrame:
     """The images or price points that belong to one of `listings`."""
-    return children.join(listings.selectExpr("id AS classified_id"), "classified_id", "left_semi")
+    owners = listings.selectExpr("id AS classified_id")
+    return join_skewed(children, owners, ["classified_id"], "left_semi", spread_by=children.columns)
 
 
 def payload_size() -> Column:
@@ -77,18 +92,24 @@ def payload_size() -> Column:
     return F.octet_length("payload").cast("bigint")
 
 
-def payloads_to_clear(events: DataFrame, policy: RetentionPolicy) -> Column | None:
-    """A filter for the oldest payloads that must go for the log to fit its budget; None if it fits.
+def payload_sizes(events: DataFrame) -> DataFrame:
+    """The `id`, `received_at` and `bytes` of each event that has a payload."""
+    return events.where(F.isnotnull("payload")).select("id", "received_at", payload_size().alias("bytes"))
+
+
+def payloads_to_clear(sizes: DataFrame, policy: RetentionPolicy) -> Column | None:
+    """From a table of `payload_sizes`, a filter for the events that keep no payload; None if all fit the budget.
 
     Events that listings point at are not spared, since only the payload goes and the row stays.
     """
-    has_payload = F.isnotnull("payload")
-    too_old = over_budget(events.where(has_payload), "received_at", payload_size(), policy.payload_bytes)
-    return None if too_old is None else has_payload & too_old
+    return over_budget(sizes, "received_at", F.col("bytes"), policy.payload_bytes)
 
 
 def _over_cap(rows: DataFrame, time: str, cap: int) -> Column:
-    too_old = over_budget(rows, time, F.lit(1), cap) if cap else None
+    if not cap:
+        return F.lit(False)
+    with staged(rows.select("id", time)) as narrow:
+        too_old = over_budget(narrow, time, F.lit(1), cap)
     return F.lit(False) if too_old is None else too_old
 
 

@@ -93,6 +93,17 @@ def scalars(shape: Shape) -> list[Place]:
     return [place for place in places(shape) if place.field.is_scalar]
 
 
+def json_paths(shape: Shape, root: str = "$") -> dict[str, Kind]:
+    """The kind of the document and of everything in it, by a path in which `[]` is any entry of an array."""
+    kinds = {root: Kind.OBJECT}
+    for place in places(shape):
+        path = ".".join([root, *place.path])
+        kinds[path] = place.field.kind
+        if place.field.kind is Kind.ARRAY:
+            kinds |= json_paths(place.field.members, f"{path}[]")
+    return kinds
+
+
 def restrict(shape: Shape, wanted: Callable[[Place], bool], parents: tuple[str, ...] = ()) -> Shape:
     """`shape` with only the wanted scalars and arrays, and the objects that lead to them."""
     kept = []

@@ -54,6 +54,11 @@ class Table:
     def columns(self) -> list[str]:
         return [attribute.name for attribute in self.attributes]
 
+    @property
+    def member_key(self) -> list[str]:
+        """The columns that tell apart the rows under one merge key."""
+        return [column for column in self.primary_key if column not in self.merge_key]
+
     @property
     def casts(self) -> list[str]:
         """SQL that selects the table's columns, in its order and types."""
@@ -159,9 +164,12 @@ PRICE_POINTS = Table(
 
 STORED_TABLES = (EVENTS, LISTINGS, IMAGES, PRICE_POINTS)
 
-# The arrival of the version that each listing shows, so that a late batch cannot undo a newer one.
+# The arrival of the last version applied to each listing, so that a late batch cannot undo a newer one.
 ARRIVALS = Table("listing_arrivals", attributes(id="string", arrival=ARRIVAL_TYPE), merge_key=("id",))
 
+# How many items each valid export held, which its payload tells only until it is cleared.
+EXPORT_SIZES = Table("export_sizes", attributes(delivery_id="string", items="bigint"), merge_key=("delivery_id",))
+
 # Valid versions that the listing tables cannot hold.
 REJECTS = Table(
     "rejected_versions",

@@ -25,12 +25,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_stacked_skewed_joins(spark: SparkSession) -> None:
-    """Unless the session says otherwise, let AQE split a skewed join that another on the same key follows."""
-    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    spark.conf.set(setting, spark.conf.get(setting, "true"))
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master

@@ -1,39 +1,108 @@
-"""Request bodies that were dropped as files of raw bytes, one body per file."""
+"""Request bodies that were dropped as files of raw bytes, one body per file.
+
+Spark's file sources pass over empty files and names that start with a dot or an underscore. So tasks
+list and read a spool folder through Arrow's file systems (local, HDFS, S3, GCS).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import batched
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthfeed.files import Folder
 from hearthfeed.ingest.admission import Gate
+from hearthfeed.operators.rows import union_all
+from hearthfeed.workspace import materialize
 
 # A writer renames a file to this ending once it is complete.
 FINISHED_SUFFIX = ".json"
 
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 2**25
 
-def read_spool_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Files at `<path>/<feed>/<name>` in the columns of the spool table. Spark skips empty files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "element_at(split(path, '/'), -2) AS feed",
-        "modificationTime AS modified_at",
-        "content",
-    )
+
+def list_spool_folder(spark: SparkSession, folder: str, percent_encoded: bool = False) -> DataFrame:
+    """Every file below `folder`: `path`, `size`, `modified_at` to the millisecond, `file_name` and `feed`.
+
+    The feed is the name of the folder that holds the file. Each level of folders is listed in parallel, so a
+    large spool should be spread over many, such as `<day>/<feed>`. With `percent_encoded`, names are decoded,
+    and a lone percent sign is the empty name.
+    """
+    location = Folder(spark, folder).escaped_uri
+
+    def name_of(path: str) -> str:
+        name = path.rpartition("/")[2]
+        return unquote(name.removesuffix("%")) if percent_encoded else name
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(location)
+        for parent in (path or root for batch in batches for path in batch["path"].to_pylist()):
+            found = (entry for entry in files.get_file_info(FileSelector(parent)) if entry.type != FileType.NotFound)
+            for entries in batched(found, _ENTRIES_PER_BATCH):
+                yield pa.record_batch(
+                    {
+                        "path": [entry.path for entry in entries],
+                        "kind": [entry.type.name for entry in entries],
+                        "size": [entry.size or 0 for entry in entries],
+                        "millis": [(entry.mtime_ns or 0) // 10**6 for entry in entries],
+                        "file_name": [name_of(entry.path) for entry in entries],
+                        "feed": [name_of(parent)] * len(entries),
+                    }
+                )
+
+    schema = "path string, kind string, size long, millis long, file_name string, feed string"
+    levels, folders = [], spark.sql("SELECT '' AS path")
+    while not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(list_folders, schema)))
+        folders = levels[-1].where("kind = 'Directory'").repartition(spark.sparkContext.defaultParallelism, "path")
+    listed = union_all(levels).where("kind = 'File'")
+    return listed.selectExpr("path", "size", "timestamp_millis(millis) AS modified_at", "file_name", "feed")
 
 
-def spooled_deliveries(files: DataFrame, gate: Gate = Gate()) -> DataFrame:
+def read_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Rows of `list_spool_folder` with each file's `content`."""
+    spark = listed.sparkSession
+    location = Folder(spark, folder).escaped_uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = FileSystem.from_uri(location)
+        for batch in batches:
+            contents, held = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                with files.open_input_file(path) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or done == len(batch):
+                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartition(tasks, "path").mapInArrow(read, listed.withColumn("content", F.lit(b"")).schema)
+
+
+def file_id() -> Column:
+    """A file's event id. It follows from feed and name, so a rerun logs nothing twice."""
+    uuid_shape = "'^(.{8})(.{4})(.{4})(.{4})(.{12}).*', '$1-$2-$3-$4-$5'"
+    return F.expr(f"regexp_replace(sha2(concat(feed, '/', file_name), 256), {uuid_shape})")
+
+
+def spooled_deliveries(files: DataFrame, gate: Gate = Gate(), seq: Column | int = 0) -> DataFrame:
     """The finished, admitted files as deliveries, plus `file_name` and whether the text was `repaired`.
 
     Bytes are always read as UTF-8, with U+FFFD for ill-formed ones, after the size limit has been
-    applied to them as dropped. The id follows from feed and name, so a rerun logs nothing twice.
+    applied to them as dropped. `seq` orders the files of one instant.
     """
-    uuid_shape = "'^(.{8})(.{4})(.{4})(.{4})(.{12}).*', '$1-$2-$3-$4-$5'"
-    dropped = files.where(F.col("file_name").endswith(FINISHED_SUFFIX)).selectExpr(
-        f"regexp_replace(sha2(concat(feed, '/', file_name), 256), {uuid_shape}) AS delivery_id",
-        "0L AS seq",
+    finished = files.where(F.col("file_name").endswith(FINISHED_SUFFIX))
+    dropped = finished.withColumns({"delivery_id": file_id(), "seq": F.lit(seq).cast("bigint")}).selectExpr(
+        "delivery_id",
+        "seq",
         "feed AS event_type",
         "modified_at AS received_at",
         "string(NULL) AS request_ip",

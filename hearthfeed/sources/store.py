@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -21,14 +22,9 @@ from hearthfeed.files import Folder
 from hearthfeed.functions.times import utc_day
 from hearthfeed.operators.rows import replace_groups, union_all
 from hearthfeed.schema.tables import DAY_COLUMN, Table
-from hearthfeed.session import split_stacked_skewed_joins
 from hearthfeed.sources.landed import table_path
 from hearthfeed.workspace import output_folder
 
-# Readers merge a table's change sets on the fly. This many are combined into one, or folded into the
-# table if they have reached the given share of its rows, so rewrites stay in proportion to changes.
-MAX_CHANGE_SETS = 32
-_FOLD_SHARE = 0.2
 _WRITE_PREFIX = "write="
 
 # A first and a last UTC day, both included.
@@ -47,6 +43,10 @@ class Layout:
     parts: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
 
+    def scattered_days(self) -> list[date]:
+        """For a table laid out by day, the days that have more than one folder."""
+        return [day for day, folders in Counter(map(_day_of, self.parts)).items() if folders > 1]
+
 
 class Store:
     """The tables below one root folder. A root that does not exist yet is an empty store."""
@@ -152,10 +152,12 @@ class Snapshot:
         rows, change_sets = self._base(table, days), self.layouts.get(table.name, Layout()).change_sets
         if not change_sets:
             return rows
-        # Readers tend to join the result on the merge key again.
-        split_stacked_skewed_joins(self.store.spark)
-        current = self._latest_changes(table).where("NOT _removed").drop("_sequence", "_removed")
-        return replace_groups(rows, current, self._scan(table, change_sets).select(*table.merge_key).distinct())
+        changes = self._scan(table, change_sets, ", _sequence int, _removed boolean")
+        keys = changes.select(*table.merge_key).distinct()
+        if len(change_sets) > 1:
+            latest = changes.groupBy(*table.merge_key).agg(F.max("_sequence").alias("_sequence"))
+            changes = changes.join(latest, [*table.merge_key, "_sequence"], "left_semi")
+        return replace_groups(rows, changes.where("NOT _removed").select(table.columns), keys, table.member_key)
 
     def _base(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows before any change set."""
@@ -170,15 +172,6 @@ class Snapshot:
             return spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
         return union_all(frames)
 
-    def _latest_changes(self, table: Table) -> DataFrame:
-        """Per changed key, the rows and removals of the last change set that has it."""
-        change_sets = self.layouts[table.name].change_sets
-        changes = self._scan(table, change_sets, ", _sequence int, _removed boolean")
-        if len(change_sets) == 1:
-            return changes
-        latest = changes.groupBy(*table.merge_key).agg(F.max("_sequence").alias("_sequence"))
-        return changes.join(latest, [*table.merge_key, "_sequence"], "left_semi")
-
     def _scan(self, table: Table, folders: list[str], extra_ddl: str = "") -> DataFrame:
         base = f"{self.store.root}/{table.name}"
         reader = self.store.spark.read.schema(f"{table.ddl}{extra_ddl}, write string").option("basePath", base)
@@ -209,7 +202,8 @@ class Draft(Snapshot):
             self.replace(table, update(self.read(table)))
         else:
             untouched = [part for part in layout.parts if not _is_within(part, days)]
-            self.layouts[table.name] = Layout(parts=untouched + self._write(table, update(self.read(table, days))))
+            updated = _columns_of(table, update(self.read(table, days)))
+            self.layouts[table.name] = Layout(parts=untouched + self._write(table, updated))
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None, rewrite: bool = False) -> None:
         """Let `rows` replace the stored rows that share their merge key.
@@ -226,28 +220,20 @@ class Draft(Snapshot):
             changes = union_all([changes, cleared.select(*table.merge_key, F.lit(True).alias("_removed"))])
 
         if rewrite:
-            self.replace(table, replace_groups(self.read(table), rows, changes.select(*table.merge_key).distinct()))
-            return
-        self._write_change_set(table, changes, after=layout.change_sets)
-        if len(layout.change_sets) + 1 >= MAX_CHANGE_SETS:
-            self._compact(table)
+            keys = changes.select(*table.merge_key).distinct()
+            self.replace(table, replace_groups(self.read(table), rows, keys, table.member_key))
+        else:
+            written = self._write(table, changes.withColumn("_sequence", F.lit(len(layout.change_sets))))
+            self.layouts[table.name] = Layout(layout.landed, layout.parts, layout.change_sets + written)
+
+    def so_far(self) -> Snapshot:
+        """The tables as they are now, whatever is written next."""
+        return Snapshot(self.store, self.version, dict(self.layouts), dict(self.marks))
 
     def commit(self) -> Snapshot:
         """Make all writes and marks visible at once."""
         return self.store.publish(self.version, self.layouts, self.marks)
 
-    def _compact(self, table: Table) -> None:
-        changes = self._latest_changes(table)
-        if changes.count() < _FOLD_SHARE * self._base(table).count():
-            self._write_change_set(table, changes, after=[])
-        else:
-            self.replace(table, self.read(table))
-
-    def _write_change_set(self, table: Table, changes: DataFrame, after: list[str]) -> None:
-        layout = self.layouts[table.name]
-        written = self._write(table, changes.withColumn("_sequence", F.lit(len(after))))
-        self.layouts[table.name] = Layout(layout.landed, layout.parts, after + written)
-
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a fresh folder, and return it or, for a table laid out by day, its day folders."""
         folder = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}"
@@ -269,7 +255,11 @@ def _with_day(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _is_within(day_folder: str, days: Days) -> bool:
-    return days[0].isoformat() <= day_folder.rpartition("=")[2] <= days[1].isoformat()
+    return days[0] <= _day_of(day_folder) <= days[1]
+
+
+def _day_of(day_folder: str) -> date:
+    return date.fromisoformat(day_folder.rpartition("=")[2])
 
 
 def _columns_of(table: Table, rows: DataFrame) -> DataFrame:

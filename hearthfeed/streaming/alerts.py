@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthfeed.history.snapshots import SNAPSHOT_ORDER, snapshot_facts
 from hearthfeed.operators.rows import union_all, with_keys_of
 from hearthfeed.operators.timeline import Timeline, following, previous
 from hearthfeed.schema.tables import LISTINGS, Table, attributes
-from hearthfeed.sources.store import Draft
-from hearthfeed.streaming.ordering import NO_HOLD, ArrivalOrder
+from hearthfeed.sources.store import Draft, gather_by_day
+from hearthfeed.streaming.ordering import ArrivalOrder, Rewind
 from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 _SNAPSHOT = attributes(snapshot_id="bigint", listing_id="string", received_at="timestamp")
-PRICE_ALERTS = Table("price_alerts", _SNAPSHOT + attributes(old_price="bigint", new_price="bigint"))
+PRICE_ALERTS = Table(
+    "price_alerts", _SNAPSHOT + attributes(old_price="bigint", new_price="bigint"), day_of="received_at"
+)
 KNOWN_PRICES = Table("known_prices", attributes(listing_id="string", price="bigint"), merge_key=("listing_id",))
-ORDER = ArrivalOrder("price_alerts", _SNAPSHOT + attributes(price="bigint"), ("snapshot_id",))
+ORDER = ArrivalOrder("price_alerts", _SNAPSHOT + attributes(price="bigint"), ("listing_id",), ("snapshot_id",))
 
 
-def price_alerts(snapshots: DataFrame, hold: timedelta = NO_HOLD) -> StreamJob:
+def price_alerts(snapshots: DataFrame) -> StreamJob:
     """Append an alert for every snapshot that sets a price below the one known just before.
 
     Until the stream has priced a listing, its known price is that in the store's listing table.
-    Snapshots may land up to `hold` out of order.
+    A snapshot that lands late takes its place, and its listing's alerts since then are corrected.
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
         # A known price has no arrival, so it sorts before the listing's snapshots.
-        with cached(union_all([batch.distinct(), _known_prices(draft, batch)])) as prices:
+        with cached(union_all([batch, _known_prices(draft, batch)])) as prices:
             timeline = Timeline.of(prices, ["listing_id"], SNAPSHOT_ORDER)
             with cached(timeline.measure(old_price=previous("price"), next_price=following("price")).rows) as steps:
                 cuts = steps.where("price < old_price").withColumnRenamed("price", "new_price")
                 run_together(
                     batch.sparkSession,
-                    lambda: draft.append(PRICE_ALERTS, cuts),
+                    lambda: draft.append(PRICE_ALERTS, gather_by_day(cuts, PRICE_ALERTS)),
                     lambda: draft.upsert(KNOWN_PRICES, steps.where("next_price IS NULL")),
                 )
 
+    def rewind(draft: Draft, late: Rewind) -> None:
+        late.withdraw(draft, PRICE_ALERTS, F.col("received_at") >= late.since)
+        draft.upsert(KNOWN_PRICES, late.last_before, cleared=late.keys)
+
     priced = snapshot_facts(snapshots, "price").where("price IS NOT NULL")
-    return StreamJob(ORDER.job, priced, ORDER.enforce(step, hold))
+    return StreamJob(ORDER.job, priced, ORDER.enforce(step, rewind), (PRICE_ALERTS, KNOWN_PRICES, ORDER.history))
 
 
 def _known_prices(draft: Draft, batch: DataFrame) -> DataFrame:

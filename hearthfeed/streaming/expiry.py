@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,47 +11,51 @@ from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import union_all
 from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import Table, attributes
-from hearthfeed.sources.store import Draft, Snapshot, Store
-from hearthfeed.streaming.ordering import NO_HOLD, ArrivalOrder
+from hearthfeed.sources.store import Draft, Snapshot, Store, gather_by_day
+from hearthfeed.streaming.ordering import ArrivalOrder, Rewind
 from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 # `due_at` is the sweep that deletes the listing unless another snapshot comes first.
 _STATE = attributes(listing_id="string", snapshot_id="bigint", received_at="timestamp", due_at="timestamp")
 LIVE_LISTINGS = Table("live_listings", _STATE, merge_key=("listing_id",))
-EXPIRIES = Table("listing_expiries", _STATE)
-ORDER = ArrivalOrder("live_listings", _STATE, ("snapshot_id",))
+EXPIRIES = Table("listing_expiries", _STATE, day_of="due_at")
+ORDER = ArrivalOrder("live_listings", _STATE, ("listing_id",), ("snapshot_id",))
 
 
-def expiring_state(
-    snapshots: DataFrame, policy: RetentionPolicy = RetentionPolicy(), hold: timedelta = NO_HOLD
-) -> StreamJob:
+def expiring_state(snapshots: DataFrame, policy: RetentionPolicy = RetentionPolicy()) -> StreamJob:
     """Keep the live listings, and append every deletion by a sweep at each full UTC hour.
 
     Sweeps are not run one by one. Each snapshot knows the sweep that would delete it, and is deleted
     if that comes no later than the listing's next snapshot, or than the newest receive time so far.
-    Snapshots may land up to `hold` out of order.
+    A snapshot that lands late takes its place, and its listing's deletions since then are corrected.
     """
 
     def next_full_hour(time: Column | str) -> Column:
         return shift(floor_to(time, HOUR), HOUR)
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        _sweep_until(draft, batch, ORDER.reached_micros(draft))
+        _sweep_until(draft, batch, ORDER.clock_micros(draft))
+
+    def rewind(draft: Draft, late: Rewind) -> None:
+        is_later = F.col("due_at") > late.since
+        late.withdraw(draft, EXPIRIES, is_later)
+        draft.upsert(LIVE_LISTINGS, late.last_before.where(is_later | F.isnull("due_at")), cleared=late.keys)
 
     overdue_at = next_full_hour(shift("last_seen_at", policy.listing_days * DAY))
     can_expire = F.isnotnull("last_seen_at") & F.lit(policy.listing_days > 0)
     due_at = F.when(can_expire, F.greatest(overdue_at, next_full_hour("received_at")))
     states = snapshot_facts(snapshots, "last_seen_at").withColumn("due_at", due_at).select(LIVE_LISTINGS.columns)
-    return StreamJob(ORDER.job, states, ORDER.enforce(step, hold))
+    return StreamJob(ORDER.job, states, ORDER.enforce(step, rewind), (LIVE_LISTINGS, EXPIRIES, ORDER.history))
 
 
 def close_last_hour(store: Store) -> Snapshot:
-    """Run the sweep that ends the hour of the newest snapshot, once no more are expected in that hour."""
+    """Run the sweep that ends the hour of the newest snapshot. More of that hour may still land, as late ones."""
     draft = store.begin()
-    reached = ORDER.reached_micros(draft)
-    if reached is not None:
-        _sweep_until(draft, draft.read(LIVE_LISTINGS).limit(0), (reached // micros(HOUR) + 1) * micros(HOUR))
+    newest = ORDER.newest_micros(draft)
+    if newest is not None:
+        ORDER.advance_clock(draft, (newest // micros(HOUR) + 1) * micros(HOUR))
+        _sweep_until(draft, draft.read(LIVE_LISTINGS).limit(0), ORDER.clock_micros(draft))
     return draft.commit()
 
 
@@ -91,6 +93,6 @@ def _sweep_until(draft: Draft, batch: DataFrame, clock_micros: int) -> None:
         last = states.where("replaced_at IS NULL")
         run_together(
             batch.sparkSession,
-            lambda: draft.append(EXPIRIES, states.where(is_deleted)),
+            lambda: draft.append(EXPIRIES, gather_by_day(states.where(is_deleted), EXPIRIES)),
             lambda: draft.upsert(LIVE_LISTINGS, last.where(~is_deleted), cleared=last.where(is_deleted)),
         )

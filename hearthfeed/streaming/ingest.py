@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
-from hearthfeed.functions.times import HOUR, MINUTE, utc_day
 from hearthfeed.ingest.admission import Gate
-from hearthfeed.ingest.merge import append_events, merge_versions
+from hearthfeed.ingest.batches import in_batches
+from hearthfeed.ingest.merge import MERGED_TABLES, append_events, merge_versions
 from hearthfeed.ingest.versions import delivery_versions
-from hearthfeed.operators.rows import with_keys_of
-from hearthfeed.plans.ingest import admitted_events, stage_events
-from hearthfeed.plans.retention import stage_payload_budget, stage_retention
-from hearthfeed.retention.rules import RetentionPolicy
+from hearthfeed.plans.ingest import unlogged_events
 from hearthfeed.schema.tables import EVENTS
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
@@ -24,15 +18,11 @@ from hearthfeed.streaming.runner import StreamJob
 def event_log(deliveries: DataFrame, gate: Gate = Gate()) -> StreamJob:
     """Log every admitted delivery once, however often and late its row lands."""
 
-    def step(draft: Draft, batch: DataFrame) -> None:
-        # Copies share their receive time, so only the batch's own days of the log can hold one.
-        day = utc_day("received_at")
-        first, last = batch.agg(F.min(day), F.max(day)).first()
-        if first:
-            logged = with_keys_of(draft.read(EVENTS, (first, last)), batch.selectExpr("delivery_id AS id"), "id")
-            append_events(draft, admitted_events(batch, gate), logged)
+    def step(draft: Draft, landed: DataFrame) -> None:
+        for batch in in_batches(landed, gate):
+            append_events(draft, unlogged_events(batch, gate, batch.logged(draft)))
 
-    return StreamJob("event_log", deliveries, step)
+    return StreamJob("event_log", deliveries, step, (EVENTS,))
 
 
 def listing_state(deliveries: DataFrame, gate: Gate = Gate(), provider: str = PROVIDER) -> StreamJob:
@@ -41,35 +31,4 @@ def listing_state(deliveries: DataFrame, gate: Gate = Gate(), provider: str = PR
     def step(draft: Draft, batch: DataFrame) -> None:
         merge_versions(draft, delivery_versions(batch, gate, provider))
 
-    return StreamJob("listing_state", deliveries, step)
-
-
-def full_service(
-    deliveries: DataFrame, gate: Gate = Gate(), policy: RetentionPolicy = RetentionPolicy(), provider: str = PROVIDER
-) -> StreamJob:
-    """Log and apply deliveries, with row retention every hour and the payload budget every quarter.
-
-    The clock is the receive time. Retention is part of the first batch of its period, so the store
-    has a single writer and needs no lock.
-    """
-
-    def step(draft: Draft, batch: DataFrame) -> None:
-        clock = batch.agg(F.unix_seconds(F.max("received_at"))).first()[0]
-        if clock is None:
-            return
-        stage_events(draft, admitted_events(batch, gate), provider)
-        if hour := _enters_period(draft, "retention", clock, HOUR):
-            stage_retention(draft, hour, policy, rewrite=False)
-        if _enters_period(draft, "payload_budget", clock, 15 * MINUTE):
-            stage_payload_budget(draft, policy)
-
-    return StreamJob("full_service", deliveries, step)
-
-
-def _enters_period(draft: Draft, task: str, clock_seconds: int, every: timedelta) -> datetime | None:
-    """The start of the period that the clock is in, if `task` has not yet run in it; that is then recorded."""
-    start = clock_seconds - clock_seconds % int(every.total_seconds())
-    if start <= draft.marks.get(f"period:{task}", start - 1):
-        return None
-    draft.marks[f"period:{task}"] = start
-    return datetime.fromtimestamp(start, UTC)
+    return StreamJob("listing_state", deliveries, step, MERGED_TABLES)

@@ -1,83 +1,133 @@
-"""Arrival order for steps whose answers are final once given."""
+"""Arrival order for steps whose answers depend on it, in whatever order the rows land.
+
+A job's narrow rows are kept in a table by day. Usually a batch comes after all of them, and the step
+needs nothing but its own state. When a row lands late, only its key is taken back to that time: what was
+written about the key since is withdrawn, and the step sees the key's rows from then on again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import micros
+from hearthfeed.functions.times import day_at, micros
+from hearthfeed.operators.ranking import latest_per_key
+from hearthfeed.operators.rows import with_keys_of
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.schema.tables import Attribute, Table
-from hearthfeed.sources.store import Draft, Snapshot
+from hearthfeed.sources.store import Draft, Snapshot, gather_by_day
 from hearthfeed.streaming.runner import Step
-from hearthfeed.workspace import cached
+from hearthfeed.workspace import staged
+
+
+@dataclass(frozen=True)
+class Rewind:
+    """The `keys` that go back to the time `since`, and the row that each had `last_before` it, if any."""
+
+    keys: DataFrame
+    since_micros: int
+    last_before: DataFrame
+
+    @property
+    def since(self) -> Column:
+        return F.timestamp_micros(F.lit(self.since_micros))
+
+    def withdraw(self, draft: Draft, table: Table, is_later: Column) -> None:
+        """Remove these keys' rows that are later. Only the days from `since` on are rewritten."""
+
+        def without_them(rows: DataFrame) -> DataFrame:
+            later = rows.where(is_later)
+            others = join_skewed(later, self.keys, self.keys.columns, "left_anti", spread_by=rows.columns)
+            return gather_by_day(rows.where(~is_later).unionByName(others), table)
 
-NO_HOLD = timedelta(0)
+        draft.update_days(table, (day_at(self.since_micros), date.max), without_them)
 
 
 @dataclass(frozen=True)
 class ArrivalOrder:
-    """The order (`received_at`, *`tie_breakers`) of the rows, with the given `attributes`, of one job."""
+    """One job's rows, ordered within each `key` by `received_at` and the `tie_breakers`.
+
+    The last tie-breaker identifies a row. With a `memory`, rows further apart cannot affect each other.
+    """
 
     job: str
     attributes: tuple[Attribute, ...]
+    key: tuple[str, ...]
     tie_breakers: tuple[str, ...]
+    memory: timedelta | None = None
 
     @property
-    def held_rows(self) -> Table:
-        """Rows that wait in case earlier ones are still to land."""
-        return Table(f"{self.job}_held", self.attributes)
+    def history(self) -> Table:
+        """Every row that the job has taken, once."""
+        return Table(f"{self.job}_history", self.attributes, day_of="received_at")
 
-    @property
-    def late_rows(self) -> Table:
-        """Rows that landed after their place had been passed: repeats, or later than the hold allows."""
-        return Table(f"{self.job}_late", self.attributes)
+    def newest_micros(self, snapshot: Snapshot) -> int | None:
+        """The latest receive time so far."""
+        return snapshot.marks.get(f"newest:{self.job}")
+
+    def clock_micros(self, snapshot: Snapshot) -> int | None:
+        """The time up to which answers have been given. A row received no later than this is late."""
+        return snapshot.marks.get(f"clock:{self.job}")
 
-    def reached_micros(self, snapshot: Snapshot) -> int | None:
-        """The receive time, in microseconds, of the newest row that the step has been given."""
-        return snapshot.marks.get(self._mark, [None])[0]
+    def advance_clock(self, draft: Draft, to_micros: int) -> None:
+        _raise_mark(draft, f"clock:{self.job}", to_micros)
 
-    def enforce(self, step: Step, hold: timedelta = NO_HOLD) -> Step:
-        """Give `step` only rows that come after all that it has seen; within a batch they are unsorted.
+    def enforce(self, step: Step, rewind: Callable[[Draft, Rewind], None]) -> Step:
+        """Give `step` each row once, after all earlier rows of its key; within a batch they are unsorted.
 
-        A row is released once one has been received `hold` after it, so rows may land that much out
-        of order. Without a hold there is no delay, but the batches themselves must be in order.
+        Where that takes going back, `rewind` is first asked to put the job's tables as they then were.
         """
 
         def ordered_step(draft: Draft, batch: DataFrame) -> None:
-            with cached(batch.unionByName(draft.read(self.held_rows))) as rows:
-                is_late = self._is_late(rows, draft)
-                is_held = ~is_late & _is_recent(rows, hold)
-                is_due = ~is_late & ~is_held
-                newest, late = rows.agg(F.max(F.when(is_due, self._position)), F.count_if(is_late)).first()
-                if late:
-                    draft.append(self.late_rows, rows.where(is_late))
-                if hold or draft.has(self.held_rows):
-                    draft.replace(self.held_rows, rows.where(is_held))
-                if newest:
-                    draft.marks[self._mark] = list(newest)
-                    step(draft, rows.where(is_due))
+            received, row_id = F.unix_micros("received_at"), self.tie_breakers[-1]
+            with staged(batch.dropDuplicates([row_id])) as landed:
+                first, last = landed.agg(F.min(received), F.max(received)).first()
+                if first is None:
+                    return
+                clock, before = self.clock_micros(draft), draft.so_far()
+                _raise_mark(draft, f"newest:{self.job}", last)
+                self.advance_clock(draft, last)
+                if clock is None or first > clock:
+                    draft.append(self.history, gather_by_day(landed, self.history))
+                    step(draft, landed)
+                    return
+                repeats = with_keys_of(before.read(self.history, (day_at(first), day_at(last))), landed, row_id)
+                with staged(landed.join(repeats, row_id, "left_anti")) as new:
+                    draft.append(self.history, gather_by_day(new, self.history))
+                    self._step_back(draft, before, new, new.where(received <= clock), step, rewind)
 
         return ordered_step
 
-    @property
-    def _mark(self) -> str:
-        return f"position:{self.job}"
-
-    @property
-    def _position(self) -> Column:
-        return F.struct(F.unix_micros("received_at").alias("micros"), *self.tie_breakers)
-
-    def _is_late(self, rows: DataFrame, snapshot: Snapshot) -> Column:
-        if self._mark not in snapshot.marks:
-            return F.lit(False)
-        reached = F.struct(*map(F.lit, snapshot.marks[self._mark]))
-        return self._position <= reached.cast(rows.select(self._position).schema[0].dataType)
-
-
-def _is_recent(rows: DataFrame, hold: timedelta) -> Column:
-    received = F.unix_micros("received_at")
-    clock = rows.agg(F.max(received)).first()[0] if hold else None
-    return F.lit(False) if clock is None else received > clock - micros(hold)
+    def _step_back(
+        self,
+        draft: Draft,
+        before: Snapshot,
+        new: DataFrame,
+        late: DataFrame,
+        step: Step,
+        rewind: Callable[[Draft, Rewind], None],
+    ) -> None:
+        since = late.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        if since is None:
+            step(draft, new)
+            return
+        with staged(late.select(*self.key).distinct()) as keys:
+
+            def history_of_keys(first_day: date, last_day: date) -> DataFrame:
+                rows = before.read(self.history, (first_day, last_day))
+                return join_skewed(rows, keys, self.key, "left_semi", spread_by=self.tie_breakers)
+
+            is_earlier = F.unix_micros("received_at") < since
+            remembered_from = date.min if self.memory is None else day_at(since - micros(self.memory))
+            earlier = history_of_keys(remembered_from, day_at(since)).where(is_earlier)
+            rewind(draft, Rewind(keys, since, latest_per_key(earlier, self.key, ["received_at", *self.tie_breakers])))
+            with staged(new.unionByName(history_of_keys(day_at(since), date.max).where(~is_earlier))) as again:
+                step(draft, again)
+
+
+def _raise_mark(draft: Draft, mark: str, value: int) -> None:
+    draft.marks[mark] = max(value, draft.marks.get(mark, value))

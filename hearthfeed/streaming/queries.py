@@ -2,10 +2,7 @@
 
 Output, state and checkpoint lie in the store at `root`, by default a new one. Given the same `root`
 again, a run resumes where the last one stopped and takes only the files that have landed since.
-
-Jobs that take rows in any order work through the table in batches of bounded size. Nothing bounds
-how far a landed table's files are out of order, so jobs that need arrival order take a backlog as
-one batch, which is spread over the cluster like any other.
+A backlog is worked off in batches of bounded size, and its rows may have landed in any order.
 """
 
 from __future__ import annotations
@@ -20,9 +17,9 @@ from hearthfeed.ingest.classify import outcome
 from hearthfeed.ingest.merge import LISTING_TABLES, listings_with_child_counts
 from hearthfeed.operators.rows import row_counts
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES
-from hearthfeed.sources.landed import stream_in_batches, stream_table
+from hearthfeed.sources.landed import stream_in_batches
 from hearthfeed.sources.store import working_store
-from hearthfeed.streaming import alerts, expiry, ingest, retries, summary, traffic
+from hearthfeed.streaming import alerts, expiry, ingest, retries, service, summary, traffic
 
 
 def stream_event_log(
@@ -63,7 +60,7 @@ def stream_listing_state(spark: SparkSession, sf_dir: str, root: str | None = No
 
 def stream_full_service(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The size of each stored table after the delivery stream has been ingested, with retention on its clock."""
-    job = ingest.full_service(stream_in_batches(spark, sf_dir, DELIVERIES))
+    job = service.full_service(stream_in_batches(spark, sf_dir, DELIVERIES))
     state = job.catch_up(working_store(spark, sf_dir, STORED_TABLES, root))
     return row_counts({table.name: state.read(table) for table in STORED_TABLES})
 
@@ -95,18 +92,18 @@ def stream_live_dashboard(spark: SparkSession, sf_dir: str, root: str | None = N
 
 def stream_first_deliveries(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The admitted deliveries that are not retries."""
-    job = retries.first_deliveries(stream_table(spark, sf_dir, DELIVERIES))
+    job = retries.first_deliveries(stream_in_batches(spark, sf_dir, DELIVERIES))
     return job.catch_up(working_store(spark, root=root)).read(retries.FIRST_DELIVERIES)
 
 
 def stream_price_alerts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The snapshots that lower a listing's price."""
-    job = alerts.price_alerts(stream_table(spark, sf_dir, SNAPSHOTS))
+    job = alerts.price_alerts(stream_in_batches(spark, sf_dir, SNAPSHOTS))
     return job.catch_up(working_store(spark, sf_dir, [LISTINGS], root)).read(alerts.PRICE_ALERTS)
 
 
 def stream_state_with_retention(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Every listing's fate under upserts and hourly expiry, up to the sweep after the last snapshot."""
     store = working_store(spark, root=root)
-    expiry.expiring_state(stream_table(spark, sf_dir, SNAPSHOTS)).catch_up(store)
+    expiry.expiring_state(stream_in_batches(spark, sf_dir, SNAPSHOTS)).catch_up(store)
     return expiry.listing_lives(expiry.close_last_hour(store))

@@ -9,49 +9,55 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import HOUR, floor_to, micros, micros_between
 from hearthfeed.ingest.admission import Gate
-from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.rows import replace_groups, union_all
 from hearthfeed.schema.tables import Table, attributes
-from hearthfeed.sources.store import Draft
-from hearthfeed.streaming.ordering import NO_HOLD, ArrivalOrder
+from hearthfeed.sources.store import Draft, gather_by_day
+from hearthfeed.streaming.ordering import ArrivalOrder, Rewind
 from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 FIRST_DELIVERIES = Table(
     "first_deliveries",
     attributes(delivery_id="string", event_type="string", received_at="timestamp", body_sha256="string"),
+    day_of="received_at",
 )
 RECENT_BODIES = Table("recent_bodies", attributes(event_type="string", body_sha256="string", last_at="timestamp"))
-ORDER = ArrivalOrder("first_deliveries", FIRST_DELIVERIES.attributes + attributes(seq="bigint"), ("seq", "delivery_id"))
 
 
-def first_deliveries(
-    deliveries: DataFrame, gate: Gate = Gate(), retry_within: timedelta = HOUR, hold: timedelta = NO_HOLD
-) -> StreamJob:
+def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: timedelta = HOUR) -> StreamJob:
     """Append each admitted delivery unless its feed sent the same body at most `retry_within` before.
 
     Within a period of that length only a body's first delivery can pass, so each period is reduced
     to its first delivery and last time before anything is ordered. The state holds only the bodies
-    that are recent enough to cause another retry. Deliveries may land up to `hold` out of order.
+    that are recent enough to cause another retry. A delivery that lands late takes its place, and one
+    that it turns into a retry is withdrawn.
     """
-    body = ["event_type", "body_sha256"]
+    body = ("event_type", "body_sha256")
+    facts = FIRST_DELIVERIES.attributes + attributes(seq="bigint")
+    order = ArrivalOrder("first_deliveries", facts, body, ("seq", "delivery_id"), memory=retry_within)
 
     def step(draft: Draft, batch: DataFrame) -> None:
         periods = batch.groupBy(*body, floor_to("received_at", retry_within).alias("period")).agg(
             F.min(F.struct("received_at", "seq", "delivery_id")).alias("first"), F.max("received_at").alias("last_at")
         )
-        in_order = Window.partitionBy(body).orderBy("last_at")
+        in_order = Window.partitionBy(*body).orderBy("last_at")
         neighbours = {"before": F.lag("last_at").over(in_order), "after": F.lead("last_at").over(in_order)}
         is_retry = micros_between("before", "first.received_at") <= micros(retry_within)
-        horizon = ORDER.reached_micros(draft) - micros(retry_within)
+        horizon = order.clock_micros(draft) - micros(retry_within)
 
         with cached(union_all([periods, draft.read(RECENT_BODIES)]).withColumns(neighbours)) as seen:
             passed = seen.where(F.isnotnull("first") & ~is_retry.eqNullSafe(True)).select(*body, "first.*")
             recent = seen.where(F.isnull("after") & (F.unix_micros("last_at") >= horizon))
             run_together(
                 batch.sparkSession,
-                lambda: draft.append(FIRST_DELIVERIES, passed),
+                lambda: draft.append(FIRST_DELIVERIES, gather_by_day(passed, FIRST_DELIVERIES)),
                 lambda: draft.replace(RECENT_BODIES, recent),
             )
 
-    fingerprinted = gate.admit(deliveries).withColumn("body_sha256", F.sha2("body", 256))
-    return StreamJob(ORDER.job, fingerprinted.select(ORDER.held_rows.columns), ORDER.enforce(step, hold))
+    def rewind(draft: Draft, late: Rewind) -> None:
+        late.withdraw(draft, FIRST_DELIVERIES, F.col("received_at") >= late.since)
+        as_then = late.last_before.selectExpr(*body, "received_at AS last_at")
+        draft.replace(RECENT_BODIES, replace_groups(draft.read(RECENT_BODIES), as_then, late.keys))
+
+    fingerprinted = gate.admit(deliveries).withColumn("body_sha256", F.sha2("body", 256)).select(order.history.columns)
+    return StreamJob(order.job, fingerprinted, order.enforce(step, rewind), (FIRST_DELIVERIES, order.history))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthfeed.plans.compaction import stage_compaction
+from hearthfeed.schema.tables import Table
 from hearthfeed.sources.store import Draft, Snapshot, Store
 
 Step = Callable[[Draft, DataFrame], None]
@@ -19,12 +21,17 @@ Step = Callable[[Draft, DataFrame], None]
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and the `step` that stages each of its micro-batches in a draft."""
+    """A stream and the `step` that stages each of its micro-batches in a draft.
+
+    A running stream is its store's only writer, so it compacts its own `tables`, once in `compact_every` batches.
+    """
 
     name: str
     rows: DataFrame
     step: Step
+    tables: tuple[Table, ...]
     output_mode: str = "append"
+    compact_every: int = 100
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as '1 minute', or else until it has caught up."""
@@ -39,6 +46,8 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
                 return
             self.step(draft, batch)
+            if (number + 1) % self.compact_every == 0:
+                stage_compaction(draft, self.tables)
             draft.marks[f"stream:{self.name}"] = progress
             draft.commit()
 

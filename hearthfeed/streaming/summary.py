@@ -55,7 +55,8 @@ def market_summary(snapshots: DataFrame) -> StreamJob:
                 lambda: draft.replace(MARKET_SUMMARY, summary),
             )
 
-    return StreamJob(MARKET_SUMMARY.name, snapshot_facts(snapshots, "price", *GROUP_COLUMNS), step)
+    facts = snapshot_facts(snapshots, "price", *GROUP_COLUMNS)
+    return StreamJob(MARKET_SUMMARY.name, facts, step, (COUNTED_LISTINGS,))
 
 
 def _contribution(listings: DataFrame, sign: int) -> DataFrame:

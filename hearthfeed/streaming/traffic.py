@@ -77,7 +77,7 @@ def sender_sessions(events: DataFrame, gap: timedelta = 10 * MINUTE) -> StreamJo
             touched = touched.select(SESSIONS.columns)
             draft.upsert(SESSIONS, _chain(bursts.unionByName(touched), gap), cleared=touched)
 
-    return StreamJob(SESSIONS.name, events.select("request_ip", "received_at", "error"), step)
+    return StreamJob(SESSIONS.name, events.select("request_ip", "received_at", "error"), step, (SESSIONS,))
 
 
 def _windowed(events: DataFrame, max_lateness: str | None, *keys: Column) -> GroupedData:
@@ -85,7 +85,7 @@ def _windowed(events: DataFrame, max_lateness: str | None, *keys: Column) -> Gro
 
 
 def _upserting(table: Table, windows: DataFrame) -> StreamJob:
-    return StreamJob(table.name, windows, lambda draft, changed: draft.upsert(table, changed), output_mode="update")
+    return StreamJob(table.name, windows, lambda draft, changed: draft.upsert(table, changed), (table,), "update")
 
 
 def _chain(spans: DataFrame, gap: timedelta) -> DataFrame:

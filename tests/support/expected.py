@@ -6,10 +6,11 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import timedelta
 from itertools import combinations
 
-from hearthfeed.schema.fields import scalars
+from hearthfeed.schema.fields import Kind, optional, scalars
 from hearthfeed.schema.listing import IMAGE, LISTING
 from hearthfeed.schema.tables import (
     DELIVERIES,
@@ -141,11 +142,8 @@ def service_cycle(data_dir):
         yield {"table_name": table.name} | {stage: len(rows[table.name]) for stage, rows in stages.items()}
 
 
-@answer
-def stream_full_service(data_dir):
-    newest = max(row["received_at"] for row in landed_rows(data_dir, DELIVERIES))
-    hour = newest.replace(minute=0, second=0, microsecond=0)
-    tables = stored(data_dir).ingest(admitted(data_dir)).expire(hour - timedelta(days=7), hour - timedelta(days=1))
+def served_table_sizes(data_dir):
+    tables = stored(data_dir).serve(admitted(data_dir))
     return [{name: len(rows) for name, rows in tables.rows().items()}]
 
 
@@ -158,8 +156,7 @@ def payload_bytes_total(data_dir):
     return [totals]
 
 
-@answer
-def jdbc_publish(data_dir):
+def published_columns(data_dir):
     for table in STORED_TABLES:
         rows = landed_rows(data_dir, table)
         for name, ddl, _ in table.attributes:
@@ -315,15 +312,72 @@ def listing_change_feed(data_dir):
         }
 
 
-@answer
-def log_replay_audit(data_dir):
-    tables = stored(data_dir)
+def logged_winners(tables: Tables):
     bodies = [
         row | {"delivery_id": key, "seq": 0, "body": row["payload"]}
         for key, row in tables.events.items()
         if row["error"] is None and row["payload"] is not None and row["event_type"] in (NOTIFICATION, EXPORT)
     ]
-    for key, winner in winners(versions(by_hand.in_arrival_order(bodies))).items():
+    return winners(versions(by_hand.in_arrival_order(bodies)))
+
+
+@answer
+def store_repair(data_dir):
+    tables, replayed = stored(data_dir), []
+    quarantined = dict.fromkeys([*tables.listings, *tables.images, *tables.price_points], 0)
+    for key in quarantined:
+        images = sorted(tables.images.pop(key, []), key=lambda image: image["id"], reverse=True)
+        if tables.listings.get(key, {}).get("last_webhook_event_id") in tables.events:
+            tables.images[key] = list({image["position"]: image for image in images}.values())
+            quarantined[key] = len(images) - len(tables.images[key])
+        else:
+            points = tables.price_points.pop(key, [])
+            quarantined[key] = bool(tables.listings.pop(key, None)) + len(images) + len(points)
+    for key, winner in logged_winners(tables).items():
+        if key not in tables.listings or tables.listings[key]["last_received_at"] < winner.row["last_received_at"]:
+            tables.apply([winner])
+            replayed.append(key)
+    for key in {*quarantined, *replayed}:
+        yield {column: tables.listings.get(key, {}).get(column) for column in ("last_webhook_event_id", PRICE)} | {
+            "id": key,
+            "quarantined": quarantined.get(key, 0),
+            "replayed": key in replayed,
+            "images": len(tables.images[key]),
+            "price_points": len(tables.price_points[key]),
+        }
+
+
+@answer
+def payload_schema_drift(data_dir):
+    names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+    def visit(value, path, field):
+        yield path, names[type(value)], field is not None
+        if isinstance(value, list):
+            entry_field = replace(field, kind=Kind.OBJECT) if field and field.kind is Kind.ARRAY else None
+            for entry in value:
+                yield from visit(entry, f"{path}[]", entry_field)
+        elif isinstance(value, dict):
+            members = {member.name: member for member in field.members} if field and field.kind is Kind.OBJECT else {}
+            for key, member in value.items():
+                yield from visit(member, path + "." + re.sub(r"[.\[\\]", r"\\\g<0>", key), members.get(key))
+
+    seen = defaultdict(list)
+    for row in admitted(data_dir):
+        shape = (*LISTING, optional("type")) if row["event_type"] == NOTIFICATION else by_hand.SHAPES[EXPORT]
+        if (value := parse(row["body"])) is not NOT_JSON:
+            for place in visit(value, "$", optional("", Kind.OBJECT, *shape)):
+                seen[row["event_type"], *place].append((row["received_at"], row["delivery_id"]))
+    for key, rows in seen.items():
+        totals = len(rows), len(set(rows)), min(rows)[0], max(rows)[0]
+        columns = "event_type", "path", "json_type", "known", "occurrences", "deliveries", "first_at", "last_at"
+        yield dict(zip(columns, key + totals, strict=True))
+
+
+@answer
+def log_replay_audit(data_dir):
+    tables = stored(data_dir)
+    for key, winner in logged_winners(tables).items():
         old, new = tables.listings.get(key, {}), winner.row
         if not old or old["last_received_at"] < new["last_received_at"]:
             yield {

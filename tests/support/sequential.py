@@ -11,8 +11,9 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
 
 import numpy as np
 
@@ -288,9 +289,8 @@ class Tables:
 
     def apply(self, in_order: Iterable[Version]) -> Tables:
         for key, winner in winners(in_order).items():
-            self.listings[
-                key
-            ], self.images[key], self.price_points[key] = winner.row, winner.images, winner.price_points
+            self.listings[key] = winner.row
+            self.images[key], self.price_points[key] = winner.images, winner.price_points
         return self
 
     def ingest(self, deliveries: list[dict]) -> Tables:
@@ -307,6 +307,16 @@ class Tables:
         }
         return self
 
+    def serve(self, deliveries: list[dict]) -> Tables:
+        """Ingest hour by hour, with a sweep at the start of every hour from the first delivery's to the last's."""
+        hours = groupby(deliveries, lambda row: row["received_at"].replace(minute=0, second=0, microsecond=0))
+        by_hour = {hour: list(rows) for hour, rows in hours}
+        hour = min(by_hour)
+        while hour <= max(by_hour):
+            self.expire(hour - timedelta(days=7), hour - timedelta(days=1)).ingest(by_hour.get(hour, []))
+            hour += timedelta(hours=1)
+        return self
+
     def rows(self) -> dict[str, list[dict]]:
         return {
             "webhook_events": list(self.events.values()),

@@ -35,6 +35,8 @@ def test_a_day_in_the_life_of_a_store(run, tmp_path):
     text = "SELECT id FROM classifieds WHERE provider = :name"
     assert run("sql", text, *store, "--param", "name", "feed") == [{"id": uid(2)}]
     assert [row["violations"] for row in run("check", *store)] == [0] * 12
+    assert run("repair", *store) == [{"quarantined": 0, "replayed": 0}]
+    assert run("compact", *store) == [{"version": 5}]
     assert run("unused", *store, "--keep-commits", 1)[0]["folders"]
 
 

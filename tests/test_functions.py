@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.addresses import AddressRule, address_key
 from hearthfeed.functions.arrays import kept_images_sql, kept_price_points_sql
+from hearthfeed.functions.extreme_json import parse_json, print_json
 from hearthfeed.functions.json_text import stored_text
 from hearthfeed.functions.times import HOUR, floor_to, parse_time_sql, shift, utc_day, week_start
 from hearthfeed.functions.validation import shape_faults
@@ -36,6 +37,18 @@ def test_only_exactly_one_json_value_parses(spark):
     assert dict(zip(bodies, parses)) == {body: sequential.parse(body) is not sequential.NOT_JSON for body in bodies}
 
 
+def test_the_parser_for_deep_bodies_agrees_with_the_plain_one():
+    marks = [*'{}[],:" \n\\1-.e0', '"a"', '"a":', "null", "NaN", "[]", "{}"]
+    texts = ['{"b": [1, {"a": 2, "a": "é"}], "a": 5e2}', "{[]: 1}", '{"a" 1}', '{"a": 1,}', "[1,]", "[1}", "1 1", "1]["]
+    opening, closing = '{"k": ' * 12_000, "}" * 12_000
+    for text in [*texts, *draw(st.lists(st.sampled_from(marks), max_size=5).map("".join), 60)]:
+        if (value := sequential.parse(text)) is sequential.NOT_JSON:
+            with pytest.raises(ValueError):
+                parse_json(opening + text + closing)
+        else:
+            assert print_json(parse_json(opening + text + closing)) == opening + sequential.printed(value) + closing
+
+
 def test_payloads_are_stored_in_canonical_form(spark):
     numbers = st.integers(-(10**15), 10**15) | st.builds(
         lambda m, e: float(f"{m}e{e}"), st.integers(-999, 999), st.integers(-30, 15)

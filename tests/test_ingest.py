@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthfeed.functions.addresses import AddressRule
+from hearthfeed.functions.validation import NO_FAULTS
+from hearthfeed.ingest import batches
 from hearthfeed.ingest.admission import MAX_BODY_BYTES, Gate
 from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.feeds import NOTIFICATIONS, Feed
 from hearthfeed.ingest.merge import LISTING_TABLES
 from hearthfeed.ingest.value_rules import between, rule_violations
 from hearthfeed.plans import ingest as jobs
-from hearthfeed.plans.ingest import backfill_snapshots, ingest_deliveries, log_deliveries
+from hearthfeed.plans.ingest import backfill_snapshots, export_receipts, ingest_deliveries, log_deliveries
+from hearthfeed.plans.retention import enforce_payload_budget
+from hearthfeed.retention.rules import RetentionPolicy
+from hearthfeed.schema.listing import PROPERTY_TYPES
 from hearthfeed.schema.tables import (
     DELIVERIES,
     EVENTS,
@@ -27,7 +32,7 @@ from hearthfeed.schema.tables import (
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import Store
 from tests.support import expected, sequential
-from tests.support.builders import ABSENT, at, delivery, document, export, frame, image, snapshot, uid
+from tests.support.builders import ABSENT, EXPORT, at, delivery, document, export, frame, image, snapshot, uid
 from tests.support.compare import assert_same_rows, landed_rows, rows_of, tuples_of
 
 OUTDATED = {"meta.lastModifiedAt": "2020-01-01T00:00:00Z", "media": ABSENT, "transaction.price.history": []}
@@ -174,6 +179,56 @@ def test_value_rules_report_what_was_expected_and_received(spark):
     assert tuples_of(own, "listing_id", "expected") == [(uid(number), "100 to 200") for number in (1, 2, 3)]
 
 
+def test_every_fault_of_an_export_is_located_and_its_good_items_meet_the_rules_too(spark):
+    items = [
+        document(1, {"status": ABSENT}),
+        document(2, {"property.type": "castle"}),
+        document(3, {"media.images": [image(1, "first"), image(2, 1.5)]}),
+        7,
+    ]
+    sent = [export(1, items), export(2, {}), delivery(3, "null"), delivery(4, {"items": []}, EXPORT)]
+    found = rule_violations(classify(frame(spark, DELIVERIES, sent)))
+    assert [row[1:] for row in tuples_of(found)] == [
+        (0, uid(1), "$.status", "missing", "an object", None),
+        (1, uid(2), "$.property.type", "unknown_value", f"one of {', '.join(PROPERTY_TYPES)}", "castle"),
+        (2, uid(3), "$.media.images[0].position", "invalid", "a whole number", '"first"'),
+        (2, uid(3), "$.media.images[1].position", "invalid", "a whole number", "1.5"),
+        (3, None, "$", "invalid", "an object", "7"),
+        (None, None, "$.items", "invalid", "an array", "{}"),
+        (0, None, "$", "invalid", "an object", "null"),
+        (None, None, "$.exportId", "missing", "a string", None),
+    ]
+
+
+def test_bodies_beyond_the_limits_of_sparks_parser_are_valid_and_keep_their_payload(spark, store):
+    deep = "[" * 100_000 + "]" * 100_000
+    fields = [f'"z": {"[" * 999}{"]" * 999}', f'"z": 0.{"5" * 1200}', f'"{"z" * 60_000}": 1', f'"z": {deep}']
+    bodies = [f"{json.dumps(document(n))[:-1]}, {field}}}" for n, field in enumerate([*fields, f'"z": {deep}]'])]
+    state = ingest_deliveries(store, frame(spark, DELIVERIES, [delivery(*sent) for sent in enumerate(bodies)]))
+    assert tuples_of(state.read(LISTINGS), "id") == [(uid(number),) for number in range(4)]
+    fields[1] = '"z": 0.5555555555555556'
+    assert [row[1:] for row in tuples_of(state.read(EVENTS), "id", "error", "payload")] == [
+        *((None, f"{sequential.printed(document(n))[:-1]}, {field}}}") for n, field in enumerate(fields)),
+        ("invalid_json: the body is not exactly one JSON value", None),
+    ]
+
+
+def test_a_replay_into_the_log_parses_nothing(spark, store):
+    rows = frame(spark, DELIVERIES, [delivery(number, document(number)) for number in (1, 2, 2)])
+    log_deliveries(store, rows)
+    tripwire = Feed(NOTIFICATIONS.name, lambda name: F.expr(f"nvl(raise_error(to_json({name})), {NO_FAULTS})"))
+    assert log_deliveries(store, rows, Gate((tripwire,))).read(EVENTS).count() == 2
+
+
+def test_a_backlog_is_ingested_in_batches_and_receipts_outlast_the_payloads(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "BATCH_ROWS_PER_CORE", 0)
+    sent = [export(n, [document(1, price=n), document(n)], received_at=at(hours=30 * n)) for n in (2, 3)]
+    state = ingest_deliveries(store, frame(spark, DELIVERIES, sent * 2))
+    assert state.version == len(state.layouts[LISTINGS.name].change_sets) == 1
+    assert enforce_payload_budget(store, RetentionPolicy(payload_bytes=1)) == 2
+    assert tuples_of(export_receipts(store.snapshot()), "items", "current_listings") == [(2, 1), (2, 2)]
+
+
 def test_a_stopped_backfill_resumes_and_a_finished_one_changes_nothing(spark, tmp_path, awkward_dir, monkeypatch):
     store = Store.from_landed(spark, str(tmp_path), awkward_dir, LISTING_TABLES)
     snapshots, apply_settled = read_table(spark, awkward_dir, SNAPSHOTS), jobs.apply_settled

@@ -1,19 +1,28 @@
 """Properties of the physical plans that small data would never reveal but large data depends on."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthfeed.catalog import ready_made_queries
 from hearthfeed.ingest.admission import Gate
-from hearthfeed.ingest.classify import classify
+from hearthfeed.ingest.batches import in_batches
+from hearthfeed.ingest.classify import classify, log_rows
 from hearthfeed.ingest.merge import winners
 from hearthfeed.ingest.versions import event_versions
+from hearthfeed.matching.publishers import firm_networks
+from hearthfeed.models.price import PriceModel, priced_offers
 from hearthfeed.operators.rows import as_lookup
-from hearthfeed.retention.rules import RetentionPolicy, sweep_listings
-from hearthfeed.schema.tables import DELIVERIES, LISTINGS
+from hearthfeed.operators.skew import join_skewed
+from hearthfeed.plans.ingest import unlogged_events
+from hearthfeed.retention.rules import RetentionPolicy, cascade, sweep_listings
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS
 from hearthfeed.sources.landed import read_table
-from tests.support.builders import NOW
+from hearthfeed.sources.store import working_store
+from tests.support.builders import NOW, image, land, listing, uid
+from tests.support.compare import tuples_of
 
 QUERIES = ready_made_queries()
 
@@ -33,9 +42,19 @@ def plan_of(rows) -> str:
 
 def test_bodies_are_parsed_once_in_the_jvm_and_only_winners_are_shuffled(large, sample_dir):
     plan = plan_of(winners(event_versions(classify(Gate().admit(read_table(large, sample_dir, DELIVERIES))))))
-    assert plan.count("parseJson") == plan.count("sha2(") == plan.count("Exchange") == 1
+    assert plan.count("parseJson(concat(") == plan.count("sha2(") == plan.count("Exchange") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
-    assert "Python" not in plan
+    # Python is sent only what the JVM's parser has refused.
+    assert plan.count("Python") == plan.count("ArrowEvalPython [reparse(CASE WHEN (isnull(_parsed") == 1
+
+
+def test_logging_shuffles_the_bodies_once(large, sample_dir):
+    (batch,) = in_batches(read_table(large, sample_dir, DELIVERIES), Gate())
+    logged = batch.logged(working_store(large, sample_dir, [EVENTS]).snapshot(), at_any_time=True)
+    rows = log_rows(unlogged_events(batch, Gate(), logged))
+    plan = large._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan)
+    assert [bool(re.search("body#|payload#|document#", columns)) for columns in shuffled].count(True) == 1
 
 
 @pytest.mark.parametrize(
@@ -80,3 +99,59 @@ def test_a_hot_key_in_a_join_with_an_aggregate_is_split(spark):
     joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session in which neither a broadcast nor adaptive execution can rescue a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    return session
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """A third of the listings share a town and a phone, and a third of the images belong to one listing."""
+    owners = {number: number if number % 3 else 0 for number in range(1500)}
+    columns = ("location_department", "location_city_insee_code", "publisher_phone")
+    listings = [
+        listing(number, publisher_siren=str(number), property_area=50.0, **dict.fromkeys(columns, str(owner)))
+        for number, owner in owners.items()
+    ]
+    images = [image(number, number, classified_id=uid(owner)) for number, owner in owners.items()]
+    return land(tmp_path_factory.mktemp("hot"), {LISTINGS: listings, IMAGES: images})
+
+
+def assert_spread(rows, column, hot_value):
+    """No task of the last stage holds as much as half of the hot key's 500 rows."""
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in found if row[column] == hot_value)
+    assert tasks.total() == 500 and max(tasks.values()) < 250
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(unaided, how):
+    rows = unaided.range(1500).selectExpr("id", "CASE id % 3 WHEN 0 THEN 300 WHEN 1 THEN id END AS key")
+    lookup = unaided.range(900).selectExpr("int(id % 600) AS key", "id AS found")
+    joined = join_skewed(rows, lookup, ["key"], how, spread_by=["id"])
+    assert tuples_of(joined) == tuples_of(rows.join(lookup, "key", how))
+    assert_spread(joined, "key", None if how == "left_anti" else 300)
+
+
+def test_the_children_of_a_hot_listing_are_spread(unaided, hot_dir):
+    draft = working_store(unaided, hot_dir, [LISTINGS, IMAGES]).begin()
+    assert_spread(cascade(draft.read(IMAGES), draft.read(LISTINGS)), "classified_id", uid(0))
+    draft.upsert(IMAGES, draft.read(IMAGES).where("position = 1"))
+    assert_spread(draft.read(IMAGES), "classified_id", uid(0))
+
+
+def test_a_giant_network_of_firms_is_spread(unaided, hot_dir):
+    assert_spread(firm_networks(read_table(unaided, hot_dir, LISTINGS)), "network_id", "0")
+
+
+def test_the_offers_of_a_hot_town_are_spread(spark, unaided, hot_dir, tmp_path):
+    PriceModel.train(priced_offers(read_table(spark, hot_dir, LISTINGS)), str(tmp_path))
+    predicted = PriceModel.load(unaided, str(tmp_path)).predict(priced_offers(read_table(unaided, hot_dir, LISTINGS)))
+    assert_spread(predicted, "location_city_insee_code", "0")

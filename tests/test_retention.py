@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from hearthfeed.audit.integrity import constraint_violations
 from hearthfeed.plans import cycle
+from hearthfeed.plans.repair import QUARANTINE, StoreBeyondRepairError, repair_store
 from hearthfeed.plans.retention import enforce_payload_budget, run_retention
 from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import (
@@ -59,7 +61,54 @@ def test_ages_spare_referenced_events_and_rows_at_the_cutoff(spark, store):
     ]
     assert ids(store, EVENTS) == [uid(9001), uid(9004)]
     assert not violations({table: store.snapshot().read(table) for table in STORED_TABLES})
+    files = set(Path(store.root).rglob("*.parquet"))
     assert tuples_of(run_retention(store, NOW)) == [(0, 0, 1, 1, 0, 2)]
+    assert set(Path(store.root).rglob("*.parquet")) == files
+
+
+def test_retention_rewrites_only_the_tables_and_days_that_lose_a_row(spark, store):
+    tables = {
+        LISTINGS: [listing(5)],
+        IMAGES: [image(1, 1, classified_id=uid(5))],
+        EVENTS: [event(days, at(days=-days)) for days in (0, 1, 3, 5)],
+    }
+    before = fill(spark, store, tables).layouts
+    run_retention(store, NOW)
+    after = store.snapshot().layouts
+    assert after.pop(EVENTS.name).parts == [day for day in before.pop(EVENTS.name).parts if "2024-06-07" not in day]
+    assert after == before
+
+
+def test_a_repair_keeps_faulty_rows_whole_and_a_second_one_changes_nothing(spark, store):
+    tables = {
+        EVENTS: [event(1, at(hours=-1)), event(3, payload=json.dumps(document(2, price=7)))],
+        LISTINGS: [listing(1), listing(2, title="Event lost")],
+        IMAGES: [image(number, 1, classified_id=uid(owner)) for number, owner in [(10, 1), (11, 1), (12, 2)]],
+        PRICE_POINTS: [{"classified_id": uid(4), "timestamp": NOW, "value": 1}],
+    }
+    before = fill(spark, store, tables)
+    assert tuples_of(repair_store(store)) == [
+        (uid(1), 1, False, uid(9001), 200_000, 1, 0),
+        (uid(2), 2, True, uid(9003), 7, 1, 1),
+        (uid(4), 1, False, None, None, 0, 0),
+    ]
+    after = store.snapshot()
+    assert after.layouts[EVENTS.name] == before.layouts[EVENTS.name]
+    set_aside = tuples_of(after.read(QUARANTINE[LISTINGS]), "table_name", "reason", "title")
+    assert set_aside == [("classifieds", "missing_event", "Event lost")]
+    assert tuples_of(after.read(QUARANTINE[IMAGES]), "id", "reason") == [
+        (uid(11), "position_taken"),
+        (uid(12), "missing_listing"),
+    ]
+    assert tuples_of(repair_store(store), "quarantined", "replayed") == [(0, False)] * 2
+    assert store.snapshot().version == after.version
+
+
+def test_a_repair_that_would_leave_a_broken_key_commits_nothing(spark, store):
+    before = fill(spark, store, {EVENTS: [event(1), event(1)], LISTINGS: [listing(2)]})
+    with pytest.raises(StoreBeyondRepairError, match="webhook_events breaks primary_key"):
+        repair_store(store)
+    assert store.snapshot().version == before.version
 
 
 def test_caps_break_ties_by_id_and_do_not_count_referenced_events(spark, store):
@@ -122,7 +171,7 @@ def test_a_cycle_resumes_between_ingest_and_retention(spark, store, monkeypatch)
         patch.setattr(cycle, "stage_retention", stop)
         cycle.run_cycle(store, deliveries, now, policy=policy)
 
-    monkeypatch.setattr(cycle, "stage_events", stop)
+    monkeypatch.setattr(cycle, "stage_deliveries", stop)
     assert tuples_of(cycle.run_cycle(store, deliveries, now, policy=policy)) == [
         ("classified_images", 0, 2, 1),
         ("classified_price_history", 0, 2, 1),
@@ -130,7 +179,7 @@ def test_a_cycle_resumes_between_ingest_and_retention(spark, store, monkeypatch)
         ("webhook_events", 0, 3, 1),
     ]
     assert ids(store, EVENTS, "payload") == [None]
-    assert ids(store, ARRIVALS) == [uid(1)]
+    assert ids(store, ARRIVALS) == [uid(1), uid(2)]
     assert ids(store, REJECTS, "reason") == []
 
 

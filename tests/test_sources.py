@@ -1,17 +1,20 @@
 """Files, SQL views and JDBC. The bodies and damaged lines are made up for the tests."""
 
+import math
+import os
+
 import pytest
 
-from hearthfeed.plans.ingest import ingest_spool
+from hearthfeed.ingest.admission import Gate
+from hearthfeed.plans.spool import catch_up_spool
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, STORED_TABLES
 from hearthfeed.sources import jdbc
-from hearthfeed.sources.body_files import read_spool_folder
 from hearthfeed.sources.json_lines import read_json_lines, stream_json_lines, write_json_lines
-from hearthfeed.sources.queries import table_scan
+from hearthfeed.sources.queries import jdbc_publish, table_scan
 from hearthfeed.sources.store import working_store
 from hearthfeed.sources.views import run_sql
 from hearthfeed.streaming.ingest import event_log
-from tests.support import sequential
+from tests.support import expected, sequential
 from tests.support.builders import NOTIFICATION, at, delivery, document, event, frame, land, uid
 from tests.support.compare import assert_same_rows, landed_rows, tuples_of
 
@@ -42,19 +45,32 @@ def test_json_lines_can_feed_a_stream_job(spark, store, tmp_path):
     assert tuples_of(log, "id", "error") == [(uid(5001), None)]
 
 
-def test_a_spool_folder_is_ingested_once_however_often_it_is_read(spark, store, tmp_path):
-    folder = tmp_path / "spool" / NOTIFICATION
-    folder.mkdir(parents=True)
-    (folder / "good.json").write_text(delivery(1, document(1))["body"])
-    (folder / "latin.json").write_bytes(b'"caf\xe9"')
-    (folder / "half.json.tmp").write_text("{")
+def test_every_file_of_a_spool_folder_is_accounted_for_and_a_rerun_changes_nothing(spark, store, tmp_path):
+    first, second = (delivery(1, document(1, price=price))["body"].encode() for price in (1, 2))
+    files = {
+        "_a.json": (NOTIFICATION, first, ("valid", 1, 0, 0, 0)),
+        "_b %41.json": (NOTIFICATION, second, ("valid", 1, 1, 1, 1)),
+        "empty.json": (NOTIFICATION, b"", ("empty_body", 1, 0, 0, 0)),
+        "half.json.tmp": (NOTIFICATION, b"{", ("unfinished", 0, 0, 0, 0)),
+        "large.json": ("other", bytes(2001), ("too_large", 0, 0, 0, 0)),
+        "latin.json": (f"2024-06-13/{NOTIFICATION}", b'"' + b"\xe9" * 1998 + b'"', ("schema_invalid", 1, 0, 0, 0)),
+        "stray.json": ("other", first, ("unknown_feed", 0, 0, 0, 0)),
+    }
+    for number, (name, (feed, content, _)) in enumerate(files.items()):
+        path = tmp_path / "a spool" / feed / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        # All fall in one millisecond, against the order of their names.
+        os.utime(path, ns=(0, int(at().timestamp()) * 10**9 + 900_000 - 1000 * number))
 
     for _ in range(2):
-        snapshot = ingest_spool(store, read_spool_folder(spark, str(tmp_path / "spool")))
-    assert tuples_of(snapshot.read(LISTINGS), "id") == [(uid(1),)]
-    assert tuples_of(snapshot.read(EVENTS), "error", "body_sha256") == [
-        (None, sequential.sha256((folder / "good.json").read_text())),
-        ("schema_invalid: $ is invalid", sequential.sha256('"caf\N{REPLACEMENT CHARACTER}"')),
+        receipts = catch_up_spool(store, str(tmp_path / "a spool"), Gate(max_body_bytes=2000))
+        assert tuples_of(receipts) == [(name, *receipt) for name, (_, _, receipt) in files.items()]
+    state = store.snapshot()
+    assert state.version == 1 and tuples_of(state.read(LISTINGS), "transaction_price_current") == [(2,)]
+    assert tuples_of(state.read(EVENTS).where("error IS NOT NULL"), "error", "received_at", "body_sha256") == [
+        ("invalid_json: empty body", at(), sequential.sha256("")),
+        ("schema_invalid: $ is invalid", at(), sequential.sha256('"' + "\N{REPLACEMENT CHARACTER}" * 1998 + '"')),
     ]
 
 
@@ -65,9 +81,30 @@ def test_sql_parameters_are_values_and_not_text(spark, awkward_dir):
     assert tuples_of(table_scan(spark, awkward_dir, listing_id=uid(3)), "id") == [(uid(3),)]
 
 
-def test_published_tables_read_back_unchanged_and_replace_the_earlier_ones(spark, sample_dir, awkward_dir):
+@pytest.fixture(scope="module")
+def finite_dir(awkward_dir, tmp_path_factory):
+    """The awkward tables, with null for the numbers that Derby cannot hold."""
+
+    def finite(row):
+        return {name: value for name, value in row.items() if not isinstance(value, float) or math.isfinite(value)}
+
+    tables = {table: map(finite, landed_rows(awkward_dir, table)) for table in STORED_TABLES}
+    return land(tmp_path_factory.mktemp("finite"), tables)
+
+
+def test_what_is_published_is_described_like_its_source(spark, sample_dir, finite_dir):
+    for folder in (sample_dir, finite_dir):
+        assert_same_rows(jdbc_publish(spark, folder), expected.published_columns(folder))
+
+
+def test_a_number_that_the_database_cannot_hold_is_refused_by_name(spark, awkward_dir):
+    with pytest.raises(ValueError, match="classifieds: property_area"):
+        jdbc_publish(spark, awkward_dir)
+
+
+def test_published_tables_read_back_unchanged_and_replace_the_earlier_ones(spark, sample_dir, finite_dir):
     with jdbc.embedded_database(spark) as database:
-        for folder in (awkward_dir, sample_dir):
+        for folder in (finite_dir, sample_dir):
             jdbc.publish(working_store(spark, folder, STORED_TABLES).snapshot(), database)
             for table in STORED_TABLES:
                 assert_same_rows(jdbc.read_published(spark, database, table), landed_rows(folder, table))

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from hearthfeed import workspace
+from hearthfeed.plans.compaction import compact_tables
 from hearthfeed.schema.tables import EVENTS, Table, attributes
-from hearthfeed.sources import store as store_module
 from hearthfeed.sources.store import ConcurrentCommitError, Store
 from tests.support.builders import at, event, frame, land, uid
 from tests.support.compare import tuples_of
@@ -39,8 +39,7 @@ def test_writes_show_in_the_draft_but_to_others_only_after_the_commit(spark, sto
 
 
 @pytest.mark.parametrize("rewrite", [False, True])
-def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark, store, monkeypatch, rewrite):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
+def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark, store, rewrite):
     steps = [
         (["a1", "a2", "b1", "c1"], [], ["a1", "a2", "b1", "c1"]),
         (["a3", "d1"], ["a-", "b-"], ["a3", "c1", "d1"]),
@@ -51,17 +50,21 @@ def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark
         upsert(store, notes(spark, *rows), cleared=notes(spark, *cleared), rewrite=rewrite)
     states = [store.snapshot(version) for version in range(1, 5)]
     assert [list(map("".join, tuples_of(state.read(NOTES)))) for state in states] == [shown for *_, shown in steps]
-    assert [len(state.layouts["notes"].change_sets) for state in states] == ([0] * 4 if rewrite else [0, 1, 2, 0])
-
-
-def test_small_changes_to_a_large_table_are_combined_without_rewriting_it(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
-    first = upsert(store, notes(spark, "a1", "b1", "c1", *((str(number), "") for number in range(50))))
-    upsert(store, notes(spark, "a2"), cleared=notes(spark, "b-"))
-    upsert(store, notes(spark, "a3", "c2"))
-    last = upsert(store, notes(spark, "c3"))
-    assert last.layouts["notes"].parts == first.layouts["notes"].parts and len(last.layouts["notes"].change_sets) == 1
-    assert tuples_of(last.read(NOTES).where("text <> ''")) == [("a", "3"), ("c", "3")]
+    assert [len(state.layouts["notes"].change_sets) for state in states] == ([0] * 4 if rewrite else [0, 1, 2, 3])
+
+
+def test_compaction_leaves_one_folder_per_table_or_day_and_the_same_rows(spark, store):
+    for number in range(4):
+        draft = store.begin()
+        draft.upsert(NOTES, notes(spark, f"a{number}", f"{number}x"), cleared=notes(spark, "1-"))
+        draft.append(EVENTS, frame(spark, EVENTS, [event(number, at(days=min(number, 1)))]))
+        before = draft.commit()
+    after = compact_tables(store, [NOTES, EVENTS])
+    assert list(map("".join, tuples_of(after.read(NOTES)))) == ["0x", "2x", "3x", "a3"]
+    assert tuples_of(after.read(EVENTS)) == tuples_of(before.read(EVENTS))
+    assert [(len(layout.parts), len(layout.change_sets)) for layout in after.layouts.values()] == [(1, 0), (2, 0)]
+    assert after.layouts[EVENTS.name].parts[0] == before.layouts[EVENTS.name].parts[0]
+    assert compact_tables(store, [NOTES, EVENTS]).layouts == after.layouts
 
 
 def test_the_second_of_two_concurrent_writers_is_refused(spark, store):

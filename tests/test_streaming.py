@@ -2,7 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -13,50 +13,50 @@ from hearthfeed.catalog import plain_sql, ready_made_queries
 from hearthfeed.functions.addresses import AddressRule
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.merge import LISTING_TABLES, listings_with_child_counts
+from hearthfeed.operators.rows import row_counts
 from hearthfeed.retention.rules import RetentionPolicy
-from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES
 from hearthfeed.sources.landed import stream_table
 from hearthfeed.sources.store import Store
-from hearthfeed.streaming import alerts, expiry, ingest, retries, summary, traffic
-from tests.support import expected
-from tests.support.builders import arrow_table, at, delivery, document, event, snapshot, uid
+from hearthfeed.streaming import alerts, expiry, ingest, retries, service, summary, traffic
+from hearthfeed.streaming.runner import StreamJob
+from tests.support import expected, sequential
+from tests.support.builders import arrow_table, at, delivery, document, event, land, snapshot, uid
 from tests.support.compare import assert_same_rows, landed_rows, run_duckdb, tuples_of
 
 PRIVATE_NETWORK = Gate(address_rule=AddressRule.parse("10.0.0.0/8"))
+OVERDUE = {"meta.lastSeenAt": "2024-01-01T00:00:00Z"}
 
 
 def table_of(table, *dropped):
     return lambda store: store.snapshot().read(table).drop(*dropped)
 
 
-# Per ready-made query: its input, whether batches must follow arrival order, its job and its result.
+def table_sizes(store):
+    return row_counts({table.name: store.snapshot().read(table) for table in STORED_TABLES})
+
+
+# Per ready-made query: its input, its job and its result.
 JOBS = {
-    "stream_event_log": (
-        DELIVERIES,
-        False,
-        lambda rows: ingest.event_log(rows, PRIVATE_NETWORK),
-        table_of(EVENTS, "error"),
-    ),
+    "stream_full_service": (DELIVERIES, service.full_service, table_sizes),
+    "stream_event_log": (DELIVERIES, lambda rows: ingest.event_log(rows, PRIVATE_NETWORK), table_of(EVENTS, "error")),
     "stream_listing_state": (
         DELIVERIES,
-        False,
         ingest.listing_state,
         lambda store: listings_with_child_counts(store.snapshot()),
     ),
-    "stream_events_per_minute": (EVENTS, False, traffic.minute_counts, table_of(traffic.MINUTE_COUNTS)),
-    "stream_error_rate": (EVENTS, False, traffic.error_rates, table_of(traffic.ERROR_RATES)),
-    "stream_sender_sessions": (EVENTS, False, traffic.sender_sessions, table_of(traffic.SESSIONS)),
+    "stream_events_per_minute": (EVENTS, traffic.minute_counts, table_of(traffic.MINUTE_COUNTS)),
+    "stream_error_rate": (EVENTS, traffic.error_rates, table_of(traffic.ERROR_RATES)),
+    "stream_sender_sessions": (EVENTS, traffic.sender_sessions, table_of(traffic.SESSIONS)),
     "stream_live_dashboard": (
         SNAPSHOTS,
-        False,
         summary.market_summary,
         table_of(summary.MARKET_SUMMARY, "priced", "price_sum"),
     ),
-    "stream_first_deliveries": (DELIVERIES, True, retries.first_deliveries, table_of(retries.FIRST_DELIVERIES)),
-    "stream_price_alerts": (SNAPSHOTS, True, alerts.price_alerts, table_of(alerts.PRICE_ALERTS)),
+    "stream_first_deliveries": (DELIVERIES, retries.first_deliveries, table_of(retries.FIRST_DELIVERIES)),
+    "stream_price_alerts": (SNAPSHOTS, alerts.price_alerts, table_of(alerts.PRICE_ALERTS)),
     "stream_state_with_retention": (
         SNAPSHOTS,
-        True,
         expiry.expiring_state,
         lambda store: expiry.listing_lives(expiry.close_last_hour(store)),
     ),
@@ -87,15 +87,14 @@ def forget_last_batch(job, store):
 
 
 def run_in_batches(spark, folder: Path, data_dir: str, name: str):
-    table, ordered, make_job, result = JOBS[name]
+    table, make_job, result = JOBS[name]
     rows = landed_rows(data_dir, table)
     Random(4).shuffle(rows)
-    if ordered:
-        rows.sort(key=lambda row: [row.get(key) for key in ("received_at", "seq", "delivery_id", "snapshot_id")])
     third = len(rows) // 3
     landing = Landing(spark, folder / "landing", table)
-    store = Store.from_landed(spark, str(folder / "store"), data_dir, LISTING_TABLES)
-    job = make_job(landing.stream)
+    stored = STORED_TABLES if make_job is service.full_service else LISTING_TABLES
+    store = Store.from_landed(spark, str(folder / "store"), data_dir, stored)
+    job = replace(make_job(landing.stream), compact_every=2)
 
     # Unless the table's key rules that out, some rows land again in a later batch.
     again = 0 if table.primary_key else 5
@@ -108,20 +107,41 @@ def run_in_batches(spark, folder: Path, data_dir: str, name: str):
 
 
 @pytest.fixture(scope="module")
-def batched_results(spark, tmp_path_factory, awkward_dir):
+def service_dir(tmp_path_factory, awkward_dir):
+    """The awkward tables as the full service expects them: a delivery that is already logged has its event's time."""
+    tables = {table: landed_rows(awkward_dir, table) for table in (DELIVERIES, *STORED_TABLES)}
+    logged_at = {row["id"]: row["received_at"] for row in tables[EVENTS]}
+    for row in tables[DELIVERIES]:
+        row["received_at"] = logged_at.get(row["delivery_id"], row["received_at"])
+    return land(tmp_path_factory.mktemp("service"), tables)
+
+
+@pytest.fixture(scope="module")
+def batched_results(spark, tmp_path_factory, awkward_dir, service_dir):
+    folders = dict.fromkeys(JOBS, awkward_dir) | {"stream_full_service": service_dir}
     with ThreadPoolExecutor(5) as pool:
         return {
-            name: pool.submit(run_in_batches, spark, tmp_path_factory.mktemp(name), awkward_dir, name) for name in JOBS
+            name: pool.submit(run_in_batches, spark, tmp_path_factory.mktemp(name), folder, name)
+            for name, folder in folders.items()
         }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batching_repeats_and_a_restart_do_not_change_the_result(batched_results, awkward_dir, name):
-    stated = plain_sql(ready_made_queries()[name])
-    answer = run_duckdb(stated, awkward_dir).to_pylist() if stated else expected.ANSWERS[name](awkward_dir)
+def test_batching_repeats_and_a_restart_do_not_change_the_result(batched_results, awkward_dir, service_dir, name):
+    if stated := plain_sql(ready_made_queries()[name]):
+        answer = run_duckdb(stated, awkward_dir).to_pylist()
+    elif name in expected.ANSWERS:
+        answer = expected.ANSWERS[name](awkward_dir)
+    else:
+        answer = expected.served_table_sizes(service_dir)
     assert_same_rows(batched_results[name].result(), answer)
 
 
+def test_the_ready_made_service_equals_an_hour_by_hour_run_on_the_sample(spark, sample_dir):
+    sizes = ready_made_queries()["stream_full_service"](spark, sample_dir)
+    assert_same_rows(sizes, expected.served_table_sizes(sample_dir))
+
+
 def test_a_ready_made_stream_resumes_from_its_root(spark, tmp_path):
     landing, query = Landing(spark, tmp_path, EVENTS), ready_made_queries()["stream_events_per_minute"]
     for number in (1, 2):
@@ -146,45 +166,89 @@ def test_a_lateness_limit_closes_old_minutes(spark, store, tmp_path):
     assert tuples_of(store.snapshot().read(traffic.MINUTE_COUNTS)) == [(at(), 1), (at(hours=5), 2)]
 
 
-def test_old_bodies_are_forgotten_and_rows_out_of_order_are_kept_aside(spark, store, tmp_path):
+def test_old_bodies_are_forgotten_and_a_late_delivery_still_takes_its_place(spark, store, tmp_path):
     landing = Landing(spark, tmp_path, DELIVERIES)
-    sent = [
-        delivery(n, body, received_at=at(hours=hours)) for n, (body, hours) in enumerate(zip("abbc", [0, 1, 2, 0.5]))
-    ]
-    landing.add(sent[:2], sent[2:])
+    times = zip("aabbac", [0, 1.5, 2.75, 3.5, 0.75, 0.5])
+    sent = [delivery(n, body, received_at=at(hours=hours)) for n, (body, hours) in enumerate(times)]
+    landing.add(sent[:4], sent[3:])
     state = retries.first_deliveries(landing.stream).catch_up(store)
-    assert tuples_of(state.read(retries.FIRST_DELIVERIES), "delivery_id") == [(uid(5000),), (uid(5001),)]
-    assert tuples_of(state.read(retries.RECENT_BODIES), "last_at") == [(at(hours=2),)]
-    assert tuples_of(state.read(retries.ORDER.late_rows), "delivery_id") == [(uid(5003),)]
+    passed = [tuples_of(each.read(retries.FIRST_DELIVERIES), "delivery_id") for each in (store.snapshot(1), state)]
+    assert passed == [[(uid(5000 + n),) for n in numbers] for numbers in ([0, 1, 2], [0, 2, 5])]
+    assert tuples_of(state.read(retries.RECENT_BODIES), "last_at") == [(at(hours=3.5),)]
 
 
-def test_a_hold_puts_rows_that_land_out_of_order_in_their_place(spark, store, tmp_path):
+def test_a_late_snapshot_corrects_its_own_listings_alerts(spark, store, tmp_path):
     first, second, third, fourth = (
-        snapshot(hour, at(hours=hour), document(1, price=price)) for hour, price in {0: 9, 2: 5, 3: 7, 9: 1}.items()
+        snapshot(day, at(days=day), document(1, price=price)) for day, price in {0: 9, 2: 5, 3: 7, 9: 1}.items()
     )
+    others = [snapshot(20 + day, at(days=day), document(2, price=100 - day)) for day in (0, 1, 3)]
     landing = Landing(spark, tmp_path, SNAPSHOTS)
-    landing.add([first, third], [fourth, second, third])
-    state = alerts.price_alerts(landing.stream, hold=timedelta(hours=2)).catch_up(store)
-    assert tuples_of(state.read(alerts.PRICE_ALERTS), "old_price", "new_price") == [(9, 5)]
-    assert tuples_of(state.read(alerts.KNOWN_PRICES), "price") == [(7,)]
-    assert tuples_of(state.read(alerts.ORDER.held_rows), "price") == [(1,)]
-    assert state.read(alerts.ORDER.late_rows).isEmpty()
+    landing.add([first, third, *others], [fourth, second, third])
+    state = alerts.price_alerts(landing.stream).catch_up(store)
+    assert tuples_of(state.read(alerts.PRICE_ALERTS), "old_price", "new_price") == [(7, 1), (9, 5), (99, 97), (100, 99)]
+    assert tuples_of(state.read(alerts.KNOWN_PRICES), "price") == [(1,), (97,)]
+    before, after = (each.layouts[alerts.PRICE_ALERTS.name].parts for each in (store.snapshot(1), state))
+    assert before[0] == after[0]
+
+
+def test_a_snapshot_may_land_in_an_hour_that_was_already_closed(spark, tmp_path):
+    landing, query = Landing(spark, tmp_path, SNAPSHOTS), ready_made_queries()["stream_state_with_retention"]
+    for number, changes, fate in [(1, OVERDUE, (False, 1, at(hours=1))), (2, {}, (True, 0, None))]:
+        landing.add([snapshot(number, at(minutes=number), document(1, changes))])
+        assert tuples_of(query(spark, str(tmp_path), root=str(tmp_path / "store"))) == [(uid(1), number, *fate)]
+
+
+def test_the_folder_list_stays_short_after_many_batches(spark, store, tmp_path):
+    landing = Landing(spark, tmp_path, EVENTS)
+    landing.add(*([event(number)] for number in range(9)))
+    job = StreamJob("copy", landing.stream, lambda draft, rows: draft.append(EVENTS, rows), (EVENTS,), compact_every=4)
+    state = job.catch_up(store)
+    assert (state.read(EVENTS).count(), len(state.layouts[EVENTS.name].parts)) == (9, 2)
 
 
 def test_a_sweep_runs_before_a_snapshot_of_the_same_instant(spark, store, tmp_path):
-    overdue = {"meta.lastSeenAt": "2024-01-01T00:00:00Z"}
     landing = Landing(spark, tmp_path, SNAPSHOTS)
-    landing.add([snapshot(n, at(), document(n, overdue)) for n in (1, 2)], [snapshot(3, at(hours=1), document(1))])
+    landing.add([snapshot(n, at(), document(n, OVERDUE)) for n in (1, 2)], [snapshot(3, at(hours=1), document(1))])
     state = expiry.expiring_state(landing.stream).catch_up(store)
     assert tuples_of(state.read(expiry.EXPIRIES), "snapshot_id", "due_at") == [(1, at(hours=1)), (2, at(hours=1))]
     assert tuples_of(state.read(expiry.LIVE_LISTINGS), "listing_id", "snapshot_id") == [(uid(1), 3)]
 
 
 def test_the_full_service_runs_retention_once_an_hour(spark, store, tmp_path):
-    overdue = {"meta.lastSeenAt": "2024-01-01T00:00:00Z"}
     landing = Landing(spark, tmp_path, DELIVERIES)
-    landing.add([delivery(1, document(1))], [delivery(2, document(2, overdue))], [delivery(7300, "[]")])
-    final = ingest.full_service(landing.stream, policy=RetentionPolicy(event_hours=1, payload_bytes=10)).catch_up(store)
+    landing.add([delivery(1, document(1))], [delivery(2, document(2, OVERDUE))], [delivery(7300, "[]")])
+    policy = RetentionPolicy(event_hours=1, payload_bytes=10)
+    final = service.full_service(landing.stream, policy=policy).catch_up(store)
     assert tuples_of(store.snapshot(2).read(LISTINGS), "id") == [(uid(1),), (uid(2),)]
     assert tuples_of(final.read(LISTINGS), "id") == [(uid(1),)]
     assert tuples_of(final.read(EVENTS), "id", "payload") == [(uid(5001), None), (uid(12300), "[]")]
+    assert tuples_of(final.read(service.RETENTION_RUNS)) == [(at(), 0, 0, 1), (at(hours=2), 1, 1, 0)]
+
+
+def test_the_full_service_ends_as_if_run_hour_by_hour_whatever_the_batches(spark, tmp_path):
+    def sent(number, hours, body, **columns):
+        return delivery(number, body, received_at=at(hours=hours), **columns)
+
+    fresh, superseding = sent(1, 0, document(1)), sent(2, 1, document(1, OVERDUE))
+    first, second, third = (sent(10 + n, hours, document(2, price=n)) for n, hours in enumerate([0, 2, 40]))
+    new, not_yet_swept = sent(20, 40.1, document(3)), sent(21, 40.2, document(3, OVERDUE))
+    refused = sent(30, 400 * 24, document(4), feed="unheard-of")
+    rows = [fresh, superseding, first, second, third, new, not_yet_swept, refused]
+    by_hand = sequential.Tables().serve(sequential.admitted(rows)).rows()
+    assert [row["id"] for row in by_hand[LISTINGS.name]] == [uid(2), uid(3)]
+    assert [row["id"] for row in by_hand[EVENTS.name]] == [uid(5000 + number) for number in (11, 12, 20, 21)]
+
+    def run(name, batches):
+        landing = Landing(spark, tmp_path / name, DELIVERIES)
+        landing.add(*batches)
+        return service.full_service(landing.stream).catch_up(Store(spark, str(tmp_path / name / "store")))
+
+    batchings = {
+        "at once": [rows],
+        "late": [[fresh, superseding, first, third, new], [refused], [fresh, second, not_yet_swept]],
+        "backwards": [[third, new, not_yet_swept], [second, superseding], [first, fresh]],
+    }
+    with ThreadPoolExecutor() as pool:
+        for state in pool.map(run, batchings, batchings.values()):
+            for table in STORED_TABLES:
+                assert_same_rows(state.read(table).drop("error"), by_hand[table.name])
