@@ -1,4 +1,7 @@
-"""Ready-made queries for the dashboard, over a folder of landed tables."""
+"""Ready-made queries for the dashboard, over a folder of landed tables.
+
+Given a `root`, a query reads the latest commit of the store there instead.
+"""
 
 from __future__ import annotations
 
@@ -10,93 +13,117 @@ from hearthfeed.dashboard import cards
 from hearthfeed.dashboard.cards import CardFilter
 from hearthfeed.dashboard.refresh import ranked_cards, refresh_dashboard
 from hearthfeed.defaults import AS_OF
-from hearthfeed.schema.tables import EVENTS, LISTINGS
+from hearthfeed.schema.tables import EVENTS, LISTINGS, Table
 from hearthfeed.sources.landed import read_table
-from hearthfeed.sources.store import working_store
+from hearthfeed.sources.store import Store, working_store
 
 
-def dashboard_refresh(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, sf_dir: str, now: datetime = AS_OF, root: str | None = None) -> DataFrame:
     """Write all twelve cards, and return the three ranked ones for every choice of both filters."""
-    source = working_store(spark, sf_dir, [LISTINGS, EVENTS]).snapshot()
-    return ranked_cards(refresh_dashboard(source, working_store(spark), now))
+    source = Store(spark, root) if root else working_store(spark, sf_dir, [LISTINGS, EVENTS])
+    return ranked_cards(refresh_dashboard(source.snapshot(), working_store(spark), now))
 
 
 def dashboard_filter(
-    spark: SparkSession, sf_dir: str, transaction_type: str = "sale", property_type: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    transaction_type: str = "sale",
+    property_type: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The listings behind the filtered cards, for drilling down from a chart."""
     shown = ("id", "property_id", "property_type", "location_department", "source_domain", "transaction_price_current")
-    return _filtered(spark, sf_dir, transaction_type, property_type).select(*shown)
+    return _filtered(spark, sf_dir, transaction_type, property_type, root).select(*shown)
 
 
-def listings_by_type(spark: SparkSession, sf_dir: str, property_type: str | None = None) -> DataFrame:
+def listings_by_type(
+    spark: SparkSession, sf_dir: str, property_type: str | None = None, root: str | None = None
+) -> DataFrame:
     """Listings per property type and transaction type."""
-    return cards.listings_by_type(CardFilter(property_type=property_type).apply(read_table(spark, sf_dir, LISTINGS)))
+    return cards.listings_by_type(CardFilter(property_type=property_type).apply(_read(spark, sf_dir, LISTINGS, root)))
 
 
 def listings_by_department(
-    spark: SparkSession, sf_dir: str, transaction_type: str = "sale", property_type: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    transaction_type: str = "sale",
+    property_type: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The 20 departments with most listings."""
-    return cards.listings_by_department(_filtered(spark, sf_dir, transaction_type, property_type))
+    return cards.listings_by_department(_filtered(spark, sf_dir, transaction_type, property_type, root))
 
 
-def listings_by_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+def listings_by_status(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Listings per current status."""
-    return cards.listings_by_status(read_table(spark, sf_dir, LISTINGS))
+    return cards.listings_by_status(_read(spark, sf_dir, LISTINGS, root))
 
 
 def avg_price_by_department(
-    spark: SparkSession, sf_dir: str, transaction_type: str = "sale", property_type: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    transaction_type: str = "sale",
+    property_type: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The 20 departments with the highest mean asking price."""
-    return cards.department_prices(_filtered(spark, sf_dir, transaction_type, property_type)).drop("classifieds")
+    return cards.department_prices(_filtered(spark, sf_dir, transaction_type, property_type, root)).drop("classifieds")
 
 
-def latest_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def latest_listings(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The 50 most recently received listings."""
-    return cards.latest_listings(read_table(spark, sf_dir, LISTINGS))
+    return cards.latest_listings(_read(spark, sf_dir, LISTINGS, root))
 
 
 def duplicated_properties_by_domain(
-    spark: SparkSession, sf_dir: str, transaction_type: str = "sale", property_type: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    transaction_type: str = "sale",
+    property_type: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The number of properties, then the five portals with most that are also listed elsewhere."""
-    card = cards.duplicated_properties_by_domain(_filtered(spark, sf_dir, transaction_type, property_type))
+    card = cards.duplicated_properties_by_domain(_filtered(spark, sf_dir, transaction_type, property_type, root))
     return card.orderBy("rank").drop("rank")
 
 
-def listings_per_property(spark: SparkSession, sf_dir: str) -> DataFrame:
+def listings_per_property(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """How many properties have one, two or more listings."""
-    return cards.listings_per_property(read_table(spark, sf_dir, LISTINGS))
+    return cards.listings_per_property(_read(spark, sf_dir, LISTINGS, root))
 
 
-def latest_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
+def latest_properties(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The 50 most recently updated properties, each rolled up over its listings."""
-    return cards.latest_properties(read_table(spark, sf_dir, LISTINGS))
+    return cards.latest_properties(_read(spark, sf_dir, LISTINGS, root))
 
 
-def events_per_minute(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def events_per_minute(spark: SparkSession, sf_dir: str, now: datetime = AS_OF, root: str | None = None) -> DataFrame:
     """Events per minute since two hours before `now`."""
-    return cards.events_per_minute(read_table(spark, sf_dir, EVENTS), now)
+    return cards.events_per_minute(_read(spark, sf_dir, EVENTS, root), now)
 
 
-def parse_validity(spark: SparkSession, sf_dir: str) -> DataFrame:
+def parse_validity(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Valid against invalid events over the whole log."""
-    return cards.parse_validity(read_table(spark, sf_dir, EVENTS))
+    return cards.parse_validity(_read(spark, sf_dir, EVENTS, root))
 
 
-def events_by_type(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def events_by_type(spark: SparkSession, sf_dir: str, now: datetime = AS_OF, root: str | None = None) -> DataFrame:
     """Events per feed since two hours before `now`."""
-    return cards.events_by_type(read_table(spark, sf_dir, EVENTS), now)
+    return cards.events_by_type(_read(spark, sf_dir, EVENTS, root), now)
 
 
-def latest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def latest_events(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The 50 newest rows of the log."""
-    return cards.latest_events(read_table(spark, sf_dir, EVENTS))
+    return cards.latest_events(_read(spark, sf_dir, EVENTS, root))
 
 
-def _filtered(spark: SparkSession, sf_dir: str, transaction_type: str, property_type: str | None) -> DataFrame:
+def _filtered(
+    spark: SparkSession, sf_dir: str, transaction_type: str, property_type: str | None, root: str | None
+) -> DataFrame:
     if transaction_type is None:
         raise ValueError("this card needs a transaction type, since rents and sale prices don't mix")
-    return CardFilter(transaction_type, property_type).apply(read_table(spark, sf_dir, LISTINGS))
+    return CardFilter(transaction_type, property_type).apply(_read(spark, sf_dir, LISTINGS, root))
+
+
+def _read(spark: SparkSession, sf_dir: str, table: Table, root: str | None) -> DataFrame:
+    return Store(spark, root).snapshot().read(table) if root else read_table(spark, sf_dir, table)

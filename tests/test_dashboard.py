@@ -2,9 +2,10 @@ import pytest
 
 from hearthfeed.dashboard import cards, queries
 from hearthfeed.dashboard.refresh import ranked_cards, refresh_dashboard
-from hearthfeed.schema.tables import EVENTS, LISTINGS
+from hearthfeed.plans.ingest import ingest_deliveries
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS
 from hearthfeed.sources.store import working_store
-from tests.support.builders import NOW, frame, listing, uid
+from tests.support.builders import NOW, delivery, document, frame, listing, uid
 from tests.support.compare import rows_of, tuples_of
 
 
@@ -19,6 +20,13 @@ def test_a_priced_card_needs_a_transaction_type(spark, awkward_dir):
         queries.avg_price_by_department(spark, awkward_dir, transaction_type=None)
 
 
+def test_a_filtered_card_reads_what_was_just_ingested(spark, store):
+    sent = [delivery(1, document(1, price=100)), delivery(2, document(2, {"property.type": "land"}))]
+    ingest_deliveries(store, frame(spark, DELIVERIES, sent))
+    assert tuples_of(queries.avg_price_by_department(spark, "", "sale", "house", root=store.root)) == [("44", 100.0)]
+    assert tuples_of(queries.parse_validity(spark, "", root=store.root)) == [("valid", 2)]
+
+
 def test_a_refresh_replaces_all_cards_and_agrees_with_filtering_one(spark, store, awkward_dir):
     refresh_dashboard(working_store(spark).snapshot(), store, NOW)
     written = refresh_dashboard(working_store(spark, awkward_dir, [LISTINGS, EVENTS]).snapshot(), store, NOW)
