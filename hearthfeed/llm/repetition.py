@@ -31,11 +31,15 @@ class RepetitionRules:
     `repeat_window` words that occur twice. The others limit the share of lines that repeat an earlier
     line, the share of characters in such lines and, by n-gram length, the share of characters in the one
     repeated n-gram that holds most and in all repeated n-grams together.
+
+    A short text exceeds a share easily, say by one banner line at its top and bottom. So a rule is not
+    broken while no more than `tolerated_chars` are involved.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
+    tolerated_chars: int = 160
     max_dup_line_share: float = 0.30
     max_dup_line_char_share: float = 0.20
     max_top_ngram_share: Mapping[int, float] = field(default_factory=lambda: {2: 0.20, 3: 0.18, 4: 0.16})
@@ -79,9 +83,13 @@ def _judged(docs: DataFrame, rules: RepetitionRules) -> DataFrame:
         parts = (pa.record_batch(_measures(part, rules)).select(names) for part in text_slices(texts))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
+    def is_met(share: str) -> Column:
+        involved = F.round(F.col("dup_line_char_share" if share == "dup_line_share" else share) * F.col("word_chars"))
+        return (F.col(share) <= limits[share]) | (involved <= rules.tolerated_chars)
+
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    kept: Column = reduce(and_, (F.col(name) <= limit for name, limit in limits.items()), ~base_failed)
+    kept = reduce(and_, map(is_met, limits), ~base_failed)
     # Otherwise a filter on the verdict would be pushed down with a second copy of the measuring.
     measured = boxed(on_all_cores(docs), measures=measures.asNondeterministic()(utf8("text")))
     return measured.select("row", "measures.*").withColumns({"base_failed": base_failed, "kept": kept})
