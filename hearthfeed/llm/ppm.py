@@ -39,7 +39,7 @@ def grams_of(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, np.ndarray
 
 
 def log10_probabilities(grams: DataFrame, order: int) -> DataFrame:
-    """For a table of distinct grams (`key`) with their training `count`, maybe 0: each one's log10 chance as `value`."""
+    """The log10 chance, as `value`, of each gram (`key`) in a table of training `count`s, which may be 0."""
     steps = grams.select("key", "count", F.explode(F.sequence(F.lit(0), F.lit(order))).alias("depth"))
     steps = steps.withColumn("edge", F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)"))
     edges = written(steps.where("count > 0").groupBy("depth", "edge").agg(F.sum("count").alias("seen")))

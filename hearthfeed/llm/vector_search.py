@@ -111,7 +111,8 @@ class CurveIndex:
 
         first = F.expr(f"greatest(position - {window}, 0) DIV {_POINTS_PER_BLOCK}")
         last = F.expr(f"(least(position + {window}, {self.size}) - 1) DIV {_POINTS_PER_BLOCK}")
-        visits = places.where("NOT is_point").join(queries, "id").withColumn("block", F.explode(F.sequence(first, last)))
+        asking = places.where("NOT is_point").join(queries, "id")
+        visits = asking.withColumn("block", F.explode(F.sequence(first, last)))
         tile = F.expr(f"number DIV {_QUERIES_PER_TILE}").alias("tile")
         tiles = written(visits.groupBy("curve", "block", tile).agg(rows.alias("queries")))
 

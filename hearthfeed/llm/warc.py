@@ -61,7 +61,7 @@ def write_archives(
     target = Folder(pages.sparkSession, folder)
     if target.names(""):
         raise FileExistsError(f"{target.uri} is not empty")
-    location = quote(target.uri, safe=":/@")
+    location = target.escaped_uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     captures = (

@@ -37,8 +37,8 @@ def tokenizer():
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
-    said = [(1, 0, "system", "Be brief."), (1, 1, "Ana", "Hi"), (1, 2, "Bo", "Olé"), (1, 3, "Cy", "Yo"), (1, 4, "Ana", "Bye")]
-    chats = rendered(spark, said)
+    said = [("system", "Be brief."), ("Ana", "Hi"), ("Bo", "Olé"), ("Cy", "Yo"), ("Ana", "Bye")]
+    chats = rendered(spark, [(1, number, *turn) for number, turn in enumerate(said)])
     assert {name: learnt(row) for (_, name, _), row in chats.items()} == {
         "Ana": ["Hi<|im_end|>", "Bye<|im_end|>"],
         "Bo": ["Olé<|im_end|>"],

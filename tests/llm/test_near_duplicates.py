@@ -56,7 +56,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     for i, j in all_links([text for _, text in rows]):
         for member in (merged := groups[i] | groups[j]):
             groups[member] = merged
-    heads = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    heads = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     expected = [(doc_id, len(shingles(text)), head) for (doc_id, text), head in zip(rows, heads)]
     assert tuples_of(near_duplicate_groups(documents(spark, rows, clashing=True))) == in_order(expected)
 
@@ -70,7 +70,8 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch, similarity)
 
 
 def test_a_large_cluster_of_near_copies_needs_one_link_per_member(spark):
-    sets = spark.range(3000).selectExpr("id AS key", "transform(sequence(0L, 49L), t -> if(t = id % 50, 99 + id, t)) tokens")
+    one_changed = "transform(sequence(0L, 49L), token -> if(token = id % 50, 99 + id, token))"
+    sets = spark.range(3000).selectExpr("id AS key", f"{one_changed} AS tokens")
     links = tuples_of(token_groups.connecting_links(sets, 75))
     assert {key for link in links for key in link} == set(range(3000)) and len(links) == 3000
 
