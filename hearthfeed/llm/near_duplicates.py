@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.llm.frames import boxed, on_all_cores, unboxed, utf8, written
+from hearthfeed.llm.frames import boxed, join_verdicts, on_all_cores, unboxed, utf8, written
 from hearthfeed.llm.shingles import private_token_counts, shingle_count, shingle_tokens
 from hearthfeed.llm.token_groups import connecting_links, similar_sets
 from hearthfeed.operators.graph import connected_components
@@ -47,7 +47,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     """One unchanged row of each group: that with the smallest id. A hash breaks ties, and repeated rows stay once."""
     heads = _Corpus(docs, similarity or Similarity()).grouped().where("document = head.document").select("document")
     once = boxed(docs, document=_document()).dropDuplicates(["document"])
-    return unboxed(once.join(written(heads.distinct()), "document"))
+    return unboxed(join_verdicts(once, written(heads.distinct()), "document"))
 
 
 def near_duplicate_pairs(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ class _Corpus:
         private = private_token_counts(keyed, width, share, worded.agg(F.sum("n_shingles")).first()[0] or 0)
         may_link = f"100 * (n_shingles - zeroifnull(private)) >= {percent} * n_shingles"
         hopeful = written(self.texts.join(private, "key", "left").where(may_link).select("first", "first.document"))
-        chosen = keyed.join(hopeful, "document").dropDuplicates(["document"])
+        chosen = join_verdicts(keyed, hopeful, "document").dropDuplicates(["document"])
         self.sets = written(chosen.select("key", "first", shingle_tokens(F.col("text"), width).alias("tokens")))
 
     def grouped(self) -> DataFrame:

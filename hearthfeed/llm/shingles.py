@@ -18,6 +18,7 @@ from hearthfeed.llm.spans import MAX_SLICE_TEXTS, ROLL, bounds_of, scrambled, te
 _TOKEN_BITS = 64 - (MAX_SLICE_TEXTS - 1).bit_length()
 _TOKENS_PER_BUCKET = 2**20
 _SEVERAL_HOLDERS = 0
+_PACKED = "bucket int, left array<long>, right array<long>"
 
 
 def shingle_tokens(text: Column, width: int) -> Column:
@@ -51,8 +52,7 @@ def private_token_counts(texts: DataFrame, width: int, share: float, total_token
     tokens. They travel in one packed row per batch and bucket, and a batch names a token once, so neither
     copies nor common passages crowd a bucket. Keys without any such token are left out.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, int(total_tokens * share) // _TOKENS_PER_BUCKET)
+    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, int(total_tokens * share) // _TOKENS_PER_BUCKET)
     ceiling = int(share * 2**_TOKEN_BITS)
 
     def scatter(batches: Batches) -> Batches:
@@ -64,20 +64,35 @@ def private_token_counts(texts: DataFrame, width: int, share: float, total_token
                 sizes.append(np.diff(bounds_of(in_range)[sets.offsets.to_numpy()]))
             keys = np.repeat(batch["key"].to_numpy(), np.concatenate(sizes))
             tokens, keys = _sole_holders(np.concatenate(reported), keys)
-            # A stable order keeps equal keys together, and so lets the shuffle compress them.
-            bucket = (tokens % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            used, counts = np.unique(bucket, return_counts=True)
-            packed = [pa.ListArray.from_arrays(bounds_of(counts), column[order]) for column in (tokens, keys)]
-            yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", "tokens", "keys"])
-
-    def tally(bucket: pa.Table) -> pa.Table:
-        _, keys = _sole_holders(*(bucket[name].combine_chunks().flatten().to_numpy() for name in ("tokens", "keys")))
-        return pa.table(list(np.unique(keys[keys != _SEVERAL_HOLDERS], return_counts=True)), ["key", "private"])
-
-    scattered = texts.select("key", "text").mapInArrow(scatter, "bucket long, tokens array<long>, keys array<long>")
-    tallies = scattered.groupBy("bucket").applyInArrow(tally, "key long, private long")
-    return tallies.groupBy("key").agg(F.sum("private").alias("private"))
+            yield _packed(tokens % buckets, tokens, keys)
+
+    def tally(bucket: Batches) -> Batches:
+        _, keys = _sole_holders(*_unpacked(bucket))
+        keys, counts = np.unique(keys[keys != _SEVERAL_HOLDERS], return_counts=True)
+        yield _packed(keys % buckets, keys, counts)
+
+    def total(bucket: Batches) -> Batches:
+        keys, counts = _unpacked(bucket)
+        keys, which = np.unique(keys, return_inverse=True)
+        yield pa.record_batch({"key": keys, "private": np.bincount(which, counts).astype(np.int64)})
+
+    scattered = texts.select("key", "text").mapInArrow(scatter, _PACKED).repartitionById(buckets, "bucket")
+    tallies = scattered.mapInArrow(tally, _PACKED).repartitionById(buckets, "bucket")
+    return tallies.mapInArrow(total, "key long, private long")
+
+
+def _packed(bucket: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Pairs of numbers as one row per bucket. They keep their order, so that runs of one key compress well."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    used, counts = np.unique(bucket, return_counts=True)
+    lists = [pa.ListArray.from_arrays(bounds_of(counts), column[order]) for column in (left, right)]
+    return pa.record_batch([used.astype(np.int32), *lists], ["bucket", "left", "right"])
+
+
+def _unpacked(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
+    parts = [[batch[name].flatten().to_numpy() for name in ("left", "right")] for batch in batches]
+    left, right = map(np.concatenate, zip(np.empty((2, 0), np.int64), *parts, strict=True))
+    return left, right
 
 
 def _sole_holders(tokens: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -57,7 +57,7 @@ def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
     holders = written(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
     return written(
-        join_skewed(postings, holders, ["token"], spread_by=["key"])
+        join_skewed(postings, holders, ["token"], spread_by=["key"], counted_in="holders")
         .repartition("key")
         .groupBy("key", "size")
         .agg(rarest_first.alias("tokens"), (F.sum("holders") / F.col("size")).alias("typical"))
@@ -79,8 +79,8 @@ def _circles(shared: DataFrame, percent: int) -> DataFrame:
     compared = join_skewed(tries, leading, ["leader"], spread_by=["key"]).join(shared, "key")
     overlap = F.size(F.array_intersect("tokens", "led.tokens")).cast("long")
     connected = (100 + percent) * overlap >= percent * (F.col("size") + F.col("led.size"))
-    choices = compared.select("key", "size", F.struct(connected.alias("connected"), "led.typical", "leader").alias("to"))
-    best = choices.groupBy("key", "size").agg(F.max("to").alias("to"))
+    choice = F.struct(connected.alias("connected"), "led.typical", "leader")
+    best = compared.select("key", "size", choice.alias("to")).groupBy("key", "size").agg(F.max("to").alias("to"))
     return written(best.select("key", "size", "to.leader", "to.connected"))
 
 
