@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from hearthfeed.llm.spans import bounds_of, text_slices
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_WORDS_REMEMBERED = 2**20
+_WORDS_REMEMBERED = 2**21
 _PROBE = "It's  a\tprobe,\n\nof 12 <|words|>;\x0b\x0cÉté!\r\n x.y? "
 
 
@@ -24,6 +26,19 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """For tasks, a way to the one encoder that their Python worker keeps for this job, with the words it knows."""
+    # A worker holds on to a broadcast value between tasks, and so to what a task has put into it.
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives.
 
@@ -71,7 +86,10 @@ class Encoder:
 
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of distinct words. Common words come early, so once the memory is full it stays as it is."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # The hash table is built over the few words asked for, and the many known ones are looked up in it.
+        asked = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.llm.encoding import Encoder
+from hearthfeed.llm.encoding import worker_encoder
 from hearthfeed.llm.frames import Batches, gathered, split_at_changes, written
 from hearthfeed.llm.spans import bounds_of, concatenated_ranges
 
@@ -57,11 +57,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing | None = No
     A null or empty text is the end id alone. Every row is packed, whether its id is null or repeated.
     Pieces of equal length are placed in input order. Other columns are ignored.
     """
-    packing = packing or Packing()
+    packing, encoder = packing or Packing(), worker_encoder(docs.sparkSession, tokenizer)
 
     def pack_partition(batches: Batches) -> Batches:
-        encoder, node = Encoder(tokenizer), TaskContext.get().partitionId()
-        cut = (_pieces(part["doc_id"], encoder.encode(part["text"]), packing) for part in _portions(batches))
+        node = TaskContext.get().partitionId()
+        cut = (_pieces(part["doc_id"], encoder().encode(part["text"]), packing) for part in _portions(batches))
         first_item = node << 36
         for pieces in gathered(cut, _BYTES_PER_FIT, _PIECES_PER_FIT):
             placed = _placed(first_item + np.arange(len(pieces)), pieces["length"].to_numpy(), node, packing)
