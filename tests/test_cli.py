@@ -62,7 +62,7 @@ def test_a_query_can_be_written_to_parquet(spark, run, awkward_dir, tmp_path):
         "retain --store s --now yesterday",
         "trim-payloads --store s --payload-bytes 0",
         "ingest --store s --data d --allow 10.0.0/8",
-        "query latest_events --data d --root s",
+        "query market_cube --data d --root s",
     ],
 )
 def test_bad_settings_are_refused_before_any_data_is_read(line):
