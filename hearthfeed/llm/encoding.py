@@ -16,7 +16,7 @@ from hearthfeed.llm.spans import bounds_of, text_slices
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_WORDS_REMEMBERED = 2**21
+_BYTES_REMEMBERED = 2**26
 _PROBE = "It's  a\tprobe,\n\nof 12 <|words|>;\x0b\x0cÉté!\r\n x.y? "
 
 
@@ -93,7 +93,7 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
-        if len(ids) <= _WORDS_REMEMBERED:
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _BYTES_REMEMBERED:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
         return ids.take(places)
 

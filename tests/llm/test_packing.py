@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from hearthfeed.llm import encoding
 from hearthfeed.llm.encoding import Encoder, tokenizer_definition
 from hearthfeed.llm.packing import Packing, assemble_sequences, best_fit, pack_documents
 from hearthfeed.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER, best_fit_packing
-from tests.llm.corpora import documents, in_order, odd_rows, sample_rows
+from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 from tests.support.compare import rows_of, tuples_of
 
 FRAGMENTS = [*"asSté'.,;!?1<Σİß \n\t\x0b\x1c\x85\xa0́ \U0001f600\x00", "<|endoftext|>", "'ll", "word"]
@@ -60,6 +61,14 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoders, texts):
         assert encoder.encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist() == expected
 
 
+def test_an_encoder_whose_memory_is_full_gives_the_same_ids(definition, monkeypatch):
+    monkeypatch.setattr(encoding, "_BYTES_REMEMBERED", 2000)
+    encoder = Encoder(definition)
+    for text in (prose(1, 20), prose(1, 400), prose(1, 30)):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_an_item_goes_to_the_tightest_bin_and_not_the_first():
     bins, offsets = best_fit(np.array([1, 4, 7, 5, 3]), 10)
     assert (bins.tolist(), offsets.tolist()) == ([3, 3, 2, 3, 2], [9, 5, 0, 0, 7])
