@@ -62,7 +62,7 @@ def reparse_extreme(body: str, failed: Column) -> Column:
     brackets = f"octet_length({body}) - octet_length(replace(replace({body}, '[', ''), '{{', ''))"
     has_long_number = f"{body} RLIKE {text_sql(rf'(?<![-+.0-9eE])[-+.0-9eE]{{{SAFE_LENGTH}}}')}"
     is_extreme = f"octet_length({body}) > {_LONG_KEY} OR {brackets} > {SAFE_LENGTH} OR {has_long_number}"
-    return reparse(F.when(failed & F.expr(is_extreme), F.col(body)))
+    return reparse(F.when(failed & F.expr(is_extreme), F.make_valid_utf8(body)))
 
 
 def stored_text(document: str) -> Column:
