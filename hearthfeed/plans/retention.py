@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
@@ -65,20 +66,26 @@ def stage_retention(
         count, days = _count_and_days(log.deleted)
         if count:
             draft.update_days(EVENTS, days, log.spare)
-            for table in filter(draft.has, (REJECTS, EXPORT_SIZES)):
-                delete_orphans(table, draft.read(EVENTS).selectExpr("id AS delivery_id"))
+            _delete_orphans(draft, (REJECTS, EXPORT_SIZES), draft.read(EVENTS).selectExpr("id AS delivery_id"), rewrite)
         return count
 
-    def delete_orphans(table: Table, owners: DataFrame) -> None:
+    def delete_children() -> None:
+        _delete_orphans(draft, (IMAGES, PRICE_POINTS), staying.selectExpr("id AS classified_id"), rewrite)
+
+    listings, events, _ = run_together(draft.store.spark, delete_listings, delete_events, delete_children)
+    return listings, events
+
+
+def _delete_orphans(draft: Draft, tables: Iterable[Table], owners: DataFrame, rewrite: bool) -> None:
+    """Delete the rows that match none of `owners`. Keys are reduced first, so a large group is one row."""
+
+    def delete(table: Table) -> None:
         rows = draft.read(table)
         with staged(rows.select(*table.merge_key).distinct().join(owners, owners.columns, "left_anti")) as orphans:
             if not orphans.isEmpty():
                 draft.upsert(table, rows.limit(0), cleared=orphans, rewrite=rewrite)
 
-    parents = staying.selectExpr("id AS classified_id")
-    cascades = (partial(delete_orphans, table, parents) for table in filter(draft.has, (IMAGES, PRICE_POINTS)))
-    listings, events, *_ = run_together(draft.store.spark, delete_listings, delete_events, *cascades)
-    return listings, events
+    run_together(draft.store.spark, *(partial(delete, table) for table in tables if draft.has(table)))
 
 
 def enforce_payload_budget(

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings, so the library also runs on a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Each plan is described for the UI at every stage, even with the UI off, and those of ingest are long.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # INT96, the default, has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
