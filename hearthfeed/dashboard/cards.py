@@ -2,6 +2,7 @@
 
 Every ranking has a tie-breaker, since all items of an export share one receive time. Cards that
 take `by` are worked out once per value of those columns, which lets one pass serve every filter.
+The cards by type, status and department take either listings or their far fewer `listing_tallies`.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import HOUR, MINUTE, floor_to, instant
@@ -39,15 +40,21 @@ class CardFilter:
         return listings
 
 
+def listing_tallies(listings: DataFrame) -> DataFrame:
+    """Counts and price totals per type, department and status, from which four of the cards follow."""
+    groups = _tallied(listings).groupBy("property_type", "transaction_type", "location_department", "status_current")
+    return groups.agg(*(F.sum(name).alias(name) for name in ("classifieds", "priced", "price_total")))
+
+
 def listings_by_type(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Listings per property type and transaction type."""
     keys = [*by, "property_type", "transaction_type"]
-    return listings.groupBy(keys).agg(F.count("*").alias("classifieds")).orderBy(keys)
+    return _tallied(listings).groupBy(keys).agg(_classifieds()).orderBy(keys)
 
 
 def listings_by_status(listings: DataFrame) -> DataFrame:
     """Listings per current status, the most common first."""
-    counts = listings.groupBy(F.col("status_current").alias("status")).agg(F.count("*").alias("classifieds"))
+    counts = _tallied(listings).groupBy(F.col("status_current").alias("status")).agg(_classifieds())
     return counts.orderBy(F.desc("classifieds"), "status")
 
 
@@ -156,10 +163,21 @@ def latest_events(events: DataFrame) -> DataFrame:
     return newest.select("received_at", "event_type", "request_ip", "body_sha256", "error")
 
 
+def _tallied(listings: DataFrame) -> DataFrame:
+    """Tallies as they are, and each listing as a tally of one."""
+    if "price_total" in listings.columns:
+        return listings
+    price = "transaction_price_current"
+    return listings.selectExpr("*", "1 AS classifieds", f"nvl2({price}, 1, 0) AS priced", f"{price} AS price_total")
+
+
+def _classifieds() -> Column:
+    return F.sum("classifieds").alias("classifieds")
+
+
 def _departments(listings: DataFrame, by: Sequence[str]) -> DataFrame:
-    return listings.groupBy(*by, F.col("location_department").alias("department")).agg(
-        F.count("*").alias("classifieds"), F.avg("transaction_price_current").alias("avg_price")
-    )
+    departments = _tallied(listings).groupBy(*by, F.col("location_department").alias("department"))
+    return departments.agg(_classifieds(), F.try_divide(F.sum("price_total"), F.sum("priced")).alias("avg_price"))
 
 
 def _top(groups: DataFrame, by: Sequence[str], measure: str, label: str) -> DataFrame:

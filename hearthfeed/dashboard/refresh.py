@@ -14,7 +14,7 @@ from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.listing import PROPERTY_TYPES, TRANSACTION_TYPES
 from hearthfeed.schema.tables import EVENTS, LISTINGS, Table, attributes
 from hearthfeed.sources.store import Snapshot, Store
-from hearthfeed.workspace import run_together
+from hearthfeed.workspace import run_together, staged
 
 ALL_TYPES = "(all)"
 FILTERS = ("transaction_filter", "property_filter")
@@ -26,22 +26,20 @@ _RANKED_CARDS = {
 }
 
 
-def all_cards(source: Snapshot, now: datetime) -> dict[str, DataFrame]:
-    """The twelve cards by name. Those with filters hold their rows for every choice of them."""
+def all_cards(source: Snapshot, tallies: DataFrame, now: datetime) -> dict[str, DataFrame]:
+    """The twelve cards by name, given the `tallies` of the listings. Filtered ones hold rows for every choice."""
     listings, events = source.read(LISTINGS), source.read(EVENTS)
     recent_events = source.read(EVENTS, days=(as_utc(now - cards.RECENT).date(), date.max))
-    by_type = _under_property_filters(listings)
-    by_both = by_type.where(F.col("transaction_type").isin(*TRANSACTION_TYPES)).withColumnRenamed(
-        "transaction_type", "transaction_filter"
-    )
+    by_type, by_both = _under_property_filters(tallies), _under_both_filters(tallies)
     choices = _filter_choices(listings.sparkSession)
+    duplicated = cards.duplicated_properties_by_domain(_under_both_filters(listings), choices)
     return {
         "listings_by_type": cards.listings_by_type(by_type, by=["property_filter"]),
         "listings_by_department": cards.listings_by_department(by_both, by=FILTERS),
         "listings_by_status": cards.listings_by_status(listings),
         "avg_price_by_department": cards.department_prices(by_both, by=FILTERS).drop("classifieds"),
         "latest_listings": cards.latest_listings(listings),
-        "duplicated_properties_by_domain": cards.duplicated_properties_by_domain(by_both, choices),
+        "duplicated_properties_by_domain": duplicated,
         "listings_per_property": cards.listings_per_property(listings),
         "latest_properties": cards.latest_properties(listings),
         "events_per_minute": cards.events_per_minute(recent_events, now),
@@ -53,10 +51,11 @@ def all_cards(source: Snapshot, now: datetime) -> dict[str, DataFrame]:
 
 def refresh_dashboard(source: Snapshot, dashboard: Store, now: datetime) -> dict[str, DataFrame]:
     """Replace all cards in `dashboard` in one commit, from one state of the store; return them as written."""
-    results = all_cards(source, now)
-    tables = {Table(name, attributes(**dict(card.dtypes))): card for name, card in results.items()}
     draft = dashboard.begin()
-    run_together(dashboard.spark, *(partial(draft.replace, table, card) for table, card in tables.items()))
+    with staged(cards.listing_tallies(source.read(LISTINGS))) as tallies:
+        results = all_cards(source, tallies, now)
+        tables = {Table(name, attributes(**dict(card.dtypes))): card for name, card in results.items()}
+        run_together(dashboard.spark, *(partial(draft.replace, table, card) for table, card in tables.items()))
     draft.marks["refreshed"] = {"now": now.isoformat(), "source_version": source.version}
     refreshed = draft.commit()
     return {table.name: refreshed.read(table) for table in tables}
@@ -78,6 +77,11 @@ def _under_property_filters(listings: DataFrame) -> DataFrame:
     return listings.withColumn("property_filter", F.explode(own_type.otherwise(F.array(F.lit(ALL_TYPES)))))
 
 
+def _under_both_filters(listings: DataFrame) -> DataFrame:
+    offered = _under_property_filters(listings).where(F.col("transaction_type").isin(*TRANSACTION_TYPES))
+    return offered.withColumnRenamed("transaction_type", "transaction_filter")
+
+
 def _filter_choices(spark: SparkSession) -> DataFrame:
     transactions = spark.tvf.explode(F.lit(list(TRANSACTION_TYPES))).toDF("transaction_filter")
     return transactions.withColumn("property_filter", F.explode(F.lit([ALL_TYPES, *PROPERTY_TYPES])))

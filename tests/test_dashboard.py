@@ -4,6 +4,7 @@ from hearthfeed.dashboard import cards, queries
 from hearthfeed.dashboard.refresh import ranked_cards, refresh_dashboard
 from hearthfeed.plans.ingest import ingest_deliveries
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS
+from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import working_store
 from tests.support.builders import NOW, delivery, document, frame, listing, uid
 from tests.support.compare import rows_of, tuples_of
@@ -15,6 +16,14 @@ def test_several_listings_on_one_portal_make_no_duplicate(spark):
     assert [row["listings_per_property"] for row in rows_of(cards.listings_per_property(rows))] == ["2", "10"]
 
 
+@pytest.mark.parametrize(
+    "card", [cards.listings_by_type, cards.listings_by_status, cards.listings_by_department, cards.department_prices]
+)
+def test_a_card_is_the_same_from_tallies_as_from_listings(spark, awkward_dir, card):
+    listings = read_table(spark, awkward_dir, LISTINGS)
+    assert rows_of(card(cards.listing_tallies(listings))) == rows_of(card(listings)) != []
+
+
 def test_a_priced_card_needs_a_transaction_type(spark, awkward_dir):
     with pytest.raises(ValueError):
         queries.avg_price_by_department(spark, awkward_dir, transaction_type=None)
