@@ -149,7 +149,8 @@ class Snapshot:
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows of `table`, none if it was never written. One that is laid out by day can be read for `days`."""
-        rows, change_sets = self._base(table, days), self.layouts.get(table.name, Layout()).change_sets
+        rows = self._base(table, days).drop(DAY_COLUMN)
+        change_sets = self.layouts.get(table.name, Layout()).change_sets
         if not change_sets:
             return rows
         changes = self._scan(table, change_sets, ", _sequence int, _removed boolean")
@@ -159,23 +160,29 @@ class Snapshot:
             changes = changes.join(latest, [*table.merge_key, "_sequence"], "left_semi")
         return replace_groups(rows, changes.where("NOT _removed").select(table.columns), keys, table.member_key)
 
+    def read_with_day(self, table: Table) -> DataFrame:
+        """As `read`, but a table laid out by day has its day column, so that a filter on it skips folders."""
+        is_changed = self.layouts.get(table.name, Layout()).change_sets
+        return _with_day(self.read(table), table) if is_changed else self._base(table)
+
     def _base(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The rows before any change set."""
+        """The rows before any change set, with their day if the table has one."""
         spark, layout = self.store.spark, self.layouts.get(table.name, Layout())
         frames = []
         if layout.landed:
-            landed = spark.read.schema(table.ddl).parquet(layout.landed)
-            frames.append(landed.where(utc_day(table.day_of).between(*days)) if days else landed)
+            landed = _with_day(spark.read.schema(table.ddl).parquet(layout.landed), table)
+            frames.append(landed.where(F.col(DAY_COLUMN).between(*days)) if days else landed)
         if parts := [part for part in layout.parts if not days or _is_within(part, days)]:
             frames.append(self._scan(table, parts))
         if not frames:
-            return spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
+            return _with_day(spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.ddl}>>)) LIMIT 0"), table)
         return union_all(frames)
 
     def _scan(self, table: Table, folders: list[str], extra_ddl: str = "") -> DataFrame:
         base = f"{self.store.root}/{table.name}"
-        reader = self.store.spark.read.schema(f"{table.ddl}{extra_ddl}, write string").option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write", DAY_COLUMN)
+        in_path = f"write string, {DAY_COLUMN} date" if table.day_of else "write string"
+        reader = self.store.spark.read.schema(f"{table.ddl}{extra_ddl}, {in_path}").option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")
 
 
 class Draft(Snapshot):
@@ -251,7 +258,7 @@ def gather_by_day(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _with_day(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumn(DAY_COLUMN, utc_day(table.day_of))
+    return rows.withColumn(DAY_COLUMN, utc_day(table.day_of)) if table.day_of else rows
 
 
 def _is_within(day_folder: str, days: Days) -> bool:

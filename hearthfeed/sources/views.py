@@ -39,9 +39,12 @@ WHERE :listing_id IS NULL OR listing.id = :listing_id
 
 
 def register_views(snapshot: Snapshot) -> None:
-    """Make the tables of one commit queryable under their own names in the store's session."""
+    """Make the tables of one commit queryable under their own names in the store's session.
+
+    The log also has `received_day`, its UTC day. A condition on that reads only those days' folders.
+    """
     for table in (*STORED_TABLES, REJECTS):
-        snapshot.read(table).createOrReplaceTempView(table.name)
+        snapshot.read_with_day(table).createOrReplaceTempView(table.name)
 
 
 def run_sql(snapshot: Snapshot, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

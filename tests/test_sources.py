@@ -81,6 +81,19 @@ def test_sql_parameters_are_values_and_not_text(spark, awkward_dir):
     assert tuples_of(table_scan(spark, awkward_dir, listing_id=uid(3)), "id") == [(uid(3),)]
 
 
+def test_sql_on_one_day_of_the_log_opens_no_other_day(spark, store, tmp_path):
+    text = "SELECT id FROM webhook_events WHERE received_day = :day"
+    assert run_sql(store.snapshot(), text, {"day": "2024-06-10"}).collect() == []
+    draft = store.begin()
+    draft.append(EVENTS, frame(spark, EVENTS, [event(1, at(microseconds=-1)), event(2, at())]))
+    snapshot = draft.commit()
+    # Made-up damage, which would fail any scan of that day.
+    (damaged,) = tmp_path.glob("store/webhook_events/*/received_day=2024-06-09/*.parquet")
+    damaged.write_bytes(b"no parquet")
+    assert tuples_of(run_sql(snapshot, text, {"day": "2024-06-10"})) == [(uid(9002),)]
+    assert snapshot.read(EVENTS).columns == list(EVENTS.columns)
+
+
 @pytest.fixture(scope="module")
 def finite_dir(awkward_dir, tmp_path_factory):
     """The awkward tables, with null for the numbers that Derby cannot hold."""
