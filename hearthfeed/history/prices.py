@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from hearthfeed.functions.arrays import kept_price_points_sql
 from hearthfeed.functions.times import cut_to_millis_sql
 from hearthfeed.history.snapshots import SNAPSHOT_ORDER, snapshot_facts
-from hearthfeed.operators.rows import as_lookup, union_all
+from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.operators.timeline import Timeline, previous
+from hearthfeed.workspace import materialize
 
 
 def price_steps(price_points: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def accumulated_prices(price_points: DataFrame, snapshots: DataFrame) -> DataFra
     )
     # The stored rows' source is null, which sorts first.
     points = union_all([sent, stored]).groupBy("classified_id", "timestamp")
-    newest_points = points.agg(F.max(F.struct("source", "tie", "value")).alias("point"))
+    newest_points = materialize(points.agg(F.max(F.struct("source", "tie", "value")).alias("point")))
     newest_sources = histories.groupBy("classified_id").agg(F.max("source").alias("newest"))
-    return newest_points.join(as_lookup(newest_sources), "classified_id", "left").selectExpr(
+    return join_skewed(newest_points, newest_sources, ["classified_id"], "left", spread_by=["timestamp"]).selectExpr(
         "classified_id", "timestamp", "point.value", "NOT point.source <=> newest AS dropped"
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.operators.ranking import top_per_key
-from hearthfeed.operators.rows import as_lookup, join_exploded
+from hearthfeed.operators.rows import join_exploded
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.schema.tables import LISTINGS
 from hearthfeed.workspace import materialize
 
@@ -23,8 +24,8 @@ def portal_overlap(listings: DataFrame, portals_per_tile: int = 64) -> DataFrame
             F.min("meta_first_seen_at").alias("since")
         )
     )
-    spread = carried.groupBy("property_id").count().where("count > 1")
-    tiled = carried.join(as_lookup(spread), "property_id").selectExpr(
+    spread = materialize(carried.groupBy("property_id").count().where("count > 1"))
+    tiled = join_skewed(carried, spread, ["property_id"], spread_by=["domain"], counted_in="count").selectExpr(
         "*", f"int(ceil(count / {portals_per_tile})) AS tiles", "pmod(hash(domain), tiles) AS tile"
     )
 

@@ -46,15 +46,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def as_lookup(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with rows that may be skewed on its key.
-
-    AQE splits a skewed join only if both sides come straight from a shuffle, but an aggregate would
-    be joined in the partitions that it already has. Passing it through a generator hides those.
-    """
-    return aggregated.selectExpr("inline(array(struct(*)))")
-
-
 def join_exploded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that is never broadcast, since Spark's size estimates ignore what `explode` adds."""
     return left.hint("merge").join(right, list(keys))

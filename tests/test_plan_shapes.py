@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthfeed.catalog import ready_made_queries
+from hearthfeed.history.prices import accumulated_prices
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.batches import in_batches
 from hearthfeed.ingest.classify import classify, log_rows
@@ -14,14 +15,13 @@ from hearthfeed.ingest.merge import winners
 from hearthfeed.ingest.versions import event_versions
 from hearthfeed.matching.publishers import firm_networks
 from hearthfeed.models.price import PriceModel, priced_offers
-from hearthfeed.operators.rows import as_lookup
 from hearthfeed.operators.skew import join_skewed
 from hearthfeed.plans.ingest import unlogged_events
 from hearthfeed.retention.rules import RetentionPolicy, cascade, sweep_listings
-from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, SNAPSHOTS
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import working_store
-from tests.support.builders import NOW, image, land, listing, uid
+from tests.support.builders import NOW, at, document, frame, image, land, listing, snapshot, uid
 from tests.support.compare import tuples_of
 
 QUERIES = ready_made_queries()
@@ -90,17 +90,6 @@ def test_every_join_has_a_key(large, sample_dir, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(QUERIES[name](large, sample_dir)))
 
 
-def test_a_hot_key_in_a_join_with_an_aggregate_is_split(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1kb")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1kb")
-    rows = session.range(0, 20_000, numPartitions=4).selectExpr("id", "if(id % 20 = 0, id, 1) AS key")
-    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
-
-
 @pytest.fixture(scope="module")
 def unaided(spark):
     """A session in which neither a broadcast nor adaptive execution can rescue a hot key."""
@@ -147,6 +136,13 @@ def test_the_children_of_a_hot_listing_are_spread(unaided, hot_dir):
     assert_spread(draft.read(IMAGES), "classified_id", uid(0))
 
 
+def test_the_price_points_of_a_hot_listing_are_spread(unaided):
+    points = [{"classified_id": uid(n if n % 3 else 0), "timestamp": at(seconds=n), "value": n} for n in range(1500)]
+    cleared = [snapshot(n, NOW, document(n, {"transaction.price.history": []})) for n in range(20)]
+    found = accumulated_prices(frame(unaided, PRICE_POINTS, points), frame(unaided, SNAPSHOTS, cleared))
+    assert_spread(found, "classified_id", uid(0))
+
+
 def test_a_giant_network_of_firms_is_spread(unaided, hot_dir):
     assert_spread(firm_networks(read_table(unaided, hot_dir, LISTINGS)), "network_id", "0")
 
