@@ -2,12 +2,15 @@
 
 A rare line that two documents share is a clue that they overlap. Each clue pairs a document with the
 first one that holds it, so there are no more pairs than clues, however many copies exist. The pairs are
-aligned on their line hashes by patience diff. Texts move once, to meet their deletions.
+aligned on their line hashes by patience diff. An alignment keeps order, so blocks that were moved or
+repeated are then matched by the clues themselves. Texts move once, to meet their deletions.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,8 @@ def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words
     Two documents overlap if their aligned lines hold `min_overlap_words` words; the later one then loses
     those lines. A line is rare if at most `rare_in` documents hold it. A run of lines with enough words
     is a clue however common it is, so passages in thousands of documents are found too, while a short
-    common line alone is left. Lines are compared without the white space around them. An alignment keeps
-    order, so of two blocks that changed places against the same document only one goes.
+    common line alone is left. Such a run goes wherever and however often it stands in the later document.
+    Lines are compared without the white space around them.
 
     Smaller ids are earlier, null ids come last, and a hash orders different texts under one id. Rows
     equal in id and text are one document and fare alike. Every row is returned: null and empty texts
@@ -77,7 +80,7 @@ def _outlines(texts: list[bytes], min_words: int) -> pa.StructArray:
 
 
 def _partners(outlines: DataFrame, rare_in: int) -> DataFrame:
-    """(`key`, `partner`): each document with the first holder of each of its clues."""
+    """(`key`, `partner`, `clues`): each document with the first holders of its clues, and which those are."""
     # A line that is long enough is a passage by itself, under the same hash.
     lines = F.array_except(F.expr("filter(lines, (line, i) -> words[i] > 0)"), "passages")
     kinds = F.array(lines, F.array_distinct(F.array_compact("passages")))
@@ -88,7 +91,18 @@ def _partners(outlines: DataFrame, rare_in: int) -> DataFrame:
     shared = clues.groupBy("clue", "is_passage").agg(first, F.count("*").alias("holders")).where("holders > 1")
     telling = written(shared.where(F.col("is_passage") | (F.col("holders") <= rare_in)).select("clue", "partner"))
     pairs = join_skewed(clues.select("key", "clue"), telling, ["clue"], spread_by=["key"])
-    return pairs.where("key <> partner").select("key", "partner").distinct()
+    return pairs.where("key <> partner").groupBy("key", "partner").agg(F.collect_list("clue").alias("clues"))
+
+
+def _passage_lines(passages: list[int | None], words: np.ndarray, min_words: int) -> dict[int, list[slice]]:
+    """The runs of lines at which each of a document's passages stands."""
+    before = bounds_of(words)
+    ends = np.searchsorted(before, before[:-1] + min_words).tolist()
+    places = defaultdict(list)
+    for start, passage in enumerate(passages):
+        if passage is not None:
+            places[passage].append(slice(start, ends[start]))
+    return places
 
 
 def _edits(outlines: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
@@ -98,16 +112,18 @@ def _edits(outlines: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         own = next(rows)
         words = np.array(own["words"])
+        places = _passage_lines(own["passages"], words, min_words)
         stays, copied_from = np.ones(len(words), bool), set()
         for partner in rows:
             common = [line for _, line in align(partner["lines"], own["lines"])]
-            if words[common].sum() >= min_words:
-                stays[common] = False
+            aligned = [common] if words[common].sum() >= min_words else []
+            for block in chain(aligned, *(places.get(clue, ()) for clue in partner["clues"])):
+                stays[block] = False
                 copied_from.add(partner["doc_id"])
         if copied_from:
             yield pa.record_batch([[own["key"]], [stays], [list(copied_from)]], _EDITS)
 
-    later = outlines.select("key", "lines", "words").join(pairs.select("key").distinct(), "key")
+    later = outlines.select("key", "lines", "words", "passages").join(pairs.select("key").distinct(), "key")
     sources = outlines.selectExpr("key AS partner", "doc_id", "lines")
     earlier = join_skewed(pairs, sources, ["partner"], spread_by=["key"]).drop("partner")
     together = later.unionByName(earlier, allowMissingColumns=True).repartition("key")
