@@ -20,6 +20,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _BYTES_AROUND_TURN = 32
 _CHATS_PER_CALL = 256
+_TURN_ORDER = ("unnumbered", "turn", "speaker")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RENDERED = {
     "text": "string",
@@ -37,12 +38,12 @@ def rotate_perspectives(
     `turns` has `conv_id`, `turn`, `text` and the `speaker` column. In the (`role`, `name`, `content`)
     messages the participant is the assistant, the others are users under their names, and the `system`
     speaker stays the system. A dialogue beyond `part_bytes` comes in several parts of whole turns, which
-    give all of it in ascending order, so no task holds a large one.
+    give all of it in ascending order, so no task holds a large one. The others' texts are shuffled once.
 
     A null speaker is a user without a name or a perspective, so a dialogue of only such and system turns
     gives no row. Null texts are empty, null turn numbers come last, and ties are ordered by speaker and
     a hash of the text. Repeated rows are repeated turns, and null ids are one dialogue. Other columns are
-    ignored.
+    ignored. An empty table gives no rows.
     """
     said = turns.select(
         F.struct("conv_id").alias("dialogue"),
@@ -50,20 +51,22 @@ def rotate_perspectives(
         "turn",
         F.make_valid_utf8(F.col(speaker).cast("string")).alias("speaker"),
         F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("content"),
-        F.xxhash64("text").alias("draw"),
     )
-    size = F.octet_length("content") + _BYTES_AROUND_TURN
-    placed = with_prefix_sums(said, ["dialogue"], ["unnumbered", "turn", "speaker", "draw"], before=size)
-    in_order = F.sort_array(F.collect_list(F.struct("before", "speaker", "content"))).alias("turns")
-    parts = written(placed.groupBy("dialogue", F.expr(f"before DIV {part_bytes}").alias("part")).agg(in_order))
-    participants = said.where(F.col("speaker") != system).selectExpr("dialogue", "speaker AS participant").distinct()
+    sizes = said.groupBy("dialogue").agg(F.sum(_turn_bytes()).alias("bytes"))
+    long = written(sizes.where(F.col("bytes") > part_bytes).select("dialogue"))
+    if long.isEmpty():
+        retold = _whole(said, system)
+    else:
+        short_turns, long_turns = (
+            join_skewed(said, long, ["dialogue"], how, spread_by=["turn"]) for how in ("left_anti", "left_semi")
+        )
+        retold = _whole(short_turns, system).unionByName(_in_parts(long_turns, system, part_bytes))
 
     def message(turn: Column) -> Column:
         role = F.when(turn.speaker == F.col("participant"), "assistant").when(turn.speaker == system, "system")
         name = F.when(role.isNull(), turn.speaker)
         return F.struct(role.otherwise("user").alias("role"), name.alias("name"), turn.content.alias("content"))
 
-    retold = join_skewed(on_all_cores(parts), participants, ["dialogue"], spread_by=["part"])
     return retold.select("dialogue.conv_id", "participant", "part", F.transform("turns", message).alias("messages"))
 
 
@@ -87,6 +90,35 @@ def render_chats(chats: DataFrame, tokenizer: str) -> DataFrame:
     return unboxed(rendered, **{name: F.col("rendered")[name] for name in _RENDERED})
 
 
+def _turn_bytes() -> Column:
+    return F.octet_length("content") + _BYTES_AROUND_TURN
+
+
+def _turns_in_order(*order: str | Column) -> Column:
+    """The aggregate of a group's (`speaker`, `content`) turns."""
+    entries = F.collect_list(F.struct(*order, F.struct("speaker", "content").alias("said")))
+    return F.sort_array(entries)["said"].alias("turns")
+
+
+def _whole(said: DataFrame, system: str) -> DataFrame:
+    """The `turns` of dialogues that fit into one `part`, once for each `participant`."""
+    turns = _turns_in_order(*_TURN_ORDER, F.xxhash64("content"))
+    dialogues = said.repartition("dialogue").groupBy("dialogue").agg(turns)
+    participants = F.filter(F.array_distinct("turns.speaker"), lambda speaker: speaker != system)
+    return dialogues.select("*", F.lit(0).cast("long").alias("part"), F.explode(participants).alias("participant"))
+
+
+def _in_parts(said: DataFrame, system: str, part_bytes: int) -> DataFrame:
+    """As `_whole`, for dialogues of any size: a turn's part follows from the bytes before it."""
+    drawn = said.withColumn("draw", F.xxhash64("content"))
+    placed = with_prefix_sums(drawn, ["dialogue"], [*_TURN_ORDER, "draw"], before=_turn_bytes())
+    part = F.expr(f"before DIV {part_bytes}").alias("part")
+    parts = written(placed.groupBy("dialogue", part).agg(_turns_in_order("before")))
+    speakers = parts.select("dialogue", F.explode("turns.speaker").alias("participant"))
+    participants = speakers.where(F.col("participant") != system).distinct()
+    return join_skewed(on_all_cores(parts), written(participants), ["dialogue"], spread_by=["part"])
+
+
 def _segments(messages: Sequence[Mapping]) -> Iterator[tuple[str, bool, bool]]:
     """The stretches of a chat's text, each with whether it is a mark and whether it is learnt."""
     for message in messages:

@@ -91,5 +91,19 @@ def test_the_parts_of_a_long_dialogue_add_up_to_the_whole(spark):
         assert [flag for part in own for flag in part["loss_mask"]] == row["loss_mask"]
 
 
+def test_short_dialogues_beside_a_long_one_and_ties_fare_alike_at_any_part_size(spark):
+    long = [(None, turn // 4 or None, (None, "a", "b")[turn % 3], prose(turn, 8)) for turn in range(120)]
+    short = [(n, turn // 2, "ab"[turn % 2], prose((n + 1) * turn, 5)) for n in range(60) for turn in range(4)]
+    whole, parts = rendered(spark, long + short), rendered(spark, long + short, part_bytes=1000)
+    assert len(whole) == 122 and {conv_id for conv_id, _, part in parts if part} == {None}
+    for (conv_id, name, _), row in whole.items():
+        own = sorted(key for key in parts if key[:2] == (conv_id, name))
+        assert [message for key in own for message in parts[key]["messages"]] == row["messages"]
+
+
+def test_short_dialogues_are_shuffled_once(spark, sample_dir):
+    assert chat_perspectives(spark, sample_dir)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rendered(spark, []) == {}
