@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.llm.encoding import Encoder
+from hearthfeed.llm.encoding import Encoder, worker_encoder
 from hearthfeed.llm.frames import boxed, on_all_cores, unboxed, with_prefix_sums, written
 from hearthfeed.llm.spans import bounds_of
 from hearthfeed.operators.skew import join_skewed
@@ -19,7 +19,7 @@ from hearthfeed.operators.skew import join_skewed
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _BYTES_AROUND_TURN = 32
-_CHATS_PER_CALL = 256
+_CHATS_PER_CALL = 2048
 _TURN_ORDER = ("unnumbered", "turn", "speaker")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RENDERED = {
@@ -77,14 +77,13 @@ def render_chats(chats: DataFrame, tokenizer: str) -> DataFrame:
     end excluded, and `loss_mask` by token. `tokenizer` is the content of a tokenizer file. Names are quoted
     and marks inside a message are encoded as plain text, so no speaker can forge a turn in the ids.
     """
+    encoder = worker_encoder(chats.sparkSession, tokenizer, specials_as_text=True)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _RENDERED.items()))
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer)
-        encoder.tokenizer.encode_special_tokens = True
         for batch in batches:
             slices = (batch[first : first + _CHATS_PER_CALL] for first in range(0, len(batch), _CHATS_PER_CALL))
-            yield pa.concat_arrays([_rendered(part.to_pylist(), encoder) for part in slices])
+            yield pa.concat_arrays([_rendered(part.to_pylist(), encoder()) for part in slices])
 
     rendered = boxed(chats, rendered=render("messages"))
     return unboxed(rendered, **{name: F.col("rendered")[name] for name in _RENDERED})

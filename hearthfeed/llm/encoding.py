@@ -11,12 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hearthfeed.llm.spans import bounds_of, text_slices
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 _BYTES_REMEMBERED = 2**26
+# How a byte-level vocabulary writes a space.
+_SPACE_MARK = "Ġ"
 _PROBE = "It's  a\tprobe,\n\nof 12 <|words|>;\x0b\x0cÉté!\r\n x.y? "
 
 
@@ -26,14 +29,14 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+def worker_encoder(spark: SparkSession, definition: str, specials_as_text: bool = False) -> Callable[[], Encoder]:
     """For tasks, a way to the one encoder that their Python worker keeps for this job, with the words it knows."""
     # A worker holds on to a broadcast value between tasks, and so to what a task has put into it.
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encoder() -> Encoder:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"], specials_as_text)
         return shared.value["encoder"]
 
     return encoder
@@ -42,24 +45,31 @@ def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder
 class Encoder:
     """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives.
 
-    A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands, so
-    it is asked only for the words that are new. That is several times faster.
+    A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands, and a
+    byte-level one does so with a word and the space before it. These are asked only for the words that
+    are new, which is several times faster. With `specials_as_text` no text can spell a special token.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = specials_as_text
 
         vocabulary = self.tokenizer.get_vocab()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        splitter = self.tokenizer.pre_tokenizer
+        self._keeps_spaces = isinstance(splitter, ByteLevel) and splitter.use_regex and not self.tokenizer.normalizer
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            is_marked = token.startswith(_SPACE_MARK) if self._keeps_spaces else suffix and token.endswith(suffix)
+            self._is_marked[number] = bool(is_marked)
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        probe = pa.array([_PROBE])
-        self.by_word = bool(suffix) and self._encode_by_word(probe) == self._encode_whole(probe)
+        specials = self.tokenizer.get_added_tokens_decoder().values()
+        probe = pa.array([_PROBE, *(f"a {special} b{special}c" for special in specials)])
+        self.by_word = bool(suffix or self._keeps_spaces) and self._encode_by_word(probe) == self._encode_whole(probe)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text, as unsigned 32-bit numbers. A null text has none."""
@@ -75,6 +85,10 @@ class Encoder:
         return pa.concat_arrays(parts)
 
     def _encode_by_word(self, texts: pa.StringArray) -> pa.ListArray:
+        if self._keeps_spaces:
+            words = _spaced_words(texts)
+            distinct_words = words.flatten().dictionary_encode()
+            return _joined_by(words, self._look_up(distinct_words.dictionary).take(distinct_words.indices))
         words = pc.ascii_split_whitespace(texts)
         distinct_words = words.flatten().dictionary_encode()
         # Punctuation after a letter begins a token of its own, and would multiply the distinct words.
@@ -98,18 +112,34 @@ class Encoder:
         return ids.take(places)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        """A word of letters has one end mark, so many go into one call and are told apart by those marks."""
-        is_plain = pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$")
+        """A word of letters has one marked token, its first or last, so many go into one call and are told apart."""
+        lead, gap = (" ", "") if self._keeps_spaces else ("", " ")
+        is_plain = pc.match_substring_regex(words, f"^{lead}[A-Za-zÀ-ÖØ-öø-ÿ]+$")
         plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
-        runs = pa.array(map(" ".join, batched(plain.to_pylist(), _WORDS_PER_CALL)), pa.string())
+        runs = pa.array(map(gap.join, batched(plain.to_pylist(), _WORDS_PER_CALL)), pa.string())
         ids = self._encode_whole(runs).flatten()
-        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
-        if len(ends) != len(plain):
+        marks = np.flatnonzero(self._is_marked[ids.to_numpy()])
+        if len(marks) != len(plain):
             return self._encode_whole(words)
-        encoded = pa.concat_arrays([self._encode_whole(others), pa.ListArray.from_arrays(np.append(0, ends), ids)])
+        bounds = np.append(marks, len(ids)) if self._keeps_spaces else np.append(0, marks + 1)
+        encoded = pa.concat_arrays([self._encode_whole(others), pa.ListArray.from_arrays(bounds, ids)])
         return encoded.take(pc.subtract(pc.rank(is_plain, tiebreaker="first"), 1))
 
 
+def _spaced_words(texts: pa.StringArray) -> pa.ListArray:
+    """Cut texts where a byte-level tokenizer must: between visible ASCII and a space, or a letter and a stop."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    before, after = data[:-1], data[1:]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (before > ord(" ")) & (before <= ord("~")) & (after == ord(" "))
+    is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words.cast(pa.string()))
+
+
 def _joined_by(groups: pa.ListArray, members: pa.ListArray) -> pa.ListArray:
     """Concatenate the lists of `members`, one per entry of `groups`, within each group."""
     return pa.ListArray.from_arrays(members.offsets.take(groups.offsets), members.values)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hearthfeed.llm import encoding
 from hearthfeed.llm.encoding import Encoder, tokenizer_definition
@@ -28,7 +29,8 @@ def definition():
 
 @pytest.fixture(scope="module")
 def encoders(definition):
-    return Encoder(definition), Encoder(tokenizer_definition(CHAT_TOKENIZER))
+    of_bytes = tokenizer_definition(CHAT_TOKENIZER)
+    return Encoder(definition), Encoder(of_bytes), Encoder(of_bytes, specials_as_text=True)
 
 
 def plain_pieces(rows, definition, capacity) -> list[tuple]:
@@ -52,10 +54,17 @@ def fills(pieces, capacity) -> list[int]:
     return [sum(length for _, length in places) for places in sequences.values()]
 
 
-@settings(deadline=None, max_examples=300)
+def test_a_tokenizer_that_adds_a_leading_space_is_given_whole_texts():
+    tokenizer = Tokenizer.from_str(tokenizer_definition(CHAT_TOKENIZER))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    found = Encoder(tokenizer.to_str()).encode(pa.array(["one, two."]))
+    assert found.to_pylist() == [tokenizer.encode("one, two.", add_special_tokens=False).ids]
+
+
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoders, texts):
-    assert [encoder.by_word for encoder in encoders] == [True, False]
+    assert all(encoder.by_word for encoder in encoders)
     for encoder in encoders:
         expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist() == expected
