@@ -1,9 +1,10 @@
 """Deal documents into shards of equal counts so that few links are cut, by balanced label propagation.
 
-Linked documents start in random shards. In each pass a join tells each of them where its neighbours
-are, and it asks to move to the shard with most of them. Quotas per pair of shards admit the moves that
-gain most and that no shard overflows from (Ugander and Backstrom, 2013). Documents without links take
-no part in the passes, and fill the room that is left.
+Linked documents start in random shards, except that the leaders of groups are dealt out by size, so that
+large groups gather apart. In each pass a join tells each document where its neighbours are, and it asks
+to move to the shard with most of them. Quotas per pair of shards admit the moves that gain most and that
+no shard overflows from (Ugander and Backstrom, 2013). Documents without links take no part in the passes,
+and fill the room that is left.
 """
 
 from __future__ import annotations
@@ -19,22 +20,24 @@ from hearthfeed.operators.skew import join_skewed
 
 # One count per pair of shards is collected and broadcast, so their number is bounded.
 MAX_SHARDS = 1024
+_NODE = ("node", "draw", "degree")
 
 
 def shard_documents(docs: DataFrame, shards: int, *, link_keys: Column | None = None, passes: int = 8) -> DataFrame:
     """`docs` with their `shard`, from 0, and their `slot` in it, from 0 without gaps and in a hash-random order.
 
     The shards' counts differ by one at most. Documents are linked if their arrays of `link_keys` have an
-    entry in common; by default, if their texts are equal. A group that is too large for the room in one
-    shard spills into others. Null keys and null texts link nothing. Every row gets a slot of its own,
-    whether its id is null or repeated, and a hash decides between equally good moves.
+    entry in common; by default, if their texts are equal. A group larger than a shard is gathered in parts
+    of one shard each, and where room runs out the smaller groups go first. Null keys and null texts
+    link nothing. Every row gets a slot of its own, whether its id is null or repeated, and a hash decides
+    between equally good moves.
     """
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")
     keys = F.array_compact(F.array("text") if link_keys is None else link_keys)
     hashes = F.array_distinct(F.transform(keys, lambda key: F.xxhash64(key)))
     rows = written(boxed(docs, node=F.monotonically_increasing_id(), draw=F.xxhash64("doc_id", "text"), keys=hashes))
-    edges = star_edges(rows.select("node", F.explode("keys").alias("key")), ["key"], "node")
+    edges = _links(rows.select("node", F.explode("keys").alias("key")), max(rows.count() // shards, 1))
     labels = written(balanced_labels(rows.select("node", "draw"), edges, shards, passes))
     slots = written(with_prefix_sums(labels, ["shard"], ["draw", "node"], slot=F.lit(1)).drop("draw"))
     placed = join_verdicts(rows.select("row", "node"), slots, "node")
@@ -51,13 +54,16 @@ def balanced_labels(nodes: DataFrame, edges: DataFrame, shards: int, passes: int
     """Add a `shard` to (`node`, `draw`) rows, given undirected edges (`a`, `b`). `draw` is a random order."""
     once = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     arcs = written(once.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)"))
-    has_links = arcs.select("node", F.lit(True).alias("linked")).distinct()
-    flagged = nodes.join(has_links, "node", "left").fillna({"linked": False})
-    ranked = written(with_prefix_sums(flagged, ["linked"], ["draw", "node"], rank=F.lit(1)))
-    total, linked = ranked.agg(F.count("*"), F.count_if("linked")).first()
+    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
+    flagged = nodes.join(degrees, "node", "left").selectExpr(
+        *_NODE,
+        "CASE WHEN node < lowest THEN 'leader' WHEN node > lowest THEN 'follower' ELSE 'alone' END AS role",
+        "if(role = 'leader', -degree, 0) AS turn",
+    )
+    ranked = written(with_prefix_sums(flagged, ["role"], ["turn", "draw", "node"], rank=F.lit(1)))
 
-    capacity, loads = _even_split(total, shards), _even_split(linked, shards)
-    labels, was_idle = _dealt(ranked.where("linked"), loads), False
+    capacity, was_idle = _even_split(ranked.count(), shards), False
+    labels, loads = _first_labels(ranked, capacity)
     for number in range(passes):
         wishes = written(_wishes(labels, arcs, number))
         wanted, cut_arcs = np.zeros((shards, shards), np.int64), 0
@@ -69,7 +75,7 @@ def balanced_labels(nodes: DataFrame, edges: DataFrame, shards: int, passes: int
             break
         labels, was_idle = _admitted(wishes, wanted, quotas), not quotas.any()
         loads = loads + quotas.sum(axis=0) - quotas.sum(axis=1)
-    return labels.unionByName(_dealt(ranked.where("NOT linked"), capacity - loads))
+    return labels.unionByName(_dealt(ranked.where("role = 'alone'"), capacity - loads)).drop("degree")
 
 
 def move_quotas(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -89,6 +95,39 @@ def move_quotas(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
     return swaps + one_way
 
 
+def _links(members: DataFrame, capacity: int) -> DataFrame:
+    """One edge per (`node`, `key`) member, to the first of its group or, if no shard can hold that, of its part."""
+    oversized = written(members.groupBy("key").count().where(F.col("count") > capacity).select("key"))
+    if oversized.isEmpty():
+        return star_edges(members, ["key"], "node")
+    fitting, cut = (join_skewed(members, oversized, ["key"], how, spread_by=["node"]) for how in ("anti", "semi"))
+    ranked = with_prefix_sums(cut, ["key"], ["node"], rank=F.lit(1))
+    parts = written(ranked.selectExpr("node", "key", f"rank DIV {capacity} AS part"))
+    return star_edges(fitting, ["key"], "node").union(star_edges(parts, ["key", "part"], "node"))
+
+
+def _first_labels(ranked: DataFrame, capacity: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Where the linked nodes start, and how many that puts into each shard.
+
+    A leader with links to half a shard of nodes shares its shard with no other leader. The others are dealt
+    to the remaining shards in turn, and the followers to all shards in proportion to their room.
+    """
+    shards, total, largest = len(capacity), int(capacity.sum()), max(int(capacity[0]), 1)
+    leaders, followers, large = ranked.selectExpr(
+        "count_if(role = 'leader')",
+        "count_if(role = 'follower')",
+        f"count_if(role = 'leader' AND 2 * degree >= {largest})",
+    ).first()
+    apart = min(large, shards - 1, (total - leaders) // largest)
+    led = np.append(np.ones(apart, np.int64), _even_split(leaders - apart, shards - apart))
+    ends = [room * followers // max(total - leaders, 1) for room in np.cumsum(capacity - led).tolist()]
+    following = np.diff(ends, prepend=0)
+
+    shard = f"int(if(rank < {apart}, rank, {apart} + (rank - {apart}) % {shards - apart})) AS shard"
+    labels = ranked.where("role = 'leader'").selectExpr(*_NODE, shard)
+    return labels.union(_dealt(ranked.where("role = 'follower'"), following)), led + following
+
+
 def _even_split(total: int, shards: int) -> np.ndarray:
     return total // shards + (np.arange(shards) < total % shards)
 
@@ -101,23 +140,27 @@ def _dealt(ranked: DataFrame, counts: np.ndarray) -> DataFrame:
     def shard_at(ranks: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(ends, ranks.to_numpy(), "right"), pa.int32())
 
-    return ranked.select("node", "draw", shard_at("rank").alias("shard"))
+    return ranked.select(*_NODE, shard_at("rank").alias("shard"))
 
 
 def _wishes(labels: DataFrame, arcs: DataFrame, number: int) -> DataFrame:
     """Each node with its `cut` arcs, the `target` shard that it would rather be in, and the `gain` in uncut ones.
 
     Two neighbours that moved to each other would stay apart, so passes take turns: in one a node may
-    only follow a lower-numbered neighbour, and in the next only higher-numbered ones.
+    only follow a lower-numbered neighbour, and in the next only higher-numbered ones. `crowd` is the fewest
+    links that a neighbour in the target has, which tells the members of small groups from those of large ones.
     """
-    seen = join_skewed(arcs, labels.selectExpr("node AS neighbour", "shard"), ["neighbour"], spread_by=["node"])
-    votes = seen.groupBy("node", "shard").agg(F.count("*").alias("links"), F.min("neighbour").alias("lowest"))
+    homes = labels.selectExpr("node AS neighbour", "shard", "degree")
+    votes = (
+        join_skewed(arcs, homes, ["neighbour"], spread_by=["node"])
+        .groupBy("node", "shard")
+        .agg(F.count("*").alias("links"), F.min("neighbour").alias("lowest"), F.min("degree").alias("crowd"))
+    )
     in_turn = (F.col("lowest") < F.col("node")) == (number % 2 == 0)
-    option = F.struct("links", F.xxhash64("lowest", F.lit(number)).alias("luck"), "shard")
+    option = F.struct("links", F.xxhash64("lowest", F.lit(number)).alias("luck"), "shard", "crowd")
     tallies = votes.groupBy("node").agg(
         F.max(F.when(in_turn, option)).alias("best"),
         F.map_from_entries(F.collect_list(F.struct("shard", "links"))).alias("links_by_shard"),
-        F.sum("links").alias("degree"),
     )
     at_home = F.zeroifnull(F.try_element_at("links_by_shard", "shard"))
     gain = F.col("best.links") - at_home
@@ -125,6 +168,7 @@ def _wishes(labels: DataFrame, arcs: DataFrame, number: int) -> DataFrame:
         *labels.columns,
         F.when(gain > 0, F.col("best.shard")).otherwise(F.col("shard")).alias("target"),
         gain.alias("gain"),
+        "best.crowd",
         (F.col("degree") - at_home).alias("cut"),
     )
 
@@ -132,15 +176,15 @@ def _wishes(labels: DataFrame, arcs: DataFrame, number: int) -> DataFrame:
 def _admitted(wishes: DataFrame, wanted: np.ndarray, quotas: np.ndarray) -> DataFrame:
     """The labels after the moves that gain most have filled each quota."""
     if not quotas.any():
-        return wishes.select("node", "draw", "shard")
+        return wishes.select(*_NODE, "shard")
     if (quotas == wanted).all():
-        return wishes.selectExpr("node", "draw", "target AS shard")
+        return wishes.selectExpr(*_NODE, "target AS shard")
     shard, target = np.nonzero(wanted)
     limits = wishes.sparkSession.createDataFrame(
         pa.table({"shard": shard, "target": target, "quota": quotas[shard, target]})
     )
     movers = wishes.where("target <> shard").withColumn("loss", -F.col("gain"))
-    queued = with_prefix_sums(movers, ["shard", "target"], ["loss", "draw", "node"], place=F.lit(1))
+    queued = with_prefix_sums(movers, ["shard", "target"], ["loss", "crowd", "draw", "node"], place=F.lit(1))
     decided = queued.join(F.broadcast(limits), ["shard", "target"])
-    moved = decided.selectExpr("node", "draw", "if(place < quota, target, shard) AS shard")
-    return written(wishes.where("target = shard").select("node", "draw", "shard").unionByName(moved))
+    moved = decided.selectExpr(*_NODE, "if(place < quota, target, shard) AS shard")
+    return written(wishes.where("target = shard").select(*_NODE, "shard").unionByName(moved))

@@ -56,6 +56,14 @@ def test_odd_rows_and_a_group_too_large_for_a_shard(spark, tmp_path):
     assert slots == list(range(sharded.where("shard = 2").count()))
 
 
+def test_a_giant_group_neither_splits_small_ones_nor_reaches_every_shard(spark):
+    rows = [(n, "hot" if n < 1980 else f"group {n // 6}" if n < 3000 else str(n)) for n in range(6000)]
+    sharded = shard_documents(documents(spark, rows), 12)
+    assert_even_and_gapless(sharded, 12)
+    homes = Counter(text for text, _ in set(tuples_of(sharded, "text", "shard")))
+    assert homes.pop("hot") == 4 and set(homes.values()) == {1}
+
+
 def test_communities_are_found_by_swaps_when_no_shard_has_room(spark):
     random = Random(3)
     edges = {(a, a // 20 * 20 + random.randrange(20)) for a in range(400) for _ in range(6)}
