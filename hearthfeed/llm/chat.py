@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _BYTES_AROUND_TURN = 32
 _CHATS_PER_CALL = 2048
 _TURN_ORDER = ("unnumbered", "turn", "speaker")
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+# The stretches of text that make up a message, in their order.
+_STRETCHES = _OPENING, _HEADER, _CONTENT, _CLOSING, _BREAK = range(5)
 _RENDERED = {
     "text": "string",
     "loss_spans": "array<struct<start: long, end: long>>",
@@ -76,6 +78,8 @@ def render_chats(chats: DataFrame, tokenizer: str) -> DataFrame:
     That is what the assistant says and the mark that ends it: `loss_spans` in code points of the text, the
     end excluded, and `loss_mask` by token. `tokenizer` is the content of a tokenizer file. Names are quoted
     and marks inside a message are encoded as plain text, so no speaker can forge a turn in the ids.
+
+    A chat whose messages are null or none has an empty text. A null role or content is empty.
     """
     encoder = worker_encoder(chats.sparkSession, tokenizer, specials_as_text=True)
 
@@ -83,7 +87,7 @@ def render_chats(chats: DataFrame, tokenizer: str) -> DataFrame:
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             slices = (batch[first : first + _CHATS_PER_CALL] for first in range(0, len(batch), _CHATS_PER_CALL))
-            yield pa.concat_arrays([_rendered(part.to_pylist(), encoder()) for part in slices])
+            yield pa.concat_arrays([_rendered(part, encoder()) for part in slices])
 
     rendered = boxed(chats, rendered=render("messages"))
     return unboxed(rendered, **{name: F.col("rendered")[name] for name in _RENDERED})
@@ -118,40 +122,40 @@ def _in_parts(said: DataFrame, system: str, part_bytes: int) -> DataFrame:
     return join_skewed(on_all_cores(parts), written(participants), ["dialogue"], spread_by=["part"])
 
 
-def _segments(messages: Sequence[Mapping]) -> Iterator[tuple[str, bool, bool]]:
-    """The stretches of a chat's text, each with whether it is a mark and whether it is learnt."""
-    for message in messages:
-        is_own = message["role"] == "assistant"
-        name = "" if message["name"] is None else f" name={json.dumps(message['name'], ensure_ascii=False)}"
-        yield TURN_START, True, False
-        yield f"{message['role']}{name}\n", False, False
-        yield message["content"] or "", False, is_own
-        yield TURN_END, True, is_own
-        yield "\n", False, False
+def _headers(roles: pa.StringArray, names: pa.StringArray) -> pa.StringArray:
+    """The line that opens each message: its role and, if it has one, its quoted name."""
+    distinct = names.dictionary_encode()
+    quoted = [f" name={json.dumps(name, ensure_ascii=False)}" for name in distinct.dictionary.to_pylist()]
+    labels = pa.array(quoted, pa.string()).take(distinct.indices)
+    return pc.binary_join_element_wise(roles, labels, "\n", "", null_handling="replace")
+
 
+def _rendered(chats: pa.ListArray, encoder: Encoder) -> pa.StructArray:
+    roles, names, contents = (pc.struct_field(chats.flatten(), name) for name in ("role", "name", "content"))
+    counts = chats.value_lengths().fill_null(0).to_numpy()
+    is_own = pc.equal(roles, "assistant").fill_null(False).to_numpy(zero_copy_only=False)
 
-def _rendered(chats: list[list[Mapping] | None], encoder: Encoder) -> pa.StructArray:
     # The perspectives of a dialogue lie together, so what is said in it is tokenized once.
-    numbers = {(TURN_START, True): 0, (TURN_END, True): 1}
-    texts, spans, sizes, used, learnt = [], [], [], [], []
-    for segments in (list(_segments(messages or [])) for messages in chats):
-        ends = bounds_of([len(text) for text, _, _ in segments]).tolist()
-        texts.append("".join(text for text, _, _ in segments))
-        spans.append([(ends[i - 1], ends[i + 1]) for i, (_, is_mark, own) in enumerate(segments) if is_mark and own])
-        sizes.append(len(segments))
-        used += [numbers.setdefault((text, is_mark), len(numbers)) for text, is_mark, _ in segments]
-        learnt += [own for _, _, own in segments]
-
-    encoded = encoder.encode(pa.array([text for text, is_mark in numbers if not is_mark], pa.string()))
-    first_free = encoder.tokenizer.get_vocab_size()
-    marks = pa.array([[first_free], [first_free + 1]], encoded.type)
-    ids = pa.concat_arrays([marks, encoded]).take(pa.array(used, pa.int64()))
-    bounds = ids.offsets.take(bounds_of(sizes))
-    mask = np.repeat(np.array(learnt, bool), ids.value_lengths().to_numpy())
+    said = pa.concat_arrays([_headers(roles, names), contents.fill_null("")]).dictionary_encode()
+    stretches = pa.concat_arrays([pa.array([TURN_START, TURN_END, "\n"]), said.dictionary])
+    encoded, first_free = encoder.encode(stretches[2:]), encoder.tokenizer.get_vocab_size()
+    stretch_ids = pa.concat_arrays([pa.array([[first_free], [first_free + 1]], encoded.type), encoded])
+
+    used = np.empty((len(roles), len(_STRETCHES)), np.int64)
+    used[:, [_OPENING, _CLOSING, _BREAK]] = range(3)
+    used[:, [_HEADER, _CONTENT]] = 3 + said.indices.to_numpy().reshape(2, len(roles)).T
+    learnt = np.outer(is_own, np.isin(_STRETCHES, [_CONTENT, _CLOSING]))
+    firsts = bounds_of(counts * len(_STRETCHES))
+
+    chars_before = bounds_of(pc.utf8_length(stretches).to_numpy()[used.ravel()])
+    starts = chars_before[:-1].reshape(used.shape) - np.repeat(chars_before[firsts[:-1]], counts)[:, None]
+    spans = pa.StructArray.from_arrays([starts[is_own, _CONTENT], starts[is_own, _BREAK]], ["start", "end"])
+    ids = stretch_ids.take(used.ravel())
+    id_bounds = ids.offsets.take(firsts)
     columns = [
-        pa.array(texts),
-        pa.array(spans, _SPANS),
-        pa.ListArray.from_arrays(bounds, ids.values.cast(pa.int32())),
-        pa.ListArray.from_arrays(bounds, mask),
+        pc.binary_join(pa.ListArray.from_arrays(firsts, stretches.take(used.ravel())), ""),
+        pa.ListArray.from_arrays(bounds_of(is_own)[bounds_of(counts)], spans),
+        pa.ListArray.from_arrays(id_bounds, ids.values.cast(pa.int32())),
+        pa.ListArray.from_arrays(id_bounds, np.repeat(learnt.ravel(), ids.value_lengths().to_numpy())),
     ]
     return pa.StructArray.from_arrays(columns, list(_RENDERED))

@@ -105,5 +105,17 @@ def test_short_dialogues_are_shuffled_once(spark, sample_dir):
     assert chat_perspectives(spark, sample_dir)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+@pytest.mark.parametrize("others", [[], [(2, [("assistant", None, "é😀"), (None, "Bo", None)])]])
+def test_chats_without_messages_are_empty_alone_or_beside_others(spark, others):
+    schema = "id int, messages array<struct<role: string, name: string, content: string>>"
+    chats = spark.createDataFrame([(0, None), *others, (1, [])], schema).coalesce(1)
+    rows = {row["id"]: row for row in rows_of(render_chats(chats, tokenizer_definition(CHAT_TOKENIZER)))}
+    for row in (rows[0], rows[1]):
+        assert (row["text"], row["loss_spans"], row["input_ids"], row["loss_mask"]) == ("", [], [], [])
+    if others:
+        assert rows[2]["text"] == f'{TURN_START}assistant\né😀{TURN_END}\n{TURN_START} name="Bo"\n{TURN_END}\n'
+        assert learnt(rows[2]) == [f"é😀{TURN_END}"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rendered(spark, []) == {}
