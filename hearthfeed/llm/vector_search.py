@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthfeed.llm.frames import Batches, with_prefix_sums, written
@@ -124,10 +124,15 @@ class CurveIndex:
                     yield _rerank(tile.values.sort(by="position"), block.values.sort(by="position"), width, window, k)
 
         met = join_skewed(tiles, blocks, ["curve", "block"], spread_by=["tile"]).select("queries", "points")
-        found = met.mapInArrow(rerank, "query_id long, found array<struct<loss: double, vec_id: long>>")
-        best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, k)
-        ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best"))
-        return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.loss AS score")
+        return _merged(met.mapInArrow(rerank, "query_id long, vec_id long, loss double"), k)
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """The best `k` different points of each query. Tasks drop the others before the shuffle, and none lists them."""
+    # A point that several curves found has the same loss on each, and so one rank.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("loss", "vec_id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+    return best.selectExpr("query_id", "rank", "vec_id", "0 - loss AS score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -168,6 +173,4 @@ def _rerank(queries: pa.StructArray, points: pa.StructArray, width: int, window:
     order = np.lexsort((point_ids[point], loss, query))
     counts = np.bincount(query, minlength=len(asking))
     best = order[np.arange(len(order)) - bounds_of(counts)[query] < k]
-    found = pa.StructArray.from_arrays([loss[best], point_ids[point[best]]], ["loss", "vec_id"])
-    lists = pa.ListArray.from_arrays(bounds_of(np.minimum(counts, k)), found)
-    return pa.record_batch({"query_id": query_ids, "found": lists})
+    return pa.record_batch({"query_id": query_ids[query[best]], "vec_id": point_ids[point[best]], "loss": loss[best]})

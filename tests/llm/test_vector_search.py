@@ -1,3 +1,4 @@
+import re
 from itertools import product
 
 import numpy as np
@@ -73,6 +74,15 @@ def test_recall_holds_for_unsampled_queries_with_unequal_norms_and_a_third_of_co
     assert recall(tuples_of(found), brute_force(rows, 5, 10)) >= 0.9
 
 
+def test_a_query_keeps_only_its_best_candidates_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_POINTS_PER_BLOCK", 10)
+    rows = list(enumerate(np.random.default_rng(3).integers(1, 4, (200, 3)).astype(float).tolist()))
+    points = vectors(spark, rows)
+    found = nearest_neighbours(points, points.where("vec_id % 50 = 0"), 7, window=200)
+    assert re.search("WindowGroupLimit .*, 7, Partial", found._jdf.queryExecution().executedPlan().toString())
+    assert tuples_of(found) == brute_force(rows, 50, 7)
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [5.0, 5.0]), (2, [2.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.5])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
