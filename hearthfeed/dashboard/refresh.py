@@ -36,7 +36,7 @@ def all_cards(source: Snapshot, tallies: DataFrame, now: datetime) -> dict[str,
     return {
         "listings_by_type": cards.listings_by_type(by_type, by=["property_filter"]),
         "listings_by_department": cards.listings_by_department(by_both, by=FILTERS),
-        "listings_by_status": cards.listings_by_status(listings),
+        "listings_by_status": cards.listings_by_status(tallies),
         "avg_price_by_department": cards.department_prices(by_both, by=FILTERS).drop("classifieds"),
         "latest_listings": cards.latest_listings(listings),
         "duplicated_properties_by_domain": duplicated,

@@ -1,11 +1,12 @@
 import pytest
 
 from hearthfeed.dashboard import cards, queries
-from hearthfeed.dashboard.refresh import ranked_cards, refresh_dashboard
+from hearthfeed.dashboard.refresh import all_cards, ranked_cards, refresh_dashboard
 from hearthfeed.plans.ingest import ingest_deliveries
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import working_store
+from hearthfeed.workspace import staged
 from tests.support.builders import NOW, delivery, document, frame, listing, uid
 from tests.support.compare import rows_of, tuples_of
 
@@ -24,6 +25,14 @@ def test_a_card_is_the_same_from_tallies_as_from_listings(spark, awkward_dir, ca
     assert rows_of(card(cards.listing_tallies(listings))) == rows_of(card(listings)) != []
 
 
+def test_a_refresh_takes_four_cards_from_the_tallies_alone(spark, awkward_dir):
+    source = working_store(spark, awkward_dir, [LISTINGS, EVENTS]).snapshot()
+    with staged(cards.listing_tallies(source.read(LISTINGS))) as tallies:
+        results = all_cards(source, tallies, NOW)
+        for name in ("listings_by_type", "listings_by_status", "listings_by_department", "avg_price_by_department"):
+            assert set(results[name].inputFiles()) == set(tallies.inputFiles())
+
+
 def test_a_priced_card_needs_a_transaction_type(spark, awkward_dir):
     with pytest.raises(ValueError):
         queries.avg_price_by_department(spark, awkward_dir, transaction_type=None)
