@@ -3,6 +3,7 @@
 import math
 import statistics
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -141,6 +142,39 @@ def test_duplicates_are_compared_even_with_unrelated_listings_between_them(spark
     assert len(pairs) < 9 * 60
 
 
+def test_all_close_listings_of_a_crowded_town_are_compared_even_with_values_missing(spark):
+    random = Random(8)
+
+    def offer(number):
+        values = {
+            "property_area": random.randrange(200, 240) / 4,
+            "location_latitude": random.uniform(47, 47.008),
+            "location_longitude": random.uniform(-0.004, 0.004),
+        }
+        given = {name: value if random.random() < 0.9 else None for name, value in values.items()}
+        return listing(number, property_id=uid(15), **given, **{PRICE: random.randrange(1000, 1400)})
+
+    def is_close(one, other):
+        limits = [("property_area", math.log, 0.05), (PRICE, math.log, 0.1)]
+        limits += [("location_latitude", float, 0.002), ("location_longitude", float, 0.002)]
+        return all(
+            None in (one[name], other[name]) or abs(scale(one[name]) - scale(other[name])) <= limit
+            for name, scale, limit in limits
+        )
+
+    rows = [offer(number) for number in range(400)]
+    close = {(one["id"], other["id"]) for one, other in combinations(rows, 2) if is_close(one, other)}
+    pairs = tuples_of(candidate_pairs(with_split(frame(spark, LISTINGS, rows)), frame(spark, IMAGES, [])), "a", "b")
+    assert close and not close - set(pairs) and len(pairs) == len(set(pairs))
+
+
+def test_a_crowd_of_equal_listings_is_compared_whole_and_every_pair_counts_its_photo(spark):
+    rows = [listing(number, property_id=uid(15), property_area=50.0) for number in range(150)]
+    images = spark.createDataFrame([(row["id"], "f" * 16) for row in rows], ["classified_id", "perceptual_hash"])
+    pairs = candidate_pairs(with_split(frame(spark, LISTINGS, rows)), images).collect()
+    assert len(pairs) == math.comb(150, 2) and {pair.features[-1] for pair in pairs} == {1 / 150}
+
+
 def test_models_answer_for_rows_with_odd_values(spark, awkward_dir):
     prices = tuples_of(queries.price_model(spark, awkward_dir), "predicted_price")
     assert len(prices) == len(measurable(awkward_dir)) and all(0 < price < math.inf for (price,) in prices)
