@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.llm.frames import boxed, on_all_cores, unboxed, utf8
@@ -32,8 +30,9 @@ class RepetitionRules:
     line, the share of characters in such lines and, by n-gram length, the share of characters in the one
     repeated n-gram that holds most and in all repeated n-grams together.
 
-    A short text exceeds a share easily, say by one banner line at its top and bottom. So a rule is not
-    broken while no more than `tolerated_chars` are involved.
+    A short text exceeds a share by just one banner line at its top and bottom. So if only one line repeats,
+    stands twice, and the two hold at most `tolerated_chars` together, it is enough that the text meets the
+    limits without the second. All other repetition is held to the limits, however short the text.
     """
 
     min_words: int = 20
@@ -75,24 +74,36 @@ def drop_repetitive(docs: DataFrame, rules: RepetitionRules | None = None) -> Da
 
 
 def _judged(docs: DataFrame, rules: RepetitionRules) -> DataFrame:
-    limits = rules.limits()
-    names = [*_COUNTS, *limits]
+    types = dict.fromkeys(_COUNTS, "long") | dict.fromkeys(rules.limits(), "double") | {"shares_met": "boolean"}
 
-    @F.arrow_udf(", ".join(f"{name} {'double' if name in limits else 'long'}" for name in names))
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))
     def measures(texts: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(_measures(part, rules)).select(names) for part in text_slices(texts))
+        parts = (pa.record_batch(_assessed(part, rules)).select(list(types)) for part in text_slices(texts))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    def is_met(share: str) -> Column:
-        involved = F.round(F.col("dup_line_char_share" if share == "dup_line_share" else share) * F.col("word_chars"))
-        return (F.col(share) <= limits[share]) | (involved <= rules.tolerated_chars)
-
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    kept = reduce(and_, map(is_met, limits), ~base_failed)
+    kept = F.col("shares_met") & ~base_failed
     # Otherwise a filter on the verdict would be pushed down with a second copy of the measuring.
     measured = boxed(on_all_cores(docs), measures=measures.asNondeterministic()(utf8("text")))
-    return measured.select("row", "measures.*").withColumns({"base_failed": base_failed, "kept": kept})
+    judged = measured.select("row", "measures.*").withColumns({"base_failed": base_failed, "kept": kept})
+    return judged.drop("shares_met")
+
+
+def _assessed(texts: list[bytes], rules: RepetitionRules) -> dict[str, np.ndarray]:
+    """The measures of the whole texts, and `shares_met`, which allows for one short line that stands twice."""
+
+    def within_limits(shares: dict[str, np.ndarray]) -> np.ndarray:
+        return np.all([shares[name] <= limit for name, limit in rules.limits().items()], axis=0)
+
+    measures = _measures(texts, rules)
+    met = within_limits(measures)
+    is_short = 2 * np.rint(measures["dup_line_char_share"] * measures["word_chars"]) <= rules.tolerated_chars
+    framed = np.flatnonzero(~met & (measures["n_dup_lines"] == 1) & is_short)
+    if len(framed):
+        said_once = [b"\n".join(dict.fromkeys(texts[number].split(b"\n"))) for number in framed]
+        met[framed] = within_limits(_measures(said_once, rules))
+    return measures | {"shares_met": met}
 
 
 def _measures(texts: list[bytes], rules: RepetitionRules) -> dict[str, np.ndarray]:
