@@ -1,9 +1,10 @@
 """Delete from each document the blocks of lines that it has in common with an earlier one.
 
-A rare line that two documents share is a clue that they overlap. Each clue pairs a document with the
-first one that holds it, so there are no more pairs than clues, however many copies exist. The pairs are
-aligned on their line hashes by patience diff. An alignment keeps order, so blocks that were moved or
-repeated are then matched by the clues themselves. Texts move once, to meet their deletions.
+A rare line or a long passage that two documents share is a clue that they overlap. A rare line pairs a
+document with every earlier text that holds it, and a passage with the first, so a clue makes only a few
+pairs, however many copies exist. The pairs are aligned on their line hashes by patience diff. An alignment
+keeps order, so blocks that were moved or repeated are then matched by the clues themselves. Texts move
+once, to meet their deletions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from hearthfeed.llm.frames import Batches, boxed, join_verdicts, map_groups, on_all_cores, unboxed, utf8, written
 from hearthfeed.llm.patience import align
 from hearthfeed.llm.spans import ROLL, bounds_of, lines_of, scrambled, text_slices, words_of
+from hearthfeed.operators.ranking import top_per_key
 from hearthfeed.operators.skew import join_skewed
 
 _EDITS = pa.schema({"key": pa.int64(), "stays": pa.list_(pa.bool_()), "copied_from": pa.list_(pa.int64())})
@@ -29,10 +31,11 @@ def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words
     """`docs` with what is left of each `text`, its `deleted_lines` (from 0) and the ids it was `copied_from`.
 
     Two documents overlap if their aligned lines hold `min_overlap_words` words; the later one then loses
-    those lines. A line is rare if at most `rare_in` documents hold it. A run of lines with enough words
+    those lines. A line is rare if at most `rare_in` different texts hold it. A run of lines with enough words
     is a clue however common it is, so passages in thousands of documents are found too, while a short
     common line alone is left. Such a run goes wherever and however often it stands in the later document.
-    Lines are compared without the white space around them.
+    Lines are compared without the white space around them. A document that merely passed on lines which
+    earlier sources account for is not named in `copied_from`.
 
     Smaller ids are earlier, null ids come last, and a hash orders different texts under one id. Rows
     equal in id and text are one document and fare alike. Every row is returned: null and empty texts
@@ -80,18 +83,37 @@ def _outlines(texts: list[bytes], min_words: int) -> pa.StructArray:
 
 
 def _partners(outlines: DataFrame, rare_in: int) -> DataFrame:
-    """(`key`, `partner`, `clues`): each document with the first holders of its clues, and which those are."""
+    """(`key`, `partner`, `clues`): each document with those to align it with, and the clues that each held first."""
     # A line that is long enough is a passage by itself, under the same hash.
-    lines = F.array_except(F.expr("filter(lines, (line, i) -> words[i] > 0)"), "passages")
-    kinds = F.array(lines, F.array_distinct(F.array_compact("passages")))
-    clues = outlines.select("key", "doc_id", F.posexplode(kinds).alias("kind", "clues")).select(
-        "key", "doc_id", (F.col("kind") == 1).alias("is_passage"), F.explode("clues").alias("clue")
+    lines, passages = F.expr("filter(lines, (line, i) -> words[i] > 0)"), F.array_compact("passages")
+    short_lines, long_lines = F.array_except(lines, passages), F.array_intersect(lines, passages)
+    kinds = F.array(short_lines, long_lines, F.array_except(passages, lines))
+    is_line, is_passage = F.col("kind") < 2, F.col("kind") > 0
+    place = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key")
+
+    def clues_of(rows: DataFrame, *columns: str) -> DataFrame:
+        by_kind = rows.select(*columns, F.posexplode(kinds).alias("kind", "clues"))
+        return by_kind.select(*columns, "kind", F.explode("clues").alias("clue"))
+
+    # The first document with a text stands for all its copies.
+    outline = (F.first(name).alias(name) for name in ("lines", "words", "passages"))
+    alike = outlines.groupBy(F.xxhash64("lines"))
+    texts = alike.agg(F.min(place).alias("place"), F.count("*").alias("copies"), *outline)
+    held = clues_of(texts.select("place.*", "copies", "lines", "words", "passages"), "key", "doc_id", "copies")
+    # One holder more than a rare line has is enough to tell that a line is common.
+    earliest = top_per_key(held, ["clue", "kind"], [F.asc_nulls_last("doc_id"), "key"], max(rare_in, 1) + 1)
+    shared = earliest.groupBy("clue", "kind").agg(
+        F.sort_array(F.collect_list(place)).alias("holders"), F.sum("copies").alias("documents")
     )
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("partner")
-    shared = clues.groupBy("clue", "is_passage").agg(first, F.count("*").alias("holders")).where("holders > 1")
-    telling = written(shared.where(F.col("is_passage") | (F.col("holders") <= rare_in)).select("clue", "partner"))
-    pairs = join_skewed(clues.select("key", "clue"), telling, ["clue"], spread_by=["key"])
-    return pairs.where("key <> partner").groupBy("key", "partner").agg(F.collect_list("clue").alias("clues"))
+    is_rare = is_line & (F.size("holders") <= rare_in)
+    holders = F.when(is_rare, F.col("holders")).when(is_passage, F.slice("holders", 1, 1))
+    telling = written(shared.where("documents > 1").select("clue", holders.alias("holders")).dropna())
+
+    clues = clues_of(outlines, "key", "doc_id").drop("kind")
+    met = join_skewed(clues, telling, ["clue"], spread_by=["key"])
+    pairs = met.select("key", "doc_id", "clue", F.posexplode("holders").alias("number", "holder"))
+    held_first = F.collect_list(F.when(F.col("number") == 0, F.col("clue"))).alias("clues")
+    return pairs.where(F.col("holder") < place).groupBy("key", F.col("holder.key").alias("partner")).agg(held_first)
 
 
 def _passage_lines(passages: list[int | None], words: np.ndarray, min_words: int) -> dict[int, list[slice]]:
@@ -118,8 +140,9 @@ def _edits(outlines: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
             common = [line for _, line in align(partner["lines"], own["lines"])]
             aligned = [common] if words[common].sum() >= min_words else []
             for block in chain(aligned, *(places.get(clue, ()) for clue in partner["clues"])):
+                if partner["clues"] or stays[block].any():
+                    copied_from.add(partner["doc_id"])
                 stays[block] = False
-                copied_from.add(partner["doc_id"])
         if copied_from:
             yield pa.record_batch([[own["key"]], [stays], [list(copied_from)]], _EDITS)
 
@@ -127,5 +150,5 @@ def _edits(outlines: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
     sources = outlines.selectExpr("key AS partner", "doc_id", "lines")
     earlier = join_skewed(pairs, sources, ["partner"], spread_by=["key"]).drop("partner")
     together = later.unionByName(earlier, allowMissingColumns=True).repartition("key")
-    own_first = together.sortWithinPartitions("key", F.isnull("words"))
+    own_first = together.sortWithinPartitions("key", F.isnull("words"), F.asc_nulls_last("doc_id"))
     return map_groups(own_first, "key", align_with_partners, "key long, stays array<boolean>, copied_from array<long>")
