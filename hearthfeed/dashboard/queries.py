@@ -13,6 +13,7 @@ from hearthfeed.dashboard import cards
 from hearthfeed.dashboard.cards import CardFilter
 from hearthfeed.dashboard.refresh import ranked_cards, refresh_dashboard
 from hearthfeed.defaults import AS_OF
+from hearthfeed.functions.times import hours_since
 from hearthfeed.schema.tables import EVENTS, LISTINGS, Table
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import Store, working_store
@@ -99,7 +100,7 @@ def latest_properties(spark: SparkSession, sf_dir: str, root: str | None = None)
 
 def events_per_minute(spark: SparkSession, sf_dir: str, now: datetime = AS_OF, root: str | None = None) -> DataFrame:
     """Events per minute since two hours before `now`."""
-    return cards.events_per_minute(_read(spark, sf_dir, EVENTS, root), now)
+    return cards.events_per_minute(_recent_events(spark, sf_dir, now, root), now)
 
 
 def parse_validity(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def parse_validity(spark: SparkSession, sf_dir: str, root: str | None = None) ->
 
 def events_by_type(spark: SparkSession, sf_dir: str, now: datetime = AS_OF, root: str | None = None) -> DataFrame:
     """Events per feed since two hours before `now`."""
-    return cards.events_by_type(_read(spark, sf_dir, EVENTS, root), now)
+    return cards.events_by_type(_recent_events(spark, sf_dir, now, root), now)
 
 
 def latest_events(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -125,5 +126,11 @@ def _filtered(
     return CardFilter(transaction_type, property_type).apply(_read(spark, sf_dir, LISTINGS, root))
 
 
+def _recent_events(spark: SparkSession, sf_dir: str, now: datetime, root: str | None) -> DataFrame:
+    if root:
+        return Store(spark, root).snapshot().read(EVENTS, hours_since(now - cards.RECENT))
+    return read_table(spark, sf_dir, EVENTS)
+
+
 def _read(spark: SparkSession, sf_dir: str, table: Table, root: str | None) -> DataFrame:
     return Store(spark, root).snapshot().read(table) if root else read_table(spark, sf_dir, table)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthfeed.dashboard import cards
-from hearthfeed.functions.times import as_utc
+from hearthfeed.functions.times import hours_since
 from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.listing import PROPERTY_TYPES, TRANSACTION_TYPES
 from hearthfeed.schema.tables import EVENTS, LISTINGS, Table, attributes
@@ -29,7 +29,7 @@ _RANKED_CARDS = {
 def all_cards(source: Snapshot, tallies: DataFrame, now: datetime) -> dict[str, DataFrame]:
     """The twelve cards by name, given the `tallies` of the listings. Filtered ones hold rows for every choice."""
     listings, events = source.read(LISTINGS), source.read(EVENTS)
-    recent_events = source.read(EVENTS, days=(as_utc(now - cards.RECENT).date(), date.max))
+    recent_events = source.read(EVENTS, hours_since(now - cards.RECENT))
     by_type, by_both = _under_property_filters(tallies), _under_both_filters(tallies)
     choices = _filter_choices(listings.sparkSession)
     duplicated = cards.duplicated_properties_by_domain(_under_both_filters(listings), choices)

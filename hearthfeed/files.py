@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,17 @@ class Folder:
         """The sorted names of the entries that start with `prefix`."""
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._child(f"{prefix}*")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def sizes(self, name: str, depth: int) -> dict[str, int]:
+        """The bytes of Parquet in each folder `depth` levels below the entry `name`, by its path from here."""
+        sizes = Counter()
+        for file in self._fs.globStatus(self._child(f"{name}{'/*' * depth}/*.parquet")):
+            sizes["/".join(file.getPath().toString().split("/")[-depth - 2 : -1])] += file.getLen()
+        return dict(sorted(sizes.items()))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

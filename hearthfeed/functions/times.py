@@ -57,6 +57,23 @@ def day_at(epoch_micros: int) -> date:
     return (_EPOCH + timedelta(microseconds=epoch_micros)).date()
 
 
+def epoch_hour(time: Column | str) -> Column:
+    """The number of the hour that holds `time`, counted from the epoch."""
+    return F.floor(F.unix_seconds(time) / HOUR.total_seconds())
+
+
+def hours_of(day: date) -> range:
+    """The numbers of a UTC day's hours."""
+    first = 24 * (day - _EPOCH.date()).days
+    return range(first, first + 24)
+
+
+def hours_since(moment: datetime | int) -> range:
+    """The numbers of all hours from the one that holds `moment`, which may be given in microseconds."""
+    elapsed = moment if isinstance(moment, int) else micros(as_utc(moment) - _EPOCH)
+    return range(elapsed // micros(HOUR), hours_of(date.max).stop)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

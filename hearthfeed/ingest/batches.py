@@ -12,11 +12,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import HOUR, day_at, floor_to, micros, utc_day
+from hearthfeed.functions.times import HOUR, day_at, floor_to, hours_of, micros, utc_day
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.tables import EVENTS
-from hearthfeed.sources.store import Layout, Snapshot
+from hearthfeed.sources.store import Snapshot
 
 BATCH_ROWS_PER_CORE = 200_000
 _FEWEST_ROWS_PER_TASK = 50
@@ -36,8 +36,9 @@ class Batch:
         Copies share their receive time, so a stream need only search its batch's own days. A landed log
         has no day folders to skip, and is always searched whole.
         """
-        whole = at_any_time or snapshot.layouts.get(EVENTS.name, Layout()).landed
-        log = snapshot.read(EVENTS, None if whole else (min(self.rows_by_day), max(self.rows_by_day)))
+        whole = at_any_time or snapshot.layout(EVENTS).landed
+        hours = range(hours_of(min(self.rows_by_day)).start, hours_of(max(self.rows_by_day)).stop)
+        log = snapshot.read(EVENTS, None if whole else hours)
         return self.landed.select("delivery_id", "received_at").join(log.selectExpr("id AS delivery_id"), "delivery_id")
 
     def deliveries(self, gate: Gate, logged: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthfeed.ingest.classify import log_rows
 from hearthfeed.operators.ranking import latest_per_key
+from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
 from hearthfeed.sources.store import Draft, Snapshot
 from hearthfeed.workspace import run_together, staged
@@ -29,23 +30,29 @@ def winners(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions.where("reason IS NULL"), ["id"], ["arrival"])
 
 
-@contextmanager
-def settled(versions: DataFrame, snapshot: Snapshot, per: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """A scratch table of the winners (for each value of `per`) and, once each, the unstorable versions.
+def contenders(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The winners (for each value of `per`) and, once each, the unstorable versions.
 
-    A winner that arrived no later than the version that `snapshot` shows is left out, so the outcome
-    does not depend on how versions are batched, delayed or replayed. Landed rows precede all versions.
+    The contenders of several batches, reduced again, are those of all their versions.
     """
     apart = versions.withColumn("rejected", F.expr("if(reason IS NOT NULL, arrival, NULL)"))
-    with staged(latest_per_key(apart, ["id", "rejected", *per], ["arrival"]).drop("rejected"), list(per)) as latest:
-        if not snapshot.has(ARRIVALS):
-            yield latest
-            return
-        # The few outdated winners are found from narrow rows, so the wide ones need no second shuffle.
-        applied = snapshot.read(ARRIVALS).withColumnRenamed("arrival", "applied")
-        outdated = latest.join(applied, "id").where("reason IS NULL AND arrival <= applied")
-        with staged(outdated.select("id", "arrival")) as keys:
-            yield latest.join(keys, ["id", "arrival"], "left_anti")
+    return latest_per_key(apart, ["id", "rejected", *per], ["arrival"]).drop("rejected")
+
+
+@contextmanager
+def still_due(latest: DataFrame, snapshot: Snapshot) -> Iterator[DataFrame]:
+    """A table of `contenders` without the winners that arrived no later than the version that `snapshot` shows.
+
+    So the outcome does not depend on how versions are batched, delayed or replayed. Landed rows precede all
+    versions. The few outdated winners are found from narrow rows, in the buckets of these listings alone.
+    """
+    if not snapshot.has(ARRIVALS):
+        yield latest
+        return
+    won = latest.where("reason IS NULL").select("id", "arrival")
+    applied = snapshot.lookup(ARRIVALS, won).withColumnRenamed("arrival", "applied")
+    with staged(won.join(applied, "id").where("arrival <= applied").drop("applied")) as outdated:
+        yield latest if outdated.isEmpty() else latest.join(outdated, ["id", "arrival"], "left_anti")
 
 
 def append_events(draft: Draft, events: DataFrame) -> None:
@@ -53,39 +60,41 @@ def append_events(draft: Draft, events: DataFrame) -> None:
     draft.append(EVENTS, log_rows(events))
 
 
-def merge_versions(
-    draft: Draft, versions: DataFrame, tables: Sequence[Table] = LISTING_TABLES, rewrite: bool = False
-) -> None:
+def merge_versions(draft: Draft, versions: DataFrame, tables: Sequence[Table] = LISTING_TABLES) -> None:
     """Overwrite each listing that has a winner, replace its children, and record the rejects."""
-    with settled(versions, draft) as due:
-        apply_settled(draft, due, tables, rewrite)
+    with staged(contenders(versions)) as latest, still_due(latest, draft) as due:
+        apply_versions(draft, due, tables)
+
 
+def apply_versions(draft: Draft, due: DataFrame, tables: Sequence[Table], newest: DataFrame | None = None) -> None:
+    """Write a table of `contenders` to all `tables` at once, rewriting the buckets of their listings.
 
-def apply_settled(draft: Draft, due: DataFrame, tables: Sequence[Table], rewrite: bool) -> None:
-    """Write `settled` versions to all tables at once. With `rewrite`, `tables` are written in full."""
-    won = due.where("reason IS NULL")
+    The listings' arrival markers are set from `newest`, by default from all of them.
+    """
+    won, marked = (rows.where("reason IS NULL") for rows in (due, due if newest is None else newest))
     rejects = due.where("reason IS NOT NULL").selectExpr("arrival.*", "id AS classified_id", "reason")
 
     def write(table: Table) -> None:
         if table in _CHILD_ARRAYS:
-            owners = won.withColumnRenamed("id", "classified_id")
-            children = owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})")
-            draft.upsert(table, children, cleared=owners, rewrite=rewrite)
+            owners = won.selectExpr("id AS classified_id", _CHILD_ARRAYS[table])
+            draft.upsert(table, owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})"), cleared=owners)
         else:
-            draft.upsert(table, won, rewrite=rewrite)
+            draft.upsert(table, won)
 
     run_together(
         due.sparkSession,
         *(partial(write, table) for table in tables),
-        partial(draft.upsert, ARRIVALS, won),
+        partial(draft.upsert, ARRIVALS, marked),
         partial(draft.upsert, REJECTS, rejects),
     )
 
 
 def listings_with_child_counts(snapshot: Snapshot) -> DataFrame:
     """The listing table with each listing's number of `images` and `price_points`."""
-    listings = snapshot.read(LISTINGS)
-    for table, name in _CHILD_ARRAYS.items():
-        counts = snapshot.read(table).groupBy(F.col("classified_id").alias("id")).agg(F.count("*").alias(name))
-        listings = listings.join(counts, "id", "left").withColumn(name, F.zeroifnull(name))
-    return listings
+    names = _CHILD_ARRAYS.values()
+    children = union_all(
+        snapshot.read(table).selectExpr("classified_id AS id", f"true AS {name}")
+        for table, name in _CHILD_ARRAYS.items()
+    )
+    counts = children.groupBy("id").agg(*(F.count(name).alias(name) for name in names))
+    return snapshot.join_by_key(LISTINGS, counts, "left").withColumns({name: F.zeroifnull(name) for name in names})

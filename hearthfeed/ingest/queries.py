@@ -152,5 +152,5 @@ def _snapshot_arrays(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
 def _merged(spark: SparkSession, sf_dir: str, tables: Sequence[Table]) -> Snapshot:
     """Apply all deliveries to the given child tables alone."""
     draft = working_store(spark, sf_dir, tables).begin()
-    merge_versions(draft, delivery_versions(read_table(spark, sf_dir, DELIVERIES), columns=()), tables, rewrite=True)
+    merge_versions(draft, delivery_versions(read_table(spark, sf_dir, DELIVERIES), columns=()), tables)
     return draft.commit()

@@ -1,31 +1,50 @@
-"""Rewrite tables that many small commits have scattered over many folders."""
+"""Join the small files that many appends leave in a partition. Upserted tables have none."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from hearthfeed.schema.tables import Table
-from hearthfeed.sources.store import Draft, Snapshot, Store, gather_by_day
+from hearthfeed.sources.periods import WHOLE_DAY
+from hearthfeed.sources.store import Draft, Layout, Snapshot, Store
 from hearthfeed.workspace import run_together
 
+# A larger folder is left alone, so a row is rewritten only a few times however often this runs.
+SMALL_FOLDER_BYTES = 32 * 2**20
+
 
 def compact_tables(store: Store, tables: Iterable[Table]) -> Snapshot:
-    """Give each table one folder, or one per day, in a commit that changes no row."""
+    """Join each partition's small folders, in a commit that changes no row.
+
+    A keyed table that is still landed gets its buckets, which spares its first upsert that shuffle.
+    """
     draft = store.begin()
     stage_compaction(draft, tables)
     return draft.commit()
 
 
 def stage_compaction(draft: Draft, tables: Iterable[Table]) -> None:
-    """The writes of `compact_tables`. Tables in one piece, and days outside the scattered ones, stay as they are."""
-
-    def rewrite(table: Table) -> None:
-        layout = draft.layouts[table.name]
-        if not table.day_of:
-            if layout.change_sets or len(layout.parts) > 1:
-                draft.replace(table, draft.read(table))
-        elif days := layout.scattered_days():
-            draft.update_days(table, (min(days), max(days)), partial(gather_by_day, table=table))
-
-    run_together(draft.store.spark, *(partial(rewrite, table) for table in tables if draft.has(table)))
+    """The writes of `compact_tables`."""
+
+    def compact(table: Table) -> None:
+        if table.merge_key and draft.layout(table).landed:
+            draft.replace(table, draft.read(table))
+        scattered = _scattered(draft.layout(table))
+        if whole_days := [part for part in scattered if part.endswith(f"={WHOLE_DAY}")]:
+            draft.regroup(table, whole_days, hourly_from=date.max)
+        if others := [part for part in scattered if part not in whole_days]:
+            draft.regroup(table, others)
+
+    run_together(draft.store.spark, *(partial(compact, table) for table in tables))
+
+
+def _scattered(layout: Layout) -> list[str]:
+    """The small folders of the partitions that have several."""
+    partitions = defaultdict(list)
+    for part, size in layout.parts.items():
+        if size < SMALL_FOLDER_BYTES:
+            partitions[part.partition("/")[2]].append(part)
+    return [part for parts in partitions.values() if len(parts) > 1 for part in parts]

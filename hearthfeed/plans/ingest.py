@@ -14,11 +14,19 @@ from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.batches import Batch, in_batches
 from hearthfeed.ingest.classify import classify, outcome
 from hearthfeed.ingest.feeds import EXPORTS
-from hearthfeed.ingest.merge import LISTING_TABLES, MERGED_TABLES, append_events, apply_settled, merge_versions, settled
+from hearthfeed.ingest.merge import (
+    LISTING_TABLES,
+    MERGED_TABLES,
+    append_events,
+    apply_versions,
+    contenders,
+    merge_versions,
+    still_due,
+)
 from hearthfeed.ingest.versions import event_versions, snapshot_versions
 from hearthfeed.schema.tables import EVENTS, EXPORT_SIZES, LISTINGS, REJECTS, Table
 from hearthfeed.sources.store import Draft, Snapshot, Store
-from hearthfeed.workspace import cached, run_together
+from hearthfeed.workspace import cached, run_together, staged
 
 INGESTED_TABLES = (EVENTS, EXPORT_SIZES, *MERGED_TABLES)
 
@@ -68,7 +76,7 @@ def stage_log(draft: Draft, events: DataFrame) -> None:
 def backfill_snapshots(
     store: Store, snapshots: DataFrame, provider: str = PROVIDER, tables: Sequence[Table] = LISTING_TABLES
 ) -> Snapshot:
-    """Merge snapshots in one batch per UTC week, oldest first, rewriting `tables` after each.
+    """Merge snapshots in one batch per UTC week, oldest first, with a commit of all `tables` after each.
 
     The snapshots are read and flattened once for all weeks. Every commit records the weeks applied,
     so a stopped backfill resumes where it was; a recorded week is redone only if it has new winners.
@@ -76,11 +84,12 @@ def backfill_snapshots(
     state = store.snapshot()
     applied = set(state.marks.get("backfilled_weeks", []))
     week = week_start(utc_day("last_received_at")).cast("string")
-    with settled(snapshot_versions(snapshots, provider).withColumn("week", week), state, per=["week"]) as due:
+    weekly = contenders(snapshot_versions(snapshots, provider).withColumn("week", week), per=["week"])
+    with staged(weekly, ["week"]) as latest, still_due(latest, state) as due:
         open_weeks = due.where(F.isnull("reason") | ~F.col("week").isin(applied)).select("week").distinct()
         for monday in sorted(row.week for row in open_weeks.collect()):
             draft = state.draft()
-            apply_settled(draft, due.where(F.col("week") == monday), tables, rewrite=True)
+            apply_versions(draft, due.where(F.col("week") == monday), tables)
             applied.add(monday)
             draft.marks["backfilled_weeks"] = sorted(applied)
             state = draft.commit()

@@ -84,10 +84,11 @@ def listing_upsert(spark: SparkSession, sf_dir: str, root: str | None = None) ->
     store = working_store(spark, sf_dir, [LISTINGS], root)
     stored = read_table(spark, sf_dir, LISTINGS).selectExpr("id", "true AS was_stored")
     merged = backfill_snapshots(store, read_table(spark, sf_dir, SNAPSHOTS), tables=[LISTINGS])
-    traced = merged.read(LISTINGS).join(merged.read(ARRIVALS), "id", "left").join(stored, "id", "left")
-    return traced.selectExpr(
+    written = merged.read(ARRIVALS).join(stored, "id", "left")
+    origins = written.selectExpr("id", "if(was_stored, 'updated', 'inserted') AS origin")
+    return merged.join_by_key(LISTINGS, origins, "left").selectExpr(
         "id",
-        "CASE WHEN arrival IS NULL THEN 'untouched' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS origin",
+        "coalesce(origin, 'untouched') AS origin",
         "notification_type",
         "last_webhook_event_id",
         "last_received_at",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthfeed.audit.differences import logged_winners
 from hearthfeed.audit.integrity import constraint_violations
 from hearthfeed.defaults import PROVIDER
-from hearthfeed.ingest.merge import LISTING_TABLES, apply_settled
+from hearthfeed.ingest.merge import LISTING_TABLES, apply_versions
 from hearthfeed.operators.rows import union_all
 from hearthfeed.operators.skew import join_skewed
 from hearthfeed.schema.tables import EVENTS, IMAGES, LISTINGS, PRICE_POINTS, STORED_TABLES, Table, attributes
@@ -55,7 +55,7 @@ def repair_store(store: Store, provider: str = PROVIDER) -> DataFrame:
     logged = logged_winners(draft.read(EVENTS), provider).join(shown, "id", "left")
     replayed = materialize(logged.where("shown_at IS NULL OR shown_at < last_received_at"))
     if not replayed.isEmpty():
-        apply_settled(draft, replayed, LISTING_TABLES, rewrite=False)
+        apply_versions(draft, replayed, LISTING_TABLES)
 
     violations = constraint_violations({table: draft.read(table) for table in STORED_TABLES})
     if broken := violations.where("violations > 0 AND rule <> 'not_null'").collect():

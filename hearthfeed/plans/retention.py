@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import nullcontext
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import utc_day
+from hearthfeed.functions.times import HOUR, as_utc, day_at, epoch_hour, micros
 from hearthfeed.operators.rows import row_counts
 from hearthfeed.retention.rules import RetentionPolicy, payload_sizes, payloads_to_clear, sweep_events, sweep_listings
 from hearthfeed.schema.tables import EVENTS, EXPORT_SIZES, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
-from hearthfeed.sources.store import Days, Draft, Store
+from hearthfeed.sources.store import Draft, Store
 from hearthfeed.workspace import run_together, staged
 
 _KEPT = {
@@ -35,14 +35,14 @@ def run_retention(store: Store, now: datetime, policy: RetentionPolicy = Retenti
 
 
 def stage_retention(
-    draft: Draft, now: datetime, policy: RetentionPolicy, rewrite: bool = True, displaced: DataFrame | None = None
+    draft: Draft, now: datetime, policy: RetentionPolicy, displaced: DataFrame | None = None
 ) -> tuple[int, int]:
     """The writes of `run_retention`; returns how many listings and events they delete.
 
     Listings go first, so an event that they free goes in the same run. Their arrival markers stay, so
-    that a repeat of an old version cannot bring them back. A table that loses no row is not written, nor
-    are the log's days outside those that lose one. Without `rewrite`, tables with a merge key only record
-    the keys that go. `displaced` rows stand in for listings that were written after `now`, which stay.
+    that a repeat of an old version cannot bring them back. Only the buckets, and the hours of the log, that
+    lose a row are written again. The days before that of the age limit keep little but the events that listings
+    point at, so their hours are joined. `displaced` rows stand in for listings written after `now`, which stay.
     """
     stored = draft.read(LISTINGS)
     if displaced is None:
@@ -55,35 +55,31 @@ def stage_retention(
         staying = stored.join(expired, "id", "left_anti")
 
     def delete_listings() -> int:
-        if (count := expired.count()) and rewrite:
-            draft.replace(LISTINGS, staying)
-        elif count:
-            draft.upsert(LISTINGS, stored.limit(0), cleared=expired)
-        return count
+        return draft.delete(LISTINGS, expired)
 
     def delete_events() -> int:
         log = sweep_events(draft.read(EVENTS), sweep.survivors, now, policy)
-        count, days = _count_and_days(log.deleted)
+        count, hours = _count_and_hours(log.deleted)
         if count:
-            draft.update_days(EVENTS, days, log.spare)
-            _delete_orphans(draft, (REJECTS, EXPORT_SIZES), draft.read(EVENTS).selectExpr("id AS delivery_id"), rewrite)
+            expired_before = as_utc(now - policy.event_hours * HOUR).date() if policy.event_hours else date.min
+            draft.update_hours(EVENTS, hours, log.spare, hourly_from=expired_before)
+            _delete_orphans(draft, (REJECTS, EXPORT_SIZES), draft.read(EVENTS).selectExpr("id AS delivery_id"))
         return count
 
     def delete_children() -> None:
-        _delete_orphans(draft, (IMAGES, PRICE_POINTS), staying.selectExpr("id AS classified_id"), rewrite)
+        _delete_orphans(draft, (IMAGES, PRICE_POINTS), staying.selectExpr("id AS classified_id"))
 
     listings, events, _ = run_together(draft.store.spark, delete_listings, delete_events, delete_children)
     return listings, events
 
 
-def _delete_orphans(draft: Draft, tables: Iterable[Table], owners: DataFrame, rewrite: bool) -> None:
+def _delete_orphans(draft: Draft, tables: Iterable[Table], owners: DataFrame) -> None:
     """Delete the rows that match none of `owners`. Keys are reduced first, so a large group is one row."""
 
     def delete(table: Table) -> None:
-        rows = draft.read(table)
-        with staged(rows.select(*table.merge_key).distinct().join(owners, owners.columns, "left_anti")) as orphans:
-            if not orphans.isEmpty():
-                draft.upsert(table, rows.limit(0), cleared=orphans, rewrite=rewrite)
+        keys = draft.read(table).select(*table.merge_key).distinct()
+        with staged(keys.join(owners, owners.columns, "left_anti")) as orphans:
+            draft.delete(table, orphans)
 
     run_together(draft.store.spark, *(partial(delete, table) for table in tables if draft.has(table)))
 
@@ -103,18 +99,18 @@ def enforce_payload_budget(
 
 
 def stage_payload_budget(draft: Draft, policy: RetentionPolicy, sizes: DataFrame | None = None) -> int:
-    """The write of `enforce_payload_budget`. Only the days that lose a payload are rewritten."""
+    """The write of `enforce_payload_budget`. Only the hours that lose a payload are rewritten."""
     with staged(payload_sizes(draft.read(EVENTS))) if sizes is None else nullcontext(sizes) as measured:
         to_clear = payloads_to_clear(measured, policy)
         if to_clear is None:
             return 0
-        cleared, days = _count_and_days(measured.where(to_clear))
-    draft.update_days(EVENTS, days, lambda rows: rows.withColumn("payload", F.when(~to_clear, F.col("payload"))))
+        cleared, hours = _count_and_hours(measured.where(to_clear))
+    kept_payload, first_day = F.when(~to_clear, F.col("payload")), day_at(hours[0] * micros(HOUR))
+    draft.update_hours(EVENTS, hours, lambda rows: rows.withColumn("payload", kept_payload), hourly_from=first_day)
     draft.marks["payloads_cleared"] = cleared
     return cleared
 
 
-def _count_and_days(events: DataFrame) -> tuple[int, Days]:
-    day = utc_day("received_at")
-    count, first, last = events.agg(F.count("*"), F.min(day), F.max(day)).first()
-    return count, (first, last)
+def _count_and_hours(events: DataFrame) -> tuple[int, list[int]]:
+    by_hour = dict(events.groupBy(epoch_hour("received_at")).count().collect())
+    return sum(by_hour.values()), sorted(by_hour)

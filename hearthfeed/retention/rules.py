@@ -13,7 +13,7 @@ from hearthfeed.functions.times import DAY, HOUR, instant
 from hearthfeed.operators.budget import over_budget
 from hearthfeed.operators.skew import join_skewed
 from hearthfeed.schema.tables import EVENTS
-from hearthfeed.sources.store import gather_by_day
+from hearthfeed.sources.periods import gather_by_period
 from hearthfeed.workspace import staged
 
 
@@ -39,7 +39,7 @@ class RetentionPolicy:
 class Sweep:
     """A rule's verdict on `rows`: every id with its fate, the rows `deleted`, and how to `spare` the others.
 
-    `spare` can be applied to any part of the rows, such as a few days of the log.
+    `spare` can be applied to any part of the rows, such as a few hours of the log.
     """
 
     rows: DataFrame
@@ -73,7 +73,7 @@ def sweep_events(events: DataFrame, listings: DataFrame, now: datetime, policy:
 
     def spare(rows: DataFrame) -> DataFrame:
         # Recent events hold nearly all payloads and stay anyway, so they bypass the join and its shuffle.
-        spared = gather_by_day(rows.where(expired | over_cap).join(referenced, "id", "left_semi"), EVENTS)
+        spared = gather_by_period(rows.where(expired | over_cap).join(referenced, "id", "left_semi"), EVENTS)
         return rows.where(~expired & ~over_cap).unionByName(spared)
 
     fate = F.when(F.col("is_referenced"), "referenced").otherwise(_fate(expired, over_cap))

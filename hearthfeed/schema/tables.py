@@ -40,15 +40,18 @@ class Attribute(NamedTuple):
 class Table:
     """A table's columns and layout.
 
-    An upsert replaces all rows that share a `merge_key` value. `day_of` names the timestamp column
-    by whose UTC day the files are laid out.
+    A table with a `merge_key` is laid out by buckets of that key, and an upsert replaces all rows that share
+    a value of it. Its files are `sorted_by` the columns that readers filter on. Otherwise `day_of` may name
+    the timestamp column by whose UTC day, and if `hourly` by whose hour, the files are laid out.
     """
 
     name: str
     attributes: tuple[Attribute, ...]
     primary_key: tuple[str, ...] = ()
     merge_key: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
     day_of: str | None = None
+    hourly: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -132,6 +135,7 @@ EVENTS = Table(
     ),
     primary_key=("id",),
     day_of="received_at",
+    hourly=True,
 )
 
 LISTINGS = Table(
@@ -146,6 +150,7 @@ LISTINGS = Table(
     + _flattened(_LISTING_WITHOUT_ID),
     primary_key=("id",),
     merge_key=("id",),
+    sorted_by=("transaction_type", "property_type", "location_department"),
 )
 
 IMAGES = Table(

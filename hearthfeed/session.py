@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # INT96, the default, has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default a job is started to list more than 32 folders, which a day and a half of the log already has.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One cycle compiles more than the default 100 classes, which a stream would redo for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression dominates the planning of wide tables.

@@ -15,7 +15,8 @@ from hearthfeed.sources.body_files import spooled_deliveries
 from hearthfeed.sources.jdbc import Database, describe_columns, embedded_database, publish, read_published
 from hearthfeed.sources.json_lines import landed_copies
 from hearthfeed.sources.landed import read_table
-from hearthfeed.sources.store import gather_by_day, working_store
+from hearthfeed.sources.periods import gather_by_period
+from hearthfeed.sources.store import working_store
 from hearthfeed.sources.views import LISTING_DETAIL, run_sql
 from hearthfeed.workspace import materialize
 
@@ -34,7 +35,7 @@ def source_body_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log the bodies that were dropped as files, and give each file's outcome."""
     deliveries = spooled_deliveries(read_table(spark, sf_dir, SPOOL_FILES))
     draft = working_store(spark).begin()
-    draft.append(EVENTS, gather_by_day(log_rows(classify(spread(deliveries))), EVENTS))
+    draft.append(EVENTS, gather_by_period(log_rows(classify(spread(deliveries))), EVENTS))
     logged = draft.commit().read(EVENTS).join(deliveries.selectExpr("delivery_id AS id", "file_name", "repaired"), "id")
     return logged.select("file_name", "event_type", "received_at", "repaired", "body_sha256", outcome())
 

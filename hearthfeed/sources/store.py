@@ -1,34 +1,36 @@
-"""Parquet tables that change together.
+"""Partitioned Parquet tables that change together.
 
-Spark writes every change to a fresh folder. A commit is one small numbered JSON file that lists the
-folders making up each table, so readers see all tables of a commit or none, and a job that stops
-midway leaves the previous commit as it was. Nothing is overwritten or deleted.
+A keyed table is partitioned by the bucket of its key, and one that grows with time by day or hour. To
+change rows, Spark writes their partitions anew to a fresh folder. A commit is one small numbered JSON
+file that lists each table's partitions, so readers see all tables of a commit or none, and a job that
+stops midway leaves the previous commit as it was. Nothing is overwritten or deleted, and reading a table
+is a plain scan of its folders.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthfeed.files import Folder
-from hearthfeed.functions.times import utc_day
-from hearthfeed.operators.rows import replace_groups, union_all
+from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.schema.tables import DAY_COLUMN, Table
+from hearthfeed.sources import buckets, periods
+from hearthfeed.sources.buckets import Keys, bucket_in, buckets_for, gather_by_bucket
 from hearthfeed.sources.landed import table_path
+from hearthfeed.sources.periods import Hours
 from hearthfeed.workspace import output_folder
 
 _WRITE_PREFIX = "write="
 
-# A first and a last UTC day, both included.
-Days = tuple[date, date]
+Update = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -37,15 +39,27 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Where one table's rows are: a `landed` table used in place, `parts` and later `change_sets`."""
+    """Where one table's rows are: a `landed` table used in place, and the folders `parts` with their bytes.
+
+    A keyed table is either landed or has `buckets`.
+    """
 
     landed: str | None = None
-    parts: list[str] = field(default_factory=list)
-    change_sets: list[str] = field(default_factory=list)
+    parts: dict[str, int] = field(default_factory=dict)
+    buckets: int = 0
+
+    def without(self, folders: Iterable[str]) -> dict[str, int]:
+        gone = set(folders)
+        return {part: size for part, size in self.parts.items() if part not in gone}
+
+    def in_hours(self, hours: Hours) -> list[str]:
+        return [part for part in self.parts if periods.overlaps(part, hours)]
 
-    def scattered_days(self) -> list[date]:
-        """For a table laid out by day, the days that have more than one folder."""
-        return [day for day, folders in Counter(map(_day_of, self.parts)).items() if folders > 1]
+    def in_buckets(self, wanted: Collection[int]) -> list[str]:
+        return [part for part in self.parts if bucket_in(part) in wanted]
+
+    def crowded_buckets(self) -> set[int]:
+        return buckets.crowded_buckets(self.parts, self.buckets)
 
 
 class Store:
@@ -58,7 +72,7 @@ class Store:
 
     @classmethod
     def from_landed(cls, spark: SparkSession, root: str, data_dir: str, tables: Iterable[Table]) -> Store:
-        """Start a store from landed tables, which are neither copied nor ever changed.
+        """Start a store from landed tables, which are never changed, and not copied until a job changes their rows.
 
         A store that already has commits is opened as it is.
         """
@@ -81,6 +95,9 @@ class Store:
         """Start a change on top of the latest commit."""
         return self.snapshot().draft()
 
+    def folder(self, *names: str) -> Folder:
+        return Folder(self.spark, "/".join([self.root, *names]))
+
     def unused_folders(self, keep_commits: int) -> list[str]:
         """The data folders that none of the last commits needs, for the platform's cleanup to delete."""
         if keep_commits < 1:
@@ -89,14 +106,13 @@ class Store:
         oldest = self.snapshot(max(0, latest.version - keep_commits + 1))
         unused = []
         for name in latest.layouts:
-            layout = oldest.layouts.get(name, Layout())
-            needed = {folder.split("/")[0] for folder in (*layout.parts, *layout.change_sets)}
-            # A commit lists only its predecessor's folders and its own, which carry its number.
-            unused += [
-                f"{self.root}/{name}/{folder}"
-                for folder in Folder(self.spark, f"{self.root}/{name}").names(_WRITE_PREFIX)
-                if folder not in needed and int(folder.removeprefix(_WRITE_PREFIX).split("-")[0]) <= oldest.version
-            ]
+            needed = oldest.layouts.get(name, Layout()).parts
+            depths = {part.partition("/")[0]: part.count("/") for part in needed}
+            for write in self.folder(name).names(_WRITE_PREFIX):
+                # A commit lists only its predecessor's folders and its own, which carry its number.
+                if int(write.removeprefix(_WRITE_PREFIX).split("-")[0]) <= oldest.version:
+                    written = self.folder(name).sizes(write, depths[write]) if write in depths else [write]
+                    unused += [f"{self.root}/{name}/{folder}" for folder in written if folder not in needed]
         return unused
 
     def publish(self, version: int, layouts: Mapping[str, Layout], marks: Mapping[str, Any]) -> Snapshot:
@@ -143,95 +159,137 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.layouts
 
+    def layout(self, table: Table) -> Layout:
+        return self.layouts.get(table.name, Layout())
+
+    def size(self, table: Table) -> int:
+        """The bytes of the table's files."""
+        layout = self.layout(table)
+        return sum(layout.parts.values()) + (Folder(self.store.spark, layout.landed).size() if layout.landed else 0)
+
     def draft(self) -> Draft:
         """Start the commit that follows this one."""
         return Draft(self.store, self.version + 1, dict(self.layouts), dict(self.marks))
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The rows of `table`, none if it was never written. One that is laid out by day can be read for `days`."""
-        rows = self._base(table, days).drop(DAY_COLUMN)
-        change_sets = self.layouts.get(table.name, Layout()).change_sets
-        if not change_sets:
-            return rows
-        changes = self._scan(table, change_sets, ", _sequence int, _removed boolean")
-        keys = changes.select(*table.merge_key).distinct()
-        if len(change_sets) > 1:
-            latest = changes.groupBy(*table.merge_key).agg(F.max("_sequence").alias("_sequence"))
-            changes = changes.join(latest, [*table.merge_key, "_sequence"], "left_semi")
-        return replace_groups(rows, changes.where("NOT _removed").select(table.columns), keys, table.member_key)
-
-    def read_with_day(self, table: Table) -> DataFrame:
-        """As `read`, but a table laid out by day has its day column, so that a filter on it skips folders."""
-        is_changed = self.layouts.get(table.name, Layout()).change_sets
-        return _with_day(self.read(table), table) if is_changed else self._base(table)
-
-    def _base(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The rows before any change set, with their day if the table has one."""
-        spark, layout = self.store.spark, self.layouts.get(table.name, Layout())
-        frames = []
-        if layout.landed:
-            landed = _with_day(spark.read.schema(table.ddl).parquet(layout.landed), table)
-            frames.append(landed.where(F.col(DAY_COLUMN).between(*days)) if days else landed)
-        if parts := [part for part in layout.parts if not days or _is_within(part, days)]:
-            frames.append(self._scan(table, parts))
-        if not frames:
-            return _with_day(spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.ddl}>>)) LIMIT 0"), table)
+    def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
+        """The rows of `table`, none if it was never written. Given `hours`, folders without any of them are skipped."""
+        return self.read_with_day(table, hours).drop(DAY_COLUMN)
+
+    def read_with_day(self, table: Table, hours: Hours | None = None) -> DataFrame:
+        """As `read`, but a table laid out by time has its day column, so that a filter on it skips folders."""
+        layout = self.layout(table)
+        if hours is None:
+            return self._scan(table, layout.parts, layout.landed)
+        return self._scan(table, layout.in_hours(hours), layout.landed).where(periods.is_between(table, hours))
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of a keyed table under the merge keys in `keys`. Only the buckets of those keys are read."""
+        if not self.layout(table).buckets:
+            return _join_loose(self.read(table), table, keys, "left_semi")
+        return self._join_buckets(table, Keys.of(table, keys), "left_semi", lambda rows: rows)
+
+    def join_by_key(self, table: Table, others: DataFrame, how: str) -> DataFrame:
+        """Join a keyed table with narrow rows, one or none for each merge key. Only those are shuffled."""
+        layout, key = self.layout(table), list(table.merge_key)
+        if not layout.buckets:
+            return self.read(table).join(others, key, how)
+        beside = others.repartition(layout.buckets, *key).hint("shuffle_hash")
+        return self._scan_buckets(table, layout.parts).join(beside, key, how)
+
+    def _join_buckets(self, table: Table, keys: Keys, how: str, after_shuffle: Update) -> DataFrame:
+        """Semi or anti join the buckets of `keys` where they lie. Only one that a hot key has crowded is dealt out."""
+        layout = self.layout(table)
+        touched, crowded = keys.buckets(layout.buckets), layout.crowded_buckets()
+        even = self._scan_buckets(table, layout.in_buckets(touched - crowded))
+        joined = even.join(keys.beside(layout.buckets), list(table.merge_key), how)
+        if hot := layout.in_buckets(touched & crowded):
+            joined = joined.unionByName(after_shuffle(_join_loose(self._scan(table, hot), table, keys.rows, how)))
+        return joined.selectExpr(*table.casts)
+
+    def _scan_buckets(self, table: Table, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return self._scan(table, parts)
+        base = self.store.folder(table.name).uri
+        return buckets.scan_buckets(self.store.spark, table, self.layout(table).buckets, base, parts)
+
+    def _scan(self, table: Table, parts: Collection[str], landed: str | None = None) -> DataFrame:
+        """The rows in some of a table's folders, with their day if the table has one."""
+        spark, base = self.store.spark, f"{self.store.root}/{table.name}"
+        frames = [periods.with_day(spark.read.schema(table.ddl).parquet(landed), table)] if landed else []
+        if parts and table.day_of:
+            in_path = ", ".join(f"{name} {ddl}" for name, ddl in periods.folder_columns(table).items())
+            reader = spark.read.schema(f"{table.ddl}, write string, {in_path}").option("basePath", base)
+            frames.append(reader.parquet(*(f"{base}/{part}" for part in parts)).drop("write", periods.HOUR_COLUMN))
+        elif parts:
+            frames.append(spark.read.schema(table.ddl).parquet(*(f"{base}/{part}" for part in parts)))
+        elif not landed:
+            nothing = spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
+            frames.append(periods.with_day(nothing, table))
         return union_all(frames)
 
-    def _scan(self, table: Table, folders: list[str], extra_ddl: str = "") -> DataFrame:
-        base = f"{self.store.root}/{table.name}"
-        in_path = f"write string, {DAY_COLUMN} date" if table.day_of else "write string"
-        reader = self.store.spark.read.schema(f"{table.ddl}{extra_ddl}, {in_path}").option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")
-
 
 class Draft(Snapshot):
     """The next commit. Writes run at once and show in `read`, but to nobody else before `commit`.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. Rows for a keyed table are read more than once,
+    so pass a table or something cheap to compute from one.
     """
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that is never upserted."""
-        layout = self.layouts.get(table.name, Layout())
-        if layout.change_sets:
-            raise ValueError(f"{table.name} has pending upserts, which would hide appended rows")
-        self.layouts[table.name] = Layout(layout.landed, layout.parts + self._write(table, _columns_of(table, rows)))
-
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self.layouts[table.name] = Layout(parts=self._write(table, _columns_of(table, rows)))
-
-    def update_days(self, table: Table, days: Days, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply an `update` that changes no row outside `days`, rewriting only those days if they lie apart."""
-        layout = self.layouts[table.name]
-        if layout.landed:
-            self.replace(table, update(self.read(table)))
+        """Make `rows` the whole table. A keyed one is shuffled into as many buckets as its size calls for."""
+        if table.merge_key:
+            self._lay_out(table, rows, buckets_for(max(self.size(table), rows.count() * buckets.ROW_BYTES)))
         else:
-            untouched = [part for part in layout.parts if not _is_within(part, days)]
-            updated = _columns_of(table, update(self.read(table, days)))
-            self.layouts[table.name] = Layout(parts=untouched + self._write(table, updated))
+            self.layouts[table.name] = Layout(parts=self._write(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None, rewrite: bool = False) -> None:
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, in folders of their own. Only a keyed table that needs more buckets is rewritten."""
+        layout, rows = self.layout(table), _columns_of(table, rows)
+        if table.merge_key:
+            count = self._buckets_with(table, rows.count())
+            if count > layout.buckets:
+                self._lay_out(table, self.read(table).unionByName(rows), count)
+                return
+            rows = gather_by_bucket(rows, table, count)
+        written = self._write(table, rows, layout.buckets)
+        self.layouts[table.name] = Layout(layout.landed, layout.parts | written, layout.buckets)
+
+    def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Let `rows` replace the stored rows that share their merge key.
 
-        Stored rows under the keys in `cleared` go even if nothing replaces them. Only the change is
-        written, so the cost follows the batch and not the table; `rewrite` writes the whole table.
+        Stored rows under the keys in `cleared` go even if nothing replaces them. Only the buckets of these
+        keys are read and written again, each by one task that is sent its keys and its new rows. Stored rows
+        are shuffled only when a landed table first gets buckets, and whenever a table has doubled in size.
         """
-        if not self.has(table):
-            self.replace(table, rows)
-            return
-        layout, rows = self.layouts[table.name], _columns_of(table, rows)
-        changes = rows.withColumn("_removed", F.lit(False))
-        if cleared is not None:
-            changes = union_all([changes, cleared.select(*table.merge_key, F.lit(True).alias("_removed"))])
-
-        if rewrite:
-            keys = changes.select(*table.merge_key).distinct()
-            self.replace(table, replace_groups(self.read(table), rows, keys, table.member_key))
-        else:
-            written = self._write(table, changes.withColumn("_sequence", F.lit(len(layout.change_sets))))
-            self.layouts[table.name] = Layout(layout.landed, layout.parts, layout.change_sets + written)
+        self._swap(table, Keys.of(table, rows) if cleared is None else Keys.of(table, rows, cleared), rows)
+
+    def delete(self, table: Table, keys: DataFrame) -> int:
+        """Take out the rows under `keys`, as `upsert` would; return how many rows `keys` has."""
+        found = Keys.of(table, keys)
+        self._swap(table, found, None)
+        return found.count
+
+    def update_hours(self, table: Table, hours: Hours, update: Update, hourly_from: date = date.min) -> None:
+        """Apply an `update` that changes no row outside `hours`, rewriting only the folders of those hours.
+
+        Landed rows, which have no such folders yet, get them now. In a table laid out by hour, the
+        rewritten rows of days before `hourly_from` go into one folder a day.
+        """
+        layout = self.layout(table)
+        parts = layout.in_hours(hours)
+        if parts or layout.landed:
+            rows = update(self._scan(table, parts, layout.landed).drop(DAY_COLUMN))
+            self.layouts[table.name] = Layout(None, layout.without(parts) | self._write(table, rows, 0, hourly_from))
+
+    def regroup(self, table: Table, parts: Collection[str], hourly_from: date = date.min) -> None:
+        """Write the rows of some folders again, so that each partition has one folder for them."""
+        layout, rows = self.layout(table), self._scan(table, parts)
+        if table.merge_key:
+            rows = gather_by_bucket(rows, table, layout.buckets)
+        elif table.day_of:
+            rows = periods.gather_by_period(rows, table)
+        written = self._write(table, rows, layout.buckets, hourly_from)
+        self.layouts[table.name] = Layout(layout.landed, layout.without(parts) | written, layout.buckets)
 
     def so_far(self) -> Snapshot:
         """The tables as they are now, whatever is written next."""
@@ -241,32 +299,50 @@ class Draft(Snapshot):
         """Make all writes and marks visible at once."""
         return self.store.publish(self.version, self.layouts, self.marks)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write to a fresh folder, and return it or, for a table laid out by day, its day folders."""
-        folder = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}"
-        path = f"{self.store.root}/{table.name}/{folder}"
-        if not table.day_of:
-            rows.write.parquet(path)
-            return [folder]
-        _with_day(rows, table).write.partitionBy(DAY_COLUMN).parquet(path)
-        return [f"{folder}/{day}" for day in Folder(self.store.spark, path).names(DAY_COLUMN)]
-
-
-def gather_by_day(rows: DataFrame, table: Table) -> DataFrame:
-    """Regroup shuffled rows before a write, so that not every task opens a file for every day."""
-    return _with_day(rows, table).hint("rebalance", DAY_COLUMN).drop(DAY_COLUMN)
-
-
-def _with_day(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumn(DAY_COLUMN, utc_day(table.day_of)) if table.day_of else rows
-
-
-def _is_within(day_folder: str, days: Days) -> bool:
-    return days[0] <= _day_of(day_folder) <= days[1]
+    def _swap(self, table: Table, keys: Keys, rows: DataFrame | None) -> None:
+        """Rewrite the buckets of `keys` by an anti join with them and a union with `rows`."""
+        if not keys.count:
+            return
+        layout = self.layout(table)
+        count = self._buckets_with(table, 0 if rows is None else keys.count)
+        if count == layout.buckets:
+            untouched = layout.without(layout.in_buckets(keys.buckets(count)))
+            kept = self._join_buckets(table, keys, "left_anti", lambda hot: gather_by_bucket(hot, table, count))
+        elif table.member_key:
+            untouched = {}
+            kept = gather_by_bucket(_join_loose(self.read(table), table, keys.rows, "left_anti"), table, count)
+        else:
+            untouched = {}
+            kept = self.read(table).join(keys.beside(count), list(table.merge_key), "left_anti")
+        if rows is not None:
+            kept = kept.unionByName(_columns_of(table, rows).repartition(count, *table.merge_key))
+        self.layouts[table.name] = Layout(None, untouched | self._write(table, kept, count), count)
+
+    def _buckets_with(self, table: Table, more_rows: int) -> int:
+        return max(self.layout(table).buckets, buckets_for(self.size(table) + more_rows * buckets.ROW_BYTES))
+
+    def _lay_out(self, table: Table, rows: DataFrame, count: int) -> None:
+        gathered = gather_by_bucket(_columns_of(table, rows), table, count)
+        self.layouts[table.name] = Layout(None, self._write(table, gathered, count), count)
+
+    def _write(self, table: Table, rows: DataFrame, count: int = 0, hourly_from: date = date.min) -> dict[str, int]:
+        """Write to a fresh folder, and return the size of each partition in it."""
+        write, rows = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}", _columns_of(table, rows)
+        path = self.store.folder(table.name, write).uri
+        if table.merge_key:
+            buckets.write_buckets(rows, table, count, path)
+        else:
+            periods.write_periods(rows, table, path, hourly_from)
+        return self.store.folder(table.name).sizes(write, 1 if table.merge_key else len(periods.folder_columns(table)))
 
 
-def _day_of(day_folder: str) -> date:
-    return date.fromisoformat(day_folder.rpartition("=")[2])
+def _join_loose(rows: DataFrame, table: Table, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join rows that are not in buckets of an even size."""
+    key = list(table.merge_key)
+    distinct = keys.select(key).distinct()
+    if table.member_key:
+        return join_skewed(rows, distinct, key, how, spread_by=table.member_key).select(rows.columns)
+    return rows.join(distinct, key, how).select(rows.columns)
 
 
 def _columns_of(table: Table, rows: DataFrame) -> DataFrame:

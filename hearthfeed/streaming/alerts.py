@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.history.snapshots import SNAPSHOT_ORDER, snapshot_facts
-from hearthfeed.operators.rows import union_all, with_keys_of
+from hearthfeed.operators.rows import union_all
 from hearthfeed.operators.timeline import Timeline, following, previous
 from hearthfeed.schema.tables import LISTINGS, Table, attributes
-from hearthfeed.sources.store import Draft, gather_by_day
+from hearthfeed.sources.periods import gather_by_period
+from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.ordering import ArrivalOrder, Rewind
 from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
@@ -37,7 +38,7 @@ def price_alerts(snapshots: DataFrame) -> StreamJob:
                 cuts = steps.where("price < old_price").withColumnRenamed("price", "new_price")
                 run_together(
                     batch.sparkSession,
-                    lambda: draft.append(PRICE_ALERTS, gather_by_day(cuts, PRICE_ALERTS)),
+                    lambda: draft.append(PRICE_ALERTS, gather_by_period(cuts, PRICE_ALERTS)),
                     lambda: draft.upsert(KNOWN_PRICES, steps.where("next_price IS NULL")),
                 )
 
@@ -46,11 +47,11 @@ def price_alerts(snapshots: DataFrame) -> StreamJob:
         draft.upsert(KNOWN_PRICES, late.last_before, cleared=late.keys)
 
     priced = snapshot_facts(snapshots, "price").where("price IS NOT NULL")
-    return StreamJob(ORDER.job, priced, ORDER.enforce(step, rewind), (PRICE_ALERTS, KNOWN_PRICES, ORDER.history))
+    return StreamJob(ORDER.job, priced, ORDER.enforce(step, rewind), (PRICE_ALERTS, ORDER.history))
 
 
 def _known_prices(draft: Draft, batch: DataFrame) -> DataFrame:
-    stored = draft.read(LISTINGS).selectExpr("id AS listing_id", "transaction_price_current AS stored_price")
-    streamed, stored = (with_keys_of(prices, batch, "listing_id") for prices in (draft.read(KNOWN_PRICES), stored))
-    both = streamed.join(stored, "listing_id", "full")
+    listings = draft.lookup(LISTINGS, batch.selectExpr("listing_id AS id"))
+    stored = listings.selectExpr("id AS listing_id", "transaction_price_current AS stored_price")
+    both = draft.lookup(KNOWN_PRICES, batch).join(stored, "listing_id", "full")
     return both.selectExpr("listing_id", "coalesce(price, stored_price) AS price")

@@ -11,14 +11,15 @@ from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import union_all
 from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import Table, attributes
-from hearthfeed.sources.store import Draft, Snapshot, Store, gather_by_day
+from hearthfeed.sources.periods import gather_by_period
+from hearthfeed.sources.store import Draft, Snapshot, Store
 from hearthfeed.streaming.ordering import ArrivalOrder, Rewind
 from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
 
 # `due_at` is the sweep that deletes the listing unless another snapshot comes first.
 _STATE = attributes(listing_id="string", snapshot_id="bigint", received_at="timestamp", due_at="timestamp")
-LIVE_LISTINGS = Table("live_listings", _STATE, merge_key=("listing_id",))
+LIVE_LISTINGS = Table("live_listings", _STATE, merge_key=("listing_id",), sorted_by=("due_at",))
 EXPIRIES = Table("listing_expiries", _STATE, day_of="due_at")
 ORDER = ArrivalOrder("live_listings", _STATE, ("listing_id",), ("snapshot_id",))
 
@@ -46,7 +47,7 @@ def expiring_state(snapshots: DataFrame, policy: RetentionPolicy = RetentionPoli
     can_expire = F.isnotnull("last_seen_at") & F.lit(policy.listing_days > 0)
     due_at = F.when(can_expire, F.greatest(overdue_at, next_full_hour("received_at")))
     states = snapshot_facts(snapshots, "last_seen_at").withColumn("due_at", due_at).select(LIVE_LISTINGS.columns)
-    return StreamJob(ORDER.job, states, ORDER.enforce(step, rewind), (LIVE_LISTINGS, EXPIRIES, ORDER.history))
+    return StreamJob(ORDER.job, states, ORDER.enforce(step, rewind), (EXPIRIES, ORDER.history))
 
 
 def close_last_hour(store: Store) -> Snapshot:
@@ -79,13 +80,8 @@ def _sweep_until(draft: Draft, batch: DataFrame, clock_micros: int) -> None:
     clock = F.timestamp_micros(F.lit(clock_micros))
     # Only a listing's last snapshot of an hour can meet a sweep, which bounds the window below.
     hourly = latest_per_key(batch, ["listing_id", floor_to("received_at", HOUR)], SNAPSHOT_ORDER)
-    updated = batch.selectExpr("listing_id", "true AS is_updated").distinct()
-    affected = (
-        draft.read(LIVE_LISTINGS)
-        .join(updated, "listing_id", "left")
-        .where(F.col("is_updated") | (F.col("due_at") <= clock))
-        .drop("is_updated")
-    )
+    merely_due = draft.read(LIVE_LISTINGS).where(F.col("due_at") <= clock).join(hourly, "listing_id", "left_anti")
+    affected = draft.lookup(LIVE_LISTINGS, batch).unionByName(merely_due)
     replaced_at = F.lead("received_at").over(Window.partitionBy("listing_id").orderBy(*SNAPSHOT_ORDER))
     is_deleted = (F.col("due_at") <= F.coalesce("replaced_at", clock)).eqNullSafe(True)
 
@@ -93,6 +89,6 @@ def _sweep_until(draft: Draft, batch: DataFrame, clock_micros: int) -> None:
         last = states.where("replaced_at IS NULL")
         run_together(
             batch.sparkSession,
-            lambda: draft.append(EXPIRIES, gather_by_day(states.where(is_deleted), EXPIRIES)),
+            lambda: draft.append(EXPIRIES, gather_by_period(states.where(is_deleted), EXPIRIES)),
             lambda: draft.upsert(LIVE_LISTINGS, last.where(~is_deleted), cleared=last.where(is_deleted)),
         )

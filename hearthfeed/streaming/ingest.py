@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.batches import in_batches
-from hearthfeed.ingest.merge import MERGED_TABLES, append_events, merge_versions
+from hearthfeed.ingest.merge import append_events, merge_versions
 from hearthfeed.ingest.versions import delivery_versions
 from hearthfeed.plans.ingest import unlogged_events
 from hearthfeed.schema.tables import EVENTS
@@ -26,9 +26,9 @@ def event_log(deliveries: DataFrame, gate: Gate = Gate()) -> StreamJob:
 
 
 def listing_state(deliveries: DataFrame, gate: Gate = Gate(), provider: str = PROVIDER) -> StreamJob:
-    """Keep listings, images and price history current. A batch writes only the listings that it changes."""
+    """Keep listings, images and price history current. A batch reads and rewrites only its listings' buckets."""
 
     def step(draft: Draft, batch: DataFrame) -> None:
         merge_versions(draft, delivery_versions(batch, gate, provider))
 
-    return StreamJob("listing_state", deliveries, step, MERGED_TABLES)
+    return StreamJob("listing_state", deliveries, step)

@@ -1,6 +1,6 @@
 """Arrival order for steps whose answers depend on it, in whatever order the rows land.
 
-A job's narrow rows are kept in a table by day. Usually a batch comes after all of them, and the step
+A job's narrow rows are kept in a history. Usually a batch comes after all of them, and the step
 needs nothing but its own state. When a row lands late, only its key is taken back to that time: what was
 written about the key since is withdrawn, and the step sees the key's rows from then on again.
 """
@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import day_at, micros
+from hearthfeed.functions.times import hours_since, micros
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import with_keys_of
 from hearthfeed.operators.skew import join_skewed
 from hearthfeed.schema.tables import Attribute, Table
-from hearthfeed.sources.store import Draft, Snapshot, gather_by_day
+from hearthfeed.sources.periods import gather_by_period
+from hearthfeed.sources.store import Draft, Snapshot
 from hearthfeed.streaming.runner import Step
 from hearthfeed.workspace import staged
 
@@ -42,9 +43,9 @@ class Rewind:
         def without_them(rows: DataFrame) -> DataFrame:
             later = rows.where(is_later)
             others = join_skewed(later, self.keys, self.keys.columns, "left_anti", spread_by=rows.columns)
-            return gather_by_day(rows.where(~is_later).unionByName(others), table)
+            return gather_by_period(rows.where(~is_later).unionByName(others), table)
 
-        draft.update_days(table, (day_at(self.since_micros), date.max), without_them)
+        draft.update_hours(table, hours_since(self.since_micros), without_them)
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,15 @@ class ArrivalOrder:
 
     @property
     def history(self) -> Table:
-        """Every row that the job has taken, once."""
-        return Table(f"{self.job}_history", self.attributes, day_of="received_at")
+        """Every row that the job has taken, once.
+
+        With a `memory`, a late row needs only the days around it, so the history is laid out by day.
+        Otherwise it may need any of its key's rows, which are kept together in that key's bucket.
+        """
+        name = f"{self.job}_history"
+        if self.memory is not None:
+            return Table(name, self.attributes, day_of="received_at")
+        return Table(name, self.attributes, (*self.key, *self.tie_breakers), self.key, sorted_by=("received_at",))
 
     def newest_micros(self, snapshot: Snapshot) -> int | None:
         """The latest receive time so far."""
@@ -92,12 +100,13 @@ class ArrivalOrder:
                 _raise_mark(draft, f"newest:{self.job}", last)
                 self.advance_clock(draft, last)
                 if clock is None or first > clock:
-                    draft.append(self.history, gather_by_day(landed, self.history))
+                    self._remember(draft, landed)
                     step(draft, landed)
                     return
-                repeats = with_keys_of(before.read(self.history, (day_at(first), day_at(last))), landed, row_id)
+                overdue = landed.where(received <= clock)
+                repeats = with_keys_of(self._history_of(before, overdue, first), overdue, row_id)
                 with staged(landed.join(repeats, row_id, "left_anti")) as new:
-                    draft.append(self.history, gather_by_day(new, self.history))
+                    self._remember(draft, new)
                     self._step_back(draft, before, new, new.where(received <= clock), step, rewind)
 
         return ordered_step
@@ -115,19 +124,26 @@ class ArrivalOrder:
         if since is None:
             step(draft, new)
             return
+        is_earlier = F.col("received_at") < F.timestamp_micros(F.lit(since))
         with staged(late.select(*self.key).distinct()) as keys:
-
-            def history_of_keys(first_day: date, last_day: date) -> DataFrame:
-                rows = before.read(self.history, (first_day, last_day))
-                return join_skewed(rows, keys, self.key, "left_semi", spread_by=self.tie_breakers)
-
-            is_earlier = F.unix_micros("received_at") < since
-            remembered_from = date.min if self.memory is None else day_at(since - micros(self.memory))
-            earlier = history_of_keys(remembered_from, day_at(since)).where(is_earlier)
-            rewind(draft, Rewind(keys, since, latest_per_key(earlier, self.key, ["received_at", *self.tie_breakers])))
-            with staged(new.unionByName(history_of_keys(day_at(since), date.max).where(~is_earlier))) as again:
+            past = self._history_of(before, keys, None if self.memory is None else since - micros(self.memory))
+            with staged(latest_per_key(past.where(is_earlier), self.key, ["received_at", *self.tie_breakers])) as last:
+                rewind(draft, Rewind(keys, since, last))
+            with staged(new.unionByName(past.where(~is_earlier))) as again:
                 step(draft, again)
 
+    def _remember(self, draft: Draft, rows: DataFrame) -> None:
+        draft.append(self.history, gather_by_period(rows, self.history) if self.history.day_of else rows)
+
+    def _history_of(self, snapshot: Snapshot, rows: DataFrame, since_micros: int | None) -> DataFrame:
+        """The remembered rows under the keys of `rows`, from a time on or else all of them."""
+        if self.history.merge_key:
+            found = snapshot.lookup(self.history, rows)
+        else:
+            recent, keys = snapshot.read(self.history, hours_since(since_micros)), rows.select(*self.key).distinct()
+            found = join_skewed(recent, keys, self.key, "left_semi", spread_by=self.tie_breakers)
+        return found if since_micros is None else found.where(f"received_at >= timestamp_micros({since_micros})")
+
 
 def _raise_mark(draft: Draft, mark: str, value: int) -> None:
     draft.marks[mark] = max(value, draft.marks.get(mark, value))

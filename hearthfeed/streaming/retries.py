@@ -11,7 +11,8 @@ from hearthfeed.functions.times import HOUR, floor_to, micros, micros_between
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.operators.rows import replace_groups, union_all
 from hearthfeed.schema.tables import Table, attributes
-from hearthfeed.sources.store import Draft, gather_by_day
+from hearthfeed.sources.periods import gather_by_period
+from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.ordering import ArrivalOrder, Rewind
 from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, run_together
@@ -50,7 +51,7 @@ def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: t
             recent = seen.where(F.isnull("after") & (F.unix_micros("last_at") >= horizon))
             run_together(
                 batch.sparkSession,
-                lambda: draft.append(FIRST_DELIVERIES, gather_by_day(passed, FIRST_DELIVERIES)),
+                lambda: draft.append(FIRST_DELIVERIES, gather_by_period(passed, FIRST_DELIVERIES)),
                 lambda: draft.replace(RECENT_BODIES, recent),
             )
 

@@ -23,13 +23,14 @@ Step = Callable[[Draft, DataFrame], None]
 class StreamJob:
     """A stream and the `step` that stages each of its micro-batches in a draft.
 
-    A running stream is its store's only writer, so it compacts its own `tables`, once in `compact_every` batches.
+    A running stream is its store's only writer, so once in `compact_every` batches it joins the small files
+    of the tables that it has `appended` to.
     """
 
     name: str
     rows: DataFrame
     step: Step
-    tables: tuple[Table, ...]
+    appended: tuple[Table, ...] = ()
     output_mode: str = "append"
     compact_every: int = 100
 
@@ -47,7 +48,7 @@ class StreamJob:
                 return
             self.step(draft, batch)
             if (number + 1) % self.compact_every == 0:
-                stage_compaction(draft, self.tables)
+                stage_compaction(draft, self.appended)
             draft.marks[f"stream:{self.name}"] = progress
             draft.commit()
 

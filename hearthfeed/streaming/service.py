@@ -21,10 +21,10 @@ from hearthfeed.ingest.merge import merge_versions, winners
 from hearthfeed.ingest.versions import event_versions
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import with_keys_of
-from hearthfeed.plans.ingest import INGESTED_TABLES, stage_log
+from hearthfeed.plans.ingest import stage_log
 from hearthfeed.plans.retention import stage_payload_budget, stage_retention
 from hearthfeed.retention.rules import RetentionPolicy
-from hearthfeed.schema.tables import ARRIVAL_TYPE, ARRIVALS, LISTINGS, Table, attributes
+from hearthfeed.schema.tables import ARRIVAL_TYPE, ARRIVALS, EVENTS, LISTINGS, Table, attributes
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
 from hearthfeed.workspace import cached, staged
@@ -65,7 +65,7 @@ def full_service(
             with cached(classify(batch.deliveries(gate, batch.logged(draft)), gate.feeds)) as events:
                 _serve(draft, events, policy, provider)
 
-    return StreamJob("full_service", deliveries, step, (*INGESTED_TABLES, RETENTION_RUNS))
+    return StreamJob("full_service", deliveries, step, (EVENTS, RETENTION_RUNS))
 
 
 def _serve(draft: Draft, events: DataFrame, policy: RetentionPolicy, provider: str) -> None:
@@ -86,7 +86,7 @@ def _serve(draft: Draft, events: DataFrame, policy: RetentionPolicy, provider: s
             draft.replace(DISPLACED, latest_per_key(displaced.unionByName(hidden), ["id"], ["arrival"]))
             displaced = draft.read(DISPLACED)
     sweeps = is_new_hour or first < hour
-    deleted = stage_retention(draft, now, policy, rewrite=False, displaced=displaced) if sweeps else (0, 0)
+    deleted = stage_retention(draft, now, policy, displaced) if sweeps else (0, 0)
     if last >= hour:
         later = events.where(received >= hour)
         _record_displaced(draft, displaced, _narrow_winners(later).select("id"))
@@ -105,7 +105,7 @@ def _narrow_winners(events: DataFrame) -> DataFrame:
 
 def _record_displaced(draft: Draft, displaced: DataFrame, overwritten: DataFrame) -> None:
     with staged(overwritten.join(displaced, "id", "left_anti")) as ids:
-        shown, markers = (with_keys_of(draft.read(table), ids, "id") for table in (LISTINGS, ARRIVALS))
+        shown, markers = (draft.lookup(table, ids) for table in (LISTINGS, ARRIVALS))
         added = ids.join(shown, "id", "left").join(markers, "id", "left")
         draft.replace(DISPLACED, displaced.unionByName(added.select(DISPLACED.columns)))
 

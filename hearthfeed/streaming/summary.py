@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthfeed.history.snapshots import SNAPSHOT_ORDER, snapshot_facts
 from hearthfeed.operators.ranking import latest_per_key
-from hearthfeed.operators.rows import union_all, with_keys_of
+from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.tables import Table, attributes
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
@@ -31,13 +31,13 @@ MARKET_SUMMARY = Table(
 def market_summary(snapshots: DataFrame) -> StreamJob:
     """Keep the count and mean price per transaction type, department and status of listings as they stand.
 
-    A changed listing is taken out of its old group and added to its new one, so a batch costs what
-    it changes. A snapshot older than the counted one is ignored, which makes the order irrelevant.
+    A changed listing is taken out of its old group and added to its new one, so a batch reads only
+    its own buckets. A snapshot older than the counted one is ignored, which makes the order irrelevant.
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
         newest = latest_per_key(batch, ["listing_id"], SNAPSHOT_ORDER).selectExpr("listing_id", "struct(*) AS new")
-        counted = with_keys_of(draft.read(COUNTED_LISTINGS), batch, "listing_id")
+        counted = draft.lookup(COUNTED_LISTINGS, batch)
         pairs = newest.join(counted.selectExpr("listing_id", "struct(*) AS old"), "listing_id", "left")
         is_newer = "old IS NULL OR (old.received_at, old.snapshot_id) < (new.received_at, new.snapshot_id)"
         with cached(pairs.where(is_newer)) as changes:
@@ -56,7 +56,7 @@ def market_summary(snapshots: DataFrame) -> StreamJob:
             )
 
     facts = snapshot_facts(snapshots, "price", *GROUP_COLUMNS)
-    return StreamJob(MARKET_SUMMARY.name, facts, step, (COUNTED_LISTINGS,))
+    return StreamJob(MARKET_SUMMARY.name, facts, step)
 
 
 def _contribution(listings: DataFrame, sign: int) -> DataFrame:

@@ -12,7 +12,7 @@ from hearthfeed.ingest.feeds import feed_name
 from hearthfeed.schema.tables import Table, attributes
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
-from hearthfeed.workspace import cached
+from hearthfeed.workspace import cached, staged
 
 MINUTE_COUNTS = Table("events_per_minute", attributes(minute="timestamp", events="bigint"), merge_key=("minute",))
 
@@ -32,7 +32,7 @@ ERROR_RATES = Table(
 SESSIONS = Table(
     "sender_sessions",
     attributes(request_ip="string", first_at="timestamp", last_at="timestamp", events="bigint", invalid="bigint"),
-    merge_key=("request_ip", "first_at"),
+    merge_key=("request_ip",),
 )
 
 
@@ -71,13 +71,10 @@ def sender_sessions(events: DataFrame, gap: timedelta = 10 * MINUTE) -> StreamJo
             "request_ip", "received_at first_at", "received_at last_at", "1 events", "int(error IS NOT NULL) invalid"
         )
         with cached(_combine(sent, floor_to("first_at", gap))) as bursts:
-            reach = bursts.groupBy("request_ip").agg(F.min("first_at").alias("start"), F.max("last_at").alias("end"))
-            distance = F.greatest(micros_between("last_at", "start"), micros_between("end", "first_at"))
-            touched = draft.read(SESSIONS).join(reach, "request_ip").where(distance <= micros(gap))
-            touched = touched.select(SESSIONS.columns)
-            draft.upsert(SESSIONS, _chain(bursts.unionByName(touched), gap), cleared=touched)
+            with staged(_chain(bursts.unionByName(draft.lookup(SESSIONS, bursts)), gap)) as sessions:
+                draft.upsert(SESSIONS, sessions)
 
-    return StreamJob(SESSIONS.name, events.select("request_ip", "received_at", "error"), step, (SESSIONS,))
+    return StreamJob(SESSIONS.name, events.select("request_ip", "received_at", "error"), step)
 
 
 def _windowed(events: DataFrame, max_lateness: str | None, *keys: Column) -> GroupedData:
@@ -85,7 +82,11 @@ def _windowed(events: DataFrame, max_lateness: str | None, *keys: Column) -> Gro
 
 
 def _upserting(table: Table, windows: DataFrame) -> StreamJob:
-    return StreamJob(table.name, windows, lambda draft, changed: draft.upsert(table, changed), (table,), "update")
+    def step(draft: Draft, batch: DataFrame) -> None:
+        with staged(batch) as changed:
+            draft.upsert(table, changed)
+
+    return StreamJob(table.name, windows, step, output_mode="update")
 
 
 def _chain(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -26,6 +26,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session that plans as if no table were small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 11)
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    return session
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -224,22 +224,22 @@ def test_a_backlog_is_ingested_in_batches_and_receipts_outlast_the_payloads(spar
     monkeypatch.setattr(batches, "BATCH_ROWS_PER_CORE", 0)
     sent = [export(n, [document(1, price=n), document(n)], received_at=at(hours=30 * n)) for n in (2, 3)]
     state = ingest_deliveries(store, frame(spark, DELIVERIES, sent * 2))
-    assert state.version == len(state.layouts[LISTINGS.name].change_sets) == 1
+    assert state.version == 1
     assert enforce_payload_budget(store, RetentionPolicy(payload_bytes=1)) == 2
     assert tuples_of(export_receipts(store.snapshot()), "items", "current_listings") == [(2, 1), (2, 2)]
 
 
 def test_a_stopped_backfill_resumes_and_a_finished_one_changes_nothing(spark, tmp_path, awkward_dir, monkeypatch):
     store = Store.from_landed(spark, str(tmp_path), awkward_dir, LISTING_TABLES)
-    snapshots, apply_settled = read_table(spark, awkward_dir, SNAPSHOTS), jobs.apply_settled
+    snapshots, apply_versions = read_table(spark, awkward_dir, SNAPSHOTS), jobs.apply_versions
 
     def stop_in_second_week(draft, *args, **kwargs):
-        apply_settled(draft, *args, **kwargs)
+        apply_versions(draft, *args, **kwargs)
         if draft.marks:
             raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(jobs, "apply_settled", stop_in_second_week)
+        patch.setattr(jobs, "apply_versions", stop_in_second_week)
         backfill_snapshots(store, snapshots)
     assert store.snapshot().marks == {"backfilled_weeks": ["2024-06-10"]}
 

@@ -27,15 +27,6 @@ from tests.support.compare import tuples_of
 QUERIES = ready_made_queries()
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    """A session that plans as if no table were small."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
-    return session
-
-
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -97,6 +88,8 @@ def unaided(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 16)
+    # Every file gets a task of its own, so a scan shows what each task of the write held.
+    session.conf.set("spark.sql.files.openCostInBytes", "1g")
     return session
 
 

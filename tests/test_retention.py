@@ -1,9 +1,11 @@
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from hearthfeed.audit.integrity import constraint_violations
+from hearthfeed.functions.times import hours_since
 from hearthfeed.plans import cycle
 from hearthfeed.plans.repair import QUARANTINE, StoreBeyondRepairError, repair_store
 from hearthfeed.plans.retention import enforce_payload_budget, run_retention
@@ -18,8 +20,8 @@ from hearthfeed.schema.tables import (
     REJECTS,
     STORED_TABLES,
 )
-from hearthfeed.sources.store import Draft
-from tests.support.builders import NOW, at, delivery, document, event, frame, image, listing, uid
+from hearthfeed.sources.store import Draft, Store
+from tests.support.builders import NOW, at, delivery, document, event, frame, image, land, listing, uid
 from tests.support.compare import rows_of, tuples_of
 
 
@@ -66,7 +68,7 @@ def test_ages_spare_referenced_events_and_rows_at_the_cutoff(spark, store):
     assert set(Path(store.root).rglob("*.parquet")) == files
 
 
-def test_retention_rewrites_only_the_tables_and_days_that_lose_a_row(spark, store):
+def test_retention_rewrites_only_the_tables_and_hours_that_lose_a_row(spark, store):
     tables = {
         LISTINGS: [listing(5)],
         IMAGES: [image(1, 1, classified_id=uid(5))],
@@ -75,10 +77,35 @@ def test_retention_rewrites_only_the_tables_and_days_that_lose_a_row(spark, stor
     before = fill(spark, store, tables).layouts
     run_retention(store, NOW)
     after = store.snapshot().layouts
-    assert after.pop(EVENTS.name).parts == [day for day in before.pop(EVENTS.name).parts if "2024-06-07" not in day]
+    assert [*after.pop(EVENTS.name).parts] == [part for part in before.pop(EVENTS.name).parts if "06-07" not in part]
     assert after == before
 
 
+def test_an_hourly_sweep_rewrites_the_hour_that_has_expired_and_not_its_day(spark, store):
+    log = [event(n, at(days=-1, minutes=30 * n)) for n in range(48)]
+    before = fill(spark, store, {LISTINGS: [listing(1), listing(2)], EVENTS: log}).layout(EVENTS).parts
+    for hour in (0, 1):
+        run_retention(store, at(hours=hour + 1))
+        after = store.snapshot().layout(EVENTS).parts
+        changed = [part.partition("/")[2] for part in before.keys() ^ after.keys()]
+        assert changed == [f"received_day=2024-06-09/received_hour=0{hour}"] * 2
+        before = after
+    assert ids(store, EVENTS) == [uid(9000 + n) for n in (1, 2, *range(4, 48))]
+
+
+def test_days_behind_the_age_limit_keep_their_referenced_events_in_one_folder(spark, tmp_path):
+    log = [event(n, at(hours=-6 * n)) for n in range(13)]
+    landed = land(tmp_path / "landed", {EVENTS: log, LISTINGS: [listing(n) for n in (5, 6, 9, 12)]})
+    store = Store.from_landed(spark, str(tmp_path / "store"), landed, [EVENTS, LISTINGS])
+    run_retention(store, at(hours=7))
+    state = store.snapshot()
+    folders = [re.search(r"-(\d\d)/received_hour=(.*)", part).groups() for part in state.layout(EVENTS).parts]
+    assert folders == [("07", "all"), ("08", "all"), ("09", "12"), ("09", "18"), ("10", "00")]
+    since = state.read(EVENTS, hours_since(at(hours=-30)))
+    assert tuples_of(since, "id") == [(uid(9000 + n),) for n in (0, 1, 2, 5)]
+    assert not any("06-07" in path for path in since.inputFiles())
+
+
 def test_a_repair_keeps_faulty_rows_whole_and_a_second_one_changes_nothing(spark, store):
     tables = {
         EVENTS: [event(1, at(hours=-1)), event(3, payload=json.dumps(document(2, price=7)))],
@@ -140,7 +167,7 @@ def test_a_small_budget_leaves_only_the_newest_payload_and_every_row(spark, stor
     ]
 
 
-def test_the_budget_skips_no_small_payload_and_rewrites_only_the_days_that_lose_one(spark, store):
+def test_the_budget_skips_no_small_payload_and_rewrites_only_the_hours_that_lose_one(spark, store):
     sizes = [None, 10, 500, 10, 90]
     before = fill(
         spark, store, {EVENTS: [event(n, at(days=n), payload=size and "1" * size) for n, size in enumerate(sizes)]}

@@ -88,7 +88,7 @@ def test_sql_on_one_day_of_the_log_opens_no_other_day(spark, store, tmp_path):
     draft.append(EVENTS, frame(spark, EVENTS, [event(1, at(microseconds=-1)), event(2, at())]))
     snapshot = draft.commit()
     # Made-up damage, which would fail any scan of that day.
-    (damaged,) = tmp_path.glob("store/webhook_events/*/received_day=2024-06-09/*.parquet")
+    (damaged,) = tmp_path.glob("store/webhook_events/*/received_day=2024-06-09/*/*.parquet")
     damaged.write_bytes(b"no parquet")
     assert tuples_of(run_sql(snapshot, text, {"day": "2024-06-10"})) == [(uid(9002),)]
     assert snapshot.read(EVENTS).columns == list(EVENTS.columns)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from hearthfeed import workspace
+from hearthfeed.functions.times import hours_of
+from hearthfeed.plans import compaction
 from hearthfeed.plans.compaction import compact_tables
 from hearthfeed.schema.tables import EVENTS, Table, attributes
 from hearthfeed.sources.store import ConcurrentCommitError, Store
@@ -38,8 +40,7 @@ def test_writes_show_in_the_draft_but_to_others_only_after_the_commit(spark, sto
     assert [store.snapshot().read(table).count() for table in (NOTES, EVENTS)] == [1, 1]
 
 
-@pytest.mark.parametrize("rewrite", [False, True])
-def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark, store, rewrite):
+def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark, store):
     steps = [
         (["a1", "a2", "b1", "c1"], [], ["a1", "a2", "b1", "c1"]),
         (["a3", "d1"], ["a-", "b-"], ["a3", "c1", "d1"]),
@@ -47,23 +48,30 @@ def test_an_upsert_replaces_whole_groups_and_earlier_commits_stay_readable(spark
         (["d2"], ["c-"], ["a4", "b2", "b3", "d2"]),
     ]
     for rows, cleared, _ in steps:
-        upsert(store, notes(spark, *rows), cleared=notes(spark, *cleared), rewrite=rewrite)
+        upsert(store, notes(spark, *rows), cleared=notes(spark, *cleared))
     states = [store.snapshot(version) for version in range(1, 5)]
     assert [list(map("".join, tuples_of(state.read(NOTES)))) for state in states] == [shown for *_, shown in steps]
-    assert [len(state.layouts["notes"].change_sets) for state in states] == ([0] * 4 if rewrite else [0, 1, 2, 3])
 
 
-def test_compaction_leaves_one_folder_per_table_or_day_and_the_same_rows(spark, store):
+def partitions(state, table):
+    return [part.partition("/")[2] for part in state.layout(table).parts]
+
+
+def test_compaction_leaves_one_folder_per_bucket_or_hour_and_the_same_rows(spark, store, monkeypatch):
     for number in range(4):
         draft = store.begin()
-        draft.upsert(NOTES, notes(spark, f"a{number}", f"{number}x"), cleared=notes(spark, "1-"))
-        draft.append(EVENTS, frame(spark, EVENTS, [event(number, at(days=min(number, 1)))]))
+        draft.append(NOTES, notes(spark, f"a{number}", f"{number}x"))
+        draft.append(EVENTS, frame(spark, EVENTS, [event(number, at(hours=min(number, 1)))]))
         before = draft.commit()
+    with monkeypatch.context() as patch:
+        patch.setattr(compaction, "SMALL_FOLDER_BYTES", 10)
+        assert compact_tables(store, [NOTES, EVENTS]).layouts == before.layouts
+
     after = compact_tables(store, [NOTES, EVENTS])
-    assert list(map("".join, tuples_of(after.read(NOTES)))) == ["0x", "2x", "3x", "a3"]
-    assert tuples_of(after.read(EVENTS)) == tuples_of(before.read(EVENTS))
-    assert [(len(layout.parts), len(layout.change_sets)) for layout in after.layouts.values()] == [(1, 0), (2, 0)]
-    assert after.layouts[EVENTS.name].parts[0] == before.layouts[EVENTS.name].parts[0]
+    for table in (NOTES, EVENTS):
+        assert tuples_of(after.read(table)) == tuples_of(before.read(table))
+        assert sorted(partitions(after, table)) == sorted(set(partitions(before, table)))
+    assert next(iter(after.layout(EVENTS).parts)) == next(iter(before.layout(EVENTS).parts))
     assert compact_tables(store, [NOTES, EVENTS]).layouts == after.layouts
 
 
@@ -87,16 +95,19 @@ def test_reading_days_covers_landed_and_appended_rows_and_skips_other_folders(sp
     landed = land(tmp_path / "landed", {EVENTS: [event(1, at(microseconds=-1)), event(2, at())]})
     draft = Store.from_landed(spark, str(tmp_path / "store"), landed, [EVENTS]).begin()
     draft.append(EVENTS, frame(spark, EVENTS, [event(3, at(hours=23)), event(4, at(hours=24))]))
-    day = draft.commit().read(EVENTS, (date(2024, 6, 10), date(2024, 6, 10)))
+    day = draft.commit().read(EVENTS, hours_of(date(2024, 6, 10)))
     assert tuples_of(day, "id") == [(uid(9002),), (uid(9003),)]
     assert not any("2024-06-11" in path for path in day.inputFiles())
 
 
 def test_unused_folders_leave_out_kept_commits_and_writes_in_progress(spark, store):
-    folders = [upsert(store, notes(spark, "a1"), rewrite=rewrite).layouts["notes"] for rewrite in (True, True, False)]
-    store.begin().replace(NOTES, notes(spark, "b1"))
+    batches = (["a1", "b1"], ["a2"], ["a3"])
+    first, second, third = (upsert(store, notes(spark, *rows)).layout(NOTES).parts.keys() for rows in batches)
+    store.begin().replace(NOTES, notes(spark, "b2"))
     assert store.unused_folders(keep_commits=3) == []
-    assert store.unused_folders(keep_commits=1) == [f"{store.root}/notes/{folders[0].parts[0]}"]
+    # A write goes bucket by bucket while another of its buckets is in use, and else as a whole.
+    (bucket,), (write,) = first - third, {part.partition("/")[0] for part in second - third}
+    assert store.unused_folders(keep_commits=1) == [f"{store.root}/notes/{folder}" for folder in (bucket, write)]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

@@ -187,10 +187,23 @@ def test_a_late_snapshot_corrects_its_own_listings_alerts(spark, store, tmp_path
     state = alerts.price_alerts(landing.stream).catch_up(store)
     assert tuples_of(state.read(alerts.PRICE_ALERTS), "old_price", "new_price") == [(7, 1), (9, 5), (99, 97), (100, 99)]
     assert tuples_of(state.read(alerts.KNOWN_PRICES), "price") == [(1,), (97,)]
-    before, after = (each.layouts[alerts.PRICE_ALERTS.name].parts for each in (store.snapshot(1), state))
+    before, after = (list(each.layout(alerts.PRICE_ALERTS).parts) for each in (store.snapshot(1), state))
     assert before[0] == after[0]
 
 
+def test_a_late_snapshot_reads_no_history_outside_its_listings_bucket(spark, store, tmp_path):
+    landing = Landing(spark, tmp_path, SNAPSHOTS)
+    job, history = alerts.price_alerts(landing.stream), alerts.ORDER.history
+    landing.add([snapshot(100 * day + n, at(days=day), document(n, price=9)) for n in range(40) for day in (0, 2)])
+    assert len(job.catch_up(store).layout(history).parts) == 8
+    for bucket in Path(store.root, history.name).glob("*/bucket=*"):
+        if uid(1) not in pq.read_table(bucket)["listing_id"].to_pylist():
+            # Made-up damage, which would fail any scan of that bucket.
+            next(bucket.glob("*.parquet")).write_bytes(b"no parquet")
+    landing.add([snapshot(999, at(days=1), document(1, price=12))])
+    assert tuples_of(job.catch_up(store).read(alerts.PRICE_ALERTS), "snapshot_id", "old_price") == [(201, 12)]
+
+
 def test_a_snapshot_may_land_in_an_hour_that_was_already_closed(spark, tmp_path):
     landing, query = Landing(spark, tmp_path, SNAPSHOTS), ready_made_queries()["stream_state_with_retention"]
     for number, changes, fate in [(1, OVERDUE, (False, 1, at(hours=1))), (2, {}, (True, 0, None))]:
