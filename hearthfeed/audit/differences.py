@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.sql import array_sql
 from hearthfeed.ingest.admission import Gate
-from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.feeds import EXPORTS
-from hearthfeed.ingest.merge import winners
-from hearthfeed.ingest.versions import delivery_versions, event_versions
-from hearthfeed.operators.rows import spread
+from hearthfeed.ingest.merge import delivered_winners
 from hearthfeed.schema.tables import LISTINGS
 
 # These change with every delivery, also when the offer does not.
@@ -25,7 +22,7 @@ def listing_changes(deliveries: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listing that the deliveries would write: whether it is new, and else which columns change."""
     compared = sorted(set(LISTINGS.columns) - _BOOKKEEPING - {"id"})
     differing = array_sql(f"if(new.{column} <=> old.{column}, NULL, '{column}')" for column in compared)
-    pairs = winners(delivery_versions(deliveries)).alias("new").join(listings.alias("old"), "id", "left")
+    pairs = delivered_winners(Gate().admit(deliveries)).alias("new").join(listings.alias("old"), "id", "left")
     return pairs.selectExpr(
         "id",
         "new.last_webhook_event_id AS delivery_id",
@@ -47,7 +44,7 @@ def logged_winners(events: DataFrame, provider: str = PROVIDER, columns: Collect
     """Each listing's last storable version among the payloads that the log still holds and that validate again."""
     retained = events.where("error IS NULL AND payload IS NOT NULL").where(F.col("event_type").isin(Gate().feed_names))
     bodies = retained.selectExpr("id AS delivery_id", "0L AS seq", "event_type", "received_at", "payload AS body")
-    return winners(event_versions(classify(spread(bodies)), provider, columns))
+    return delivered_winners(bodies, provider=provider, columns=columns)
 
 
 def unapplied_events(events: DataFrame, listings: DataFrame) -> DataFrame:
@@ -72,7 +69,7 @@ def reconcile_exports(deliveries: DataFrame, listings: DataFrame) -> DataFrame:
         offer = (f"transaction_price_current AS {name}_price", f"status_current AS {name}_status")
         return rows.selectExpr("id", f"true AS in_{name}", *more, *offer)
 
-    exported = winners(delivery_versions(deliveries, Gate((EXPORTS,)), columns=["status_current"]))
+    exported = delivered_winners(Gate((EXPORTS,)).admit(deliveries), [EXPORTS], columns=["status_current"])
     finding = """CASE WHEN in_stored IS NULL THEN 'only_export'
                       WHEN in_export IS NULL THEN 'only_store'
                       WHEN export_price <=> stored_price AND export_status <=> stored_status THEN 'same'

@@ -51,7 +51,7 @@ def ingest(spark: SparkSession, args: Namespace) -> dict:
         deliveries = read_json_lines(spark, args.data).quarantine(f"{store.root}/_quarantine")
     else:
         deliveries = read_table(spark, args.data, DELIVERIES)
-    return {"version": ingest_deliveries(store, deliveries, gate, args.provider).version}
+    return {"version": ingest_deliveries(store, deliveries, gate, args.provider, args.batch_rows).version}
 
 
 def backfill(spark: SparkSession, args: Namespace) -> dict:
@@ -104,7 +104,7 @@ def repair(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: Namespace) -> dict:
-    """Rewrite the tables that many ingests have scattered over many folders."""
+    """Join the log's small files, and give landed listing tables their buckets."""
     return {"version": compact_tables(Store(spark, args.store), INGESTED_TABLES).version}
 
 
@@ -136,10 +136,17 @@ def _utc_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 _ARGUMENTS = {
     "--store": {"required": True, "help": "root folder of the store"},
     "--data": {"required": True, "help": "folder of the landed input"},
     "--format": {"choices": ("parquet", "json-lines", "spool"), "default": "parquet"},
+    "--batch-rows": {"type": _positive, "help": "deliveries to parse at a time (default 200,000 a core)"},
     "--allow": {"type": AddressRule.parse, "help": "the one address or CIDR block to admit"},
     "--provider": {"default": PROVIDER, "help": "the sender's name in the listing table"},
     "--every": {"help": "an interval such as '1 minute'; without it, catch up and stop"},
@@ -162,7 +169,7 @@ _INTAKE = ("--store", "--data", "--allow", "--provider")
 _ROW_LIMITS = ("--listing-days", "--event-hours", "--max-listings", "--max-events")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | dict], tuple[str, ...]] = {
     init: ("--store", "--data"),
-    ingest: (*_INTAKE, "--format"),
+    ingest: (*_INTAKE, "--format", "--batch-rows"),
     backfill: ("--store", "--data", "--provider"),
     follow: (*_INTAKE, "--every", *_ROW_LIMITS, "--payload-bytes"),
     retain: ("--store", "--now", *_ROW_LIMITS),

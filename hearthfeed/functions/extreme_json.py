@@ -22,6 +22,8 @@ SAFE_LENGTH = 900
 
 _SPACE = re.compile(r"[ \t\n\r]*")
 _CLOSERS = {list: "]", dict: "}"}
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_PATH_ESCAPES = str.maketrans({".": r"\.", "[": r"\[", "\\": r"\\"})
 
 
 def parse_json(text: str) -> object:
@@ -64,6 +66,22 @@ def print_json(value: object, pruned: bool = False) -> str:
     return "".join(parts).encode(errors="replace").decode()
 
 
+def places_in(text: str) -> list[str]:
+    """The type and path of every value, such as 'string $.items[].id'; none unless `text` is JSON."""
+    try:
+        places, pending = [], [("$", parse_json(text))]
+    except ValueError:
+        return []
+    while pending:
+        path, value = pending.pop()
+        places.append(f"{_TYPE_NAMES[type(value)]} {path}".encode(errors="replace").decode())
+        if isinstance(value, dict):
+            pending += [(f"{path}.{key.translate(_PATH_ESCAPES)}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", entry) for entry in value]
+    return places
+
+
 def _scalar_text(value: object, pruned: bool) -> str:
     if not isinstance(value, float):
         return json.dumps(value, ensure_ascii=False)

@@ -18,6 +18,9 @@ _ODD_FRACTION = r"\.(?:\d++E-?\d++|0(?!\d)|\d{16,}+)"
 _ODD_NUMBER = rf"-?\d++{_ODD_FRACTION}"
 _OTHER_TOKENS = rf'(?:{_STRING}|[^"\d-]++|(?!{_ODD_NUMBER})[\d.-]++)++'
 _LONG_KEY = 40_000
+_LONG_NUMBER = rf"(?<![-+.0-9eE])[-+.0-9eE]{{{SAFE_LENGTH}}}"
+# A number beyond the range of a double has an exponent of three digits, or else over 200 digits before it.
+_HUGE_NUMBER = r"\d(?:[eE]\+?\d{3,}+\s*+(?:[,\]}]|\z)|\d{200})"
 # Enough optional decimals for the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -39,13 +42,20 @@ def parse_strict(body: str, fingerprint: str) -> Column:
     return F.expr(let_sql("wrapped", wrapped, first))
 
 
-def reparse_extreme(body: str, failed: Column) -> Column:
-    """A second opinion on the bodies that `failed` to parse and may only have been too much for Spark.
+def is_extreme(body: str, document: str) -> Column:
+    """Whether a body may be too much for Spark's parser, which made `document` of it.
 
-    That takes about a thousand open brackets or digits in a row, or a far longer key. For such a body that
-    is JSON, the result has its `stored` text and a `pruned` one that Spark can parse; otherwise it is null.
-    No other body is sent to Python.
+    That parser refuses about a thousand open brackets or digits in a row, and far longer keys. It accepts a
+    number beyond the range of a double, but would print it as a string.
     """
+    brackets = f"octet_length({body}) - octet_length(replace(replace({body}, '[', ''), '{{', ''))"
+    has_long_number = f"{body} RLIKE {text_sql(_LONG_NUMBER)}"
+    too_much = f"octet_length({body}) > {_LONG_KEY} OR {brackets} > {SAFE_LENGTH} OR {has_long_number}"
+    return F.expr(f"if({document} IS NULL, {too_much}, {body} RLIKE {text_sql(_HUGE_NUMBER)})")
+
+
+def reparse_extreme(body: str) -> Column:
+    """A body parsed by Python: if it is JSON, its `stored` text and a `pruned` one that Spark can parse."""
 
     def reprinted(text: str) -> dict[str, str] | None:
         try:
@@ -56,13 +66,10 @@ def reparse_extreme(body: str, failed: Column) -> Column:
 
     @F.arrow_udf("stored string, pruned string")
     def reparse(texts: pa.Array) -> pa.Array:
-        results = [text and reprinted(text) for text in texts.to_pylist()]
+        results = [reprinted(text) for text in texts.to_pylist()]
         return pa.array(results, pa.struct({"stored": pa.string(), "pruned": pa.string()}))
 
-    brackets = f"octet_length({body}) - octet_length(replace(replace({body}, '[', ''), '{{', ''))"
-    has_long_number = f"{body} RLIKE {text_sql(rf'(?<![-+.0-9eE])[-+.0-9eE]{{{SAFE_LENGTH}}}')}"
-    is_extreme = f"octet_length({body}) > {_LONG_KEY} OR {brackets} > {SAFE_LENGTH} OR {has_long_number}"
-    return reparse(F.when(failed & F.expr(is_extreme), F.make_valid_utf8(body)))
+    return reparse(F.make_valid_utf8(body))
 
 
 def stored_text(document: str) -> Column:

@@ -1,86 +1,80 @@
-"""Work off landed deliveries in batches of bounded size, moving each body across the cluster once."""
+"""Work off landed deliveries in batches of bounded size, moving each body across the cluster once.
+
+The backlog is put in one order: by hour received, and within an hour by a hash of the delivery's id. Equal
+stretches of that order are the batches and their tasks. So the copies of a row meet in one task, a task
+writes to an hour or two of the log, and an hour of any size is spread over as many batches as it fills.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import HOUR, day_at, floor_to, hours_of, micros, utc_day
+from hearthfeed.functions.times import epoch_hour
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.operators.rows import union_all
 from hearthfeed.schema.tables import EVENTS
 from hearthfeed.sources.store import Snapshot
+from hearthfeed.workspace import staged
 
 BATCH_ROWS_PER_CORE = 200_000
 _FEWEST_ROWS_PER_TASK = 50
 _MOST_ROWS_PER_TASK = 50_000
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The `landed` rows of consecutive hours, and how many of them fall on each day."""
-
-    landed: DataFrame
-    rows_by_day: Counter[date]
-
-    def logged(self, snapshot: Snapshot, at_any_time: bool = False) -> DataFrame:
-        """The `delivery_id` and `received_at` of the rows that the log holds, found from those columns alone.
-
-        Copies share their receive time, so a stream need only search its batch's own days. A landed log
-        has no day folders to skip, and is always searched whole.
-        """
-        whole = at_any_time or snapshot.layout(EVENTS).landed
-        hours = range(hours_of(min(self.rows_by_day)).start, hours_of(max(self.rows_by_day)).stop)
-        log = snapshot.read(EVENTS, None if whole else hours)
-        return self.landed.select("delivery_id", "received_at").join(log.selectExpr("id AS delivery_id"), "delivery_id")
-
-    def deliveries(self, gate: Gate, logged: DataFrame) -> DataFrame:
-        """Each admitted delivery once, with whether it `is_logged`, in tasks that hold a day or two each.
-
-        The `logged` ids travel as markers in the one shuffle that also brings copies together and lays the
-        rows out by day, so no join ever sees a body.
-        """
-        rows = union_all([gate.admit(self.landed), logged])
-        total, cores = self.rows_by_day.total(), self.landed.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(total / _FEWEST_ROWS_PER_TASK)), total // _MOST_ROWS_PER_TASK)
-
-        is_marker = F.isnull("body")
-        markers_first = Window.partitionBy("_task", "delivery_id").orderBy(is_marker.desc())
-        return (
-            rows.withColumn("_task", (self._share_before() * tasks).cast("int"))
-            .repartitionById(tasks, "_task")
-            .withColumn("is_logged", F.lag(is_marker).over(markers_first))
-            .where(~is_marker & ~F.col("is_logged").eqNullSafe(False))
-            .withColumn("is_logged", F.isnotnull("is_logged"))
-            .drop("_task")
-        )
-
-    def _share_before(self) -> Column:
-        """Where a row falls between 0 and 1, if the days follow each other and a hash orders each day."""
-        days, counts = zip(*sorted(self.rows_by_day.items()), strict=True)
-        spans = zip(days, accumulate(counts, initial=0), counts, strict=False)
-        entries = ", ".join(f"DATE '{day}', array({before}D, {count}D)" for day, before, count in spans)
-        span = F.expr(f"map({entries})")[utc_day("received_at")]
-        return (span[0] + span[1] * (F.hash("delivery_id") / 2.0**32 + 0.5)) / sum(counts)
+def in_batches(
+    landed: DataFrame, gate: Gate, snapshot: Snapshot, *, whole_log: bool = False, batch_rows: int | None = None
+) -> Iterator[DataFrame]:
+    """Each admitted delivery once, with whether it `is_logged` in `snapshot`, oldest hours first.
 
+    A batch has about `batch_rows` rows at most, by default as many as suit the cluster. However many batches
+    there are, the log's ids are searched once and the landed bodies are read once: a single pass writes both
+    to a scratch table partitioned by batch.
 
-def in_batches(landed: DataFrame, gate: Gate) -> Iterator[Batch]:
-    """The rows of the gate's feeds, oldest first, cut at full hours into batches sized to the cluster."""
+    Copies share their receive time, so only the backlog's own hours of the log are searched, unless
+    `whole_log` is set. A landed log has no folders to skip, and is always searched whole.
+    """
     landed = landed.where(F.col("event_type").isin(gate.feed_names))
-    hours = sorted(landed.groupBy(F.unix_micros(floor_to("received_at", HOUR))).count().collect())
-    enough = BATCH_ROWS_PER_CORE * landed.sparkSession.sparkContext.defaultParallelism
-    start, rows_by_day = None, Counter()
-    for hour, count in hours:
-        start = hour if start is None else start
-        rows_by_day[day_at(hour)] += count
-        if rows_by_day.total() >= enough or hour == hours[-1][0]:
-            first, last = (F.timestamp_micros(F.lit(time)) for time in (start, hour + micros(HOUR) - 1))
-            yield Batch(landed.where(F.col("received_at").between(first, last)), rows_by_day)
-            start, rows_by_day = None, Counter()
+    rows_by_hour = dict(sorted(landed.groupBy(epoch_hour("received_at")).count().collect()))
+    if not rows_by_hour:
+        return
+    total, cores = sum(rows_by_hour.values()), landed.sparkSession.sparkContext.defaultParallelism
+    batches = math.ceil(total / (batch_rows or BATCH_ROWS_PER_CORE * cores))
+    each = math.ceil(total / batches)
+    tasks = max(min(cores, math.ceil(each / _FEWEST_ROWS_PER_TASK)), each // _MOST_ROWS_PER_TASK)
+
+    log = snapshot.read(EVENTS, None if whole_log or snapshot.layout(EVENTS).landed else list(rows_by_hour))
+    logged = landed.select("delivery_id", "received_at").join(log.selectExpr("id AS delivery_id"), "delivery_id")
+    place = F.least((_rows_before(rows_by_hour) * (batches * tasks / total)).cast("int"), F.lit(batches * tasks - 1))
+    rows = union_all([gate.admit(landed), logged]).withColumn("_task", place)
+    if batches == 1:
+        yield _once_each(rows, tasks)
+        return
+    with staged(rows.withColumn("_batch", F.expr(f"_task DIV {tasks}")), ["_batch"]) as backlog:
+        for number in range(batches):
+            yield _once_each(backlog.where(F.col("_batch") == number).drop("_batch"), tasks)
+
+
+def _once_each(rows: DataFrame, tasks: int) -> DataFrame:
+    """The logged ids travel as markers in the shuffle that brings copies together, so no join ever sees a body."""
+    is_marker = F.isnull("body")
+    markers_first = Window.partitionBy("_task", "delivery_id").orderBy(is_marker.desc())
+    return (
+        rows.repartitionById(tasks, "_task")
+        .withColumn("is_logged", F.lag(is_marker).over(markers_first))
+        .where(~is_marker & ~F.col("is_logged").eqNullSafe(False))
+        .withColumn("is_logged", F.isnotnull("is_logged"))
+        .drop("_task")
+    )
+
+
+def _rows_before(rows_by_hour: dict[int, int]) -> Column:
+    """About how many rows precede a row, if the hours follow each other and a hash orders each hour."""
+    spans = zip(rows_by_hour.items(), accumulate(rows_by_hour.values(), initial=0), strict=False)
+    entries = ", ".join(f"{hour}L, array({before}D, {count}D)" for (hour, count), before in spans)
+    span = F.expr(f"map({entries})")[epoch_hour("received_at")]
+    return span[0] + span[1] * (F.hash("delivery_id") / 2.0**32 + 0.5)

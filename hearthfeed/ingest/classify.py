@@ -1,4 +1,4 @@
-"""Fingerprint, parse and validate bodies. A bad body becomes an error text, never an exception."""
+"""Validate parsed bodies. A bad body becomes an error text, never an exception."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.json_text import allow_repeated_keys, parse_strict, reparse_extreme, stored_text
-from hearthfeed.functions.text import is_blank_sql
+from hearthfeed.ingest.bodies import payload
 from hearthfeed.ingest.feeds import LISTING_FEEDS, Feed
 from hearthfeed.operators.rows import with_column_once
 from hearthfeed.schema.tables import EVENTS
@@ -16,26 +15,8 @@ from hearthfeed.schema.tables import EVENTS
 EMPTY_BODY = "invalid_json: empty body"
 
 
-def parse_bodies(deliveries: DataFrame) -> DataFrame:
-    """Replace `body` by `body_sha256`, `is_blank` and `document`, a VARIANT that is null unless JSON.
-
-    A body beyond the limits of Spark's parser has a pruned document, and its full text in `extreme_payload`.
-    """
-    allow_repeated_keys(deliveries.sparkSession)
-    hashed = deliveries.withColumns({"body_sha256": F.sha2("body", 256), "is_blank": F.expr(is_blank_sql("body"))})
-    parsed = with_column_once(hashed, "_parsed", parse_strict("body", "body_sha256"))
-    checked = with_column_once(parsed, "_extreme", reparse_extreme("body", F.isnull("_parsed")))
-    either = with_column_once(checked, "document", F.coalesce("_parsed", F.try_parse_json("_extreme.pruned")))
-    return either.withColumn("extreme_payload", F.col("_extreme.stored")).drop("body", "_parsed", "_extreme")
-
-
-def payload() -> Column:
-    """The text that the log stores for a parsed body."""
-    return F.coalesce("extreme_payload", stored_text("document")).alias("payload")
-
-
-def classify(deliveries: DataFrame, feeds: Sequence[Feed] = LISTING_FEEDS) -> DataFrame:
-    """Turn admitted deliveries into events, in batch or on a stream, without a shuffle.
+def classify(parsed: DataFrame, feeds: Sequence[Feed] = LISTING_FEEDS) -> DataFrame:
+    """Turn the parsed bodies of admitted deliveries into events, without a shuffle.
 
     An event has the delivery's columns except `body`, plus `body_sha256`, `document` and `error`.
     The error is null for a valid body, else 'invalid_json: ...' or 'schema_invalid: ...'.
@@ -47,7 +28,7 @@ def classify(deliveries: DataFrame, feeds: Sequence[Feed] = LISTING_FEEDS) -> Da
         WHEN size(faults) > 0 THEN concat(
             'schema_invalid: ', array_join(transform(faults, fault -> concat(fault.path, ' is ', fault.problem)), '; '))
     END"""
-    checked = with_column_once(parse_bodies(deliveries), "faults", faults)
+    checked = with_column_once(parsed, "faults", faults)
     return checked.withColumn("error", F.expr(error)).drop("is_blank", "faults")
 
 

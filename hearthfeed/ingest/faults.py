@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.json_text import is_string_sql
 from hearthfeed.functions.validation import shape_faults, shape_faults_sql
-from hearthfeed.ingest.classify import parse_bodies, payload
+from hearthfeed.ingest.bodies import payload
 from hearthfeed.operators.rows import with_column_once
 from hearthfeed.schema.fields import Shape
 from hearthfeed.schema.listing import LISTING
 
 
-def failing_deliveries(deliveries: DataFrame, shape: Shape) -> DataFrame:
+def failing_deliveries(parsed: DataFrame, shape: Shape) -> DataFrame:
     """The deliveries whose body is JSON but not of `shape`, with their `payload` and all their `faults`."""
-    parsed = parse_bodies(deliveries).where("document IS NOT NULL")
-    checked = with_column_once(parsed, "faults", shape_faults(shape, "document", every_entry=True))
+    documents = parsed.where("document IS NOT NULL")
+    checked = with_column_once(documents, "faults", shape_faults(shape, "document", every_entry=True))
     return checked.where("size(faults) > 0").select(
         "delivery_id", "event_type", "received_at", "body_sha256", payload(), "faults"
     )
 
 
 def export_items(exports: DataFrame) -> DataFrame:
-    """One row per entry of each export, saying whether the entry and whether the whole export is valid.
+    """One row per entry of each parsed export, saying whether the entry and whether the whole export is valid.
 
     An export is all or nothing, so a valid item of an invalid export is a good listing that was lost.
     Entries are judged inside the array, which gives the export's outcome without a regrouping.
@@ -34,7 +34,7 @@ def export_items(exports: DataFrame) -> DataFrame:
                              'valid', size({shape_faults_sql(LISTING, "item")}) = 0))"""
     has_export_id = is_string_sql("try_variant_get(document, '$.exportId')")
     return (
-        with_column_once(parse_bodies(exports), "items", F.expr(judged))
+        with_column_once(exports, "items", F.expr(judged))
         .withColumn("export_valid", F.expr(f"{has_export_id} IS TRUE AND forall(items, item -> item.valid)"))
         .selectExpr("delivery_id", "export_valid", "posexplode(items) AS (item_pos, item)")
         .selectExpr(

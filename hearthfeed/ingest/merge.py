@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.ingest.classify import log_rows
+from hearthfeed.defaults import PROVIDER
+from hearthfeed.ingest.admission import Gate
+from hearthfeed.ingest.bodies import each_parsed, from_parsed
+from hearthfeed.ingest.classify import classify, log_rows
+from hearthfeed.ingest.feeds import LISTING_FEEDS, Feed
+from hearthfeed.ingest.versions import event_versions
 from hearthfeed.operators.ranking import latest_per_key
-from hearthfeed.operators.rows import union_all
+from hearthfeed.operators.rows import spread, union_all
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
 from hearthfeed.sources.store import Draft, Snapshot
 from hearthfeed.workspace import run_together, staged
@@ -30,6 +35,16 @@ def winners(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions.where("reason IS NULL"), ["id"], ["arrival"])
 
 
+def delivered_winners(
+    admitted: DataFrame,
+    feeds: Sequence[Feed] = LISTING_FEEDS,
+    provider: str = PROVIDER,
+    columns: Collection[str] | None = None,
+) -> DataFrame:
+    """A scratch table of the winners in raw deliveries, with at least the listing `columns` if some are named."""
+    return from_parsed(spread(admitted), lambda rows: event_versions(classify(rows, feeds), provider, columns), winners)
+
+
 def contenders(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The winners (for each value of `per`) and, once each, the unstorable versions.
 
@@ -60,10 +75,50 @@ def append_events(draft: Draft, events: DataFrame) -> None:
     draft.append(EVENTS, log_rows(events))
 
 
-def merge_versions(draft: Draft, versions: DataFrame, tables: Sequence[Table] = LISTING_TABLES) -> None:
-    """Overwrite each listing that has a winner, replace its children, and record the rejects."""
-    with staged(contenders(versions)) as latest, still_due(latest, draft) as due:
-        apply_versions(draft, due, tables)
+class Merge(ExitStack):
+    """Gathers the versions of any number of batches in scratch tables, so that each bucket is rewritten once."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._gathered: list[DataFrame] = []
+
+    def add(self, versions: DataFrame) -> None:
+        self._gathered.append(self.enter_context(staged(contenders(versions))))
+
+    def apply(self, draft: Draft, tables: Sequence[Table] = LISTING_TABLES, after_stored: bool = False) -> None:
+        """Overwrite each listing that has a winner, replace its children, and record the rejects.
+
+        With `after_stored`, a winner also overwrites a stored version that arrived later. That version's
+        marker stays, so that a replay of it still changes nothing.
+        """
+        if not self._gathered:
+            return
+        if len(self._gathered) > 1:
+            self.add(union_all(self._gathered))
+        with still_due(self._gathered[-1], draft) as newest:
+            apply_versions(draft, self._gathered[-1] if after_stored else newest, tables, newest)
+
+
+def merge_versions(draft: Draft, versions: DataFrame) -> None:
+    """Apply one batch of versions to the listing tables."""
+    with Merge() as merge:
+        merge.add(versions)
+        merge.apply(draft)
+
+
+def merge_deliveries(
+    draft: Draft,
+    deliveries: DataFrame,
+    gate: Gate = Gate(),
+    provider: str = PROVIDER,
+    tables: Sequence[Table] = LISTING_TABLES,
+) -> None:
+    """Apply raw deliveries to `tables` without logging them. A repeated row repeats its versions, to no effect."""
+    columns = None if LISTINGS in tables else ()
+    with Merge() as merge:
+        admitted = spread(gate.admit(deliveries))
+        each_parsed(admitted, lambda parsed: merge.add(event_versions(classify(parsed, gate.feeds), provider, columns)))
+        merge.apply(draft, tables)
 
 
 def apply_versions(draft: Draft, due: DataFrame, tables: Sequence[Table], newest: DataFrame | None = None) -> None:

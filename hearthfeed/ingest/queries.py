@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from hearthfeed.defaults import SENDER_NETWORK
 from hearthfeed.functions.addresses import AddressRule
 from hearthfeed.functions.arrays import kept_images_sql, kept_price_points_sql
 from hearthfeed.ingest.admission import NO_RULE, Gate, compare_address_rules, once_each
-from hearthfeed.ingest.classify import classify, parse_bodies
+from hearthfeed.ingest.bodies import from_parsed
+from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.faults import export_items, failing_deliveries
 from hearthfeed.ingest.feeds import EXPORTS, NOTIFICATIONS
-from hearthfeed.ingest.merge import merge_versions, winners
+from hearthfeed.ingest.merge import delivered_winners, merge_deliveries
 from hearthfeed.ingest.value_rules import rule_violations
-from hearthfeed.ingest.versions import delivery_versions, event_versions, notification_type_of
+from hearthfeed.ingest.versions import event_versions, notification_type_of
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import spread
 from hearthfeed.schema.fields import scalars
@@ -58,46 +60,52 @@ def json_parse_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
                    ELSE CASE regexp_extract(schema_of_variant(document), '^[A-Z]+', 0)
                         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
                         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END END"""
-    parsed = parse_bodies(_admitted(spark, sf_dir, Gate()))
-    return once_each(parsed.selectExpr("delivery_id", "event_type", f"{kind} AS kind"))
+    shown = ("delivery_id", "event_type", f"{kind} AS kind")
+    return from_parsed(_admitted(spark, sf_dir, Gate()), lambda parsed: parsed.selectExpr(*shown), once_each)
 
 
 def notification_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each admitted notification announces, whether or not the rest of it is valid."""
-    parsed = parse_bodies(_admitted(spark, sf_dir, Gate((NOTIFICATIONS,))))
-    return once_each(parsed.select("delivery_id", notification_type_of("document").alias("notification_type")))
+    shown = ("delivery_id", notification_type_of("document").alias("notification_type"))
+    return from_parsed(_admitted(spark, sf_dir, Gate((NOTIFICATIONS,))), lambda rows: rows.select(*shown), once_each)
 
 
 def validate_notification(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the notifications of the wrong shape and name every faulty place in them."""
-    failing = once_each(failing_deliveries(_admitted(spark, sf_dir, Gate((NOTIFICATIONS,))), LISTING))
+    notifications = _admitted(spark, sf_dir, Gate((NOTIFICATIONS,)))
+    failing = from_parsed(notifications, partial(failing_deliveries, shape=LISTING), once_each)
     return write_table(failing, output_folder(spark, "quarantine")).selectExpr("delivery_id", "inline(faults)")
 
 
 def validate_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every export item, with whether it spoils its export or is lost with it."""
-    return export_items(_admitted(spark, sf_dir, Gate((EXPORTS,)))).distinct()
+    return from_parsed(_admitted(spark, sf_dir, Gate((EXPORTS,))), export_items).distinct()
 
 
 def validate_sender_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every body that is not JSON, every place of the wrong shape, and every value off its list, format or range."""
-    return rule_violations(classify(_admitted(spark, sf_dir, Gate()))).distinct()
+    return from_parsed(_admitted(spark, sf_dir, Gate()), lambda parsed: rule_violations(classify(parsed))).distinct()
 
 
 def export_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The versions that valid exports hold, one per item, all with their delivery's id and time."""
-    events = classify(_admitted(spark, sf_dir, Gate((EXPORTS,))), [EXPORTS])
-    items = event_versions(events, columns=()).selectExpr(
-        "arrival.delivery_id", "arrival.item_pos", "export_id", "last_received_at", "id", "reason IS NULL AS storable"
-    )
-    return items.distinct()
+
+    def items(parsed: DataFrame) -> DataFrame:
+        shown = ("arrival.delivery_id", "arrival.item_pos", "export_id", "last_received_at", "id")
+        return event_versions(classify(parsed, [EXPORTS]), columns=()).selectExpr(*shown, "reason IS NULL AS storable")
+
+    return from_parsed(_admitted(spark, sf_dir, Gate((EXPORTS,))), items).distinct()
 
 
 def listing_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every storable version of both feeds in the columns of the listing table."""
-    versions = event_versions(classify(_admitted(spark, sf_dir, Gate())))
-    flat = versions.where("reason IS NULL").selectExpr("arrival.item_pos", *LISTINGS.columns)
-    return latest_per_key(flat, ["last_webhook_event_id", "item_pos"], ["id"])
+
+    def flat(parsed: DataFrame) -> DataFrame:
+        storable = event_versions(classify(parsed)).where("reason IS NULL")
+        return storable.selectExpr("arrival.item_pos", *LISTINGS.columns)
+
+    once = partial(latest_per_key, keys=["last_webhook_event_id", "item_pos"], order=["id"])
+    return from_parsed(_admitted(spark, sf_dir, Gate()), flat, once)
 
 
 def images_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,8 +142,8 @@ def upsert_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_to_avg_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw bodies of both feeds to the departments with the highest mean sale price."""
-    deliveries = read_table(spark, sf_dir, DELIVERIES)
-    current = winners(delivery_versions(deliveries, columns=["transaction_type", "location_department"]))
+    admitted = Gate().admit(read_table(spark, sf_dir, DELIVERIES))
+    current = delivered_winners(admitted, columns=["transaction_type", "location_department"])
     return department_prices(CardFilter("sale").apply(current))
 
 
@@ -152,5 +160,5 @@ def _snapshot_arrays(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
 def _merged(spark: SparkSession, sf_dir: str, tables: Sequence[Table]) -> Snapshot:
     """Apply all deliveries to the given child tables alone."""
     draft = working_store(spark, sf_dir, tables).begin()
-    merge_versions(draft, delivery_versions(read_table(spark, sf_dir, DELIVERIES), columns=()), tables)
+    merge_deliveries(draft, read_table(spark, sf_dir, DELIVERIES), tables=tables)
     return draft.commit()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.times import utc_day, week_start
 from hearthfeed.ingest.admission import Gate
-from hearthfeed.ingest.batches import Batch, in_batches
+from hearthfeed.ingest.batches import in_batches
+from hearthfeed.ingest.bodies import each_parsed
 from hearthfeed.ingest.classify import classify, outcome
 from hearthfeed.ingest.feeds import EXPORTS
 from hearthfeed.ingest.merge import (
     LISTING_TABLES,
     MERGED_TABLES,
+    Merge,
     append_events,
     apply_versions,
     contenders,
-    merge_versions,
     still_due,
 )
 from hearthfeed.ingest.versions import event_versions, snapshot_versions
@@ -31,46 +32,67 @@ from hearthfeed.workspace import cached, run_together, staged
 INGESTED_TABLES = (EVENTS, EXPORT_SIZES, *MERGED_TABLES)
 
 
-def unlogged_events(batch: Batch, gate: Gate, logged: DataFrame) -> DataFrame:
-    """One classified event per admitted delivery that is not `logged`. The others are not even parsed."""
-    return classify(batch.deliveries(gate, logged).where("NOT is_logged"), gate.feeds)
-
-
-def log_deliveries(store: Store, deliveries: DataFrame, gate: Gate = Gate()) -> Snapshot:
+def log_deliveries(store: Store, deliveries: DataFrame, gate: Gate = Gate(), batch_rows: int | None = None) -> Snapshot:
     """Append every admitted delivery, valid or not, to the log. Listings are left alone."""
-    before = store.snapshot()
-    draft = before.draft()
-    for batch in in_batches(deliveries, gate):
-        append_events(draft, unlogged_events(batch, gate, batch.logged(before, at_any_time=True)))
+    draft = store.begin()
+    stage_unlogged(draft, in_batches(deliveries, gate, draft, whole_log=True, batch_rows=batch_rows), gate)
     return draft.commit()
 
 
-def ingest_deliveries(store: Store, deliveries: DataFrame, gate: Gate = Gate(), provider: str = PROVIDER) -> Snapshot:
-    """Log the deliveries and apply their listings, in one commit. Running it again changes nothing."""
+def stage_unlogged(draft: Draft, batches: Iterable[DataFrame], gate: Gate) -> None:
+    """The writes of `log_deliveries`. A delivery that is already logged is not even parsed."""
+    for batch in batches:
+        each_parsed(batch.where("NOT is_logged"), lambda parsed: append_events(draft, classify(parsed, gate.feeds)))
+
+
+def ingest_deliveries(
+    store: Store,
+    deliveries: DataFrame,
+    gate: Gate = Gate(),
+    provider: str = PROVIDER,
+    batch_rows: int | None = None,
+    after_stored: bool = False,
+) -> Snapshot:
+    """Log the deliveries and apply their listings, in one commit. Running it again changes nothing.
+
+    A delivery takes its place among the stored versions by its receive time. With `after_stored`, it counts as
+    having arrived after them all, and one that is already logged is left out.
+    """
     draft = store.begin()
-    stage_deliveries(draft, deliveries, gate, provider)
+    stage_deliveries(draft, deliveries, gate, provider, batch_rows, after_stored)
     return draft.commit()
 
 
-def stage_deliveries(draft: Draft, deliveries: DataFrame, gate: Gate, provider: str) -> None:
+def stage_deliveries(
+    draft: Draft,
+    deliveries: DataFrame,
+    gate: Gate,
+    provider: str,
+    batch_rows: int | None = None,
+    after_stored: bool = False,
+) -> None:
     """The writes of `ingest_deliveries`. Each body is parsed once, and one bounded batch is held at a time.
 
     A delivery that is already logged still has its listings applied, since logging alone leaves them out.
     """
-    before = draft.so_far()
-    for batch in in_batches(deliveries, gate):
-        with cached(classify(batch.deliveries(gate, batch.logged(before, at_any_time=True)), gate.feeds)) as events:
-            merge = partial(merge_versions, draft, event_versions(events, provider))
-            run_together(events.sparkSession, partial(stage_log, draft, events), merge)
+
+    def take(parsed: DataFrame) -> None:
+        with cached(classify(parsed, gate.feeds)) as events:
+            gather = partial(merge.add, event_versions(events, provider))
+            run_together(events.sparkSession, partial(stage_log, draft, events), gather)
+
+    with Merge() as merge:
+        for batch in in_batches(deliveries, gate, draft, whole_log=True, batch_rows=batch_rows):
+            each_parsed(batch.where("NOT is_logged") if after_stored else batch, take)
+        merge.apply(draft, after_stored=after_stored)
 
 
 def stage_log(draft: Draft, events: DataFrame) -> None:
     """Log the events that are not logged yet, and note the size of each valid export among them."""
     new = events.where("NOT is_logged")
-    append_events(draft, new)
     exports = new.where(F.isnull("error") & (F.col("event_type") == EXPORTS.name))
-    items = F.size(F.try_variant_get("document", "$.items", "array<struct<id: string>>"))
-    draft.upsert(EXPORT_SIZES, exports.withColumn("items", items))
+    sizes = exports.withColumn("items", F.size(F.try_variant_get("document", "$.items", "array<struct<id: string>>")))
+    run_together(events.sparkSession, partial(append_events, draft, new), partial(draft.upsert, EXPORT_SIZES, sizes))
 
 
 def backfill_snapshots(

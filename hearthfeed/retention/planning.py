@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.times import DAY, HOUR, instant, micros, micros_between
 from hearthfeed.ingest.admission import Gate, once_each
-from hearthfeed.ingest.classify import parse_bodies, payload
+from hearthfeed.ingest.bodies import from_parsed, payload
 from hearthfeed.operators.rows import spread, union_all
 from hearthfeed.retention.rules import payload_size
 
 
 def payload_outlook(events: DataFrame, deliveries: DataFrame, gate: Gate = Gate()) -> DataFrame:
     """One row: the payloads and bytes that the log holds, and those that `deliveries` would add."""
-    parsed = parse_bodies(spread(gate.admit(deliveries))).withColumn("payload", payload())
-    incoming = once_each(parsed.select("delivery_id", payload_size().alias("incoming")))
+
+    def sized(parsed: DataFrame) -> DataFrame:
+        return parsed.withColumn("payload", payload()).select("delivery_id", payload_size().alias("incoming"))
+
+    incoming = from_parsed(spread(gate.admit(deliveries)), sized, once_each)
     sizes = union_all([events.select(payload_size().alias("stored")), incoming.select("incoming")])
     return sizes.selectExpr(
         "count(stored) AS stored_payloads",

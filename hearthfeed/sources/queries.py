@@ -7,6 +7,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthfeed.ingest.admission import Gate
+from hearthfeed.ingest.bodies import each_parsed
 from hearthfeed.ingest.classify import classify, log_rows, outcome
 from hearthfeed.ingest.feeds import EXPORTS, NOTIFICATIONS
 from hearthfeed.operators.rows import spread, union_all
@@ -35,7 +36,11 @@ def source_body_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log the bodies that were dropped as files, and give each file's outcome."""
     deliveries = spooled_deliveries(read_table(spark, sf_dir, SPOOL_FILES))
     draft = working_store(spark).begin()
-    draft.append(EVENTS, gather_by_period(log_rows(classify(spread(deliveries))), EVENTS))
+
+    def log(parsed: DataFrame) -> None:
+        draft.append(EVENTS, gather_by_period(log_rows(classify(parsed)), EVENTS))
+
+    each_parsed(spread(deliveries), log)
     logged = draft.commit().read(EVENTS).join(deliveries.selectExpr("delivery_id AS id", "file_name", "repaired"), "id")
     return logged.select("file_name", "event_type", "received_at", "repaired", "body_sha256", outcome())
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.batches import in_batches
-from hearthfeed.ingest.merge import append_events, merge_versions
-from hearthfeed.ingest.versions import delivery_versions
-from hearthfeed.plans.ingest import unlogged_events
+from hearthfeed.ingest.merge import merge_deliveries
+from hearthfeed.plans.ingest import stage_unlogged
 from hearthfeed.schema.tables import EVENTS
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
@@ -19,8 +18,7 @@ def event_log(deliveries: DataFrame, gate: Gate = Gate()) -> StreamJob:
     """Log every admitted delivery once, however often and late its row lands."""
 
     def step(draft: Draft, landed: DataFrame) -> None:
-        for batch in in_batches(landed, gate):
-            append_events(draft, unlogged_events(batch, gate, batch.logged(draft)))
+        stage_unlogged(draft, in_batches(landed, gate, draft), gate)
 
     return StreamJob("event_log", deliveries, step, (EVENTS,))
 
@@ -29,6 +27,6 @@ def listing_state(deliveries: DataFrame, gate: Gate = Gate(), provider: str = PR
     """Keep listings, images and price history current. A batch reads and rewrites only its listings' buckets."""
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        merge_versions(draft, delivery_versions(batch, gate, provider))
+        merge_deliveries(draft, batch, gate, provider)
 
     return StreamJob("listing_state", deliveries, step)

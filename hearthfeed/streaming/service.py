@@ -16,6 +16,7 @@ from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.times import HOUR, MINUTE, instant
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.batches import in_batches
+from hearthfeed.ingest.bodies import each_parsed
 from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.merge import merge_versions, winners
 from hearthfeed.ingest.versions import event_versions
@@ -61,10 +62,13 @@ def full_service(
     """
 
     def step(draft: Draft, landed: DataFrame) -> None:
-        for batch in in_batches(landed, gate):
-            with cached(classify(batch.deliveries(gate, batch.logged(draft)), gate.feeds)) as events:
+        def serve(parsed: DataFrame) -> None:
+            with cached(classify(parsed, gate.feeds)) as events:
                 _serve(draft, events, policy, provider)
 
+        for batch in in_batches(landed, gate, draft):
+            each_parsed(batch, serve)
+
     return StreamJob("full_service", deliveries, step, (EVENTS, RETENTION_RUNS))
 
 

@@ -1,6 +1,7 @@
 """Deliveries into the store. All bodies are made up, some of them deliberately broken."""
 
 import json
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hearthfeed.functions.addresses import AddressRule
 from hearthfeed.functions.validation import NO_FAULTS
-from hearthfeed.ingest import batches
 from hearthfeed.ingest.admission import MAX_BODY_BYTES, Gate
+from hearthfeed.ingest.batches import in_batches
+from hearthfeed.ingest.bodies import each_parsed, from_parsed
 from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.feeds import NOTIFICATIONS, Feed
 from hearthfeed.ingest.merge import LISTING_TABLES
@@ -32,8 +34,9 @@ from hearthfeed.schema.tables import (
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import Store
 from tests.support import expected, sequential
-from tests.support.builders import ABSENT, EXPORT, at, delivery, document, export, frame, image, snapshot, uid
+from tests.support.builders import ABSENT, EXPORT, at, delivery, document, export, frame, image, land, snapshot, uid
 from tests.support.compare import assert_same_rows, landed_rows, rows_of, tuples_of
+from tests.support.plans import plans_run
 
 OUTDATED = {"meta.lastModifiedAt": "2020-01-01T00:00:00Z", "media": ABSENT, "transaction.price.history": []}
 STORY = [
@@ -168,7 +171,7 @@ def test_value_rules_report_what_was_expected_and_received(spark):
         "media.images": [image(1, 0), image(2, 1, averageHash="f")],
     }
     sent = [delivery(1, document(1)), export(2, [document(2), document(3, changes)])]
-    events = classify(frame(spark, DELIVERIES, [*sent, delivery(4, ""), export(5, [])]))
+    events = from_parsed(frame(spark, DELIVERIES, [*sent, delivery(4, ""), export(5, [])]), classify)
     assert tuples_of(rule_violations(events), "item_pos", "path", "code", "received") == [
         (None, "$", "invalid_json", "invalid_json: empty body"),
         (1, "$.location.latitude", "out_of_range", "91.5"),
@@ -187,7 +190,7 @@ def test_every_fault_of_an_export_is_located_and_its_good_items_meet_the_rules_t
         7,
     ]
     sent = [export(1, items), export(2, {}), delivery(3, "null"), delivery(4, {"items": []}, EXPORT)]
-    found = rule_violations(classify(frame(spark, DELIVERIES, sent)))
+    found = rule_violations(from_parsed(frame(spark, DELIVERIES, sent), classify))
     assert [row[1:] for row in tuples_of(found)] == [
         (0, uid(1), "$.status", "missing", "an object", None),
         (1, uid(2), "$.property.type", "unknown_value", f"one of {', '.join(PROPERTY_TYPES)}", "castle"),
@@ -213,6 +216,51 @@ def test_bodies_beyond_the_limits_of_sparks_parser_are_valid_and_keep_their_payl
     ]
 
 
+def test_extreme_bodies_are_a_second_batch_that_keeps_its_place_in_arrival_order(spark, store):
+    def sent(number, listing, extra=""):
+        return delivery(number, f"{json.dumps(document(listing, price=number))[:-1]}{extra}}}")
+
+    deep = f', "z": {"[" * 2000}{"]" * 2000}'
+    rows = frame(spark, DELIVERIES, [sent(1, 1), sent(2, 1, deep), sent(3, 2, deep), sent(4, 2)])
+    assert each_parsed(rows, lambda parsed: tuples_of(parsed, "seq")) == [[(1,), (4,)], [(2,), (3,)]]
+    assert tuples_of(ingest_deliveries(store, rows).read(LISTINGS), "transaction_price_current") == [(2,), (4,)]
+    # Without an ordinary body, the stage that counts the extreme ones gives no row.
+    alone = from_parsed(rows.where("seq = 2"), lambda parsed: parsed.select("seq"), lambda found: found.distinct())
+    assert tuples_of(alone) == [(2,)]
+
+
+def test_a_number_beyond_a_double_is_stored_as_null_however_large_its_body(spark, store):
+    huge, deep = f'[1e999, -1.5E+0400 ,"Infinity", 1{"0" * 400}, "3e456,", 1e300', "[" * 2000 + "]" * 2000
+    bodies = [f"{huge}]", f"{huge}, {deep}]", "1e999"]
+    log = log_deliveries(store, frame(spark, DELIVERIES, [delivery(*sent) for sent in enumerate(bodies)])).read(EVENTS)
+    stored = f'[null, null, "Infinity", null, "3e456,", 1{"0" * 300}'
+    assert [payload for _, payload in tuples_of(log, "id", "payload")] == [f"{stored}]", f"{stored}, {deep}]", None]
+
+
+def test_ten_batches_search_the_log_once_and_read_the_landed_bodies_once(large, tmp_path):
+    sent = [delivery(n, f"[{n}]", received_at=at(minutes=n)) for n in range(180)]
+    logged = [{"id": row["delivery_id"], "received_at": at(days=-9), "body_sha256": ""} for row in sent[::9]]
+    landed = land(tmp_path / "landed", {DELIVERIES: sent + sent[:20], EVENTS: logged})
+    store = Store.from_landed(large, str(tmp_path / "store"), landed, [EVENTS])
+    with plans_run(large) as plans:
+        state = log_deliveries(store, read_table(large, landed, DELIVERIES), batch_rows=20)
+    assert sum("parseJson(concat(" in plan for plan in plans) == 10
+    assert sum("landed/webhook_events.parquet" in plan for plan in plans) == 1
+    assert sum("landed/deliveries.parquet" in plan and "body" in plan for plan in plans) == 1
+    assert tuples_of(state.read(EVENTS), "id", "payload") == [
+        (row["delivery_id"], row["body"] if n % 9 else None) for n, row in enumerate(sent)
+    ]
+
+
+def test_a_hot_hour_is_spread_over_batches_and_copies_stay_together(spark, store):
+    sent = [delivery(n, "", received_at=at(hours=n % 3 if n < 100 else 1)) for n in range(1000)]
+    backlog = in_batches(frame(spark, DELIVERIES, sent * 2), Gate(), store.snapshot(), batch_rows=500)
+    taken = [tuples_of(batch, "received_at", "seq") for batch in backlog]
+    assert len(taken) == 4 and all(200 < len(batch) < 300 for batch in taken)
+    assert all(earlier[-1][0] <= later[0][0] for earlier, later in pairwise(taken))
+    assert sorted(seq for batch in taken for _, seq in batch) == list(range(1000))
+
+
 def test_a_replay_into_the_log_parses_nothing(spark, store):
     rows = frame(spark, DELIVERIES, [delivery(number, document(number)) for number in (1, 2, 2)])
     log_deliveries(store, rows)
@@ -220,11 +268,11 @@ def test_a_replay_into_the_log_parses_nothing(spark, store):
     assert log_deliveries(store, rows, Gate((tripwire,))).read(EVENTS).count() == 2
 
 
-def test_a_backlog_is_ingested_in_batches_and_receipts_outlast_the_payloads(spark, store, monkeypatch):
-    monkeypatch.setattr(batches, "BATCH_ROWS_PER_CORE", 0)
+def test_a_backlog_is_ingested_in_batches_and_receipts_outlast_the_payloads(spark, store):
     sent = [export(n, [document(1, price=n), document(n)], received_at=at(hours=30 * n)) for n in (2, 3)]
-    state = ingest_deliveries(store, frame(spark, DELIVERIES, sent * 2))
-    assert state.version == 1
+    state = ingest_deliveries(store, frame(spark, DELIVERIES, sent * 2), batch_rows=2)
+    writes = [len(store.folder(table.name).names("write=")) for table in (EVENTS, LISTINGS)]
+    assert (state.version, writes) == (1, [2, 1])
     assert enforce_payload_budget(store, RetentionPolicy(payload_bytes=1)) == 2
     assert tuples_of(export_receipts(store.snapshot()), "items", "current_listings") == [(2, 1), (2, 2)]
 
