@@ -2,74 +2,101 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.extreme_json import parse_json
-from hearthfeed.ingest.admission import Gate, once_each
+from hearthfeed.functions.extreme_json import places_in
+from hearthfeed.functions.sql import text_sql
+from hearthfeed.ingest.admission import Gate
+from hearthfeed.ingest.bodies import SideOutput, with_documents
 from hearthfeed.ingest.feeds import NOTIFICATIONS
+from hearthfeed.operators.membership import with_likely_member
+from hearthfeed.operators.rows import with_column_once
 from hearthfeed.schema.fields import json_paths
 from hearthfeed.schema.listing import EXPORT, LISTING
+from hearthfeed.workspace import materialize
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_ESCAPES = str.maketrans({".": r"\.", "[": r"\[", "\\": r"\\"})
-_KEY = ("event_type", "path", "json_type")
-_TOTALS = ("occurrences", "deliveries", "first_at", "last_at")
+# Twice as many levels as an export has. A body with more is walked by Python, like those that Spark cannot parse.
+LEVELS = 16
 
 
-def sent_fields(deliveries: DataFrame) -> DataFrame:
+def sent_fields(deliveries: DataFrame, gate: Gate = Gate()) -> DataFrame:
     """Per feed, `path` and `json_type`: its `occurrences` and `deliveries`, when it came, and if it is `known`.
 
     All values of every admitted JSON body count, valid or not. A path starts at `$`, has `.key` for a field
     and `[]` for an array entry, and a backslash before any dot, bracket or backslash in a key.
 
-    SQL cannot walk to any depth, so tasks do. They total a batch at a time, and only totals are merged.
+    Documents are walked level by level where they are read, and only totals are shuffled. Rows that landed
+    more than once are known from their ids alone, and have totals of their own until the copies are merged.
     """
+    repeated = deliveries.groupBy("delivery_id").count().where("count > 1")
+    parsed = with_documents(with_likely_member(gate.admit(deliveries), repeated, "delivery_id", "may_repeat"))
+    walked = with_column_once(parsed, "walk", _walk("document"))
+    bodies = SideOutput(walked.withColumn("is_rare", F.expr("is_extreme OR size(walk.next) > 0")), "is_rare")
+    totals = materialize(_totals(bodies.ordinary().withColumn("places", F.col("walk.places"))))
+    if (rare := bodies.rare()) is not None:
+        totals = totals.unionByName(materialize(_totals(with_column_once(rare, "places", _walk_in_python("body")))))
 
-    def values_in(document: object) -> Counter:
-        found, pending = Counter(), [("$", document)]
-        while pending:
-            path, value = pending.pop()
-            found[path, _JSON_TYPES[type(value)]] += 1
-            if isinstance(value, dict):
-                keys = (key.encode(errors="replace").decode().translate(_ESCAPES) for key in value)
-                pending += [(f"{path}.{key}", member) for key, member in zip(keys, value.values(), strict=True)]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", entry) for entry in value]
-        return found
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals = {}
-            for feed, time, body in zip(*batch.to_pydict().values(), strict=True):
-                try:
-                    found = values_in(parse_json(body))
-                except ValueError:
-                    continue
-                for place, count in found.items():
-                    occurrences, senders, first, last = totals.get((feed, *place), (0, 0, time, time))
-                    totals[feed, *place] = occurrences + count, senders + 1, min(first, time), max(last, time)
-            if totals:
-                columns = zip(*(key + sums for key, sums in totals.items()), strict=True)
-                yield pa.record_batch(list(map(pa.array, columns)), [*_KEY, *_TOTALS])
-
-    bodies = once_each(Gate().admit(deliveries)).select("event_type", F.unix_micros("received_at"), "body")
-    schema = ", ".join([*(f"{name} string" for name in _KEY), *(f"{name} long" for name in _TOTALS)])
-    in_notification = F.col("path").isin("$.type", *json_paths(LISTING))
-    known = F.when(F.col("event_type") == NOTIFICATIONS.name, in_notification).otherwise(
-        F.col("path").isin(*json_paths(EXPORT))
+    path = F.expr("substring(place, instr(place, ' ') + 1)")
+    known = F.when(F.col("event_type") == NOTIFICATIONS.name, path.isin("$.type", *json_paths(LISTING))).otherwise(
+        path.isin(*json_paths(EXPORT))
     )
-    return (
-        bodies.mapInArrow(total, schema)
-        .groupBy(*_KEY, known.alias("known"))
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("deliveries").alias("deliveries"),
-            F.timestamp_micros(F.min("first_at")).alias("first_at"),
-            F.timestamp_micros(F.max("last_at")).alias("last_at"),
-        )
+    fields = (path.alias("path"), F.substring_index("place", " ", 1).alias("json_type"), known.alias("known"))
+    return totals.groupBy("event_type", *fields).agg(*_sums())
+
+
+def _walk(document: str) -> Column:
+    """The `places` of a document's values, each as its type, a space and its path, and the values to visit `next`."""
+
+    def visit(path: str, value: str) -> str:
+        return f"""named_struct('path', {path}, 'value', {value},
+                                'fields', try_cast({value} AS map<string, variant>),
+                                'entries', try_cast({value} AS array<variant>))"""
+
+    key = "field.key"
+    for mark in "\\.[":
+        key = f"replace({key}, {text_sql(mark)}, {text_sql('\\' + mark)})"
+    members = f"""coalesce(
+        transform(map_entries(at.fields), field -> {visit(f"concat(at.path, '.', {key})", "field.value")}),
+        transform(at.entries, entry -> {visit("concat(at.path, '[]')", "entry")}),
+        array())"""
+    kind = """CASE WHEN at.fields IS NOT NULL THEN 'object' WHEN at.entries IS NOT NULL THEN 'array'
+                   WHEN is_variant_null(at.value) THEN 'null'
+                   ELSE nvl(map('STRING', 'string', 'BOOLEAN', 'boolean')[schema_of_variant(at.value)], 'number') END"""
+    start = f"filter(array({visit(text_sql('$'), document)}), at -> at.value IS NOT NULL)"
+    return F.expr(
+        f"""aggregate(
+            sequence(1, {LEVELS}),
+            named_struct('places', cast(array() AS array<string>), 'next', {start}),
+            (walk, level) -> if(size(walk.next) = 0, walk, named_struct(
+                'places', concat(walk.places, transform(walk.next, at -> concat({kind}, ' ', at.path))),
+                'next', flatten(transform(walk.next, at -> {members})))))"""
     )
+
+
+def _walk_in_python(body: str) -> Column:
+    @F.arrow_udf("array<string>")
+    def walk(texts: pa.Array) -> pa.Array:
+        return pa.array(map(places_in, texts.to_pylist()), pa.list_(pa.string()))
+
+    return walk(F.make_valid_utf8(body))
+
+
+def _totals(bodies: DataFrame) -> DataFrame:
+    """A body's places count once each towards `deliveries`, and as often as they occur towards `occurrences`."""
+    marks = bodies.selectExpr(
+        "event_type",
+        "if(may_repeat, delivery_id, NULL) AS repeated_id",
+        "received_at AS first_at",
+        "received_at AS last_at",
+        "posexplode(array(places, array_distinct(places))) AS (deliveries, places)",
+    ).selectExpr("* EXCEPT (places)", "1 - deliveries AS occurrences", "explode(places) AS place")
+    with_copies = marks.groupBy("event_type", "place", "repeated_id").agg(*_sums())
+    once = {name: F.expr(f"{name} DIV nvl2(repeated_id, deliveries, 1)") for name in ("occurrences", "deliveries")}
+    return with_copies.withColumns(once).groupBy("event_type", "place").agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    merges = {"occurrences": F.sum, "deliveries": F.sum, "first_at": F.min, "last_at": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]

@@ -9,43 +9,76 @@ from pyspark.sql import functions as F
 from hearthfeed.catalog import ready_made_queries
 from hearthfeed.history.prices import accumulated_prices
 from hearthfeed.ingest.admission import Gate
-from hearthfeed.ingest.batches import in_batches
-from hearthfeed.ingest.classify import classify, log_rows
+from hearthfeed.ingest.bodies import each_parsed
+from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.merge import winners
 from hearthfeed.ingest.versions import event_versions
 from hearthfeed.matching.publishers import firm_networks
 from hearthfeed.models.price import PriceModel, priced_offers
 from hearthfeed.operators.skew import join_skewed
-from hearthfeed.plans.ingest import unlogged_events
 from hearthfeed.retention.rules import RetentionPolicy, cascade, sweep_listings
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, SNAPSHOTS
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import working_store
-from tests.support.builders import NOW, at, document, frame, image, land, listing, snapshot, uid
+from tests.support.builders import (
+    NOW,
+    at,
+    delivery,
+    document,
+    event,
+    export,
+    frame,
+    image,
+    land,
+    listing,
+    snapshot,
+    uid,
+)
 from tests.support.compare import tuples_of
+from tests.support.plans import plans_run, shuffled_columns
 
 QUERIES = ready_made_queries()
+BODY_FORMS = {"body", "payload", "document", "walk", "places"}
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_bodies_are_parsed_once_in_the_jvm_and_only_winners_are_shuffled(large, sample_dir):
-    plan = plan_of(winners(event_versions(classify(Gate().admit(read_table(large, sample_dir, DELIVERIES))))))
+@pytest.fixture(scope="module")
+def ordinary_dir(tmp_path_factory):
+    """Deliveries of every outcome, some of them landed twice, but none that is too much for Spark's parser."""
+    sent = [delivery(1, document(1)), export(2, [document(2)]), delivery(3, "{"), delivery(4, ""), delivery(5, [1])]
+    return land(tmp_path_factory.mktemp("ordinary"), {DELIVERIES: sent + sent[:2], EVENTS: [event(1)]})
+
+
+def test_bodies_are_parsed_once_in_the_jvm_and_only_winners_are_shuffled(large, ordinary_dir):
+    def planned(parsed):
+        rows = winners(event_versions(classify(parsed)))
+        rows.write.format("noop").mode("append").save()
+        return plan_of(rows)
+
+    (plan,) = each_parsed(Gate().admit(read_table(large, ordinary_dir, DELIVERIES)), planned)
     assert plan.count("parseJson(concat(") == plan.count("sha2(") == plan.count("Exchange") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
-    # Python is sent only what the JVM's parser has refused.
-    assert plan.count("Python") == plan.count("ArrowEvalPython [reparse(CASE WHEN (isnull(_parsed") == 1
+    assert not re.search("Python|Arrow", plan)
+
+
+@pytest.mark.parametrize("name", ["json_parse_classify", "ingest_notifications", "payload_schema_drift"])
+def test_no_job_starts_python_for_ordinary_bodies(large, ordinary_dir, name):
+    with plans_run(large) as plans:
+        assert QUERIES[name](large, ordinary_dir).count() > 0
+    assert any("parseJson(concat(" in plan for plan in plans)
+    assert not any(re.search("Python|InArrow|Pandas", plan) for plan in plans)
 
 
-def test_logging_shuffles_the_bodies_once(large, sample_dir):
-    (batch,) = in_batches(read_table(large, sample_dir, DELIVERIES), Gate())
-    logged = batch.logged(working_store(large, sample_dir, [EVENTS]).snapshot(), at_any_time=True)
-    rows = log_rows(unlogged_events(batch, Gate(), logged))
-    plan = large._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan)
-    assert [bool(re.search("body#|payload#|document#", columns)) for columns in shuffled].count(True) == 1
+@pytest.mark.parametrize(("name", "shuffles"), [("event_log_append", 1), ("payload_schema_drift", 0)])
+def test_bodies_are_shuffled_only_to_be_logged(large, ordinary_dir, name, shuffles):
+    with plans_run(large) as plans:
+        QUERIES[name](large, ordinary_dir)
+    wide = [columns for plan in plans for columns in shuffled_columns(plan) if columns & BODY_FORMS]
+    # A finished plan is printed as it began and as it ended.
+    assert len(wide) == 2 * shuffles
 
 
 @pytest.mark.parametrize(
