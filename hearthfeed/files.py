@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
-from urllib.parse import quote
+from collections.abc import Callable
+from urllib.parse import quote, urlencode
 
 from pyspark.sql import SparkSession
 
+# The schemes of Hadoop's file systems, and those under which Arrow reaches the same files.
+_ARROW_SCHEMES = {
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "file": "file",
+    "gs": "gs",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "viewfs": "viewfs",
+}
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API. It need not exist yet."""
@@ -78,3 +93,36 @@ class ScratchFolder(Folder):
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path that Spark takes, as `pyarrow.fs.FileSystem.from_uri` takes it in a task.
+
+    A file system that Arrow lacks is refused here, before any task starts. For S3 the endpoint and region
+    come from the session's `fs.s3a` settings. Keys are never put into the URI, which travels with every task:
+    Arrow finds credentials as the AWS SDK does, in the executor's environment, profile or role.
+    """
+    uri = path if re.match(r"[A-Za-z][\w+.-]*://[^/]", path) else Folder(spark, path).uri
+    scheme, _, rest = uri.partition(":")
+    if scheme.lower() not in _ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot open {uri}; use a folder on one of {', '.join(_ARROW_SCHEMES)}")
+    mapped = f"{_ARROW_SCHEMES[scheme.lower()]}:{quote(rest.rstrip('/'), safe=':/@')}"
+    if not mapped.startswith("s3:"):
+        return mapped
+    options = _s3_options(spark._jsparkSession.sessionState().newHadoopConf().get, bucket=rest.split("/")[2])
+    return f"{mapped}?{urlencode(options)}" if options else mapped
+
+
+def _s3_options(hadoop_setting: Callable[[str], str | None], bucket: str) -> dict[str, str]:
+    """Arrow's options for a bucket. As in Hadoop, the bucket's own settings go before the general ones."""
+
+    def setting(name: str) -> str:
+        return hadoop_setting(f"fs.s3a.bucket.{bucket}.{name}") or hadoop_setting(f"fs.s3a.{name}") or ""
+
+    protocol, _, endpoint = setting("endpoint").rpartition("://")
+    options = {
+        "region": setting("endpoint.region"),
+        "endpoint_override": endpoint.rstrip("/"),
+        "scheme": protocol or ("http" if setting("connection.ssl.enabled").lower() == "false" else ""),
+    }
+    return {name: value for name, value in options.items() if value}

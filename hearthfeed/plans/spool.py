@@ -27,8 +27,9 @@ def catch_up_spool(
 ) -> DataFrame:
     """Log the files at `<folder>/.../<feed>/<name>` and apply their listings, in one commit.
 
-    Files count as received when they were last modified, and in order of name within a millisecond. Only
-    those not yet logged are opened, so a rerun changes nothing. No file is moved or removed.
+    Files count as received when they were last modified, and in order of name within a millisecond. They
+    are applied after all that is stored, whatever its time. Only files not yet logged are opened, so a rerun
+    changes nothing. No file is moved or removed.
 
     Returns one row per file: its `status` (unfinished, too_large, unknown_feed, empty_body or the body's
     outcome), its `events` in the log, and the `current_listings` that show it with their `images` and
@@ -48,7 +49,7 @@ def catch_up_spool(
     with staged(spooled_deliveries(read_files(unlogged, folder), gate, F.col("seq")).drop("file_name")) as deliveries:
         if not deliveries.isEmpty():
             decoded = replace(gate, address_rule=None, max_body_bytes=_REPLACEMENT_BYTES * gate.max_body_bytes)
-            state = ingest_deliveries(store, deliveries, decoded, provider)
+            state = ingest_deliveries(store, deliveries, decoded, provider, after_stored=True)
     return _receipts(state, files)
 
 

@@ -1,7 +1,8 @@
 """Request bodies that were dropped as files of raw bytes, one body per file.
 
 Spark's file sources pass over empty files and names that start with a dot or an underscore. So tasks
-list and read a spool folder through Arrow's file systems (local, HDFS, S3, GCS).
+list and read a spool folder through Arrow's file systems (local, HDFS, S3, GCS, Azure), under the path
+that Spark would take for it, such as `s3a://bucket/spool`.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthfeed.files import Folder
+from hearthfeed.files import arrow_uri
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.operators.rows import union_all
 from hearthfeed.workspace import materialize
@@ -35,7 +36,7 @@ def list_spool_folder(spark: SparkSession, folder: str, percent_encoded: bool =
     large spool should be spread over many, such as `<day>/<feed>`. With `percent_encoded`, names are decoded,
     and a lone percent sign is the empty name.
     """
-    location = Folder(spark, folder).escaped_uri
+    location = arrow_uri(spark, folder)
 
     def name_of(path: str) -> str:
         name = path.rpartition("/")[2]
@@ -69,7 +70,7 @@ def list_spool_folder(spark: SparkSession, folder: str, percent_encoded: bool =
 def read_files(listed: DataFrame, folder: str) -> DataFrame:
     """Rows of `list_spool_folder` with each file's `content`."""
     spark = listed.sparkSession
-    location = Folder(spark, folder).escaped_uri
+    location = arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, _ = FileSystem.from_uri(location)

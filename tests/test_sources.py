@@ -4,8 +4,11 @@ import math
 import os
 
 import pytest
+from pyarrow.fs import FileSystem
 
+from hearthfeed.files import arrow_uri
 from hearthfeed.ingest.admission import Gate
+from hearthfeed.plans.ingest import ingest_deliveries
 from hearthfeed.plans.spool import catch_up_spool
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, STORED_TABLES
 from hearthfeed.sources import jdbc
@@ -74,6 +77,42 @@ def test_every_file_of_a_spool_folder_is_accounted_for_and_a_rerun_changes_nothi
     ]
 
 
+def test_a_spooled_file_overwrites_a_listing_that_was_received_later(spark, store, tmp_path):
+    later = frame(spark, DELIVERIES, [delivery(1, document(1, price=100), received_at=at(days=4))])
+    ingest_deliveries(store, later)
+    path = tmp_path / "spool" / NOTIFICATION / "older.json"
+    path.parent.mkdir(parents=True)
+    path.write_text(delivery(2, document(1, {"media": None}, price=200))["body"])
+    os.utime(path, (0, at(days=3).timestamp()))
+
+    for _ in range(2):
+        assert tuples_of(catch_up_spool(store, str(tmp_path / "spool"))) == [("older.json", "valid", 1, 1, 0, 1)]
+    assert store.snapshot().version == 2
+    assert tuples_of(ingest_deliveries(store, later).read(LISTINGS), "transaction_price_current") == [(200,)]
+
+
+def test_a_spool_on_s3_is_opened_under_the_name_and_settings_that_spark_has_for_it(spark, monkeypatch):
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    session = spark.newSession()
+    # The buckets and the endpoint are made up, and nothing is sent to them.
+    session.conf.set("fs.s3a.endpoint.region", "eu-west-3")
+    session.conf.set("fs.s3a.bucket.own.endpoint.region", "cellar")
+    session.conf.set("fs.s3a.bucket.own.endpoint", "http://objects.example:9000")
+
+    files, path = FileSystem.from_uri(arrow_uri(session, "s3a://feeds/a spool/100%/"))
+    assert (files.type_name, files.region, path) == ("s3", "eu-west-3", "feeds/a spool/100%")
+    files, path = FileSystem.from_uri(arrow_uri(session, "s3a://own/spool"))
+    (options,) = files.__reduce__()[1]
+    assert (files.region, options["scheme"], options["endpoint_override"]) == ("cellar", "http", "objects.example:9000")
+
+
+def test_other_file_systems_keep_their_names_or_are_refused_before_any_task(spark, store):
+    for uri in ("gs://feeds/spool", "hdfs://names:8020/spool", "abfss://feeds@account.dfs.core.windows.net/spool"):
+        assert arrow_uri(spark, uri) == uri
+    with pytest.raises(ValueError, match="tasks cannot open ftp://"):
+        catch_up_spool(store, "ftp://files.example/spool")
+
+
 def test_sql_parameters_are_values_and_not_text(spark, awkward_dir):
     snapshot = working_store(spark, awkward_dir, STORED_TABLES).snapshot()
     text = "SELECT count(*) FROM classifieds WHERE id = :id"
