@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthfeed.llm.chat import render_chats, rotate_perspectives
+from hearthfeed.llm.decontamination import find_contamination
 from hearthfeed.llm.encoding import tokenizer_definition
 from hearthfeed.llm.frames import utf8
+from hearthfeed.llm.infilling import fill_in_middle, restore_order
 from hearthfeed.llm.line_dedup import delete_copied_lines
 from hearthfeed.llm.mixing import cycled_weights, plan_mix
 from hearthfeed.llm.near_duplicates import near_duplicate_groups
@@ -103,5 +105,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of the benchmark, and a digest of their items."""
+    found = find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
+    items = F.size("item_ids").cast("long").alias("n_items")
+    return found.select("doc_id", "n_words", "n_hit", items, digest.alias("items_sha256"), "contaminated")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the example and of its undoing."""
+    examples = fill_in_middle(_texts(spark, data_dir)).withColumn("output_sha256", F.sha2("text", 256))
+    cut = ("doc_id", "units AS n", "form", "prefix_chars", "middle_chars")
+    return restore_order(examples).selectExpr(*cut, "output_sha256", "sha2(text, 256) AS restored_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
