@@ -17,6 +17,10 @@ _UP_TO_SEPARATOR = rf'\G[^",:]*+(?:{_STRING}[^,:]*+)?+[,:]'
 _ODD_FRACTION = r"\.(?:\d++E-?\d++|0(?!\d)|\d{16,}+)"
 _ODD_NUMBER = rf"-?\d++{_ODD_FRACTION}"
 _OTHER_TOKENS = rf'(?:{_STRING}|[^"\d-]++|(?!{_ODD_NUMBER})[\d.-]++)++'
+# In a broken body, a string may lack its closing quote.
+_STRING_OR_KEY = rf"{_STRING}?\s*+:?"
+_ALL_BUT_BRACKETS = rf'{_STRING_OR_KEY}|[^"\[\]{{}}]++'
+_USUAL_LEVELS = 12
 _LONG_KEY = 40_000
 _LONG_NUMBER = rf"(?<![-+.0-9eE])[-+.0-9eE]{{{SAFE_LENGTH}}}"
 # A number beyond the range of a double has an exponent of three digits, or else over 200 digits before it.
@@ -45,12 +49,16 @@ def parse_strict(body: str, fingerprint: str) -> Column:
 def is_extreme(body: str, document: str) -> Column:
     """Whether a body may be too much for Spark's parser, which made `document` of it.
 
-    That parser refuses about a thousand open brackets or digits in a row, and far longer keys. It accepts a
-    number beyond the range of a double, but would print it as a string.
+    That parser refuses about a thousand levels or digits in a row, and far longer keys. It accepts a number
+    beyond the range of a double, but would print it as a string. A large body that is merely broken, such as
+    an export that was cut off, is not extreme.
     """
-    brackets = f"octet_length({body}) - octet_length(replace(replace({body}, '[', ''), '{{', ''))"
-    has_long_number = f"{body} RLIKE {text_sql(_LONG_NUMBER)}"
-    too_much = f"octet_length({body}) > {_LONG_KEY} OR {brackets} > {SAFE_LENGTH} OR {has_long_number}"
+    strings = f"regexp_extract_all({body}, {text_sql(_STRING_OR_KEY)}, 0)"
+    has_long_key = f"exists({strings}, text -> endswith(text, ':') AND octet_length(text) > {_LONG_KEY})"
+    brackets = f"translate(regexp_replace({body}, {text_sql(_ALL_BUT_BRACKETS)}, ''), '{{}}', '[]')"
+    for _ in range(_USUAL_LEVELS):
+        brackets = f"replace({brackets}, '[]', '')"
+    too_much = f"{has_long_key} OR length({brackets}) > {SAFE_LENGTH} OR {body} RLIKE {text_sql(_LONG_NUMBER)}"
     return F.expr(f"if({document} IS NULL, {too_much}, {body} RLIKE {text_sql(_HUGE_NUMBER)})")
 
 

@@ -49,6 +49,8 @@ def plan_of(rows) -> str:
 def ordinary_dir(tmp_path_factory):
     """Deliveries of every outcome, some of them landed twice, but none that is too much for Spark's parser."""
     sent = [delivery(1, document(1)), export(2, [document(2)]), delivery(3, "{"), delivery(4, ""), delivery(5, [1])]
+    whole = export(6, [document(number, {"title": "[[[", "description": "x" * 50 * number}) for number in range(1000)])
+    sent.append(whole | {"body": whole["body"][: 2**21]})
     return land(tmp_path_factory.mktemp("ordinary"), {DELIVERIES: sent + sent[:2], EVENTS: [event(1)]})
 
 
