@@ -62,8 +62,11 @@ def stage_retention(
         count, hours = _count_and_hours(log.deleted)
         if count:
             expired_before = as_utc(now - policy.event_hours * HOUR).date() if policy.event_hours else date.min
-            draft.update_hours(EVENTS, hours, log.spare, hourly_from=expired_before)
-            _delete_orphans(draft, (REJECTS, EXPORT_SIZES), draft.read(EVENTS).selectExpr("id AS delivery_id"))
+            run_together(
+                draft.store.spark,
+                partial(draft.update_hours, EVENTS, hours, log.spare, hourly_from=expired_before),
+                partial(_delete_orphans, draft, (REJECTS, EXPORT_SIZES), log.survivors.selectExpr("id AS delivery_id")),
+            )
         return count
 
     def delete_children() -> None:
