@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthfeed.models.duplicates import MatchModel, candidate_pairs, match_quality
+from hearthfeed.models.duplicates import Candidates, MatchModel, match_quality
 from hearthfeed.models.energy import EnergyModel, label_errors, labelled_homes
 from hearthfeed.models.features import with_split
 from hearthfeed.models.price import PriceModel, price_errors, priced_offers
@@ -52,11 +52,12 @@ def market_segments(spark: SparkSession, sf_dir: str, path: str | None = None) -
 
 
 def property_match_model(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Learn what listings of one property have in common, and give each listing its likeliest duplicate."""
+    """Learn what listings of one property have in common, and give each listing a likely duplicate."""
     path = path or output_folder(spark, "match-model")
     listings = with_split(read_table(spark, sf_dir, LISTINGS))
-    pairs = materialize(candidate_pairs(listings, read_table(spark, sf_dir, IMAGES)))
-    matches = write_table(MatchModel.train(pairs, path).best_matches(pairs), f"{path}/predictions")
+    candidates = Candidates.of(listings, read_table(spark, sf_dir, IMAGES))
+    pairs = materialize(candidates.first_pairs())
+    matches = write_table(MatchModel.train(pairs, path).match(candidates, pairs), f"{path}/predictions")
     _report(match_quality(matches, listings), path)
     return listings.select("id", "held_out").join(matches, "id", "left")
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from hearthfeed.models import queries
-from hearthfeed.models.duplicates import MatchModel, candidate_pairs
+from hearthfeed.models.duplicates import Candidates, MatchModel
 from hearthfeed.models.energy import EnergyModel, labelled_homes
 from hearthfeed.models.features import with_split
 from hearthfeed.models.price import PriceModel, priced_offers
@@ -125,9 +125,8 @@ def test_match_model_finds_held_out_duplicates_without_their_property_ids(spark,
     blind = frame(
         spark, LISTINGS, [row | {"property_id": uid(0)} if is_held_out(row) else row for row in listings.values()]
     )
-    again = MatchModel.load(str(tmp_path)).best_matches(
-        candidate_pairs(with_split(blind), read_table(spark, sample_dir, IMAGES))
-    )
+    candidates = Candidates.of(with_split(blind), read_table(spark, sample_dir, IMAGES))
+    again = MatchModel.load(str(tmp_path)).match(candidates, candidates.first_pairs())
     assert_same_rows(again, [row for row in rows if row["match_id"]])
 
 
@@ -137,7 +136,7 @@ def test_duplicates_are_compared_even_with_unrelated_listings_between_them(spark
         return listing(number, property_id=uid(15), **ordered, **{PRICE: 1000 + number})
 
     listings = with_split(frame(spark, LISTINGS, map(offer, range(60))))
-    pairs = tuples_of(candidate_pairs(listings, frame(spark, IMAGES, [])), "a", "b")
+    pairs = tuples_of(Candidates.of(listings, frame(spark, IMAGES, [])).first_pairs(), "a", "b")
     assert {(uid(a), uid(b)) for a in range(60) for b in range(a + 1, min(a + 7, 60))} <= set(pairs)
     assert len(pairs) < 9 * 60
 
@@ -164,14 +163,20 @@ def test_all_close_listings_of_a_crowded_town_are_compared_even_with_values_miss
 
     rows = [offer(number) for number in range(400)]
     close = {(one["id"], other["id"]) for one, other in combinations(rows, 2) if is_close(one, other)}
-    pairs = tuples_of(candidate_pairs(with_split(frame(spark, LISTINGS, rows)), frame(spark, IMAGES, [])), "a", "b")
-    assert close and not close - set(pairs) and len(pairs) == len(set(pairs))
+    candidates = Candidates.of(with_split(frame(spark, LISTINGS, rows)), frame(spark, IMAGES, []))
+    first = tuples_of(candidates.first_pairs(), "a", "b")
+    further = tuples_of(candidates.further_pairs(candidates.listings), "a", "b")
+    assert close - set(first) and not close - {*first, *further}
+    assert len(first) == len(set(first)) and len(further) == len(set(further))
 
 
-def test_a_crowd_of_equal_listings_is_compared_whole_and_every_pair_counts_its_photo(spark):
+def test_a_crowd_of_equal_listings_is_compared_whole_only_for_seekers_and_every_pair_counts_its_photo(spark):
     rows = [listing(number, property_id=uid(15), property_area=50.0) for number in range(150)]
     images = spark.createDataFrame([(row["id"], "f" * 16) for row in rows], ["classified_id", "perceptual_hash"])
-    pairs = candidate_pairs(with_split(frame(spark, LISTINGS, rows)), images).collect()
+    candidates = Candidates.of(with_split(frame(spark, LISTINGS, rows)), images)
+    assert candidates.first_pairs().count() < 15 * 150
+    assert candidates.further_pairs(frame(spark, LISTINGS, rows[70:71])).count() == 149
+    pairs = candidates.further_pairs(candidates.listings).collect()
     assert len(pairs) == math.comb(150, 2) and {pair.features[-1] for pair in pairs} == {1 / 150}
 
 
