@@ -2,47 +2,58 @@
 
 A rare line or a long passage that two documents share is a clue that they overlap. A rare line pairs a
 document with every earlier text that holds it, and a passage with the first, so a clue makes only a few
-pairs, however many copies exist. The pairs are aligned on their line hashes by patience diff. An alignment
-keeps order, so blocks that were moved or repeated are then matched by the clues themselves. Texts move
-once, to meet their deletions.
+pairs, however many copies exist. The pairs are aligned on their line hashes by patience diff, in a task
+that indexes the longer document once for many shorter ones. An alignment keeps order, so a passage that was
+moved or repeated is then aligned by itself with its place in the source. Texts move once, to meet their deletions.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import replace
-from itertools import chain
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from hearthfeed.functions.sql import let_sql
 from hearthfeed.llm.frames import Batches, boxed, join_verdicts, map_groups, on_all_cores, unboxed, utf8, written
-from hearthfeed.llm.patience import align
-from hearthfeed.llm.spans import ROLL, bounds_of, lines_of, scrambled, text_slices, words_of
+from hearthfeed.llm.patience import Places, align, blocks_of, places_of
+from hearthfeed.llm.spans import ROLL, bounds_of, lines_of, text_slices, words_of
 from hearthfeed.operators.ranking import top_per_key
 from hearthfeed.operators.skew import join_skewed
 
-_EDITS = pa.schema({"key": pa.int64(), "stays": pa.list_(pa.bool_()), "copied_from": pa.list_(pa.int64())})
+_PAIRS_PER_TASK = 1024
+_UNROLL = np.uint64(pow(int(ROLL), -1, 2**64))
+# The bytes that begin a letter or digit: those of ASCII, and any character beyond it but the blocks of punctuation.
+_BEGINS_LETTER = np.array([bytes([byte]).isalnum() or (byte > 0xC2 and byte != 0xE2) for byte in range(256)])
+_COPIES = pa.schema({"key": pa.int64(), "source": pa.int64(), "held_first": pa.bool_(), "lines": pa.list_(pa.int32())})
+_EDITS = pa.schema({"key": pa.int64(), "deleted": pa.list_(pa.int32()), "copied_from": pa.list_(pa.int64())})
 
 
 def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words: int = 20) -> DataFrame:
     """`docs` with what is left of each `text`, its `deleted_lines` (from 0) and the ids it was `copied_from`.
 
-    Two documents overlap if their aligned lines hold `min_overlap_words` words; the later one then loses
-    those lines. A line is rare if at most `rare_in` different texts hold it. A run of lines with enough words
-    is a clue however common it is, so passages in thousands of documents are found too, while a short
-    common line alone is left. Such a run goes wherever and however often it stands in the later document.
-    Lines are compared without the white space around them. A document that merely passed on lines which
-    earlier sources account for is not named in `copied_from`.
+    A block is a run of aligned lines without a gap in either document. It counts as copied if it holds
+    `min_overlap_words` words or a rare line: one that is more than punctuation and that at most `rare_in`
+    different texts hold. If a pair's copied blocks hold that many words together, the later document loses them.
+    Blank lines, braces and common lines that merely line up outside such blocks stay.
+
+    A run of lines with enough words is a clue however common it is, so passages in thousands of documents are
+    found too, and go wherever and however often they stand in the later document. Lines are compared without the
+    white space around them. A document that merely passed on lines which earlier sources account for is not named
+    in `copied_from`.
 
     Smaller ids are earlier, null ids come last, and a hash orders different texts under one id. Rows
     equal in id and text are one document and fare alike. Every row is returned: null and empty texts
-    unchanged, a whole copy with an empty text.
+    unchanged, a whole copy with an empty text. Texts of any length are compared whole, and an empty table
+    gives no rows.
     """
 
-    @F.arrow_udf("lines array<long>, words array<long>, passages array<long>")
+    @F.arrow_udf("lines array<long>, words array<long>, passages array<long>, lettered array<boolean>")
     def outline(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_outlines(part, min_overlap_words) for part in text_slices(texts)])
 
@@ -50,20 +61,20 @@ def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words
     texts = on_all_cores(docs.select(key.alias("key"), F.col("doc_id").cast("long"), utf8("text").alias("text")))
     outlined = texts.select("key", "doc_id", outline("text").alias("outline")).select("key", "doc_id", "outline.*")
     outlines = written(outlined.dropDuplicates(["key"]))
-    edits = written(_edits(outlines, written(_partners(outlines, rare_in)), min_overlap_words))
+    edits = written(_edits(_copies(outlines, written(_pairs(outlines, rare_in)), min_overlap_words)))
 
-    left = F.zip_with(F.split("row.text", "\n"), "stays", lambda line, stays: F.when(stays, line))
-    deleted = F.array_compact(F.transform("stays", lambda stays, number: F.when(~stays, number)))
+    staying = "transform(array_except(sequence(0, size(lines) - 1), deleted), number -> lines[number])"
+    left = F.expr(let_sql("lines", r"split(row.text, '\n')", staying))
     return unboxed(
         join_verdicts(boxed(docs, key=key), edits, "key", "left"),
-        text=F.when(F.isnull("stays"), F.col("row.text")).otherwise(F.array_join(left, "\n")),
-        deleted_lines=F.coalesce(deleted, F.array()),
+        text=F.when(F.isnull("deleted"), F.col("row.text")).otherwise(F.array_join(left, "\n")),
+        deleted_lines=F.coalesce("deleted", F.array()),
         copied_from=F.coalesce(F.array_sort("copied_from"), F.array()),
     )
 
 
 def _outlines(texts: list[bytes], min_words: int) -> pa.StructArray:
-    """Per line its hash and words, and the hash of the shortest run from it that has `min_words`, or null."""
+    """Per line its hash, its words, the hash of any shortest run from it with `min_words`, and if it has a letter."""
     words, lines = words_of(texts), lines_of(texts)
     first_word, end_word = np.searchsorted(words.starts, [lines.starts, lines.ends])
     worded = end_word > first_word
@@ -71,35 +82,42 @@ def _outlines(texts: list[bytes], min_words: int) -> pa.StructArray:
     starts[worded], ends[worded] = words.starts[first_word[worded]], words.ends[end_word[worded] - 1]
     hashes = replace(lines, starts=starts, ends=ends).hashes()
 
-    # A run is hashed as its first line plus each step from one line to the next.
-    steps_before = bounds_of(scrambled(hashes[:-1] * ROLL + hashes[1:]).view(np.int64))
+    # A run is hashed as a polynomial in its lines, so their order counts and a single line keeps its own hash.
+    powers, inverses = (np.cumprod(np.full(len(lines), factor)) for factor in (ROLL, _UNROLL))
+    sums = bounds_of((hashes * powers).view(np.int64))
     last = np.searchsorted(end_word, first_word + min_words)
     complete = worded & (last < np.arange(len(lines)) + lines.remaining())
-    passages = hashes.view(np.int64) + steps_before[np.minimum(last, len(lines) - 1)] - steps_before
+    passages = (sums[np.minimum(last + 1, len(lines))] - sums[:-1]) * inverses.view(np.int64)
+    lettered = np.logical_or.reduceat(_BEGINS_LETTER[lines.data], lines.starts)
 
-    columns = (hashes.view(np.int64), end_word - first_word, pa.array(passages, mask=~complete))
+    columns = (hashes.view(np.int64), end_word - first_word, pa.array(passages, mask=~complete), lettered)
     lists = [pa.ListArray.from_arrays(lines.bounds, column) for column in columns]
-    return pa.StructArray.from_arrays(lists, ["lines", "words", "passages"])
+    return pa.StructArray.from_arrays(lists, ["lines", "words", "passages", "lettered"])
+
 
+def _pairs(outlines: DataFrame, rare_in: int) -> DataFrame:
+    """The documents to align: the later one's `key`, which is the longer `host` or else its `guest`.
 
-def _partners(outlines: DataFrame, rare_in: int) -> DataFrame:
-    """(`key`, `partner`, `clues`): each document with those to align it with, and the clues that each held first."""
+    A pair has the short `rare` lines that it shares, the `passages` that the earlier document was the first to
+    hold, and whether that document `held_first` any clue.
+    """
     # A line that is long enough is a passage by itself, under the same hash.
-    lines, passages = F.expr("filter(lines, (line, i) -> words[i] > 0)"), F.array_compact("passages")
+    lines, passages = F.expr("filter(lines, (line, i) -> lettered[i])"), F.array_compact("passages")
     short_lines, long_lines = F.array_except(lines, passages), F.array_intersect(lines, passages)
     kinds = F.array(short_lines, long_lines, F.array_except(passages, lines))
     is_line, is_passage = F.col("kind") < 2, F.col("kind") > 0
-    place = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key")
+    place = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key", "size")
+    outlines = outlines.withColumn("size", F.size("lines"))
 
     def clues_of(rows: DataFrame, *columns: str) -> DataFrame:
         by_kind = rows.select(*columns, F.posexplode(kinds).alias("kind", "clues"))
         return by_kind.select(*columns, "kind", F.explode("clues").alias("clue"))
 
     # The first document with a text stands for all its copies.
-    outline = (F.first(name).alias(name) for name in ("lines", "words", "passages"))
+    outline = (F.first(name).alias(name) for name in ("lines", "lettered", "passages"))
     alike = outlines.groupBy(F.xxhash64("lines"))
     texts = alike.agg(F.min(place).alias("place"), F.count("*").alias("copies"), *outline)
-    held = clues_of(texts.select("place.*", "copies", "lines", "words", "passages"), "key", "doc_id", "copies")
+    held = clues_of(texts.select("*", "place.*"), "key", "doc_id", "size", "copies")
     # One holder more than a rare line has is enough to tell that a line is common.
     earliest = top_per_key(held, ["clue", "kind"], [F.asc_nulls_last("doc_id"), "key"], max(rare_in, 1) + 1)
     shared = earliest.groupBy("clue", "kind").agg(
@@ -109,46 +127,98 @@ def _partners(outlines: DataFrame, rare_in: int) -> DataFrame:
     holders = F.when(is_rare, F.col("holders")).when(is_passage, F.slice("holders", 1, 1))
     telling = written(shared.where("documents > 1").select("clue", holders.alias("holders")).dropna())
 
-    clues = clues_of(outlines, "key", "doc_id").drop("kind")
-    met = join_skewed(clues, telling, ["clue"], spread_by=["key"])
-    pairs = met.select("key", "doc_id", "clue", F.posexplode("holders").alias("number", "holder"))
-    held_first = F.collect_list(F.when(F.col("number") == 0, F.col("clue"))).alias("clues")
-    return pairs.where(F.col("holder") < place).groupBy("key", F.col("holder.key").alias("partner")).agg(held_first)
-
-
-def _passage_lines(passages: list[int | None], words: np.ndarray, min_words: int) -> dict[int, list[slice]]:
-    """The runs of lines at which each of a document's passages stands."""
-    before = bounds_of(words)
-    ends = np.searchsorted(before, before[:-1] + min_words).tolist()
-    places = defaultdict(list)
-    for start, passage in enumerate(passages):
-        if passage is not None:
-            places[passage].append(slice(start, ends[start]))
-    return places
-
-
-def _edits(outlines: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
-    """For each document that loses lines: whether each line `stays`, and whom it was `copied_from`."""
-
-    def align_with_partners(batches: Batches) -> Batches:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        own = next(rows)
-        words = np.array(own["words"])
-        places = _passage_lines(own["passages"], words, min_words)
-        stays, copied_from = np.ones(len(words), bool), set()
-        for partner in rows:
-            common = [line for _, line in align(partner["lines"], own["lines"])]
-            aligned = [common] if words[common].sum() >= min_words else []
-            for block in chain(aligned, *(places.get(clue, ()) for clue in partner["clues"])):
-                if partner["clues"] or stays[block].any():
-                    copied_from.add(partner["doc_id"])
-                stays[block] = False
-        if copied_from:
-            yield pa.record_batch([[own["key"]], [stays], [list(copied_from)]], _EDITS)
-
-    later = outlines.select("key", "lines", "words", "passages").join(pairs.select("key").distinct(), "key")
-    sources = outlines.selectExpr("key AS partner", "doc_id", "lines")
-    earlier = join_skewed(pairs, sources, ["partner"], spread_by=["key"]).drop("partner")
-    together = later.unionByName(earlier, allowMissingColumns=True).repartition("key")
-    own_first = together.sortWithinPartitions("key", F.isnull("words"), F.asc_nulls_last("doc_id"))
-    return map_groups(own_first, "key", align_with_partners, "key long, stays array<boolean>, copied_from array<long>")
+    met = join_skewed(clues_of(outlines, "key", "doc_id", "size"), telling, ["clue"], spread_by=["key"])
+    each_holder = met.select("*", F.posexplode("holders").alias("number", "holder")).where(F.col("holder") < place)
+    host, guest = (F.expr(f"if(size {is_longer} holder.size, key, holder.key)") for is_longer in (">", "<="))
+    return each_holder.groupBy("key", host.alias("host"), guest.alias("guest")).agg(
+        F.collect_list(F.when(~is_passage, F.col("clue"))).alias("rare"),
+        F.collect_list(F.when(is_passage & (F.col("number") == 0), F.col("clue"))).alias("passages"),
+        F.bool_or(F.col("number") == 0).alias("held_first"),
+    )
+
+
+@dataclass
+class _Outline:
+    key: int
+    doc_id: int | None
+    lines: list[int]
+    words: list[int]
+    passages: list[int | None]
+
+    @cached_property
+    def line_places(self) -> Places:
+        return places_of(self.lines)
+
+    @cached_property
+    def passage_places(self) -> Places:
+        return places_of(self.passages)
+
+    def passage_from(self, start: int, min_words: int) -> list[int]:
+        end, words = start, 0
+        while words < min_words:
+            end, words = end + 1, words + self.words[end]
+        return self.lines[start:end]
+
+
+def _copied_lines(earlier: _Outline, later: _Outline, rare: set[int], passages: list[int], min_words: int) -> set[int]:
+    if len(later.lines) > len(earlier.lines):
+        matches = [(i, j) for j, i in align(later.lines, earlier.lines, later.line_places)]
+    else:
+        matches = align(earlier.lines, later.lines, earlier.line_places)
+    copied = set()
+    for block in blocks_of(matches):
+        if sum(later.words[line] for line in block) >= min_words or any(later.lines[line] in rare for line in block):
+            copied.update(block)
+    if sum(later.words[line] for line in copied) < min_words:
+        copied.clear()
+    for passage in passages if len(copied) < len(later.lines) else ():
+        source = earlier.passage_from(earlier.passage_places[passage][0], min_words)
+        for start in later.passage_places[passage]:
+            if len(align(source, later.lines[start : start + len(source)])) == len(source):
+                copied.update(range(start, start + len(source)))
+    return copied
+
+
+def _copies(outlines: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
+    """For each pair that overlaps, the `lines` that the later document has from the `source`."""
+
+    def align_with_guests(batches: Batches) -> Batches:
+        rows, copies = _rows_of(batches), []
+        host = _Outline(**next(rows)["outline"])
+        for pair in rows:
+            guest = _Outline(**pair["outline"])
+            earlier, later = (guest, host) if pair["key"] == host.key else (host, guest)
+            if lines := _copied_lines(earlier, later, set(pair["rare"]), pair["passages"], min_words):
+                copies.append((later.key, earlier.doc_id, pair["held_first"], np.fromiter(lines, np.int32)))
+        yield pa.RecordBatch.from_struct_array(pa.array(copies, pa.struct(_COPIES)))
+
+    crowds = written(pairs.groupBy("host").count().where(F.col("count") > _PAIRS_PER_TASK))
+    salt = F.pmod(F.hash("guest"), F.ceil(F.col("count") / _PAIRS_PER_TASK))
+    salted = join_skewed(pairs, crowds, ["host"], "left", spread_by=["guest"], counted_in="count")
+    grouped = salted.withColumn("group", F.xxhash64("host", salt))
+
+    shown = outlines.select("key", F.struct("key", "doc_id", "lines", "words", "passages").alias("outline"))
+    hosts = grouped.select("host", "group").distinct().join(shown.withColumnRenamed("key", "host"), "host")
+    guests = join_skewed(grouped, shown.withColumnRenamed("key", "guest"), ["guest"], spread_by=["host"])
+    together = hosts.unionByName(guests, allowMissingColumns=True).drop("host", "guest", "count").repartition("group")
+    host_first = together.sortWithinPartitions("group", F.isnotnull("key"))
+    return map_groups(host_first, "group", align_with_guests, from_arrow_schema(_COPIES).simpleString())
+
+
+def _edits(copies: DataFrame) -> DataFrame:
+    """For each document that loses lines: those `deleted`, and whom they were `copied_from`."""
+
+    def combine(batches: Batches) -> Batches:
+        deleted, copied_from = set(), set()
+        for copy in _rows_of(batches):
+            if copy["held_first"] or not deleted.issuperset(copy["lines"]):
+                copied_from.add(copy["source"])
+            deleted.update(copy["lines"])
+        yield pa.record_batch([[copy["key"]], [sorted(deleted)], [list(copied_from)]], _EDITS)
+
+    earliest_first = copies.repartition("key").sortWithinPartitions("key", F.asc_nulls_last("source"))
+    return map_groups(earliest_first, "key", combine, from_arrow_schema(_EDITS).simpleString())
+
+
+def _rows_of(batches: Batches) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())

@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from itertools import pairwise
 
 Match = tuple[int, int]
+Places = dict[Hashable, list[int]]
 
 
-def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
+def places_of(items: Sequence[Hashable], first: int = 0) -> Places:
+    """The rising positions of each item, counted from `first`."""
+    places = defaultdict(list)
+    for place, item in enumerate(items, first):
+        places[item].append(place)
+    return places
+
+
+def align(left: Sequence[Hashable], right: Sequence[Hashable], left_places: Places | None = None) -> list[Match]:
     """Pairs of positions with equal items, rising in both sequences.
 
     Equal beginnings and ends are matched first. Of the items that are unique on both sides, the longest
-    run in the same order is matched next, and the gaps between these are aligned in the same way.
+    run in the same order is matched next, and the gaps between these are aligned in the same way. Given the
+    `places_of` the left sequence, the cost follows the length of the right one alone.
     """
+    left_places = places_of(left) if left_places is None else left_places
     matches: list[Match] = []
     gaps = [(0, 0, len(left), len(right))]
     while gaps:
@@ -28,21 +39,32 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
             matches.append((left_end, right_end))
         if i == left_end or j == right_end:
             continue
-        if anchors := [(i + a, j + b) for a, b in _longest_rise(_candidates(left[i:left_end], right[j:right_end]))]:
+        if anchors := _longest_rise(_candidates(left_places, i, left_end, places_of(right[j:right_end], j))):
             matches += anchors
             fences = [(i - 1, j - 1), *anchors, (left_end, right_end)]
             gaps += [(a + 1, b + 1, *end) for (a, b), end in pairwise(fences)]
     return sorted(matches)
 
 
-def _candidates(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
+def blocks_of(matches: Sequence[Match]) -> list[range]:
+    """The right-hand positions of each run of matches that has no gap on either side."""
+    blocks, last = [], None
+    for i, j in matches:
+        start = blocks.pop().start if last == (i - 1, j - 1) else j
+        blocks.append(range(start, j + 1))
+        last = i, j
+    return blocks
+
+
+def _candidates(left: Places, start: int, end: int, right: Places) -> list[Match]:
     """The items unique on both sides. Without any, the n-th occurrence of an item stands against its n-th."""
-    places: dict[Hashable, list[int]] = {}
-    for j in reversed(range(len(right))):
-        places.setdefault(right[j], []).append(j)
-    counts = Counter(left)
-    unique = [(i, places[item][0]) for i, item in enumerate(left) if counts[item] == len(places.get(item, ())) == 1]
-    return unique or [(i, places[item].pop()) for i, item in enumerate(left) if places.get(item)]
+    unique, in_turn = [], []
+    for item, rights in right.items():
+        lefts = left.get(item, ())
+        first, last = bisect_left(lefts, start), bisect_left(lefts, end)
+        pairs = zip(lefts[first : min(last, first + len(rights))], rights, strict=False)
+        (unique if last - first == len(rights) == 1 else in_turn).extend(pairs)
+    return sorted(unique or in_turn)
 
 
 def _longest_rise(candidates: Sequence[Match]) -> list[Match]:
