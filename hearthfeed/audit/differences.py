@@ -40,11 +40,15 @@ def listing_changes(deliveries: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def logged_bodies(events: DataFrame) -> DataFrame:
+    """The payloads that the log still holds of valid events of the listing feeds, as deliveries."""
+    retained = events.where("error IS NULL AND payload IS NOT NULL").where(F.col("event_type").isin(Gate().feed_names))
+    return retained.selectExpr("id AS delivery_id", "0L AS seq", "event_type", "received_at", "payload AS body")
+
+
 def logged_winners(events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None) -> DataFrame:
     """Each listing's last storable version among the payloads that the log still holds and that validate again."""
-    retained = events.where("error IS NULL AND payload IS NOT NULL").where(F.col("event_type").isin(Gate().feed_names))
-    bodies = retained.selectExpr("id AS delivery_id", "0L AS seq", "event_type", "received_at", "payload AS body")
-    return delivered_winners(bodies, provider=provider, columns=columns)
+    return delivered_winners(logged_bodies(events), provider=provider, columns=columns)
 
 
 def unapplied_events(events: DataFrame, listings: DataFrame) -> DataFrame:

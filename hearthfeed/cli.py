@@ -19,6 +19,8 @@ from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.addresses import AddressRule
 from hearthfeed.functions.times import as_utc
 from hearthfeed.ingest.admission import Gate
+from hearthfeed.ingest.merge import LISTING_TABLES
+from hearthfeed.plans import migration
 from hearthfeed.plans.compaction import compact_tables
 from hearthfeed.plans.cycle import run_cycle
 from hearthfeed.plans.ingest import INGESTED_TABLES, backfill_snapshots, ingest_deliveries
@@ -103,6 +105,12 @@ def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return report.selectExpr("zeroifnull(sum(quarantined)) AS quarantined", "count_if(replayed) AS replayed")
 
 
+def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add columns to the listing tables, and fill them from the payloads that the log still holds."""
+    state = migration.migrate(Store(spark, args.store), args.migration, args.refill)
+    return state.read(args.migration.outcomes).groupBy("status").count().orderBy("status")
+
+
 def compact(spark: SparkSession, args: Namespace) -> dict:
     """Join the log's small files, and give landed listing tables their buckets."""
     return {"version": compact_tables(Store(spark, args.store), INGESTED_TABLES).version}
@@ -136,6 +144,12 @@ def _utc_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _new_column(text: str) -> migration.NewColumn:
+    table_name, name, ddl, field = text.split(":")
+    (table,) = (table for table in LISTING_TABLES if table.name == table_name)
+    return migration.NewColumn(table, name, ddl, field)
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise ValueError(text)
@@ -156,6 +170,9 @@ _ARGUMENTS = {
     "--max-listings": {"type": int, "help": "row cap for listings (default 0, off)"},
     "--max-events": {"type": int, "help": "row cap for unreferenced events (default 0, off)"},
     "--payload-bytes": {"type": int, "help": "budget for all payloads (default 8 GiB)"},
+    "--name": {"required": True, "help": "the name under which the store records the migration"},
+    "--add": {"type": _new_column, "action": "append", "required": True, "metavar": "TABLE:COLUMN:TYPE:FIELD"},
+    "--refill": {"action": "store_true", "help": "fill the columns again, for the listings ingested since"},
     "--dashboard": {"required": True, "help": "root folder of the cards"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--keep-commits": {"type": int, "default": 100},
@@ -178,6 +195,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | dict], tuple[str
     refresh: ("--store", "--dashboard", "--now"),
     check: ("--store",),
     repair: ("--store", "--provider"),
+    migrate: ("--store", "--name", "--add", "--refill"),
     compact: ("--store",),
     sql: ("text", "--store", "--param", "--output"),
     publish: ("--store", "--url"),
@@ -202,6 +220,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     limits = {limit.name: getattr(args, limit.name, None) for limit in fields(RetentionPolicy)}
     try:
         args.policy = RetentionPolicy(**{name: value for name, value in limits.items() if value is not None})
+        if args.run is migrate:
+            args.migration = migration.Migration(args.name, tuple(args.add))
     except ValueError as refused:
         parser.error(str(refused))
     return args

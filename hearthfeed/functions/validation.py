@@ -84,7 +84,7 @@ class _Record:
         # Fields that share a test share one lambda, which keeps the expression small.
         by_test = defaultdict(list)
         for place in scalars(self.shape):
-            by_test[_conforms(place.field, "leaf")].append(place)
+            by_test[conforms_sql(place.field, "leaf")].append(place)
         wrong_scalars = [
             f"zip_with({array_sql(place.sql(self.name) for place in group)}, {array_sql(map(_step, group))}, "
             f"(leaf, step) -> if(leaf IS NULL OR {test} OR is_variant_null(leaf), NULL, step))"
@@ -127,7 +127,7 @@ def _step(place: Place) -> str:
     return text_sql("." + ".".join(place.path))
 
 
-def _conforms(field: Field, value: str) -> str:
+def conforms_sql(field: Field, value: str) -> str:
     """Whether the non-null VARIANT `value` has the type and format of a scalar field."""
     if field.kind is Kind.BOOL:
         return f"(schema_of_variant({value}) = 'BOOLEAN')"

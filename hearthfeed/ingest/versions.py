@@ -32,7 +32,7 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _INT_RANGE = f"BETWEEN {_INT_MIN} AND {_INT_MAX}"
 
 
-def listing_documents(events: DataFrame, shape: Shape = LISTING) -> DataFrame:
+def listing_documents(events: DataFrame, shape: Shape = LISTING, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per valid notification and per item of a valid export, decoded into the struct `listing`."""
     is_notification, is_export = (F.isnull("error") & (F.col("event_type") == feed.name) for feed in LISTING_FEEDS)
     record = struct_ddl(shape, SENT_TYPES)
@@ -45,12 +45,14 @@ def listing_documents(events: DataFrame, shape: Shape = LISTING) -> DataFrame:
             "export_id": F.when(is_export, F.try_variant_get("document", "$.exportId", "string")),
         }
     )
-    envelope = ("received_at", "seq", "delivery_id", "notification_type", "export_id")
+    envelope = ("received_at", "seq", "delivery_id", "notification_type", "export_id", *carried)
     return envelopes.select(*envelope, F.posexplode(listings).alias("item_pos", "listing"))
 
 
-def event_versions(events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None) -> DataFrame:
-    """The versions in classified events, each with its `export_id`.
+def event_versions(
+    events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """The versions in classified events, each with its `export_id` and its event's `carried` columns.
 
     Catalyst cannot prune the fields of a VARIANT cast, so a caller that needs only some listing
     columns names them in `columns` to skip decoding the rest.
@@ -61,7 +63,8 @@ def event_versions(events: DataFrame, provider: str = PROVIDER, columns: Collect
         return columns is None or decides_storability or place.column in ("id", *columns)
 
     shape = restrict(LISTING, needed)
-    return _flatten(listing_documents(events, shape), shape, provider, validated=True, carried=("export_id",))
+    documents = listing_documents(events, shape, carried)
+    return _flatten(documents, shape, provider, validated=True, carried=("export_id", *carried))
 
 
 def snapshot_versions(snapshots: DataFrame, provider: str = PROVIDER) -> DataFrame:

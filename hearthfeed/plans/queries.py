@@ -16,12 +16,14 @@ from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.classify import error_kind, outcome
 from hearthfeed.ingest.feeds import EXPORTS, LISTING_FEEDS, NOTIFICATIONS, PUBLISHER_UPDATES
 from hearthfeed.ingest.merge import listings_with_child_counts
+from hearthfeed.operators.skew import join_skewed
 from hearthfeed.plans.cycle import run_cycle
 from hearthfeed.plans.ingest import backfill_snapshots, export_receipts, ingest_deliveries, log_deliveries
+from hearthfeed.plans.migration import Migration, NewColumn, migrate
 from hearthfeed.plans.repair import repair_store
 from hearthfeed.plans.retention import enforce_payload_budget, run_retention
 from hearthfeed.retention.rules import RetentionPolicy, payload_size, payload_sizes
-from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, EVENTS, LISTINGS, SNAPSHOTS, STORED_TABLES
+from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, EVENTS, LISTINGS, PRICE_POINTS, SNAPSHOTS, STORED_TABLES
 from hearthfeed.sources.landed import read_table
 from hearthfeed.sources.store import working_store
 from hearthfeed.workspace import materialize
@@ -139,6 +141,22 @@ def store_repair(spark: SparkSession, sf_dir: str, root: str | None = None) -> D
     return repair_store(working_store(spark, sf_dir, STORED_TABLES, root))
 
 
+def schema_backfill(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Add each listing's export id and each price point's own id, and list both tables' rows with their new value."""
+    export_id = NewColumn(LISTINGS, "export_id", "string", "$.exportId")
+    migration = Migration("sender_ids", (export_id, NewColumn(PRICE_POINTS, "entry_id", "string", "id")))
+    state = migrate(working_store(spark, sf_dir, [EVENTS, LISTINGS, PRICE_POINTS], root), migration)
+    shown = {
+        LISTINGS: ("id", F.lit(None), "transaction_price_current", "export_id"),
+        PRICE_POINTS: ("classified_id", "timestamp", "value", "entry_id"),
+    }
+    listings, points = (state.read(table).select(F.lit(table.name), *columns) for table, columns in shown.items())
+    rows = listings.union(points).toDF("table_name", "listing_id", "timestamp", "price", "new_value")
+    outcomes = state.read(migration.outcomes).withColumnRenamed("id", "listing_id")
+    traced = join_skewed(rows, outcomes, ["listing_id"], "left", spread_by=["timestamp"])
+    return traced.selectExpr(*rows.columns, "coalesce(status, 'no_listing') AS status")
+
+
 def service_cycle(spark: SparkSession, sf_dir: str, now: datetime = CYCLE_END, root: str | None = None) -> DataFrame:
     """Ingest both feeds into the stored tables, run retention, and account for every table's rows."""
     return run_cycle(working_store(spark, sf_dir, STORED_TABLES, root), read_table(spark, sf_dir, DELIVERIES), now)

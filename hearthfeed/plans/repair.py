@@ -83,6 +83,7 @@ def _quarantine(draft: Draft, table: Table, judged: DataFrame) -> DataFrame:
     with staged(judged) as rows:
         faulty = materialize(rows.where("reason IS NOT NULL").withColumn("table_name", F.lit(table.name)))
         if not faulty.isEmpty():
+            draft.widen(QUARANTINE[table], draft.layout(table).added)
             draft.append(QUARANTINE[table], faulty)
             draft.replace(table, rows.where("reason IS NULL"))
     return faulty.select(*table.merge_key).toDF("id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthfeed.files import Folder
 from hearthfeed.operators.rows import union_all
 from hearthfeed.operators.skew import join_skewed
-from hearthfeed.schema.tables import DAY_COLUMN, Table
+from hearthfeed.schema.tables import DAY_COLUMN, Table, attributes
 from hearthfeed.sources import buckets, periods
 from hearthfeed.sources.buckets import Keys, bucket_in, buckets_for, gather_by_bucket
 from hearthfeed.sources.landed import table_path
@@ -41,12 +41,13 @@ class ConcurrentCommitError(RuntimeError):
 class Layout:
     """Where one table's rows are: a `landed` table used in place, and the folders `parts` with their bytes.
 
-    A keyed table is either landed or has `buckets`.
+    A keyed table is either landed or has `buckets`. Migrations may have `added` columns to its declared ones.
     """
 
     landed: str | None = None
     parts: dict[str, int] = field(default_factory=dict)
     buckets: int = 0
+    added: dict[str, str] = field(default_factory=dict)
 
     def without(self, folders: Iterable[str]) -> dict[str, int]:
         gone = set(folders)
@@ -162,6 +163,11 @@ class Snapshot:
     def layout(self, table: Table) -> Layout:
         return self.layouts.get(table.name, Layout())
 
+    def as_stored(self, table: Table) -> Table:
+        """`table` with the columns that migrations have added. All reads return them, and all writes keep them."""
+        added = {name: ddl for name, ddl in self.layout(table).added.items() if name not in table.columns}
+        return replace(table, attributes=table.attributes + attributes(**added))
+
     def size(self, table: Table) -> int:
         """The bytes of the table's files."""
         layout = self.layout(table)
@@ -204,17 +210,17 @@ class Snapshot:
         joined = even.join(keys.beside(layout.buckets), list(table.merge_key), how)
         if hot := layout.in_buckets(touched & crowded):
             joined = joined.unionByName(after_shuffle(_join_loose(self._scan(table, hot), table, keys.rows, how)))
-        return joined.selectExpr(*table.casts)
+        return joined.select(even.columns)
 
     def _scan_buckets(self, table: Table, parts: Collection[str]) -> DataFrame:
         if not parts:
             return self._scan(table, parts)
-        base = self.store.folder(table.name).uri
-        return buckets.scan_buckets(self.store.spark, table, self.layout(table).buckets, base, parts)
+        base, count = self.store.folder(table.name).uri, self.layout(table).buckets
+        return buckets.scan_buckets(self.store.spark, self.as_stored(table), count, base, parts)
 
     def _scan(self, table: Table, parts: Collection[str], landed: str | None = None) -> DataFrame:
         """The rows in some of a table's folders, with their day if the table has one."""
-        spark, base = self.store.spark, f"{self.store.root}/{table.name}"
+        spark, base, table = self.store.spark, f"{self.store.root}/{table.name}", self.as_stored(table)
         frames = [periods.with_day(spark.read.schema(table.ddl).parquet(landed), table)] if landed else []
         if parts and table.day_of:
             in_path = ", ".join(f"{name} {ddl}" for name, ddl in periods.folder_columns(table).items())
@@ -240,19 +246,18 @@ class Draft(Snapshot):
         if table.merge_key:
             self._lay_out(table, rows, buckets_for(max(self.size(table), rows.count() * buckets.ROW_BYTES)))
         else:
-            self.layouts[table.name] = Layout(parts=self._write(table, rows))
+            self._set(table, landed=None, parts=self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, in folders of their own. Only a keyed table that needs more buckets is rewritten."""
-        layout, rows = self.layout(table), _columns_of(table, rows)
+        layout, rows = self.layout(table), self._conform(table, rows)
         if table.merge_key:
             count = self._buckets_with(table, rows.count())
             if count > layout.buckets:
                 self._lay_out(table, self.read(table).unionByName(rows), count)
                 return
             rows = gather_by_bucket(rows, table, count)
-        written = self._write(table, rows, layout.buckets)
-        self.layouts[table.name] = Layout(layout.landed, layout.parts | written, layout.buckets)
+        self._set(table, parts=layout.parts | self._write(table, rows, layout.buckets))
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Let `rows` replace the stored rows that share their merge key.
@@ -279,7 +284,7 @@ class Draft(Snapshot):
         parts = layout.in_hours(hours)
         if parts or layout.landed:
             rows = update(self._scan(table, parts, layout.landed).drop(DAY_COLUMN))
-            self.layouts[table.name] = Layout(None, layout.without(parts) | self._write(table, rows, 0, hourly_from))
+            self._set(table, landed=None, parts=layout.without(parts) | self._write(table, rows, 0, hourly_from))
 
     def regroup(self, table: Table, parts: Collection[str], hourly_from: date = date.min) -> None:
         """Write the rows of some folders again, so that each partition has one folder for them."""
@@ -288,8 +293,11 @@ class Draft(Snapshot):
             rows = gather_by_bucket(rows, table, layout.buckets)
         elif table.day_of:
             rows = periods.gather_by_period(rows, table)
-        written = self._write(table, rows, layout.buckets, hourly_from)
-        self.layouts[table.name] = Layout(layout.landed, layout.without(parts) | written, layout.buckets)
+        self._set(table, parts=layout.without(parts) | self._write(table, rows, layout.buckets, hourly_from))
+
+    def widen(self, table: Table, columns: Mapping[str, str]) -> None:
+        """Add columns of the given types. They are null in the files that exist, and in rows written without them."""
+        self._set(table, added=self.layout(table).added | columns)
 
     def so_far(self) -> Snapshot:
         """The tables as they are now, whatever is written next."""
@@ -315,19 +323,27 @@ class Draft(Snapshot):
             untouched = {}
             kept = self.read(table).join(keys.beside(count), list(table.merge_key), "left_anti")
         if rows is not None:
-            kept = kept.unionByName(_columns_of(table, rows).repartition(count, *table.merge_key))
-        self.layouts[table.name] = Layout(None, untouched | self._write(table, kept, count), count)
+            kept = kept.unionByName(self._conform(table, rows).repartition(count, *table.merge_key))
+        self._set(table, landed=None, parts=untouched | self._write(table, kept, count), buckets=count)
 
     def _buckets_with(self, table: Table, more_rows: int) -> int:
         return max(self.layout(table).buckets, buckets_for(self.size(table) + more_rows * buckets.ROW_BYTES))
 
     def _lay_out(self, table: Table, rows: DataFrame, count: int) -> None:
-        gathered = gather_by_bucket(_columns_of(table, rows), table, count)
-        self.layouts[table.name] = Layout(None, self._write(table, gathered, count), count)
+        gathered = gather_by_bucket(self._conform(table, rows), table, count)
+        self._set(table, landed=None, parts=self._write(table, gathered, count), buckets=count)
+
+    def _set(self, table: Table, **changes: Any) -> None:
+        self.layouts[table.name] = replace(self.layout(table), **changes)
+
+    def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Applied before every write, so that no file is written that the table could not read."""
+        lacking = [f"NULL AS `{name}`" for name in self.layout(table).added if name not in rows.columns]
+        return (rows.selectExpr("*", *lacking) if lacking else rows).selectExpr(*self.as_stored(table).casts)
 
     def _write(self, table: Table, rows: DataFrame, count: int = 0, hourly_from: date = date.min) -> dict[str, int]:
         """Write to a fresh folder, and return the size of each partition in it."""
-        write, rows = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}", _columns_of(table, rows)
+        write, rows = f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex}", self._conform(table, rows)
         path = self.store.folder(table.name, write).uri
         if table.merge_key:
             buckets.write_buckets(rows, table, count, path)
@@ -343,8 +359,3 @@ def _join_loose(rows: DataFrame, table: Table, keys: DataFrame, how: str) -> Dat
     if table.member_key:
         return join_skewed(rows, distinct, key, how, spread_by=table.member_key).select(rows.columns)
     return rows.join(distinct, key, how).select(rows.columns)
-
-
-def _columns_of(table: Table, rows: DataFrame) -> DataFrame:
-    """Applied before every write, so that no file is written that the table could not read."""
-    return rows.selectExpr(*table.casts)

@@ -312,13 +312,42 @@ def listing_change_feed(data_dir):
         }
 
 
-def logged_winners(tables: Tables):
+def logged_versions(tables: Tables):
     bodies = [
         row | {"delivery_id": key, "seq": 0, "body": row["payload"]}
         for key, row in tables.events.items()
         if row["error"] is None and row["payload"] is not None and row["event_type"] in (NOTIFICATION, EXPORT)
     ]
-    return winners(versions(by_hand.in_arrival_order(bodies)))
+    return versions(by_hand.in_arrival_order(bodies))
+
+
+def logged_winners(tables: Tables):
+    return winners(logged_versions(tables))
+
+
+@answer
+def schema_backfill(data_dir):
+    tables = stored(data_dir)
+    sources = {(version.delivery_id, version.id): version for version in logged_versions(tables) if not version.reason}
+    for key in {*tables.listings, *tables.price_points}:
+        event_id = lookup(tables.listings, key, "last_webhook_event_id")
+        source = sources.get((event_id, key))
+        gaps = {
+            "no_listing": key not in tables.listings,
+            "no_event": event_id not in tables.events,
+            "no_payload": lookup(tables.events, event_id, "payload") is None,
+            "no_source": source is None,
+        }
+        row = {"listing_id": key, "status": next((gap for gap, applies in gaps.items() if applies), "sourced")}
+        if key in tables.listings:
+            shown = {"timestamp": None, "price": tables.listings[key][PRICE], "new_value": source and source.export_id}
+            yield row | {"table_name": LISTINGS.name, **shown}
+        history = source.listing["transaction"]["price"]["history"] if source else []
+        ids = {by_hand.to_millis(entry["timestamp"]): entry.get("id") for entry in reversed(history)}
+        for point in tables.price_points.get(key, ()):
+            sent = ids.get(point["timestamp"])
+            shown = {"price": point["value"], "new_value": sent if isinstance(sent, str) else None}
+            yield row | {"table_name": PRICE_POINTS.name, "timestamp": point["timestamp"], **shown}
 
 
 @answer

@@ -48,6 +48,8 @@ def test_every_kind_of_input_reaches_the_same_store(run, tmp_path):
     run("follow", *store, *data)
     run("ingest", *store, "--data", tmp_path / "lines.json", "--format", "json-lines")
     assert run("sql", "SELECT id FROM classifieds ORDER BY id", *store) == [{"id": uid(n)} for n in (1, 2, 3)]
+    outcomes = run("migrate", *store, "--name", "town", "--add", "classifieds:town:string:location.city.name")
+    assert outcomes == [{"status": "no_event", "count": 1}, {"status": "sourced", "count": 2}]
 
 
 def test_a_query_can_be_written_to_parquet(spark, run, awkward_dir, tmp_path):
@@ -62,6 +64,9 @@ def test_a_query_can_be_written_to_parquet(spark, run, awkward_dir, tmp_path):
         "retain --store s --now yesterday",
         "trim-payloads --store s --payload-bytes 0",
         "ingest --store s --data d --allow 10.0.0/8",
+        "ingest --store s --data d --batch-rows 0",
+        "migrate --store s --name wider --add webhook_events:town:string:town",
+        "migrate --store s --name ../wider --add classifieds:town:string:town",
         "query market_cube --data d --root s",
     ],
 )
