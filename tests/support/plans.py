@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -39,3 +40,14 @@ def rows_scanned(rows: DataFrame) -> int:
     """Run a query that has no shuffle, and count the rows that its scan did not skip."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    # The status store takes up a task's figures only so often.
+    time.sleep(0.2)
+    spark.range(1).collect()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(False).head().totalShuffleWrite()
