@@ -6,6 +6,7 @@ nothing; these are set aside first, and the others are joined through a token-gr
 
 A null or wordless text is linked with nothing, and texts of any length are compared whole. Rows are told
 apart by id and text together, so different texts under one id, or under null, are different documents.
+An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -35,20 +35,21 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Every pair of (`key`, `tokens`) rows with a Jaccard similarity of `percent` or more: `a` < `b`, `jaccard`."""
     shared = _shared_tokens(sets, percent)
     circles = _circles(shared, percent).withColumn("connected", F.lit(False))
-    links = _links(_matrix(shared, circles, percent), percent, spanning=False)
+    links = _links(_group_queries(_matrix(shared, circles, percent)), percent, spanning=False)
     return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct()
 
 
 def connecting_links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough of the pairs (`a`, `b`) of `similar_sets` to connect whatever all of them connect.
 
-    Sets that are linked to the same leader form a family whose groups are never compared with each
-    other, so a large cluster of near copies costs one comparison per member and not one per pair.
+    Sets that are similar to the same leader form a family. Its groups are never compared with each other:
+    the leader alone is a query against them, so a large cluster of near copies needs one link per member
+    and not one per pair. Every link comes from bounding and opening a group.
     """
     shared = _shared_tokens(sets, percent)
-    circles = _circles(shared, percent)
-    links = _links(_matrix(shared, circles, percent), percent, spanning=True)
-    return links.select("a", "b").union(circles.where("connected").select("key", "leader"))
+    matrix = _matrix(shared, _circles(shared, percent), percent)
+    searches = _group_queries(matrix).union(_leader_queries(shared, matrix))
+    return _links(searches, percent, spanning=True).select("a", "b")
 
 
 def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
@@ -133,7 +134,24 @@ def _meetings(matrix: DataFrame) -> DataFrame:
     return written(pairs.select("asking", "group").distinct())
 
 
-def _links(matrix: DataFrame, percent: int, spanning: bool) -> DataFrame:
+def _group_queries(matrix: DataFrame) -> DataFrame:
+    """The `content` of each group beside the members of a group that meets it, which are its `queries`."""
+    asked = join_skewed(_meetings(matrix), matrix.select("group", "content"), ["group"], spread_by=["asking"])
+    queries = matrix.selectExpr("group AS asking", "content AS queries")
+    return join_skewed(asked, queries, ["asking"], spread_by=["group"]).select("queries", "content")
+
+
+def _leader_queries(shared: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The `content` of each group of a family beside its leader, in the form of a group of one."""
+    alone = """named_struct('tokens', sort_array(tokens), 'keys', array(key), 'sizes', array(size),
+                            'least_private', size - size(tokens),
+                            'bits', unhex(repeat('ff', size(tokens) DIV 8 + 1)))"""
+    leaders = shared.selectExpr("key AS family", f"{alone} AS queries")
+    groups = matrix.where("connected").select("family", "group", "content")
+    return join_skewed(groups, leaders, ["family"], spread_by=["group"]).select("queries", "content")
+
+
+def _links(searches: DataFrame, percent: int, spanning: bool) -> DataFrame:
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             for queries, group in zip(_groups_in(batch["queries"]), _groups_in(batch["content"]), strict=True):
@@ -141,10 +159,8 @@ def _links(matrix: DataFrame, percent: int, spanning: bool) -> DataFrame:
                 chosen = _spanning(a, b) if spanning else slice(None)
                 yield pa.record_batch({"a": a[chosen], "b": b[chosen], "jaccard": jaccard[chosen]})
 
-    asked = join_skewed(_meetings(matrix), matrix.select("group", "content"), ["group"], spread_by=["asking"])
-    queries = matrix.selectExpr("group AS asking", "content AS queries")
-    pairs = join_skewed(asked, queries, ["asking"], spread_by=["group"]).select("queries", "content")
-    return pairs.mapInArrow(lambda batches: gathered(compare(batches), 2**20, 2**12), "a long, b long, jaccard double")
+    schema = "a long, b long, jaccard double"
+    return searches.mapInArrow(lambda batches: gathered(compare(batches), 2**20, 2**12), schema)
 
 
 @dataclass(frozen=True)

@@ -73,7 +73,7 @@ def test_a_large_cluster_of_near_copies_needs_one_link_per_member(spark):
     one_changed = "transform(sequence(0L, 49L), token -> if(token = id % 50, 99 + id, token))"
     sets = spark.range(3000).selectExpr("id AS key", f"{one_changed} AS tokens")
     links = tuples_of(token_groups.connecting_links(sets, 75))
-    assert {key for link in links for key in link} == set(range(3000)) and len(links) == 3000
+    assert {key for link in links for key in link} == set(range(3000)) and len(links) == 2999
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):
