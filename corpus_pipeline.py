@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the columns that they were given, with `n_chars` following any change of a text.
-Nulls, repeated rows and empty tables fare as each operator's docstring says.
+An empty table passes through every stage as an empty table. Nulls, very long texts, ties and repeated rows
+fare as each operator's docstring says, and other columns are carried along whatever their names.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from hearthfeed.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, read_corpu
 from hearthfeed.llm.repetition import drop_repetitive
 from hearthfeed.llm.spans import BLANKS
 
+FEWEST_WORDS = 20
+COPIED_SHARE = 0.75
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or too repetitive."""
@@ -29,9 +33,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines copied from earlier documents, and drop a document if that leaves it no word."""
-    stays = (F.size("deleted_lines") == 0) | F.col("text").rlike(f"[^{BLANKS}]")
-    return _rewritten(docs, lambda rows: delete_copied_lines(rows).where(stays))
+    """Delete the lines copied from earlier documents, and drop the remnants that this leaves.
+
+    A remnant has fewer words than the quality rules ask for, or has lost three quarters of its text. It was a
+    near copy, which the next stage could no longer recognise.
+    """
+
+    def without_remnants(rows: DataFrame) -> DataFrame:
+        cut = delete_copied_lines(rows.withColumn("bytes_before", F.octet_length("text")))
+        has_words = F.col("text").rlike(rf"\A(?:[{BLANKS}]*+[^{BLANKS}]++){{{FEWEST_WORDS}}}")
+        is_own = F.octet_length("text") > (1 - COPIED_SHARE) * F.col("bytes_before")
+        return cut.where((F.size("deleted_lines") == 0) | (has_words & is_own))
+
+    return _rewritten(docs, without_remnants)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
