@@ -43,6 +43,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture | None = None
     A null text has size 0. A null source is a source like any other, and one without a positive weight
     gives nothing. Every row counts, whether its id is null or repeated. The order depends on the seed,
     ids and texts alone, so reruns agree however the input is partitioned. Other columns are ignored.
+    A text of any length is counted whole, and may be the one that its source is cut in. An empty table gives no rows.
     """
     planned = _planned(docs, weights, mixture or Mixture())
     return planned.selectExpr(

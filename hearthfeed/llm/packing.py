@@ -55,7 +55,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing | None = No
     32-bit numbers. The offsets of a sequence run from 0 without gaps.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or repeated.
-    Pieces of equal length are placed in input order. Other columns are ignored.
+    Pieces of equal length are placed in input order. Other columns are ignored. An empty table gives no rows.
     """
     packing, encoder = packing or Packing(), worker_encoder(docs.sparkSession, tokenizer)
 

@@ -62,7 +62,8 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules | None = None) ->
     The counts are `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a
     word that equal an earlier line) and `n_repeat_words`. An n-gram that repeats counts wherever it
     stands, the first time too. A null or empty text measures 0 throughout and fails; a text of any length
-    is measured whole; a share equal to its limit passes. Every row gives one row, whatever its id.
+    is measured whole; a share equal to its limit passes. Every row gives one row, whatever its id, so an
+    empty table gives none.
     """
     judged = _judged(docs, rules or RepetitionRules())
     return unboxed(judged, **{name: F.col(name) for name in judged.columns if name != "row"})

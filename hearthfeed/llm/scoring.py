@@ -56,7 +56,7 @@ def train_and_score(docs: DataFrame, learn_from: Column, order: int = 4) -> Data
 
     A-Z count as a-z. A null text is empty, and texts of any length are scored whole. Every row is counted
     and scored, whether its id is null or repeated. With nothing to learn from, every byte has a chance of
-    1 in 256. Other columns are ignored.
+    1 in 256. Other columns are ignored. An empty table gives no rows.
     """
     blocks = _Blocks(docs, learn_from, order)
     return blocks.scores(blocks.model())

@@ -84,6 +84,21 @@ def test_an_item_goes_to_the_tightest_bin_and_not_the_first():
     assert best_fit(np.array([7, 5, 4, 1]), 10)[0].tolist() == [0, 1, 1, 1]
 
 
+@given(st.lists(st.integers(1, 20), max_size=60))
+def test_the_bins_are_as_full_as_by_trying_each_item_in_every_bin(sizes):
+    fills = []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((fill for fill in fills if fill + size <= 20), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + size)
+    found = defaultdict(int)
+    for place, offset, size in sorted(zip(*best_fit(np.array(sizes, np.int64), 20), sizes, strict=True)):
+        assert offset == found[place]
+        found[place] += size
+    assert sorted(found.values()) == sorted(fills)
+
+
 def test_the_sample_is_packed_whole_and_nearly_without_waste(spark, sample_dir, definition):
     pieces = best_fit_packing(spark, sample_dir)
     expected = plain_pieces(sample_rows(sample_dir, "documents", "doc_id", "text"), definition, 4096)
