@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -12,6 +13,8 @@ from typing import BinaryIO
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_MOST_HEADER_BYTES = 2**22
+_CONTENT_LENGTH = re.compile(rb"\ncontent-length\s*:\s*(\d{1,20})", re.IGNORECASE)
 _CHUNK_BYTES = 2**16
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -61,17 +64,27 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
 
 
 def _inflate_member(stream: BinaryIO, chunk: bytes) -> tuple[bytes, int, bytes]:
-    """The content and compressed length of the member that `chunk` begins, and what was read beyond it."""
-    inflater, parts, fed = zlib.decompressobj(_GZIP), [], 0
+    """The content and compressed length of the member that `chunk` begins, and what was read beyond it.
+
+    Content far beyond the declared length makes the record faulty anyway, so it is inflated but not kept.
+    """
+    inflater, content, fed = zlib.decompressobj(_GZIP), bytearray(), 0
     while chunk:
-        parts.append(inflater.decompress(chunk))
+        inflated, excess = inflater.decompress(chunk), len(content) - _MOST_HEADER_BYTES
+        if excess <= 0 or excess <= _declared_length(content):
+            content += inflated
         fed += len(chunk)
         if inflater.eof:
-            return b"".join(parts), fed - len(inflater.unused_data), inflater.unused_data
+            return bytes(content), fed - len(inflater.unused_data), inflater.unused_data
         chunk = stream.read(_CHUNK_BYTES)
     raise EOFError
 
 
+def _declared_length(content: bytearray) -> int:
+    stated = _CONTENT_LENGTH.search(content, 0, content.find(_BLANK_LINE, 0, _MOST_HEADER_BYTES))
+    return int(stated[1]) if stated else 0
+
+
 def _find_member(stream: BinaryIO, offset: int) -> tuple[int, bytes]:
     """The offset and first bytes of the next thing that begins like a member, or the end and no bytes."""
     stream.seek(offset)
