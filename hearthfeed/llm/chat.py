@@ -35,12 +35,14 @@ _RENDERED = {
 def rotate_perspectives(
     turns: DataFrame, *, speaker: str = "role", system: str = "system", part_bytes: int = 2**20
 ) -> DataFrame:
-    """Retell each dialogue once per participant: (`conv_id`, `participant`, `part`, `messages`).
+    """Retell each dialogue once per participant: (`conv_id`, `participant`, `part`, `n_parts`, `messages`).
 
     `turns` has `conv_id`, `turn`, `text` and the `speaker` column. In the (`role`, `name`, `content`)
     messages the participant is the assistant, the others are users under their names, and the `system`
     speaker stays the system. A dialogue beyond `part_bytes` comes in several parts of whole turns, which
-    give all of it in ascending order, so no task holds a large one. The others' texts are shuffled once.
+    give all of it in ascending order, so no task holds a large one. Such parts are stretches of one example, not
+    examples themselves: only the first has the opening turns, and a participant may be silent in some. A row
+    whose `n_parts` is 1 is whole, and its texts are shuffled once.
 
     A null speaker is a user without a name or a perspective, so a dialogue of only such and system turns
     gives no row. Null texts are empty, null turn numbers come last, and ties are ordered by speaker and
@@ -69,7 +71,8 @@ def rotate_perspectives(
         name = F.when(role.isNull(), turn.speaker)
         return F.struct(role.otherwise("user").alias("role"), name.alias("name"), turn.content.alias("content"))
 
-    return retold.select("dialogue.conv_id", "participant", "part", F.transform("turns", message).alias("messages"))
+    messages = F.transform("turns", message).alias("messages")
+    return retold.select("dialogue.conv_id", "participant", "part", "n_parts", messages)
 
 
 def render_chats(chats: DataFrame, tokenizer: str) -> DataFrame:
@@ -93,6 +96,19 @@ def render_chats(chats: DataFrame, tokenizer: str) -> DataFrame:
     return unboxed(rendered, **{name: F.col("rendered")[name] for name in _RENDERED})
 
 
+def place_parts(rendered: DataFrame) -> DataFrame:
+    """Rendered perspectives with the `char_start` and `token_start` of each part in its whole example.
+
+    Both are 0 for a whole dialogue, which is not shuffled again. An empty table gives no rows.
+    """
+    whole = rendered.where("n_parts = 1").withColumns(dict.fromkeys(("char_start", "token_start"), F.expr("0L")))
+    parts = rendered.where("n_parts > 1")
+    if parts.isEmpty():
+        return whole
+    sizes = {"char_start": F.length("text"), "token_start": F.size("input_ids")}
+    return whole.unionByName(with_prefix_sums(written(parts), ["conv_id", "participant"], ["part"], **sizes))
+
+
 def _turn_bytes() -> Column:
     return F.octet_length("content") + _BYTES_AROUND_TURN
 
@@ -108,7 +124,7 @@ def _whole(said: DataFrame, system: str) -> DataFrame:
     turns = _turns_in_order(*_TURN_ORDER, F.xxhash64("content"))
     dialogues = said.repartition("dialogue").groupBy("dialogue").agg(turns)
     participants = F.filter(F.array_distinct("turns.speaker"), lambda speaker: speaker != system)
-    return dialogues.select("*", F.lit(0).cast("long").alias("part"), F.explode(participants).alias("participant"))
+    return dialogues.withColumn("participant", F.explode(participants)).selectExpr("*", "0L AS part", "1L AS n_parts")
 
 
 def _in_parts(said: DataFrame, system: str, part_bytes: int) -> DataFrame:
@@ -118,7 +134,9 @@ def _in_parts(said: DataFrame, system: str, part_bytes: int) -> DataFrame:
     part = F.expr(f"before DIV {part_bytes}").alias("part")
     parts = written(placed.groupBy("dialogue", part).agg(_turns_in_order("before")))
     speakers = parts.select("dialogue", F.explode("turns.speaker").alias("participant"))
-    participants = speakers.where(F.col("participant") != system).distinct()
+    named = written(speakers.where(F.col("participant") != system).distinct())
+    counts = parts.groupBy("dialogue").agg(F.count("*").alias("n_parts"))
+    participants = join_skewed(named, counts, ["dialogue"], spread_by=["participant"])
     return join_skewed(on_all_cores(parts), written(participants), ["dialogue"], spread_by=["part"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthfeed.llm.chat import render_chats, rotate_perspectives
+from hearthfeed.llm.chat import place_parts, render_chats, rotate_perspectives
 from hearthfeed.llm.decontamination import find_contamination
 from hearthfeed.llm.encoding import tokenizer_definition
 from hearthfeed.llm.frames import utf8
@@ -50,7 +50,7 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from the side of each participant, as text and token ids with loss masks."""
     chats = rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
-    return render_chats(chats, tokenizer_definition(CHAT_TOKENIZER)).drop("messages")
+    return place_parts(render_chats(chats, tokenizer_definition(CHAT_TOKENIZER)).drop("messages"))
 
 
 def aligned_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from itertools import compress
+from random import Random
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from hearthfeed.llm.chat import TURN_END, TURN_START, render_chats, rotate_perspectives
+from hearthfeed.llm.chat import TURN_END, TURN_START, place_parts, render_chats, rotate_perspectives
 from hearthfeed.llm.encoding import tokenizer_definition
 from hearthfeed.llm.queries import CHAT_TOKENIZER, chat_perspectives
 from tests.llm.corpora import prose, sample_rows, table_frame
@@ -22,7 +23,7 @@ def turns(spark, rows):
 
 def rendered(spark, rows, **options) -> dict:
     chats = render_chats(rotate_perspectives(turns(spark, rows), **options), tokenizer_definition(CHAT_TOKENIZER))
-    return {(row["conv_id"], row["participant"], row["part"]): row for row in rows_of(chats)}
+    return {(row["conv_id"], row["participant"], row["part"]): row for row in rows_of(place_parts(chats))}
 
 
 def learnt(row) -> list[str]:
@@ -89,6 +90,26 @@ def test_the_parts_of_a_long_dialogue_add_up_to_the_whole(spark):
         own = [parts[key] for key in sorted(parts) if key[1] == name]
         assert "".join(part["text"] for part in own) == row["text"]
         assert [flag for part in own for flag in part["loss_mask"]] == row["loss_mask"]
+        assert (row["n_parts"], row["char_start"], row["token_start"]) == (1, 0, 0)
+        for part in own:
+            assert part["n_parts"] == len(own) and row["text"].startswith(part["text"], part["char_start"])
+            assert row["input_ids"][part["token_start"] :][: len(part["input_ids"])] == part["input_ids"]
+
+
+def test_every_perspective_equals_writing_it_out_turn_by_turn(spark, tokenizer):
+    random, speakers = Random(2), ["system", "Ana", "Bo", "Cy", "Di"]
+    said = [(n % 25, n, random.choice(speakers), prose(n, n % 7)) for n in range(150)]
+    wanted = {}
+    for conv_id, _, participant, _ in (turn for turn in said if turn[2] != "system"):
+        pieces = []
+        for _, _, speaker, text in (turn for turn in said if turn[0] == conv_id):
+            header = {participant: "assistant", "system": "system"}.get(speaker, f'user name="{speaker}"')
+            own = speaker == participant
+            pieces += [(TURN_START, False), (f"{header}\n", False), (text, own), (TURN_END, own), ("\n", False)]
+        tokens = [(token, own) for piece, own in pieces for token in tokenizer.encode(piece).ids]
+        wanted[conv_id, participant, 0] = "".join(piece for piece, _ in pieces), tokens
+    found = rendered(spark, said).items()
+    assert {key: (row["text"], [*zip(row["input_ids"], row["loss_mask"], strict=True)]) for key, row in found} == wanted
 
 
 def test_short_dialogues_beside_a_long_one_and_ties_fare_alike_at_any_part_size(spark):
