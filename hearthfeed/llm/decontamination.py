@@ -25,7 +25,7 @@ WINDOW_WORDS = 10
 # which lets more windows through to be verified and changes no result.
 MOST_BROADCAST_HASHES = 2**20
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
