@@ -1,6 +1,7 @@
 """Write pages to WARC archives, storing equal payloads once, and read archives back.
 
-Executors stream the files through Arrow's file systems (local, HDFS, S3, GCS), one task per file.
+Executors stream the files through Arrow's file systems (local, HDFS, S3, GCS, Azure), one task per file.
+Folders are named as Spark takes them, such as `s3a://bucket/crawl`.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthfeed.files import Folder
+from hearthfeed.files import Folder, arrow_uri
 from hearthfeed.llm.frames import Batches, on_all_cores, utf8, written
 from hearthfeed.llm.warc_format import read_records, record_member, sha1_base32
+from hearthfeed.operators.membership import with_likely_member
 from hearthfeed.operators.skew import join_skewed
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,15 +55,15 @@ def write_archives(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response and the others revisit it. Pages that tie on that id are all responses, a null id is the
     smallest, and repeated rows give equal records. Null html is an empty payload and a null url is
-    `about:blank`; blanks and control characters in urls are percent-encoded. Other columns are ignored.
+    `about:blank`; blanks and control characters in urls are percent-encoded. Other columns are ignored, and
+    a page of any length is one record.
 
     A task's file gets its name only once it is complete, so a retried task replaces its own work.
     `_SUCCESS` marks a finished folder, which holds no archive if there were no pages.
     """
-    target = Folder(pages.sparkSession, folder)
+    location, target = arrow_uri(pages.sparkSession, folder), Folder(pages.sparkSession, folder)
     if target.names(""):
         raise FileExistsError(f"{target.uri} is not empty")
-    location = target.escaped_uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     captures = (
@@ -85,7 +87,11 @@ def write_archives(
             files.delete_file(draft)
         yield pa.record_batch({"records": [count]})
 
-    planned = captures.join(_revisits(captures, min_revisit_bytes), "capture", "left").drop("digest")
+    # Only the likely revisits go through a join. All other payloads are written where they are read.
+    revisits = _revisits(captures, min_revisit_bytes)
+    marked = with_likely_member(captures, revisits, "capture", "may_revisit").drop("digest")
+    joined = marked.where("may_revisit").join(revisits, "capture", "left")
+    planned = marked.where("NOT may_revisit").unionByName(joined, allowMissingColumns=True)
     total = planned.mapInArrow(write_partition, "records long").agg(F.sum("records")).first()[0]
     target.create_text("_SUCCESS", "")
     return total or 0
@@ -98,11 +104,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     are computed from it; all three are null for a revisit, which names its `original_id` instead. A record
     that does not inflate, is wrongly framed or misses a stated digest has the reason in `fault`.
     """
+    location = arrow_uri(spark, folder)
     listed = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
 
     def read_files(batches: Batches) -> Batches:
         rows, size = [], 0
-        for row in (row for batch in batches for uri in batch["uri"].to_pylist() for row in _rows_of(uri)):
+        for row in (row for batch in batches for uri in batch["uri"].to_pylist() for row in _rows_of(uri, location)):
             rows.append(row)
             size += row["length"] + (row["payload_bytes"] or 0)
             if size >= _BUFFER_BYTES:
@@ -173,8 +180,9 @@ def _target_uri(capture: Mapping) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), capture["url"] or "about:blank")
 
 
-def _rows_of(uri: str) -> Iterator[dict]:
-    files, path = FileSystem.from_uri(uri)
+def _rows_of(uri: str, location: str) -> Iterator[dict]:
+    """The records of the file that Spark names `uri`, on the file system that Arrow finds at `location`."""
+    files, path = FileSystem.from_uri(urlsplit(location)._replace(path=urlsplit(uri).path).geturl())
     with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
         for record in read_records(stream):
             header = record.headers.get
