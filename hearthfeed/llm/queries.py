@@ -94,15 +94,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The layout depends on all rows, so none is promised for one shard more and `grown_shard` is null.
     """
-    return shard_documents(_texts(spark, data_dir), SHARDS).select(
+    measured = _texts(spark, data_dir).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 8).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+        F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"),
     )
+    sharded = shard_documents(measured, SHARDS, content="text_hash")
+    return sharded.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) grown_shard")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

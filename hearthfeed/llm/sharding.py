@@ -23,20 +23,25 @@ MAX_SHARDS = 1024
 _NODE = ("node", "draw", "degree")
 
 
-def shard_documents(docs: DataFrame, shards: int, *, link_keys: Column | None = None, passes: int = 8) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int, *, link_keys: Column | None = None, passes: int = 8, content: str = "text"
+) -> DataFrame:
     """`docs` with their `shard`, from 0, and their `slot` in it, from 0 without gaps and in a hash-random order.
 
     The shards' counts differ by one at most. Documents are linked if their arrays of `link_keys` have an
     entry in common; by default, if their texts are equal. A group larger than a shard is gathered in parts
     of one shard each, and where room runs out the smaller groups go first. Null keys and null texts
     link nothing. Every row gets a slot of its own, whether its id is null or repeated, and a hash decides
-    between equally good moves.
+    between equally good moves. A text of any length counts as one row, and an empty table gives no rows.
+
+    Every column is shuffled once, to meet its slot. To plan shards without moving texts, pass rows with a hash
+    of the text instead, and name that column in `content`.
     """
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")
-    keys = F.array_compact(F.array("text") if link_keys is None else link_keys)
+    keys = F.array_compact(F.array(content) if link_keys is None else link_keys)
     hashes = F.array_distinct(F.transform(keys, lambda key: F.xxhash64(key)))
-    rows = written(boxed(docs, node=F.monotonically_increasing_id(), draw=F.xxhash64("doc_id", "text"), keys=hashes))
+    rows = written(boxed(docs, node=F.monotonically_increasing_id(), draw=F.xxhash64("doc_id", content), keys=hashes))
     edges = _links(rows.select("node", F.explode("keys").alias("key")), max(rows.count() // shards, 1))
     labels = written(balanced_labels(rows.select("node", "draw"), edges, shards, passes))
     slots = written(with_prefix_sums(labels, ["shard"], ["draw", "node"], slot=F.lit(1)).drop("draw"))
@@ -62,10 +67,10 @@ def balanced_labels(nodes: DataFrame, edges: DataFrame, shards: int, passes: int
     )
     ranked = written(with_prefix_sums(flagged, ["role"], ["turn", "draw", "node"], rank=F.lit(1)))
 
-    capacity, was_idle = _even_split(ranked.count(), shards), False
+    capacity, was_idle, was_blocked = _even_split(ranked.count(), shards), False, False
     labels, loads = _first_labels(ranked, capacity)
     for number in range(passes):
-        wishes = written(_wishes(labels, arcs, number))
+        wishes = written(_wishes(labels, arcs, number, was_blocked))
         wanted, cut_arcs = np.zeros((shards, shards), np.int64), 0
         for shard, target, count, cut in wishes.groupBy("shard", "target").agg(F.count("*"), F.sum("cut")).collect():
             wanted[shard, target] = count * (shard != target)
@@ -73,6 +78,7 @@ def balanced_labels(nodes: DataFrame, edges: DataFrame, shards: int, passes: int
         quotas = move_quotas(wanted, capacity - loads)
         if not cut_arcs or (was_idle and not quotas.any()):
             break
+        was_blocked = bool(wanted.any() and not quotas.any())
         labels, was_idle = _admitted(wishes, wanted, quotas), not quotas.any()
         loads = loads + quotas.sum(axis=0) - quotas.sum(axis=1)
     return labels.unionByName(_dealt(ranked.where("role = 'alone'"), capacity - loads)).drop("degree")
@@ -143,12 +149,13 @@ def _dealt(ranked: DataFrame, counts: np.ndarray) -> DataFrame:
     return ranked.select(*_NODE, shard_at("rank").alias("shard"))
 
 
-def _wishes(labels: DataFrame, arcs: DataFrame, number: int) -> DataFrame:
+def _wishes(labels: DataFrame, arcs: DataFrame, number: int, all_at_once: bool) -> DataFrame:
     """Each node with its `cut` arcs, the `target` shard that it would rather be in, and the `gain` in uncut ones.
 
     Two neighbours that moved to each other would stay apart, so passes take turns: in one a node may
-    only follow a lower-numbered neighbour, and in the next only higher-numbered ones. `crowd` is the fewest
-    links that a neighbour in the target has, which tells the members of small groups from those of large ones.
+    only follow a lower-numbered neighbour, and in the next only higher-numbered ones. Between full shards only
+    swaps are possible, so after a pass in which no move had room, the nodes ask `all_at_once`. `crowd` is
+    the fewest links that a neighbour in the target has, which tells small groups' members from large ones'.
     """
     homes = labels.selectExpr("node AS neighbour", "shard", "degree")
     votes = (
@@ -156,7 +163,7 @@ def _wishes(labels: DataFrame, arcs: DataFrame, number: int) -> DataFrame:
         .groupBy("node", "shard")
         .agg(F.count("*").alias("links"), F.min("neighbour").alias("lowest"), F.min("degree").alias("crowd"))
     )
-    in_turn = (F.col("lowest") < F.col("node")) == (number % 2 == 0)
+    in_turn = F.lit(all_at_once) | ((F.col("lowest") < F.col("node")) == (number % 2 == 0))
     option = F.struct("links", F.xxhash64("lowest", F.lit(number)).alias("luck"), "shard", "crowd")
     tallies = votes.groupBy("node").agg(
         F.max(F.when(in_turn, option)).alias("best"),

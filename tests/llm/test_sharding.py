@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ from hearthfeed.llm.queries import SHARDS, balanced_shards
 from hearthfeed.llm.sharding import balanced_labels, move_quotas, shard_documents, write_shards
 from tests.llm.corpora import documents, in_order, odd_rows, sample_rows
 from tests.support.compare import tuples_of
+from tests.support.plans import plans_run
 
 
 def assert_even_and_gapless(sharded, shards):
@@ -76,6 +78,25 @@ def test_communities_are_found_by_swaps_when_no_shard_has_room(spark):
     assert sum(shard[a] != shard[b] for a, b in edges) < 0.25 * len(edges)
 
 
+def test_a_small_graph_is_cut_as_by_the_best_of_all_even_splits(spark):
+    edges = [*combinations(range(0, 12, 2), 2), *combinations(range(1, 12, 2), 2), (0, 1), (4, 7)]
+
+    def cut(half) -> int:
+        return sum((a in half) != (b in half) for a, b in edges)
+
+    nodes = spark.range(12).selectExpr("id AS node", "xxhash64(id) AS draw")
+    labels = balanced_labels(nodes, spark.createDataFrame(edges, "a long, b long"), 2, passes=8)
+    first = [node for node, shard in tuples_of(labels, "node", "shard") if shard == 0]
+    assert len(first) == 6 and cut(first) == min(map(cut, combinations(range(12), 6)))
+
+
+def test_the_sample_is_planned_from_one_scan_of_its_texts_that_keeps_none(large, sample_dir):
+    with plans_run(large) as plans:
+        files = balanced_shards(large, sample_dir).inputFiles()
+    (scan,) = (plan for plan in plans if "documents.parquet" in plan)
+    assert "Exchange" not in scan and "text:" not in large.read.parquet(*files, mergeSchema=True).schema.simpleString()
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     assert_even_and_gapless(shard_documents(documents(spark, [(1, "a"), (2, "a"), (3, "b")]), 5), 5)
     assert shard_documents(documents(spark, []), 5).collect() == []
