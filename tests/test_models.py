@@ -8,6 +8,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from hearthfeed.models import queries
 from hearthfeed.models.duplicates import Candidates, MatchModel
@@ -21,6 +23,12 @@ from tests.support.compare import assert_same_rows, landed_rows, rows_of, tuples
 from tests.support.expected import PRICE, grouped
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_an_observed_query(spark):
+    """Ingest observes its queries, which leaves the session in a state that some fitted models cannot be used in."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def is_held_out(row):
     return row["property_id"][-1] in "012"
 
