@@ -34,7 +34,7 @@ from hearthfeed.sources import jdbc
 from hearthfeed.sources.json_lines import read_json_lines
 from hearthfeed.sources.landed import read_table, stream_in_batches
 from hearthfeed.sources.store import Store
-from hearthfeed.sources.views import run_sql
+from hearthfeed.sources.views import fetch_listings, run_sql
 from hearthfeed.streaming.service import full_service
 
 
@@ -121,6 +121,11 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_sql(Store(spark, args.store).snapshot(), args.text, dict(args.param))
 
 
+def show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch listings by id, with their images and price points."""
+    return fetch_listings(Store(spark, args.store).snapshot(), spark.sql("SELECT explode(?) AS id", [args.ids]))
+
+
 def publish(spark: SparkSession, args: Namespace) -> dict:
     """Publish the four tables over JDBC, as HEARTHFEED_JDBC_USER with HEARTHFEED_JDBC_PASSWORD."""
     given = {name: os.environ.get(f"HEARTHFEED_JDBC_{name.upper()}") for name in ("user", "password")}
@@ -179,6 +184,7 @@ _ARGUMENTS = {
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--root": {"help": "the store that a job resumes on, or that a dashboard card reads"},
+    "ids": {"nargs": "+", "type": str.lower, "metavar": "id"},
     "text": {"help": "SQL, with :name for parameters"},
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -198,6 +204,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | dict], tuple[str
     migrate: ("--store", "--name", "--add", "--refill"),
     compact: ("--store",),
     sql: ("text", "--store", "--param", "--output"),
+    show: ("ids", "--store"),
     publish: ("--store", "--url"),
     unused: ("--store", "--keep-commits"),
     query: ("name", "--data", "--root", "--output"),

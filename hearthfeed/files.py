@@ -37,11 +37,6 @@ class Folder:
         """The absolute location, which means the same from any working directory."""
         return self._fs.makeQualified(self._path).toString()
 
-    @property
-    def escaped_uri(self) -> str:
-        """The location as Arrow's file systems take it."""
-        return quote(self.uri, safe=":/@")
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -1,4 +1,4 @@
-"""Ad-hoc SQL over the store."""
+"""Ad-hoc SQL over the store, and listings fetched by id."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthfeed.schema.tables import REJECTS, STORED_TABLES
+from hearthfeed.schema.tables import IMAGES, LISTINGS, PRICE_POINTS, REJECTS, STORED_TABLES
 from hearthfeed.sources.store import Snapshot
 
 # Each child table is reduced to one row per listing first, so that they never multiply each other.
@@ -51,3 +52,17 @@ def run_sql(snapshot: Snapshot, text: str, parameters: Mapping[str, Any] | None
     """Run SQL with `:name` parameters, which are bound as values and never spliced into the text."""
     register_views(snapshot)
     return snapshot.store.spark.sql(text, args=dict(parameters or {}))
+
+
+def fetch_listings(snapshot: Snapshot, ids: DataFrame) -> DataFrame:
+    """The listings that have an `id` in `ids`, each with its `images` by position and its `price_points` by time.
+
+    Only the buckets of these ids are read, in all three tables.
+    """
+    listings, owners = snapshot.lookup(LISTINGS, ids), ids.selectExpr("id AS classified_id")
+    for name, table, order in (("images", IMAGES, "position"), ("price_points", PRICE_POINTS, "timestamp")):
+        children = snapshot.lookup(table, owners)
+        entries = F.sort_array(F.collect_list(F.struct(order, *children.drop("classified_id", order).columns)))
+        nested = children.groupBy(F.col("classified_id").alias("id")).agg(entries.alias(name))
+        listings = listings.join(nested, "id", "left").withColumn(name, F.coalesce(name, F.array()))
+    return listings

@@ -19,6 +19,7 @@ from hearthfeed.sources import buckets
 from hearthfeed.sources.buckets import bucket_in, buckets_for
 from hearthfeed.sources.landed import stream_table
 from hearthfeed.sources.store import Store, working_store
+from hearthfeed.sources.views import fetch_listings
 from hearthfeed.streaming.ingest import listing_state
 from tests.support.builders import NOW, delivery, document, export, frame, image, land, listing, uid
 from tests.support.compare import tuples_of
@@ -67,6 +68,8 @@ def test_a_streamed_listing_reads_and_rewrites_one_bucket_of_each_table(spark, s
     changed = document(7, {"media.images": [image(1, 1), image(2, 2)], "transaction.price.history": []}, price=5)
     landed = land(tmp_path / "landed", {DELIVERIES: [delivery(2, changed)]})
     after = listing_state(stream_table(spark, landed, DELIVERIES)).catch_up(stocked.store)
+    fetched = fetch_listings(after, frame(spark, LISTINGS, [listing(7)]))
+    assert tuples_of(fetched, "images.id", "price_points") == [([uid(1), uid(2)], [])]
     for file, content in others.items():
         file.write_bytes(content)
 

@@ -34,6 +34,8 @@ def test_a_day_in_the_life_of_a_store(run, tmp_path):
     assert run("trim-payloads", *store, "--payload-bytes", 5) == [{"cleared": 1}]
     text = "SELECT id FROM classifieds WHERE provider = :name"
     assert run("sql", text, *store, "--param", "name", "feed") == [{"id": uid(2)}]
+    (shown,) = run("show", uid(1), uid(2).upper(), *store)
+    assert (shown["id"], shown["images"][0]["id"], shown["price_points"][0]["value"]) == (uid(2), uid(2002), 210_000)
     assert [row["violations"] for row in run("check", *store)] == [0] * 12
     assert run("repair", *store) == [{"quarantined": 0, "replayed": 0}]
     assert run("compact", *store) == [{"version": 5}]

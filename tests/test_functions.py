@@ -14,7 +14,7 @@ from hearthfeed.functions.extreme_json import parse_json, print_json
 from hearthfeed.functions.json_text import stored_text
 from hearthfeed.functions.times import HOUR, floor_to, parse_time_sql, shift, utc_day, week_start
 from hearthfeed.functions.validation import shape_faults
-from hearthfeed.ingest.classify import parse_bodies
+from hearthfeed.ingest.bodies import from_parsed
 from hearthfeed.schema.fields import Kind, optional, required
 from hearthfeed.schema.listing import LISTING
 from hearthfeed.schema.tables import DELIVERIES
@@ -25,8 +25,9 @@ from tests.support.drawing import draw
 
 
 def per_body(spark, bodies, column):
-    parsed = parse_bodies(frame(spark, DELIVERIES, [delivery(number, body) for number, body in enumerate(bodies)]))
-    return [row["result"] for row in rows_of(parsed.select("seq", column.alias("result")).orderBy("seq"))]
+    sent = frame(spark, DELIVERIES, [delivery(number, body) for number, body in enumerate(bodies)])
+    results = from_parsed(sent, lambda parsed: parsed.select("seq", column.alias("result")))
+    return [row["result"] for row in rows_of(results.orderBy("seq"))]
 
 
 def test_only_exactly_one_json_value_parses(spark):
