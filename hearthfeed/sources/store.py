@@ -249,22 +249,25 @@ class Draft(Snapshot):
             self._set(table, landed=None, parts=self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, in folders of their own. Only a keyed table that needs more buckets is rewritten."""
+        """Add rows, in folders of their own. Only a keyed table that needs more buckets has its own split."""
         layout, rows = self.layout(table), self._conform(table, rows)
         if table.merge_key:
             count = self._buckets_with(table, rows.count())
-            if count > layout.buckets:
+            if not layout.buckets:
                 self._lay_out(table, self.read(table).unionByName(rows), count)
                 return
             rows = gather_by_bucket(rows, table, count)
-        self._set(table, parts=layout.parts | self._write(table, rows, layout.buckets))
+            if count > layout.buckets:
+                rows, layout = self.read(table).unionByName(rows), replace(layout, parts={}, buckets=count)
+        self._set(table, parts=layout.parts | self._write(table, rows, layout.buckets), buckets=layout.buckets)
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Let `rows` replace the stored rows that share their merge key.
 
         Stored rows under the keys in `cleared` go even if nothing replaces them. Only the buckets of these
         keys are read and written again, each by one task that is sent its keys and its new rows. Stored rows
-        are shuffled only when a landed table first gets buckets, and whenever a table has doubled in size.
+        are shuffled only when a landed table first gets buckets. Once a table has doubled in size, every
+        bucket is split by the task that reads it.
         """
         self._swap(table, Keys.of(table, rows) if cleared is None else Keys.of(table, rows, cleared), rows)
 
@@ -313,9 +316,12 @@ class Draft(Snapshot):
             return
         layout = self.layout(table)
         count = self._buckets_with(table, 0 if rows is None else keys.count)
-        if count == layout.buckets:
-            untouched = layout.without(layout.in_buckets(keys.buckets(count)))
+        if layout.buckets:
+            untouched = layout.without(layout.in_buckets(keys.buckets(layout.buckets)))
             kept = self._join_buckets(table, keys, "left_anti", lambda hot: gather_by_bucket(hot, table, count))
+            if count > layout.buckets:
+                # Each new bucket lies within one old bucket, so no row has to leave its task.
+                kept, untouched = kept.unionByName(self._scan(table, untouched)), {}
         elif table.member_key:
             untouched = {}
             kept = gather_by_bucket(_join_loose(self.read(table), table, keys.rows, "left_anti"), table, count)

@@ -18,12 +18,12 @@ from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, IMAGES, LISTINGS, PRI
 from hearthfeed.sources import buckets
 from hearthfeed.sources.buckets import bucket_in, buckets_for
 from hearthfeed.sources.landed import stream_table
-from hearthfeed.sources.store import Store, working_store
+from hearthfeed.sources.store import Draft, Store, working_store
 from hearthfeed.sources.views import fetch_listings
 from hearthfeed.streaming.ingest import listing_state
 from tests.support.builders import NOW, delivery, document, export, frame, image, land, listing, uid
 from tests.support.compare import tuples_of
-from tests.support.plans import formatted_plan, plans_run, rows_scanned, shuffled_columns
+from tests.support.plans import formatted_plan, plans_run, rows_scanned, shuffled_bytes, shuffled_columns
 
 KEYED = (*LISTING_TABLES, ARRIVALS)
 MARKS = Table("marks", attributes(owner="bigint", number="bigint"), ("owner", "number"), ("owner",))
@@ -132,6 +132,20 @@ def test_upserts_deletes_and_lookups_equal_a_dict_while_the_table_outgrows_its_b
     assert counts == sorted(counts) and counts[0] == 8 < counts[-1]
 
 
+@pytest.mark.parametrize(("write", "replaced"), [(Draft.upsert, 3), (Draft.append, 0)])
+def test_a_table_that_outgrows_its_buckets_splits_them_without_a_shuffle(large, tmp_path, monkeypatch, write, replaced):
+    draft = Store(large, str(tmp_path)).begin()
+    draft.replace(MARKS, large.range(100_000).selectExpr("id AS owner", "xxhash64(id) AS number"))
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", draft.size(MARKS) // 12)
+
+    before = shuffled_bytes(large)
+    write(draft, MARKS, large.range(3).selectExpr("id AS owner", "0 AS number"))
+    assert shuffled_bytes(large) - before < draft.size(MARKS) / 100
+    assert sorted(map(bucket_in, draft.layout(MARKS).parts)) == list(range(16))
+    assert draft.lookup(MARKS, large.range(100_000).toDF("owner")).count() == 100_003 - replaced
+    assert draft.lookup(MARKS, large.range(2, 4).toDF("owner")).count() == 3 - bool(replaced)
+
+
 def test_the_number_of_buckets_doubles_with_the_size():
     sizes = [0, 8 * buckets.BUCKET_BYTES, 8 * buckets.BUCKET_BYTES + 1, 2**40, 2**60]
     assert list(map(buckets_for, sizes)) == [8, 8, 16, 16_384, buckets.MOST_BUCKETS]
