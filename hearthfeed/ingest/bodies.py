@@ -26,6 +26,10 @@ from hearthfeed.workspace import materialize
 T = TypeVar("T")
 Step = Callable[[DataFrame], DataFrame]
 
+# A receive time stands for one bit in each of ten words. Observed over the rare rows, these make a Bloom filter:
+# fifty rare rows let one other row in four hundred pass, and more let more pass.
+_TIME_BITS = [f"shiftleft(1L, int(shiftright(xxhash64(received_at), {6 * word}) & 63))" for word in range(10)]
+
 
 @dataclass(frozen=True)
 class SideOutput:
@@ -38,20 +42,25 @@ class SideOutput:
     def ordinary(self) -> DataFrame:
         """Call this once. The first action on the result must compute all of it."""
         rare_at = F.when(F.col(self.is_rare), F.unix_micros("received_at"))
-        observed = self.rows.observe(self._seen, F.min(rare_at).alias("first"), F.max(rare_at).alias("last"))
+        words = [F.expr(f"bit_or(if({self.is_rare}, {bit}, 0L)) AS word{n}") for n, bit in enumerate(_TIME_BITS)]
+        observed = self.rows.observe(self._seen, F.min(rare_at).alias("first"), F.max(rare_at).alias("last"), *words)
         return observed.where(~F.col(self.is_rare)).drop(self.is_rare)
 
     def rare(self) -> DataFrame | None:
-        """Once that action has run, the rows that it set aside, if any. Only their span of time is read again."""
+        """Once that action has run, the rows that it set aside, if any.
+
+        Only their span of time is read again, and of that only the rows with a likely receive time are computed.
+        """
         rows = self.rows.where(self.is_rare).drop(self.is_rare)
         try:
-            first, last = self._seen.get.values()
+            first, last, *words = self._seen.get.values()
         except Py4JJavaError:
             # Spark forgets what a stage observed if the stage gave no row.
             return None if rows.isEmpty() else rows
         if first is None:
             return None
-        return rows.where(f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+        is_likely = " AND ".join(f"({bit} & {word}L) != 0" for bit, word in zip(_TIME_BITS, words, strict=True))
+        return rows.where(f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last}) AND {is_likely}")
 
 
 def with_documents(deliveries: DataFrame) -> DataFrame:

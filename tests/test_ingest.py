@@ -11,11 +11,12 @@ from hearthfeed.functions.addresses import AddressRule
 from hearthfeed.functions.validation import NO_FAULTS
 from hearthfeed.ingest.admission import MAX_BODY_BYTES, Gate
 from hearthfeed.ingest.batches import in_batches
-from hearthfeed.ingest.bodies import each_parsed, from_parsed
+from hearthfeed.ingest.bodies import SideOutput, each_parsed, from_parsed
 from hearthfeed.ingest.classify import classify
 from hearthfeed.ingest.feeds import NOTIFICATIONS, Feed
 from hearthfeed.ingest.merge import LISTING_TABLES
 from hearthfeed.ingest.value_rules import between, rule_violations
+from hearthfeed.operators.rows import with_column_once
 from hearthfeed.plans import ingest as jobs
 from hearthfeed.plans.ingest import backfill_snapshots, export_receipts, ingest_deliveries, log_deliveries
 from hearthfeed.plans.retention import enforce_payload_budget
@@ -229,6 +230,21 @@ def test_extreme_bodies_are_a_second_batch_that_keeps_its_place_in_arrival_order
     assert tuples_of(alone) == [(2,)]
 
 
+def test_the_second_pass_computes_hardly_more_than_the_rare_rows(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_rare(number):
+        computed.add(1)
+        return number % 250 == 0
+
+    rows = spark.range(5001).withColumn("received_at", F.timestamp_seconds("id"))
+    split = SideOutput(with_column_once(rows, "is_rare", is_rare("id")), "is_rare")
+    assert split.ordinary().count() == 4980 and computed.value == 5001
+    assert tuples_of(split.rare(), "id") == [(number,) for number in range(0, 5001, 250)]
+    assert computed.value - 5001 < 30
+
+
 def test_a_number_beyond_a_double_is_stored_as_null_however_large_its_body(spark, store):
     huge, deep = f'[1e999, -1.5E+0400 ,"Infinity", 1{"0" * 400}, "3e456,", 1e300', "[" * 2000 + "]" * 2000
     bodies = [f"{huge}]", f"{huge}, {deep}]", "1e999"]
