@@ -12,7 +12,7 @@ from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.bodies import SideOutput, with_documents
 from hearthfeed.ingest.feeds import NOTIFICATIONS
 from hearthfeed.operators.membership import with_likely_member
-from hearthfeed.operators.rows import with_column_once
+from hearthfeed.operators.rows import shared_scan, with_column_once
 from hearthfeed.schema.fields import json_paths
 from hearthfeed.schema.listing import EXPORT, LISTING
 from hearthfeed.workspace import materialize
@@ -31,7 +31,8 @@ def sent_fields(deliveries: DataFrame, gate: Gate = Gate()) -> DataFrame:
     more than once are known from their ids alone, and have totals of their own until the copies are merged.
     """
     repeated = deliveries.groupBy("delivery_id").count().where("count > 1")
-    parsed = with_documents(with_likely_member(gate.admit(deliveries), repeated, "delivery_id", "may_repeat"))
+    admitted = gate.admit(shared_scan(deliveries, "delivery_id"))
+    parsed = with_documents(with_likely_member(admitted, repeated, "delivery_id", "may_repeat"))
     walked = with_column_once(parsed, "walk", _walk("document"))
     bodies = SideOutput(walked.withColumn("is_rare", F.expr("is_extreme OR size(walk.next) > 0")), "is_rare")
     totals = materialize(_totals(bodies.ordinary().withColumn("places", F.col("walk.places"))))

@@ -28,6 +28,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(waves * cores) if waves < 4 else rows
 
 
+def shared_scan(rows: DataFrame, key: str, most_readers: int = 8) -> DataFrame:
+    """Like `spread`, but without a shuffle: several tasks read each split of a file, and each keeps its share by `key`.
+
+    This pays where a row takes far longer to work on than to read. A scan that fills the cores is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= 4 * cores:
+        return rows
+    # A Parquet row group goes whole to one split, so many splits may be empty.
+    busy = rows.groupBy(F.spark_partition_id()).count().count()
+    readers = min(cores // max(busy, 1), most_readers)
+    if readers < 2:
+        return rows
+    return union_all(rows.where(F.pmod(F.hash(key), F.lit(readers)) == reader) for reader in range(readers))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
