@@ -174,6 +174,7 @@ _ARGUMENTS = {
     "--event-hours": {"type": int, "help": "hours since received (default 24, 0 is off)"},
     "--max-listings": {"type": int, "help": "row cap for listings (default 0, off)"},
     "--max-events": {"type": int, "help": "row cap for unreferenced events (default 0, off)"},
+    "--marker-days": {"type": int, "help": "days that a deleted listing's old versions stay out (default 0, for ever)"},
     "--payload-bytes": {"type": int, "help": "budget for all payloads (default 8 GiB)"},
     "--name": {"required": True, "help": "the name under which the store records the migration"},
     "--add": {"type": _new_column, "action": "append", "required": True, "metavar": "TABLE:COLUMN:TYPE:FIELD"},
@@ -189,7 +190,7 @@ _ARGUMENTS = {
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _INTAKE = ("--store", "--data", "--allow", "--provider")
-_ROW_LIMITS = ("--listing-days", "--event-hours", "--max-listings", "--max-events")
+_ROW_LIMITS = ("--listing-days", "--event-hours", "--max-listings", "--max-events", "--marker-days")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | dict], tuple[str, ...]] = {
     init: ("--store", "--data"),
     ingest: (*_INTAKE, "--format", "--batch-rows"),

@@ -10,10 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import HOUR, as_utc, day_at, epoch_hour, micros
+from hearthfeed.functions.times import DAY, HOUR, as_utc, day_at, epoch_hour, micros
 from hearthfeed.operators.rows import row_counts
-from hearthfeed.retention.rules import RetentionPolicy, payload_sizes, payloads_to_clear, sweep_events, sweep_listings
-from hearthfeed.schema.tables import EVENTS, EXPORT_SIZES, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
+from hearthfeed.retention.rules import (
+    RetentionPolicy,
+    is_expired,
+    payload_sizes,
+    payloads_to_clear,
+    sweep_events,
+    sweep_listings,
+)
+from hearthfeed.schema.tables import ARRIVALS, EVENTS, EXPORT_SIZES, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
 from hearthfeed.sources.store import Draft, Store
 from hearthfeed.workspace import run_together, staged
 
@@ -39,8 +46,8 @@ def stage_retention(
 ) -> tuple[int, int]:
     """The writes of `run_retention`; returns how many listings and events they delete.
 
-    Listings go first, so an event that they free goes in the same run. Their arrival markers stay, so
-    that a repeat of an old version cannot bring them back. Only the buckets, and the hours of the log, that
+    Listings go first, so an event that they free goes in the same run. Their arrival markers stay for the policy's
+    `marker_days`, so that a repeat of an old version cannot bring them back. Only the buckets and hours that
     lose a row are written again. The days before that of the age limit keep little but the events that listings
     point at, so their hours are joined. `displaced` rows stand in for listings written after `now`, which stay.
     """
@@ -72,7 +79,14 @@ def stage_retention(
     def delete_children() -> None:
         _delete_orphans(draft, (IMAGES, PRICE_POINTS), staying.selectExpr("id AS classified_id"))
 
-    listings, events, _ = run_together(draft.store.spark, delete_listings, delete_events, delete_children)
+    def delete_markers() -> None:
+        if policy.marker_days and draft.has(ARRIVALS):
+            old = draft.read(ARRIVALS).where(is_expired("arrival.received_at", now, policy.marker_days * DAY))
+            with staged(old.select("id").join(staying, "id", "left_anti")) as spent:
+                draft.delete(ARRIVALS, spent)
+
+    deletions = delete_listings, delete_events, delete_children, delete_markers
+    listings, events, *_ = run_together(draft.store.spark, *deletions)
     return listings, events
 
 

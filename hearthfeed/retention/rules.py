@@ -19,13 +19,18 @@ from hearthfeed.workspace import staged
 
 @dataclass(frozen=True)
 class RetentionPolicy:
-    """How much the store keeps. Zero turns an age or a row cap off; the byte budget is always on."""
+    """How much the store keeps. Zero turns an age or a row cap off; the byte budget is always on.
+
+    A deleted listing leaves a marker that keeps its old versions out. The marker goes `marker_days` after the last
+    of them arrived, so that should be longer than any delivery may be delayed or replayed.
+    """
 
     listing_days: int = 7
     event_hours: int = 24
     max_listings: int = 0
     max_events: int = 0
     payload_bytes: int = 8 * 2**30
+    marker_days: int = 0
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():

@@ -7,6 +7,7 @@ import pytest
 from hearthfeed.audit.integrity import constraint_violations
 from hearthfeed.functions.times import hours_since
 from hearthfeed.plans import cycle
+from hearthfeed.plans.ingest import ingest_deliveries
 from hearthfeed.plans.repair import QUARANTINE, StoreBeyondRepairError, repair_store
 from hearthfeed.plans.retention import enforce_payload_budget, run_retention
 from hearthfeed.retention.rules import RetentionPolicy
@@ -231,3 +232,18 @@ def test_the_integrity_check_finds_each_kind_of_violation(spark):
 
 def stop(*args, **kwargs):
     raise KeyboardInterrupt
+
+
+def test_only_the_old_markers_of_deleted_listings_expire(spark, store):
+    unseen = {"meta.lastSeenAt": "2024-01-01T00:00:00Z"}
+    sent = [
+        delivery(1, document(1, unseen), received_at=at(days=-31)),
+        delivery(2, document(2, unseen), received_at=at(days=-30)),
+        delivery(3, document(3), received_at=at(days=-31)),
+    ]
+    ingest_deliveries(store, frame(spark, DELIVERIES, sent))
+    run_retention(store, NOW, RetentionPolicy(marker_days=30))
+    assert tuples_of(store.snapshot().read(ARRIVALS), "id") == [(uid(2),), (uid(3),)]
+
+    replayed = ingest_deliveries(store, frame(spark, DELIVERIES, sent))
+    assert tuples_of(replayed.read(LISTINGS), "id") == [(uid(1),), (uid(3),)]
