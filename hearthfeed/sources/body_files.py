@@ -7,13 +7,14 @@ that Spark would take for it, such as `s3a://bucket/spool`.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def list_spool_folder(spark: SparkSession, folder: str, percent_encoded: bool =
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(location)
         for parent in (path or root for batch in batches for path in batch["path"].to_pylist()):
-            found = (entry for entry in files.get_file_info(FileSelector(parent)) if entry.type != FileType.NotFound)
+            found = (entry for entry in folder_entries(files, parent) if entry.type != FileType.NotFound)
             for entries in batched(found, _ENTRIES_PER_BATCH):
                 yield pa.record_batch(
                     {
@@ -67,6 +68,16 @@ def list_spool_folder(spark: SparkSession, folder: str, percent_encoded: bool =
     return listed.selectExpr("path", "size", "timestamp_millis(millis) AS modified_at", "file_name", "feed")
 
 
+def folder_entries(files: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What a folder holds. A mounted one is read a page at a time; Arrow lists any other whole."""
+    if not isinstance(files, LocalFileSystem):
+        yield from files.get_file_info(FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for page in batched(entries, _ENTRIES_PER_BATCH):
+            yield from files.get_file_info([entry.path for entry in page])
+
+
 def read_files(listed: DataFrame, folder: str) -> DataFrame:
     """Rows of `list_spool_folder` with each file's `content`."""
     spark = listed.sparkSession

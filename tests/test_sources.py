@@ -4,14 +4,14 @@ import math
 import os
 
 import pytest
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem, SubTreeFileSystem
 
 from hearthfeed.files import arrow_uri
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.plans.ingest import ingest_deliveries
 from hearthfeed.plans.spool import catch_up_spool
 from hearthfeed.schema.tables import DELIVERIES, EVENTS, LISTINGS, STORED_TABLES
-from hearthfeed.sources import jdbc
+from hearthfeed.sources import body_files, jdbc
 from hearthfeed.sources.json_lines import read_json_lines, stream_json_lines, write_json_lines
 from hearthfeed.sources.queries import jdbc_publish, table_scan
 from hearthfeed.sources.store import working_store
@@ -176,3 +176,23 @@ def test_a_load_with_the_wrong_row_count_is_repeated_and_never_published(spark,
             patch.setattr(jdbc, "_query", lambda *args: next(counts))
             jdbc.publish(second.snapshot(), database, [EVENTS])
         assert tuples_of(jdbc.read_published(spark, database, EVENTS), "id") == [(uid(9002),)]
+
+
+def test_a_mounted_folder_is_listed_a_page_at_a_time(tmp_path, monkeypatch):
+    pages = []
+
+    class Watched(LocalFileSystem):
+        def get_file_info(self, paths):
+            pages.append(len(paths))
+            return super().get_file_info(paths)
+
+    def described(entries):
+        return sorted((entry.base_name, entry.type, entry.size, entry.mtime_ns) for entry in entries)
+
+    for number in range(6):
+        (tmp_path / f".{number}.json").write_bytes(bytes(number))
+    (tmp_path / "feed").mkdir()
+    monkeypatch.setattr(body_files, "_ENTRIES_PER_BATCH", 3)
+    whole = described(LocalFileSystem().get_file_info(FileSelector(str(tmp_path))))
+    assert described(body_files.folder_entries(Watched(), str(tmp_path))) == whole and pages == [3, 3, 1]
+    assert described(body_files.folder_entries(SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "")) == whole
