@@ -14,8 +14,8 @@ from hearthfeed.llm.spans import concatenated_ranges
 
 # In radians. Taking an arc cosine near 1, storing it in 32 bits and adding two of them errs a hundred times less.
 _ANGLE_SLACK = 2e-4
-# Covers the rounding of the norms, of the cosine and of their product.
-_COSINE_SLACK = 1e-9
+# Covers the rounding of the norms, of a cosine taken in 32 bits and of their product.
+_COSINE_SLACK = 1e-6
 _FITTING_ROUNDS = 8
 
 
@@ -59,8 +59,10 @@ def angles_to(directions: np.ndarray, vectors: np.ndarray, norms: np.ndarray) ->
 def score_bounds(own: np.ndarray, own_norm: float, angles: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, ...]:
     """Integers below and above the inner products of one vector with others, which are the columns of `angles`."""
     own = own[:, None]
-    nearest = np.abs(angles - own).max(axis=0).astype(np.float64) - _ANGLE_SLACK
-    farthest = np.pi - np.abs(angles + (own - np.float32(np.pi))).max(axis=0).astype(np.float64) + _ANGLE_SLACK
+    gaps = angles - own
+    nearest = np.abs(gaps, out=gaps).max(axis=0) - _ANGLE_SLACK
+    np.add(angles, own - np.pi, out=gaps)
+    farthest = np.pi - np.abs(gaps, out=gaps).max(axis=0) + _ANGLE_SLACK
     lengths = own_norm * norms
     low = np.floor(lengths * (np.cos(np.minimum(farthest, np.pi)) - _COSINE_SLACK))
     high = np.ceil(lengths * (np.cos(np.maximum(nearest, 0)) + _COSINE_SLACK))

@@ -70,13 +70,15 @@ class Vectors:
         columns = [{name: table[name].combine_chunks() for name in table.column_names} for table in tables]
         width = min(widest(each["vector"]) for each in columns)
         codes = pa.chunked_array([each["label"] for each in columns]).dictionary_encode().chunks
+        # No score, and no part of its sum, exceeds the product of two norms.
+        is_short = all(each["norm"].to_numpy().max(initial=0) < 2**15 for each in columns)
         for each, labels in zip(columns, codes, strict=True):
             angles = each["angles"].flatten().to_numpy().reshape(len(labels), -1).T.copy()
-            values = as_matrix(each["vector"], width)
+            values = as_matrix(each["vector"], width).astype(np.int32 if is_short else np.int64, copy=False)
             yield cls(each["vec_id"].to_numpy(), labels.indices.to_numpy(), values, each["norm"].to_numpy(), angles)
 
     def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-        return self.values[rows] @ anchor
+        return np.einsum("ij,j->i", self.values.take(rows, axis=0), anchor).astype(np.int64)
 
 
 Search = Callable[[pa.Table, pa.Table, Mining], Iterator[tuple]]
@@ -145,26 +147,42 @@ def best_alike(tile: pa.Table, block: pa.Table, mining: Mining) -> Iterator[tupl
         alike = np.flatnonzero((rows.labels == anchors.labels[at]) & (rows.ids != anchor_id))
         if len(alike) > mining.positives:
             low, high = score_bounds(anchors.angles[:, at], anchors.norms[at], rows.angles[:, alike], rows.norms[alike])
-            alike = alike[high >= np.partition(low, -mining.positives)[-mining.positives]]
+            alike = alike[high >= _reached_by(low, mining.positives)]
         for found in _first(rows.ids[alike], rows.scores(alike, anchors.values[at]), mining.positives):
             yield anchor_id, *found
 
 
 def best_in_windows(tile: pa.Table, block: pa.Table, mining: Mining) -> Iterator[tuple]:
-    """(anchor, positive, its score, row, score) for each pair's best rows of other labels in one block."""
+    """(anchor, positive, its score, row, score) for each pair's best rows of other labels in one block.
+
+    Only the top of a window is wanted. So its floor is raised to the score that enough rows are sure to reach
+    without leaving any of the anchor's windows at the top.
+    """
     anchors, rows = Vectors.of(tile, block)
     for at, pairs in enumerate(tile["pairs"].to_pylist()):
-        windows = {tuple(pair.values()): mining.window(pair["positive_score"]) for pair in pairs}
+        spans = {tuple(pair.values()): mining.window(pair["positive_score"]) for pair in pairs}
+        windows = {pair: (least, most) for pair, (least, most) in spans.items() if least <= most}
+        if not windows:
+            continue
         low, high = score_bounds(anchors.angles[:, at], anchors.norms[at], rows.angles, rows.norms)
-        overlaps = [np.maximum(low, least) <= np.minimum(high, most) for least, most in windows.values()]
-        possible = np.flatnonzero(np.any(overlaps, axis=0) & (rows.labels != anchors.labels[at]))
-        ids, scores = rows.ids[possible], rows.scores(possible, anchors.values[at])
+        is_other, lowest_top = rows.labels != anchors.labels[at], min(most for _, most in windows.values())
+        floor = _reached_by(low[is_other & (high <= lowest_top)], mining.negatives)
+        overlaps = [(high >= max(least, floor)) & (low <= most) for least, most in windows.values()]
+        possible = np.flatnonzero(np.any(overlaps, axis=0) & is_other)
+        scores = rows.scores(possible, anchors.values[at])
+        contends = scores >= _reached_by(scores[scores <= lowest_top], mining.negatives)
+        ids, scores = rows.ids[possible[contends]], scores[contends]
         for pair, (least, most) in windows.items():
             inside = (least <= scores) & (scores <= most)
             for found in _first(ids[inside], scores[inside], mining.negatives):
                 yield *pair, *found
 
 
+def _reached_by(scores: np.ndarray, count: int) -> int:
+    """The highest value that `count` of the scores reach; the lowest integer if there are fewer."""
+    return int(np.partition(scores, -count)[-count]) if len(scores) >= count else np.iinfo(np.int64).min
+
+
 def _first(ids: np.ndarray, scores: np.ndarray, count: int) -> Iterator[tuple]:
     best = np.lexsort((ids, -scores))[:count]
     return zip(ids[best], scores[best], strict=True)

@@ -74,6 +74,25 @@ def test_most_clustered_rows_are_never_scored(spark, monkeypatch):
     assert len(found) == 3 * 1200 and sum(scored) < 0.25 * 1200**2
 
 
+def test_rows_low_in_a_window_are_not_scored_when_enough_are_surely_above_them(spark, monkeypatch):
+    turns = np.linspace(0, 2 * np.pi, 1000, endpoint=False)
+    circle = [(n, [math.cos(turn), math.sin(turn)], str(n % 2)) for n, turn in enumerate(turns)]
+    index = angle_index(embeddings(spark, circle), F.lit(True)).toArrow()
+    pairs = [[{"anchor_id": n, "positive_id": n, "positive_score": 256**2}] for n in index["vec_id"].to_pylist()]
+    scored, scores = [], Vectors.scores
+    monkeypatch.setattr(Vectors, "scores", lambda self, rows, own: scored.append(len(rows)) or scores(self, rows, own))
+    found = list(best_in_windows(index.append_column("pairs", pa.array(pairs)), index, Mining()))
+    # Over a hundred rows of the other label lie inside each window. Some above it have loose bounds.
+    assert len(found) == 3 * 1000 and max(scored) < 25
+    assert tuples_of(mine_hard_negatives(embeddings(spark, circle), F.expr(EVERY_FIFTH))) == by_scoring_all(circle)
+
+
+def test_scores_beyond_32_bits_are_exact(spark):
+    rows = [(n, [x * (900 if n % 3 else 100) for x in vector], label) for n, vector, label in clustered(120, 0.1)]
+    found = tuples_of(mine_hard_negatives(embeddings(spark, rows), F.expr(EVERY_FIFTH), Mining(block_rows=40)))
+    assert found == by_scoring_all(rows) and max(row[5] for row in found) > 2**32
+
+
 def test_ties_zero_scores_and_the_ends_of_a_window_when_a_third_of_the_rows_are_equal(spark):
     random = np.random.default_rng(3)
     vectors = [[2.0, 0.0, 1.0] if n % 3 == 0 else random.integers(-2, 3, 3).astype(float).tolist() for n in range(150)]
