@@ -17,7 +17,7 @@ from hearthfeed.llm.encoding import tokenizer_definition
 from hearthfeed.llm.frames import written
 from hearthfeed.llm.line_dedup import delete_copied_lines
 from hearthfeed.llm.mixing import cycled_weights, mix_sources
-from hearthfeed.llm.near_duplicates import drop_near_duplicates
+from hearthfeed.llm.near_duplicates import Similarity, drop_near_duplicates
 from hearthfeed.llm.packing import pack_documents
 from hearthfeed.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, read_corpus_table
 from hearthfeed.llm.repetition import drop_repetitive
@@ -35,12 +35,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines copied from earlier documents, and drop the remnants that this leaves.
 
-    A remnant has fewer words than the quality rules ask for, or has lost three quarters of its text. It was a
-    near copy, which the next stage could no longer recognise.
+    A remnant was a near duplicate of a document that it copied from, which the next stage could no longer
+    recognise. Or it has fewer words than the quality rules ask for, or has lost three quarters of its text.
     """
 
     def without_remnants(rows: DataFrame) -> DataFrame:
-        cut = delete_copied_lines(rows.withColumn("bytes_before", F.octet_length("text")))
+        cut = delete_copied_lines(rows.withColumn("bytes_before", F.octet_length("text")), whole_from=Similarity())
         has_words = F.col("text").rlike(rf"\A(?:[{BLANKS}]*+[^{BLANKS}]++){{{FEWEST_WORDS}}}")
         is_own = F.octet_length("text") > (1 - COPIED_SHARE) * F.col("bytes_before")
         return cut.where((F.size("deleted_lines") == 0) | (has_words & is_own))

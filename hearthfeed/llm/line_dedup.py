@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthfeed.functions.sql import let_sql
 from hearthfeed.llm.frames import Batches, boxed, join_verdicts, map_groups, on_all_cores, unboxed, utf8, written
+from hearthfeed.llm.near_copies import confirm_near_copies
+from hearthfeed.llm.near_duplicates import Similarity
 from hearthfeed.llm.patience import Places, align, blocks_of, places_of
 from hearthfeed.llm.spans import ROLL, bounds_of, lines_of, text_slices, words_of
 from hearthfeed.operators.ranking import top_per_key
@@ -34,7 +36,9 @@ _COPIES = pa.schema({"key": pa.int64(), "source": pa.int64(), "held_first": pa.b
 _EDITS = pa.schema({"key": pa.int64(), "deleted": pa.list_(pa.int32()), "copied_from": pa.list_(pa.int64())})
 
 
-def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words: int = 20) -> DataFrame:
+def delete_copied_lines(
+    docs: DataFrame, *, rare_in: int = 16, min_overlap_words: int = 20, whole_from: Similarity | None = None
+) -> DataFrame:
     """`docs` with what is left of each `text`, its `deleted_lines` (from 0) and the ids it was `copied_from`.
 
     A block is a run of aligned lines without a gap in either document. It counts as copied if it holds
@@ -47,6 +51,9 @@ def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words
     white space around them. A document that merely passed on lines which earlier sources account for is not named
     in `copied_from`.
 
+    A near copy would keep just its edited lines, which no longer resemble the original. Given `whole_from`, a
+    document that is at least so similar to one that it copied from loses all its lines instead.
+
     Smaller ids are earlier, null ids come last, and a hash orders different texts under one id. Rows
     equal in id and text are one document and fare alike. Every row is returned: null and empty texts
     unchanged, a whole copy with an empty text. Texts of any length are compared whole, and an empty table
@@ -62,6 +69,8 @@ def delete_copied_lines(docs: DataFrame, *, rare_in: int = 16, min_overlap_words
     outlined = texts.select("key", "doc_id", outline("text").alias("outline")).select("key", "doc_id", "outline.*")
     outlines = written(outlined.dropDuplicates(["key"]))
     edits = written(_edits(_copies(outlines, written(_pairs(outlines, rare_in)), min_overlap_words)))
+    if whole_from is not None:
+        edits = written(_with_near_copies_whole(edits, texts, outlines, whole_from))
 
     staying = "transform(array_except(sequence(0, size(lines) - 1), deleted), number -> lines[number])"
     left = F.expr(let_sql("lines", r"split(row.text, '\n')", staying))
@@ -220,5 +229,13 @@ def _edits(copies: DataFrame) -> DataFrame:
     return map_groups(earliest_first, "key", combine, from_arrow_schema(_EDITS).simpleString())
 
 
+def _with_near_copies_whole(edits: DataFrame, texts: DataFrame, outlines: DataFrame, least: Similarity) -> DataFrame:
+    counted = written(edits.join(outlines.select("key", "doc_id", F.size("lines").alias("n_lines")), "key"))
+    claims = counted.where("size(deleted) < n_lines").select("key", "doc_id", F.explode("copied_from").alias("source"))
+    wholes = confirm_near_copies(texts, claims, least).withColumn("is_whole", F.lit(True))
+    deleted = "if(is_whole, sequence(0, n_lines - 1), deleted) AS deleted"
+    return counted.join(wholes, "key", "left").selectExpr("key", deleted, "copied_from")
+
+
 def _rows_of(batches: Batches) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
