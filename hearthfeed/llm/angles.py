@@ -1,22 +1,30 @@
-"""Bound inner products by the angles that vectors make with a few reference directions.
+"""Bound inner products by the angles that vectors make with reference directions.
 
-Angles obey the triangle inequality. Vectors at angles a and b from one direction are at least |a - b| apart,
-and at most a + b, or 2π - (a + b) the other way round. The cosines of the tightest such limits, times both
-norms, enclose the inner product.
+Angles obey the triangle inequality. Vectors at angles a and b from one direction have a cosine between
+cos(a + b) and cos(a - b), that is, within sin a sin b of cos a cos b. The sines measure what is left of the
+vectors beside the direction, and the inequality holds again for these rests and a second direction at right
+angles to the first. So every further direction narrows the interval, down to
+
+    sum of (cos a_i cos b_i) ± sin A sin B,
+
+where A and B are the angles to the space that the directions span. Times both norms, that encloses the inner product.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 from hearthfeed.llm.spans import concatenated_ranges
 
-# In radians. Taking an arc cosine near 1, storing it in 32 bits and adding two of them errs a hundred times less.
-_ANGLE_SLACK = 2e-4
-# Covers the rounding of the norms, of a cosine taken in 32 bits and of their product.
-_COSINE_SLACK = 1e-6
-_FITTING_ROUNDS = 8
+EXPLAINED_SHARE = 0.85
+
+# A cosine interval is widened by this for each angle, which is stored, turned back and summed in 32 bits,
+# and by a few times more for the norms and the last sums.
+_SLACK = 1e-6
+_OTHER_ROUNDINGS = 8
 
 
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -32,42 +40,43 @@ def widest(vectors: pa.ListArray) -> int:
     return int(vectors.value_lengths().to_numpy().max(initial=1))
 
 
-def reference_directions(sample: np.ndarray, count: int) -> np.ndarray:
-    """Unit vectors at the centres of the sample's clusters: spherical k-means from a farthest-first start.
+def reference_directions(sample: np.ndarray, most: int, explained: float = EXPLAINED_SHARE) -> np.ndarray:
+    """Unit vectors at right angles: the fewest principal axes that hold the share `explained` of the sample.
 
-    Any directions give true bounds, but one gives tight bounds only for the vectors near it.
+    Any such directions give true bounds. These leave a typical cosine open by 1 - `explained` either way,
+    unless that would take more than `most` of them.
     """
-    points = _unit(sample[sample.any(axis=1)].astype(np.float64))
+    points = sample[sample.any(axis=1)].astype(np.float64)
     if not len(points):
         return np.eye(1, sample.shape[1])
-    directions = points[:1]
-    while len(directions) < min(count, len(points)):
-        directions = np.vstack([directions, points[(points @ directions.T).max(axis=1).argmin()]])
-    for _ in range(_FITTING_ROUNDS):
-        sums = np.zeros_like(directions)
-        np.add.at(sums, (points @ directions.T).argmax(axis=1), points)
-        directions = _unit(np.where(sums.any(axis=1, keepdims=True), sums, directions))
-    return directions
+    _, lengths, axes = np.linalg.svd(points / np.linalg.norm(points, axis=1, keepdims=True), full_matrices=False)
+    needed = np.searchsorted(np.cumsum(lengths**2), explained * len(points)) + 1
+    return axes[: min(needed, most)]
 
 
 def angles_to(directions: np.ndarray, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    """A row of angles for each vector. Those of a zero vector mean nothing, and its norm cancels them."""
+    """A row for each vector: its angle to each direction, and last that to the space which they span.
+
+    Those of a zero vector mean nothing, and its norm cancels them.
+    """
     cosines = vectors @ directions.T / np.maximum(norms, 1)[:, None]
+    cosines = np.column_stack([cosines, np.linalg.norm(cosines, axis=1)])
     return np.arccos(np.clip(cosines, -1, 1)).astype(np.float32)
 
 
-def score_bounds(own: np.ndarray, own_norm: float, angles: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Integers below and above the inner products of one vector with others, which are the columns of `angles`."""
-    own = own[:, None]
-    gaps = angles - own
-    nearest = np.abs(gaps, out=gaps).max(axis=0) - _ANGLE_SLACK
-    np.add(angles, own - np.pi, out=gaps)
-    farthest = np.pi - np.abs(gaps, out=gaps).max(axis=0) + _ANGLE_SLACK
-    lengths = own_norm * norms
-    low = np.floor(lengths * (np.cos(np.minimum(farthest, np.pi)) - _COSINE_SLACK))
-    high = np.ceil(lengths * (np.cos(np.maximum(nearest, 0)) + _COSINE_SLACK))
-    return low.astype(np.int64), high.astype(np.int64)
+def score_bounds(
+    own: np.ndarray, own_norms: np.ndarray, angles: np.ndarray, norms: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Integers below and above inner products: a row for each vector of `own`, a column for each of `angles`.
+
+    In both arguments a vector's angles are a column.
+    """
+    mine, theirs = _legs(own, own_norms), _legs(angles, norms)
+    centre, radius = mine[:-2].T @ theirs[:-2], mine[-2:].T @ theirs[-2:]
+    return np.floor(centre - radius).astype(np.int64), np.ceil(centre + radius).astype(np.int64)
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _legs(angles: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """How far each vector reaches along each direction, then beside them all, and last its part of the slack."""
+    slack = np.full_like(angles[-1:], math.sqrt(_SLACK * (len(angles) + _OTHER_ROUNDINGS)))
+    return np.concatenate([np.cos(angles[:-1]), np.sin(angles[-1:]), slack]) * np.float32(norms)

@@ -1,6 +1,6 @@
 """Mine hard negatives for contrastive training: rows of another label that score almost as well as a positive.
 
-Every vector is stored with its norm and its angles to a few reference directions. Rows are dealt into blocks
+Every vector is stored with its norm and its angles to some reference directions. Rows are dealt into blocks
 and anchors into tiles, both of bounded size, and a task takes one tile against one block. There the angles
 bound each row's score, and only a row whose bounds overlap a wanted window of scores is scored, in integers.
 The bounds are safe, so the result is that of scoring every row.
@@ -17,21 +17,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.llm.angles import angles_to, as_matrix, reference_directions, score_bounds, widest
+from hearthfeed.llm.angles import EXPLAINED_SHARE, angles_to, as_matrix, reference_directions, score_bounds, widest
 from hearthfeed.llm.frames import written
 from hearthfeed.operators.ranking import top_per_key
 from hearthfeed.operators.rows import with_column_once
 
 # Two vectors whose squared norms are below this cannot have an inner product beyond 64 bits.
 _MOST_SQUARED_NORM = 2.0**62
+_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+# The bounds of so many anchors are held at once.
+_ANCHORS_AT_ONCE = 32
+# So many rows are scored for each one wanted, to learn which score the others have to reach.
+_PROBES = 4
+
+Bounds = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Mining:
     """An anchor has `positives`, and each of those has `negatives` between two percentages of its score.
 
-    A component x counts as floor(`scale` * x). The other settings change only the cost: the `directions` are
-    fitted to at most `sample_rows` vectors, and blocks and tiles have about `block_rows` rows.
+    A component x counts as floor(`scale` * x). The other settings change only the cost. Up to `directions`
+    are fitted to at most `sample_rows` vectors, until they hold the share `explained` of them; a higher share
+    stores more angles and scores fewer rows. Blocks and tiles have about `block_rows` rows.
     """
 
     positives: int = 5
@@ -39,9 +47,10 @@ class Mining:
     least_percent: int = 50
     most_percent: int = 95
     scale: int = 256
-    directions: int = 16
+    directions: int = 256
     sample_rows: int = 4096
     block_rows: int = 4096
+    explained: float = EXPLAINED_SHARE
 
     def __post_init__(self) -> None:
         if min(self.positives, self.negatives, self.scale, self.directions, self.sample_rows, self.block_rows) < 1:
@@ -80,6 +89,32 @@ class Vectors:
     def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
         return np.einsum("ij,j->i", self.values.take(rows, axis=0), anchor).astype(np.int64)
 
+    def bounds(self, anchors: Vectors) -> Iterator[Bounds]:
+        """For each anchor in turn, the lowest and the highest score that each row can have."""
+        for start in range(0, len(anchors.ids), _ANCHORS_AT_ONCE):
+            some = slice(start, start + _ANCHORS_AT_ONCE)
+            lows, highs = score_bounds(anchors.angles[:, some], anchors.norms[some], self.angles, self.norms)
+            yield from zip(lows, highs, strict=True)
+
+    def contenders(
+        self, anchor: np.ndarray, bounds: Bounds, is_possible: np.ndarray, count: int, top: int = _HIGHEST
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the possible rows, except those that `count` others beat without exceeding `top`.
+
+        The floor that a row has to reach rises twice before it is scored: to what enough rows are sure to
+        reach by their bounds, and then to what the likeliest few do reach.
+        """
+        low, high = bounds
+        rows = np.flatnonzero(is_possible & (high >= _reached_by(low[is_possible & (high <= top)], count)))
+        if len(rows) > (probes := _PROBES * count):
+            middles = low[rows] // 2 + high[rows] // 2
+            likeliest = np.argpartition(np.where(middles <= top, middles, _LOWEST), -probes)[-probes:]
+            probed = self.scores(rows[likeliest], anchor)
+            rows = rows[high[rows] >= _reached_by(probed[probed <= top], count)]
+        scores = self.scores(rows, anchor)
+        contends = scores >= _reached_by(scores[scores <= top], count)
+        return self.ids[rows[contends]], scores[contends]
+
 
 Search = Callable[[pa.Table, pa.Table, Mining], Iterator[tuple]]
 
@@ -131,47 +166,37 @@ def angle_index(embeddings: DataFrame, is_anchor: Column, mining: Mining = Minin
     @F.arrow_udf("array<float>")
     def measure(vectors: pa.Array, norms: pa.Array) -> pa.Array:
         angles = angles_to(directions, as_matrix(vectors, directions.shape[1]), norms.to_numpy())
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(directions), angles.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * angles.shape[1], angles.ravel())
 
     rows = top_per_key(_quantized(embeddings, is_anchor, mining), ["vec_id"], ["label", "vector", F.desc("asks")], 1)
     return rows.drop("rank").withColumn("angles", measure("vector", "norm"))
 
 
 def best_alike(tile: pa.Table, block: pa.Table, mining: Mining) -> Iterator[tuple]:
-    """(anchor, row, score) for each anchor's best rows of its own label in one block.
-
-    The window is open at the top. Its floor is the score that enough rows are sure to reach.
-    """
+    """(anchor, row, score) for each anchor's best rows of its own label in one block. The window is open at the top."""
     anchors, rows = Vectors.of(tile, block)
-    for at, anchor_id in enumerate(anchors.ids):
-        alike = np.flatnonzero((rows.labels == anchors.labels[at]) & (rows.ids != anchor_id))
-        if len(alike) > mining.positives:
-            low, high = score_bounds(anchors.angles[:, at], anchors.norms[at], rows.angles[:, alike], rows.norms[alike])
-            alike = alike[high >= _reached_by(low, mining.positives)]
-        for found in _first(rows.ids[alike], rows.scores(alike, anchors.values[at]), mining.positives):
-            yield anchor_id, *found
+    for at, bounds in enumerate(rows.bounds(anchors)):
+        is_alike = (rows.labels == anchors.labels[at]) & (rows.ids != anchors.ids[at])
+        ids, scores = rows.contenders(anchors.values[at], bounds, is_alike, mining.positives)
+        for found in _first(ids, scores, mining.positives):
+            yield anchors.ids[at], *found
 
 
 def best_in_windows(tile: pa.Table, block: pa.Table, mining: Mining) -> Iterator[tuple]:
     """(anchor, positive, its score, row, score) for each pair's best rows of other labels in one block.
 
-    Only the top of a window is wanted. So its floor is raised to the score that enough rows are sure to reach
-    without leaving any of the anchor's windows at the top.
+    Only the top of a window is wanted. So a row is passed over once enough others beat it without leaving any
+    of the anchor's windows at the top.
     """
     anchors, rows = Vectors.of(tile, block)
-    for at, pairs in enumerate(tile["pairs"].to_pylist()):
+    for at, (pairs, (low, high)) in enumerate(zip(tile["pairs"].to_pylist(), rows.bounds(anchors), strict=True)):
         spans = {tuple(pair.values()): mining.window(pair["positive_score"]) for pair in pairs}
         windows = {pair: (least, most) for pair, (least, most) in spans.items() if least <= most}
         if not windows:
             continue
-        low, high = score_bounds(anchors.angles[:, at], anchors.norms[at], rows.angles, rows.norms)
-        is_other, lowest_top = rows.labels != anchors.labels[at], min(most for _, most in windows.values())
-        floor = _reached_by(low[is_other & (high <= lowest_top)], mining.negatives)
-        overlaps = [(high >= max(least, floor)) & (low <= most) for least, most in windows.values()]
-        possible = np.flatnonzero(np.any(overlaps, axis=0) & is_other)
-        scores = rows.scores(possible, anchors.values[at])
-        contends = scores >= _reached_by(scores[scores <= lowest_top], mining.negatives)
-        ids, scores = rows.ids[possible[contends]], scores[contends]
+        overlaps = np.any([(high >= least) & (low <= most) for least, most in windows.values()], axis=0)
+        is_possible, top = overlaps & (rows.labels != anchors.labels[at]), min(most for _, most in windows.values())
+        ids, scores = rows.contenders(anchors.values[at], (low, high), is_possible, mining.negatives, top)
         for pair, (least, most) in windows.items():
             inside = (least <= scores) & (scores <= most)
             for found in _first(ids[inside], scores[inside], mining.negatives):
@@ -180,7 +205,7 @@ def best_in_windows(tile: pa.Table, block: pa.Table, mining: Mining) -> Iterator
 
 def _reached_by(scores: np.ndarray, count: int) -> int:
     """The highest value that `count` of the scores reach; the lowest integer if there are fewer."""
-    return int(np.partition(scores, -count)[-count]) if len(scores) >= count else np.iinfo(np.int64).min
+    return int(np.partition(scores, -count)[-count]) if len(scores) >= count else _LOWEST
 
 
 def _first(ids: np.ndarray, scores: np.ndarray, count: int) -> Iterator[tuple]:
@@ -194,8 +219,10 @@ def _quantized(embeddings: DataFrame, is_anchor: Column, mining: Mining) -> Data
     vector = F.when(is_finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * mining.scale)))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector.alias("vector"), is_anchor.alias("asks"))
-    usable = with_column_once(rows.dropna(subset=["vec_id", "label"]), "norm", F.sqrt(squares))
-    return usable.where(F.col("norm") < math.sqrt(_MOST_SQUARED_NORM))
+    measured = with_column_once(rows.dropna(subset=["vec_id", "label"]), "norm", F.sqrt(squares))
+    usable = measured.where(F.col("norm") < math.sqrt(_MOST_SQUARED_NORM))
+    # No component exceeds the norm, so 32 bits hold it.
+    return usable.withColumn("vector", F.col("vector").cast("array<int>"))
 
 
 def _dealt(rows: DataFrame, own: str, count: int, other: str, other_count: int) -> DataFrame:

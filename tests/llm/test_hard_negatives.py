@@ -58,6 +58,27 @@ def test_bounds_enclose_the_score_even_of_parallel_opposite_and_zero_vectors(see
         assert (low <= vectors @ vector).all() and (vectors @ vector <= high).all()
 
 
+def test_one_direction_gives_the_triangle_inequality_and_each_further_one_narrows_it():
+    vectors = np.random.default_rng(1).integers(-999, 1000, (50, 12))
+    norms, axes = np.linalg.norm(vectors, axis=1), reference_directions(vectors, 12, explained=1.0)
+    angles = [angles_to(axes[:count], vectors, norms).T for count in range(1, 13)]
+    lows, highs = np.stack([score_bounds(each, norms, each, norms) for each in angles], 1) / np.outer(norms, norms)
+    first = angles[0][0]
+    assert np.allclose([lows[0], highs[0]], np.cos([first + first[:, None], first - first[:, None]]), atol=1e-4)
+    assert np.diff(lows, axis=0).min() > -1e-4 and np.diff(highs, axis=0).max() < 1e-4
+    assert (highs[-1] - lows[-1]).max() < 1e-4
+
+
+@pytest.mark.parametrize("width", [2, 64, 256])
+def test_rounding_breaks_no_bound_when_the_directions_leave_nothing_open(width):
+    some = np.random.default_rng(width).integers(-(10**8), 10**8, (300, width))
+    vectors = np.vstack([some, -some, some + 1])
+    norms = np.linalg.norm(vectors, axis=1)
+    angles = angles_to(reference_directions(some, width, explained=1.0), vectors, norms).T
+    (low, high), scores = score_bounds(angles, norms, angles, norms), vectors @ vectors.T
+    assert (low <= scores).all() and (scores <= high).all()
+
+
 @pytest.mark.parametrize("noise", [0.02, 1.0])
 def test_any_blocks_and_tiles_give_the_result_of_scoring_every_row(spark, noise):
     rows, mining = clustered(600, noise), Mining(block_rows=50, sample_rows=200)
@@ -74,6 +95,17 @@ def test_most_clustered_rows_are_never_scored(spark, monkeypatch):
     assert len(found) == 3 * 1200 and sum(scored) < 0.25 * 1200**2
 
 
+def test_most_rows_without_any_clusters_are_never_scored_either(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(3000, 64)) / 8
+    rows = [(n, vector, str(n % 10)) for n, vector in enumerate(vectors.tolist())]
+    index = angle_index(embeddings(spark, rows), F.lit(True)).toArrow()
+    pairs = [[{"anchor_id": n, "positive_id": n, "positive_score": 25_000}] for n in index["vec_id"][:100].to_pylist()]
+    scored, scores = [], Vectors.scores
+    monkeypatch.setattr(Vectors, "scores", lambda self, rows, own: scored.append(len(rows)) or scores(self, rows, own))
+    found = list(best_in_windows(index[:100].append_column("pairs", pa.array(pairs)), index, Mining()))
+    assert len(found) == 3 * 100 and sum(scored) < 0.1 * 100 * 3000 and len(index["angles"][0]) < 64
+
+
 def test_rows_low_in_a_window_are_not_scored_when_enough_are_surely_above_them(spark, monkeypatch):
     turns = np.linspace(0, 2 * np.pi, 1000, endpoint=False)
     circle = [(n, [math.cos(turn), math.sin(turn)], str(n % 2)) for n, turn in enumerate(turns)]
