@@ -34,11 +34,15 @@ ROW_BYTES = 128
 
 @dataclass(frozen=True)
 class Keys:
-    """Values of a table's merge key, with their `count` and the `hashes` that tell their buckets."""
+    """Values of a table's merge key, with their `count` and the `hashes` that tell their buckets.
+
+    No value occurs more often than `most_alike`.
+    """
 
     rows: DataFrame
     count: int
     hashes: frozenset[int]
+    most_alike: int
 
     @classmethod
     def of(cls, table: Table, *frames: DataFrame) -> Keys:
@@ -46,13 +50,23 @@ class Keys:
         types = {column.name: column.type for column in table.attributes}
         rows = union_all(frame.select(*(F.col(key).cast(types[key]) for key in table.merge_key)) for frame in frames)
         tallies = dict(rows.groupBy(bucket_of(table, MOST_BUCKETS)).count().collect())
-        return cls(rows, sum(tallies.values()), frozenset(tallies))
+        return cls(rows, sum(tallies.values()), frozenset(tallies), max(tallies.values(), default=0))
 
     def buckets(self, buckets: int) -> set[int]:
         return {hashed % buckets for hashed in self.hashes}
 
+    def has_hot_key(self, buckets: int) -> bool:
+        """Whether one key alone has more rows than one of so many tasks should take."""
+        return self.most_alike > max(BUCKET_BYTES / ROW_BYTES, self.count / buckets)
+
     def beside(self, buckets: int) -> DataFrame:
-        """Each key once, in one task per bucket, as the side of a join that is held in memory."""
+        """Each key once, in one task per bucket, as the side of a join that is held in memory.
+
+        Repeats are dropped after that one shuffle. Those of a hot key would all meet in one task, so they are
+        first dropped where they are read.
+        """
+        if self.has_hot_key(buckets):
+            return self.rows.distinct().repartition(buckets, *self.rows.columns).hint("shuffle_hash")
         return self.rows.repartition(buckets, *self.rows.columns).distinct().hint("shuffle_hash")
 
 

@@ -267,7 +267,7 @@ class Draft(Snapshot):
         Stored rows under the keys in `cleared` go even if nothing replaces them. Only the buckets of these
         keys are read and written again, each by one task that is sent its keys and its new rows. Stored rows
         are shuffled only when a landed table first gets buckets. Once a table has doubled in size, every
-        bucket is split by the task that reads it.
+        bucket is split by the task that reads it. The new rows of a hot key are written by many tasks.
         """
         self._swap(table, Keys.of(table, rows) if cleared is None else Keys.of(table, rows, cleared), rows)
 
@@ -329,7 +329,11 @@ class Draft(Snapshot):
             untouched = {}
             kept = self.read(table).join(keys.beside(count), list(table.merge_key), "left_anti")
         if rows is not None:
-            kept = kept.unionByName(self._conform(table, rows).repartition(count, *table.merge_key))
+            new = self._conform(table, rows)
+            if keys.has_hot_key(count):
+                kept = kept.unionByName(gather_by_bucket(new, table, count))
+            else:
+                kept = kept.unionByName(new.repartition(count, *table.merge_key))
         self._set(table, landed=None, parts=untouched | self._write(table, kept, count), buckets=count)
 
     def _buckets_with(self, table: Table, more_rows: int) -> int:

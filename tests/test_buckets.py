@@ -16,7 +16,7 @@ from hearthfeed.plans.retention import run_retention
 from hearthfeed.schema.listing import PROPERTY_TYPES
 from hearthfeed.schema.tables import ARRIVALS, DELIVERIES, IMAGES, LISTINGS, PRICE_POINTS, Table, attributes
 from hearthfeed.sources import buckets
-from hearthfeed.sources.buckets import bucket_in, buckets_for
+from hearthfeed.sources.buckets import Keys, bucket_in, buckets_for
 from hearthfeed.sources.landed import stream_table
 from hearthfeed.sources.store import Draft, Store, working_store
 from hearthfeed.sources.views import fetch_listings
@@ -166,6 +166,22 @@ def test_a_bucket_that_a_hot_key_has_crowded_is_rewritten_by_many_tasks(large, t
     assert Counter(owner for owner, _ in tuples_of(found)) == {0: 20_000, 1: 1, 2: 1}
 
 
+def test_a_key_with_a_third_of_a_batch_goes_to_no_single_task(large, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 10_000 * buckets.ROW_BYTES)
+    draft = Store(large, str(tmp_path)).begin()
+    draft.replace(MARKS, large.range(-2, 3).selectExpr("id AS owner", "-1 AS number"))
+    batch = large.range(150_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id % 300) AS owner", "id AS number")
+
+    draft.upsert(MARKS, batch)
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in files_of(draft, MARKS)) < 50_000 / 3
+    assert draft.read(MARKS).count() == 150_002
+    found = draft.lookup(MARKS, batch.where("owner < 2")).groupBy("owner").count()
+    assert tuples_of(found) == [(0, 50_000), (1, 500)]
+
+    keys, before = Keys.of(MARKS, large.range(10**6, numPartitions=2).selectExpr("0 AS owner")), shuffled_bytes(large)
+    assert tuples_of(keys.beside(8)) == [(0,)] and shuffled_bytes(large) - before < 1000
+
+
 def test_no_batch_leaves_a_table_in_the_catalog_and_an_empty_one_writes_nothing(spark, stocked):
     draft = stocked.draft()
     draft.upsert(LISTINGS, stocked.lookup(LISTINGS, stocked.read(LISTINGS)).limit(0))
