@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.sql import array_sql
+from hearthfeed.ingest.added_columns import NewColumn
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.feeds import EXPORTS
 from hearthfeed.ingest.merge import delivered_winners
@@ -46,9 +47,11 @@ def logged_bodies(events: DataFrame) -> DataFrame:
     return retained.selectExpr("id AS delivery_id", "0L AS seq", "event_type", "received_at", "payload AS body")
 
 
-def logged_winners(events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None) -> DataFrame:
+def logged_winners(
+    events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None, added: Sequence[NewColumn] = ()
+) -> DataFrame:
     """Each listing's last storable version among the payloads that the log still holds and that validate again."""
-    return delivered_winners(logged_bodies(events), provider=provider, columns=columns)
+    return delivered_winners(logged_bodies(events), provider=provider, columns=columns, added=added)
 
 
 def unapplied_events(events: DataFrame, listings: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ _ARGUMENTS = {
     "--payload-bytes": {"type": int, "help": "budget for all payloads (default 8 GiB)"},
     "--name": {"required": True, "help": "the name under which the store records the migration"},
     "--add": {"type": _new_column, "action": "append", "required": True, "metavar": "TABLE:COLUMN:TYPE:FIELD"},
-    "--refill": {"action": "store_true", "help": "fill the columns again, for the listings ingested since"},
+    "--refill": {"action": "store_true", "help": "fill the columns again, from the events logged since"},
     "--dashboard": {"required": True, "help": "root folder of the cards"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--keep-commits": {"type": int, "default": 100},

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
+from hearthfeed.ingest.added_columns import NewColumn, added_columns
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.bodies import each_parsed, from_parsed
 from hearthfeed.ingest.classify import classify, log_rows
 from hearthfeed.ingest.feeds import LISTING_FEEDS, Feed
-from hearthfeed.ingest.versions import event_versions
+from hearthfeed.ingest.versions import CHILD_ARRAYS, event_versions, table_rows
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import spread, union_all
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
@@ -23,8 +24,6 @@ from hearthfeed.workspace import run_together, staged
 
 LISTING_TABLES = (LISTINGS, IMAGES, PRICE_POINTS)
 MERGED_TABLES = (*LISTING_TABLES, ARRIVALS, REJECTS)
-# The array of a version that holds its rows for each child table.
-_CHILD_ARRAYS = {IMAGES: "images", PRICE_POINTS: "price_points"}
 
 
 def winners(versions: DataFrame) -> DataFrame:
@@ -40,9 +39,14 @@ def delivered_winners(
     feeds: Sequence[Feed] = LISTING_FEEDS,
     provider: str = PROVIDER,
     columns: Collection[str] | None = None,
+    added: Sequence[NewColumn] = (),
 ) -> DataFrame:
     """A scratch table of the winners in raw deliveries, with at least the listing `columns` if some are named."""
-    return from_parsed(spread(admitted), lambda rows: event_versions(classify(rows, feeds), provider, columns), winners)
+
+    def versions(parsed: DataFrame) -> DataFrame:
+        return event_versions(classify(parsed, feeds), provider, columns, added)
+
+    return from_parsed(spread(admitted), versions, winners)
 
 
 def contenders(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -115,9 +119,12 @@ def merge_deliveries(
 ) -> None:
     """Apply raw deliveries to `tables` without logging them. A repeated row repeats its versions, to no effect."""
     columns = None if LISTINGS in tables else ()
+
+    def take(parsed: DataFrame) -> None:
+        merge.add(event_versions(classify(parsed, gate.feeds), provider, columns, added_columns(draft)))
+
     with Merge() as merge:
-        admitted = spread(gate.admit(deliveries))
-        each_parsed(admitted, lambda parsed: merge.add(event_versions(classify(parsed, gate.feeds), provider, columns)))
+        each_parsed(spread(gate.admit(deliveries)), take)
         merge.apply(draft, tables)
 
 
@@ -128,13 +135,10 @@ def apply_versions(draft: Draft, due: DataFrame, tables: Sequence[Table], newest
     """
     won, marked = (rows.where("reason IS NULL") for rows in (due, due if newest is None else newest))
     rejects = due.where("reason IS NOT NULL").selectExpr("arrival.*", "id AS classified_id", "reason")
+    owners = won.selectExpr("id AS classified_id")
 
     def write(table: Table) -> None:
-        if table in _CHILD_ARRAYS:
-            owners = won.selectExpr("id AS classified_id", _CHILD_ARRAYS[table])
-            draft.upsert(table, owners.selectExpr("classified_id", f"inline({_CHILD_ARRAYS[table]})"), cleared=owners)
-        else:
-            draft.upsert(table, won)
+        draft.upsert(table, table_rows(won, table), cleared=owners if table in CHILD_ARRAYS else None)
 
     run_together(
         due.sparkSession,
@@ -146,10 +150,10 @@ def apply_versions(draft: Draft, due: DataFrame, tables: Sequence[Table], newest
 
 def listings_with_child_counts(snapshot: Snapshot) -> DataFrame:
     """The listing table with each listing's number of `images` and `price_points`."""
-    names = _CHILD_ARRAYS.values()
+    names = CHILD_ARRAYS.values()
     children = union_all(
         snapshot.read(table).selectExpr("classified_id AS id", f"true AS {name}")
-        for table, name in _CHILD_ARRAYS.items()
+        for table, name in CHILD_ARRAYS.items()
     )
     counts = children.groupBy("id").agg(*(F.count(name).alias(name) for name in names))
     return snapshot.join_by_key(LISTINGS, counts, "left").withColumns({name: F.zeroifnull(name) for name in names})

@@ -4,12 +4,13 @@ A version has the columns of the listing table, plus
 
 - `images` and `price_points`: its rows for the two child tables, as arrays;
 - `arrival`: the struct by which versions of a listing are ordered;
-- `reason`: why the store cannot hold it, or null.
+- `reason`: why the store cannot hold it, or null;
+- `added`: a struct of the listing's added columns, if any were asked for. Those of its children are in their rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,39 +21,53 @@ from hearthfeed.functions.json_text import is_number_sql, is_string_sql, plain_d
 from hearthfeed.functions.sql import any_sql, let_sql, text_sql
 from hearthfeed.functions.text import is_blank_sql
 from hearthfeed.functions.times import cut_to_millis_sql, parse_time_sql
+from hearthfeed.ingest.added_columns import NewColumn
 from hearthfeed.ingest.feeds import LISTING_FEEDS
 from hearthfeed.operators.rows import with_column_once
 from hearthfeed.schema.fields import Kind, Place, Shape, places, restrict, scalars, struct_ddl
 from hearthfeed.schema.listing import IMAGE, LISTING
-from hearthfeed.schema.tables import ARRIVAL_TYPE, STORED_TYPES
+from hearthfeed.schema.tables import ARRIVAL_TYPE, IMAGES, LISTINGS, PRICE_POINTS, STORED_TYPES, Table
 
+# The array of a version that holds its rows for each child table.
+CHILD_ARRAYS = {IMAGES: "images", PRICE_POINTS: "price_points"}
 # Numbers are read as doubles, as the sender wrote them, so that no overflow goes unnoticed.
 SENT_TYPES = {**STORED_TYPES, Kind.INT: "double", Kind.REAL: "double", Kind.TIME: "string"}
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _INT_RANGE = f"BETWEEN {_INT_MIN} AND {_INT_MAX}"
 
 
-def listing_documents(events: DataFrame, shape: Shape = LISTING, carried: tuple[str, ...] = ()) -> DataFrame:
-    """One row per valid notification and per item of a valid export, decoded into the struct `listing`."""
+def listing_documents(events: DataFrame, shape: Shape = LISTING, added: Sequence[NewColumn] = ()) -> DataFrame:
+    """One row per valid notification and per item of a valid export, decoded into the struct `listing`.
+
+    For `added` columns it also has the whole `item` as a VARIANT, and the values that come from its export.
+    """
     is_notification, is_export = (F.isnull("error") & (F.col("event_type") == feed.name) for feed in LISTING_FEEDS)
-    record = struct_ddl(shape, SENT_TYPES)
-    listings = F.when(is_notification, F.array(F.try_variant_get("document", "$", record))).when(
-        is_export, F.try_variant_get("document", "$.items", f"array<{record}>")
-    )
+    of_export = {each.of_export: each.value_sql("document") for each in added if each.of_export}
+
+    def items(ddl: str) -> Column:
+        return F.when(is_notification, F.array(F.try_variant_get("document", "$", ddl))).when(
+            is_export, F.try_variant_get("document", "$.items", f"array<{ddl}>")
+        )
+
     envelopes = events.withColumns(
         {
             "notification_type": F.when(is_notification, notification_type_of("document")),
             "export_id": F.when(is_export, F.try_variant_get("document", "$.exportId", "string")),
+            **{name: F.when(is_export, F.expr(value)) for name, value in of_export.items()},
         }
     )
-    envelope = ("received_at", "seq", "delivery_id", "notification_type", "export_id", *carried)
-    return envelopes.select(*envelope, F.posexplode(listings).alias("item_pos", "listing"))
+    envelope = ("received_at", "seq", "delivery_id", "notification_type", "export_id", *of_export)
+    listings = items(struct_ddl(shape, SENT_TYPES))
+    if not added:
+        return envelopes.select(*envelope, F.posexplode(listings).alias("item_pos", "listing"))
+    both = F.posexplode(F.arrays_zip(listings.alias("listing"), items("variant").alias("item")))
+    return envelopes.select(*envelope, both.alias("item_pos", "decoded")).select(*envelope, "item_pos", "decoded.*")
 
 
 def event_versions(
-    events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None, carried: tuple[str, ...] = ()
+    events: DataFrame, provider: str = PROVIDER, columns: Collection[str] | None = None, added: Sequence[NewColumn] = ()
 ) -> DataFrame:
-    """The versions in classified events, each with its `export_id` and its event's `carried` columns.
+    """The versions in classified events, each with its `export_id` and its values for the `added` columns.
 
     Catalyst cannot prune the fields of a VARIANT cast, so a caller that needs only some listing
     columns names them in `columns` to skip decoding the rest.
@@ -63,8 +78,8 @@ def event_versions(
         return columns is None or decides_storability or place.column in ("id", *columns)
 
     shape = restrict(LISTING, needed)
-    documents = listing_documents(events, shape, carried)
-    return _flatten(documents, shape, provider, validated=True, carried=("export_id", *carried))
+    documents = listing_documents(events, shape, added)
+    return _flatten(documents, shape, provider, validated=True, carried=("export_id",), added=added)
 
 
 def snapshot_versions(snapshots: DataFrame, provider: str = PROVIDER) -> DataFrame:
@@ -80,6 +95,13 @@ def snapshot_versions(snapshots: DataFrame, provider: str = PROVIDER) -> DataFra
     return _flatten(documents, LISTING, provider, validated=False)
 
 
+def table_rows(versions: DataFrame, table: Table) -> DataFrame:
+    """The rows that versions have for one of the listing tables."""
+    if table in CHILD_ARRAYS:
+        return versions.selectExpr("id AS classified_id", f"inline({CHILD_ARRAYS[table]})")
+    return versions.select(*table.columns, "added.*") if "added" in versions.columns else versions.select(table.columns)
+
+
 def notification_type_of(document: str) -> Column:
     """The top-level `type`: non-blank text as sent, a number as decimal text, anything else null."""
     text = "try_cast(sent AS string)"
@@ -90,7 +112,12 @@ def notification_type_of(document: str) -> Column:
 
 
 def _flatten(
-    documents: DataFrame, shape: Shape, provider: str, validated: bool, carried: tuple[str, ...] = ()
+    documents: DataFrame,
+    shape: Shape,
+    provider: str,
+    validated: bool,
+    carried: tuple[str, ...] = (),
+    added: Sequence[NewColumn] = (),
 ) -> DataFrame:
     """Flatten the struct `listing`. A `validated` one came from JSON: it is complete, with times as text."""
 
@@ -107,7 +134,21 @@ def _flatten(
             value = f"try_cast({value} AS {STORED_TYPES[kind]})"
         return f"{value} AS `{place.column}`"
 
+    def added_to(table: Table, holder: str) -> str:
+        own = (each for each in added if each.table == table)
+        return ", ".join(f"{each.of_export or each.value_sql(holder)} AS `{each.name}`" for each in own)
+
+    def child_rows(table: Table, entries: str, path: str, row: str) -> str:
+        rows = f"transform({entries}, kept -> struct({row}))"
+        if more := added_to(table, "all_sent[kept.entry_index]"):
+            all_sent = f"try_variant_get(item, '{path}', 'array<variant>')"
+            rows = let_sql("all_sent", all_sent, f"transform({entries}, kept -> struct({row}, {more}))")
+        return f"{rows} AS {CHILD_ARRAYS[table]}"
+
     image_row = ", ".join(stored(place, "kept.image") for place in scalars(IMAGE))
+    point_row = "kept.timestamp, try_cast(kept.value AS int) AS value"
+    if of_listing := added_to(LISTINGS, "item"):
+        carried = (*carried, f"struct({of_listing}) AS added")
     failures = {} if validated else {"missing_field": _lacks_required(shape, "listing")}
     failures |= _exceeds_store(shape)
     reason = " ".join(f"WHEN {applies} THEN '{name}'" for name, applies in failures.items())
@@ -122,8 +163,8 @@ def _flatten(
         "notification_type",
         "delivery_id AS last_webhook_event_id",
         f"{cut_to_millis_sql('received_at')} AS last_received_at",
-        f"transform(images, kept -> struct({image_row})) AS images",
-        "transform(points, kept -> struct(kept.timestamp, try_cast(kept.value AS int) AS value)) AS price_points",
+        child_rows(IMAGES, "images", "$.media.images", image_row),
+        child_rows(PRICE_POINTS, "points", "$.transaction.price.history", point_row),
         f"cast(struct(received_at, seq, delivery_id, item_pos) AS {ARRIVAL_TYPE}) AS arrival",
         f"CASE {reason} END AS reason",
         *carried,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.times import utc_day, week_start
+from hearthfeed.ingest.added_columns import added_columns
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.batches import in_batches
 from hearthfeed.ingest.bodies import each_parsed
@@ -78,7 +79,7 @@ def stage_deliveries(
 
     def take(parsed: DataFrame) -> None:
         with cached(classify(parsed, gate.feeds)) as events:
-            gather = partial(merge.add, event_versions(events, provider))
+            gather = partial(merge.add, event_versions(events, provider, added=added_columns(draft)))
             run_together(events.sparkSession, partial(stage_log, draft, events), gather)
 
     with Merge() as merge:

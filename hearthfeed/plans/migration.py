@@ -10,64 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthfeed.audit.differences import logged_bodies
-from hearthfeed.functions.arrays import kept_images_sql, kept_price_points_sql
-from hearthfeed.functions.sql import let_sql
-from hearthfeed.functions.times import cut_to_millis_sql, parse_time_sql
-from hearthfeed.functions.validation import conforms_sql
+from hearthfeed.ingest.added_columns import MIGRATION_MARK, NewColumn
 from hearthfeed.ingest.bodies import from_parsed
 from hearthfeed.ingest.classify import classify
-from hearthfeed.ingest.feeds import EXPORTS, NOTIFICATIONS
-from hearthfeed.ingest.merge import LISTING_TABLES
-from hearthfeed.ingest.versions import event_versions
+from hearthfeed.ingest.versions import CHILD_ARRAYS, event_versions
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import spread
 from hearthfeed.operators.skew import join_skewed
-from hearthfeed.schema.fields import Kind, optional
-from hearthfeed.schema.tables import EVENTS, IMAGES, LISTINGS, STORED_TYPES, Table, attributes
+from hearthfeed.schema.tables import EVENTS, LISTINGS, Table, attributes
 from hearthfeed.sources.store import Draft, Snapshot, Store
 from hearthfeed.workspace import run_together, staged
 
-_KINDS = {ddl: kind for kind, ddl in STORED_TYPES.items() if kind is not Kind.UUID} | {"bigint": Kind.INT}
 _SOURCE_KEY = ["id", "last_webhook_event_id"]
 
 
-@dataclass(frozen=True)
-class NewColumn:
-    """A column for a listing table, and the `field` that it is filled from.
-
-    A field such as `location.district` lies in the row's own JSON object: the listing, the image or the
-    entry of the price history. One such as `$.exportId` lies at the top of the export that brought it.
-    """
-
-    table: Table
-    name: str
-    type: str
-    field: str
-
-    def __post_init__(self) -> None:
-        if self.table not in LISTING_TABLES:
-            raise ValueError(f"{self.table.name} is not filled from listing documents")
-        if self.name in self.table.columns or not re.fullmatch("(?!bucket$|write$)[a-z][a-z0-9_]*", self.name):
-            raise ValueError(f"{self.name!r} cannot name a new column of {self.table.name}")
-        if self.type not in _KINDS:
-            raise ValueError(f"the type must be one of {', '.join(_KINDS)}, not {self.type!r}")
-        if not re.fullmatch(r"(\$\.)?\w+(\.\w+)*", self.field):
-            raise ValueError(f"{self.field!r} is not a path of field names")
-
-    @property
-    def of_export(self) -> str | None:
-        """For a field of the export, the name under which its value travels with each item."""
-        return f"_{self.table.name}_{self.name}" if self.field.startswith("$") else None
-
-    def value_sql(self, holder: str) -> str:
-        """The field of the VARIANT `holder`. Nothing is coerced: a value of another type or form gives null."""
-        kind, value = _KINDS[self.type], f"try_cast(sent AS {self.type})"
-        if kind is Kind.TIME:
-            value = cut_to_millis_sql(parse_time_sql("try_cast(sent AS string)"))
-        sent = f"try_variant_get({holder}, '$.{self.field.removeprefix('$.')}')"
-        return let_sql("sent", sent, f"if({conforms_sql(optional(self.name, kind), 'sent')}, {value}, NULL)")
-
-
 @dataclass(frozen=True)
 class Migration:
     """Columns that are added together, under a `name` by which a store remembers that it has them."""
@@ -95,12 +51,12 @@ def migrate(store: Store, migration: Migration, refill: bool = False) -> Snapsho
 
     A listing's source is its last storable version in the event that it shows, if that event had no error
     and its payload is still there and still valid. Rows without a source keep null, and buckets without any
-    are not written. A migration that the store has recorded changes nothing, unless it is told to `refill`.
-    That serves the listings ingested since, for ingest leaves added columns null.
+    are not written. From then on, every job that applies deliveries fills the columns too. So a migration that
+    the store has recorded changes nothing, unless it is told to `refill` from events that were logged since.
     """
     before = store.snapshot()
-    mark = f"migration:{migration.name}"
-    definition = [[each.table.name, each.name, each.type, each.field] for each in migration.columns]
+    mark = MIGRATION_MARK + migration.name
+    definition = [each.definition for each in migration.columns]
     if before.marks.get(mark, definition) != definition:
         raise ValueError(f"{store.root} has had another migration named {migration.name}")
     if mark not in before.marks and any(each.name in before.layout(each.table).added for each in migration.columns):
@@ -120,36 +76,15 @@ def migrate(store: Store, migration: Migration, refill: bool = False) -> Snapsho
 
 def _new_values(migration: Migration, parsed: DataFrame) -> DataFrame:
     """Each storable version with, under the name of each table, the keys and new values of its rows there."""
-    is_export = f"event_type = '{EXPORTS.name}'"
-    of_export = {each.of_export: each.value_sql("document") for each in migration.columns if each.of_export}
-    items = f"if({is_export}, try_variant_get(document, '$.items', 'array<variant>'), array(document))"
-    valid = classify(parsed).where("error IS NULL")
-    # From here on every item stands alone, like a notification, with its position as its `seq`.
-    alone = valid.withColumns({name: F.when(F.expr(is_export), F.expr(value)) for name, value in of_export.items()})
-    alone = alone.selectExpr("delivery_id", "received_at", *of_export, f"posexplode({items}) AS (seq, document)")
-    rows = {table.name: F.expr(_rows_sql(table, columns)) for table, columns in migration.by_table().items()}
-    events = alone.withColumns({"event_type": F.lit(NOTIFICATIONS.name), "error": F.lit(None), **rows})
-    storable = event_versions(events, columns=(), carried=tuple(rows)).where("reason IS NULL")
-    return storable.selectExpr(*_SOURCE_KEY, "arrival.seq AS item_pos", *rows)
+    storable = event_versions(classify(parsed), columns=(), added=migration.columns).where("reason IS NULL")
+    rows = (f"{_rows_sql(table, columns)} AS {table.name}" for table, columns in migration.by_table().items())
+    return storable.selectExpr(*_SOURCE_KEY, "arrival.item_pos", *rows)
 
 
 def _rows_sql(table: Table, columns: list[NewColumn]) -> str:
-    """An array with a struct for each of the `document`'s rows in `table`: its member key and its new values."""
-
-    def values(holder: str) -> str:
-        return ", ".join(f"{each.of_export or each.value_sql(holder)} AS `{each.name}`" for each in columns)
-
-    if table == LISTINGS:
-        return f"array(struct({values('document')}))"
-    if table == IMAGES:
-        path, key = "$.media.images", "lower(chosen.id) AS id"
-        kept = kept_images_sql(f"try_variant_get(document, '{path}', 'array<struct<id: string, position: double>>')")
-    else:
-        path, key = "$.transaction.price.history", "chosen.timestamp"
-        points = f"try_variant_get(document, '{path}', 'array<struct<value: double, timestamp: string>>')"
-        kept = kept_price_points_sql(points, parse_time_sql("point.timestamp"))
-    each_kept = f"transform({kept}, chosen -> struct({key}, {values('all_sent[chosen.entry_index]')}))"
-    return let_sql("all_sent", f"try_variant_get(document, '{path}', 'array<variant>')", each_kept)
+    """An array with a struct for each of a version's rows in `table`: its member key and its new values."""
+    fields = ", ".join(f"entry.`{name}`" for name in (*table.member_key, *(each.name for each in columns)))
+    return f"transform({CHILD_ARRAYS.get(table, 'array(added)')}, entry -> struct({fields}))"
 
 
 def _fill(draft: Draft, table: Table, columns: list[NewColumn], sources: DataFrame) -> None:

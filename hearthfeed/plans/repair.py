@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthfeed.audit.differences import logged_winners
 from hearthfeed.audit.integrity import constraint_violations
 from hearthfeed.defaults import PROVIDER
+from hearthfeed.ingest.added_columns import added_columns
 from hearthfeed.ingest.merge import LISTING_TABLES, apply_versions
 from hearthfeed.operators.rows import union_all
 from hearthfeed.operators.skew import join_skewed
@@ -52,7 +53,7 @@ def repair_store(store: Store, provider: str = PROVIDER) -> DataFrame:
     quarantined += run_together(store.spark, *(partial(_quarantine, draft, *child) for child in children.items()))
 
     shown = draft.read(LISTINGS).selectExpr("id", "last_received_at AS shown_at")
-    logged = logged_winners(draft.read(EVENTS), provider).join(shown, "id", "left")
+    logged = logged_winners(draft.read(EVENTS), provider, added=added_columns(draft)).join(shown, "id", "left")
     replayed = materialize(logged.where("shown_at IS NULL OR shown_at < last_received_at"))
     if not replayed.isEmpty():
         apply_versions(draft, replayed, LISTING_TABLES)

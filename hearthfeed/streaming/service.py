@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthfeed.defaults import PROVIDER
 from hearthfeed.functions.times import HOUR, MINUTE, instant
+from hearthfeed.ingest.added_columns import added_columns
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.batches import in_batches
 from hearthfeed.ingest.bodies import each_parsed
@@ -84,7 +85,7 @@ def _serve(draft: Draft, events: DataFrame, policy: RetentionPolicy, provider: s
     displaced = draft.read(DISPLACED).where(F.lit(not is_new_hour))
     if first < hour:
         earlier = events.where(received < hour)
-        merge_versions(draft, event_versions(earlier, provider))
+        merge_versions(draft, event_versions(earlier, provider, added=added_columns(draft)))
         if not is_new_hour:
             hidden = with_keys_of(_narrow_winners(earlier), displaced, "id")
             draft.replace(DISPLACED, latest_per_key(displaced.unionByName(hidden), ["id"], ["arrival"]))
@@ -94,7 +95,7 @@ def _serve(draft: Draft, events: DataFrame, policy: RetentionPolicy, provider: s
     if last >= hour:
         later = events.where(received >= hour)
         _record_displaced(draft, displaced, _narrow_winners(later).select("id"))
-        merge_versions(draft, event_versions(later, provider))
+        merge_versions(draft, event_versions(later, provider, added=added_columns(draft)))
 
     _, is_new_quarter = _period(draft, "payload_budget", last, 15 * MINUTE)
     cleared = stage_payload_budget(draft, policy) if is_new_quarter else 0

@@ -1,13 +1,20 @@
 """Columns added to a store. The documents and their extra fields are made up."""
 
+from concurrent.futures import ThreadPoolExecutor
+from shutil import copytree
+
 import pytest
 
-from hearthfeed.plans.ingest import ingest_deliveries
+from hearthfeed.plans.ingest import ingest_deliveries, log_deliveries
 from hearthfeed.plans.migration import Migration, NewColumn, migrate
-from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS
-from hearthfeed.sources.store import Draft
+from hearthfeed.plans.repair import repair_store
+from hearthfeed.schema.tables import DELIVERIES, EVENTS, IMAGES, LISTINGS, PRICE_POINTS
+from hearthfeed.sources.landed import read_table, stream_table
+from hearthfeed.sources.store import Draft, Store
 from hearthfeed.sources.views import run_sql
-from tests.support.builders import at, delivery, document, export, frame, image, uid
+from hearthfeed.streaming.ingest import listing_state
+from hearthfeed.streaming.service import full_service
+from tests.support.builders import at, delivery, document, export, frame, image, land, uid
 from tests.support.compare import tuples_of
 
 VISITS = NewColumn(LISTINGS, "visits", "int", "stats.visits")
@@ -45,13 +52,50 @@ def test_added_columns_are_filled_without_coercion_outlast_upserts_and_can_be_re
 
     later = [delivery(n, document(n, {"stats.visits": n})) for n in range(5, 45)]
     total = "SELECT sum(visits) FROM classifieds"
-    assert tuples_of(run_sql(ingest_deliveries(store, frame(spark, DELIVERIES, later)), total)) == [(12,)]
-    assert tuples_of(run_sql(migrate(store, WIDER, refill=True), total)) == [(12 + sum(range(5, 45)),)]
+    for state in (ingest_deliveries(store, frame(spark, DELIVERIES, later)), migrate(store, WIDER, refill=True)):
+        assert tuples_of(run_sql(state, total)) == [(12 + sum(range(5, 45)),)]
     for clashing in (Migration("wider", (VISITS,)), Migration("again", (VISITS,))):
         with pytest.raises(ValueError, match="another migration"):
             migrate(store, clashing)
 
 
+def test_every_job_that_applies_deliveries_fills_the_added_columns_whatever_their_names(spark, tmp_path):
+    like_working_columns = (
+        NewColumn(LISTINGS, "reason", "string", "status.reason"),
+        NewColumn(LISTINGS, "export_id", "string", "$.exportId"),
+        NewColumn(LISTINGS, "images", "int", "media.count"),
+        NewColumn(PRICE_POINTS, "item", "string", "id"),
+    )
+    points = [{"value": n, "timestamp": f"2024-06-0{day}T00:00:00Z", "id": f"p{n}"} for n, day in enumerate("221")]
+    gallery = [image(1, 1, caption="Kitchen"), image(2, 1, caption="Dropped"), image(2, 2, caption="Yard")]
+    fields = {"status.reason": "moving", "media.images": gallery, "media.count": 3, "transaction.price.history": points}
+    alone = {"stats.visits": 4, "exportId": "none", "media": None, "transaction.price.history": []}
+    sent = [export(1, [document(1), document(1, fields)]), delivery(2, document(2, alone))]
+    landed = land(tmp_path / "landed", {DELIVERIES: sent})
+    rows, stream = read_table(spark, landed, DELIVERIES), stream_table(spark, landed, DELIVERIES)
+    jobs = {
+        "ingest": lambda store: ingest_deliveries(store, rows),
+        "stream": listing_state(stream).catch_up,
+        "service": full_service(stream).catch_up,
+        "repair": lambda store: repair_store(log_deliveries(store, rows).store),
+    }
+    migrated = migrate(Store(spark, str(tmp_path / "empty")), Migration("all", WIDER.columns + like_working_columns))
+
+    def run(name):
+        store = Store(spark, str(copytree(migrated.store.root, tmp_path / name)))
+        jobs[name](store)
+        return store.snapshot()
+
+    with ThreadPoolExecutor() as pool:
+        for state in pool.map(run, jobs):
+            assert tuples_of(state.read(LISTINGS), "id", "visits", "reason", "export_id", "images") == [
+                (uid(1), None, "moving", "export-1", 3),
+                (uid(2), 4, None, None, None),
+            ]
+            assert tuples_of(state.read(IMAGES), "caption", "batch") == [("Kitchen", "export-1"), ("Yard", "export-1")]
+            assert tuples_of(state.read(PRICE_POINTS), "value", "item") == [(0, "p0"), (2, "p2")]
+
+
 @pytest.mark.parametrize(
     "column",
     [
