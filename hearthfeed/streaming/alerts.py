@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ KNOWN_PRICES = Table("known_prices", attributes(listing_id="string", price="bigi
 ORDER = ArrivalOrder("price_alerts", _SNAPSHOT + attributes(price="bigint"), ("listing_id",), ("snapshot_id",))
 
 
-def price_alerts(snapshots: DataFrame) -> StreamJob:
+def price_alerts(snapshots: DataFrame, max_lateness: timedelta | None = None) -> StreamJob:
     """Append an alert for every snapshot that sets a price below the one known just before.
 
     Until the stream has priced a listing, its known price is that in the store's listing table.
     A snapshot that lands late takes its place, and its listing's alerts since then are corrected.
+    `max_lateness` bounds the history that this takes, as in `ArrivalOrder.enforce`.
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
@@ -47,7 +50,7 @@ def price_alerts(snapshots: DataFrame) -> StreamJob:
         draft.upsert(KNOWN_PRICES, late.last_before, cleared=late.keys)
 
     priced = snapshot_facts(snapshots, "price").where("price IS NOT NULL")
-    return StreamJob(ORDER.job, priced, ORDER.enforce(step, rewind), (PRICE_ALERTS, ORDER.history))
+    return StreamJob(ORDER.job, priced, ORDER.enforce(step, rewind, max_lateness), (PRICE_ALERTS, *ORDER.tables))
 
 
 def _known_prices(draft: Draft, batch: DataFrame) -> DataFrame:

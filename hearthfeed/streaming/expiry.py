@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,15 @@ EXPIRIES = Table("listing_expiries", _STATE, day_of="due_at")
 ORDER = ArrivalOrder("live_listings", _STATE, ("listing_id",), ("snapshot_id",))
 
 
-def expiring_state(snapshots: DataFrame, policy: RetentionPolicy = RetentionPolicy()) -> StreamJob:
+def expiring_state(
+    snapshots: DataFrame, policy: RetentionPolicy = RetentionPolicy(), max_lateness: timedelta | None = None
+) -> StreamJob:
     """Keep the live listings, and append every deletion by a sweep at each full UTC hour.
 
     Sweeps are not run one by one. Each snapshot knows the sweep that would delete it, and is deleted
     if that comes no later than the listing's next snapshot, or than the newest receive time so far.
     A snapshot that lands late takes its place, and its listing's deletions since then are corrected.
+    `max_lateness` bounds the history that this takes, as in `ArrivalOrder.enforce`.
     """
 
     def next_full_hour(time: Column | str) -> Column:
@@ -47,7 +52,7 @@ def expiring_state(snapshots: DataFrame, policy: RetentionPolicy = RetentionPoli
     can_expire = F.isnotnull("last_seen_at") & F.lit(policy.listing_days > 0)
     due_at = F.when(can_expire, F.greatest(overdue_at, next_full_hour("received_at")))
     states = snapshot_facts(snapshots, "last_seen_at").withColumn("due_at", due_at).select(LIVE_LISTINGS.columns)
-    return StreamJob(ORDER.job, states, ORDER.enforce(step, rewind), (EXPIRIES, ORDER.history))
+    return StreamJob(ORDER.job, states, ORDER.enforce(step, rewind, max_lateness), (EXPIRIES, *ORDER.tables))
 
 
 def close_last_hour(store: Store) -> Snapshot:

@@ -3,18 +3,21 @@
 A job's narrow rows are kept in a history. Usually a batch comes after all of them, and the step
 needs nothing but its own state. When a row lands late, only its key is taken back to that time: what was
 written about the key since is withdrawn, and the step sees the key's rows from then on again.
+
+By default a row may be any time late, so the history keeps all. A job that is given a limit forgets what no
+row within that limit can need, and sets later rows aside in a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthfeed.functions.times import hours_since, micros
+from hearthfeed.functions.times import hours_of, hours_since, micros
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import with_keys_of
 from hearthfeed.operators.skew import join_skewed
@@ -48,6 +51,9 @@ class Rewind:
         draft.update_hours(table, hours_since(self.since_micros), without_them)
 
 
+RewindStep = Callable[[Draft, Rewind], None]
+
+
 @dataclass(frozen=True)
 class ArrivalOrder:
     """One job's rows, ordered within each `key` by `received_at` and the `tie_breakers`.
@@ -73,6 +79,20 @@ class ArrivalOrder:
             return Table(name, self.attributes, day_of="received_at")
         return Table(name, self.attributes, (*self.key, *self.tie_breakers), self.key, sorted_by=("received_at",))
 
+    @property
+    def too_late(self) -> Table:
+        """The rows that landed when their time was already forgotten. Some may repeat a row that was taken."""
+        return Table(f"{self.job}_too_late", self.attributes)
+
+    @property
+    def tables(self) -> tuple[Table, Table]:
+        """The tables that keeping the order appends to."""
+        return self.history, self.too_late
+
+    def horizon_micros(self, snapshot: Snapshot) -> int | None:
+        """The time before which the history has been trimmed, if it has."""
+        return snapshot.marks.get(f"horizon:{self.job}")
+
     def newest_micros(self, snapshot: Snapshot) -> int | None:
         """The latest receive time so far."""
         return snapshot.marks.get(f"newest:{self.job}")
@@ -84,54 +104,87 @@ class ArrivalOrder:
     def advance_clock(self, draft: Draft, to_micros: int) -> None:
         _raise_mark(draft, f"clock:{self.job}", to_micros)
 
-    def enforce(self, step: Step, rewind: Callable[[Draft, Rewind], None]) -> Step:
+    def enforce(self, step: Step, rewind: RewindStep, max_lateness: timedelta | None = None) -> Step:
         """Give `step` each row once, after all earlier rows of its key; within a batch they are unsorted.
 
         Where that takes going back, `rewind` is first asked to put the job's tables as they then were.
+
+        With `max_lateness`, a row is sure to take its place only if it is at most so far behind the newest. The
+        history is then trimmed once in each such span, to less than two spans and a last earlier row per key.
         """
+        if max_lateness is not None and max_lateness <= timedelta(0):
+            raise ValueError(f"the limit on lateness must be positive, not {max_lateness}")
 
         def ordered_step(draft: Draft, batch: DataFrame) -> None:
-            received, row_id = F.unix_micros("received_at"), self.tie_breakers[-1]
-            with staged(batch.dropDuplicates([row_id])) as landed:
-                first, last = landed.agg(F.min(received), F.max(received)).first()
-                if first is None:
-                    return
-                clock, before = self.clock_micros(draft), draft.so_far()
-                _raise_mark(draft, f"newest:{self.job}", last)
-                self.advance_clock(draft, last)
-                if clock is None or first > clock:
-                    self._remember(draft, landed)
-                    step(draft, landed)
-                    return
-                overdue = landed.where(received <= clock)
-                repeats = with_keys_of(self._history_of(before, overdue, first), overdue, row_id)
-                with staged(landed.join(repeats, row_id, "left_anti")) as new:
-                    self._remember(draft, new)
-                    self._step_back(draft, before, new, new.where(received <= clock), step, rewind)
+            with staged(batch.dropDuplicates([self.tie_breakers[-1]])) as landed:
+                self._take(draft, self._in_time(draft, landed), step, rewind)
+            if max_lateness is not None:
+                self._trim(draft, micros(max_lateness))
 
         return ordered_step
 
+    def _take(self, draft: Draft, landed: DataFrame, step: Step, rewind: RewindStep) -> None:
+        received, row_id = F.unix_micros("received_at"), self.tie_breakers[-1]
+        first, last = landed.agg(F.min(received), F.max(received)).first()
+        if first is None:
+            return
+        clock, before = self.clock_micros(draft), draft.so_far()
+        _raise_mark(draft, f"newest:{self.job}", last)
+        self.advance_clock(draft, last)
+        if clock is None or first > clock:
+            self._remember(draft, landed)
+            step(draft, landed)
+            return
+        overdue = landed.where(received <= clock)
+        repeats = with_keys_of(self._history_of(before, overdue, first), overdue, row_id)
+        with staged(landed.join(repeats, row_id, "left_anti")) as new:
+            self._remember(draft, new)
+            self._step_back(draft, before, new, new.where(received <= clock), step, rewind)
+
+    def _in_time(self, draft: Draft, landed: DataFrame) -> DataFrame:
+        """Set aside the rows from before the horizon, and return the others."""
+        horizon = self.horizon_micros(draft)
+        if horizon is None:
+            return landed
+        if not (forgotten := landed.where(_is_before(horizon))).isEmpty():
+            draft.append(self.too_late, forgotten)
+        return landed.where(~_is_before(horizon))
+
+    def _trim(self, draft: Draft, span_micros: int) -> None:
+        """Move the horizon on by whole spans, and keep of the earlier rows only those that a rewind can ask for."""
+        newest, known = self.newest_micros(draft), self.horizon_micros(draft)
+        if newest is None:
+            return
+        horizon = (newest // span_micros - 1) * span_micros
+        if known is not None and horizon <= known:
+            return
+        draft.marks[f"horizon:{self.job}"] = horizon
+        if self.memory is None:
+            rows = draft.read(self.history)
+            with staged(rows.where(~_is_before(horizon)).unionByName(self._last_before(rows, horizon))) as needed:
+                draft.replace(self.history, needed)
+        else:
+            cutoff = horizon - micros(self.memory)
+            hours = range(hours_of(date.min).start, hours_since(cutoff).start + 1)
+            draft.update_hours(self.history, hours, lambda rows: rows.where(~_is_before(cutoff)))
+
     def _step_back(
-        self,
-        draft: Draft,
-        before: Snapshot,
-        new: DataFrame,
-        late: DataFrame,
-        step: Step,
-        rewind: Callable[[Draft, Rewind], None],
+        self, draft: Draft, before: Snapshot, new: DataFrame, late: DataFrame, step: Step, rewind: RewindStep
     ) -> None:
         since = late.agg(F.min(F.unix_micros("received_at"))).first()[0]
         if since is None:
             step(draft, new)
             return
-        is_earlier = F.col("received_at") < F.timestamp_micros(F.lit(since))
         with staged(late.select(*self.key).distinct()) as keys:
             past = self._history_of(before, keys, None if self.memory is None else since - micros(self.memory))
-            with staged(latest_per_key(past.where(is_earlier), self.key, ["received_at", *self.tie_breakers])) as last:
+            with staged(self._last_before(past, since)) as last:
                 rewind(draft, Rewind(keys, since, last))
-            with staged(new.unionByName(past.where(~is_earlier))) as again:
+            with staged(new.unionByName(past.where(~_is_before(since)))) as again:
                 step(draft, again)
 
+    def _last_before(self, rows: DataFrame, time_micros: int) -> DataFrame:
+        return latest_per_key(rows.where(_is_before(time_micros)), self.key, ["received_at", *self.tie_breakers])
+
     def _remember(self, draft: Draft, rows: DataFrame) -> None:
         draft.append(self.history, gather_by_period(rows, self.history) if self.history.day_of else rows)
 
@@ -142,7 +195,11 @@ class ArrivalOrder:
         else:
             recent, keys = snapshot.read(self.history, hours_since(since_micros)), rows.select(*self.key).distinct()
             found = join_skewed(recent, keys, self.key, "left_semi", spread_by=self.tie_breakers)
-        return found if since_micros is None else found.where(f"received_at >= timestamp_micros({since_micros})")
+        return found if since_micros is None else found.where(~_is_before(since_micros))
+
+
+def _is_before(time_micros: int) -> Column:
+    return F.col("received_at") < F.timestamp_micros(F.lit(time_micros))
 
 
 def _raise_mark(draft: Draft, mark: str, value: int) -> None:

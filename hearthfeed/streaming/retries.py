@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -23,19 +24,27 @@ FIRST_DELIVERIES = Table(
     day_of="received_at",
 )
 RECENT_BODIES = Table("recent_bodies", attributes(event_type="string", body_sha256="string", last_at="timestamp"))
+ORDER = ArrivalOrder(
+    "first_deliveries",
+    FIRST_DELIVERIES.attributes + attributes(seq="bigint"),
+    key=("event_type", "body_sha256"),
+    tie_breakers=("seq", "delivery_id"),
+    memory=HOUR,
+)
 
 
-def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: timedelta = HOUR) -> StreamJob:
+def first_deliveries(
+    deliveries: DataFrame, gate: Gate = Gate(), retry_within: timedelta = HOUR, max_lateness: timedelta | None = None
+) -> StreamJob:
     """Append each admitted delivery unless its feed sent the same body at most `retry_within` before.
 
     Within a period of that length only a body's first delivery can pass, so each period is reduced
     to its first delivery and last time before anything is ordered. The state holds only the bodies
     that are recent enough to cause another retry. A delivery that lands late takes its place, and one
     that it turns into a retry is withdrawn.
+    `max_lateness` bounds the history that this takes, as in `ArrivalOrder.enforce`.
     """
-    body = ("event_type", "body_sha256")
-    facts = FIRST_DELIVERIES.attributes + attributes(seq="bigint")
-    order = ArrivalOrder("first_deliveries", facts, body, ("seq", "delivery_id"), memory=retry_within)
+    order, body = replace(ORDER, memory=retry_within), ORDER.key
 
     def step(draft: Draft, batch: DataFrame) -> None:
         periods = batch.groupBy(*body, floor_to("received_at", retry_within).alias("period")).agg(
@@ -61,4 +70,5 @@ def first_deliveries(deliveries: DataFrame, gate: Gate = Gate(), retry_within: t
         draft.replace(RECENT_BODIES, replace_groups(draft.read(RECENT_BODIES), as_then, late.keys))
 
     fingerprinted = gate.admit(deliveries).withColumn("body_sha256", F.sha2("body", 256)).select(order.history.columns)
-    return StreamJob(order.job, fingerprinted, order.enforce(step, rewind), (FIRST_DELIVERIES, order.history))
+    ordered_step = order.enforce(step, rewind, max_lateness)
+    return StreamJob(order.job, fingerprinted, ordered_step, (FIRST_DELIVERIES, *order.tables))

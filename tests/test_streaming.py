@@ -11,6 +11,7 @@ import pytest
 
 from hearthfeed.catalog import plain_sql, ready_made_queries
 from hearthfeed.functions.addresses import AddressRule
+from hearthfeed.functions.times import DAY
 from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.merge import LISTING_TABLES, listings_with_child_counts
 from hearthfeed.operators.rows import row_counts
@@ -204,6 +205,34 @@ def test_a_late_snapshot_reads_no_history_outside_its_listings_bucket(spark, sto
     assert tuples_of(job.catch_up(store).read(alerts.PRICE_ALERTS), "snapshot_id", "old_price") == [(201, 12)]
 
 
+def test_a_trimmed_history_still_corrects_what_is_within_the_limit_and_sets_the_rest_aside(spark, tmp_path):
+    prices = {0: 9, 1: 8, 2: 5, 3: 7, 9: 6, 10: 4}
+    sent = {day: snapshot(day, at(days=day), document(1, OVERDUE, price=price)) for day, price in prices.items()}
+    landing = Landing(spark, tmp_path, SNAPSHOTS)
+    landing.add([sent[0], sent[1], sent[3], sent[10]], [sent[9], sent[2], sent[10]])
+    jobs = [make(landing.stream, max_lateness=DAY) for make in (alerts.price_alerts, expiry.expiring_state)]
+    with ThreadPoolExecutor() as pool:
+        alerted, expired = pool.map(lambda job: job.catch_up(Store(spark, str(tmp_path / job.name))), jobs)
+
+    assert tuples_of(alerted.read(alerts.PRICE_ALERTS), "snapshot_id", "old_price") == [(1, 9), (3, 8), (9, 7), (10, 6)]
+    assert tuples_of(expired.read(expiry.EXPIRIES), "snapshot_id") == [(0,), (1,), (3,), (9,)]
+    for state, order in ((alerted, alerts.ORDER), (expired, expiry.ORDER)):
+        assert tuples_of(state.read(order.history), "snapshot_id") == [(3,), (9,), (10,)]
+        assert tuples_of(state.read(order.too_late), "snapshot_id") == [(2,)]
+
+
+def test_a_trimmed_history_keeps_the_bodies_that_can_still_cause_a_retry(spark, store, tmp_path):
+    times = zip("abcbd", [0, 47.5, 73, 48.25, 47.75], strict=True)
+    sent = [delivery(n, body, received_at=at(hours=hours)) for n, (body, hours) in enumerate(times)]
+    landing = Landing(spark, tmp_path, DELIVERIES)
+    landing.add(sent[:3], sent[3:])
+    state = retries.first_deliveries(landing.stream, max_lateness=DAY).catch_up(store)
+    held = [tuples_of(state.read(table), "delivery_id") for table in (retries.FIRST_DELIVERIES, *retries.ORDER.tables)]
+    assert held == [[(uid(5000 + n),) for n in numbers] for numbers in ([0, 1, 2], [1, 2, 3], [4])]
+    with pytest.raises(ValueError, match="lateness"):
+        retries.first_deliveries(landing.stream, max_lateness=0 * DAY)
+
+
 def test_a_snapshot_may_land_in_an_hour_that_was_already_closed(spark, tmp_path):
     landing, query = Landing(spark, tmp_path, SNAPSHOTS), ready_made_queries()["stream_state_with_retention"]
     for number, changes, fate in [(1, OVERDUE, (False, 1, at(hours=1))), (2, {}, (True, 0, None))]:
