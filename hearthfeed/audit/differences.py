@@ -23,7 +23,8 @@ def listing_changes(deliveries: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listing that the deliveries would write: whether it is new, and else which columns change."""
     compared = sorted(set(LISTINGS.columns) - _BOOKKEEPING - {"id"})
     differing = array_sql(f"if(new.{column} <=> old.{column}, NULL, '{column}')" for column in compared)
-    pairs = delivered_winners(Gate().admit(deliveries)).alias("new").join(listings.alias("old"), "id", "left")
+    delivered = delivered_winners(Gate().admit(deliveries), columns=compared)
+    pairs = delivered.alias("new").join(listings.alias("old"), "id", "left")
     return pairs.selectExpr(
         "id",
         "new.last_webhook_event_id AS delivery_id",
@@ -56,7 +57,7 @@ def logged_winners(
 
 def unapplied_events(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Listings that are 'missing' or 'behind' according to the valid payloads that the log still holds."""
-    logged = logged_winners(events, columns=())
+    logged = logged_winners(events, columns=["transaction_price_current"])
     pairs = logged.alias("logged").join(listings.alias("stored"), "id", "left")
     is_unapplied = "stored.last_received_at IS NULL OR stored.last_received_at < logged.last_received_at"
     return pairs.where(is_unapplied).selectExpr(
@@ -76,7 +77,8 @@ def reconcile_exports(deliveries: DataFrame, listings: DataFrame) -> DataFrame:
         offer = (f"transaction_price_current AS {name}_price", f"status_current AS {name}_status")
         return rows.selectExpr("id", f"true AS in_{name}", *more, *offer)
 
-    exported = delivered_winners(Gate((EXPORTS,)).admit(deliveries), [EXPORTS], columns=["status_current"])
+    compared = ["transaction_price_current", "status_current"]
+    exported = delivered_winners(Gate((EXPORTS,)).admit(deliveries), [EXPORTS], columns=compared)
     finding = """CASE WHEN in_stored IS NULL THEN 'only_export'
                       WHEN in_export IS NULL THEN 'only_store'
                       WHEN export_price <=> stored_price AND export_status <=> stored_status THEN 'same'

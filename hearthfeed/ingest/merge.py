@@ -15,7 +15,7 @@ from hearthfeed.ingest.admission import Gate
 from hearthfeed.ingest.bodies import each_parsed, from_parsed
 from hearthfeed.ingest.classify import classify, log_rows
 from hearthfeed.ingest.feeds import LISTING_FEEDS, Feed
-from hearthfeed.ingest.versions import CHILD_ARRAYS, event_versions, table_rows
+from hearthfeed.ingest.versions import CHILD_ARRAYS, event_versions, for_tables, table_rows
 from hearthfeed.operators.ranking import latest_per_key
 from hearthfeed.operators.rows import spread, union_all
 from hearthfeed.schema.tables import ARRIVALS, EVENTS, IMAGES, LISTINGS, PRICE_POINTS, REJECTS, Table
@@ -24,6 +24,8 @@ from hearthfeed.workspace import run_together, staged
 
 LISTING_TABLES = (LISTINGS, IMAGES, PRICE_POINTS)
 MERGED_TABLES = (*LISTING_TABLES, ARRIVALS, REJECTS)
+# What tells where a version came from, and whether it wins.
+_LINEAGE = ("id", "last_webhook_event_id", "last_received_at", "export_id", "arrival", "reason")
 
 
 def winners(versions: DataFrame) -> DataFrame:
@@ -41,10 +43,11 @@ def delivered_winners(
     columns: Collection[str] | None = None,
     added: Sequence[NewColumn] = (),
 ) -> DataFrame:
-    """A scratch table of the winners in raw deliveries, with at least the listing `columns` if some are named."""
+    """A scratch table of the winners in raw deliveries: whole, or with only their lineage and listing `columns`."""
 
     def versions(parsed: DataFrame) -> DataFrame:
-        return event_versions(classify(parsed, feeds), provider, columns, added)
+        rows = event_versions(classify(parsed, feeds), provider, columns, added)
+        return rows if columns is None else rows.select(*dict.fromkeys((*_LINEAGE, *columns)))
 
     return from_parsed(spread(admitted), versions, winners)
 
@@ -121,7 +124,8 @@ def merge_deliveries(
     columns = None if LISTINGS in tables else ()
 
     def take(parsed: DataFrame) -> None:
-        merge.add(event_versions(classify(parsed, gate.feeds), provider, columns, added_columns(draft)))
+        versions = event_versions(classify(parsed, gate.feeds), provider, columns, added_columns(draft))
+        merge.add(for_tables(versions, tables))
 
     with Merge() as merge:
         each_parsed(spread(gate.admit(deliveries)), take)

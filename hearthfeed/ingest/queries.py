@@ -143,7 +143,8 @@ def upsert_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_to_avg_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw bodies of both feeds to the departments with the highest mean sale price."""
     admitted = Gate().admit(read_table(spark, sf_dir, DELIVERIES))
-    current = delivered_winners(admitted, columns=["transaction_type", "location_department"])
+    needed = ["transaction_type", "location_department", "transaction_price_current"]
+    current = delivered_winners(admitted, columns=needed)
     return department_prices(CardFilter("sale").apply(current))
 
 

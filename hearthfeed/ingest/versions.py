@@ -95,6 +95,11 @@ def snapshot_versions(snapshots: DataFrame, provider: str = PROVIDER) -> DataFra
     return _flatten(documents, LISTING, provider, validated=False)
 
 
+def for_tables(versions: DataFrame, tables: Collection[Table]) -> DataFrame:
+    """Versions without their rows for other child tables, which are then neither built nor shuffled."""
+    return versions.drop(*(array for table, array in CHILD_ARRAYS.items() if table not in tables))
+
+
 def table_rows(versions: DataFrame, table: Table) -> DataFrame:
     """The rows that versions have for one of the listing tables."""
     if table in CHILD_ARRAYS:

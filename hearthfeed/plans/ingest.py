@@ -25,7 +25,7 @@ from hearthfeed.ingest.merge import (
     contenders,
     still_due,
 )
-from hearthfeed.ingest.versions import event_versions, snapshot_versions
+from hearthfeed.ingest.versions import event_versions, for_tables, snapshot_versions
 from hearthfeed.schema.tables import EVENTS, EXPORT_SIZES, LISTINGS, REJECTS, Table
 from hearthfeed.sources.store import Draft, Snapshot, Store
 from hearthfeed.workspace import cached, run_together, staged
@@ -107,7 +107,8 @@ def backfill_snapshots(
     state = store.snapshot()
     applied = set(state.marks.get("backfilled_weeks", []))
     week = week_start(utc_day("last_received_at")).cast("string")
-    weekly = contenders(snapshot_versions(snapshots, provider).withColumn("week", week), per=["week"])
+    versions = for_tables(snapshot_versions(snapshots, provider), tables)
+    weekly = contenders(versions.withColumn("week", week), per=["week"])
     with staged(weekly, ["week"]) as latest, still_due(latest, state) as due:
         open_weeks = due.where(F.isnull("reason") | ~F.col("week").isin(applied)).select("week").distinct()
         for monday in sorted(row.week for row in open_weeks.collect()):

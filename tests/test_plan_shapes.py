@@ -83,6 +83,14 @@ def test_bodies_are_shuffled_only_to_be_logged(large, ordinary_dir, name, shuffl
     assert len(wide) == 2 * shuffles
 
 
+@pytest.mark.parametrize("name", ["raw_to_avg_price", "upsert_failures"])
+def test_a_job_that_writes_no_children_shuffles_none(large, ordinary_dir, name):
+    with plans_run(large) as plans:
+        QUERIES[name](large, ordinary_dir)
+    shuffled = set().union(*(columns for plan in plans for columns in shuffled_columns(plan)))
+    assert "arrival" in shuffled and not shuffled & {"images", "price_points"}
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "read"),
     [
