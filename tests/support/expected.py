@@ -86,6 +86,17 @@ def ingest_notifications(data_dir):
     return with_child_counts(Tables().ingest(admitted(data_dir, NOTIFICATION)))
 
 
+@answer
+def raw_to_avg_price(data_dir):
+    listings = Tables().ingest(admitted(data_dir)).listings.values()
+    for_sale = [row for row in listings if row["transaction_type"] == "sale"]
+    means = [
+        {"department": department, "classifieds": len(rows), "avg_price": sum(row[PRICE] for row in rows) / len(rows)}
+        for (department,), rows in grouped(for_sale, "location_department").items()
+    ]
+    return sorted(means, key=lambda row: (-row["avg_price"], row["department"]))[:20]
+
+
 @answer
 def stream_listing_state(data_dir):
     return with_child_counts(stored(data_dir).ingest(admitted(data_dir)))
