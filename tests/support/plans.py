@@ -19,6 +19,12 @@ def shuffled_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", listed)) for listed in re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan)]
 
 
+def broadcast_columns(plan: str) -> list[set[str]]:
+    """The columns that each broadcast of a formatted plan carries."""
+    inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", listed)) for listed in inputs]
+
+
 @contextmanager
 def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     """A list that holds, once the block has ended, the formatted plan of every query that ran inside it."""

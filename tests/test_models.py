@@ -21,6 +21,7 @@ from hearthfeed.sources.landed import read_table
 from tests.support.builders import at, event, frame, land, listing, uid
 from tests.support.compare import assert_same_rows, landed_rows, rows_of, tuples_of
 from tests.support.expected import PRICE, grouped
+from tests.support.plans import broadcast_columns, plans_run
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -188,6 +189,21 @@ def test_a_crowd_of_equal_listings_is_compared_whole_only_for_seekers_and_every_
     assert len(pairs) == math.comb(150, 2) and {pair.features[-1] for pair in pairs} == {1 / 150}
 
 
+@pytest.mark.parametrize("threshold", ["64k", "10m"])
+def test_the_cells_that_listings_search_are_never_broadcast(spark, sample_dir, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Only estimates mislead. A broadcast that is chosen while the query runs goes by the true size.
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    listings, images = (read_table(session, sample_dir, table) for table in (LISTINGS, IMAGES))
+    with plans_run(session) as plans:
+        candidates = Candidates.of(with_split(listings), images)
+        candidates.first_pairs()
+        candidates.further_pairs(candidates.listings)
+    broadcast = set().union(*(columns for plan in plans for columns in broadcast_columns(plan)))
+    assert "count" in broadcast and not broadcast & {"point", "block", PRICE}
+
+
 def test_models_answer_for_rows_with_odd_values(spark, awkward_dir):
     prices = tuples_of(queries.price_model(spark, awkward_dir), "predicted_price")
     assert len(prices) == len(measurable(awkward_dir)) and all(0 < price < math.inf for (price,) in prices)
