@@ -59,8 +59,8 @@ def is_extreme(body: str, document: str) -> Column:
     for _ in range(_USUAL_LEVELS):
         brackets = f"replace({brackets}, '[]', '')"
     too_much = f"{has_long_key} OR length({brackets}) > {SAFE_LENGTH} OR {body} RLIKE {text_sql(_LONG_NUMBER)}"
-    # Printing a document takes less time than searching its body.
-    overflows = f"contains(to_json({document}), 'Infinity') AND {body} RLIKE {text_sql(_HUGE_NUMBER)}"
+    # Searching a body takes less than half as long as printing its document, so it comes first.
+    overflows = f"{body} RLIKE {text_sql(_HUGE_NUMBER)} AND contains(to_json({document}), 'Infinity')"
     return F.expr(f"if({document} IS NULL, {too_much}, {overflows})")
 
 

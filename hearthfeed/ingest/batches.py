@@ -45,7 +45,9 @@ def in_batches(
     total, cores = sum(rows_by_hour.values()), landed.sparkSession.sparkContext.defaultParallelism
     batches = math.ceil(total / (batch_rows or BATCH_ROWS_PER_CORE * cores))
     each = math.ceil(total / batches)
-    tasks = max(min(cores, math.ceil(each / _FEWEST_ROWS_PER_TASK)), each // _MOST_ROWS_PER_TASK)
+    # Every pass over a batch has these tasks, and a last wave of a few would take as long as a full one.
+    waves = math.ceil(each / (_MOST_ROWS_PER_TASK * cores))
+    tasks = min(waves * cores, math.ceil(each / _FEWEST_ROWS_PER_TASK))
 
     log = snapshot.read(EVENTS, None if whole_log or snapshot.layout(EVENTS).landed else list(rows_by_hour))
     logged = landed.select("delivery_id", "received_at").join(log.selectExpr("id AS delivery_id"), "delivery_id")

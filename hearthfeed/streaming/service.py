@@ -8,6 +8,7 @@ only the latest is run. Deliveries that land after a sweep that they precede mak
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from hearthfeed.retention.rules import RetentionPolicy
 from hearthfeed.schema.tables import ARRIVAL_TYPE, ARRIVALS, EVENTS, LISTINGS, Table, attributes
 from hearthfeed.sources.store import Draft
 from hearthfeed.streaming.runner import StreamJob
-from hearthfeed.workspace import cached, staged
+from hearthfeed.workspace import cached, run_together, staged
 
 # The listings written since the latest sweep, as that sweep has to see them: null if they did not exist.
 DISPLACED = Table(
@@ -80,22 +81,24 @@ def _serve(draft: Draft, events: DataFrame, policy: RetentionPolicy, provider: s
         return
     hour, is_new_hour = _period(draft, "retention", last, HOUR)
     now = datetime.fromtimestamp(hour, UTC)
-    stage_log(draft, events)
+    earlier, later, added = events.where(received < hour), events.where(received >= hour), added_columns(draft)
+
+    def merge_earlier() -> None:
+        if first < hour:
+            merge_versions(draft, event_versions(earlier, provider, added=added))
+
+    run_together(events.sparkSession, partial(stage_log, draft, events), merge_earlier)
 
     displaced = draft.read(DISPLACED).where(F.lit(not is_new_hour))
-    if first < hour:
-        earlier = events.where(received < hour)
-        merge_versions(draft, event_versions(earlier, provider, added=added_columns(draft)))
-        if not is_new_hour:
-            hidden = with_keys_of(_narrow_winners(earlier), displaced, "id")
-            draft.replace(DISPLACED, latest_per_key(displaced.unionByName(hidden), ["id"], ["arrival"]))
-            displaced = draft.read(DISPLACED)
+    if first < hour and not is_new_hour:
+        hidden = with_keys_of(_narrow_winners(earlier), displaced, "id")
+        draft.replace(DISPLACED, latest_per_key(displaced.unionByName(hidden), ["id"], ["arrival"]))
+        displaced = draft.read(DISPLACED)
     sweeps = is_new_hour or first < hour
     deleted = stage_retention(draft, now, policy, displaced) if sweeps else (0, 0)
     if last >= hour:
-        later = events.where(received >= hour)
         _record_displaced(draft, displaced, _narrow_winners(later).select("id"))
-        merge_versions(draft, event_versions(later, provider, added=added_columns(draft)))
+        merge_versions(draft, event_versions(later, provider, added=added))
 
     _, is_new_quarter = _period(draft, "payload_budget", last, 15 * MINUTE)
     cleared = stage_payload_budget(draft, policy) if is_new_quarter else 0

@@ -284,6 +284,15 @@ def test_a_replay_into_the_log_parses_nothing(spark, store):
     assert log_deliveries(store, rows, Gate((tripwire,))).read(EVENTS).count() == 2
 
 
+def test_the_tasks_of_a_large_batch_leave_no_core_idle_in_their_last_wave(spark, store):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = spark.range(50_000 * (cores + 1)).selectExpr("string(id) AS delivery_id")
+    sent = numbers.crossJoin(F.broadcast(frame(spark, DELIVERIES, [delivery(1, "{}")]).drop("delivery_id")))
+    (batch,) = in_batches(sent, Gate(), store.snapshot())
+    sizes = [size for _, size in batch.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 2 * cores and sum(sizes) == numbers.count() and max(sizes) < 1.1 * min(sizes)
+
+
 def test_a_backlog_is_ingested_in_batches_and_receipts_outlast_the_payloads(spark, store):
     sent = [export(n, [document(1, price=n), document(n)], received_at=at(hours=30 * n)) for n in (2, 3)]
     state = ingest_deliveries(store, frame(spark, DELIVERIES, sent * 2), batch_rows=2)
